@@ -141,7 +141,7 @@ def star_crop_year_report(
 ) -> DataFrame:
     """Total the star's seed and fertilizer facts per program by crop name, and by calendar year.
 
-    `grouping` is crop or year, and the other of the two columns is null. The star is brought up to
+    `breakdown` is crop or year, and the other of the two columns is null. The star is brought up to
     date first.
     """
     warehouse = Warehouse(spark, warehouse_dir)
@@ -154,7 +154,7 @@ def star_crop_year_report(
     )
     return grouped.agg(
         *named(
-            grouping=F.when(F.grouping("year") == 1, "crop").otherwise("year"),
+            breakdown=F.when(F.grouping("year") == 1, "crop").otherwise("year"),
             grants=F.count("*"),
             amount=total("valor_monetario"),
             mean_amount=ratio(F.sum("valor_monetario"), F.count("valor_monetario")),
