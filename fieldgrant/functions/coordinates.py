@@ -6,8 +6,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldgrant.functions.numbers import is_numeral, parse_decimal, parse_double
-from fieldgrant.functions.text import first_label, trimmed
+from fieldgrant.functions.numbers import numeral, parse_decimal, parse_double
+from fieldgrant.functions.text import first_label, or_default
 
 Axis = tuple[tuple[int, int], ...]
 
@@ -28,23 +28,24 @@ def in_country(value: Column, axis: Axis) -> Column:
 
 def is_off_the_map(text: Column, axis: Axis) -> Column:
     """Whether the text is present but is no number within the country's extent."""
-    return ~is_numeral(text) | ~in_country(parse_double(text), axis)
+    return text.isNotNull() & ~or_default(in_country(parse_double(text), axis), False)
 
 
 def coordinate_status(text: Column, axis: Axis) -> Column:
     """What is wrong with a typed coordinate: missing, non_numeric, out_of_range, or valid."""
+    value = parse_double(text)
     findings = {
-        "missing": text.isNull(),
-        "non_numeric": ~is_numeral(text),
-        "valid": in_country(parse_double(text), axis),
+        "valid": in_country(value, axis),
+        "out_of_range": value.isNotNull(),
+        "non_numeric": text.isNotNull(),
     }
-    return first_label(findings, "out_of_range")
+    return first_label(findings, "missing")
 
 
 def leading_coordinate(text: Column | str) -> Column:
     """The numeral's value. Of two coordinates run together, the first six digits and two more."""
     value = parse_double(text)
-    mantissa = F.regexp_replace(trimmed(text), r"\A[+0.]++|\.|[eE].*+", "")
+    mantissa = F.regexp_replace(numeral(text), r"\A[+0.]++|\.|[eE].*+", "")
     leading = F.rpad(mantissa, 8, "0").try_cast("double") / 100
     return F.when(value >= 1e10, leading).otherwise(value)
 

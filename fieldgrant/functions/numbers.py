@@ -7,38 +7,36 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
 
-from fieldgrant.functions.text import first_label, trimmed
+from fieldgrant.functions.text import captured, first_label
 
 # An optional sign, ASCII digits with at most one point, and an optional exponent. Spark's casts
 # are more generous: they would take "nan", "Infinity", "12d" and digits of other scripts.
-NUMERAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+NUMERAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
-TOTAL = DecimalType(38, 2)
-"""The type in which sums of money and area are reported."""
+# Numerals that are 0 in any decimal column. Spark's decimal parser would refuse 0e99 as too large,
+# and would spend minutes spelling out the digits of 1e-99999999.
+_VANISHING = r"[+-]?+(?:[0.]++[eE]|[0-9.]++[eE]-0*+[0-9]{5})"
 
-# Smaller magnitudes are zero in every column. They are not handed to the decimal parser, which
-# would spell out all the digits of something like 1e-99999999.
-NEGLIGIBLE = 1e-30
+TOTAL = "decimal(38,2)"
+"""The type in which sums of money and area are reported."""
 
 
-def is_numeral(text: Column | str) -> Column:
-    """Whether the trimmed text is a plain or scientific number; null for null."""
-    return trimmed(text).rlike(NUMERAL)
+def numeral(text: Column | str) -> Column:
+    """The trimmed text if it is a plain or scientific number, else null."""
+    return captured(text, f"({NUMERAL})")
 
 
 def parse_double(text: Column | str) -> Column:
     """The value of a numeral, else null."""
-    bare = trimmed(text)
-    return F.when(bare.rlike(NUMERAL), bare.try_cast("double"))
+    return numeral(text).try_cast("double")
 
 
-def parse_decimal(text: Column | str, decimal_type: DataType | str) -> Column:
+def parse_decimal(text: Column | str, decimal_type: str) -> Column:
     """A numeral rounded half away from zero; null if it is no numeral or does not fit the type."""
-    bare = trimmed(text)
-    significant = F.when(F.abs(bare.try_cast("double")) < NEGLIGIBLE, "0").otherwise(bare)
-    return F.when(bare.rlike(NUMERAL), significant.try_cast(decimal_type))
+    is_zero = F.rlike(text, F.lit(rf"(?U)\A\s*+(?={_VANISHING}){NUMERAL}\s*+\z"))
+    ordinary = captured(text, f"(?!{_VANISHING})({NUMERAL})")
+    return F.coalesce(ordinary, F.when(is_zero, "0")).try_cast(decimal_type)
 
 
 def parse_int(text: Column | str) -> Column:

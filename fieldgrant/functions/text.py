@@ -30,14 +30,20 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def null_if_in(text: Column, words: Sequence[str]) -> Column:
+    """Null in place of any of the given words."""
+    # Naming the text twice in the condition makes Spark compute it once and reuse it for the value.
+    return F.when(text.isNotNull() & ~text.isin(*words), text)
+
+
 def null_if_empty(text: Column) -> Column:
     """Null in place of the empty string."""
-    return F.when(text != "", text)
+    return F.when(text.isNotNull() & (text != ""), text)
 
 
-def null_if_in(text: Column, words: Sequence[str]) -> Column:
-    """Null in place of any of the given words."""
-    return F.when(~text.isin(*words), text)
+def captured(text: Column | str, pattern: str) -> Column:
+    """The pattern's first group if it matches the whole trimmed text, else null."""
+    return F.get(F.regexp_extract_all(text, F.lit(rf"(?U)\A\s*+(?:{pattern})\s*+\z")), 0)
 
 
 def non_blank(text: Column | str) -> Column:

@@ -19,7 +19,8 @@ SHORTHANDS = {
     "numeral": r"nullif(regexp_extract($trim({0}), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'), '')",
     "double": "try_cast($numeral({0}) AS DOUBLE)",
     "int": "try_cast(trunc($double({0})) AS INTEGER)",
-    "decimal": "try_cast(round(try_cast($numeral({0}) AS DECIMAL(38, 20)), {2}) AS DECIMAL({1}, {2}))",
+    "decimal": """try_cast(round(CASE WHEN $double({0}) = 0 THEN 0
+        ELSE try_cast($numeral({0}) AS DECIMAL(38, 20)) END, {2}) AS DECIMAL({1}, {2}))""",
     # A date as Y-M-D or in the first of two slashed formats that fits.
     "date": r"""CASE WHEN regexp_full_match($trim({0}), '\d\d\d\d-\d\d?-\d\d?|\d\d?/\d\d?/\d\d\d\d')
         AND {0} NOT LIKE '%0000%' THEN try_strptime($trim({0}), ['%Y-%m-%d', {1}, {2}])::DATE END""",

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgrant.functions.numbers import sum_or_zero
 from fieldgrant.functions.sketches import distinct_sketch, estimated_distinct
 from fieldgrant.functions.text import or_default
-from fieldgrant.operators.reshape import named
+from fieldgrant.operators.reshape import constant_rows, named, union_all
 from fieldgrant.plans.reports.measures import reported_crop
 from fieldgrant.plans.reports.programs import PERCENTS
 from fieldgrant.sources.store import read_grants
 
+ALL = "all"
+
 # The rank of an estimated percentile is off by at most one in this many values.
 PERCENTILE_ACCURACY = 2_000
 
@@ -22,15 +25,15 @@ def approx_recipient_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     years = read_grants(spark, data_dir).groupBy("program", "anio_beneficio")
     sketches = years.agg(*named(grants=F.count("*"), people=distinct_sketch("beneficiario_id")))
     year = or_default(F.col("anio_beneficio").cast("string"), "unknown")
-    return (
-        sketches.withColumn("year", year)
-        .cube("program", "year")
-        .agg(
-            F.sum("grants").alias("grants"),
-            estimated_distinct(F.hll_union_agg("people")).alias("approx_recipients"),
-        )
-        .fillna("all")
+    lines = sketches.withColumn("year", F.explode(F.array(year, F.lit(ALL)))).withColumn(
+        "program", F.explode(F.array("program", F.lit(ALL)))
+    )
+    # The grand total is reported even if there are no grants.
+    grand_total = constant_rows(spark, "program", [ALL]).withColumn("year", F.lit(ALL))
+    merged = named(
+        grants=sum_or_zero("grants"), approx_recipients=estimated_distinct(F.hll_union_agg("people"))
     )
+    return union_all([lines, grand_total]).groupBy("program", "year").agg(*merged)
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

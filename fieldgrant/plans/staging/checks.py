@@ -25,7 +25,7 @@ def reconcile(records: DataFrame, staged: DataFrame, feed: Feed, column: str) ->
     sources = cells.select(
         "id",
         parse_double("cell").alias("source"),
-        parse_decimal("cell", staged.schema[column].dataType).alias("storable"),
+        parse_decimal("cell", dict(staged.dtypes)[column]).alias("storable"),
     )
     pairs = sources.join(staged.select("id", F.col(column).alias("target")), "id", "full")
 
@@ -93,7 +93,7 @@ def approx_feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnotnull("column_name"))
         .withColumn("cell", trimmed_cell(F.col("cell")))
     )
-    filled, numerals = F.count("cell"), F.count_if(F.col("cell").rlike(NUMERAL))
+    filled, numerals = F.count("cell"), F.count_if(F.col("cell").rlike(rf"\A{NUMERAL}\z"))
     return cells.groupBy("feed", "column_name").agg(
         *named(
             cells=F.count("*"),
