@@ -41,7 +41,8 @@ def parse_decimal(text: Column | str, decimal_type: str) -> Column:
 
 def parse_int(text: Column | str) -> Column:
     """A numeral cut toward zero; null if it is no numeral or does not fit 32 bits."""
-    return parse_decimal(text, "decimal(38,27)").try_cast("int")
+    whole_part = captured(text, r"([+-]?+[0-9]++)(?:\.[0-9]*+)?+")
+    return F.coalesce(whole_part.try_cast("int"), parse_double(text).try_cast("int"))
 
 
 def total(values: Column | str) -> Column:

@@ -24,8 +24,8 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `table` without letting a frequent key in `rows` overload one task.
 
-    A table under the session's broadcast threshold is left to Spark, which broadcasts it. Any
-    other table is joined by `salted_join`. The result is that of `rows.join(table, on, how)`.
+    If either side is under the session's broadcast threshold, skew cannot hurt and the join is left
+    to Spark. Otherwise it is a `salted_join`. The result is that of `rows.join(table, on, how)`.
 
     Args:
         rows: The large side, whose keys may be skewed.
@@ -34,7 +34,7 @@ def lookup(
         how: One of left, inner, left_semi and left_anti.
         spread_by: Columns of `rows` whose values vary among the rows of one key.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, as_list(on), how)
     return salted_join(rows, table, on, how, spread_by)
 
@@ -81,6 +81,24 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_share: float) -> li
     return sketch.select(hot["item"]).first()[0] or []
 
 
+def narrowed(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """A part of `table` that has at least all its rows whose key occurs in `batch`.
+
+    Loads mostly bring a small batch to a large table. Then the batch's keys are broadcast and the
+    table is filtered as it is read, so that later steps shuffle only what matters. In any other
+    case this would not pay, and the whole table is returned.
+    """
+    keys = batch.select(*as_list(on))
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys.distinct()), as_list(on), "left_semi")
+
+
+def absent_from(batch: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows of `batch` whose key `table` lacks. Keys should be about unique on both sides."""
+    return batch.join(narrowed(table, batch, on), as_list(on), "left_anti")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for the table is within the session's broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -11,6 +11,7 @@ from fieldgrant.plans.operational.intake import OK, lenient_intake
 from fieldgrant.plans.staging.load import MIN_STAGED_ROWS, refresh_staging
 from fieldgrant.programs import FERTILIZER, MECHANIZATION, PLANTS, PROGRAMS, SEEDS, Program
 from fieldgrant.sources.deliveries import as_deliveries, read_deliveries
+from fieldgrant.sources.ledger import LEDGER
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Tables, Warehouse
 
@@ -108,7 +109,7 @@ def full_etl_run(
 ) -> DataFrame:
     """Take the four program sheets through staging into the operational tables, and verify.
 
-    The operational tables start empty. Running it again on the same warehouse, after success or
+    In a new warehouse the operational tables start empty. Running it again, after success or
     after a stop, loads only what is missing. Returns `verify_load`'s report.
     """
     warehouse = Warehouse(spark, warehouse_dir)
@@ -131,15 +132,17 @@ def full_etl_run(
 def verify_load(tables: Tables, deliveries: DataFrame) -> DataFrame:
     """Per program and in TOTAL: staged rows, grants, failures, recipients, area and the verdict.
 
-    Each figure is counted in the table that holds it, so a lost or doubled row shows.
+    Each figure is counted in the table that holds it, so a row that got lost shows.
     """
-    grants = tables.read("beneficio").select(
+    ledger = tables.read(LEDGER)
+    granted = ledger.select(F.col("beneficio_id").alias("id"))
+    grants = loader.loaded_grants(tables).join(granted, "id", "left_semi").select(
         F.col("tipo_beneficio").alias("program"),
         "beneficiario_id",
         F.col("hectareas_beneficiadas").alias("hectares"),
     )
     tags = F.create_map(*(F.lit(name) for p in PROGRAMS for name in (p.staging_table, p.tag)))
-    failures = tables.read(loader.LEDGER).where(F.col("status") != OK)
+    failures = ledger.where(F.col("status") != OK)
     facts = union_all(
         [
             deliveries.select("program", F.lit(True).alias("is_staged")),

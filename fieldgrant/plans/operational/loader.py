@@ -1,8 +1,4 @@
-"""Loading deliveries of any program into the operational tables, exactly once each.
-
-Staging tables are never rewritten to mark rows as done. A ledger holds each row's outcome instead,
-and is published in the same update as the grants, so the two cannot disagree.
-"""
+"""Loading deliveries of any program into the operational tables, exactly once each."""
 
 import logging
 from collections.abc import Sequence
@@ -15,13 +11,15 @@ from pyspark.sql import functions as F
 from fieldgrant.functions.coordinates import STORED_TYPE
 from fieldgrant.functions.numbers import parse_double
 from fieldgrant.functions.text import or_default
-from fieldgrant.operators.joins import lookup, scalar
+from fieldgrant.operators.joins import absent_from, lookup, scalar
 from fieldgrant.operators.keys import assign_ids
+from fieldgrant.operators.reshape import union_all
 from fieldgrant.plans.operational import registers
 from fieldgrant.plans.operational.intake import OK
 from fieldgrant.programs import FERTILIZER, MECHANIZATION, Program
 from fieldgrant.sources.deliveries import is_pending
-from fieldgrant.sources.tables import SCHEMAS
+from fieldgrant.sources.ledger import LEDGER, LEDGER_SCHEMA, MAX_ERROR_LENGTH
+from fieldgrant.sources.schemas import SCHEMAS
 from fieldgrant.sources.warehouse import Draft, Tables, Written
 from fieldgrant.workspace import materialize, run_together
 
@@ -29,12 +27,6 @@ log = logging.getLogger(__name__)
 
 OPERATIONAL_TABLES = ("beneficio", "beneficiario", "direccion", "beneficiario_asociacion")
 
-LEDGER = "load_ledger"
-LEDGER_SCHEMA = """
-    source string, id bigint, status string, error_message string,
-    beneficio_id bigint, beneficiario_id bigint, is_new_recipient boolean"""
-MAX_ERROR_LENGTH = 500
-
 NUMERIC_ADDRESS_SCHEMA = f"""
     id bigint, canton string, parroquia string, recinto_comuna_sector string,
     coordenada_x {STORED_TYPE}, coordenada_y {STORED_TYPE}"""
@@ -87,22 +79,7 @@ def not_yet_loaded(tables: Tables, deliveries: DataFrame) -> DataFrame:
     pending = deliveries.where(is_pending())
     if not tables.has(LEDGER):
         return pending
-    return pending.join(tables.read(LEDGER), ["source", "id"], "left_anti")
-
-
-def with_outcomes(tables: Tables, deliveries: DataFrame) -> DataFrame:
-    """The deliveries with `processed` and `error_message` brought up to date from the ledger."""
-    if not tables.has(LEDGER):
-        return deliveries
-    outcomes = tables.read(LEDGER).select("source", "id", F.struct("error_message").alias("outcome"))
-    is_done = F.isnotnull("outcome")
-    marks = {
-        "processed": is_done | F.col("processed"),
-        "error_message": F.when(is_done, F.col("outcome.error_message")).otherwise(
-            F.col("error_message")
-        ),
-    }
-    return deliveries.join(outcomes, ["source", "id"], "left").withColumns(marks).drop("outcome")
+    return absent_from(pending, tables.read(LEDGER), ["source", "id"])
 
 
 def load_deliveries(draft: Draft, intake: DataFrame, programs: Sequence[Program]) -> LoadReport:
@@ -113,55 +90,40 @@ def load_deliveries(draft: Draft, intake: DataFrame, programs: Sequence[Program]
         intake: Deliveries that are not loaded yet, from `lenient_intake` or `strict_intake`.
         programs: The programs that they belong to.
     """
-    batch = materialize(intake)
-    accepted = batch.where(F.col("status") == OK)
-    written, associations, crops = run_together(
+    batch = materialize(with_grant_ids(intake, F.col("status") == OK, draft.read("beneficio")))
+    accepted = batch.where(F.isnotnull("beneficio_id"))
+
+    # Nothing in the first wave needs the id of an address or a recipient; the second uses them.
+    addresses, recipients, outcomes, *first_wave = run_together(
         draft.spark,
-        partial(_add_people_and_grants, draft, batch, programs),
+        partial(registers.resolve_addresses, draft, accepted),
+        partial(registers.resolve_recipients, draft, accepted, "address"),
+        partial(_record_outcomes, draft, batch),
         partial(registers.add_associations, draft, accepted),
         partial(registers.add_crops, draft, accepted),
+        *(partial(_add_details, draft, accepted, program) for program in programs),
     )
-    written |= {"asociacion": associations, "tipo_cultivo": crops}
-    created = {table: rows.count for table, rows in written.items()}
-    report = LoadReport(created["beneficio"], created.pop(LEDGER) - created["beneficio"], created)
-    log.info("%s, success rate %.1f%%", report, report.success_pct)
-    return report
-
-
-def _add_people_and_grants(
-    draft: Draft, batch: DataFrame, programs: Sequence[Program]
-) -> dict[str, Written]:
-    """Write the tables that wait for each other's ids: addresses, recipients, then the rest."""
-    accepted, failed = batch.where(F.col("status") == OK), batch.where(F.col("status") != OK)
-    addresses = registers.add_addresses(draft, accepted)
-    recipients = registers.add_recipients(draft, accepted)
-    granted = materialize(_with_keys(draft, accepted, recipients.rows))
-    additions = {
-        "beneficio": grant_rows(granted),
-        LEDGER: _ledger_rows(granted, failed),
-        **{program.detail_table: _detail_rows(granted, program) for program in programs},
-    }
-    memberships, *appended = run_together(
+    members = registers.claimed_memberships(accepted)
+    identified = partial(registers.with_recipient_id, recipients=recipients)
+    second_wave = run_together(
         draft.spark,
-        partial(registers.add_memberships, draft, granted),
-        *(partial(draft.append, table, rows) for table, rows in additions.items()),
+        lambda: draft.append("beneficio", grant_rows(identified(accepted))),
+        lambda: registers.add_memberships(draft, identified(members, spread_by="asociacion")),
+        partial(registers.add_recipients, draft, recipients, addresses),
+        partial(registers.add_addresses, draft, addresses),
     )
-    return {
-        "direccion": addresses,
-        "beneficiario": recipients,
-        "beneficiario_asociacion": memberships,
-        **dict(zip(additions, appended, strict=True)),
-    }
+
+    created = {written.table: written.count for written in first_wave + second_wave}
+    report = LoadReport(created["beneficio"], outcomes.count - created["beneficio"], created)
+    log.info("%s, success rate %.1f%%", report, report.success_pct)
+    return report
 
 
-def _with_keys(draft: Draft, accepted: DataFrame, newcomers: DataFrame) -> DataFrame:
-    """Add each delivery's `beneficiario_id`, `is_new_recipient` and a new `beneficio_id`."""
-    known = lookup(accepted, registers.recipient_ids(draft.read("beneficiario")), "cedula")
-    # New ids lie above all stored ones, which saves a second join on the cedula.
-    is_new = or_default(F.col("beneficiario_id") >= scalar(newcomers, F.min("id")), False)
-    grant_ids = draft.read("beneficio").select(F.col("id").alias("beneficio_id"))
-    flagged = known.withColumn("is_new_recipient", is_new)
-    return assign_ids(flagged, "beneficio_id", ["precedence", "id"], grant_ids)
+def with_grant_ids(deliveries: DataFrame, is_granted: Column, grants: DataFrame) -> DataFrame:
+    """Add `beneficio_id`: for the deliveries that become grants, an id that `grants` lacks."""
+    taken = grants.select(F.col("id").alias("beneficio_id"))
+    numbered = assign_ids(deliveries, "beneficio_id", ["precedence", "id"], taken)
+    return numbered.withColumn("beneficio_id", F.when(is_granted, F.col("beneficio_id")))
 
 
 def grant_rows(granted: DataFrame) -> DataFrame:
@@ -170,10 +132,10 @@ def grant_rows(granted: DataFrame) -> DataFrame:
     return granted.selectExpr(*renamed, "localtimestamp() AS created_at")
 
 
-def _detail_rows(granted: DataFrame, program: Program) -> DataFrame:
-    own = granted.where(F.col("program") == program.tag)
+def _add_details(draft: Draft, accepted: DataFrame, program: Program) -> Written:
+    own = accepted.where(F.col("program") == program.tag)
     details = own.select(F.col("beneficio_id").alias("id"), f"{program.detail_table}.*")
-    return details.withColumns(_derived_details(program))
+    return draft.append(program.detail_table, details.withColumns(_derived_details(program)))
 
 
 def _derived_details(program: Program) -> dict[str, Column]:
@@ -186,25 +148,35 @@ def _derived_details(program: Program) -> dict[str, Column]:
     return {}
 
 
-def _ledger_rows(granted: DataFrame, failed: DataFrame) -> DataFrame:
-    outcomes = granted.unionByName(failed, allowMissingColumns=True)
-    return outcomes.withColumn("error_message", F.substring("error_message", 1, MAX_ERROR_LENGTH))
+def _record_outcomes(draft: Draft, batch: DataFrame) -> Written:
+    entries = {
+        "error_message": F.substring("error_message", 1, MAX_ERROR_LENGTH),
+        "last_known_recipient": scalar(draft.read("beneficiario"), F.max("id")),
+    }
+    return draft.append(LEDGER, batch.withColumns(entries))
+
+
+def loaded_grants(tables: Tables) -> DataFrame:
+    """The grants from the first load on. Older ones have lower ids, and their files are skipped."""
+    first_id = scalar(tables.read(LEDGER), F.min("beneficio_id"))
+    return tables.read("beneficio").where(F.col("id") >= first_id)
 
 
 def read_outcomes(tables: Tables, program: Program) -> DataFrame:
-    """The program's ledger rows, each with its `recipient`, `grant` and `detail` as structs."""
+    """The program's ledger rows.
+
+    Those that became grants also have `is_new_recipient` and the structs `grant`, `detail` and
+    `recipient`.
+    """
+
+    def packed(rows: DataFrame, name: str, key: str, *loose: str) -> DataFrame:
+        return rows.select(F.col("id").alias(key), *loose, F.struct("*").alias(name))
+
     ledger = tables.read(LEDGER).where(F.col("source") == program.staging_table)
-    loaded = ledger.where(F.col("status") == OK)
-
-    def keyed(rows: DataFrame, key: str, name: str) -> DataFrame:
-        return rows.select(F.col("id").alias(key), F.struct("*").alias(name))
-
-    # Grants that were stored before the first load have lower ids, and their files are skipped.
-    grants = tables.read("beneficio").where(F.col("id") >= scalar(loaded, F.min("beneficio_id")))
-    recipients = keyed(tables.read("beneficiario"), "beneficiario_id", "recipient")
-    described = (
-        lookup(loaded, recipients, "beneficiario_id")
-        .join(keyed(grants, "beneficio_id", "grant"), "beneficio_id", "left")
-        .join(keyed(tables.read(program.detail_table), "beneficio_id", "detail"), "beneficio_id", "left")
-    )
-    return described.unionByName(ledger.where(F.col("status") != OK), allowMissingColumns=True)
+    grants = packed(loaded_grants(tables), "grant", "beneficio_id", "beneficiario_id")
+    details = packed(tables.read(program.detail_table), "detail", "beneficio_id")
+    recipients = packed(tables.read("beneficiario"), "recipient", "beneficiario_id")
+    loaded = ledger.join(grants, "beneficio_id").join(details, "beneficio_id")
+    is_new = or_default(F.col("beneficiario_id") > F.col("last_known_recipient"), True)
+    described = lookup(loaded, recipients, "beneficiario_id").withColumn("is_new_recipient", is_new)
+    return union_all([described, ledger.where(F.col("status") != OK)])

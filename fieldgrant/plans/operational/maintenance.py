@@ -10,8 +10,7 @@ from fieldgrant.functions.numbers import sum_or_zero
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.plans.operational.loader import OPERATIONAL_TABLES
 from fieldgrant.programs import PROGRAMS, SEEDS, program_tag
-from fieldgrant.sources.filesystem import FileSystem
-from fieldgrant.sources.tables import read_table, table_path
+from fieldgrant.sources.tables import available_tables, read_table
 from fieldgrant.sources.warehouse import Warehouse
 from fieldgrant.workspace import materialize
 
@@ -93,9 +92,7 @@ def system_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Raises:
         FileNotFoundError: Some of the tables don't exist. All of those are named.
     """
-    files = FileSystem(spark, data_dir)
-    missing = [name for name in OPERATIONAL_TABLES if not files.exists(table_path(data_dir, name))]
-    if missing:
+    if missing := sorted(set(OPERATIONAL_TABLES) - set(available_tables(spark, data_dir))):
         raise FileNotFoundError(f"{data_dir} lacks the required tables: {', '.join(missing)}")
 
     grants, recipients, addresses, memberships = (

@@ -1,6 +1,6 @@
 """The registers that grants point to: addresses, recipients, associations, memberships and crops.
 
-A register only grows. Whatever it lacks is found for a whole batch by one anti join and appended;
+A register only grows. Whatever it lacks is found for a whole batch by one join and appended;
 stored rows and their ids never change, so adding the same batch again adds nothing.
 """
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrant.operators.dedupe import first_rows
-from fieldgrant.operators.joins import lookup
+from fieldgrant.operators.joins import absent_from, lookup, narrowed
 from fieldgrant.operators.keys import assign_ids
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.plans.operational.intake import address_of, lenient_intake
@@ -20,41 +20,57 @@ NAME_REGISTER_SCHEMA = "id bigint, nombre string"
 PERSON_COLUMNS = ("nombres_completos", "telefono", "genero", "fecha_nacimiento")
 
 
-def address_ids(addresses: DataFrame) -> DataFrame:
-    """`direccion_id` per `address`. Of addresses that were stored twice, the older one counts."""
-    address = address_of("recinto_comuna_sector", "coordenada_x", "coordenada_y")
-    return addresses.groupBy(address.alias("address")).agg(F.min("id").alias("direccion_id"))
-
+def _resolved(wanted: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Give each wanted key its `stored_id`, if it has one, and its `id`: that or a new one.
 
-def recipient_ids(recipients: DataFrame) -> DataFrame:
-    """`beneficiario_id` per `cedula`. Should one be stored twice, the older recipient counts."""
-    return recipients.groupBy("cedula").agg(F.min("id").alias("beneficiario_id"))
+    Of keys that were stored twice, the older row counts.
+    """
+    found = narrowed(stored, wanted, key).groupBy(key).agg(F.min("id").alias("stored_id"))
+    matched = wanted.join(found, key, "left").withColumn("id", F.col("stored_id"))
+    return materialize(assign_ids(matched, "id", key, stored))
 
 
-def add_addresses(draft: Draft, deliveries: DataFrame) -> Written:
-    """Append the deliveries' unknown addresses."""
-    stored = draft.read("direccion")
-    wanted = deliveries.select("address").distinct()
-    unknown = wanted.join(address_ids(stored), "address", "left_anti")
-    numbered = assign_ids(unknown, "id", "address", stored)
-    return draft.append("direccion", numbered.select("id", "address.*"))
+def resolve_addresses(draft: Draft, deliveries: DataFrame) -> DataFrame:
+    """Each distinct `address` of the deliveries with their `count`, `stored_id` and `id`."""
+    address = address_of("recinto_comuna_sector", "coordenada_x", "coordenada_y")
+    stored = draft.read("direccion").withColumn("address", address)
+    return _resolved(deliveries.groupBy("address").count(), stored, "address")
 
 
-def new_recipients(stored: DataFrame, deliveries: DataFrame, *carried: str) -> DataFrame:
-    """Each unknown cedula with a new `id` and the values of its first delivery, `source_id`."""
+def resolve_recipients(draft: Draft, deliveries: DataFrame, *carried: str) -> DataFrame:
+    """Each distinct `cedula` with `stored_id`, `id` and the values of its first delivery."""
     people = deliveries.select(
         "cedula", "precedence", F.col("id").alias("source_id"), *PERSON_COLUMNS, *carried
     )
     firsts = first_rows(people, "cedula", order=["precedence", "source_id"])
-    unknown = firsts.join(stored.select("cedula"), "cedula", "left_anti")
-    return assign_ids(unknown, "id", "cedula", stored)
+    return _resolved(firsts, draft.read("beneficiario"), "cedula")
+
+
+def unknown(resolved: DataFrame) -> DataFrame:
+    """The resolved addresses or recipients that the register lacks."""
+    return resolved.where(F.isnull("stored_id"))
+
+
+def add_addresses(draft: Draft, addresses: DataFrame) -> Written:
+    """Append the new ones among resolved addresses."""
+    return draft.append("direccion", unknown(addresses).select("id", "address.*"))
+
+
+def add_recipients(draft: Draft, recipients: DataFrame, addresses: DataFrame) -> Written:
+    """Append the new ones among resolved recipients, each living at their first `address`."""
+    homes = addresses.select("address", F.col("id").alias("direccion_id"))
+    return draft.append("beneficiario", lookup(unknown(recipients), homes, "address"))
+
+
+def with_recipient_id(rows: DataFrame, recipients: DataFrame, spread_by: str = "id") -> DataFrame:
+    """Add the `beneficiario_id` that each row's `cedula` has among resolved recipients."""
+    ids = recipients.select("cedula", F.col("id").alias("beneficiario_id"))
+    return lookup(rows, ids, "cedula", spread_by=spread_by)
 
 
-def add_recipients(draft: Draft, deliveries: DataFrame) -> Written:
-    """Append the deliveries' unknown people. Their addresses must be in the register already."""
-    newcomers = new_recipients(draft.read("beneficiario"), deliveries, "address")
-    housed = lookup(newcomers, address_ids(draft.read("direccion")), "address")
-    return draft.append("beneficiario", housed)
+def claimed_memberships(deliveries: DataFrame) -> DataFrame:
+    """The distinct pairs of `cedula` and `asociacion`, with the `count` of their deliveries."""
+    return deliveries.where(F.isnotnull("asociacion")).groupBy("cedula", "asociacion").count()
 
 
 def _add_names(draft: Draft, register: str, wanted: DataFrame, in_use: DataFrame) -> Written:
@@ -62,8 +78,8 @@ def _add_names(draft: Draft, register: str, wanted: DataFrame, in_use: DataFrame
     names = wanted if draft.has(register) else wanted.union(in_use)
     draft.create(register, NAME_REGISTER_SCHEMA)
     stored = draft.read(register)
-    unknown = names.toDF("nombre").dropna().distinct().join(stored, "nombre", "left_anti")
-    return draft.append(register, assign_ids(unknown, "id", "nombre", stored))
+    missing = absent_from(names.toDF("nombre").dropna().distinct(), stored, "nombre")
+    return draft.append(register, assign_ids(missing, "id", "nombre", stored))
 
 
 def add_associations(draft: Draft, deliveries: DataFrame) -> Written:
@@ -82,8 +98,8 @@ def add_memberships(draft: Draft, members: DataFrame) -> Written:
     """Append the unknown pairs of `beneficiario_id` and `asociacion`."""
     pair = ["beneficiario_id", "asociacion"]
     wanted = members.select(*pair).dropna().distinct()
-    unknown = wanted.join(draft.read("beneficiario_asociacion"), pair, "left_anti")
-    return draft.append("beneficiario_asociacion", unknown)
+    missing = absent_from(wanted, draft.read("beneficiario_asociacion"), pair)
+    return draft.append("beneficiario_asociacion", missing)
 
 
 def _pending_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +117,7 @@ def recipient_register_merge(
     with Warehouse(spark, warehouse_dir).update() as draft:
         draft.adopt(data_dir, "beneficiario")
         stored = draft.read("beneficiario")
-        deliveries = _pending_deliveries(spark, data_dir)
-        newcomers = materialize(new_recipients(stored, deliveries, "source"))
+        newcomers = unknown(resolve_recipients(draft, _pending_deliveries(spark, data_dir), "source"))
         draft.append("beneficiario", newcomers)
 
     origin = {"source": F.lit("beneficiario"), "source_id": F.col("id")}
@@ -120,26 +135,19 @@ def address_register_merge(
     Returns one row per distinct address with its number of deliveries, the `stored_id` that it
     had before the run, if any, and the `direccion_id` that it has now.
     """
-    wanted = _pending_deliveries(spark, data_dir).groupBy("address").count()
     with Warehouse(spark, warehouse_dir).update() as draft:
         draft.adopt(data_dir, "direccion")
-        stored = draft.read("direccion")
-        found = wanted.join(address_ids(stored), "address", "left")
-        numbered = assign_ids(found.withColumn("id", F.col("direccion_id")), "id", "address", stored)
-        resolved = materialize(numbered.select("address.*", "count", "direccion_id", "id"))
-        draft.append("direccion", resolved.where(F.isnull("direccion_id")))
-
-    return resolved.select(
-        "canton",
-        "parroquia",
-        *named(
-            hamlet=F.col("recinto_comuna_sector"),
-            x=F.col("coordenada_x"),
-            y=F.col("coordenada_y"),
-            staged_rows=F.col("count"),
-            stored_id=F.col("direccion_id"),
-            direccion_id=F.col("id"),
-        ),
+        addresses = resolve_addresses(draft, _pending_deliveries(spark, data_dir))
+        add_addresses(draft, addresses)
+    return addresses.selectExpr(
+        "address.canton",
+        "address.parroquia",
+        "address.recinto_comuna_sector AS hamlet",
+        "address.coordenada_x AS x",
+        "address.coordenada_y AS y",
+        "count AS staged_rows",
+        "stored_id",
+        "id AS direccion_id",
     )
 
 
@@ -153,15 +161,15 @@ def association_membership_merge(
     """
     deliveries = _pending_deliveries(spark, data_dir)
     pair = ["cedula", "asociacion"]
-    staged = deliveries.where(F.isnotnull("asociacion")).groupBy(*pair).count()
+    staged = claimed_memberships(deliveries)
     with Warehouse(spark, warehouse_dir).update() as draft:
         draft.adopt(data_dir, "beneficiario", "beneficiario_asociacion")
         recipients, memberships = draft.read("beneficiario"), draft.read("beneficiario_asociacion")
 
         def enroll_members() -> Written:
-            draft.append("beneficiario", new_recipients(recipients, deliveries))
-            ids = recipient_ids(draft.read("beneficiario"))
-            return add_memberships(draft, lookup(staged, ids, "cedula", spread_by="asociacion"))
+            people = resolve_recipients(draft, deliveries)
+            draft.append("beneficiario", unknown(people))
+            return add_memberships(draft, with_recipient_id(staged, people, spread_by="asociacion"))
 
         run_together(spark, lambda: add_associations(draft, deliveries), enroll_members)
 

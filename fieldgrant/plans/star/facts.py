@@ -101,7 +101,7 @@ def write_facts(
     draft: Draft, resolved: DataFrame, facts: str, rejects: str, keep_rejects: bool = False
 ) -> Written:
     """Append the loadable rows to `facts`, and set the others aside in `rejects`."""
-    tables = {facts: resolved.drop("outcome").schema, rejects: resolved.schema}
+    tables = {facts: resolved.drop("outcome").schema, rejects: resolved.drop("load_run").schema}
     destination = F.when(F.col("outcome") == LOADED, facts).otherwise(rejects)
     append_to = list(tables) if keep_rejects else [facts]
     return draft.route(resolved, destination, tables, append_to=append_to, partition_by=["anio"])

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from fieldgrant.functions.text import as_code, first_label, trimmed
 from fieldgrant.operators.dedupe import first_rows
-from fieldgrant.operators.joins import lookup
+from fieldgrant.operators.joins import absent_from, lookup, narrowed
 from fieldgrant.operators.keys import assign_ids
 from fieldgrant.operators.merge import INSERTED
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.plans.operational import registers
-from fieldgrant.plans.operational.loader import GRANT_SOURCE_COLUMNS, grant_rows
+from fieldgrant.plans.operational.loader import GRANT_SOURCE_COLUMNS, grant_rows, with_grant_ids
 from fieldgrant.plans.transform.entities import identity, place_key
 from fieldgrant.plans.upsert.batches import tidy_batch
 from fieldgrant.plans.upsert.entities import upsert_organizations, upsert_persons, upsert_places
@@ -51,7 +51,7 @@ def judge_seed_benefits(rows: DataFrame, grants: DataFrame) -> DataFrame:
     """
     day = ["beneficiario_id", "fecha_entrega"]
     stored = grants.where(program_tag() == SEEDS.tag).select(*day, F.lit(True).alias("is_stored"))
-    claims = union_all([rows.select(*day, "id"), stored]).groupBy(*day)
+    claims = union_all([rows.select(*day, "id"), narrowed(stored, rows, day)]).groupBy(*day)
     verdicts = claims.agg(F.min("id").alias("first_id"), F.max("is_stored").alias("is_stored"))
     obstacles = {
         NO_PERSON: F.isnull("beneficiario_id"),
@@ -63,19 +63,14 @@ def judge_seed_benefits(rows: DataFrame, grants: DataFrame) -> DataFrame:
     return judged.withColumn("outcome", first_label(obstacles, INSERTED)).drop("first_id", "is_stored")
 
 
-def with_grant_ids(judged: DataFrame, grants: DataFrame) -> DataFrame:
+def _numbered(judged: DataFrame, grants: DataFrame) -> DataFrame:
     """Add `tipo_cultivo`, and an unused `beneficio_id` to the rows that are to be inserted."""
-    taken = grants.select(F.col("id").alias("beneficio_id"))
-    return assign_ids(judged, "beneficio_id", "id", taken).withColumns(
-        {
-            "beneficio_id": F.when(F.col("outcome") == INSERTED, F.col("beneficio_id")),
-            "tipo_cultivo": as_code("cultivo"),
-        }
-    )
+    cropped = judged.withColumn("tipo_cultivo", as_code("cultivo"))
+    return with_grant_ids(cropped, F.col("outcome") == INSERTED, grants)
 
 
 def append_grants(draft: Draft, numbered: DataFrame) -> Written:
-    """Append the rows that `with_grant_ids` gave an id."""
+    """Append the rows that were given a `beneficio_id`."""
     return draft.append("beneficio", grant_rows(numbered.where(F.isnotnull("beneficio_id"))))
 
 
@@ -92,8 +87,9 @@ def benefit_insert_if_absent(
     with Warehouse(spark, warehouse_dir).update() as draft:
         draft.adopt(data_dir, "beneficiario", "beneficio")
         grants = draft.read("beneficio")
-        resolved = lookup(rows, registers.recipient_ids(draft.read("beneficiario")), "cedula")
-        numbered = with_grant_ids(judge_seed_benefits(resolved, grants), grants)
+        holders = narrowed(draft.read("beneficiario"), rows, "cedula").groupBy("cedula")
+        resolved = materialize(lookup(rows, holders.agg(F.min("id").alias("beneficiario_id")), "cedula"))
+        numbered = _numbered(judge_seed_benefits(resolved, grants), grants)
         kept = numbered.select("id", "outcome", *GRANT_SOURCE_COLUMNS)
         outcomes = draft.replace("seed_insert_outcomes", kept, counts)
         append_grants(draft, outcomes.rows)
@@ -121,7 +117,7 @@ def entity_upsert_load(
     actions = []
     for program, batch in batches.items():
         if warehouse.has(UPSERT_LEDGER):
-            batch = batch.join(warehouse.read(UPSERT_LEDGER), ["source", "id"], "left_anti")
+            batch = absent_from(batch, warehouse.read(UPSERT_LEDGER), ["source", "id"])
         with warehouse.update() as draft:
             draft.adopt(data_dir, "beneficio", "beneficiario", "beneficiario_asociacion")
             addresses = read_tidied_addresses(spark, data_dir)
@@ -151,7 +147,7 @@ def _upsert_batch(
     else:
         outcome = first_label({NO_PERSON: F.isnull("beneficiario_id")}, INSERTED)
         judged = resolved.withColumn("outcome", outcome)
-    numbered = materialize(with_grant_ids(judged, grants))
+    numbered = materialize(_numbered(judged, grants))
 
     ledger = numbered.select(
         "source", "id", "outcome", "beneficio_id", "beneficiario_id", "place_key", "asociacion"
@@ -179,4 +175,4 @@ def _enroll(draft: Draft, rows: DataFrame) -> Written:
     members = rows.where(F.isnotnull("beneficiario_id"))
     firsts = first_rows(members.select(*key, "id", "asociacion", "place_key"), key).drop("id")
     known = draft.read_or_empty(ENROLMENTS, firsts).select(*key)
-    return draft.append(ENROLMENTS, firsts.join(known, key, "left_anti"))
+    return draft.append(ENROLMENTS, absent_from(firsts, known, key))

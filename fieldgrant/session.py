@@ -13,6 +13,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches for a few hundred groups fit in memory; by default Spark sorts beyond 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # The JVM interprets methods above 8000 bytes, so Spark should split such stages instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One load generates a few hundred classes. Keeping them, also across the sessions that streams
+    # clone, spares every later batch the compiler and the warm-up.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

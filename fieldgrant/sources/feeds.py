@@ -19,8 +19,14 @@ from fieldgrant.functions.dates import DAY_FIRST, MONTH_FIRST, DateForm, parse_d
 from fieldgrant.functions.numbers import parse_decimal, parse_int
 from fieldgrant.functions.text import first_label, null_if_in, trimmed
 from fieldgrant.programs import FERTILIZER, MECHANIZATION, PLANTS, SEEDS
-from fieldgrant.sources.records import EMPTY_CELLS, is_blank_record, positions_of, with_cells
-from fieldgrant.sources.tables import SCHEMAS
+from fieldgrant.sources.records import (
+    EMPTY_CELLS,
+    is_blank_record,
+    positions_of,
+    wanted_cells,
+    with_cells,
+)
+from fieldgrant.sources.schemas import SCHEMAS
 
 # What becomes of a record; the first that fits.
 MALFORMED = "malformed"
@@ -290,6 +296,8 @@ FERTILIZER_EXPORT = Feed(
     keeps_blank_records=True,
 )
 
+FEEDS = (*SHEETS, SEED_EXPORT, FERTILIZER_EXPORT)
+
 
 def parse_feed(records: DataFrame, feed: Feed) -> DataFrame:
     """Type and judge the feed's records, without a shuffle.
@@ -302,9 +310,8 @@ def parse_feed(records: DataFrame, feed: Feed) -> DataFrame:
     schema = StructType.fromDDL(feed.schema)
     slots = {column: slot for slot, column in enumerate(feed.headers)}
     own = records.where(F.col("feed") == feed.name)
-    in_column_order = F.transform("layout", lambda position: F.get("cells", position))
     split = with_cells(own, positions_of(list(feed.headers.values())))
-    texts = split.withColumn("texts", F.transform(in_column_order, feed.read_cell)).selectExpr(
+    texts = split.withColumn("texts", F.transform(wanted_cells(), feed.read_cell)).selectExpr(
         "*", *(f"get(texts, {slot}) AS {column}" for column, slot in slots.items())
     )
 

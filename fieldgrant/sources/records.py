@@ -59,22 +59,24 @@ def with_cells(records: DataFrame, layout_of: Callable[[Column], Column]) -> Dat
 
 
 def _with_layouts(records: DataFrame, layout_of: Callable[[Column], Column]) -> DataFrame:
-    """Parse the headers, once each if that pays.
+    """Parse each distinct header once and broadcast the result: millions of records share one.
 
-    Millions of records share one header, so the distinct headers are parsed and broadcast. Every
-    record parses its own if there are too few records for an extra pass or too many headers.
+    Should the headers be too many for that, every record parses its own.
     """
 
     def parse(rows: DataFrame) -> DataFrame:
         names = F.col("layout")
         parsed = rows.withColumn("layout", header_names(F.col("header")))
-        return parsed.withColumns({"_width": F.array_size(names), "layout": layout_of(names)})
+        layout = F.when(names.isNotNull(), layout_of(names))
+        return parsed.withColumns({"_width": F.array_size(names), "layout": layout})
 
-    if not fits_broadcast(records):
-        headers = materialize(records.select("header").distinct())
-        if fits_broadcast(headers):
-            return records.join(F.broadcast(parse(headers)), "header", "left")
-    return parse(records)
+    headers = records.select("header").distinct()
+    if not fits_broadcast(headers):
+        # The estimate assumes that no header repeats. Written out, their true size is known.
+        headers = materialize(headers)
+        if not fits_broadcast(headers):
+            return parse(records)
+    return records.join(F.broadcast(parse(headers)), "header", "left")
 
 
 def positions_of(wanted: Sequence[str]) -> Callable[[Column], Column]:
@@ -82,3 +84,10 @@ def positions_of(wanted: Sequence[str]) -> Callable[[Column], Column]:
     return lambda names: F.transform(
         F.lit(list(wanted)), lambda name: F.array_position(names, name).cast("int") - 1
     )
+
+
+def wanted_cells() -> Column:
+    """A record's cells in the order of a `positions_of` layout, with null for absent names."""
+    # Named only inside the lambda, the cells would be inlined there and split once per position.
+    cells = F.col("cells")
+    return F.when(cells.isNotNull(), F.transform("layout", lambda position: F.get(cells, position)))

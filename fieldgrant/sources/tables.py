@@ -1,85 +1,36 @@
-"""The input tables. Each is a Parquet file or folder named `<table>.parquet` in one data folder.
+"""Reading a job's input. Its data folder holds `<table>.parquet` files, or is a warehouse.
 
-Schemas are declared, so that no job starts by sampling files and a changed column fails loudly.
+So the stages chain: what one job wrote to a warehouse, the next can take as its data folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-SCHEMAS = {
-    # One unparsed record of an incoming comma-separated file, with that file's first line.
-    "feed_records": """
-        record_id bigint, feed string, file_name string, received_at timestamp_ntz,
-        header string, line string""",
-    # Staging: one row per delivery, typed but not cleaned.
-    "stg_semilla": """
-        id bigint, numero_acta string, organizacion string, nombres_apellidos string,
-        cedula string, telefono string, genero string, edad int, canton string, parroquia string,
-        localidad string, coordenada_x string, coordenada_y string,
-        hectarias_beneficiadas decimal(10,2), entrega int, variedad string, cultivo string,
-        fecha_entrega date, lugar_entrega string, responsable_agencia string,
-        cedula_responsable string, precio_unitario decimal(10,2), observacion string, anio int,
-        documento string, proceso string, hectarias_totales decimal(10,2),
-        inversion decimal(12,2), cedula_jefe_sucursal string, sucursal string, fecha_retiro date,
-        actualizacion string, rubro string, quintil int, score_quintil decimal(10,4),
-        processed boolean, error_message string""",
-    "stg_fertilizante": """
-        id bigint, fecha_entrega date, asociaciones string, nombres_apellidos string,
-        cedula string, telefono string, genero string, edad int, canton string, parroquia string,
-        recinto string, coord_x string, coord_y string, hectareas decimal(10,2),
-        fertilizante_nitrogenado int, npk_elementos_menores int, organico_foliar int,
-        cultivo string, precio_kit decimal(10,2), lugar_entrega string, observacion string,
-        anio int, processed boolean, error_message string""",
-    "stg_plantas": """
-        id bigint, actas string, asociaciones string, apellidos string, nombres string,
-        nombres_completos string, cedula string, telefono string, genero string, edad int,
-        canton string, parroquia string, recinto_comuna_sector string, coord_x decimal(15,2),
-        coord_y decimal(15,2), hectareas decimal(10,2), entrega int, cultivo_1 string,
-        fecha_entrega timestamp_ntz, lugar_entrega string, contratista string,
-        cedula_contratista string, observacion string, precio_unitario decimal(10,3), anio int,
-        rubro string, processed boolean, error_message string""",
-    "stg_mecanizacion": """
-        id bigint, nombres_apellidos string, cedula string, telefono string, genero string,
-        edad int, canton string, agrupacion string, recinto string, coord_x string,
-        coord_y string, hectareas_beneficiadas decimal(10,2), cultivo string, estado string,
-        comentario string, cu_ha decimal(10,2), inversion decimal(12,2), anio int,
-        processed boolean, error_message string""",
-    # The operational store: grants, recipients, their addresses and their memberships.
-    "beneficio": """
-        id bigint, beneficiario_id bigint, tipo_beneficio string, tipo_cultivo string,
-        fecha_entrega date, monto decimal(12,2), hectareas_beneficiadas decimal(10,2),
-        acta string, lugar_entrega string, observaciones string, anio_beneficio int,
-        created_at timestamp_ntz""",
-    "beneficiario": """
-        id bigint, cedula string, nombres_completos string, telefono string, genero string,
-        fecha_nacimiento date, direccion_id bigint, hectarias_totales decimal(10,2)""",
-    "direccion": """
-        id bigint, canton string, parroquia string, recinto_comuna_sector string,
-        coordenada_x string, coordenada_y string""",
-    "beneficiario_asociacion": "beneficiario_id bigint, asociacion string",
-    # Lookup tables: geography, the crop catalogue and each crop's budget per hectare.
-    "canton_provincia": "orden bigint, canton string, provincia string, zona string, region string",
-    "catalogo_cultivos": "codigo string, atributos string",
-    "matriz_costos": """
-        cultivo string, rendimiento int, precio_venta decimal(10,2),
-        total_declarado decimal(10,2), tolerancia decimal(10,2),
-        rubros array<struct<
-            concepto string, cantidad decimal(10,2), unidad string,
-            precio_unitario decimal(10,2), categoria string, tipo_costo string,
-            subsidiable boolean>>""",
-}
-
-
-def schema_of(table: str) -> StructType:
-    """The declared schema of an input table."""
-    return StructType.fromDDL(SCHEMAS[table])
-
-
-def table_path(data_dir: str, table: str) -> str:
-    """Where a table lies in a data folder."""
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+from fieldgrant.sources.filesystem import FileSystem
+from fieldgrant.sources.ledger import LEDGER, with_outcomes
+from fieldgrant.sources.schemas import SCHEMAS, schema_of, table_path
+from fieldgrant.sources.warehouse import Warehouse, conform, is_warehouse
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    """An input table with its declared schema. Staged rows that were loaded show as processed."""
+    if not is_warehouse(spark, data_dir):
+        return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    warehouse = Warehouse(spark, data_dir)
+    rows = conform(warehouse.read(table), schema_of(table))
+    if "processed" in rows.columns and warehouse.has(LEDGER):
+        return with_outcomes(rows, table, warehouse.read(LEDGER))
+    return rows
+
+
+def available_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The input tables that the data folder has."""
+    if is_warehouse(spark, data_dir):
+        return list(filter(Warehouse(spark, data_dir).has, SCHEMAS))
+    files = FileSystem(spark, str(data_dir))
+    return [table for table in SCHEMAS if files.exists(table_path(data_dir, table))]
+
+
+def link_tables(warehouse: Warehouse, data_dir: str) -> None:
+    """Give the warehouse every input table of the data folder that it lacks, without copying."""
+    with warehouse.update() as draft:
+        draft.adopt(data_dir, *available_tables(warehouse.spark, data_dir))

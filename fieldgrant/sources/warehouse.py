@@ -4,7 +4,7 @@ A load touches several tables and must show all of its changes or none. So nothi
 overwritten. Each write goes to a new folder, and the load ends by publishing the next numbered
 manifest. A load that stops earlier has changed nothing and can simply be run again.
 
-    <root>/writes/write=<uuid>/...       Parquet files, never changed
+    <root>/writes/write=<table>-<uuid>/  Parquet files, never changed
     <root>/versions/<number>.json        each table's schema and folders
 
 One job at a time may update a warehouse; any number may read it.
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from fieldgrant.operators.reshape import named
 from fieldgrant.sources.filesystem import FileSystem
-from fieldgrant.sources.tables import schema_of, table_path
+from fieldgrant.sources.schemas import schema_of, table_path
 from fieldgrant.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,8 @@ log = logging.getLogger(__name__)
 class Written:
     """The outcome of one write."""
 
+    table: str
+    """The table that was written; of several, the first."""
     rows: DataFrame
     """Exactly the rows that were written, read from their files."""
     count: int
@@ -64,6 +66,10 @@ class Tables:
             raise LookupError(f"the warehouse at {self.root} has no table {table}")
         return StructType.fromJson(self._manifest["tables"][table]["schema"])
 
+    def folders(self, table: str) -> list[str]:
+        """The Parquet folders that make up the table, for tools other than this library."""
+        return list(self._manifest["tables"][table]["folders"]) if self.has(table) else []
+
     def read(self, table: str) -> DataFrame:
         """The table's rows. The frame stays valid and unchanged through later updates."""
         schema = self.schema(table)
@@ -93,10 +99,13 @@ class Draft(Tables):
 
     def adopt(self, data_dir: str, *tables: str) -> None:
         """Start missing tables as copies of input tables. Files are shared, not duplicated."""
-        for table in tables:
-            if not self.has(table):
-                path = table_path(data_dir, table)
-                self._record(table, schema_of(table), [FileSystem(self.spark, path).absolute(path)])
+        files = FileSystem(self.spark, str(data_dir))
+        origin = Warehouse(self.spark, data_dir) if is_warehouse(self.spark, data_dir) else None
+        for table in (name for name in tables if not self.has(name)):
+            if origin:
+                self._record(table, origin.schema(table), origin.folders(table))
+            else:
+                self._record(table, schema_of(table), [files.absolute(table_path(data_dir, table))])
 
     def create(self, table: str, schema: str) -> None:
         """Start a table without rows, unless it exists."""
@@ -114,7 +123,7 @@ class Draft(Tables):
 
         `transient` columns describe this one load. They are returned but are no part of the table.
         """
-        folder, written = self._write(rows, metrics)
+        folder, written = self._write(table, rows, metrics)
         schema = StructType([field for field in rows.schema if field.name not in transient])
         self._record(table, schema, [folder] if written.count else [])
         log.info("%s: replaced by %d rows", table, written.count)
@@ -126,8 +135,8 @@ class Draft(Tables):
         """Add rows to a table, creating it if need be. They are cast to the table's columns."""
         if self.has(table):
             rows = conform(rows, self.schema(table))
-        folder, written = self._write(rows, metrics)
-        self._record(table, rows.schema, self._folders(table) + ([folder] if written.count else []))
+        folder, written = self._write(table, rows, metrics)
+        self._record(table, rows.schema, self.folders(table) + ([folder] if written.count else []))
         log.info("%s: %d rows appended", table, written.count)
         return written
 
@@ -152,12 +161,13 @@ class Draft(Tables):
         """
         counts = {table: F.count_if(F.col("destination") == table) for table in tables}
         folder, written = self._write(
+            next(iter(tables)),
             rows.withColumn("destination", destination),
             {**counts, **(metrics or {})},
             ["destination", *partition_by],
         )
         for table, schema in tables.items():
-            kept = self._folders(table) if table in append_to else []
+            kept = self.folders(table) if table in append_to else []
             added = [f"{folder}/destination={table}"] if written.metrics[table] else []
             self._record(table, schema, kept + added, partitioned=bool(partition_by))
             log.info("%s: %d rows written", table, written.metrics[table])
@@ -169,20 +179,18 @@ class Draft(Tables):
 
     def _write(
         self,
+        table: str,
         rows: DataFrame,
         metrics: Mapping[str, Column] | None,
         partition_by: list[str] | None = None,
     ) -> tuple[str, Written]:
-        folder = f"{self.root}/writes/write={uuid4()}"
+        folder = f"{self.root}/writes/write={table}-{uuid4().hex}"
         observation = Observation()
         observed = rows.observe(observation, *named(_rows=F.count("*"), **(metrics or {})))
         observed.write.parquet(folder, partitionBy=partition_by)
         measured = observation.get
         stored = self.spark.read.schema(rows.schema).parquet(folder)
-        return folder, Written(stored, measured.pop("_rows"), measured)
-
-    def _folders(self, table: str) -> list[str]:
-        return self._manifest["tables"][table]["folders"] if self.has(table) else []
+        return folder, Written(table, stored, measured.pop("_rows"), measured)
 
     def _record(
         self, table: str, schema: StructType, folders: list[str], partitioned: bool = False
@@ -231,6 +239,11 @@ class Warehouse(Tables):
         return f"{self.root}/versions/{version:012d}.json"
 
 
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder is the root of a warehouse in which something has been published."""
+    return FileSystem(spark, str(folder)).exists(f"{folder}/versions")
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows with exactly the schema's columns and types; columns that they lack are null."""
     present = {field.name: field.dataType for field in rows.schema}

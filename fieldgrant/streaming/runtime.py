@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldgrant.sources.filesystem import FileSystem
-from fieldgrant.sources.tables import SCHEMAS, read_table
+from fieldgrant.sources.schemas import SCHEMAS
+from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Draft, Warehouse
 
 Trigger = Mapping[str, object]

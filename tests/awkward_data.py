@@ -12,7 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql.types import StructType
 
-from fieldgrant.sources import feeds
+from fieldgrant.sources.feeds import FEEDS
 from tests.tables import DEFAULTS, arrow_schema, csv_record, write_tables
 
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
@@ -155,7 +155,7 @@ def _random_rows(chance: random.Random, table: str, size: int) -> list[dict]:
 
 def _feed_records(chance: random.Random) -> list[dict]:
     records = []
-    for feed in (*feeds.SHEETS, feeds.SEED_EXPORT, feeds.FERTILIZER_EXPORT):
+    for feed in FEEDS:
         kinds = {field.name: field.dataType.typeName() for field in StructType.fromDDL(feed.schema)}
         for file in range(4):
             columns = chance.sample(list(feed.headers), len(feed.headers) - 2 * file)

@@ -8,7 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame, Row
 
 from fieldgrant.plain_sql import plain_sql
-from fieldgrant.sources.tables import SCHEMAS, table_path
+from fieldgrant.sources.schemas import SCHEMAS, table_path
 
 # Estimates may miss the exact count by 5% or by 2, whichever is more.
 ESTIMATED_COLUMNS = {"approx_distinct", "approx_recipients"}

@@ -10,10 +10,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fieldgrant.sources.tables import SCHEMAS, schema_of, table_path
+from fieldgrant.sources.schemas import SCHEMAS, schema_of, table_path
+from fieldgrant.sources.warehouse import Warehouse
 
 MOMENT = datetime(2024, 6, 1, 12)
 
@@ -72,3 +73,21 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     selected = frame.select(*columns) if columns else frame
     rows = map(tuple, selected.collect())
     return sorted(rows, key=lambda row: [(cell is not None, cell) for cell in row])
+
+
+def contents(spark: SparkSession, warehouse_dir: str, *tables: str) -> dict[str, list[str]]:
+    """Every row of the named tables of a warehouse, or of all, for comparing two moments."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    names = tables or warehouse.names()
+    return {name: sorted(map(repr, warehouse.read(name).collect())) for name in names}
+
+
+def orphans(children: DataFrame, link: str, parents: DataFrame, key: str = "id") -> int:
+    """How many children point to no parent."""
+    return children.select(link).join(parents.select(key).toDF(link), link, "left_anti").count()
+
+
+def is_key(frame: DataFrame, column: str) -> bool:
+    """Whether the column has a different non-null value in every row."""
+    values = [value for (value,) in frame.select(column).collect()]
+    return None not in values and len(set(values)) == len(values)
