@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldgrant.operators.sizing import fits_broadcast
+
 # The sketch that finds hot keys tracks this many candidates, and reports at most the most
 # frequent tenth of them. That finds every key with more than about 0.1% of the rows.
 TRACKED_KEYS = 10_000
@@ -99,12 +101,6 @@ def absent_from(batch: DataFrame, table: DataFrame, on: str | Sequence[str]) ->
     return batch.join(narrowed(table, batch, on), as_list(on), "left_anti")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for the table is within the session's broadcast threshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= max(limit, 0)
-
-
 def scalar(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all of `rows`, as a value that another query's expressions can use."""
     return rows.agg(aggregate).scalar()

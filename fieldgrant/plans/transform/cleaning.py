@@ -15,7 +15,8 @@ from fieldgrant.functions.phones import international_phone, phone_characters
 from fieldgrant.functions.text import null_if_empty, or_default, plain_spelling, recoded, tidied
 from fieldgrant.operators.dedupe import flag_repeats
 from fieldgrant.operators.reshape import as_rows, named, union_all
-from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS
+from fieldgrant.operators.sizing import on_all_cores
+from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS, Program
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Warehouse
 
@@ -64,6 +65,11 @@ FERTILIZER_RULES = {
 FERTILIZER_COLUMNS = [column for columns in FERTILIZER_RULES.values() for column in columns]
 
 
+def read_staged(spark: SparkSession, data_dir: str, program: Program) -> DataFrame:
+    """A program's staging table, ready for work that touches most cells of every row."""
+    return on_all_cores(read_table(spark, data_dir, program.staging_table))
+
+
 def tidy_columns(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with the named text columns tidied."""
     return rows.withColumns({column: tidied(column) for column in columns})
@@ -153,7 +159,7 @@ def seed_cleaning(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DA
     `tiene_campos_requeridos` says that receipt number, name and canton are there, and
     `es_duplicado` that an earlier row has the same receipt number.
     """
-    return clean_seeds(read_table(spark, data_dir, SEEDS.staging_table), as_of).select(
+    return clean_seeds(read_staged(spark, data_dir, SEEDS), as_of).select(
         "id",
         *SEED_TEXTS,
         *("tipo_cultivo", "edad", "quintil", "anio"),
@@ -164,7 +170,7 @@ def seed_cleaning(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DA
 
 def seed_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every staged seed row a canonical gender, phone, crop, place and delivery status."""
-    return standardize_seeds(read_table(spark, data_dir, SEEDS.staging_table)).select(
+    return standardize_seeds(read_staged(spark, data_dir, SEEDS)).select(
         "id", "genero", "telefono", "tipo_cultivo", "canton", "parroquia", "localidad", "estado"
     )
 
@@ -179,7 +185,7 @@ def fertilizer_cleaning(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Clean every staged fertilizer row into `fertilizer_clean`; log each rule's corrections."""
-    cleaned = clean_fertilizer(read_table(spark, data_dir, FERTILIZER.staging_table), as_of)
+    cleaned = clean_fertilizer(read_staged(spark, data_dir, FERTILIZER), as_of)
     with Warehouse(spark, warehouse_dir).update() as draft:
         rows = cleaned.select("id", *FERTILIZER_COLUMNS, "corrections")
         written = draft.replace("fertilizer_clean", rows, correction_counts(), ["corrections"])

@@ -16,7 +16,6 @@ from fieldgrant.plans.transform.enrichment import with_crop_attributes
 from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS
 from fieldgrant.sources.deliveries import is_pending
 from fieldgrant.sources.lookups import read_crop_catalogue
-from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Draft, Warehouse
 from fieldgrant.workspace import run_together
 
@@ -46,7 +45,7 @@ def seed_transform_job(
     `seed_persons`, `seed_places`, `seed_organizations`, `seed_crops`, `seed_recipients` (persons
     with land) and `seed_benefits`. Returns the benefits with their links.
     """
-    pending = read_table(spark, data_dir, SEEDS.staging_table).where(is_pending())
+    pending = cleaning.read_staged(spark, data_dir, SEEDS).where(is_pending())
     catalogue = read_crop_catalogue(spark, data_dir)
     judged = (
         cleaning.clean_seeds(pending, as_of)
@@ -103,7 +102,7 @@ def fertilizer_transform_job(
     `_organizations`, `_places` and `_crops`, and returns the row count of each. Benefits point to
     the other tables by their natural keys.
     """
-    pending = read_table(spark, data_dir, FERTILIZER.staging_table).where(is_pending())
+    pending = cleaning.read_staged(spark, data_dir, FERTILIZER).where(is_pending())
     judged = validation.validate_fertilizer(cleaning.clean_fertilizer(pending, as_of))
     with Warehouse(spark, warehouse_dir).update() as draft:
         validation.split_by_validity(draft, judged, "fertilizer", cleaning.correction_counts())

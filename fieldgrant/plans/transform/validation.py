@@ -12,9 +12,8 @@ from fieldgrant.functions.coordinates import X_AXIS, Y_AXIS, is_off_the_map
 from fieldgrant.functions.numbers import percent
 from fieldgrant.operators.reshape import named
 from fieldgrant.operators.rules import Rules, broken_rules, rule_counts, validate
-from fieldgrant.plans.transform.cleaning import tidy_columns
+from fieldgrant.plans.transform.cleaning import read_staged, tidy_columns
 from fieldgrant.programs import SEEDS
-from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Draft, Warehouse, Written
 
 log = logging.getLogger(__name__)
@@ -119,7 +118,7 @@ def split_by_validity(
 
 
 def _tidied_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tidy_columns(read_table(spark, data_dir, SEEDS.staging_table), *JUDGED_TEXTS)
+    return tidy_columns(read_staged(spark, data_dir, SEEDS), *JUDGED_TEXTS)
 
 
 def strict_validation(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgrant.functions.text import WHITE_SPACE, trimmed
-from fieldgrant.operators.joins import fits_broadcast
+from fieldgrant.operators.sizing import fits_broadcast, on_all_cores
 from fieldgrant.workspace import materialize
 
 # How exports spell a cell without a value. Case matters.
@@ -50,7 +50,7 @@ def with_cells(records: DataFrame, layout_of: Callable[[Column], Column]) -> Dat
     A record is well-formed if its `header` and `line` are valid and have equally many cells.
 
     Args:
-        records: Rows with the text columns `header` and `line`.
+        records: Rows of `feed_records`.
         layout_of: What the caller needs to know about an array of column names.
     """
     split = _with_layouts(records, layout_of).withColumn("cells", split_record(F.col("line")))
@@ -76,7 +76,7 @@ def _with_layouts(records: DataFrame, layout_of: Callable[[Column], Column]) ->
         headers = materialize(headers)
         if not fits_broadcast(headers):
             return parse(records)
-    return records.join(F.broadcast(parse(headers)), "header", "left")
+    return on_all_cores(records, "record_id").join(F.broadcast(parse(headers)), "header", "left")
 
 
 def positions_of(wanted: Sequence[str]) -> Callable[[Column], Column]:

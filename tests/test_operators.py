@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from fieldgrant.operators.components import connected_components
 from fieldgrant.operators.dedupe import first_known, first_rows, flag_repeats, last_known
-from fieldgrant.operators.joins import fits_broadcast, lookup, narrowed, salted_join
+from fieldgrant.operators.joins import lookup, narrowed, salted_join
 from fieldgrant.operators.keys import assign_ids
 from fieldgrant.operators.merge import Policy, upsert
 from fieldgrant.operators.ordering import exact_percentiles, number_in_order, top_rows
 from fieldgrant.operators.rules import validate
+from fieldgrant.operators.sizing import fits_broadcast, on_all_cores
 from tests.tables import rows_of
 
 
@@ -59,6 +60,12 @@ def test_a_large_table_is_narrowed_to_a_small_batch_only(spark):
     assert narrowed(table, table, "id") is table
 
 
+def test_only_a_modest_table_is_dealt_out_to_all_cores(spark):
+    tiny, modest, large = (spark.range(rows, numPartitions=1) for rows in (10, 10**6, 10**12))
+    assert on_all_cores(tiny) is tiny and on_all_cores(large) is large
+    assert on_all_cores(modest).rdd.getNumPartitions() > 1
+
+
 def test_first_rows_take_one_whole_row_even_with_nulls(spark):
     rows = frame(spark, id=[3, 1, 2, 4], key=["a", "a", None, None], value=["x", None, "y", "z"])
     firsts = first_rows(rows.repartition(3), "key", size=F.count("*"))
