@@ -1,4 +1,4 @@
-"""The command line: list the jobs, take in files, and run jobs one after another."""
+"""The command line: list jobs, take in files, run jobs and compact tables."""
 
 import argparse
 import inspect
@@ -27,6 +27,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif arguments.command == "receive":
         warehouse = Warehouse(build_session(), arguments.warehouse)
         receive_files(warehouse, arguments.path, arguments.feed, "\r\n" if arguments.crlf else None)
+    elif arguments.command == "compact":
+        with Warehouse(build_session(), arguments.warehouse).update() as draft:
+            for table in arguments.tables:
+                draft.compact(table)
     else:
         if not (arguments.data or arguments.warehouse):
             parser.error("give --data, --warehouse or both")
@@ -48,6 +52,10 @@ def _parser() -> argparse.ArgumentParser:
     receive.add_argument("--warehouse", required=True)
     receive.add_argument("--crlf", action="store_true", help="only CR LF ends a record")
 
+    compact = commands.add_parser("compact", help="rewrite tables that many appends have scattered")
+    compact.add_argument("tables", nargs="+", metavar="table")
+    compact.add_argument("--warehouse", required=True)
+
     run = commands.add_parser("run", help="run jobs in the given order")
     run.add_argument("jobs", nargs="+", choices=list(JOBS), metavar="job")
     run.add_argument("--data", help="folder of input tables")

@@ -4,6 +4,7 @@ Deliveries are lopsided: a stand-in id, one large association or the empty addre
 of a third of all rows. A shuffled join would send all of those to one task.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from fieldgrant.operators.sizing import fits_broadcast
 TRACKED_KEYS = 10_000
 MAX_HOT_KEYS = 1_000
 
+# Hot keys are cut into slices of which this many fill an average partition.
+SLICES_PER_PARTITION = 8
+
 
 def lookup(
     rows: DataFrame,
@@ -48,39 +52,42 @@ def salted_join(
     how: str,
     spread_by: str | Sequence[str],
 ) -> DataFrame:
-    """A shuffled join that deals the rows of each hot key out to all partitions.
+    """A shuffled join that deals the rows of each hot key out to as many tasks as they need.
 
-    Only the table rows of hot keys are copied, so the added volume has a fixed bound. The salt is
-    a hash, not a random number: a task that is run again sends each row where it went before.
+    Only the table rows of hot keys are copied, a few times per partition in all. The salt is a
+    hash, not a random number: a task that is run again sends each row where it went before.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted on its left side")
-    keys = as_list(on)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_hashes = hot_key_hashes(rows, keys, min_share=0.25 / salts)
-    if not hot_hashes:
+    keys, spark = as_list(on), rows.sparkSession
+    slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needs = {key: math.ceil(share * slices) for key, share in frequent_keys(rows, keys).items()}
+    hot_keys = ", ".join(f"({key}L, {salts})" for key, salts in needs.items() if salts > 1)
+    if not hot_keys:
         return rows.join(table, keys, how)
 
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    own_salt = F.pmod(F.hash(*as_list(spread_by)), F.lit(4 * salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, 4 * salts - 1).otherwise(0))
-    salted = rows.withColumn("_salt", F.when(is_hot, own_salt).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(every_salt))
+    def with_salts(side: DataFrame) -> DataFrame:
+        hot = F.broadcast(spark.sql(f"VALUES {hot_keys}").toDF("_hash", "_salts"))
+        hashed = side.withColumn("_hash", F.xxhash64(*keys))
+        return hashed.join(hot, "_hash", "left").drop("_hash").fillna({"_salts": 1})
+
+    own_salt = F.pmod(F.hash(*as_list(spread_by)), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    salted = with_salts(rows).withColumn("_salt", own_salt).drop("_salts")
+    copied = with_salts(table).withColumn("_salt", every_salt).drop("_salts")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_share: float) -> list[int]:
-    """The hashes of up to `MAX_HOT_KEYS` keys that each hold over `min_share` of the rows.
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hashes of up to `MAX_HOT_KEYS` repeated keys, each with its share of the rows.
 
     It takes one pass over the key columns and shuffles only fixed-size sketches.
     """
-    frequent = F.call_function(
+    sketch = F.call_function(
         "approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS), F.lit(TRACKED_KEYS)
     )
-    sketch = rows.agg(frequent.alias("frequent"), F.count("*").alias("rows"))
-    threshold = F.greatest(F.col("rows") * min_share, F.lit(1))
-    hot = F.filter("frequent", lambda key: key["count"] > threshold)
-    return sketch.select(hot["item"]).first()[0] or []
+    frequent, size = rows.agg(sketch, F.count("*")).first()
+    return {key: count / size for key, count in frequent or [] if count > 1}
 
 
 def narrowed(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-# A block covers 2**22 consecutive positions, so no window holds more than about 4 million rows.
-BLOCK_BITS = 22
+from fieldgrant.workspace import materialize
+
+# Rows are ranked in blocks of 2**10 consecutive positions, and the blocks' totals in blocks of
+# 2**18. So no window ever holds more than about a quarter of a million rows.
+ROW_BLOCK_BITS = 10
+TOTAL_BLOCK_BITS = 18
 
 
 def top_rows(
@@ -27,32 +31,37 @@ def top_rows(
 
 
 def with_preceding(
-    rows: DataFrame, position: str, weight: str, within: Sequence[str] = (), bits: int = 64
+    rows: DataFrame, position: str, weight: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add `preceding`: the summed `weight` of the group's rows with a lower `position`.
+    """A running total in which no task sees a whole group.
 
-    This is a running total in which no task sees a whole group. Positions are cut into blocks by
-    their high bits, each block is totalled, and the block totals get the same treatment.
+    Adds `preceding`, the summed `weight` of the group's rows with a lower `position`, and `overall`,
+    that of all its rows. Positions are cut into blocks by their high bits, each block is totalled,
+    and the totals get the same treatment until they are few.
 
     Args:
         rows: At most one row per group and position.
         position: A non-null bigint column.
         weight: A non-null integer column.
         within: Non-null columns that name the groups.
-        bits: How many bits the positions need, sign included. Every 22 add a level of blocks.
     """
-    if bits <= BLOCK_BITS:
-        return rows.withColumn("preceding", _sum_before(weight, position, within))
-    block = f"_block_{bits}"
-    in_block = [*within, block]
-    blocked = rows.withColumn(block, F.shiftright(position, BLOCK_BITS))
-    totals = blocked.groupBy(*in_block).agg(F.sum(weight).alias(weight))
-    offsets = with_preceding(totals, block, weight, within, bits - BLOCK_BITS).drop(weight)
-    return (
-        blocked.join(offsets, in_block)
-        .withColumn("preceding", F.col("preceding") + _sum_before(weight, position, in_block))
-        .drop(block)
-    )
+    extent = Observation()
+    stored = materialize(rows.observe(extent, F.min(position), F.max(position)))
+    lowest, highest = (end or 0 for end in extent.get.values())
+
+    def accumulate(level: DataFrame, at: str, span_bits: int, block_bits: int) -> DataFrame:
+        if span_bits <= block_bits:
+            overall = F.sum(weight).over(Window.partitionBy(*within))
+            return level.withColumns({"preceding": _sum_before(weight, at, within), "overall": overall})
+        block = f"_block_{span_bits}"
+        in_block = [*within, block]
+        blocked = level.withColumn(block, F.shiftright(at, block_bits))
+        totals = blocked.groupBy(*in_block).agg(F.sum(weight).alias(weight))
+        offsets = accumulate(totals, block, span_bits - block_bits, TOTAL_BLOCK_BITS).drop(weight)
+        preceding = F.col("preceding") + _sum_before(weight, at, in_block)
+        return blocked.join(offsets, in_block).withColumn("preceding", preceding).drop(block)
+
+    return accumulate(stored, position, (highest - lowest).bit_length(), ROW_BLOCK_BITS)
 
 
 def _sum_before(weight: str, position: str, within: Sequence[str]) -> Column:
@@ -67,7 +76,7 @@ def _sum_before(weight: str, position: str, within: Sequence[str]) -> Column:
 def number_in_order(rows: DataFrame, position: str, number: str) -> DataFrame:
     """Add `number`: 1, 2, 3 and so on by the unique bigint `position`, without gaps."""
     counted = with_preceding(rows.withColumn("_one", F.lit(1)), position, "_one")
-    return counted.withColumn(number, F.col("preceding") + 1).drop("preceding", "_one")
+    return counted.withColumn(number, F.col("preceding") + 1).drop("preceding", "overall", "_one")
 
 
 def exact_percentiles(
@@ -78,22 +87,20 @@ def exact_percentiles(
     There is one row per group that has values. Spark's own `percentile` gathers each group's
     distinct values in one task; here they are counted, ranked in blocks and then picked.
     """
-    decimal = rows.schema[value].dataType
+    scale = rows.schema[value].dataType.scale
     counts = (
         rows.where(F.isnotnull(value))
         .groupBy(*within, value)
         .agg(F.count("*").alias("_count"))
-        .withColumn("_unscaled", (F.col(value) * 10**decimal.scale).cast("bigint"))
+        .withColumn("_unscaled", (F.col(value) * 10**scale).cast("bigint"))
     )
-    sizes = counts.groupBy(*within).agg(F.sum("_count").alias("_size"))
-    bits = (10**decimal.precision).bit_length() + 1
-    ranked = with_preceding(counts, "_unscaled", "_count", within, bits).join(sizes, list(within))
+    ranked = with_preceding(counts, "_unscaled", "_count", within)
 
     def percentile(percent: int) -> Column:
-        hundredths = (F.col("_size") - 1) * percent
+        hundredths = (F.col("overall") - 1) * percent
         below = F.max(F.when(F.col("preceding") * 100 <= hundredths, F.col(value)))
         above = F.max(F.when(F.col("preceding") * 100 <= hundredths + 100, F.col(value)))
         between = below + (above - below) * (hundredths % 100).cast("int") / 100
         return between.cast("double").alias(f"p{percent}")
 
-    return ranked.groupBy(*within, "_size").agg(*map(percentile, percents)).drop("_size")
+    return ranked.groupBy(*within, "overall").agg(*map(percentile, percents)).drop("overall")

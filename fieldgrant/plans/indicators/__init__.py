@@ -15,6 +15,7 @@ from fieldgrant.plans.indicators.growers import (
     weighted_cost_reduction,
 )
 from fieldgrant.plans.indicators.rice import (
+    costliest_rice_deliveries,
     rice_chart_series,
     rice_executive_summary,
     rice_investment_efficiency,
@@ -40,6 +41,7 @@ __all__ = [
     "rice_chart_series",
     "rice_investment_efficiency",
     "rice_executive_summary",
+    "costliest_rice_deliveries",
     "crop_cost_summary",
     "cost_item_breakdown",
     "subsidy_scenarios",

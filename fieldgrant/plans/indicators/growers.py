@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from fieldgrant.functions.numbers import (
     TOTAL,
+    banded,
     percent,
     ratio,
     ratio_sort_key,
     sum_or_zero,
     total_or_zero,
 )
-from fieldgrant.functions.text import first_label, or_default
+from fieldgrant.functions.text import or_default
 from fieldgrant.operators.joins import lookup
 from fieldgrant.operators.ordering import top_rows
 from fieldgrant.operators.reshape import as_rows, named
@@ -30,8 +31,9 @@ MECHANIZATION_RATES = {RICE: 200, MAIZE: 70}
 # The published cost of growing a hectare, which the rankings of growers use.
 PUBLISHED_COSTS = {RICE: Decimal("1590.99"), MAIZE: Decimal("1835.30")}
 
-# Grades of the mean cost reduction, each with the percentage that it has to exceed.
-IMPACT_GRADES = {"EXCELENTE": 20, "BUENO": 10}
+# Grades of the mean cost reduction below EXCELENTE, each with the highest percentage in it.
+IMPACT_GRADES = {"MODERADO": 10, "BUENO": 20}
+FINE_IMPACT_GRADES = {"BAJO": 5, **IMPACT_GRADES}
 
 
 def staple_grants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,11 +170,14 @@ def recipient_saving_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weighted_cost_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_cost_reduction(
+    spark: SparkSession, data_dir: str, fine_grades: bool = False
+) -> DataFrame:
     """The headline indicator: by how much subsidies lower growers' costs and raise their profit.
 
     `weighted_pct` averages each grower's reduction, weighted by area times money received;
     `simple_pct` is the plain ratio of the totals. Mechanization is valued per hectare here.
+    With `fine_grades`, the weakest results are graded BAJO instead of MODERADO.
     """
     area = F.col("hectares")
     value = F.when(is_input_program(), F.col("monto")).when(
@@ -197,7 +202,7 @@ def weighted_cost_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
     reduction = percent(F.col("value"), F.col("cost"))
     weighted_pct = or_default(ratio(F.sum(reduction * weight), F.sum(weight)), 0.0)
     amount, cost, profit = (sum_or_zero(name) for name in ("value", "cost", "profit"))
-    grades = {grade: weighted_pct > bar for grade, bar in IMPACT_GRADES.items()}
+    grades = FINE_IMPACT_GRADES if fine_grades else IMPACT_GRADES
     return growers.agg(
         *named(
             recipients=F.count("*"),
@@ -209,6 +214,6 @@ def weighted_cost_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
             weighted_pct=weighted_pct,
             simple_pct=or_default(percent(amount, cost), 0.0),
             increase_pct=F.when(profit > 0, percent(amount, profit)).otherwise(0.0),
-            impact=first_label(grades, "MODERADO"),
+            impact=banded(weighted_pct, grades, "EXCELENTE"),
         )
     )

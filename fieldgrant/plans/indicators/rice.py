@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldgrant.functions.numbers import TOTAL, percent, ratio, sum_or_zero, total, total_or_zero
 from fieldgrant.functions.text import first_label, or_default
 from fieldgrant.operators.joins import scalar
+from fieldgrant.operators.ordering import top_rows
 from fieldgrant.operators.reshape import as_rows, named
 from fieldgrant.plans.indicators.budgets import read_budgets
 from fieldgrant.plans.indicators.growers import MECHANIZATION_RATES
@@ -27,41 +28,48 @@ WITH_MECHANIZATION = "with_mechanization"
 WITHOUT_MECHANIZATION = "without_mechanization"
 
 
-def program_figures(spark: SparkSession, data_dir: str, markups: Mapping[str, float]) -> DataFrame:
-    """One row for each of the three rice programs, from one pass over their processed deliveries.
+def _rice_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three programs' processed deliveries for rice, with their `units` and `price`.
 
-    Seeds are counted in sacks, fertilizer in kits and mechanization in hectares. `rice_hectares`
-    is the area of all seed deliveries for rice, which stands for the area under the crop.
+    Seeds are counted in sacks, fertilizer in kits and mechanization in hectares, at a fixed rate.
     """
     deliveries = read_deliveries(spark, data_dir, [SEEDS, FERTILIZER, MECHANIZATION])
+    is_service, is_seed = (F.col("program") == program.tag for program in (MECHANIZATION, SEEDS))
+    units = F.when(is_service, F.col("hectareas")).when(is_seed, F.col("entrega")).otherwise(1)
+    price = F.when(is_service, MECHANIZATION_RATES[RICE]).otherwise(F.col("monto"))
     rice = deliveries.where(F.col("processed") & (F.upper(F.trim("cultivo")) == RICE))
-    program, price, area = F.col("program"), F.col("monto"), F.col("hectareas")
+    return rice.withColumns({"units": or_default(units, 0), "price": price})
+
+
+def program_figures(spark: SparkSession, data_dir: str, markups: Mapping[str, float]) -> DataFrame:
+    """One row for each of the three rice programs, from one pass over their processed deliveries.
+
+    Only deliveries with a price count. `rice_hectares` is the area of all seed deliveries, which
+    stands for the area under the crop.
+    """
+    program, price, units, area = map(F.col, ("program", "price", "units", "hectareas"))
     rice_hectares = total_or_zero(F.when(program == SEEDS.tag, area))
 
-    def line(counts: Column, units: Column, cost: Column | int, paid: Column, saved: Column) -> dict:
+    def line(tag: str) -> dict[str, Column]:
+        counts = (program == tag) & (price > 0)
+        if tag == MECHANIZATION.tag:
+            paid, saved = F.lit(0.0), F.lit(float(MECHANIZATION_RATES[RICE]))
+        else:
+            paid = or_default(ratio(F.sum(F.when(counts, price)), F.count_if(counts)), 0.0)
+            saved = paid * markups[tag]
         return {
             "deliveries": F.count_if(counts),
             "hectares": total_or_zero(F.when(counts, area)),
             "units": total_or_zero(F.when(counts, units)),
-            "investment": total_or_zero(F.when(counts, units * cost)),
+            "investment": total_or_zero(F.when(counts, units * price)),
             "paid_price": paid,
             "market_price": paid + saved,
             "saving": sum_or_zero(F.when(counts, units)) * saved,
             "rice_hectares": rice_hectares,
         }
 
-    def input_line(tag: str, units: Column) -> dict:
-        is_priced = (program == tag) & (price > 0)
-        paid = or_default(ratio(F.sum(F.when(is_priced, price)), F.count_if(is_priced)), 0.0)
-        return line(is_priced, units, price, paid, paid * markups[tag])
-
-    rate = MECHANIZATION_RATES[RICE]
-    lines = {
-        SEEDS.tag: input_line(SEEDS.tag, F.col("entrega")),
-        FERTILIZER.tag: input_line(FERTILIZER.tag, F.lit(1)),
-        MECHANIZATION.tag: line(program == MECHANIZATION.tag, area, rate, F.lit(0.0), F.lit(float(rate))),
-    }
-    return rice.select(as_rows("program", lines))
+    lines = {tag: line(tag) for tag in (SEEDS.tag, FERTILIZER.tag, MECHANIZATION.tag)}
+    return _rice_deliveries(spark, data_dir).select(as_rows("program", lines))
 
 
 def _savings(spark: SparkSession, data_dir: str, markups: Mapping[str, float]) -> DataFrame:
@@ -154,3 +162,15 @@ def rice_executive_summary(
         (figure("saving") - figure("saving", WITHOUT_MECHANIZATION)).alias("mechanization_saving"),
         percent(figure("efficiency") - unaided, unaided).alias("mechanization_gain_pct"),
     )
+
+
+def costliest_rice_deliveries(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """List the deliveries that add most to each rice program's investment, with how they count.
+
+    A mistyped price or quantity that distorts the totals shows up here first.
+    """
+    priced = _rice_deliveries(spark, data_dir).where(F.col("price") > 0)
+    costed = priced.withColumn("cost", (F.col("units") * F.col("price")).cast(TOTAL))
+    return top_rows(costed, top, [F.desc("cost"), "id"], within=["program"]).select(
+        "program", "position", "id", "nombres_completos", "units", "price", "cost"
+    )

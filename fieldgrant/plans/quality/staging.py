@@ -187,36 +187,32 @@ def cross_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_id.select(as_rows("pair", dict(enumerate(pairs)))).drop("pair")
 
 
+def column_profile(rows: DataFrame) -> DataFrame:
+    """One row per column with its type and its non-null and non-blank values, from one pass."""
+
+    def counts(name: str, kind: str) -> dict[str, Column]:
+        filled = F.count_if(F.col(name).rlike(r"(?U)\S")) if kind == "string" else F.count(name)
+        return {
+            "data_type": F.lit(kind),
+            "row_count": F.count("*"),
+            "non_null": F.count(name),
+            "filled": filled,
+        }
+
+    lines = {name: counts(name, kind) for name, kind in rows.dtypes}
+    profile = rows.select(as_rows("column_name", lines))
+    return profile.withColumn("filled_pct", percent(F.col("filled"), F.col("row_count")))
+
+
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every column of the staging tables with its type and how many rows fill it.
 
     A text counts as `filled` only if it is not blank. Each table is read once.
     """
-
-    def profile(table: str) -> DataFrame:
-        staged = read_table(spark, data_dir, table)
-        marks = (
-            F.when(F.isnotnull(name), F.isnotnull(non_blank(name)) if kind == "string" else True)
-            for name, kind in staged.dtypes
-        )
-        counts = staged.agg(
-            F.count("*").alias("row_count"),
-            F.array(*(F.array(F.count(mark), F.count_if(mark)) for mark in marks)).alias("counts"),
-        )
-        names, kinds = (F.split(F.lit(" ".join(texts)), " ") for texts in zip(*staged.dtypes))
-        return counts.select("row_count", F.posexplode("counts")).select(
-            *named(
-                source=F.lit(table),
-                column_name=F.get(names, "pos"),
-                data_type=F.get(kinds, "pos"),
-                row_count=F.col("row_count"),
-                non_null=F.get("col", 0),
-                filled=F.get("col", 1),
-                filled_pct=percent(F.get("col", 1), F.col("row_count")),
-            )
-        )
-
-    return union_all(profile(program.staging_table) for program in PROGRAMS)
+    return union_all(
+        column_profile(read_table(spark, data_dir, table)).select(F.lit(table).alias("source"), "*")
+        for table in (program.staging_table for program in PROGRAMS)
+    )
 
 
 def pending_readiness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,12 @@ def clean_seeds(rows: DataFrame, as_of: date = REPORTING_DATE) -> DataFrame:
     return flag_repeats(cleaned.drop("es_duplicado"), "numero_acta", "es_duplicado")
 
 
+def cap_areas(rows: DataFrame) -> DataFrame:
+    """Cut the benefited area down to the farm's size where both are known."""
+    area, farm = F.col("hectarias_beneficiadas"), F.col("hectarias_totales")
+    return rows.withColumn("hectarias_beneficiadas", F.when(area > farm, farm).otherwise(area))
+
+
 def standardize_seeds(rows: DataFrame) -> DataFrame:
     """Bring gender, phone and place names into canonical form; add `tipo_cultivo` and `estado`."""
     spelled = ("cultivo", "canton", "parroquia", "localidad")
@@ -153,13 +159,17 @@ def correction_counts() -> dict[str, Column]:
     return {f"corrected_{rule}": F.sum(f"corrections.{rule}") for rule in FERTILIZER_RULES}
 
 
-def seed_cleaning(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def seed_cleaning(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, cap_area: bool = False
+) -> DataFrame:
     """Clean every staged seed row.
 
     `tiene_campos_requeridos` says that receipt number, name and canton are there, and
-    `es_duplicado` that an earlier row has the same receipt number.
+    `es_duplicado` that an earlier row has the same receipt number. With `cap_area`, no benefited
+    area exceeds its farm's size.
     """
-    return clean_seeds(read_staged(spark, data_dir, SEEDS), as_of).select(
+    cleaned = clean_seeds(read_staged(spark, data_dir, SEEDS), as_of)
+    return (cap_areas(cleaned) if cap_area else cleaned).select(
         "id",
         *SEED_TEXTS,
         *("tipo_cultivo", "edad", "quintil", "anio"),

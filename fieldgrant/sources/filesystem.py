@@ -18,13 +18,6 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted names of a folder's entries; none if there is no such folder."""
-        if not self.exists(folder):
-            return []
-        entries = self._files.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
-
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(path))

@@ -12,10 +12,12 @@ One job at a time may update a warehouse; any number may read it.
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -78,7 +80,7 @@ class Tables:
             # The limit tells the optimizer that there are no rows, so it drops joins with them.
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema)
-        if entry["partitioned"]:
+        if entry["partition_by"]:
             reader = reader.option("basePath", f"{self.root}/writes")
         return reader.parquet(*entry["folders"]).select(*schema.names)
 
@@ -169,10 +171,18 @@ class Draft(Tables):
         for table, schema in tables.items():
             kept = self.folders(table) if table in append_to else []
             added = [f"{folder}/destination={table}"] if written.metrics[table] else []
-            self._record(table, schema, kept + added, partitioned=bool(partition_by))
+            self._record(table, schema, kept + added, partition_by)
             log.info("%s: %d rows written", table, written.metrics[table])
         return written
 
+    def compact(self, table: str) -> Written:
+        """Rewrite a table that many appends have scattered into evenly sized files."""
+        rows, partition_by = self.read(table), self._manifest["tables"][table]["partition_by"]
+        balanced = rows.hint("rebalance", *partition_by)
+        if not partition_by:
+            return self.replace(table, balanced)
+        return self.route(balanced, F.lit(table), {table: rows.schema}, partition_by=partition_by)
+
     def finish_batch(self, stream: str, batch: int) -> None:
         """Note that this update holds the stream's batch, so that a replay can be told apart."""
         self._manifest["batches"][stream] = batch
@@ -193,12 +203,12 @@ class Draft(Tables):
         return folder, Written(table, stored, measured.pop("_rows"), measured)
 
     def _record(
-        self, table: str, schema: StructType, folders: list[str], partitioned: bool = False
+        self, table: str, schema: StructType, folders: list[str], partition_by: Sequence[str] = ()
     ) -> None:
         self._manifest["tables"][table] = {
             "schema": schema.toNullable().jsonValue(),
             "folders": folders,
-            "partitioned": partitioned,
+            "partition_by": list(partition_by),
         }
 
 
@@ -214,8 +224,7 @@ class Warehouse(Tables):
         root = str(root or new_folder(spark, "warehouse"))
         self._files = FileSystem(spark, root)
         super().__init__(spark, self._files.absolute(root), {"tables": {}, "batches": {}})
-        published = self._files.names_in(f"{self.root}/versions")
-        self.version = int(published[-1].removesuffix(".json")) if published else 0
+        self.version = self._latest_version()
         if self.version:
             self._manifest = json.loads(self._files.read_text(self._manifest_path(self.version)))
 
@@ -235,6 +244,15 @@ class Warehouse(Tables):
             self.version += 1
             self._manifest = draft._manifest
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so the latest is found without listing a stream's many."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._manifest_path(version))
+
+        limit = next(filter(is_missing, (4**power for power in count())))
+        return bisect_left(range(1, limit), True, key=is_missing)
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:012d}.json"
 

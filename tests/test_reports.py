@@ -52,6 +52,11 @@ def test_the_headline_indicator_weights_growers_by_area_and_money(spark, make_da
     assert (result.simple_pct, result.increase_pct, result.impact) == (17.5, 35, "BUENO")
 
 
+def test_the_weakest_impact_has_a_grade_of_its_own_on_request(spark, empty_data):
+    result = indicators.weighted_cost_reduction(spark, empty_data, fine_grades=True)
+    assert result.first().impact == "BAJO"
+
+
 def test_equal_saving_shares_are_ranked_by_money_received(spark, make_data):
     areas = [0.07, 0.03, 0.11, 0.49, 0.01, 0.49]
     grants = [rice_grant(n, area, round(area * 100)) for n, area in enumerate(areas, start=1)]

@@ -109,6 +109,21 @@ def test_routing_splits_and_counts_in_one_write(spark, warehouse_dir):
     assert draft.read("none").isEmpty()
 
 
+@pytest.mark.parametrize("partition_by", [[], ["half"]])
+def test_compaction_keeps_rows_and_layout(spark, warehouse_dir, partition_by):
+    rows = spark.range(4).withColumn("half", (F.col("id") / 2).cast("int"))
+    for version in range(1, 7):
+        warehouse = Warehouse(spark, warehouse_dir)
+        with warehouse.update() as draft:
+            if version == 5:
+                draft.compact("log")
+            else:
+                draft.route(rows, F.lit("log"), {"log": rows.schema}, None, ["log"], partition_by)
+        assert warehouse.version == version
+    assert len(warehouse.folders("log")) == 2
+    assert rows_of(warehouse.read("log")) == sorted(rows_of(rows) * 5)
+
+
 def test_linked_tables_change_in_the_warehouse_but_never_at_their_source(spark, make_data, tmp_path):
     data = make_data(direccion=[{"canton": "DAULE"}])
     before = {file: file.read_bytes() for file in Path(data).iterdir()}

@@ -27,6 +27,12 @@ def test_date_windows_move_with_the_reporting_day(spark, make_data):
     assert transform.seed_cleaning(spark, data, date(2027, 1, 1)).first().fecha_retiro is not None
 
 
+def test_areas_are_capped_at_the_farm_size_on_request(spark, make_data):
+    rows = [{"hectarias_beneficiadas": 5, "hectarias_totales": farm} for farm in (2, 9, None)]
+    capped = transform.seed_cleaning(spark, make_data(stg_semilla=rows), cap_area=True)
+    assert rows_of(capped, "id", "hectarias_beneficiadas") == [(1, 2), (2, 5), (3, 5)]
+
+
 def test_fertilizer_cleaning_reports_its_corrections(spark, make_data, caplog):
     row = {"nombres_apellidos": "ana", "canton": " x", "genero": "MASCULINO", "edad": 130}
     with caplog.at_level(logging.INFO, "fieldgrant"):
