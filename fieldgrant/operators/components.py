@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Map nodes to their component, which is named by its smallest node.
 
     Args:
-        edges: Two non-null columns of one orderable type. Direction, loops and repeats don't matter.
+        edges: Two non-null columns of one type. Direction, loops and repeats don't matter.
 
     Returns:
         `node` and `component`, for every node that is not itself the smallest of its component.

@@ -50,7 +50,9 @@ def upsert(
                 return F.when(is_old, before).otherwise(after)
 
     action = F.when(~is_old, INSERTED).when(is_new, UPDATED).otherwise(UNCHANGED)
-    columns = [merged(name).alias(name) for name in dict.fromkeys(stored.columns + incoming.columns)]
+    columns = [
+        merged(name).alias(name) for name in dict.fromkeys(stored.columns + incoming.columns)
+    ]
     return old.join(new, key, "full").select(*columns, action.alias("action"))
 
 

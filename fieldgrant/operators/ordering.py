@@ -35,9 +35,9 @@ def with_preceding(
 ) -> DataFrame:
     """A running total in which no task sees a whole group.
 
-    Adds `preceding`, the summed `weight` of the group's rows with a lower `position`, and `overall`,
-    that of all its rows. Positions are cut into blocks by their high bits, each block is totalled,
-    and the totals get the same treatment until they are few.
+    Adds `preceding`, the summed `weight` of the group's rows with a lower `position`, and
+    `overall`, that of all its rows. Positions are cut into blocks by their high bits, each block is
+    totalled, and the totals get the same treatment until they are few.
 
     Args:
         rows: At most one row per group and position.
@@ -52,7 +52,9 @@ def with_preceding(
     def accumulate(level: DataFrame, at: str, span_bits: int, block_bits: int) -> DataFrame:
         if span_bits <= block_bits:
             overall = F.sum(weight).over(Window.partitionBy(*within))
-            return level.withColumns({"preceding": _sum_before(weight, at, within), "overall": overall})
+            return level.withColumns(
+                {"preceding": _sum_before(weight, at, within), "overall": overall}
+            )
         block = f"_block_{span_bits}"
         in_block = [*within, block]
         blocked = level.withColumn(block, F.shiftright(at, block_bits))

@@ -23,7 +23,8 @@ SHORTHANDS = {
         ELSE try_cast($numeral({0}) AS DECIMAL(38, 20)) END, {2}) AS DECIMAL({1}, {2}))""",
     # A date as Y-M-D or in the first of two slashed formats that fits.
     "date": r"""CASE WHEN regexp_full_match($trim({0}), '\d\d\d\d-\d\d?-\d\d?|\d\d?/\d\d?/\d\d\d\d')
-        AND {0} NOT LIKE '%0000%' THEN try_strptime($trim({0}), ['%Y-%m-%d', {1}, {2}])::DATE END""",
+        AND {0} NOT LIKE '%0000%'
+        THEN try_strptime($trim({0}), ['%Y-%m-%d', {1}, {2}])::DATE END""",
     "month_first": "$date({0}, '%m/%d/%Y', '%d/%m/%Y')",
     "day_first": "$date({0}, '%d/%m/%Y', '%m/%d/%Y')",
     "luhn": """list_sum([

@@ -67,7 +67,9 @@ def crop_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def category_total(category: Column) -> Column:
-        return F.struct(*named(categoria=category, cost=cost_where("categoria", category).cast(COST)))
+        return F.struct(
+            *named(categoria=category, cost=cost_where("categoria", category).cast(COST))
+        )
 
     names = F.array_sort(F.array_distinct(F.array_compact("rubros.categoria")))
     cost, income, profit = F.col("cost_ha"), F.col("income_ha"), F.col("profit_ha")
@@ -78,7 +80,9 @@ def crop_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             direct_cost=cost_where("tipo_costo", "DIRECTO").cast(COST),
             indirect_cost=cost_where("tipo_costo", "INDIRECTO").cast(COST),
             subsidizable_cost=cost_where("subsidiable", True).cast(COST),
-            categories=F.filter(F.transform(names, category_total), lambda entry: entry["cost"] > 0),
+            categories=F.filter(
+                F.transform(names, category_total), lambda entry: entry["cost"] > 0
+            ),
             matches_declared=F.abs(cost - F.col("total_declarado")) < F.col("tolerancia"),
             income=income.cast(TOTAL),
             profit=profit.cast(COST),

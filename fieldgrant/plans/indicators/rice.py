@@ -82,7 +82,9 @@ def _savings(spark: SparkSession, data_dir: str, markups: Mapping[str, float]) -
 
 def _as_series(savings: DataFrame) -> DataFrame:
     values = [F.col(name).cast("double").alias(name) for name in CHART_SERIES]
-    return savings.unpivot("program", values, "series", "value").select("series", "program", "value")
+    return savings.unpivot("program", values, "series", "value").select(
+        "series", "program", "value"
+    )
 
 
 def rice_program_savings(
@@ -150,7 +152,7 @@ def rice_investment_efficiency(
 def rice_executive_summary(
     spark: SparkSession, data_dir: str, markups: Mapping[str, float] = MARKUPS
 ) -> DataFrame:
-    """One row on the rice programs together, with what mechanization adds to saving and efficiency."""
+    """One row on the rice programs, with what mechanization adds to saving and efficiency."""
     headline = ("investment", "saving", "efficiency", "grade", "deliveries", "rice_hectares")
 
     def figure(name: str, scenario: str = WITH_MECHANIZATION) -> Column:

@@ -54,7 +54,9 @@ def costed_scenarios(budgets: DataFrame, scenarios: Sequence[Scenario]) -> DataF
     """
     designs = {
         scenario.name: {
-            "shares": F.create_map(*(F.lit(part) for pair in scenario.shares.items() for part in pair)),
+            "shares": F.create_map(
+                *(F.lit(part) for pair in scenario.shares.items() for part in pair)
+            ),
             "applies": F.col("crop").isin(*scenario.crops),
         }
         for scenario in scenarios
@@ -78,7 +80,7 @@ def _seed_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 def subsidy_scenarios(
     spark: SparkSession, data_dir: str, scenarios: Sequence[Scenario] = SCENARIOS
 ) -> DataFrame:
-    """Cost each design per hectare of its crops, and scale the saving to the area that gets seeds."""
+    """Cost each design per hectare, and scale the saving to the area that gets seeds."""
     costed = costed_scenarios(read_budgets(spark, data_dir), scenarios)
     base, new, income = F.col("cost_ha").cast("double"), F.col("new_total"), F.col("income_ha")
     return with_hectares(costed, _seed_grants(spark, data_dir)).select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldgrant.operators.dedupe import first_rows
 from fieldgrant.operators.joins import absent_from, lookup, narrowed
 from fieldgrant.operators.keys import assign_ids
-from fieldgrant.operators.reshape import named, union_all
+from fieldgrant.operators.reshape import union_all
 from fieldgrant.plans.operational.intake import address_of, lenient_intake
 from fieldgrant.sources.deliveries import is_pending, read_deliveries
 from fieldgrant.sources.warehouse import Draft, Warehouse, Written
@@ -117,7 +117,9 @@ def recipient_register_merge(
     with Warehouse(spark, warehouse_dir).update() as draft:
         draft.adopt(data_dir, "beneficiario")
         stored = draft.read("beneficiario")
-        newcomers = unknown(resolve_recipients(draft, _pending_deliveries(spark, data_dir), "source"))
+        newcomers = unknown(
+            resolve_recipients(draft, _pending_deliveries(spark, data_dir), "source")
+        )
         draft.append("beneficiario", newcomers)
 
     origin = {"source": F.lit("beneficiario"), "source_id": F.col("id")}

@@ -59,10 +59,14 @@ def fit(grants: DataFrame, cantons: DataFrame) -> DataFrame:
     area = F.struct("canton", "program").alias("area")
     histories = materialize(counts.join(cantons, "beneficiario_id", "left").select("*", area))
 
-    per_area = histories.dropna(subset="crop").groupBy("area", "crop").agg(F.sum("grants").alias("n"))
+    per_area = histories.dropna(subset="crop").groupBy("area", "crop").agg(
+        F.sum("grants").alias("n")
+    )
     share = F.col("n") / F.sum("n").over(Window.partitionBy("area"))
     shares = materialize(per_area.withColumn("share", share))
-    usual = shares.groupBy("area").agg(*named(usual_crop=_commonest("n"), usual_share=F.max("share")))
+    usual = shares.groupBy("area").agg(
+        *named(usual_crop=_commonest("n"), usual_share=F.max("share"))
+    )
     per_canton = shares.groupBy("area.canton", "crop").agg(F.sum("n").alias("n"))
     canton_crops = per_canton.groupBy("canton").agg(_commonest("n").alias("canton_crop"))
     overall_crop = scalar(shares.groupBy("crop").agg(F.sum("n").alias("n")), _commonest("n"))
@@ -73,7 +77,9 @@ def fit(grants: DataFrame, cantons: DataFrame) -> DataFrame:
     weight = best_weight(evidence, CANDIDATE_WEIGHTS)
     log.info("a canton's crop shares weigh as much as %g of a recipient's own grants", weight)
 
-    own_crop = F.when(F.max(_score(weight)) >= F.max("usual_share") * weight, _commonest(_score(weight)))
+    own_crop = F.when(
+        F.max(_score(weight)) >= F.max("usual_share") * weight, _commonest(_score(weight))
+    )
     guesses = evidence.groupBy(*HISTORY).agg(
         F.coalesce(own_crop, F.max("usual_crop")).alias("local_crop"),
         F.max("canton_crop").alias("canton_crop"),

@@ -21,7 +21,7 @@ def _people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def national_id_failure_profile(spark: SparkSession, data_dir: str, examples: int = 5) -> DataFrame:
-    """Count people by the first strict check that their id fails, with the lowest ids as examples."""
+    """Count people by the first strict check that their id fails, with example ids."""
     per_id = _people(spark, data_dir).groupBy(trimmed("cedula").alias("cedula")).count()
     judged = per_id.withColumn("reason", strict_verdict(F.col("cedula")))
     shown = top_rows(judged, examples, ["cedula"], within=["reason"])

@@ -112,7 +112,12 @@ def staging_value_distribution(spark: SparkSession, data_dir: str, top: int = 10
     Each value comes with its rows, its pending rows and its share of the table.
     """
     deliveries = read_deliveries(spark, data_dir)
-    fields = {"crop": "cultivo", "canton": "canton", "association": "asociacion", "status": "estado"}
+    fields = {
+        "crop": "cultivo",
+        "canton": "canton",
+        "association": "asociacion",
+        "status": "estado",
+    }
     values = deliveries.unpivot(
         ["source", "processed"],
         [F.col(column).alias(field) for field, column in fields.items()],

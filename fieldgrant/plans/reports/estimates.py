@@ -31,7 +31,9 @@ def approx_recipient_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     # The grand total is reported even if there are no grants.
     grand_total = constant_rows(spark, "program", [ALL]).withColumn("year", F.lit(ALL))
     merged = named(
-        grants=sum_or_zero("grants"), approx_recipients=estimated_distinct(F.hll_union_agg("people"))
+        grants=sum_or_zero("grants"), approx_recipients=estimated_distinct(
+            F.hll_union_agg("people")
+        )
     )
     return union_all([lines, grand_total]).groupBy("program", "year").agg(*merged)
 

@@ -29,11 +29,19 @@ def program_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     The TOTAL row adds up the rows above it, so a person in two programs counts twice.
     """
     programs = read_grants(spark, data_dir).groupBy("program").agg(*grant_measures())
-    lines = programs.select("program", F.lit(False).alias("is_total"), "grants", "recipients", "amount")
+    lines = programs.select(
+        "program", F.lit(False).alias("is_total"), "grants", "recipients", "amount"
+    )
     grand_total = lines.agg(
-        F.lit("TOTAL"), F.lit(True), sum_or_zero("grants"), sum_or_zero("recipients"), total("amount")
+        *named(
+            program=F.lit("TOTAL"),
+            is_total=F.lit(True),
+            grants=sum_or_zero("grants"),
+            recipients=sum_or_zero("recipients"),
+            amount=total("amount"),
+        )
     )
-    return lines.union(grand_total).withColumns(
+    return lines.unionByName(grand_total).withColumns(
         {
             "per_grant": rounded_ratio(F.col("amount"), F.col("grants")),
             "per_recipient": rounded_ratio(F.col("amount"), F.col("recipients")),
@@ -42,9 +50,11 @@ def program_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crop_share_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each program's money, area and reach down by crop, with each crop's share of the money."""
+    """Break each program's money, area and reach down by crop, with each crop's share."""
     extras = named(
-        min_amount=F.min("monto"), max_amount=F.max("monto"), hectares=total("hectareas_beneficiadas")
+        min_amount=F.min("monto"), max_amount=F.max("monto"), hectares=total(
+            "hectareas_beneficiadas"
+        )
     )
     crops = read_grants(spark, data_dir).groupBy("program", reported_crop())
     totals = crops.agg(*grant_measures(), *extras)
@@ -149,6 +159,8 @@ def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     previous = F.col("previous_amount")
     return (
         years.drop("mean_amount")
-        .withColumn("previous_amount", F.lag("amount").over(Window.partitionBy("program").orderBy("year")))
+        .withColumn(
+            "previous_amount", F.lag("amount").over(Window.partitionBy("program").orderBy("year"))
+        )
         .withColumn("growth_pct", rounded_percent(F.col("amount") - previous, previous))
     )

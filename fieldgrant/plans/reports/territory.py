@@ -32,10 +32,12 @@ def _residents_by_canton(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def province_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each program down by province; `province_position` ranks provinces by people reached."""
+    """Break each program down by province, and rank provinces by the people they reach."""
     cantons = read_cantons(spark, data_dir)
     residents = store.with_geography(_residents(spark, data_dir), cantons, "beneficiario_id")
-    subtotals = recipient_subtotals(store.read_grants(spark, data_dir)).join(residents, "beneficiario_id")
+    subtotals = recipient_subtotals(store.read_grants(spark, data_dir)).join(
+        residents, "beneficiario_id"
+    )
     # Counting each person under their first program only makes the counts add up per province.
     is_first = F.col("program") == F.min("program").over(Window.partitionBy("beneficiario_id"))
     totals = (
@@ -95,7 +97,9 @@ def organization_distribution(spark: SparkSession, data_dir: str, top: int = 10)
     `top_position` marks the organizations with most seed and fertilizer money.
     """
     subtotals = recipient_subtotals(store.read_grants(spark, data_dir))
-    members = subtotals.join(store.read_main_organizations(spark, data_dir), "beneficiario_id", "left")
+    members = subtotals.join(
+        store.read_main_organizations(spark, data_dir), "beneficiario_id", "left"
+    )
     organization = or_default("organization", store.NO_ORGANIZATION).alias("organization")
     totals = materialize(members.groupBy("program", organization).agg(*subtotal_measures()))
 

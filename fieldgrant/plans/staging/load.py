@@ -110,7 +110,10 @@ def load_all_staging(
 
     def counts(feed: Feed) -> dict[str, Column]:
         outcome = F.when(F.col("feed") == feed.name, F.col("outcome"))
-        return {"records": F.count(outcome), **{name: F.count_if(outcome == name) for name in OUTCOMES}}
+        return {
+            "records": F.count(outcome),
+            **{name: F.count_if(outcome == name) for name in OUTCOMES},
+        }
 
     report = {feed.name: counts(feed) for feed in feeds.SHEETS}
     volume_ok = reduce(add, (row[STAGED] for row in report.values())) >= min_staged_rows

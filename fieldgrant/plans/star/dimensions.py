@@ -47,7 +47,9 @@ class Dimension:
             return draft.replace(self.table, self._keyed(members, None))
         stored = draft.read(self.table)
         attributes = self.refreshed or set(members.columns) - {self.generated_key}
-        merged = upsert(stored, members, self.natural_key, dict.fromkeys(attributes, Policy.OVERWRITE))
+        merged = upsert(
+            stored, members, self.natural_key, dict.fromkeys(attributes, Policy.OVERWRITE)
+        )
         return draft.replace(self.table, self._keyed(merged.drop("action"), stored))
 
     def extend(self, draft: Draft, members: DataFrame) -> Written:
@@ -149,7 +151,9 @@ def age_in(year: int) -> Column:
 def person_members(spark: SparkSession, data_dir: str, grants: DataFrame, as_of: date) -> DataFrame:
     """One member per recipient, with age band, farm size band, seed flag and organization."""
     recipients = store.with_seed_flag(store.read_recipients(spark, data_dir), grants)
-    members = recipients.join(store.read_main_organizations(spark, data_dir), "beneficiario_id", "left")
+    members = recipients.join(
+        store.read_main_organizations(spark, data_dir), "beneficiario_id", "left"
+    )
     return members.withColumn("edad", age_in(as_of.year)).select(
         *named(persona_id=F.col("beneficiario_id"), persona_key=F.col("beneficiario_id")),
         "cedula",
@@ -183,7 +187,9 @@ def crop_members(catalogue: DataFrame, deliveries: DataFrame) -> DataFrame:
     return firsts.where(F.isnotnull("codigo_cultivo")).drop("precedence", "id")
 
 
-def date_dimension(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def date_dimension(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Extend `dim_tiempo` to every day of every year that grants span, and return it.
 
     Weekdays count from Sunday 0 and names are English. The table also has ISO weekdays and
@@ -213,7 +219,10 @@ def organization_dimension(
 
 
 def person_dimension(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
 ) -> DataFrame:
     """Refresh `dim_persona` from the recipients, and return its analytic attributes."""
     grants = store.read_grants(spark, data_dir)
@@ -232,4 +241,6 @@ def crop_dimension_load(
     deliveries = read_deliveries(spark, data_dir, [SEEDS, FERTILIZER])
     with Warehouse(spark, warehouse_dir).update() as draft:
         CROPS.refresh(draft, crop_members(read_crop_catalogue(spark, data_dir), deliveries))
-    return draft.read(CROPS.table).select("codigo_cultivo", "cultivo_key", "in_catalog", *CROP_ATTRIBUTES)
+    return draft.read(CROPS.table).select(
+        "codigo_cultivo", "cultivo_key", "in_catalog", *CROP_ATTRIBUTES
+    )

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrant.functions.text import as_code, first_label, or_default
@@ -203,7 +203,9 @@ def described_facts(tables: Tables, program: Program | None, *attributes: str) -
     return facts
 
 
-def seed_star_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def seed_star_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Build the star from the operational tables: five dimensions, then the seed facts.
 
     A seed grant becomes a fact if it has a date, a catalogued crop, and a recipient with an

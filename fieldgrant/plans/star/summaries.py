@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldgrant.functions.numbers import ratio, rounded_percent, sum_or_zero, total, total_or_zero
 from fieldgrant.functions.text import or_default
-from fieldgrant.operators.joins import lookup, scalar
+from fieldgrant.operators.joins import scalar
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.plans.star import facts, vocabulary
 from fieldgrant.plans.star.dimensions import age_in
@@ -102,7 +102,13 @@ def star_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         scalar(addresses, F.count("*")).alias("places"),
         "grants",
         scalar(memberships, F.count_distinct("asociacion")).alias("organizations"),
-        *("seed_recipients", "repeat_recipients", "farm_hectares", "amount", "mean_positive_amount"),
+        *(
+            "seed_recipients",
+            "repeat_recipients",
+            "farm_hectares",
+            "amount",
+            "mean_positive_amount",
+        ),
         scalar(provinces, F.count_distinct("provincia")).alias("provinces"),
         *(name for name in overall.columns if name.startswith("pct_")),
     )
@@ -169,11 +175,15 @@ def recipient_band_distribution(
 ) -> DataFrame:
     """Show whom the money reaches: persons, grants and amount by broad age and farm size band."""
     grants = store.read_grants(spark, data_dir)
-    received = grants.groupBy("beneficiario_id").agg(*named(grants=F.count("*"), amount=F.sum("monto")))
+    received = grants.groupBy("beneficiario_id").agg(
+        *named(grants=F.count("*"), amount=F.sum("monto"))
+    )
     persons = store.read_recipients(spark, data_dir).join(received, "beneficiario_id", "left")
     bands = named(
         age_band=vocabulary.broad_age_band(age_in(as_of.year)),
-        farm_band=or_default(vocabulary.broad_farm_band(F.col("hectarias_totales")), store.NOT_SPECIFIED),
+        farm_band=or_default(
+            vocabulary.broad_farm_band(F.col("hectarias_totales")), store.NOT_SPECIFIED
+        ),
     )
     return persons.groupBy(*bands).agg(
         *named(

@@ -45,7 +45,11 @@ SEED_CROPS = {
     "BANANO": ("BANANO",),
     "PLATANO": ("PLATANO",),
 }
-SEED_STATUSES = {"RECIBIDO": ("ENTREGADO",), "PENDIENTE": ("EN PROCESO",), "CANCELADO": ("ANULADO",)}
+SEED_STATUSES = {
+    "RECIBIDO": ("ENTREGADO",),
+    "PENDIENTE": ("EN PROCESO",),
+    "CANCELADO": ("ANULADO",),
+}
 
 # The same for the fertilizer program, which books coffee under cacao.
 FERTILIZER_GENDERS = {"MASCULINO": ("M", "MASC", "HOMBRE"), "FEMENINO": ("F", "FEM", "MUJER")}
@@ -127,7 +131,9 @@ def repaired_seed_coordinates() -> dict[str, Column]:
     """`x` and `y`: a seed row's coordinates, untangled, or null if not inside the country."""
     axes = {"x": coordinates.X_AXIS, "y": coordinates.Y_AXIS}
     return {
-        name: coordinates.strictly_inside(coordinates.leading_coordinate(f"coordenada_{name}"), axis)
+        name: coordinates.strictly_inside(
+            coordinates.leading_coordinate(f"coordenada_{name}"), axis
+        )
         for name, axis in axes.items()
     }
 
@@ -192,7 +198,10 @@ def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fertilizer_cleaning(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
 ) -> DataFrame:
     """Clean every staged fertilizer row into `fertilizer_clean`; log each rule's corrections."""
     cleaned = clean_fertilizer(read_staged(spark, data_dir, FERTILIZER), as_of)

@@ -77,7 +77,9 @@ def seed_places(rows: DataFrame) -> DataFrame:
     levels = ("canton", "parroquia", "localidad")
     located = rows.select("place_key", "id", *levels, "coordenada_x", "coordenada_y")
     return first_rows(located.where(F.isnotnull("place_key")), "place_key").select(
-        "place_key", F.col("id").alias("ubicacion_id"), *levels, *named(**repaired_seed_coordinates())
+        "place_key", F.col("id").alias("ubicacion_id"), *levels, *named(
+            **repaired_seed_coordinates()
+        )
     )
 
 
@@ -102,7 +104,9 @@ def person_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     Each has the values of their first row. `persona_id` numbers them in order of appearance.
     """
     seeds = tidy_columns(read_table(spark, data_dir, SEEDS.staging_table), *PERSON_TEXTS)
-    keyed = seeds.where(is_named()).withColumn("person_key", F.coalesce("cedula", "nombres_apellidos"))
+    keyed = seeds.where(is_named()).withColumn(
+        "person_key", F.coalesce("cedula", "nombres_apellidos")
+    )
     persons = number_in_order(materialize(seed_persons(keyed)), "first_id", "persona_id")
     return persons.select(
         *("person_key", "persona_id", "first_id"),
@@ -114,4 +118,5 @@ def person_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the staged fertilizer rows to places, with coordinates and number of deliveries."""
     rows = read_table(spark, data_dir, FERTILIZER.staging_table)
-    return fertilizer_places(tidy_columns(rows, "canton", "parroquia", "recinto")).drop("ubicacion_id")
+    places = fertilizer_places(tidy_columns(rows, "canton", "parroquia", "recinto"))
+    return places.drop("ubicacion_id")

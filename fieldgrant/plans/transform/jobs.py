@@ -37,7 +37,10 @@ def _write_entities(draft: Draft, prefix: str, tables: Mapping[str, DataFrame])
 
 
 def seed_transform_job(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
 ) -> DataFrame:
     """Clean, standardize and leniently validate pending seed rows, and normalize the valid ones.
 
@@ -94,7 +97,10 @@ def _seed_benefits(draft: Draft, rows: DataFrame, catalogue: DataFrame) -> DataF
 
 
 def fertilizer_transform_job(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
 ) -> DataFrame:
     """Clean and validate pending fertilizer rows, and normalize the valid ones.
 
@@ -115,7 +121,9 @@ def fertilizer_transform_job(
                 F.lit(FERTILIZER.tag).alias("tipo_beneficio"),
                 *FERTILIZER_BENEFIT_COLUMNS,
             ),
-            "persons": first_rows(people.select("person", "id", *entities.PERSON_TEXTS, "edad"), "person"),
+            "persons": first_rows(
+                people.select("person", "id", *entities.PERSON_TEXTS, "edad"), "person"
+            ),
             "recipients": first_rows(
                 people.select("cedula", "nombres_apellidos", "id", "hectareas"),
                 ["cedula", "nombres_apellidos"],

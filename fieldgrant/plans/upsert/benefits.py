@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from fieldgrant.functions.text import as_code, first_label, trimmed
 from fieldgrant.operators.dedupe import first_rows
 from fieldgrant.operators.joins import absent_from, lookup, narrowed
-from fieldgrant.operators.keys import assign_ids
 from fieldgrant.operators.merge import INSERTED
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.plans.operational import registers
@@ -60,7 +59,9 @@ def judge_seed_benefits(rows: DataFrame, grants: DataFrame) -> DataFrame:
         "repeat": F.col("id") > F.col("first_id"),
     }
     judged = lookup(rows, verdicts.where(F.isnotnull("first_id")), day)
-    return judged.withColumn("outcome", first_label(obstacles, INSERTED)).drop("first_id", "is_stored")
+    return judged.withColumn("outcome", first_label(obstacles, INSERTED)).drop(
+        "first_id", "is_stored"
+    )
 
 
 def _numbered(judged: DataFrame, grants: DataFrame) -> DataFrame:
@@ -88,7 +89,9 @@ def benefit_insert_if_absent(
         draft.adopt(data_dir, "beneficiario", "beneficio")
         grants = draft.read("beneficio")
         holders = narrowed(draft.read("beneficiario"), rows, "cedula").groupBy("cedula")
-        resolved = materialize(lookup(rows, holders.agg(F.min("id").alias("beneficiario_id")), "cedula"))
+        resolved = materialize(
+            lookup(rows, holders.agg(F.min("id").alias("beneficiario_id")), "cedula")
+        )
         numbered = _numbered(judge_seed_benefits(resolved, grants), grants)
         kept = numbered.select("id", "outcome", *GRANT_SOURCE_COLUMNS)
         outcomes = draft.replace("seed_insert_outcomes", kept, counts)
@@ -126,7 +129,9 @@ def entity_upsert_load(
             rows.select(*named(program=F.lit(program.tag), entity=F.lit(entity)), "action")
             for entity, rows in touched.items()
         ]
-    return union_all(actions).groupBy("program", "entity", "action").agg(F.count("*").alias("row_count"))
+    return union_all(actions).groupBy("program", "entity", "action").agg(
+        F.count("*").alias("row_count")
+    )
 
 
 def _upsert_batch(

@@ -49,7 +49,8 @@ def upsert_persons(draft: Draft, batch: DataFrame) -> tuple[Written, DataFrame]:
     resolved = materialize(assign_ids(matched, "beneficiario_id", "id", taken))
 
     changes = resolved.groupBy(F.col("beneficiario_id").alias("id")).agg(
-        *(last_known(field).alias(field) for field in PERSON_FIELDS), F.max("id").alias("staging_id")
+        *(last_known(field).alias(field) for field in PERSON_FIELDS),
+        F.max("id").alias("staging_id"),
     )
     merged = upsert(stored, changes, "id", dict.fromkeys(PERSON_FIELDS, Policy.UPDATE))
     written = draft.replace("beneficiario", merged, action_counts(), ["action", "staging_id"])
@@ -67,7 +68,9 @@ def offered_places(rows: DataFrame, source: str) -> DataFrame:
     )
 
 
-def upsert_places(draft: Draft, batch: DataFrame, program: Program, addresses: DataFrame) -> Written:
+def upsert_places(
+    draft: Draft, batch: DataFrame, program: Program, addresses: DataFrame
+) -> Written:
     """Merge the batch's places into the place table, which starts from the tidied `addresses`."""
     stored = draft.read(PLACES) if draft.has(PLACES) else offered_places(addresses, "direccion")
     policies = dict.fromkeys(("x", "y"), COORDINATE_POLICIES[program])
@@ -99,7 +102,9 @@ def upsert_organizations(draft: Draft, batch: DataFrame, memberships: DataFrame)
     return written
 
 
-def person_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def person_upsert(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Upsert the persons of the pending seed rows into the recipient register.
 
     Returns the merged register with each row's `action`. `ref_id` is the recipient's id, or the

@@ -324,7 +324,10 @@ def parse_feed(records: DataFrame, feed: Feed) -> DataFrame:
 
     conversions = {name: typed(name) for name in slots if schema[name].dataType != StringType()}
     failures = {
-        **{name: F.isnull(name) & F.get("texts", slots[name]).isNotNull() for name in feed.must_parse},
+        **{
+            name: F.isnull(name) & F.get("texts", slots[name]).isNotNull()
+            for name in feed.must_parse
+        },
         **{name: F.isnull(name) for name in feed.required},
     }
     is_blank = F.lit(False) if feed.keeps_blank_records else is_blank_record(F.col("line"))

@@ -70,4 +70,6 @@ def receive_files(
         known_files = earlier.where(F.col("feed") == feed).select("file_name").distinct()
         new = lookup(records, known_files, "file_name", "left_anti", spread_by="record_id")
         last_id = scalar(earlier, or_default(F.max("record_id"), 0))
-        return draft.append("feed_records", new.withColumn("record_id", last_id + F.col("record_id")))
+        return draft.append(
+            "feed_records", new.withColumn("record_id", last_id + F.col("record_id"))
+        )

@@ -265,9 +265,10 @@ def is_warehouse(spark: SparkSession, folder: str) -> bool:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows with exactly the schema's columns and types; columns that they lack are null."""
     present = {field.name: field.dataType for field in rows.schema}
+    wanted = {field.name: field.dataType for field in schema}
     changed = {
-        field.name: (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType)
-        for field in schema
-        if present.get(field.name) != field.dataType
+        name: (F.col(name) if name in present else F.lit(None)).cast(data_type)
+        for name, data_type in wanted.items()
+        if present.get(name) != data_type
     }
     return rows.withColumns(changed).select(*schema.names)

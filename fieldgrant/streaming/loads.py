@@ -125,7 +125,9 @@ def start_fact_append(
     """
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        coded = batch.withColumns({"program": program_tag(), "codigo_cultivo": as_code("tipo_cultivo")})
+        coded = batch.withColumns(
+            {"program": program_tag(), "codigo_cultivo": as_code("tipo_cultivo")}
+        )
         resolved = facts.resolve_grants(coded, persons, facts.crop_keys(draft))
         facts.write_facts(draft, resolved, LIVE_FACTS, LIVE_REJECTS, keep_rejects=True)
 
@@ -135,11 +137,13 @@ def start_fact_append(
 def stream_fact_append(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stream the grants of all programs into a fact table, and total them by program and outcome."""
+    """Stream all grants into a fact table, and total them by program and outcome."""
     warehouse = Warehouse(spark, warehouse_dir)
     # Persons and places are keyed by their operational ids, so their dimensions aren't needed.
     recipients = read_table(spark, data_dir, "beneficiario")
-    places = read_table(spark, data_dir, "direccion").selectExpr("id AS direccion_id", "id AS place")
+    places = read_table(spark, data_dir, "direccion").selectExpr(
+        "id AS direccion_id", "id AS place"
+    )
     keys = lookup(recipients, places, "direccion_id").selectExpr(
         "id AS beneficiario_id", "id AS persona_key", "place AS ubicacion_key"
     )

@@ -1,4 +1,4 @@
-"""What all streams share: a file source, exactly-once writes, and replaying a table through them."""
+"""What all streams share: a file source, exactly-once writes, and the replay of a table."""
 
 from collections.abc import Callable, Mapping
 from uuid import uuid4

@@ -22,7 +22,10 @@ MONTHLY_TOTALS = "monthly_totals"
 
 
 def start_recipient_register(
-    seeds: DataFrame, warehouse: Warehouse, recipients: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+    seeds: DataFrame,
+    warehouse: Warehouse,
+    recipients: DataFrame,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep `new_recipients`: the people in a stream of seed rows whom `recipients` lacks.
 
@@ -65,7 +68,9 @@ def start_monthly_totals(
     would close every open month. The state is one small row per group, not per grant.
     """
     months = grants.where(F.isnotnull("fecha_entrega")).groupBy(
-        program_tag().alias("program"), reported_crop(), F.trunc("fecha_entrega", "month").alias("month")
+        program_tag().alias("program"),
+        reported_crop(),
+        F.trunc("fecha_entrega", "month").alias("month"),
     )
     totals = months.agg(
         *named(

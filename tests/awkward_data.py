@@ -25,9 +25,37 @@ TEXTS = {
         0912345675 0912345675 0102030400 1710034065 9999999999 9999999999 912345675 012345675
         0912345675.0 O912345675 09-1234-5675 0912345675001 09123456751 0012345678 2512345678
         3112345678 9512345678 0972345678 0912345678 TEMP_7 s/n 7 ０９１２３４５６７５ ANA""".split(),
-    "nombres": ["ANA", "ana", "Ana  Paz", "ANA PAZ", "ANÁ PAZ", "LUIS", "ÑAÑO", "EVA", "ROSA", "IVO"],
-    "telefono": ["0991234567", "991234567", "099123456", "1991234567", "099-123 / 4567", "no tiene"],
-    "genero": ["M", "f", "Masculino", "FEMENINO", "hombre", "MUJER", "masc", "FEM", "NO ESPECIFICADO"],
+    "nombres": [
+        "ANA",
+        "ana",
+        "Ana  Paz",
+        "ANA PAZ",
+        "ANÁ PAZ",
+        "LUIS",
+        "ÑAÑO",
+        "EVA",
+        "ROSA",
+        "IVO",
+    ],
+    "telefono": [
+        "0991234567",
+        "991234567",
+        "099123456",
+        "1991234567",
+        "099-123 / 4567",
+        "no tiene",
+    ],
+    "genero": [
+        "M",
+        "f",
+        "Masculino",
+        "FEMENINO",
+        "hombre",
+        "MUJER",
+        "masc",
+        "FEM",
+        "NO ESPECIFICADO",
+    ],
     "canton": ["DAULE", "DAULE", "daule", "BOLÍVAR", "BOLIVAR", "EL  EMPALME", "A|B", "N/A", "ÑAN"],
     "coord": """
         -79.5 -82 -75 -5 2 -2.25 180 180.01 -90 500000 612345.678 800000 9700000 9876543.215
@@ -35,8 +63,26 @@ TEXTS = {
         612345. .5 12.E 1e999 0e99 -0 999999999 1000000000 99999999999999 9999999999999.995 -.
         1.2.3 norte""".split()
     + ["-2.72, -79.94", "612345 9876543", "612345 m", "61 2E"],
-    "cultivo": ["ARROZ", "ARROZ", "ARROZ", "arroz", "MAIZ", "maíz", "SOJA", "CAFE", "Plátano", "ROTO"],
-    "error_message": ["latitud y fecha", "CÉDULA repetida", "update failed", "tipo", "required", "?"],
+    "cultivo": [
+        "ARROZ",
+        "ARROZ",
+        "ARROZ",
+        "arroz",
+        "MAIZ",
+        "maíz",
+        "SOJA",
+        "CAFE",
+        "Plátano",
+        "ROTO",
+    ],
+    "error_message": [
+        "latitud y fecha",
+        "CÉDULA repetida",
+        "update failed",
+        "tipo",
+        "required",
+        "?",
+    ],
     "acion": [
         *("Asoc. Coop Agricola", "ASOC. COOP AGRICOLA", "junta de mujeres", "SIN ORGANIZACIÓN"),
         *("UNIÓN GANADERIA", "grupo", "ENTREGADO", "en proceso", "ANULADO", 'dijo "sí",\ny firmó'),
@@ -60,7 +106,13 @@ NUMBER_CELLS = """
     12d Infinity ٣ 1_000 99999999.995 2147483647.9 2147483648 1e40""".split()
 DATE_CELLS = [
     *"2024-02-13 2024-2-3 13/02/2024 02/13/2024 3/4/2024 2024-02-30 30/02/2024 0000-01-01".split(),
-    *("24-02-13", "2024-02-13 08:30:00", "3/4/2024 23:59:59", "2024-02-13 24:00:00", "2024-02-13T08"),
+    *(
+        "24-02-13",
+        "2024-02-13 08:30:00",
+        "3/4/2024 23:59:59",
+        "2024-02-13 24:00:00",
+        "2024-02-13T08",
+    ),
 ]
 LINE_DAMAGE = [',"open', ",extra", 'in"side', '\n', ',"closed"late']
 
@@ -92,7 +144,9 @@ def write_awkward_data(folder: Path, seed: int) -> str:
     for delivery, address in zip(tables["stg_fertilizante"], tables["direccion"], strict=False):
         shared = ("canton", "parroquia", "recinto", "coord_x", "coord_y")
         delivery |= dict(zip(shared, list(address.values())[1:], strict=True))
-    pairs = {(chance.choice(people), chance.choice([*TEXTS["acion"], "", "nan"])) for _ in range(35)}
+    pairs = {
+        (chance.choice(people), chance.choice([*TEXTS["acion"], "", "nan"])) for _ in range(35)
+    }
 
     return write_tables(
         folder,
@@ -102,12 +156,24 @@ def write_awkward_data(folder: Path, seed: int) -> str:
         canton_provincia=[
             {"orden": 7, "canton": "BOLÍVAR", "provincia": "MANABÍ", "region": "COSTA"},
             {"orden": -2, "canton": "BOLÍVAR", "provincia": "CARCHI"},
-            {"orden": 3, "canton": "DAULE", "provincia": "GUAYAS", "zona": "URBANA", "region": "COSTA"},
+            {
+                "orden": 3,
+                "canton": "DAULE",
+                "provincia": "GUAYAS",
+                "zona": "URBANA",
+                "region": "COSTA",
+            },
             {"orden": 4, "canton": "ÑAN", "provincia": "NO ESPECIFICADO"},
         ],
         catalogo_cultivos=[
-            {"codigo": "ARROZ", "atributos": json.dumps({"nombre_cultivo": "Arroz", "genero": None})},
-            {"codigo": "MAIZ", "atributos": '{"clasificacion_economica": "X", "duracion_ciclo_dias": 9}'},
+            {
+                "codigo": "ARROZ",
+                "atributos": json.dumps({"nombre_cultivo": "Arroz", "genero": None}),
+            },
+            {
+                "codigo": "MAIZ",
+                "atributos": '{"clasificacion_economica": "X", "duracion_ciclo_dias": 9}',
+            },
             {"codigo": "ROTO", "atributos": '{"nombre_cultivo": "Roto", "tipo_ciclo": "CORTO", '},
             {"codigo": "SOYA", "atributos": '{"clasificacion_economica": "X"} and more'},
             {"codigo": "OTRO", "atributos": "null"},
@@ -115,7 +181,9 @@ def write_awkward_data(folder: Path, seed: int) -> str:
         ],
         matriz_costos=[
             _budget(chance, crop, items)
-            for crop, items in chance.sample([("ARROZ", 25), ("MAIZ", 25), ("PAPAYA", 0)], 3 - seed % 2)
+            for crop, items in chance.sample(
+                [("ARROZ", 25), ("MAIZ", 25), ("PAPAYA", 0)], 3 - seed % 2
+            )
         ],
     )
 
@@ -125,7 +193,9 @@ def _by_word(pools: dict[str, list], column: str) -> list:
 
 
 def _padded(chance: random.Random, text: str) -> str:
-    return chance.choice(PADDINGS) + text + chance.choice(PADDINGS) if chance.random() < 0.3 else text
+    if chance.random() < 0.3:
+        return chance.choice(PADDINGS) + text + chance.choice(PADDINGS)
+    return text
 
 
 def _random_value(chance: random.Random, field: pa.Field) -> object:
@@ -148,7 +218,9 @@ def _random_rows(chance: random.Random, table: str, size: int) -> list[dict]:
     rows = []
     for row_id in chance.sample(IDS, size):
         row = {field.name: _random_value(chance, field) for field in arrow_schema(table)}
-        given = {name: value for name, value in row.items() if value is not None or name not in required}
+        given = {
+            name: value for name, value in row.items() if value is not None or name not in required
+        }
         rows.append(given | {"id": row_id})
     return rows
 
@@ -163,7 +235,9 @@ def _feed_records(chance: random.Random) -> list[dict]:
             header = csv_record([_padded(chance, feed.headers[column]) for column in columns])
             for _ in range(25):
                 line = csv_record([_cell(chance, column, kinds[column]) for column in columns])
-                blank = ",".join(chance.choice(["", " ", '""', f'"{NO_BREAK_SPACE}"']) for _ in columns)
+                blank = ",".join(
+                    chance.choice(["", " ", '""', f'"{NO_BREAK_SPACE}"']) for _ in columns
+                )
                 damaged = [blank, line + chance.choice(LINE_DAMAGE), line[: len(line) // 2], ""]
                 records.append(
                     {
@@ -195,7 +269,9 @@ def _budget(chance: random.Random, crop: str, items: int) -> dict:
             "concepto": chance.choice(["Arado y rastra", "Segundo Arado", "arado", "Riego", None]),
             "cantidad": factor(),
             "precio_unitario": factor(),
-            "categoria": chance.choice(["SEMILLA", "FERTILIZANTE", "FITOSANITARIO", "MANO_OBRA", None]),
+            "categoria": chance.choice(
+                ["SEMILLA", "FERTILIZANTE", "FITOSANITARIO", "MANO_OBRA", None]
+            ),
             "tipo_costo": chance.choice(["DIRECTO", "DIRECTO", "INDIRECTO", None]),
             "subsidiable": chance.choice([True, True, False, None]),
         }

@@ -49,7 +49,9 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
         for number, given in enumerate(tables.pop(table, ()), start=1):
             assert set(given) <= set(schema.names), f"{table} has no such columns: {given}"
             row = {schema.names[0]: number, **DEFAULTS.get(table, {}), **given}
-            exact = {name: Decimal(str(row[name])) for name in decimals if row.get(name) is not None}
+            exact = {
+                name: Decimal(str(row[name])) for name in decimals if row.get(name) is not None
+            }
             rows.append(row | exact)
         pq.write_table(pa.Table.from_pylist(rows, schema), table_path(folder, table))
     assert not tables, f"no such tables: {list(tables)}"
@@ -65,7 +67,11 @@ def csv_record(cells: Sequence[str]) -> str:
 
 def record(feed: str, cells: Mapping[str, str]) -> dict:
     """A row of `feed_records` that has the given cells under their header names."""
-    return {"feed": feed, "header": csv_record(list(cells)), "line": csv_record(list(cells.values()))}
+    return {
+        "feed": feed,
+        "header": csv_record(list(cells)),
+        "line": csv_record(list(cells.values())),
+    }
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

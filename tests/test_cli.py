@@ -27,15 +27,29 @@ def test_from_a_file_through_the_store_and_the_star_to_a_report(make_data, tmp_p
     main(["receive", "SEMILLAS", str(sheet), "--warehouse", warehouse_dir])
     main(
         ["run", "full_etl_run", "seed_star_load", "top_recipients", "--set", "top=1"]
-        + ["--data", lookups, "--warehouse", warehouse_dir, "--output", str(output), "--format", "csv"]
+        + [
+            "--data",
+            lookups,
+            "--warehouse",
+            warehouse_dir,
+            "--output",
+            str(output),
+            "--format",
+            "csv",
+        ]
     )
 
     def result(job: str) -> list[dict]:
         files = (output / job).glob("*.csv")
         return [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
 
-    assert sorted(row["fecha_beneficio"] for row in result("seed_star_load")) == ["2024-03-01", "2024-03-02"]
-    assert {(row["cedula"], row["amount"]) for row in result("top_recipients")} == {("0912345675", "30.50")}
+    assert sorted(row["fecha_beneficio"] for row in result("seed_star_load")) == [
+        "2024-03-01",
+        "2024-03-02",
+    ]
+    assert {(row["cedula"], row["amount"]) for row in result("top_recipients")} == {
+        ("0912345675", "30.50")
+    }
 
 
 @pytest.mark.parametrize(

@@ -49,7 +49,9 @@ def test_recoding_and_classifying(check):
 
 
 def test_only_numerals_are_numbers(check):
-    refused = dict.fromkeys(["0,65", "nan", "Infinity", "12d", "=M7*2", "612345E", "٣", ".", "", None])
+    refused = dict.fromkeys(
+        ["0,65", "nan", "Infinity", "12d", "=M7*2", "612345E", "٣", ".", "", None]
+    )
     check(numbers.parse_double, {" 2.5E+00\t": 2.5, "-.5": -0.5, "+7.": 7.0, **refused})
 
 
@@ -71,17 +73,24 @@ def test_rounded_ratio_is_exact_where_two_roundings_would_not_be(spark):
     pairs += [(chance.randint(-(10**12), 10**12), chance.randint(1, 10**6)) for _ in range(300)]
     parts, wholes = ([Decimal(n) / 100 for n in side] for side in zip(*pairs, strict=True))
     wide = pa.decimal128(38, 2)
-    given = spark.createDataFrame(pa.table({"a": pa.array(parts, wide), "b": pa.array(wholes, wide)}))
+    given = spark.createDataFrame(
+        pa.table({"a": pa.array(parts, wide), "b": pa.array(wholes, wide)})
+    )
     for part, whole, got in given.select("*", numbers.rounded_ratio(given.a, given.b)).collect():
         with localcontext(prec=60):
-            assert got == ((part / whole).quantize(Decimal("0.01"), ROUND_HALF_UP) if whole else None)
+            assert got == (
+                (part / whole).quantize(Decimal("0.01"), ROUND_HALF_UP) if whole else None
+            )
 
 
 def test_ratio_sort_key_orders_ratios_that_doubles_confuse(spark):
     big = 10**9
     pairs = [(big + 1, big), (big + 2, big + 1), (1, 3), (7, 21), (-1, 3), (-big, big + 1), (0, 5)]
     given = spark.createDataFrame(pa.table(list(map(list, zip(*pairs, strict=True))), ["a", "b"]))
-    keys = {(a, b): key for a, b, key in given.select("*", numbers.ratio_sort_key(given.a, given.b)).collect()}
+    keys = {
+        (a, b): key
+        for a, b, key in given.select("*", numbers.ratio_sort_key(given.a, given.b)).collect()
+    }
     assert (big + 1) / big == (big + 2) / (big + 1)
     assert keys[1, 3] == keys[7, 21]
     assert sorted(pairs, key=keys.get) == sorted(pairs, key=lambda pair: Fraction(*pair))
@@ -91,12 +100,20 @@ def test_ambiguous_dates_follow_the_order_of_forms(check):
     either = {" 2024-2-3": date(2024, 2, 3), "13/02/2024": date(2024, 2, 13)}
     either |= {"02/13/2024": date(2024, 2, 13)}
     either |= dict.fromkeys(["2024-02-30", "0000-01-01", "24-02-13", "2024-02-13 08:00:00", "2024"])
-    check(lambda day: dates.parse_date(day, dates.DAY_FIRST), either | {"3/4/2024": date(2024, 4, 3)})
-    check(lambda day: dates.parse_date(day, dates.MONTH_FIRST), either | {"3/4/2024": date(2024, 3, 4)})
+    check(
+        lambda day: dates.parse_date(day, dates.DAY_FIRST), either | {"3/4/2024": date(2024, 4, 3)}
+    )
+    check(
+        lambda day: dates.parse_date(day, dates.MONTH_FIRST),
+        either | {"3/4/2024": date(2024, 3, 4)},
+    )
 
 
 def test_timestamps_take_only_a_whole_real_time(check):
-    cases = {"3/4/2024": datetime(2024, 3, 4), "2024-03-04 23:59:58": datetime(2024, 3, 4, 23, 59, 58)}
+    cases = {
+        "3/4/2024": datetime(2024, 3, 4),
+        "2024-03-04 23:59:58": datetime(2024, 3, 4, 23, 59, 58),
+    }
     cases |= dict.fromkeys(["2024-03-04 24:00:00", "2024-03-04 8:00", "2024-03-04  08:00:00"])
     check(lambda moment: dates.parse_timestamp(moment, dates.MONTH_FIRST), cases)
 

@@ -24,8 +24,19 @@ def test_a_load_creates_exactly_the_entities_that_are_missing(spark, make_data,
         beneficiario_asociacion=[{"beneficiario_id": 9, "asociacion": "OLD"}],
         beneficio=[{"id": 50, "beneficiario_id": 9, "tipo_cultivo": "CAFE"}],
         stg_semilla=[
-            {"cedula": " A", "nombres_apellidos": "OTHER", "organizacion": "OLD", "canton": "NOBOL"},
-            {"cedula": "B", "nombres_apellidos": "FAILS", "edad": 3000, "anio": 2024, "canton": "X"},
+            {
+                "cedula": " A",
+                "nombres_apellidos": "OTHER",
+                "organizacion": "OLD",
+                "canton": "NOBOL",
+            },
+            {
+                "cedula": "B",
+                "nombres_apellidos": "FAILS",
+                "edad": 3000,
+                "anio": 2024,
+                "canton": "X",
+            },
             {"cedula": "B", "edad": 40, "anio": 2024, "canton": "DAULE", "coordenada_x": "610000"},
             {"cedula": "B", "nombres_apellidos": "LATE", "organizacion": "NEW", "canton": "NOBOL"},
             {"cedula": "C", "processed": True, "cultivo": "SOYA"},
@@ -36,7 +47,8 @@ def test_a_load_creates_exactly_the_entities_that_are_missing(spark, make_data,
     recipients = store.read("beneficiario")
     new_id = recipients.where("cedula = 'B'").first().id
 
-    assert rows_of(recipients, "cedula", "nombres_completos", "fecha_nacimiento", "direccion_id") == [
+    traits = ("cedula", "nombres_completos", "fecha_nacimiento", "direccion_id")
+    assert rows_of(recipients, *traits) == [
         ("A", "STORED NAME", None, None),
         ("B", "NO_ESPECIFICADO", date(1984, 1, 1), 4),
     ]
@@ -58,7 +70,8 @@ def test_a_dry_run_counts_and_writes_nothing(spark, make_data, warehouse_dir):
 
 def test_a_load_keeps_stored_rows_and_a_second_one_adds_nothing(spark, awkward_data, warehouse_dir):
     load = operational.fertilizer_staging_to_operational
-    outcomes, tables = rows_of(load(spark, awkward_data, warehouse_dir)), contents(spark, warehouse_dir)
+    outcomes = rows_of(load(spark, awkward_data, warehouse_dir))
+    tables = contents(spark, warehouse_dir)
     for table in OPERATIONAL_TABLES:
         assert set(map(repr, read_table(spark, awkward_data, table).collect())) < set(tables[table])
     assert rows_of(load(spark, awkward_data, warehouse_dir)) == outcomes
@@ -99,7 +112,9 @@ def test_the_full_run_resumes_after_a_stop_and_leaves_a_consistent_store(
         (operational.association_membership_merge, "asociacion"),
     ],
 )
-def test_merging_a_register_again_changes_no_row_and_no_id(spark, awkward_data, warehouse_dir, merge, table):
+def test_merging_a_register_again_changes_no_row_and_no_id(
+    spark, awkward_data, warehouse_dir, merge, table
+):
     merge(spark, awkward_data, warehouse_dir)
     first = contents(spark, warehouse_dir)
     merge(spark, awkward_data, warehouse_dir)
@@ -114,7 +129,8 @@ def test_merged_registers_keep_stored_ids_and_give_out_unused_ones(spark, awkwar
 
     addresses = operational.address_register_merge(spark, awkward_data)
     new = addresses.where("stored_id IS NULL")
-    assert is_key(addresses, "direccion_id") and addresses.where("stored_id <> direccion_id").isEmpty()
+    assert is_key(addresses, "direccion_id")
+    assert addresses.where("stored_id <> direccion_id").isEmpty()
     assert orphans(new, "direccion_id", read_table(spark, awkward_data, "direccion")) == new.count()
 
 
@@ -126,10 +142,13 @@ def test_migration_and_relabelling_are_harmless_the_second_time(spark, make_data
         tags = operational.program_tag_relabel(spark, data, warehouse_dir)
     assert rows_of(addresses, "coordenada_x") == [(Decimal("612345.68"),)]
     assert rows_of(tags, "old_tag", "grants_updated") == [("PLANTAS", 0), ("SEMILLAS", 0)]
-    assert rows_of(Warehouse(spark, warehouse_dir).read("beneficio"), "id", "monto") == [(1, 5), (2, 5)]
+    relabelled = Warehouse(spark, warehouse_dir).read("beneficio")
+    assert rows_of(relabelled, "id", "monto") == [(1, 5), (2, 5)]
 
 
-def test_the_audit_names_missing_tables_and_only_warns_of_violations(spark, make_data, tmp_path, caplog):
+def test_the_audit_names_missing_tables_and_only_warns_of_violations(
+    spark, make_data, tmp_path, caplog
+):
     with pytest.raises(FileNotFoundError, match="beneficio, direccion"):
         operational.system_integrity_check(spark, str(tmp_path))
     operational.system_integrity_check(spark, make_data(beneficio=[{"tipo_cultivo": "ARROZ"}]))

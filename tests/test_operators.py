@@ -35,7 +35,9 @@ def lopsided(spark: SparkSession, size: int = 12_000) -> DataFrame:
 def test_salted_join_returns_what_a_plain_join_does(shuffling_spark, how):
     rows = lopsided(shuffling_spark, 900)
     table = frame(shuffling_spark, key=[7, 7, 1, 4, None, -1], value=list("abcdef"))
-    assert rows_of(salted_join(rows, table, "key", how, "id")) == rows_of(rows.join(table, "key", how))
+    assert rows_of(salted_join(rows, table, "key", how, "id")) == rows_of(
+        rows.join(table, "key", how)
+    )
 
 
 def test_salted_join_refuses_joins_that_would_repeat_table_rows(spark):
@@ -98,7 +100,9 @@ def test_rows_that_have_an_id_keep_it(spark):
 
 def test_numbering_is_gapless_across_blocks_and_signs(spark):
     chance = random.Random(3)
-    positions = {chance.randint(-(2**bits), 2**bits) for bits in (5, 23, 45, 62) for _ in range(200)}
+    positions = {
+        chance.randint(-(2**bits), 2**bits) for bits in (5, 23, 45, 62) for _ in range(200)
+    }
     ordered = sorted(positions | {-(2**63), 2**63 - 1})
     numbered = number_in_order(frame(spark, at=ordered[::-1]), "at", "number")
     assert rows_of(numbered, "number", "at") == list(enumerate(ordered, start=1))
@@ -115,7 +119,10 @@ def test_exact_percentiles_agree_with_numpy(spark):
     amounts = [Decimal(value) / 100 for values in cents.values() for value in values] + [None, None]
     rows = frame(spark, group=groups, amount=pa.array(amounts, pa.decimal128(12, 2)))
     percents = [0, 10, 50, 99, 100]
-    found = {group: rest for group, *rest in exact_percentiles(rows, "amount", percents, ["group"]).collect()}
+    found = {
+        group: rest
+        for group, *rest in exact_percentiles(rows, "amount", percents, ["group"]).collect()
+    }
     assert found == {
         group: pytest.approx(list(np.percentile(values, percents) / 100), rel=1e-12)
         for group, values in cents.items()

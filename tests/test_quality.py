@@ -21,7 +21,9 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 def accuracy_over_baseline(spark, data_dir: str) -> float:
     """The held-out accuracy, less that of guessing the commonest training crop of each canton."""
     cantons = {row["id"]: row["canton"] for row in read_rows(data_dir, "direccion")}
-    homes = {row["id"]: cantons.get(row["direccion_id"]) for row in read_rows(data_dir, "beneficiario")}
+    homes = {
+        row["id"]: cantons.get(row["direccion_id"]) for row in read_rows(data_dir, "beneficiario")
+    }
     seen, held_out = defaultdict(Counter), []
     for grant in read_rows(data_dir, "beneficio"):
         canton, crop = homes.get(grant["beneficiario_id"]), grant["tipo_cultivo"]
@@ -37,7 +39,8 @@ def accuracy_over_baseline(spark, data_dir: str) -> float:
 
     predictions = quality.missing_crop_prediction(spark, data_dir).collect()
     assert {row.predicted_crop for row in predictions} <= set(seen[None])
-    return (sum(row.predicted_crop == row.actual_crop for row in predictions) - baseline) / len(held_out)
+    hits = sum(row.predicted_crop == row.actual_crop for row in predictions)
+    return (hits - baseline) / len(held_out)
 
 
 def farmland(make_data, crop_of) -> str:
@@ -46,7 +49,8 @@ def farmland(make_data, crop_of) -> str:
         direccion=[{"id": canton, "canton": f"C{canton}"} for canton in range(4)],
         beneficiario=[{"id": n, "cedula": str(n), "direccion_id": n % 4} for n in range(1_500)],
         beneficio=[
-            {"id": n, "beneficiario_id": n // 4, "tipo_cultivo": crop_of(n, n // 4)} for n in range(6_000)
+            {"id": n, "beneficiario_id": n // 4, "tipo_cultivo": crop_of(n, n // 4)}
+            for n in range(6_000)
         ],
     )
 
@@ -75,15 +79,21 @@ def test_held_out_labels_have_no_influence(spark, make_data):
 
 def test_strangers_get_the_commonest_crop_and_without_training_there_is_none(spark, make_data):
     stranger = {"id": 9, "beneficiario_id": 77, "tipo_beneficio": "OTHER"}
-    trained = make_data(beneficio=[{"tipo_cultivo": crop} for crop in ("MAIZ", "CACAO")] + [stranger])
+    trained = make_data(
+        beneficio=[{"tipo_cultivo": crop} for crop in ("MAIZ", "CACAO")] + [stranger]
+    )
     assert quality.missing_crop_prediction(spark, trained).first().predicted_crop == "CACAO"
     untrained = make_data(beneficio=[stranger])
-    assert rows_of(quality.missing_crop_prediction(spark, untrained)) == [(9, "unlabelled", None, None)]
+    assert rows_of(quality.missing_crop_prediction(spark, untrained)) == [
+        (9, "unlabelled", None, None)
+    ]
 
 
 def test_clusters_follow_a_long_chain_but_not_the_stand_in(spark, make_data):
     ids = [f"09{n * 37 % 41:08d}" for n in range(41)]
-    chain = [{"cedula": ids[(n + 1) // 2], "nombres_apellidos": f"NAME {n // 2}"} for n in range(80)]
+    chain = [
+        {"cedula": ids[(n + 1) // 2], "nombres_apellidos": f"NAME {n // 2}"} for n in range(80)
+    ]
     strangers = [{"cedula": "9999999999", "nombres_completos": name} for name in ("A", "B", "null")]
     clusters = quality.identity_clusters(spark, make_data(stg_semilla=chain, stg_plantas=strangers))
     assert rows_of(clusters.drop("source", "id").distinct()) == [
@@ -101,7 +111,7 @@ def test_the_column_profile_agrees_with_counting_by_hand(spark, awkward_data):
             filled = sum(bool(str(value).strip()) for value in values)
             expected.append((program.staging_table, column, len(rows), len(values), filled))
     profile = quality.staging_column_profile(spark, awkward_data)
-    assert rows_of(profile, "source", "column_name", "row_count", "non_null", "filled") == sorted(expected)
+    assert rows_of(profile.drop("data_type", "filled_pct")) == sorted(expected)
     assert profile.where("column_name = 'cu_ha'").first().data_type == "decimal(10,2)"
 
 
@@ -109,4 +119,6 @@ def test_a_later_run_compares_with_the_stored_one_before_it(spark, make_data, wa
     late = {"monto": 5, "created_at": datetime(2025, 6, 1)}
     for grants in ([{"monto": 15}, late], [{"monto": 30}]):
         comparison = quality.run_over_run_metrics(spark, make_data(beneficio=grants), warehouse_dir)
-    assert rows_of(comparison.where("metric = 'seed_amount'")) == [("seed_amount", 20, 30, 10, 50.0)]
+    assert rows_of(comparison.where("metric = 'seed_amount'")) == [
+        ("seed_amount", 20, 30, 10, 50.0)
+    ]

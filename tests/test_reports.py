@@ -27,7 +27,11 @@ RICE_BUDGET = {
     "cultivo": "ARROZ",
     "rendimiento": 50,
     "precio_venta": 30,
-    "rubros": [item("SEMILLA", 200), item("MANO_OBRA", 600), item("ADMINISTRATIVO", 200, "INDIRECTO")],
+    "rubros": [
+        item("SEMILLA", 200),
+        item("MANO_OBRA", 600),
+        item("ADMINISTRATIVO", 200, "INDIRECTO"),
+    ],
 }
 
 
@@ -47,7 +51,8 @@ def test_the_headline_indicator_weights_growers_by_area_and_money(spark, make_da
     people = [{"cedula": name} for name in "ABC"]
     data = make_data(beneficio=grants + ignored, beneficiario=people, matriz_costos=[RICE_BUDGET])
     result = indicators.weighted_cost_reduction(spark, data).first()
-    assert (result.recipients, result.amount, result.cost, result.profit_with) == (2, 700, 4000, 2700)
+    assert (result.recipients, result.amount) == (2, 700)
+    assert (result.cost, result.profit_with) == (4000, 2700)
     assert result.weighted_pct == pytest.approx((10 * 100 + 20 * 1800) / 1900)
     assert (result.simple_pct, result.increase_pct, result.impact) == (17.5, 35, "BUENO")
 
@@ -73,10 +78,13 @@ def test_a_design_of_ones_own_can_be_costed(spark, make_data):
     assert result.total_saving == pytest.approx(10 * (1000 - 700 * 1.205))
 
 
-def test_filters_select_rows_without_changing_them_and_unknown_values_are_refused(spark, awkward_data):
+def test_filters_select_rows_unchanged_and_unknown_values_are_refused(spark, awkward_data):
     everything = indicators.crop_program_subsidies(spark, awkward_data)
-    selected = indicators.crop_program_subsidies(spark, awkward_data, crop="maiz", program="Plantas")
-    assert rows_of(selected) == rows_of(everything.where("crop = 'MAIZ' AND program = 'PLANTAS'")) != []
+    selected = indicators.crop_program_subsidies(
+        spark, awkward_data, crop="maiz", program="Plantas"
+    )
+    (expected,) = rows_of(everything.where("crop = 'MAIZ' AND program = 'PLANTAS'"))
+    assert rows_of(selected) == [expected]
     with pytest.raises(ValueError, match="unknown crop"):
         indicators.crop_program_subsidies(spark, awkward_data, crop="TRIGO")
     with pytest.raises(ValueError, match="unknown program"):
@@ -89,7 +97,9 @@ def test_estimated_percentiles_are_real_amounts_of_nearly_the_right_rank(spark,
     for amount, program, crop in rows_of(priced, "monto", "program", "tipo_cultivo"):
         groups[program, crop or "NO_ESPECIFICADO"].append(amount)
     previous = {}
-    for program, crop, percent, n, amount in rows_of(reports.approx_amount_percentiles(spark, sample_data)):
+    for program, crop, percent, n, amount in rows_of(
+        reports.approx_amount_percentiles(spark, sample_data)
+    ):
         amounts = groups[program, crop]
         assert amount in amounts and amount >= previous.get((program, crop), amount)
         assert bisect_left(amounts, amount) <= (percent / 100 + 0.005) * n + 1

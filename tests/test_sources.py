@@ -41,14 +41,20 @@ def test_badly_quoted_records_are_not_split(spark):
 def test_files_become_records_in_order_of_arrival_even_when_read_in_pieces(spark, tmp_path):
     early = [f"{n},early" for n in range(400)]
     late = ['1,"two\nlines"', '2,"never closed', "3,unharmed"]
-    contents = {"z.csv": ["\N{BOM}N,NOTE", *early], "a.csv": ["N,TEXT", *late], "m.csv": ["ONLY,HEAD"]}
+    contents = {
+        "z.csv": ["\N{BOM}N,NOTE", *early],
+        "a.csv": ["N,TEXT", *late],
+        "m.csv": ["ONLY,HEAD"],
+    }
     for age, (name, lines) in enumerate(contents.items()):
         (tmp_path / name).write_bytes("\r\n".join([*lines, ""]).encode())
         os.utime(tmp_path / name, (1_700_000_000 + age, 1_700_000_000 + age))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
 
-    records = rows_of(read_feed_files(session, str(tmp_path), "X", "\r\n"), "record_id", "header", "line")
+    records = rows_of(
+        read_feed_files(session, str(tmp_path), "X", "\r\n"), "record_id", "header", "line"
+    )
     assert len({record_id for record_id, *_ in records}) == len(records)
     expected = [("N,NOTE", line) for line in early] + [("N,TEXT", line) for line in late]
     assert [record[1:] for record in records] == expected
@@ -102,7 +108,9 @@ def test_routing_splits_and_counts_in_one_write(spark, warehouse_dir):
     tables = {"even": rows.schema, "odd": rows.drop("half").schema, "none": rows.schema}
     with Warehouse(spark, warehouse_dir).update() as draft:
         for _ in range(2):
-            written = draft.route(rows, destination, tables, {"top": F.max("id")}, ["odd"], ["half"])
+            written = draft.route(
+                rows, destination, tables, {"top": F.max("id")}, ["odd"], ["half"]
+            )
     assert (written.count, written.metrics) == (6, {"even": 3, "odd": 2, "none": 0, "top": 5})
     assert rows_of(draft.read("even")) == [(0, 0), (2, 0), (4, 1)]
     assert rows_of(draft.read("odd")) == [(1,), (1,), (3,), (3,)]
@@ -124,7 +132,9 @@ def test_compaction_keeps_rows_and_layout(spark, warehouse_dir, partition_by):
     assert rows_of(warehouse.read("log")) == sorted(rows_of(rows) * 5)
 
 
-def test_linked_tables_change_in_the_warehouse_but_never_at_their_source(spark, make_data, tmp_path):
+def test_linked_tables_change_in_the_warehouse_but_never_at_their_source(
+    spark, make_data, tmp_path
+):
     data = make_data(direccion=[{"canton": "DAULE"}])
     before = {file: file.read_bytes() for file in Path(data).iterdir()}
     first, second = (Warehouse(spark, tmp_path / name) for name in ("first", "second"))

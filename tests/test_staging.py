@@ -41,11 +41,17 @@ def test_only_an_absent_year_column_gets_the_default(spark, make_data):
 
 def test_plant_sheets_take_a_decimal_comma_in_the_price_alone(spark, make_data):
     cells = {"PRECIO UNITARIO": "0,6545", "HECTAREAS": "1,5", "CANTON": " =B2"}
-    staged = staging.plant_sheet_to_staging(spark, make_data(feed_records=[record("PLANTAS", cells)]))
-    assert rows_of(staged, "precio_unitario", "hectareas", "canton") == [(Decimal("0.655"), None, None)]
+    staged = staging.plant_sheet_to_staging(
+        spark, make_data(feed_records=[record("PLANTAS", cells)])
+    )
+    assert rows_of(staged, "precio_unitario", "hectareas", "canton") == [
+        (Decimal("0.655"), None, None)
+    ]
 
 
-def test_a_refresh_accounts_for_the_written_tables_and_can_be_repeated(spark, awkward_data, warehouse_dir):
+def test_a_refresh_accounts_for_the_written_tables_and_can_be_repeated(
+    spark, awkward_data, warehouse_dir
+):
     staging.load_all_staging(spark, awkward_data, warehouse_dir)
     first = contents(spark, warehouse_dir)
     report = staging.load_all_staging(spark, awkward_data, warehouse_dir, min_staged_rows=10)
@@ -64,7 +70,9 @@ def test_a_failing_feed_does_not_stop_the_others(spark, awkward_data, warehouse_
     assert staged == ["stg_fertilizante", "stg_mecanizacion", "stg_semilla"]
 
 
-def test_the_volume_gate_can_keep_a_thin_refresh_from_being_published(spark, empty_data, warehouse_dir):
+def test_the_volume_gate_can_keep_a_thin_refresh_from_being_published(
+    spark, empty_data, warehouse_dir
+):
     records = read_table(spark, empty_data, "feed_records")
     with pytest.raises(VolumeGateError, match="0 rows staged"):
         refresh_staging(Warehouse(spark, warehouse_dir), records, stop_on_low_volume=True)
@@ -73,7 +81,9 @@ def test_the_volume_gate_can_keep_a_thin_refresh_from_being_published(spark, emp
 
 def test_an_export_can_be_appended_to_the_sheet_rows_once(spark, make_data, warehouse_dir):
     sheet, export = record("SEMILLAS", {"EDAD": "30"}), record("SEMILLAS_CSV", {"edad": "40"})
-    data = make_data(feed_records=[sheet, export, record("SEMILLAS_CSV", {"anio": "?", "edad": " "})])
+    data = make_data(
+        feed_records=[sheet, export, record("SEMILLAS_CSV", {"anio": "?", "edad": " "})]
+    )
     staging.seed_sheet_to_staging(spark, data, warehouse_dir)
     for _ in range(2):
         loaded = staging.seed_csv_to_staging(spark, data, warehouse_dir, append=True)
@@ -81,7 +91,9 @@ def test_an_export_can_be_appended_to_the_sheet_rows_once(spark, make_data, ware
     assert rows_of(loaded, "id", "edad", "reject_reason") == expected
 
 
-def test_reconciliation_notices_swapped_values_that_leave_the_totals_alone(spark, make_data, warehouse_dir):
+def test_reconciliation_notices_swapped_values_that_leave_the_totals_alone(
+    spark, make_data, warehouse_dir
+):
     def sheet(*areas: str) -> str:
         return make_data(feed_records=[record("SEMILLAS", {"HECTAREAS": area}) for area in areas])
 

@@ -39,7 +39,11 @@ def test_a_failed_load_leaves_no_star_and_a_whole_one_resolves_every_key(
 
 
 def test_skipped_grants_wait_with_their_reason_until_they_resolve(spark, make_data, warehouse_dir):
-    rice = {"tipo_beneficio": "fertilizantes", "tipo_cultivo": " arroz", "fecha_entrega": date(2024, 5, 1)}
+    rice = {
+        "tipo_beneficio": "fertilizantes",
+        "tipo_cultivo": " arroz",
+        "fecha_entrega": date(2024, 5, 1),
+    }
     flaws = [{}, {"tipo_cultivo": "YUCA"}, {"fecha_entrega": None}]
     flaws += [{"beneficiario_id": 3}, {"beneficiario_id": 2}]
     tables = {
@@ -49,7 +53,9 @@ def test_skipped_grants_wait_with_their_reason_until_they_resolve(spark, make_da
     }
     warehouse = Warehouse(spark, warehouse_dir)
 
-    first = facts.load_fertilizer_facts(warehouse, make_data(**tables, catalogo_cultivos=[{"codigo": "ARROZ"}]))
+    first = facts.load_fertilizer_facts(
+        warehouse, make_data(**tables, catalogo_cultivos=[{"codigo": "ARROZ"}])
+    )
     assert (first.run, first.pending, first.written[facts.FACTS]) == (1, 5, 1)
     reasons = rows_of(warehouse.read("fact_rejects_fertilizantes"), "beneficio_id", "outcome")
     assert reasons == [(2, "unknown_crop"), (3, "no_date"), (4, "no_person"), (5, "no_place")]
@@ -57,7 +63,9 @@ def test_skipped_grants_wait_with_their_reason_until_they_resolve(spark, make_da
     extended = make_data(**tables, catalogo_cultivos=[{"codigo": "ARROZ"}, {"codigo": "YUCA"}])
     second, third = (facts.load_fertilizer_facts(warehouse, extended) for _ in range(2))
     assert (second.pending, third.pending) == (4, 3)
-    assert {table for table, count in third.written.items() if count} == {"fact_rejects_fertilizantes"}
+    assert {table for table, count in third.written.items() if count} == {
+        "fact_rejects_fertilizantes"
+    }
     assert rows_of(warehouse.read(facts.FACTS), "beneficio_id", "load_run") == [(1, 1), (2, 2)]
 
 
@@ -71,7 +79,9 @@ def test_skipped_grants_wait_with_their_reason_until_they_resolve(spark, make_da
         (star.crop_dimension_load, "codigo_cultivo", "cultivo_key"),
     ],
 )
-def test_later_runs_add_members_and_keep_keys(spark, awkward_data, sample_data, warehouse_dir, job, natural, key):
+def test_later_runs_add_members_and_keep_keys(
+    spark, awkward_data, sample_data, warehouse_dir, job, natural, key
+):
     before = set(rows_of(job(spark, awkward_data, warehouse_dir), natural, key))
     after = job(spark, sample_data, warehouse_dir)
     assert before < set(rows_of(after, natural, key))

@@ -28,7 +28,9 @@ from tests.tables import is_key, orphans, rows_of
         (streaming.stream_monthly_totals, "monthly_totals"),
     ],
 )
-def test_a_stream_that_dies_within_a_batch_resumes(spark, awkward_data, warehouse_dir, stopped_at, job, table):
+def test_a_stream_that_dies_within_a_batch_resumes(
+    spark, awkward_data, warehouse_dir, stopped_at, job, table
+):
     with stopped_at(table, occurrence=2):
         job(spark, awkward_data, warehouse_dir)
     assert Warehouse(spark, warehouse_dir).has(table)
@@ -37,7 +39,11 @@ def test_a_stream_that_dies_within_a_batch_resumes(spark, awkward_data, warehous
 
 @pytest.mark.parametrize(
     "job",
-    [streaming.stream_fact_append, streaming.stream_recipient_register, streaming.stream_monthly_totals],
+    [
+        streaming.stream_fact_append,
+        streaming.stream_recipient_register,
+        streaming.stream_monthly_totals,
+    ],
 )
 def test_a_batch_that_was_published_but_not_committed_is_not_applied_again(
     spark, awkward_data, warehouse_dir, monkeypatch, job
@@ -55,7 +61,9 @@ def test_a_batch_that_was_published_but_not_committed_is_not_applied_again(
     assert differences(job(spark, awkward_data, warehouse_dir), job, awkward_data) == []
 
 
-def test_streamed_grants_and_recipients_get_one_unused_id_each(spark, awkward_data, warehouse_dir, stopped_at):
+def test_streamed_grants_and_recipients_get_one_unused_id_each(
+    spark, awkward_data, warehouse_dir, stopped_at
+):
     job = streaming.stream_operational_load
     with stopped_at("beneficio", occurrence=2):
         job(spark, awkward_data, warehouse_dir)
@@ -66,7 +74,9 @@ def test_streamed_grants_and_recipients_get_one_unused_id_each(spark, awkward_da
     loaded = ledger.where("status = 'ok'")
     people = loaded.select("cedula", "stored_recipient_id", "recipient_id").distinct()
     new = people.where("stored_recipient_id IS NULL")
-    assert is_key(loaded, "grant_id") and is_key(people, "cedula") and is_key(people, "recipient_id")
+    assert is_key(loaded, "grant_id") and is_key(people, "cedula") and is_key(
+        people, "recipient_id"
+    )
     assert orphans(loaded, "grant_id", given("beneficio")) == loaded.count()
     assert orphans(new, "recipient_id", given("beneficiario")) == new.count() > 0
 
@@ -84,11 +94,15 @@ def deliver(spark, make_data, tmp_path: Path):
 
 
 def test_the_lowest_id_wins_even_if_it_arrives_last(spark, empty_data, warehouse_dir, deliver):
-    warehouse, recipients = Warehouse(spark, warehouse_dir), read_table(spark, empty_data, "beneficiario")
+    warehouse, recipients = Warehouse(spark, warehouse_dir), read_table(
+        spark, empty_data, "beneficiario"
+    )
     arrivals = [{"id": 5, "cedula": "A", "telefono": "555"}, {"id": 2, "cedula": " A "}]
     for row, expected in zip(arrivals, [(5, "555", 1), (2, None, 2)], strict=True):
-        start_recipient_register(deliver("stg_semilla", row), warehouse, recipients).awaitTermination()
-        assert rows_of(warehouse.read("new_recipients"), "first_id", "telefono", "deliveries") == [expected]
+        stream = deliver("stg_semilla", row)
+        start_recipient_register(stream, warehouse, recipients).awaitTermination()
+        register = warehouse.read("new_recipients")
+        assert rows_of(register, "first_id", "telefono", "deliveries") == [expected]
 
 
 def test_a_row_that_is_delivered_again_becomes_one_grant(spark, warehouse_dir, deliver):
@@ -96,5 +110,6 @@ def test_a_row_that_is_delivered_again_becomes_one_grant(spark, warehouse_dir, d
     with warehouse.update() as draft:
         open_store(draft, data_dir=None)
     for _ in range(2):
-        start_operational_load(deliver("stg_plantas", row, row), warehouse, PLANTS).awaitTermination()
+        stream = deliver("stg_plantas", row, row)
+        start_operational_load(stream, warehouse, PLANTS).awaitTermination()
     assert warehouse.read("beneficio").count() == warehouse.read("load_ledger").count() == 1

@@ -41,20 +41,37 @@ def test_fertilizer_cleaning_reports_its_corrections(spark, make_data, caplog):
         assert count in caplog.text
 
 
-def test_lenient_validation_splits_rows_and_counts_warnings(spark, make_data, warehouse_dir, caplog):
-    figures = {"hectarias_beneficiadas": 2, "precio_unitario": 50, "inversion": 80, "coordenada_x": "?"}
+def test_lenient_validation_splits_rows_and_counts_warnings(
+    spark, make_data, warehouse_dir, caplog
+):
+    figures = {
+        "hectarias_beneficiadas": 2,
+        "precio_unitario": 50,
+        "inversion": 80,
+        "coordenada_x": "?",
+    }
     rows = [{"cedula": "912345678", "nombres_apellidos": "ANA", **figures}, {"cedula": "12"}]
     with caplog.at_level(logging.INFO, "fieldgrant"):
         transform.flexible_validation(spark, make_data(stg_semilla=rows), warehouse_dir)
     written = Warehouse(spark, warehouse_dir)
-    assert rows_of(written.read("seed_lenient_valid"), "id", "cedula_corregida") == [(1, "0912345678")]
-    assert rows_of(written.read("seed_lenient_invalid"), "id", "errors") == [(2, ["CEDULA", "SIN_NOMBRE"])]
+    valid = written.read("seed_lenient_valid")
+    assert rows_of(valid, "id", "cedula_corregida") == [(1, "0912345678")]
+    assert rows_of(written.read("seed_lenient_invalid"), "id", "errors") == [
+        (2, ["CEDULA", "SIN_NOMBRE"])
+    ]
     assert "50.0% of 2 rows are valid" in caplog.text and "'year_warnings': 0" in caplog.text
-    for counted in ("ids_corrected", "check_digit_warnings", "amount_warnings", "coordinate_warnings"):
+    for counted in (
+        "ids_corrected",
+        "check_digit_warnings",
+        "amount_warnings",
+        "coordinate_warnings",
+    ):
         assert f"'{counted}': 1" in caplog.text
 
 
-def test_seed_benefits_link_to_their_entity_tables_and_no_row_is_lost(spark, awkward_data, warehouse_dir):
+def test_seed_benefits_link_to_their_entity_tables_and_no_row_is_lost(
+    spark, awkward_data, warehouse_dir
+):
     benefits = transform.seed_transform_job(spark, awkward_data, warehouse_dir)
     tables = Warehouse(spark, warehouse_dir)
     links = {
@@ -71,7 +88,8 @@ def test_seed_benefits_link_to_their_entity_tables_and_no_row_is_lost(spark, awk
 
     pending = read_table(spark, awkward_data, "stg_semilla").where("NOT processed")
     nameless = tables.read("seed_valid").where("coalesce(nombres_apellidos, 'NULL') = 'NULL'")
-    assert benefits.count() + nameless.count() + tables.read("seed_invalid").count() == pending.count()
+    invalid = tables.read("seed_invalid")
+    assert benefits.count() + nameless.count() + invalid.count() == pending.count()
 
 
 def test_fertilizer_entities_take_their_first_row(spark, make_data, warehouse_dir):
@@ -83,7 +101,9 @@ def test_fertilizer_entities_take_their_first_row(spark, make_data, warehouse_di
     data = make_data(stg_fertilizante=rows, catalogo_cultivos=[cacao])
     transform.fertilizer_transform_job(spark, data, warehouse_dir)
     read = Warehouse(spark, warehouse_dir).read
-    assert rows_of(read("fertilizer_persons"), "cedula", "nombres_apellidos") == [("0912345675", "FIRST")]
+    assert rows_of(read("fertilizer_persons"), "cedula", "nombres_apellidos") == [
+        ("0912345675", "FIRST")
+    ]
     assert rows_of(read("fertilizer_crops"), "codigo_cultivo", "clasificacion_economica") == [
         ("CACAO", "EXPORT"),
         ("YUCA", "NO_CLASIFICADO"),

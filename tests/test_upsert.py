@@ -14,14 +14,25 @@ DAY = date(2024, 3, 1)
 
 def test_the_upsert_load_on_a_case_worked_by_hand(spark, make_data, warehouse_dir):
     ana = {"cedula": "NEW ID", "nombres_apellidos": " ana ", "canton": "daule", "coordenada_x": "2"}
-    eva = {"nombres_apellidos": "EVA", "organizacion": "coop sur", "fecha_entrega": DAY, "inversion": 30}
+    eva = {
+        "nombres_apellidos": "EVA",
+        "organizacion": "coop sur",
+        "fecha_entrega": DAY,
+        "inversion": 30,
+    }
     data = make_data(
         beneficiario=[{"cedula": "OLD ID", "nombres_completos": "Ana", "telefono": "555"}],
         beneficio=[{"beneficiario_id": 1, "fecha_entrega": DAY, "monto": 10}],
         direccion=[{"canton": "DAULE", "coordenada_x": "1", "coordenada_y": "1"}],
         stg_semilla=[ana | {"fecha_retiro": DAY}, ana, eva, eva, {"fecha_retiro": DAY}],
         stg_fertilizante=[
-            {"nombres_apellidos": "eva", "canton": "DAULE", "coord_x": "3", "coord_y": "3", "precio_kit": 7}
+            {
+                "nombres_apellidos": "eva",
+                "canton": "DAULE",
+                "coord_x": "3",
+                "coord_y": "3",
+                "precio_kit": 7,
+            }
         ]
         * 2,
     )
