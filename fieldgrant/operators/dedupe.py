@@ -4,20 +4,13 @@ These operators aggregate instead of ranking in a window. Every task reduces its
 so a key that a third of the table shares reaches the shuffle as one row per task.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldgrant.operators.joins import as_list
+from fieldgrant.operators.joins import Keys, as_list
 
 
-def first_rows(
-    rows: DataFrame,
-    key: str | Sequence[str],
-    order: str | Sequence[str] = "id",
-    **measures: Column,
-) -> DataFrame:
+def first_rows(rows: DataFrame, key: Keys, order: Keys = "id", **measures: Column) -> DataFrame:
     """One row per key: the first by `order`, whole and with its nulls.
 
     Null keys form a group like any other. `measures` are aggregates over each key's rows, and
@@ -40,7 +33,7 @@ def last_known(value: str, order: Column | str = "id") -> Column:
     return F.max_by(value, F.when(F.isnotnull(value), F.struct(order)))
 
 
-def flag_repeats(rows: DataFrame, key: str | Sequence[str], flag: str) -> DataFrame:
+def flag_repeats(rows: DataFrame, key: Keys, flag: str) -> DataFrame:
     """Add `flag`: a row with a lower `id` has the same key. A key with a null is never a repeat.
 
     The first ids are joined back on the unique id rather than on the key, so the join is even.

@@ -20,18 +20,17 @@ MAX_HOT_KEYS = 1_000
 # Hot keys are cut into slices of which this many fill an average partition.
 SLICES_PER_PARTITION = 8
 
+Keys = str | Sequence[str]
+"""One column name, or several."""
+
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    spread_by: str | Sequence[str] = "id",
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", spread_by: Keys = "id"
 ) -> DataFrame:
-    """Join `rows` to `table` without letting a frequent key in `rows` overload one task.
+    """`rows.join(table, on, how)`, without letting a frequent key in `rows` overload one task.
 
     If either side is under the session's broadcast threshold, skew cannot hurt and the join is left
-    to Spark. Otherwise it is a `salted_join`. The result is that of `rows.join(table, on, how)`.
+    to Spark. Otherwise the frequent keys are found, and only those are salted.
 
     Args:
         rows: The large side, whose keys may be skewed.
@@ -40,28 +39,58 @@ def lookup(
         how: One of left, inner, left_semi and left_anti.
         spread_by: Columns of `rows` whose values vary among the rows of one key.
     """
-    if fits_broadcast(table) or fits_broadcast(rows):
-        return rows.join(table, as_list(on), how)
-    return salted_join(rows, table, on, how, spread_by)
+    return lookup_all(rows, [(table, on)], how, spread_by)
 
 
-def salted_join(
+def lookup_all(
+    rows: DataFrame,
+    tables: Sequence[tuple[DataFrame, Keys]],
+    how: str = "left",
+    spread_by: Keys = "id",
+) -> DataFrame:
+    """Several lookups on columns of `rows`, whose frequent keys are all found in a single pass."""
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join cannot be salted on its left side")
+    shuffled = [tuple(as_list(on)) for table, on in tables if not fits_broadcast(table)]
+    shares = frequent_keys(rows, shuffled) if shuffled and not fits_broadcast(rows) else {}
+    for table, on in tables:
+        keys = as_list(on)
+        rows = _salted_join(rows, table, keys, how, spread_by, shares.get(tuple(keys), {}))
+    return rows
+
+
+def frequent_keys(
+    rows: DataFrame, key_sets: Sequence[tuple[str, ...]]
+) -> dict[tuple[str, ...], dict[int, float]]:
+    """For each set of key columns, up to `MAX_HOT_KEYS` key hashes with their share of the rows.
+
+    Only the key columns are read, and only fixed-size sketches are shuffled.
+    """
+    limits = F.lit(MAX_HOT_KEYS), F.lit(TRACKED_KEYS)
+    sketches = (F.call_function("approx_top_k", F.xxhash64(*keys), *limits) for keys in key_sets)
+    size, *found = rows.agg(F.count("*"), *sketches).first()
+    return {
+        keys: {key: count / size for key, count in frequent or [] if count > 1}
+        for keys, frequent in zip(key_sets, found, strict=True)
+    }
+
+
+def _salted_join(
     rows: DataFrame,
     table: DataFrame,
-    on: str | Sequence[str],
+    keys: list[str],
     how: str,
-    spread_by: str | Sequence[str],
+    spread_by: Keys,
+    shares: dict[int, float],
 ) -> DataFrame:
-    """A shuffled join that deals the rows of each hot key out to as many tasks as they need.
+    """A join that deals the rows of each frequent key out to as many tasks as they need.
 
-    Only the table rows of hot keys are copied, a few times per partition in all. The salt is a
+    Only the table rows of those keys are copied, a few times per partition in all. The salt is a
     hash, not a random number: a task that is run again sends each row where it went before.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join cannot be salted on its left side")
-    keys, spark = as_list(on), rows.sparkSession
+    spark = rows.sparkSession
     slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needs = {key: math.ceil(share * slices) for key, share in frequent_keys(rows, keys).items()}
+    needs = {key: math.ceil(share * slices) for key, share in shares.items()}
     hot_keys = ", ".join(f"({key}L, {salts})" for key, salts in needs.items() if salts > 1)
     if not hot_keys:
         return rows.join(table, keys, how)
@@ -78,19 +107,7 @@ def salted_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The hashes of up to `MAX_HOT_KEYS` repeated keys, each with its share of the rows.
-
-    It takes one pass over the key columns and shuffles only fixed-size sketches.
-    """
-    sketch = F.call_function(
-        "approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS), F.lit(TRACKED_KEYS)
-    )
-    frequent, size = rows.agg(sketch, F.count("*")).first()
-    return {key: count / size for key, count in frequent or [] if count > 1}
-
-
-def narrowed(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def narrowed(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
     """A part of `table` that has at least all its rows whose key occurs in `batch`.
 
     Loads mostly bring a small batch to a large table. Then the batch's keys are broadcast and the
@@ -103,7 +120,7 @@ def narrowed(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> Dat
     return table.join(F.broadcast(keys.distinct()), as_list(on), "left_semi")
 
 
-def absent_from(batch: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def absent_from(batch: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
     """The rows of `batch` whose key `table` lacks. Keys should be about unique on both sides."""
     return batch.join(narrowed(table, batch, on), as_list(on), "left_anti")
 
@@ -113,6 +130,6 @@ def scalar(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
-def as_list(columns: str | Sequence[str]) -> list[str]:
+def as_list(columns: Keys) -> list[str]:
     """One column name or several, as a list."""
     return [columns] if isinstance(columns, str) else list(columns)

@@ -1,19 +1,15 @@
 """Surrogate keys without a sequence that all tasks would have to share."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldgrant.operators.joins import as_list, scalar
+from fieldgrant.operators.joins import Keys, as_list
 
 LANES = 1 << 16
 
 
-def assign_ids(
-    rows: DataFrame, id_column: str, key: str | Sequence[str], stored: DataFrame | None = None
-) -> DataFrame:
-    """Give each row that lacks one a positive id above all ids in `stored`.
+def assign_ids(rows: DataFrame, id_column: str, key: Keys, after: int | Column = 0) -> DataFrame:
+    """Give each row that lacks one an id above `after`.
 
     The rows are hashed by their unique `key` into `LANES` lanes, and each lane numbers its own:
     lane 0 hands out 1, 1 + LANES, ..., lane 1 hands out 2, 2 + LANES, ... That takes one shuffle.
@@ -23,12 +19,11 @@ def assign_ids(
     keys = as_list(key)
     if id_column not in rows.columns:
         rows = rows.withColumn(id_column, F.lit(None).cast("bigint"))
-    highest = F.lit(0) if stored is None else scalar(stored, F.greatest(F.max(id_column), F.lit(0)))
     newcomers_first = Window.partitionBy("_lane").orderBy(F.isnotnull(id_column), *keys)
     turn = F.row_number().over(newcomers_first).cast("bigint") - 1
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(*keys), F.lit(LANES)))
         .withColumn("_number", turn * LANES + F.col("_lane") + 1)
-        .withColumn(id_column, F.coalesce(id_column, highest + F.col("_number")))
+        .withColumn(id_column, F.coalesce(id_column, F.col("_number") + after))
         .drop("_lane", "_number")
     )

@@ -90,7 +90,7 @@ def load_deliveries(draft: Draft, intake: DataFrame, programs: Sequence[Program]
         intake: Deliveries that are not loaded yet, from `lenient_intake` or `strict_intake`.
         programs: The programs that they belong to.
     """
-    batch = materialize(with_grant_ids(intake, F.col("status") == OK, draft.read("beneficio")))
+    batch = materialize(with_grant_ids(draft, intake, F.col("status") == OK))
     accepted = batch.where(F.isnotnull("beneficio_id"))
 
     # Nothing in the first wave needs the id of an address or a recipient; the second uses them.
@@ -119,10 +119,10 @@ def load_deliveries(draft: Draft, intake: DataFrame, programs: Sequence[Program]
     return report
 
 
-def with_grant_ids(deliveries: DataFrame, is_granted: Column, grants: DataFrame) -> DataFrame:
-    """Add `beneficio_id`: for the deliveries that become grants, an id that `grants` lacks."""
-    taken = grants.select(F.col("id").alias("beneficio_id"))
-    numbered = assign_ids(deliveries, "beneficio_id", ["precedence", "id"], taken)
+def with_grant_ids(draft: Draft, deliveries: DataFrame, is_granted: Column) -> DataFrame:
+    """Add `beneficio_id`: for the deliveries that become grants, an id that no grant has."""
+    highest = draft.highest_id("beneficio")
+    numbered = assign_ids(deliveries, "beneficio_id", ["precedence", "id"], highest)
     return numbered.withColumn("beneficio_id", F.when(is_granted, F.col("beneficio_id")))
 
 
@@ -151,7 +151,7 @@ def _derived_details(program: Program) -> dict[str, Column]:
 def _record_outcomes(draft: Draft, batch: DataFrame) -> Written:
     entries = {
         "error_message": F.substring("error_message", 1, MAX_ERROR_LENGTH),
-        "last_known_recipient": scalar(draft.read("beneficiario"), F.max("id")),
+        "last_known_recipient": F.lit(draft.highest_id("beneficiario")),
     }
     return draft.append(LEDGER, batch.withColumns(entries))
 
@@ -177,6 +177,6 @@ def read_outcomes(tables: Tables, program: Program) -> DataFrame:
     details = packed(tables.read(program.detail_table), "detail", "beneficio_id")
     recipients = packed(tables.read("beneficiario"), "recipient", "beneficiario_id")
     loaded = ledger.join(grants, "beneficio_id").join(details, "beneficio_id")
-    is_new = or_default(F.col("beneficiario_id") > F.col("last_known_recipient"), True)
+    is_new = F.col("beneficiario_id") > F.col("last_known_recipient")
     described = lookup(loaded, recipients, "beneficiario_id").withColumn("is_new_recipient", is_new)
     return union_all([described, ledger.where(F.col("status") != OK)])

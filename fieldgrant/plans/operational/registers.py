@@ -20,21 +20,22 @@ NAME_REGISTER_SCHEMA = "id bigint, nombre string"
 PERSON_COLUMNS = ("nombres_completos", "telefono", "genero", "fecha_nacimiento")
 
 
-def _resolved(wanted: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def _resolved(wanted: DataFrame, stored: DataFrame, key: str, highest_id: int) -> DataFrame:
     """Give each wanted key its `stored_id`, if it has one, and its `id`: that or a new one.
 
     Of keys that were stored twice, the older row counts.
     """
     found = narrowed(stored, wanted, key).groupBy(key).agg(F.min("id").alias("stored_id"))
     matched = wanted.join(found, key, "left").withColumn("id", F.col("stored_id"))
-    return materialize(assign_ids(matched, "id", key, stored))
+    return materialize(assign_ids(matched, "id", key, highest_id))
 
 
 def resolve_addresses(draft: Draft, deliveries: DataFrame) -> DataFrame:
     """Each distinct `address` of the deliveries with their `count`, `stored_id` and `id`."""
     address = address_of("recinto_comuna_sector", "coordenada_x", "coordenada_y")
     stored = draft.read("direccion").withColumn("address", address)
-    return _resolved(deliveries.groupBy("address").count(), stored, "address")
+    wanted = deliveries.groupBy("address").count()
+    return _resolved(wanted, stored, "address", draft.highest_id("direccion"))
 
 
 def resolve_recipients(draft: Draft, deliveries: DataFrame, *carried: str) -> DataFrame:
@@ -43,7 +44,7 @@ def resolve_recipients(draft: Draft, deliveries: DataFrame, *carried: str) -> Da
         "cedula", "precedence", F.col("id").alias("source_id"), *PERSON_COLUMNS, *carried
     )
     firsts = first_rows(people, "cedula", order=["precedence", "source_id"])
-    return _resolved(firsts, draft.read("beneficiario"), "cedula")
+    return _resolved(firsts, draft.read("beneficiario"), "cedula", draft.highest_id("beneficiario"))
 
 
 def unknown(resolved: DataFrame) -> DataFrame:
@@ -77,9 +78,8 @@ def _add_names(draft: Draft, register: str, wanted: DataFrame, in_use: DataFrame
     """Append unknown names. A register that doesn't exist yet starts with the names in use."""
     names = wanted if draft.has(register) else wanted.union(in_use)
     draft.create(register, NAME_REGISTER_SCHEMA)
-    stored = draft.read(register)
-    missing = absent_from(names.toDF("nombre").dropna().distinct(), stored, "nombre")
-    return draft.append(register, assign_ids(missing, "id", "nombre", stored))
+    missing = absent_from(names.toDF("nombre").dropna().distinct(), draft.read(register), "nombre")
+    return draft.append(register, assign_ids(missing, "id", "nombre", draft.highest_id(register)))
 
 
 def add_associations(draft: Draft, deliveries: DataFrame) -> Written:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldgrant.functions.text import first_label, null_if_in
-from fieldgrant.operators.joins import lookup, scalar
+from fieldgrant.operators.joins import lookup, lookup_all, scalar
 from fieldgrant.operators.reshape import named
 from fieldgrant.programs import UNSPECIFIED
 from fieldgrant.sources import store
@@ -71,9 +71,8 @@ def fit(grants: DataFrame, cantons: DataFrame) -> DataFrame:
     canton_crops = per_canton.groupBy("canton").agg(_commonest("n").alias("canton_crop"))
     overall_crop = scalar(shares.groupBy("crop").agg(F.sum("n").alias("n")), _commonest("n"))
 
-    evidence = histories
-    for table, key in ((shares, ["area", "crop"]), (usual, "area"), (canton_crops, "canton")):
-        evidence = lookup(evidence, table, key, spread_by="beneficiario_id")
+    context = [(shares, ["area", "crop"]), (usual, "area"), (canton_crops, "canton")]
+    evidence = lookup_all(histories, context, spread_by="beneficiario_id")
     weight = best_weight(evidence, CANDIDATE_WEIGHTS)
     log.info("a canton's crop shares weigh as much as %g of a recipient's own grants", weight)
 
@@ -98,17 +97,18 @@ def best_weight(evidence: DataFrame, weights: Sequence[float]) -> float:
     leads its history by at least one, and nothing has to be fitted again.
     """
     history = Window.partitionBy(*HISTORY)
-    leaders = {f"leader_{n}": _commonest(_score(w)).over(history) for n, w in enumerate(weights)}
+    tops = {f"top_{n}": F.max(_score(weight)).over(history) for n, weight in enumerate(weights)}
 
-    def hits(leader: str, weight: float) -> Column:
-        leads = F.col("crop") == F.col(leader)
+    def hits(top: str, weight: float) -> Column:
+        leads = _score(weight) == F.col(top)
         rival = F.greatest(F.max(F.when(~leads, _score(weight))), F.max("usual_share") * weight)
         without_one = F.max(F.when(leads, F.col("grants") - 1 + F.col("share") * weight))
-        return F.when(without_one >= rival, F.sum(F.when(leads, F.col("grants")))).alias(leader)
+        stays_ahead = (F.count_if(leads) == 1) & (without_one >= rival)
+        return F.when(stays_ahead, F.sum(F.when(leads, F.col("grants")))).alias(top)
 
-    trained = evidence.dropna(subset="crop").withColumns(leaders)
-    per_history = trained.groupBy(*HISTORY).agg(*map(hits, leaders, weights))
-    totals = per_history.agg(*map(F.sum, leaders)).first()
+    trained = evidence.dropna(subset="crop").withColumns(tops)
+    per_history = trained.groupBy(*HISTORY).agg(*map(hits, tops, weights))
+    totals = per_history.agg(*map(F.sum, tops)).first()
     return max(zip((total or 0 for total in totals), weights, strict=True))[1]
 
 

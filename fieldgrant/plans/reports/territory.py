@@ -71,7 +71,7 @@ def canton_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         *named(grants=F.sum("grants"), recipients=F.count_if("got_inputs")),
         *(total_or_zero(name).alias(name) for name in sums),
     )
-    all_cantons = Window.partitionBy()
+    all_cantons = Window.partitionBy()  # One row per canton, however many grants there are.
     share = rounded_percent(F.col("grants"), F.sum("grants").over(all_cantons))
     money = F.col("seed_amount") + F.col("fertilizer_amount")
     return cantons.select(

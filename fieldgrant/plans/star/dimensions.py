@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fieldgrant.functions.numbers import null_outside, parse_double
 from fieldgrant.functions.text import as_code, classified, or_default, trimmed
 from fieldgrant.operators.dedupe import first_rows
+from fieldgrant.operators.joins import scalar
 from fieldgrant.operators.keys import assign_ids
 from fieldgrant.operators.merge import Policy, upsert
 from fieldgrant.operators.reshape import constant_rows, named, union_all
@@ -63,7 +64,9 @@ class Dimension:
     def _keyed(self, members: DataFrame, stored: DataFrame | None) -> DataFrame:
         if self.generated_key is None:
             return members
-        return assign_ids(members, self.generated_key, self.natural_key, stored)
+        highest = F.greatest(F.max(self.generated_key), F.lit(0))
+        after = 0 if stored is None else scalar(stored, highest)
+        return assign_ids(members, self.generated_key, self.natural_key, after)
 
 
 DAYS = Dimension("dim_tiempo", "fecha")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrant.functions.text import as_code, first_label, or_default
-from fieldgrant.operators.joins import lookup
+from fieldgrant.operators.joins import absent_from, lookup_all
 from fieldgrant.operators.reshape import named
 from fieldgrant.plans.star import dimensions
 from fieldgrant.plans.star.dimensions import CROPS, DAYS, ORGANIZATIONS, PERSONS, PLACES, Dimension
@@ -60,10 +60,11 @@ def person_keys(tables: Tables) -> DataFrame:
             nombre=or_default("organizacion_nombre", store.NO_ORGANIZATION),
         ),
     )
-    for dimension, key in ((PLACES, "ubicacion_key"), (ORGANIZATIONS, "organizacion_key")):
-        members = tables.read(dimension.table).select(dimension.natural_key, key)
-        persons = lookup(persons, members, dimension.natural_key, spread_by="persona_key")
-    return materialize(persons.drop("ubicacion_id", "nombre"))
+    places = tables.read(PLACES.table).select("ubicacion_id", "ubicacion_key")
+    organizations = tables.read(ORGANIZATIONS.table).select("nombre", "organizacion_key")
+    members = [(places, "ubicacion_id"), (organizations, "nombre")]
+    keyed = lookup_all(persons, members, spread_by="persona_key")
+    return materialize(keyed.drop("ubicacion_id", "nombre"))
 
 
 def resolve_grants(grants: DataFrame, persons: DataFrame, crops: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def resolve_grants(grants: DataFrame, persons: DataFrame, crops: DataFrame) -> D
 
     The outcome is "loaded", or the first reason why the grant cannot be a fact.
     """
-    keyed = lookup(lookup(grants, crops, "codigo_cultivo"), persons, "beneficiario_id")
+    keyed = lookup_all(grants, [(crops, "codigo_cultivo"), (persons, "beneficiario_id")])
     obstacles = {
         "unknown_crop": F.isnull("cultivo_key"),
         "no_date": F.isnull("fecha_entrega"),
@@ -107,6 +108,14 @@ def write_facts(
     return draft.route(resolved, destination, tables, append_to=append_to, partition_by=["anio"])
 
 
+def pending_grants(tables: Tables, grants: DataFrame, program: Program) -> DataFrame:
+    """The program's grants that the fact table lacks."""
+    own = grants.where(F.col("program") == program.tag)
+    if not tables.has(FACTS):
+        return own
+    return absent_from(own, tables.read(FACTS).select(F.col("beneficio_id").alias("id")), "id")
+
+
 def load_star(
     warehouse: Warehouse,
     data_dir: str,
@@ -137,24 +146,25 @@ def load_star(
         CROPS: partial(read_crop_catalogue, spark, data_dir),
     }
     rejects, runs = f"fact_rejects_{program.tag.lower()}", f"star_load_{program.tag.lower()}"
+    # The catalogue decides which grants load, so it is always refreshed; days never change.
+    refreshed = [CROPS, *((PLACES, ORGANIZATIONS, PERSONS) if refresh_dimensions else ())]
+    pending = pending_grants(warehouse, grants, program)
+    waiting = pending.count()
+    log.info("%s: %d grants are not in the fact table yet", program.tag, waiting)
+
     with warehouse.update() as draft:
 
-        def sync(dimension: Dimension) -> int:
-            apply = dimension.refresh if refresh_dimensions else dimension.extend
-            return apply(draft, members[dimension]()).count
+        def sync(dimension: Dimension) -> Written:
+            apply = dimension.refresh if dimension in refreshed else dimension.extend
+            return apply(draft, members[dimension]())
 
-        counts = run_together(spark, *(partial(sync, dimension) for dimension in members))
-        pending = grants.where(F.col("program") == program.tag)
-        if draft.has(FACTS):
-            loaded = draft.read(FACTS).select(F.col("beneficio_id").alias("id"))
-            pending = pending.join(loaded, "id", "left_anti")
+        synced = run_together(spark, *(partial(sync, dimension) for dimension in members))
         run = max(draft.last_batch(runs), 0) + 1
         resolved = resolve_grants(pending, person_keys(draft), crop_keys(draft))
         facts = write_facts(draft, resolved.withColumn("load_run", F.lit(run)), FACTS, rejects)
         draft.finish_batch(runs, run)
 
-    written = {dimension.table: count for dimension, count in zip(members, counts, strict=True)}
-    report = StarReport(run, facts.count, written | facts.metrics)
+    report = StarReport(run, waiting, {each.table: each.count for each in synced} | facts.metrics)
     log.info("%s: %s", program.tag, report)
     return report
 
@@ -196,11 +206,12 @@ def described_facts(tables: Tables, program: Program | None, *attributes: str) -
     facts = tables.read(FACTS)
     if program:
         facts = facts.where(F.col("tipo_beneficio") == program.tag)
-    for table, key in keys.items():
-        if wanted := [item for item in attributes if item.startswith(f"{table}.")]:
-            members = tables.read(table).alias(table).selectExpr(key, *wanted)
-            facts = lookup(facts, members, key, "inner", spread_by="beneficio_id")
-    return facts
+    members = [
+        (tables.read(table).alias(table).selectExpr(key, *wanted), key)
+        for table, key in keys.items()
+        if (wanted := [item for item in attributes if item.startswith(f"{table}.")])
+    ]
+    return lookup_all(facts, members, "inner", spread_by="beneficio_id")
 
 
 def seed_star_load(

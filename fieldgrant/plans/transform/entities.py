@@ -37,7 +37,7 @@ def is_named(tidied_name: str = "nombres_apellidos") -> Column:
 
 def identity(name: str) -> Column:
     """What tells persons apart: the `cedula` or, for those without one, the name."""
-    return F.struct("cedula", F.when(F.isnull("cedula"), F.col(name)).alias("name"))
+    return F.coalesce(F.concat("cedula", F.lit(" (id)")), F.concat(name, F.lit(" (name)")))
 
 
 def place_key(hamlet: str) -> Column:

@@ -64,10 +64,10 @@ def judge_seed_benefits(rows: DataFrame, grants: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(judged: DataFrame, grants: DataFrame) -> DataFrame:
+def _numbered(draft: Draft, judged: DataFrame) -> DataFrame:
     """Add `tipo_cultivo`, and an unused `beneficio_id` to the rows that are to be inserted."""
     cropped = judged.withColumn("tipo_cultivo", as_code("cultivo"))
-    return with_grant_ids(cropped, F.col("outcome") == INSERTED, grants)
+    return with_grant_ids(draft, cropped, F.col("outcome") == INSERTED)
 
 
 def append_grants(draft: Draft, numbered: DataFrame) -> Written:
@@ -87,12 +87,11 @@ def benefit_insert_if_absent(
     counts = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES}
     with Warehouse(spark, warehouse_dir).update() as draft:
         draft.adopt(data_dir, "beneficiario", "beneficio")
-        grants = draft.read("beneficio")
         holders = narrowed(draft.read("beneficiario"), rows, "cedula").groupBy("cedula")
         resolved = materialize(
             lookup(rows, holders.agg(F.min("id").alias("beneficiario_id")), "cedula")
         )
-        numbered = _numbered(judge_seed_benefits(resolved, grants), grants)
+        numbered = _numbered(draft, judge_seed_benefits(resolved, draft.read("beneficio")))
         kept = numbered.select("id", "outcome", *GRANT_SOURCE_COLUMNS)
         outcomes = draft.replace("seed_insert_outcomes", kept, counts)
         append_grants(draft, outcomes.rows)
@@ -144,15 +143,14 @@ def _upsert_batch(
         partial(upsert_places, draft, batch, program, addresses),
         partial(upsert_persons, draft, batch),
     )
-    grants = draft.read("beneficio")
     links = {"person": identity("nombres_completos"), "place_key": place_key("recinto")}
     resolved = lookup(batch.withColumns(links), person_ids, "person")
     if program is SEEDS:
-        judged = judge_seed_benefits(resolved, grants)
+        judged = judge_seed_benefits(materialize(resolved), draft.read("beneficio"))
     else:
         outcome = first_label({NO_PERSON: F.isnull("beneficiario_id")}, INSERTED)
         judged = resolved.withColumn("outcome", outcome)
-    numbered = materialize(_numbered(judged, grants))
+    numbered = materialize(_numbered(draft, judged))
 
     ledger = numbered.select(
         "source", "id", "outcome", "beneficio_id", "beneficiario_id", "place_key", "asociacion"

@@ -45,8 +45,8 @@ def upsert_persons(draft: Draft, batch: DataFrame) -> tuple[Written, DataFrame]:
         identity("nombres_completos").alias("person"), "id", *PERSON_FIELDS
     )
     matched = match_persons(first_rows(people, "person"), tidy_columns(stored, "nombres_completos"))
-    taken = stored.select(F.col("id").alias("beneficiario_id"))
-    resolved = materialize(assign_ids(matched, "beneficiario_id", "id", taken))
+    highest = draft.highest_id("beneficiario")
+    resolved = materialize(assign_ids(matched, "beneficiario_id", "id", highest))
 
     changes = resolved.groupBy(F.col("beneficiario_id").alias("id")).agg(
         *(last_known(field).alias(field) for field in PERSON_FIELDS),
@@ -83,9 +83,9 @@ def upsert_places(
 def upsert_organizations(draft: Draft, batch: DataFrame, memberships: DataFrame) -> Written:
     """Merge the batch's organizations into their table, which starts from `memberships`."""
     if draft.has(ORGANIZATIONS):
-        stored = taken = draft.read(ORGANIZATIONS)
+        stored = draft.read(ORGANIZATIONS)
     else:
-        stored, taken = memberships.select(tidied("asociacion").alias("nombre")).distinct(), None
+        stored = memberships.select(tidied("asociacion").alias("nombre")).distinct()
     incoming = batch.groupBy(F.col("asociacion").alias("nombre")).agg(
         F.count("*").alias("incoming_rows")
     )
@@ -96,7 +96,7 @@ def upsert_organizations(draft: Draft, batch: DataFrame, memberships: DataFrame)
             "incoming_rows": or_default("incoming_rows", 0),
         }
     )
-    numbered = assign_ids(typed, "id", "nombre", taken)
+    numbered = assign_ids(typed, "id", "nombre", draft.highest_id(ORGANIZATIONS))
     written = draft.replace(ORGANIZATIONS, numbered, action_counts(), ["action", "incoming_rows"])
     log.info("organizations: %s", written.metrics)
     return written

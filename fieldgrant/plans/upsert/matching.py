@@ -2,11 +2,11 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrant.functions.text import first_label, or_default
-from fieldgrant.operators.joins import lookup
+from fieldgrant.operators.joins import Keys, lookup_all, narrowed
 from fieldgrant.operators.reshape import named
 from fieldgrant.plans.transform.cleaning import tidy_columns
 from fieldgrant.plans.upsert.batches import PLACE_LEVELS, tidy_batch
@@ -18,40 +18,36 @@ from fieldgrant.sources.tables import read_table
 ANY_LEVEL = ""
 
 
+def _person_indexes(recipients: DataFrame, rows: DataFrame) -> list[tuple[DataFrame, Keys]]:
+    """The oldest recipient per national id and per name, so that namesakes multiply no row."""
+    matches = {"cedula": "by_cedula", "nombres_completos": "by_name"}
+    return [
+        (narrowed(recipients, rows, text).groupBy(text).agg(F.min("id").alias(match)), text)
+        for text, match in matches.items()
+    ]
+
+
 def match_persons(rows: DataFrame, recipients: DataFrame) -> DataFrame:
-    """Add `beneficiario_id` and `matched_by`: by `cedula`, else by `nombres_completos`.
+    """Add `beneficiario_id`: the recipient with the row's `cedula`, else with its name."""
+    found = lookup_all(rows, _person_indexes(recipients, rows))
+    return found.select(*rows.columns, F.coalesce("by_cedula", "by_name").alias("beneficiario_id"))
 
-    Of several recipients with the same id or name, the oldest is taken, so no row multiplies.
-    """
-    for text, match in (("cedula", "by_cedula"), ("nombres_completos", "by_name")):
-        rows = lookup(rows, recipients.groupBy(text).agg(F.min("id").alias(match)), text)
-    found = {"cedula": F.isnotnull("by_cedula"), "name": F.isnotnull("by_name")}
-    return rows.withColumns(
-        {
-            "beneficiario_id": F.coalesce("by_cedula", "by_name"),
-            "matched_by": first_label(found, "none"),
-        }
-    ).drop("by_cedula", "by_name")
-
-
-def match_addresses(rows: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Add `direccion_id`: the oldest address in the row's canton that has the levels it states.
-
-    "Equal unless missing" would make a join compare all pairs within a canton. Instead each
-    address is listed under the four ways of asking for it, and the row is joined on its own way.
+
+def _address_key(parish: Column, hamlet: Column) -> list[Column]:
+    return named(key_hamlet=hamlet, key_parish=parish, key_canton=F.col("canton"))
+
+
+def _address_index(addresses: DataFrame) -> tuple[DataFrame, Keys]:
+    """The oldest address for each way of asking: with or without parish, with or without hamlet.
+
+    "Equal unless missing" would make a join compare all pairs within a canton. With every address
+    listed under the four ways, a row is joined on its own way by plain equality.
     """
     unstated = F.lit(ANY_LEVEL)
-    ways_to_ask = [
-        F.struct(*named(parroquia=parish, recinto=hamlet))
-        for parish, hamlet in product((F.col("parroquia"), unstated), (F.col("recinto"), unstated))
-    ]
-    listed = addresses.select("id", "canton", F.inline(F.array(*ways_to_ask))).dropna()
-    index = listed.groupBy(F.struct(*PLACE_LEVELS).alias("asked")).agg(
-        F.min("id").alias("direccion_id")
-    )
-    stated = {level: or_default(level, ANY_LEVEL) for level in ("parroquia", "recinto")}
-    asking = rows.withColumn("asked", F.struct("canton", *named(**stated)))
-    return lookup(asking, index, "asked").drop("asked")
+    ways = product((F.col("parroquia"), unstated), (F.col("recinto"), unstated))
+    listed = addresses.select("id", F.inline(F.array(*(F.struct(_address_key(*w)) for w in ways))))
+    key = listed.columns[1:]
+    return listed.dropna().groupBy(key).agg(F.min("id").alias("direccion_id")), key
 
 
 def read_tidied_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +68,15 @@ def benefit_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = tidy_batch(read_deliveries(spark, data_dir, [FERTILIZER]))
     recipients = read_table(spark, data_dir, "beneficiario")
-    with_person = match_persons(rows, tidy_columns(recipients, "cedula", "nombres_completos"))
-    resolved = match_addresses(with_person, read_tidied_addresses(spark, data_dir))
-    return resolved.select("id", "beneficiario_id", "matched_by", "direccion_id")
+    indexes = [
+        *_person_indexes(tidy_columns(recipients, "cedula", "nombres_completos"), rows),
+        _address_index(read_tidied_addresses(spark, data_dir)),
+    ]
+    asked = _address_key(or_default("parroquia", ANY_LEVEL), or_default("recinto", ANY_LEVEL))
+    found_by = {"cedula": F.isnotnull("by_cedula"), "name": F.isnotnull("by_name")}
+    return lookup_all(rows.select("id", "cedula", "nombres_completos", *asked), indexes).select(
+        "id",
+        F.coalesce("by_cedula", "by_name").alias("beneficiario_id"),
+        first_label(found_by, "none").alias("matched_by"),
+        "direccion_id",
+    )

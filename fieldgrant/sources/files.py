@@ -40,6 +40,7 @@ def read_feed_files(
     blocks = lines.groupBy("received_at", "file_name", "block").agg(
         *named(size=F.count("*"), start=F.min("position"), opening=F.min_by("line", "position"))
     )
+    # These windows see one row per file block, not the lines.
     arrival = Window.orderBy("received_at", "file_name", "block")
     in_file = Window.partitionBy("file_name").orderBy("block")
     placed = blocks.select(

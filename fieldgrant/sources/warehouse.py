@@ -114,6 +114,18 @@ class Draft(Tables):
         if not self.has(table):
             self._record(table, StructType.fromDDL(schema), [])
 
+    def highest_id(self, table: str) -> int:
+        """The number that new values of the table's `id` have to exceed; at least 0.
+
+        The table is scanned for it once. From then on appends keep it up to date.
+        """
+        if not self.folders(table):
+            return 0
+        entry = self._manifest["tables"][table]
+        if "highest_id" not in entry:
+            entry["highest_id"] = self.read(table).agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+        return entry["highest_id"]
+
     def replace(
         self,
         table: str,
@@ -137,8 +149,13 @@ class Draft(Tables):
         """Add rows to a table, creating it if need be. They are cast to the table's columns."""
         if self.has(table):
             rows = conform(rows, self.schema(table))
+        highest = self._manifest["tables"].get(table, {}).get("highest_id")
+        if highest is not None:
+            metrics = {**(metrics or {}), "highest_id": F.greatest(F.max("id"), F.lit(highest))}
         folder, written = self._write(table, rows, metrics)
         self._record(table, rows.schema, self.folders(table) + ([folder] if written.count else []))
+        if highest is not None:
+            self._manifest["tables"][table]["highest_id"] = written.metrics["highest_id"]
         log.info("%s: %d rows appended", table, written.count)
         return written
 
@@ -162,11 +179,14 @@ class Draft(Tables):
             partition_by: Columns to lay the files out by; the same in all writes of a table.
         """
         counts = {table: F.count_if(F.col("destination") == table) for table in tables}
+        layout = ["destination", *partition_by]
+        routed = rows.withColumn("destination", destination)
+        if partition_by:
+            # Otherwise every task would write a sliver of every partition. Adaptive execution
+            # splits the large partitions among tasks and merges the small ones.
+            routed = routed.hint("rebalance", *layout)
         folder, written = self._write(
-            next(iter(tables)),
-            rows.withColumn("destination", destination),
-            {**counts, **(metrics or {})},
-            ["destination", *partition_by],
+            next(iter(tables)), routed, {**counts, **(metrics or {})}, layout
         )
         for table, schema in tables.items():
             kept = self.folders(table) if table in append_to else []
@@ -178,10 +198,9 @@ class Draft(Tables):
     def compact(self, table: str) -> Written:
         """Rewrite a table that many appends have scattered into evenly sized files."""
         rows, partition_by = self.read(table), self._manifest["tables"][table]["partition_by"]
-        balanced = rows.hint("rebalance", *partition_by)
         if not partition_by:
-            return self.replace(table, balanced)
-        return self.route(balanced, F.lit(table), {table: rows.schema}, partition_by=partition_by)
+            return self.replace(table, rows.hint("rebalance"))
+        return self.route(rows, F.lit(table), {table: rows.schema}, partition_by=partition_by)
 
     def finish_batch(self, stream: str, batch: int) -> None:
         """Note that this update holds the stream's batch, so that a replay can be told apart."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldgrant.operators.components import connected_components
 from fieldgrant.operators.dedupe import first_known, first_rows, flag_repeats, last_known
-from fieldgrant.operators.joins import lookup, narrowed, salted_join
+from fieldgrant.operators.joins import lookup, lookup_all, narrowed
 from fieldgrant.operators.keys import assign_ids
 from fieldgrant.operators.merge import Policy, upsert
 from fieldgrant.operators.ordering import exact_percentiles, number_in_order, top_rows
@@ -32,17 +32,25 @@ def lopsided(spark: SparkSession, size: int = 12_000) -> DataFrame:
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salted_join_returns_what_a_plain_join_does(shuffling_spark, how):
+def test_a_salted_lookup_returns_what_a_plain_join_does(shuffling_spark, how):
     rows = lopsided(shuffling_spark, 900)
     table = frame(shuffling_spark, key=[7, 7, 1, 4, None, -1], value=list("abcdef"))
-    assert rows_of(salted_join(rows, table, "key", how, "id")) == rows_of(
+    assert rows_of(lookup(rows, table, "key", how)) == rows_of(
         rows.join(table, "key", how)
     )
 
 
-def test_salted_join_refuses_joins_that_would_repeat_table_rows(spark):
+def test_several_lookups_are_each_salted_by_their_own_key(shuffling_spark):
+    rows = lopsided(shuffling_spark, 900).withColumn("parity", F.col("id") % 2)
+    names = frame(shuffling_spark, key=[7, 1], name=["hot", "cold"])
+    kinds = frame(shuffling_spark, parity=[0], kind=["even"])
+    plain = rows.join(names, "key", "left").join(kinds, "parity", "left")
+    assert rows_of(lookup_all(rows, [(names, "key"), (kinds, "parity")])) == rows_of(plain)
+
+
+def test_lookup_refuses_joins_that_would_repeat_table_rows(spark):
     with pytest.raises(ValueError, match="full"):
-        salted_join(spark.range(1), spark.range(1), "id", "full", "id")
+        lookup(spark.range(1), spark.range(1), "id", "full")
 
 
 def test_lookup_spreads_hot_and_null_keys_over_all_partitions(spark):
@@ -85,8 +93,8 @@ def test_repeats_are_flagged_but_null_keys_are_not(spark):
 
 
 def test_assigned_ids_are_unique_new_and_independent_of_partitioning(spark):
-    rows, stored = spark.range(100_000).toDF("key"), frame(spark, id=[-5, 1_000])
-    one, other = (assign_ids(rows.repartition(n), "id", "key", stored) for n in (2, 7))
+    rows = spark.range(100_000).toDF("key")
+    one, other = (assign_ids(rows.repartition(n), "id", "key", after=1_000) for n in (2, 7))
     distinct, lowest = one.agg(F.count_distinct("id"), F.min("id")).first()
     assert distinct == 100_000 and lowest > 1_000
     assert one.exceptAll(other).isEmpty()
@@ -94,7 +102,7 @@ def test_assigned_ids_are_unique_new_and_independent_of_partitioning(spark):
 
 def test_rows_that_have_an_id_keep_it(spark):
     rows = frame(spark, key=list("abc"), id=[9, None, -1])
-    (_, a), (_, b), (_, c) = rows_of(assign_ids(rows, "id", "key", rows))
+    (_, a), (_, b), (_, c) = rows_of(assign_ids(rows, "id", "key", after=9))
     assert (a, c) == (9, -1) and b > 9
 
 

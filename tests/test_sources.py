@@ -102,6 +102,19 @@ def test_readers_keep_their_version_and_a_stale_writer_is_refused(spark, warehou
     assert (before.count(), Warehouse(spark, warehouse_dir).read("numbers").count()) == (1, 2)
 
 
+def test_the_highest_id_follows_appends_and_replacements(spark, warehouse_dir):
+    with Warehouse(spark, warehouse_dir).update() as draft:
+        assert draft.highest_id("numbers") == 0
+        draft.append("numbers", spark.range(-9, -3))
+        assert draft.highest_id("numbers") == 0
+        for end in (8, 5, 0):
+            draft.append("numbers", spark.range(end))
+    with Warehouse(spark, warehouse_dir).update() as draft:
+        assert draft.highest_id("numbers") == 7
+        draft.replace("numbers", spark.range(20))
+        assert draft.highest_id("numbers") == 19
+
+
 def test_routing_splits_and_counts_in_one_write(spark, warehouse_dir):
     rows = spark.range(6).withColumn("half", (F.col("id") / 3).cast("int"))
     destination = F.when(F.col("id") % 2 == 0, "even").when(F.col("id") < 5, "odd")

@@ -61,11 +61,10 @@ def test_skipped_grants_wait_with_their_reason_until_they_resolve(spark, make_da
     assert reasons == [(2, "unknown_crop"), (3, "no_date"), (4, "no_person"), (5, "no_place")]
 
     extended = make_data(**tables, catalogo_cultivos=[{"codigo": "ARROZ"}, {"codigo": "YUCA"}])
-    second, third = (facts.load_fertilizer_facts(warehouse, extended) for _ in range(2))
-    assert (second.pending, third.pending) == (4, 3)
-    assert {table for table, count in third.written.items() if count} == {
-        "fact_rejects_fertilizantes"
-    }
+    assert facts.load_fertilizer_facts(warehouse, extended).pending == 4
+    after_second = contents(spark, warehouse_dir)
+    assert facts.load_fertilizer_facts(warehouse, extended).pending == 3
+    assert contents(spark, warehouse_dir) == after_second
     assert rows_of(warehouse.read(facts.FACTS), "beneficio_id", "load_run") == [(1, 1), (2, 2)]
 
 

@@ -78,8 +78,9 @@ def test_the_upsert_load_resumes_and_accounts_for_every_row_once(
     assert is_key(grants, "id") and is_key(read("beneficiario"), "id")
     assert orphans(inserted, "beneficio_id", grants) == 0
     assert orphans(inserted, "beneficiario_id", read("beneficiario")) == 0
-    assert orphans(ledger.dropna(subset="place_key"), "place_key", read("ubicacion"), "place_key") == 0
-    assert orphans(ledger.dropna(subset="asociacion"), "asociacion", read("organizacion"), "nombre") == 0
+    placed, affiliated = ledger.dropna(subset="place_key"), ledger.dropna(subset="asociacion")
+    assert orphans(placed, "place_key", read("ubicacion"), "place_key") == 0
+    assert orphans(affiliated, "asociacion", read("organizacion"), "nombre") == 0
 
 
 @pytest.mark.parametrize(
