@@ -29,8 +29,9 @@ def lookup(
 ) -> DataFrame:
     """`rows.join(table, on, how)`, without letting a frequent key in `rows` overload one task.
 
-    If either side is under the session's broadcast threshold, skew cannot hurt and the join is left
-    to Spark. Otherwise the frequent keys are found, and only those are salted.
+    A table under the session's broadcast threshold is left to Spark, which broadcasts it. A larger
+    one is `narrowed` if the rows are few. If both sides are large, the frequent keys are found, and
+    only those are salted.
 
     Args:
         rows: The large side, whose keys may be skewed.
@@ -51,8 +52,12 @@ def lookup_all(
     """Several lookups on columns of `rows`, whose frequent keys are all found in a single pass."""
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted on its left side")
-    shuffled = [tuple(as_list(on)) for table, on in tables if not fits_broadcast(table)]
-    shares = frequent_keys(rows, shuffled) if shuffled and not fits_broadcast(rows) else {}
+    large = [tuple(as_list(on)) for table, on in tables if not fits_broadcast(table)]
+    shares = {}
+    if large and fits_broadcast(rows):
+        tables = [(narrowed(table, rows, on), on) for table, on in tables]
+    elif large:
+        shares = frequent_keys(rows, large)
     for table, on in tables:
         keys = as_list(on)
         rows = _salted_join(rows, table, keys, how, spread_by, shares.get(tuple(keys), {}))

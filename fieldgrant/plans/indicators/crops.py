@@ -57,9 +57,8 @@ def crop_program_subsidies(
         f"{by}_position": F.dense_rank().over(Window.orderBy(F.desc(f"{by}_area"), by))
         for by in ranked
     }
-    cells = _crop_program_totals(spark, data_dir).join(
-        read_budgets(spark, data_dir), "crop", "left"
-    )
+    budgets = read_budgets(spark, data_dir)
+    cells = _crop_program_totals(spark, data_dir).join(budgets, "crop", "left")
     table = cells.withColumns(areas).select(
         *("crop", "program", "grants"),
         F.col("hectares").cast(TOTAL),

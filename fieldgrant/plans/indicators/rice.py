@@ -82,9 +82,8 @@ def _savings(spark: SparkSession, data_dir: str, markups: Mapping[str, float]) -
 
 def _as_series(savings: DataFrame) -> DataFrame:
     values = [F.col(name).cast("double").alias(name) for name in CHART_SERIES]
-    return savings.unpivot("program", values, "series", "value").select(
-        "series", "program", "value"
-    )
+    series = savings.unpivot("program", values, "series", "value")
+    return series.select("series", "program", "value")
 
 
 def rice_program_savings(

@@ -59,8 +59,12 @@ def add_addresses(draft: Draft, addresses: DataFrame) -> Written:
 
 def add_recipients(draft: Draft, recipients: DataFrame, addresses: DataFrame) -> Written:
     """Append the new ones among resolved recipients, each living at their first `address`."""
-    homes = addresses.select("address", F.col("id").alias("direccion_id"))
-    return draft.append("beneficiario", lookup(unknown(recipients), homes, "address"))
+    return draft.append("beneficiario", with_address_id(unknown(recipients), addresses))
+
+
+def with_address_id(rows: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Add the `direccion_id` that each row's `address` has among resolved addresses."""
+    return lookup(rows, addresses.select("address", F.col("id").alias("direccion_id")), "address")
 
 
 def with_recipient_id(rows: DataFrame, recipients: DataFrame, spread_by: str = "id") -> DataFrame:
@@ -112,14 +116,14 @@ def recipient_register_merge(
     """Add the unknown people of all four programs' pending rows to the recipient register.
 
     The first write wins: stored recipients stay as they are, and a new one takes all values from
-    their first delivery. Returns one row per cedula, with the table and row that it came from.
+    their first delivery. Addresses are left to the program loads, so people who are registered here
+    have none. Returns one row per cedula, with the table and row that it came from.
     """
     with Warehouse(spark, warehouse_dir).update() as draft:
         draft.adopt(data_dir, "beneficiario")
         stored = draft.read("beneficiario")
-        newcomers = unknown(
-            resolve_recipients(draft, _pending_deliveries(spark, data_dir), "source")
-        )
+        deliveries = _pending_deliveries(spark, data_dir)
+        newcomers = unknown(resolve_recipients(draft, deliveries, "source"))
         draft.append("beneficiario", newcomers)
 
     origin = {"source": F.lit("beneficiario"), "source_id": F.col("id")}

@@ -59,9 +59,8 @@ def fit(grants: DataFrame, cantons: DataFrame) -> DataFrame:
     area = F.struct("canton", "program").alias("area")
     histories = materialize(counts.join(cantons, "beneficiario_id", "left").select("*", area))
 
-    per_area = histories.dropna(subset="crop").groupBy("area", "crop").agg(
-        F.sum("grants").alias("n")
-    )
+    labelled = histories.dropna(subset="crop")
+    per_area = labelled.groupBy("area", "crop").agg(F.sum("grants").alias("n"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("area"))
     shares = materialize(per_area.withColumn("share", share))
     usual = shares.groupBy("area").agg(

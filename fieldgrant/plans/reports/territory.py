@@ -35,13 +35,12 @@ def province_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each program down by province, and rank provinces by the people they reach."""
     cantons = read_cantons(spark, data_dir)
     residents = store.with_geography(_residents(spark, data_dir), cantons, "beneficiario_id")
-    subtotals = recipient_subtotals(store.read_grants(spark, data_dir)).join(
-        residents, "beneficiario_id"
-    )
+    subtotals = recipient_subtotals(store.read_grants(spark, data_dir))
     # Counting each person under their first program only makes the counts add up per province.
     is_first = F.col("program") == F.min("program").over(Window.partitionBy("beneficiario_id"))
     totals = (
-        subtotals.withColumn("is_first", is_first)
+        subtotals.join(residents, "beneficiario_id")
+        .withColumn("is_first", is_first)
         .groupBy("program", "provincia")
         .agg(*subtotal_measures(), F.count_if("is_first").alias("people"))
         .withColumn("people", F.sum("people").over(Window.partitionBy("provincia")))

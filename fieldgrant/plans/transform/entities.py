@@ -16,7 +16,6 @@ from fieldgrant.plans.transform.enrichment import with_crop_attributes
 from fieldgrant.programs import FERTILIZER, SEEDS
 from fieldgrant.sources.lookups import CROP_ATTRIBUTES
 from fieldgrant.sources.tables import read_table
-from fieldgrant.workspace import materialize
 
 PERSON_TEXTS = ("cedula", "nombres_apellidos", "telefono", "genero")
 
@@ -104,10 +103,9 @@ def person_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     Each has the values of their first row. `persona_id` numbers them in order of appearance.
     """
     seeds = tidy_columns(read_table(spark, data_dir, SEEDS.staging_table), *PERSON_TEXTS)
-    keyed = seeds.where(is_named()).withColumn(
-        "person_key", F.coalesce("cedula", "nombres_apellidos")
-    )
-    persons = number_in_order(materialize(seed_persons(keyed)), "first_id", "persona_id")
+    person_key = F.coalesce("cedula", "nombres_apellidos")
+    keyed = seeds.where(is_named()).withColumn("person_key", person_key)
+    persons = number_in_order(seed_persons(keyed), "first_id", "persona_id")
     return persons.select(
         *("person_key", "persona_id", "first_id"),
         *PERSON_TEXTS,

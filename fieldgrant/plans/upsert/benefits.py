@@ -12,7 +12,13 @@ from fieldgrant.operators.joins import absent_from, lookup, narrowed
 from fieldgrant.operators.merge import INSERTED
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.plans.operational import registers
-from fieldgrant.plans.operational.loader import GRANT_SOURCE_COLUMNS, grant_rows, with_grant_ids
+from fieldgrant.plans.operational.intake import address_of
+from fieldgrant.plans.operational.loader import (
+    GRANT_SOURCE_COLUMNS,
+    OPERATIONAL_TABLES,
+    grant_rows,
+    with_grant_ids,
+)
 from fieldgrant.plans.transform.entities import identity, place_key
 from fieldgrant.plans.upsert.batches import tidy_batch
 from fieldgrant.plans.upsert.entities import upsert_organizations, upsert_persons, upsert_places
@@ -29,7 +35,7 @@ NO_PERSON = "no_person"
 OUTCOMES = (NO_PERSON, "no_date", "exists", "repeat", INSERTED)
 
 # Who takes part in which program, and what became of each delivery.
-ENROLMENTS = "beneficiario_programa"
+ENROLLMENTS = "beneficiario_programa"
 UPSERT_LEDGER = "upsert_ledger"
 
 
@@ -59,9 +65,7 @@ def judge_seed_benefits(rows: DataFrame, grants: DataFrame) -> DataFrame:
         "repeat": F.col("id") > F.col("first_id"),
     }
     judged = lookup(rows, verdicts.where(F.isnotnull("first_id")), day)
-    return judged.withColumn("outcome", first_label(obstacles, INSERTED)).drop(
-        "first_id", "is_stored"
-    )
+    return judged.select(*rows.columns, first_label(obstacles, INSERTED).alias("outcome"))
 
 
 def _numbered(draft: Draft, judged: DataFrame) -> DataFrame:
@@ -88,9 +92,8 @@ def benefit_insert_if_absent(
     with Warehouse(spark, warehouse_dir).update() as draft:
         draft.adopt(data_dir, "beneficiario", "beneficio")
         holders = narrowed(draft.read("beneficiario"), rows, "cedula").groupBy("cedula")
-        resolved = materialize(
-            lookup(rows, holders.agg(F.min("id").alias("beneficiario_id")), "cedula")
-        )
+        oldest = holders.agg(F.min("id").alias("beneficiario_id"))
+        resolved = materialize(lookup(rows, oldest, "cedula"))
         numbered = _numbered(draft, judge_seed_benefits(resolved, draft.read("beneficio")))
         kept = numbered.select("id", "outcome", *GRANT_SOURCE_COLUMNS)
         outcomes = draft.replace("seed_insert_outcomes", kept, counts)
@@ -121,16 +124,15 @@ def entity_upsert_load(
         if warehouse.has(UPSERT_LEDGER):
             batch = absent_from(batch, warehouse.read(UPSERT_LEDGER), ["source", "id"])
         with warehouse.update() as draft:
-            draft.adopt(data_dir, "beneficio", "beneficiario", "beneficiario_asociacion")
+            draft.adopt(data_dir, *OPERATIONAL_TABLES)
             addresses = read_tidied_addresses(spark, data_dir)
             touched = _upsert_batch(draft, tidy_batch(batch), program, addresses)
         actions += [
             rows.select(*named(program=F.lit(program.tag), entity=F.lit(entity)), "action")
             for entity, rows in touched.items()
         ]
-    return union_all(actions).groupBy("program", "entity", "action").agg(
-        F.count("*").alias("row_count")
-    )
+    tallies = union_all(actions).groupBy("program", "entity", "action")
+    return tallies.agg(F.count("*").alias("row_count"))
 
 
 def _upsert_batch(
@@ -141,7 +143,7 @@ def _upsert_batch(
         draft.spark,
         partial(upsert_organizations, draft, batch, draft.read("beneficiario_asociacion")),
         partial(upsert_places, draft, batch, program, addresses),
-        partial(upsert_persons, draft, batch),
+        partial(_upsert_residents, draft, batch),
     )
     links = {"person": identity("nombres_completos"), "place_key": place_key("recinto")}
     resolved = lookup(batch.withColumns(links), person_ids, "person")
@@ -155,7 +157,7 @@ def _upsert_batch(
     ledger = numbered.select(
         "source", "id", "outcome", "beneficio_id", "beneficiario_id", "place_key", "asociacion"
     )
-    enrolments, memberships, *_ = run_together(
+    enrollments, memberships, *_ = run_together(
         draft.spark,
         partial(_enroll, draft, numbered),
         partial(registers.add_memberships, draft, numbered),
@@ -166,16 +168,29 @@ def _upsert_batch(
         "organizations": organizations.rows,
         "places": places.rows,
         "persons": persons.rows,
-        "recipients": enrolments.rows.withColumn("action", F.lit(INSERTED)),
+        "recipients": enrollments.rows.withColumn("action", F.lit(INSERTED)),
         "memberships": memberships.rows.withColumn("action", F.lit(INSERTED)),
         "benefits": ledger.withColumnRenamed("outcome", "action"),
     }
 
 
+def _upsert_residents(draft: Draft, batch: DataFrame) -> tuple[Written, DataFrame]:
+    """Upsert the batch's persons, giving those who have no address that of their delivery."""
+    located = batch.withColumn("address", address_of("recinto", "coord_x", "coord_y"))
+    addresses = registers.resolve_addresses(draft, located.where(F.isnotnull("canton")))
+    housed = registers.with_address_id(located, addresses)
+    upserted, _ = run_together(
+        draft.spark,
+        partial(upsert_persons, draft, housed, "direccion_id"),
+        partial(registers.add_addresses, draft, addresses),
+    )
+    return upserted
+
+
 def _enroll(draft: Draft, rows: DataFrame) -> Written:
     """Append one row per person and program, unless there is one, from their first delivery."""
     key = ["beneficiario_id", "program"]
     members = rows.where(F.isnotnull("beneficiario_id"))
     firsts = first_rows(members.select(*key, "id", "asociacion", "place_key"), key).drop("id")
-    known = draft.read_or_empty(ENROLMENTS, firsts).select(*key)
-    return draft.append(ENROLMENTS, absent_from(firsts, known, key))
+    known = draft.read_or_empty(ENROLLMENTS, firsts).select(*key)
+    return draft.append(ENROLLMENTS, absent_from(firsts, known, key))

@@ -30,11 +30,12 @@ PLACES = "ubicacion"
 COORDINATE_POLICIES: Mapping[Program, Policy] = {SEEDS: Policy.OVERWRITE, FERTILIZER: Policy.FILL}
 
 
-def upsert_persons(draft: Draft, batch: DataFrame) -> tuple[Written, DataFrame]:
+def upsert_persons(draft: Draft, batch: DataFrame, *gap_fillers: str) -> tuple[Written, DataFrame]:
     """Merge the batch's named persons into `beneficiario`; null never overwrites a value.
 
     A person matches by national id, else by name, against the register as it was before. If
-    several match one recipient, each field takes the latest value that any of them has.
+    several match one recipient, each field takes the latest value that any of them has. The batch
+    columns named in `gap_fillers` are only used where the register has no value.
 
     Returns:
         The merged register with `action` and the batch's `staging_id`, and the `beneficiario_id`
@@ -42,17 +43,18 @@ def upsert_persons(draft: Draft, batch: DataFrame) -> tuple[Written, DataFrame]:
     """
     stored = draft.read("beneficiario")
     people = batch.where(is_named("nombres_completos")).select(
-        identity("nombres_completos").alias("person"), "id", *PERSON_FIELDS
+        identity("nombres_completos").alias("person"), "id", *PERSON_FIELDS, *gap_fillers
     )
     matched = match_persons(first_rows(people, "person"), tidy_columns(stored, "nombres_completos"))
     highest = draft.highest_id("beneficiario")
     resolved = materialize(assign_ids(matched, "beneficiario_id", "id", highest))
 
+    policies = dict.fromkeys(PERSON_FIELDS, Policy.UPDATE) | dict.fromkeys(gap_fillers, Policy.FILL)
     changes = resolved.groupBy(F.col("beneficiario_id").alias("id")).agg(
-        *(last_known(field).alias(field) for field in PERSON_FIELDS),
+        *(last_known(field).alias(field) for field in policies),
         F.max("id").alias("staging_id"),
     )
-    merged = upsert(stored, changes, "id", dict.fromkeys(PERSON_FIELDS, Policy.UPDATE))
+    merged = upsert(stored, changes, "id", policies)
     written = draft.replace("beneficiario", merged, action_counts(), ["action", "staging_id"])
     log.info("persons: %s", written.metrics)
     return written, resolved.select("person", "beneficiario_id")

@@ -87,6 +87,11 @@ class Feed:
         """The table that holds the feed's malformed and rejected records."""
         return f"quarantine_{self.name.lower()}"
 
+    @property
+    def slots(self) -> dict[str, int]:
+        """Each column's place among the cells that are picked from a record."""
+        return {column: slot for slot, column in enumerate(self.headers)}
+
     @property
     def columns(self) -> list[str]:
         """The staging columns that the feed fills."""
@@ -300,59 +305,60 @@ FEEDS = (*SHEETS, SEED_EXPORT, FERTILIZER_EXPORT)
 
 
 def parse_feed(records: DataFrame, feed: Feed) -> DataFrame:
-    """Type and judge the feed's records, without a shuffle.
+    """Type and judge the feed's records, each by itself.
 
     Returns:
         One row per record: `id`, the feed's typed columns, `feed`, `file_name`, `received_at`,
         `outcome`, and for a malformed or rejected record its `reject_reason` and `line`. The
         reason is "malformed" or the name of the first column that failed.
     """
-    schema = StructType.fromDDL(feed.schema)
-    slots = {column: slot for slot, column in enumerate(feed.headers)}
     own = records.where(F.col("feed") == feed.name)
     split = with_cells(own, positions_of(list(feed.headers.values())))
-    texts = split.withColumn("texts", F.transform(wanted_cells(), feed.read_cell)).selectExpr(
-        "*", *(f"get(texts, {slot}) AS {column}" for column, slot in slots.items())
-    )
+    texts = split.withColumn("texts", F.transform(wanted_cells(), feed.read_cell))
+    judged = _with_typed_columns(texts, feed).withColumn("finding", _finding(feed))
 
-    def typed(column: str) -> Column:
-        value = _converted(feed, column, schema[column].dataType)
-        if column not in feed.defaults:
-            return value
-        is_absent = F.get("layout", slots[column]) < 0
-        return F.when(is_absent, feed.defaults[column]).otherwise(value)
-
-    conversions = {name: typed(name) for name in slots if schema[name].dataType != StringType()}
-    failures = {
-        **{
-            name: F.isnull(name) & F.get("texts", slots[name]).isNotNull()
-            for name in feed.must_parse
-        },
-        **{name: F.isnull(name) for name in feed.required},
-    }
-    is_blank = F.lit(False) if feed.keeps_blank_records else is_blank_record(F.col("line"))
     finding = F.col("finding")
     is_quarantined = finding != BLANK
     outcome = F.when(finding.isin(MALFORMED, BLANK), finding).when(is_quarantined, REJECTED)
-    return (
-        texts.withColumns(conversions)
-        .withColumn(
-            "finding", first_label({MALFORMED: ~F.col("well_formed"), BLANK: is_blank, **failures})
-        )
-        .select(
-            F.col("record_id").alias("id"),
-            *slots,
-            *(F.expr(formula).alias(column) for column, formula in feed.derived.items()),
-            "feed",
-            "file_name",
-            "received_at",
-            outcome.otherwise(STAGED).alias("outcome"),
-            F.when(is_quarantined, finding).alias("reject_reason"),
-            F.when(is_quarantined, F.col("line")).alias("line"),
-        )
+    return judged.select(
+        F.col("record_id").alias("id"),
+        *feed.headers,
+        *(F.expr(formula).alias(column) for column, formula in feed.derived.items()),
+        "feed",
+        "file_name",
+        "received_at",
+        outcome.otherwise(STAGED).alias("outcome"),
+        F.when(is_quarantined, finding).alias("reject_reason"),
+        F.when(is_quarantined, F.col("line")).alias("line"),
     )
 
 
+def _with_typed_columns(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Add the feed's columns, from the array `texts` that holds their cells."""
+    picks = (f"get(texts, {slot}) AS {column}" for column, slot in feed.slots.items())
+    typed = {
+        column.name: _converted(feed, column.name, column.dataType)
+        for column in StructType.fromDDL(feed.schema)
+        if column.name in feed.headers and column.dataType != StringType()
+    }
+    for column, default in feed.defaults.items():
+        is_absent = F.get("layout", feed.slots[column]) < 0
+        typed[column] = F.when(is_absent, default).otherwise(typed.get(column, F.col(column)))
+    return rows.selectExpr("*", *picks).withColumns(typed)
+
+
+def _finding(feed: Feed) -> Column:
+    """Why a typed record is not staged: malformed, blank, or the column at fault; else null."""
+    findings = {MALFORMED: ~F.col("well_formed")}
+    if not feed.keeps_blank_records:
+        findings[BLANK] = is_blank_record(F.col("line"))
+    for column in feed.must_parse:
+        findings[column] = F.isnull(column) & F.get("texts", feed.slots[column]).isNotNull()
+    for column in feed.required:
+        findings[column] = F.isnull(column)
+    return first_label(findings)
+
+
 def _converted(feed: Feed, column: str, data_type: DataType) -> Column:
     text = F.translate(column, ",", ".") if column in feed.decimal_comma else F.col(column)
     match data_type:

@@ -55,7 +55,7 @@ def read_feed_files(
         F.lit(feed).alias("feed"),
         "file_name",
         "received_at",
-        F.ltrim("header", F.lit(BYTE_ORDER_MARK)).alias("header"),
+        F.regexp_replace("header", f"^{BYTE_ORDER_MARK}", "").alias("header"),
         "line",
     )
 

@@ -114,7 +114,9 @@ DATE_CELLS = [
         "2024-02-13T08",
     ),
 ]
-LINE_DAMAGE = [',"open', ",extra", 'in"side', '\n', ',"closed"late']
+LINE_DAMAGE = [',"open', ",extra", 'in"side', "\n", ',"closed"late']
+
+BUDGET_SIZES = [("ARROZ", 25), ("MAIZ", 25), ("PAPAYA", 0)]
 
 # Sparse, negative and huge ids, so that nothing can rely on their being 1, 2, 3.
 IDS = [*range(-40, 200), *range(2**22 - 20, 2**22 + 20), *range(2**50, 2**50 + 400, 5)]
@@ -181,9 +183,7 @@ def write_awkward_data(folder: Path, seed: int) -> str:
         ],
         matriz_costos=[
             _budget(chance, crop, items)
-            for crop, items in chance.sample(
-                [("ARROZ", 25), ("MAIZ", 25), ("PAPAYA", 0)], 3 - seed % 2
-            )
+            for crop, items in chance.sample(BUDGET_SIZES, 3 - seed % 2)
         ],
     )
 

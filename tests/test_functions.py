@@ -78,9 +78,8 @@ def test_rounded_ratio_is_exact_where_two_roundings_would_not_be(spark):
     )
     for part, whole, got in given.select("*", numbers.rounded_ratio(given.a, given.b)).collect():
         with localcontext(prec=60):
-            assert got == (
-                (part / whole).quantize(Decimal("0.01"), ROUND_HALF_UP) if whole else None
-            )
+            exact = (part / whole).quantize(Decimal("0.01"), ROUND_HALF_UP) if whole else None
+        assert got == exact
 
 
 def test_ratio_sort_key_orders_ratios_that_doubles_confuse(spark):

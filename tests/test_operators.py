@@ -35,9 +35,7 @@ def lopsided(spark: SparkSession, size: int = 12_000) -> DataFrame:
 def test_a_salted_lookup_returns_what_a_plain_join_does(shuffling_spark, how):
     rows = lopsided(shuffling_spark, 900)
     table = frame(shuffling_spark, key=[7, 7, 1, 4, None, -1], value=list("abcdef"))
-    assert rows_of(lookup(rows, table, "key", how)) == rows_of(
-        rows.join(table, "key", how)
-    )
+    assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
 def test_several_lookups_are_each_salted_by_their_own_key(shuffling_spark):
@@ -68,6 +66,8 @@ def test_a_large_table_is_narrowed_to_a_small_batch_only(spark):
     assert fits_broadcast(batch) and not fits_broadcast(table)
     assert rows_of(narrowed(table, batch, "id")) == [(3,)]
     assert narrowed(table, table, "id") is table
+    found = lookup(batch, table.withColumn("found", F.lit(True)), "id")
+    assert rows_of(found) == [(-1, None), (3, True), (3, True)]
 
 
 def test_only_a_modest_table_is_dealt_out_to_all_cores(spark):

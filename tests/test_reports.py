@@ -97,9 +97,8 @@ def test_estimated_percentiles_are_real_amounts_of_nearly_the_right_rank(spark,
     for amount, program, crop in rows_of(priced, "monto", "program", "tipo_cultivo"):
         groups[program, crop or "NO_ESPECIFICADO"].append(amount)
     previous = {}
-    for program, crop, percent, n, amount in rows_of(
-        reports.approx_amount_percentiles(spark, sample_data)
-    ):
+    estimates = reports.approx_amount_percentiles(spark, sample_data)
+    for program, crop, percent, n, amount in rows_of(estimates):
         amounts = groups[program, crop]
         assert amount in amounts and amount >= previous.get((program, crop), amount)
         assert bisect_left(amounts, amount) <= (percent / 100 + 0.005) * n + 1

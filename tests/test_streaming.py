@@ -94,9 +94,8 @@ def deliver(spark, make_data, tmp_path: Path):
 
 
 def test_the_lowest_id_wins_even_if_it_arrives_last(spark, empty_data, warehouse_dir, deliver):
-    warehouse, recipients = Warehouse(spark, warehouse_dir), read_table(
-        spark, empty_data, "beneficiario"
-    )
+    warehouse = Warehouse(spark, warehouse_dir)
+    recipients = read_table(spark, empty_data, "beneficiario")
     arrivals = [{"id": 5, "cedula": "A", "telefono": "555"}, {"id": 2, "cedula": " A "}]
     for row, expected in zip(arrivals, [(5, "555", 1), (2, None, 2)], strict=True):
         stream = deliver("stg_semilla", row)

@@ -60,6 +60,20 @@ def test_the_upsert_load_on_a_case_worked_by_hand(spark, make_data, warehouse_di
     assert rows_of(read("beneficio"), "monto") == [(7,), (7,), (10,), (30,)]
 
 
+def test_persons_without_an_address_get_that_of_their_delivery(spark, make_data, warehouse_dir):
+    rows = [{"cedula": name, "nombres_apellidos": name, "canton": "nobol"} for name in "ABC"]
+    data = make_data(
+        direccion=[{"canton": "DAULE"}],
+        beneficiario=[{"cedula": "A", "direccion_id": 1}, {"cedula": "B"}],
+        stg_semilla=rows,
+    )
+    upsert.entity_upsert_load(spark, data, warehouse_dir)
+    read = Warehouse(spark, warehouse_dir).read
+    addresses = read("direccion").withColumnRenamed("id", "direccion_id")
+    housed = read("beneficiario").join(addresses, "direccion_id")
+    assert rows_of(housed, "cedula", "canton") == [("A", "DAULE"), ("B", "NOBOL"), ("C", "NOBOL")]
+
+
 def test_the_upsert_load_resumes_and_accounts_for_every_row_once(
     shuffling_spark, awkward_data, warehouse_dir, stopped_at
 ):
