@@ -6,55 +6,51 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
-
 from fieldgrant.catalog import FAMILIES, JOBS, Job
 from fieldgrant.session import build_session
 from fieldgrant.sources.feeds import FEEDS
-from fieldgrant.sources.files import receive_files
+from fieldgrant.sources.files import read_catalogue_files, receive_files
 from fieldgrant.sources.tables import link_tables
 from fieldgrant.sources.warehouse import Warehouse
 
 
+class UsageError(Exception):
+    """The command line asks for something that makes no sense."""
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Under spark-submit, the cluster settings come from there."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fieldgrant").setLevel(logging.INFO)
-    if arguments.command == "list":
-        _list_jobs()
-    elif arguments.command == "receive":
-        warehouse = Warehouse(build_session(), arguments.warehouse)
-        receive_files(warehouse, arguments.path, arguments.feed, "\r\n" if arguments.crlf else None)
-    elif arguments.command == "compact":
-        with Warehouse(build_session(), arguments.warehouse).update() as draft:
-            for table in arguments.tables:
-                draft.compact(table)
-    else:
-        if not (arguments.data or arguments.warehouse):
-            parser.error("give --data, --warehouse or both")
-        try:
-            options = _job_options(arguments.jobs, arguments.set)
-        except ValueError as mistake:
-            parser.error(str(mistake))
-        _run_jobs(build_session(), arguments, options)
+    try:
+        arguments.action(arguments)
+    except UsageError as mistake:
+        parser.error(str(mistake))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fieldgrant", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show all jobs")
+    commands.add_parser("list", help="show all jobs").set_defaults(action=_list_jobs)
 
     receive = commands.add_parser("receive", help="take in comma-separated files as feed records")
     receive.add_argument("feed", choices=[feed.name for feed in FEEDS])
     receive.add_argument("path", help="a file, a folder or a glob")
     receive.add_argument("--warehouse", required=True)
     receive.add_argument("--crlf", action="store_true", help="only CR LF ends a record")
+    receive.set_defaults(action=_receive)
+
+    catalogue = commands.add_parser("catalogue", help="replace the crop catalogue from JSON files")
+    catalogue.add_argument("paths", nargs="+", metavar="path", help="later files only fill gaps")
+    catalogue.add_argument("--warehouse", required=True)
+    catalogue.set_defaults(action=_replace_catalogue)
 
     compact = commands.add_parser("compact", help="rewrite tables that many appends have scattered")
     compact.add_argument("tables", nargs="+", metavar="table")
     compact.add_argument("--warehouse", required=True)
+    compact.set_defaults(action=_compact)
 
     run = commands.add_parser("run", help="run jobs in the given order")
     run.add_argument("jobs", nargs="+", choices=list(JOBS), metavar="job")
@@ -63,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="write each result to <output>/<job> instead of showing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="job option")
+    run.set_defaults(action=_run_jobs)
     return parser
 
 
@@ -70,13 +67,50 @@ def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
 
-def _list_jobs() -> None:
+def _list_jobs(_arguments: argparse.Namespace) -> None:
     for family in FAMILIES:
         print(f"\n{_summary(family)}")
         for name in family.__all__:
             print(f"  {name:38}{_summary(JOBS[name])}")
 
 
+def _receive(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    receive_files(warehouse, arguments.path, arguments.feed, "\r\n" if arguments.crlf else None)
+
+
+def _replace_catalogue(arguments: argparse.Namespace) -> None:
+    with Warehouse(build_session(), arguments.warehouse).update() as draft:
+        draft.replace("catalogo_cultivos", read_catalogue_files(draft.spark, arguments.paths))
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    with Warehouse(build_session(), arguments.warehouse).update() as draft:
+        for table in arguments.tables:
+            draft.compact(table)
+
+
+def _run_jobs(arguments: argparse.Namespace) -> None:
+    if not (arguments.data or arguments.warehouse):
+        raise UsageError("give --data, --warehouse or both")
+    try:
+        options = _job_options(arguments.jobs, arguments.set)
+    except ValueError as mistake:
+        raise UsageError(mistake) from mistake
+
+    spark = build_session()
+    if arguments.warehouse and arguments.data:
+        link_tables(Warehouse(spark, arguments.warehouse), arguments.data)
+    for name in arguments.jobs:
+        job = JOBS[name]
+        target = {"warehouse_dir": arguments.warehouse} if "warehouse_dir" in _defaults(job) else {}
+        result = job(spark, arguments.warehouse or arguments.data, **target | options[name])
+        if arguments.output:
+            result.write.format(arguments.format).save(f"{arguments.output}/{name}", header=True)
+        else:
+            result.show(truncate=40)
+
+
 def _job_options(jobs: Sequence[str], settings: Sequence[str]) -> dict[str, dict]:
     """Each job's keyword arguments: the settings that it has a parameter for, in that type."""
     options: dict[str, dict] = {job: {} for job in jobs}
@@ -107,16 +141,3 @@ def _typed_like(default: object, text: str) -> object:
         case str() | None:
             return text
     raise ValueError("options that are tables of values can only be given from Python")
-
-
-def _run_jobs(spark: SparkSession, arguments: argparse.Namespace, options: dict[str, dict]) -> None:
-    if arguments.warehouse and arguments.data:
-        link_tables(Warehouse(spark, arguments.warehouse), arguments.data)
-    for name in arguments.jobs:
-        job = JOBS[name]
-        target = {"warehouse_dir": arguments.warehouse} if "warehouse_dir" in _defaults(job) else {}
-        result = job(spark, arguments.warehouse or arguments.data, **target | options[name])
-        if arguments.output:
-            result.write.format(arguments.format).save(f"{arguments.output}/{name}", header=True)
-        else:
-            result.show(truncate=40)

@@ -3,6 +3,7 @@
 from fieldgrant.plans.indicators.budgets import cost_item_breakdown, crop_cost_summary
 from fieldgrant.plans.indicators.crops import (
     crop_cost_reduction,
+    crop_program_options,
     crop_program_subsidies,
     staple_subsidy_totals,
 )
@@ -23,6 +24,7 @@ from fieldgrant.plans.indicators.rice import (
 )
 from fieldgrant.plans.indicators.scenarios import (
     recipient_scenario_savings,
+    scenario_cost_structure,
     scenario_item_savings,
     subsidy_scenarios,
 )
@@ -34,6 +36,7 @@ __all__ = [
     "top_savers",
     "grower_saving_overview",
     "recipient_saving_detail",
+    "crop_program_options",
     "crop_program_subsidies",
     "crop_cost_reduction",
     "staple_subsidy_totals",
@@ -45,6 +48,7 @@ __all__ = [
     "crop_cost_summary",
     "cost_item_breakdown",
     "subsidy_scenarios",
+    "scenario_cost_structure",
     "scenario_item_savings",
     "recipient_scenario_savings",
 ]

@@ -32,6 +32,11 @@ def _selection(crop: str | None, program: str | None) -> Column:
     return selected
 
 
+def crop_program_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the combinations of staple crop and program that have grants, to offer as filters."""
+    return staple_grants(spark, data_dir).select("crop", "program").distinct()
+
+
 def crop_program_subsidies(
     spark: SparkSession, data_dir: str, crop: str | None = None, program: str | None = None
 ) -> DataFrame:

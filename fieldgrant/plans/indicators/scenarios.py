@@ -100,6 +100,31 @@ def subsidy_scenarios(
     )
 
 
+def scenario_cost_structure(
+    spark: SparkSession, data_dir: str, scenarios: Sequence[Scenario] = SCENARIOS
+) -> DataFrame:
+    """Show how each design changes direct cost, indirect cost and profit per hectare.
+
+    `added_profit` is the gain on the whole area that gets seeds.
+    """
+    costed = costed_scenarios(read_budgets(spark, data_dir), scenarios)
+    direct, indirect = (cost_where("tipo_costo", kind) for kind in ("DIRECTO", "INDIRECTO"))
+    direct_with = direct - F.col("direct_saving")
+    return with_hectares(costed, _seed_grants(spark, data_dir)).select(
+        "crop",
+        "scenario",
+        *named(
+            direct_without=direct.cast("double"),
+            direct_with=direct_with,
+            indirect_without=indirect.cast("double"),
+            indirect_with=direct_with * INDIRECT_RATE,
+            profit_without=F.col("profit_ha").cast("double"),
+            profit_with=F.col("income_ha") - F.col("new_total"),
+            added_profit=on_area(F.col("cost_ha") - F.col("new_total")),
+        ),
+    )
+
+
 def scenario_item_savings(
     spark: SparkSession, data_dir: str, scenarios: Sequence[Scenario] = SCENARIOS
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from fieldgrant.plans.operational.jobs import (
 )
 from fieldgrant.plans.operational.maintenance import (
     program_tag_relabel,
+    repeated_grant_audit,
     stored_coordinate_migration,
     system_integrity_check,
 )
@@ -30,4 +31,5 @@ __all__ = [
     "stored_coordinate_migration",
     "program_tag_relabel",
     "system_integrity_check",
+    "repeated_grant_audit",
 ]

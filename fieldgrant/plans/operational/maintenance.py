@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrant.functions.coordinates import migrated_coordinate
-from fieldgrant.functions.numbers import sum_or_zero
+from fieldgrant.functions.numbers import percent, sum_or_zero, total_or_zero
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.plans.operational.loader import OPERATIONAL_TABLES
 from fieldgrant.programs import PROGRAMS, SEEDS, program_tag
+from fieldgrant.sources.store import read_grants
 from fieldgrant.sources.tables import available_tables, read_table
 from fieldgrant.sources.warehouse import Warehouse
 from fieldgrant.workspace import materialize
@@ -110,3 +111,24 @@ def system_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     for check in report.where(~F.col("passed")).collect():
         log.warning("%s: %d of %d rows", check.check_name, check.violations, check.rows_checked)
     return report
+
+
+def repeated_grant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per program, the grants that were loaded more than once, and the money that they add.
+
+    Reports count every stored grant. Two are taken to be one delivery if they differ in nothing
+    but id, load time and the case of their tag.
+    """
+    grants = read_grants(spark, data_dir).drop("id", "created_at", "tipo_beneficio")
+    deliveries = grants.groupBy(*grants.columns).count()
+    surplus = F.col("count") - 1
+    return deliveries.groupBy("program").agg(
+        *named(
+            grants=F.sum("count"),
+            repeated_deliveries=F.count_if(surplus > 0),
+            surplus_grants=F.sum(surplus),
+            surplus_amount=total_or_zero(surplus * F.col("monto")),
+            surplus_hectares=total_or_zero(surplus * F.col("hectareas_beneficiadas")),
+            surplus_pct=percent(F.sum(surplus), F.sum("count")),
+        )
+    )

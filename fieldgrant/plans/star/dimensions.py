@@ -151,20 +151,27 @@ def age_in(year: int) -> Column:
     return year - F.year("fecha_nacimiento")
 
 
+def person_traits(as_of: date) -> dict[str, Column]:
+    """The attributes that a recipient is analysed by: gender, age, age band and farm size band."""
+    age = age_in(as_of.year)
+    return {
+        "genero": or_default("genero", store.NOT_SPECIFIED),
+        "edad": age,
+        "grupo_etario": vocabulary.age_band(age),
+        "rango_hectarias": vocabulary.farm_band(F.col("hectarias_totales")),
+    }
+
+
 def person_members(spark: SparkSession, data_dir: str, grants: DataFrame, as_of: date) -> DataFrame:
-    """One member per recipient, with age band, farm size band, seed flag and organization."""
+    """One member per recipient, with their traits, seed flag and organization."""
     recipients = store.with_seed_flag(store.read_recipients(spark, data_dir), grants)
-    members = recipients.join(
-        store.read_main_organizations(spark, data_dir), "beneficiario_id", "left"
-    )
-    return members.withColumn("edad", age_in(as_of.year)).select(
-        *named(persona_id=F.col("beneficiario_id"), persona_key=F.col("beneficiario_id")),
-        "cedula",
-        or_default("genero", store.NOT_SPECIFIED).alias("genero"),
-        "edad",
+    organizations = store.read_main_organizations(spark, data_dir)
+    return recipients.join(organizations, "beneficiario_id", "left").select(
         *named(
-            grupo_etario=vocabulary.age_band(F.col("edad")),
-            rango_hectarias=vocabulary.farm_band(F.col("hectarias_totales")),
+            persona_id=F.col("beneficiario_id"),
+            persona_key=F.col("beneficiario_id"),
+            cedula=F.col("cedula"),
+            **person_traits(as_of),
             es_beneficiario_semillas=F.col("got_seeds"),
             organizacion_nombre=F.col("organization"),
         ),

@@ -10,7 +10,7 @@ from fieldgrant.functions.text import or_default
 from fieldgrant.operators.joins import scalar
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.plans.star import facts, vocabulary
-from fieldgrant.plans.star.dimensions import age_in
+from fieldgrant.plans.star.dimensions import age_in, person_traits
 from fieldgrant.programs import REPORTING_DATE, SEEDS, UNSPECIFIED
 from fieldgrant.sources import store
 from fieldgrant.sources.lookups import read_cantons
@@ -21,12 +21,16 @@ PERSON_SUMMARY = "persona_resumen"
 
 
 def person_summary_table(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
 ) -> DataFrame:
     """Rewrite `persona_resumen`, one row per seed recipient, and return it.
 
     Beside canton and province, it sums up the person's dated grants of all programs: how many, in
-    how many years, for how much, the latest, and for which crops.
+    how many years, for how much, the latest, and for which crops. The table also has the person's
+    name, traits, zone and region.
     """
     is_dated = F.isnotnull("fecha_entrega")
     amount = F.when(is_dated, F.col("monto"))
@@ -47,10 +51,14 @@ def person_summary_table(
     housed = store.with_canton(persons, read_table(spark, data_dir, "direccion"))
     located = store.with_geography(housed, read_cantons(spark, data_dir), "beneficiario_id")
     summary = located.join(histories.where("got_seeds"), "beneficiario_id").select(
-        F.col("beneficiario_id").alias("persona_id"), "cedula", "canton", "provincia", *measures
+        F.col("beneficiario_id").alias("persona_id"),
+        *("cedula", "nombres_completos", "canton", "provincia", "zona", "region"),
+        *named(**person_traits(as_of)),
+        *measures,
     )
     with Warehouse(spark, warehouse_dir).update() as draft:
-        return draft.replace(PERSON_SUMMARY, summary).rows
+        written = draft.replace(PERSON_SUMMARY, summary)
+    return written.rows.select("persona_id", "cedula", "canton", "provincia", *measures)
 
 
 def crop_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Taking in comma-separated files as feed records, to be parsed later by the staging jobs."""
+"""Taking in files: comma-separated ones as feed records, and JSON ones as the crop catalogue."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldgrant.functions.text import or_default
+from fieldgrant.operators.dedupe import first_known
 from fieldgrant.operators.joins import lookup, scalar
-from fieldgrant.operators.reshape import named
+from fieldgrant.operators.reshape import named, union_all
+from fieldgrant.sources.lookups import CROP_ATTRIBUTES, CROP_SCHEMA
 from fieldgrant.sources.schemas import SCHEMAS
 from fieldgrant.sources.warehouse import Warehouse, Written
 from fieldgrant.workspace import materialize
@@ -74,3 +78,21 @@ def receive_files(
         return draft.append(
             "feed_records", new.withColumn("record_id", last_id + F.col("record_id"))
         )
+
+
+def read_catalogue_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """JSON files that map crop codes to their attributes, merged into rows of `catalogo_cultivos`.
+
+    The first file that gives an attribute a value decides it; later files only fill gaps.
+    """
+    crops = F.from_json("value", f"map<string, struct<{CROP_SCHEMA}>>", {"mode": "FAILFAST"})
+    entries = union_all(
+        spark.read.text(path, wholetext=True).select(
+            F.lit(precedence).alias("precedence"), F.explode(crops).alias("codigo", "attributes")
+        )
+        for precedence, path in enumerate(paths)
+    )
+    known = (
+        first_known(f"attributes.{name}", "precedence").alias(name) for name in CROP_ATTRIBUTES
+    )
+    return entries.groupBy("codigo").agg(F.to_json(F.struct(*known)).alias("atributos"))

@@ -23,16 +23,16 @@ CROP_ATTRIBUTES = {
     "epoca_siembra_principal": "string",
     "epoca_cosecha_principal": "string",
 }
+CROP_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in CROP_ATTRIBUTES.items())
 
 
 def read_crop_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """`codigo_cultivo`, `in_catalog` and the crop's attributes, all null if its JSON is broken."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in CROP_ATTRIBUTES.items())
     # from_json alone would keep the members that precede any damage. A parser gets to what follows
     # the text in a list only if the text is exactly one well-formed value.
     follower = F.get_json_object(F.concat(F.lit("["), "atributos", F.lit(',"end"]')), "$[1]")
     readable = F.when(follower == "end", F.col("atributos"))
-    attributes = F.from_json(readable, schema, {"allowSingleQuotes": "false"})
+    attributes = F.from_json(readable, CROP_SCHEMA, {"allowSingleQuotes": "false"})
     parsed = read_table(spark, data_dir, "catalogo_cultivos").select(
         F.col("codigo").alias("codigo_cultivo"), attributes.alias("attributes")
     )

@@ -1,11 +1,14 @@
 """The command line, from a made-up sheet to a report."""
 
 import csv
+import json
 
 import pytest
 
 from fieldgrant.catalog import JOBS
 from fieldgrant.cli import main
+from fieldgrant.sources.lookups import read_crop_catalogue
+from tests.tables import rows_of
 
 
 def test_every_job_is_listed(capsys):
@@ -52,6 +55,19 @@ def test_from_a_file_through_the_store_and_the_star_to_a_report(make_data, tmp_p
     }
 
 
+def test_later_catalogue_files_only_fill_gaps(spark, tmp_path, warehouse_dir):
+    official = {"ARROZ": {"nombre_cultivo": "Arroz", "duracion_ciclo_dias": None}}
+    local = {"ARROZ": {"nombre_cultivo": "Other", "duracion_ciclo_dias": 120}, "MAÍZ": {}}
+    paths = [tmp_path / "official.json", tmp_path / "local.json"]
+    for path, crops in zip(paths, (official, local), strict=True):
+        path.write_text(json.dumps(crops, indent=2))
+    main(["catalogue", *map(str, paths), "--warehouse", warehouse_dir])
+    main(["compact", "catalogo_cultivos", "--warehouse", warehouse_dir])
+    catalogue = read_crop_catalogue(spark, warehouse_dir)
+    merged = rows_of(catalogue, "codigo_cultivo", "nombre_cultivo", "duracion_ciclo_dias")
+    assert merged == [("ARROZ", "Arroz", 120), ("MAÍZ", None, None)]
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
