@@ -3,26 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldgrant.functions.text import trimmed
+from fieldgrant.functions.text import whole_text
 
 _YEAR = "((?!0000)[0-9]{4})"
 _MONTH = "(0?[1-9]|1[0-2])"
 _DAY = "(0?[1-9]|[12][0-9]|3[01])"
-_TIME_SUFFIX = r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_TIME_SUFFIX = r"(?U)(?<=[0-9])( (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])\s*+\z"
 
 DateForm = tuple[str, str]
 """A pattern, and the replacement that puts its groups in year-month-day order."""
 
-YEAR_MONTH_DAY: DateForm = (rf"\A{_YEAR}-{_MONTH}-{_DAY}\z", "$1-$2-$3")
-DAY_MONTH_YEAR: DateForm = (rf"\A{_DAY}/{_MONTH}/{_YEAR}\z", "$3-$2-$1")
-MONTH_DAY_YEAR: DateForm = (rf"\A{_MONTH}/{_DAY}/{_YEAR}\z", "$3-$1-$2")
+YEAR_MONTH_DAY: DateForm = (whole_text(f"{_YEAR}-{_MONTH}-{_DAY}"), "$1-$2-$3")
+DAY_MONTH_YEAR: DateForm = (whole_text(f"{_DAY}/{_MONTH}/{_YEAR}"), "$3-$2-$1")
+MONTH_DAY_YEAR: DateForm = (whole_text(f"{_MONTH}/{_DAY}/{_YEAR}"), "$3-$1-$2")
 
 # The two orders in which an ambiguous date such as 03/04/2024 is tried.
 DAY_FIRST = (YEAR_MONTH_DAY, DAY_MONTH_YEAR, MONTH_DAY_YEAR)
 MONTH_FIRST = (YEAR_MONTH_DAY, MONTH_DAY_YEAR, DAY_MONTH_YEAR)
 
 
-def _first_real_date(text: Column, forms: tuple[DateForm, ...]) -> Column:
+def parse_date(text: Column, forms: tuple[DateForm, ...]) -> Column:
+    """The first real date that one of the forms reads from the trimmed text, else null."""
     readings = (
         F.when(text.rlike(pattern), F.regexp_replace(text, pattern, reorder).try_cast("date"))
         for pattern, reorder in forms
@@ -30,15 +31,10 @@ def _first_real_date(text: Column, forms: tuple[DateForm, ...]) -> Column:
     return F.coalesce(*readings)
 
 
-def parse_date(text: Column | str, forms: tuple[DateForm, ...]) -> Column:
-    """The first real date that one of the forms reads from the trimmed text, else null."""
-    return _first_real_date(trimmed(text), forms)
-
-
-def parse_timestamp(text: Column | str, forms: tuple[DateForm, ...]) -> Column:
+def parse_timestamp(text: Column, forms: tuple[DateForm, ...]) -> Column:
     """Like `parse_date`, at midnight unless a space and HH:MM:SS follow. It has no time zone."""
-    day = _first_real_date(F.regexp_replace(trimmed(text), _TIME_SUFFIX, ""), forms)
-    time = F.regexp_extract(trimmed(text), _TIME_SUFFIX, 0)
+    day = parse_date(F.regexp_replace(text, _TIME_SUFFIX, ""), forms)
+    time = F.regexp_extract(text, _TIME_SUFFIX, 1)
     return F.concat(day.cast("string"), time).try_cast("timestamp_ntz")
 
 

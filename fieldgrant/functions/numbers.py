@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldgrant.functions.text import captured, first_label
+from fieldgrant.functions.text import captured, first_label, whole_text
 
 # An optional sign, ASCII digits with at most one point, and an optional exponent. Spark's casts
 # are more generous: they would take "nan", "Infinity", "12d" and digits of other scripts.
@@ -34,7 +34,7 @@ def parse_double(text: Column | str) -> Column:
 
 def parse_decimal(text: Column | str, decimal_type: str) -> Column:
     """A numeral rounded half away from zero; null if it is no numeral or does not fit the type."""
-    is_zero = F.rlike(text, F.lit(rf"(?U)\A\s*+(?={_VANISHING}){NUMERAL}\s*+\z"))
+    is_zero = F.rlike(text, F.lit(whole_text(f"(?={_VANISHING}){NUMERAL}")))
     ordinary = captured(text, f"(?!{_VANISHING})({NUMERAL})")
     return F.coalesce(ordinary, F.when(is_zero, "0")).try_cast(decimal_type)
 

@@ -7,7 +7,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with Unicode's White_Space property. Spark's trim() knows U+0020 only.
+# Every character with Unicode's White_Space property, which is also what (?U)\s matches in a
+# pattern. Spark's trim() knows U+0020 only.
 WHITE_SPACE = (
     "\t\n\v\f\r \u0085\u00a0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -41,9 +42,14 @@ def null_if_empty(text: Column) -> Column:
     return F.when(text.isNotNull() & (text != ""), text)
 
 
+def whole_text(pattern: str) -> str:
+    """The pattern, made to match a whole text apart from its padding."""
+    return rf"(?U)\A\s*+(?:{pattern})\s*+\z"
+
+
 def captured(text: Column | str, pattern: str) -> Column:
     """The pattern's first group if it matches the whole trimmed text, else null."""
-    return F.get(F.regexp_extract_all(text, F.lit(rf"(?U)\A\s*+(?:{pattern})\s*+\z")), 0)
+    return F.get(F.regexp_extract_all(text, F.lit(whole_text(pattern))), 0)
 
 
 def non_blank(text: Column | str) -> Column:
@@ -74,7 +80,7 @@ def digits_only(text: Column | str) -> Column:
 def plain_spelling(upper_text: Column | str) -> Column:
     """Upper-case text without Spanish accents and with single spaces between its words."""
     unaccented = F.translate(upper_text, ACCENTED_LETTERS, PLAIN_LETTERS)
-    return F.regexp_replace(unaccented, f"[{WHITE_SPACE}]+", " ")
+    return F.regexp_replace(unaccented, r"(?U)\s+", " ")
 
 
 def first_label(conditions: Mapping[str, Column], default: Column | str | None = None) -> Column:

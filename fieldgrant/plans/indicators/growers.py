@@ -97,7 +97,7 @@ def _grower_balances(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*named(grants=F.count("*"), received=F.sum("value"), cost=cost))
         .where(F.col("cost") > 0)
     )
-    return balances.join(read_recipients(spark, data_dir), "beneficiario_id")
+    return balances.join(read_recipients(spark, data_dir), "beneficiario_id", "left_semi")
 
 
 def top_savers(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
@@ -113,7 +113,9 @@ def top_savers(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
         .select("*", as_rows("ranking", leading))
     )
     order = [F.desc("lead"), F.desc("covered"), F.desc("received"), "beneficiario_id"]
-    return top_rows(entries, top, order, within=["ranking"]).select(
+    # Names are fetched for the 2 * top winners only, instead of being shuffled for everyone.
+    winners = F.broadcast(top_rows(entries, top, order, within=["ranking"]))
+    return read_recipients(spark, data_dir).join(winners, "beneficiario_id").select(
         *("ranking", "position", "beneficiario_id", "cedula", "nombres_completos", "grants"),
         *named(
             received=received.cast(TOTAL),

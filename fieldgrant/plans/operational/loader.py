@@ -176,7 +176,10 @@ def read_outcomes(tables: Tables, program: Program) -> DataFrame:
     grants = packed(loaded_grants(tables), "grant", "beneficio_id", "beneficiario_id")
     details = packed(tables.read(program.detail_table), "detail", "beneficio_id")
     recipients = packed(tables.read("beneficiario"), "recipient", "beneficiario_id")
-    loaded = ledger.join(grants, "beneficio_id").join(details, "beneficio_id")
-    is_new = F.col("beneficiario_id") > F.col("last_known_recipient")
-    described = lookup(loaded, recipients, "beneficiario_id").withColumn("is_new_recipient", is_new)
+    owned = lookup(grants, recipients, "beneficiario_id", spread_by="beneficio_id")
+    described = (
+        ledger.join(owned, "beneficio_id")
+        .join(details, "beneficio_id")
+        .withColumn("is_new_recipient", F.col("beneficiario_id") > F.col("last_known_recipient"))
+    )
     return union_all([described, ledger.where(F.col("status") != OK)])

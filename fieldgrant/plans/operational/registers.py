@@ -7,10 +7,11 @@ stored rows and their ids never change, so adding the same batch again adds noth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgrant.functions.numbers import sum_or_zero
 from fieldgrant.operators.dedupe import first_rows
 from fieldgrant.operators.joins import absent_from, lookup, narrowed
 from fieldgrant.operators.keys import assign_ids
-from fieldgrant.operators.reshape import union_all
+from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.plans.operational.intake import address_of, lenient_intake
 from fieldgrant.sources.deliveries import is_pending, read_deliveries
 from fieldgrant.sources.warehouse import Draft, Warehouse, Written
@@ -166,7 +167,6 @@ def association_membership_merge(
     Returns every pair of cedula and association, stored or staged, and what about it is new.
     """
     deliveries = _pending_deliveries(spark, data_dir)
-    pair = ["cedula", "asociacion"]
     staged = claimed_memberships(deliveries)
     with Warehouse(spark, warehouse_dir).update() as draft:
         draft.adopt(data_dir, "beneficiario", "beneficiario_asociacion")
@@ -181,11 +181,12 @@ def association_membership_merge(
 
     cedulas = recipients.select(F.col("id").alias("beneficiario_id"), "cedula")
     stored = lookup(memberships, cedulas, "beneficiario_id", "inner", spread_by="asociacion")
-    pairs = union_all([staged, stored]).groupBy(*pair).agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("staged_rows"),
-        (F.count("beneficiario_id") == 0).alias("is_new_membership"),
-    )
-    known = memberships.select("asociacion", F.lit(True).alias("known")).distinct()
-    return lookup(pairs, known, "asociacion", spread_by="cedula").select(
-        *pair, "staged_rows", "is_new_membership", F.isnull("known").alias("is_new_association")
+    names_in_use = memberships.select("asociacion", F.lit(True).alias("in_use")).distinct()
+    claimed = lookup(staged, names_in_use, "asociacion", spread_by="cedula")
+    is_new = F.count("beneficiario_id") == 0
+    findings = named(
+        staged_rows=sum_or_zero("count"),
+        is_new_membership=is_new,
+        is_new_association=is_new & (F.count("in_use") == 0),
     )
+    return union_all([claimed, stored]).groupBy("cedula", "asociacion").agg(*findings)

@@ -41,7 +41,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         identifying(tidied("cedula")).cast("bigint").alias("cedula"),
         tidied("nombres_completos", (*MISSING_WORDS, "NULL")).alias("name"),
     )
-    members = with_clusters(rows)
+    members = materialize(with_clusters(rows).drop("name"))
     clusters = members.groupBy("cluster", "cedula").agg(
         *named(first_row=F.min(F.struct("source", "id")), size=F.count("*"))
     )

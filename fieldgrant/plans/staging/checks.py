@@ -8,8 +8,8 @@ from fieldgrant.functions.sketches import distinct_sketch, estimated_distinct
 from fieldgrant.functions.text import first_label
 from fieldgrant.operators.reshape import named
 from fieldgrant.plans.staging.load import stage_feed
-from fieldgrant.sources.feeds import SEED_SHEET, Feed, trimmed_cell
-from fieldgrant.sources.records import positions_of, with_cells
+from fieldgrant.sources.feeds import SEED_SHEET, Feed
+from fieldgrant.sources.records import is_filled, positions_of, trimmed_cells, with_cells
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Warehouse
 
@@ -87,11 +87,11 @@ def approx_feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.transform(names, lambda name, at: F.when(F.array_position(names, name) > at, name))
 
     split = with_cells(read_table(spark, data_dir, "feed_records"), first_occurrences)
-    pairs = F.when(F.col("well_formed"), F.arrays_zip("layout", "cells"))
+    pairs = F.when(F.col("well_formed"), F.arrays_zip("layout", trimmed_cells("cells")))
     cells = (
         split.select("feed", F.inline_outer(pairs).alias("column_name", "cell"))
         .where(F.isnotnull("column_name"))
-        .withColumn("cell", trimmed_cell(F.col("cell")))
+        .withColumn("cell", F.when(is_filled(F.col("cell")), F.col("cell")))
     )
     filled, numerals = F.count("cell"), F.count_if(F.col("cell").rlike(rf"\A{NUMERAL}\z"))
     return cells.groupBy("feed", "column_name").agg(

@@ -17,12 +17,13 @@ from pyspark.sql.types import (
 
 from fieldgrant.functions.dates import DAY_FIRST, MONTH_FIRST, DateForm, parse_date, parse_timestamp
 from fieldgrant.functions.numbers import parse_decimal, parse_int
-from fieldgrant.functions.text import first_label, null_if_in, trimmed
+from fieldgrant.functions.text import first_label
 from fieldgrant.programs import FERTILIZER, MECHANIZATION, PLANTS, SEEDS
 from fieldgrant.sources.records import (
-    EMPTY_CELLS,
     is_blank_record,
+    is_filled,
     positions_of,
+    trimmed_cells,
     wanted_cells,
     with_cells,
 )
@@ -39,24 +40,24 @@ OUTCOMES = (MALFORMED, BLANK, REJECTED, STAGED)
 DEFAULT_YEAR = 2024
 
 
-def verbatim_cell(cell: Column) -> Column:
-    """The cell as it is, null only if it is exactly an empty-cell word."""
-    return null_if_in(cell, EMPTY_CELLS)
+def verbatim(cells: Column) -> Column:
+    """The cells as they are, null only where one is exactly an empty-cell word."""
+    return F.transform(cells, lambda cell: F.when(is_filled(cell), cell))
 
 
-def padded_cell(cell: Column) -> Column:
-    """The cell with its padding, null if it is an empty-cell word with or without padding."""
-    return F.when(~trimmed(cell).isin(*EMPTY_CELLS), cell)
+def with_padding(cells: Column) -> Column:
+    """The cells with their padding, null where one is an empty-cell word, padded or not."""
+    return F.zip_with(cells, trimmed_cells(cells), lambda cell, bare: F.when(is_filled(bare), cell))
 
 
-def trimmed_cell(cell: Column) -> Column:
-    """The trimmed cell, null if that is an empty-cell word."""
-    return null_if_in(trimmed(cell), EMPTY_CELLS)
+def without_padding(cells: Column) -> Column:
+    """The trimmed cells, null where one is an empty-cell word."""
+    return verbatim(trimmed_cells(cells))
 
 
-def constant_cell(cell: Column) -> Column:
-    """Like `trimmed_cell`, and also null for a formula that was exported in place of its value."""
-    return F.when(~trimmed(cell).startswith("="), trimmed_cell(cell))
+def without_formulas(cells: Column) -> Column:
+    """Like `without_padding`, and null where a formula was exported in place of its value."""
+    return F.transform(without_padding(cells), lambda cell: F.when(~cell.startswith("="), cell))
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,7 +69,8 @@ class Feed:
     schema: str
     headers: Mapping[str, str]
     """The header name that fills each column."""
-    read_cell: Callable[[Column], Column]
+    read_cells: Callable[[Column], Column]
+    """How an array of raw cells becomes one of texts and nulls."""
     date_forms: tuple[DateForm, ...] = MONTH_FIRST
     decimal_comma: tuple[str, ...] = ()
     """Columns in which a comma is read as the decimal point."""
@@ -127,7 +129,7 @@ SEED_SHEET = Feed(
         "observacion": "OBSERVACION",
         "anio": "AÑO",
     },
-    read_cell=padded_cell,
+    read_cells=with_padding,
     must_parse=("fecha_entrega",),
 )
 
@@ -158,7 +160,7 @@ FERTILIZER_SHEET = Feed(
         "observacion": "OBSERVACION",
         "anio": "AÑO",
     },
-    read_cell=trimmed_cell,
+    read_cells=without_padding,
     date_forms=DAY_FIRST,
     required=("nombres_apellidos", "anio"),
     defaults={"anio": DEFAULT_YEAR},
@@ -195,7 +197,7 @@ PLANT_SHEET = Feed(
         "anio": "AÑO",
         "rubro": "RUBRO",
     },
-    read_cell=constant_cell,
+    read_cells=without_formulas,
     decimal_comma=("precio_unitario",),
 )
 
@@ -222,7 +224,7 @@ MECHANIZATION_SHEET = Feed(
         "inversion": "INVERSION",
         "anio": "AÑO",
     },
-    read_cell=constant_cell,
+    read_cells=without_formulas,
     required=("nombres_apellidos", "anio"),
     defaults={"anio": DEFAULT_YEAR},
 )
@@ -241,7 +243,7 @@ SEED_EXPORT = Feed(
     table=SEEDS.staging_table,
     schema=SCHEMAS[SEEDS.staging_table],
     headers={column: column for column in _SEED_EXPORT_COLUMNS},
-    read_cell=verbatim_cell,
+    read_cells=verbatim,
     must_parse=(
         "edad",
         "hectarias_totales",
@@ -295,7 +297,7 @@ FERTILIZER_EXPORT = Feed(
         "observacion": "observacion",
         "rubro": "rubro",
     },
-    read_cell=verbatim_cell,
+    read_cells=verbatim,
     must_parse=("edad", "hectarias_totales", "cantidad_sacos", "precio_unitario", "fecha_entrega"),
     derived={"anio": "year(fecha_entrega)"},
     keeps_blank_records=True,
@@ -314,7 +316,7 @@ def parse_feed(records: DataFrame, feed: Feed) -> DataFrame:
     """
     own = records.where(F.col("feed") == feed.name)
     split = with_cells(own, positions_of(list(feed.headers.values())))
-    texts = split.withColumn("texts", F.transform(wanted_cells(), feed.read_cell))
+    texts = split.withColumn("texts", feed.read_cells(wanted_cells()))
     judged = _with_typed_columns(texts, feed).withColumn("finding", _finding(feed))
 
     finding = F.col("finding")

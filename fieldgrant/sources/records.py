@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldgrant.functions.text import WHITE_SPACE, trimmed
+from fieldgrant.functions.text import trimmed
 from fieldgrant.operators.sizing import fits_broadcast, on_all_cores
 from fieldgrant.workspace import materialize
 
@@ -18,7 +18,7 @@ EMPTY_CELLS = ("", "nan", "NaN", "None")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
-_BLANK_CELL = f'(?:"[{WHITE_SPACE}]*+"|[{WHITE_SPACE}]*+)'
+_BLANK_CELL = r'(?U:"\s*+"|\s*+)'
 
 
 def split_record(record: Column) -> Column:
@@ -34,9 +34,26 @@ def _unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), inner).otherwise(cell)
 
 
+def trimmed_cells(cells: Column | str) -> Column:
+    """An array of cells, each trimmed."""
+
+    def trim(cell: Column) -> Column:
+        # Most cells begin and end in visible ASCII, and checking that is far cheaper than trimming.
+        last_byte = F.substring(cell.cast("binary"), -1, 1)
+        is_bare = cell.between("!", "~") & last_byte.between(b"!", b"~")
+        return F.when(is_bare, cell).otherwise(trimmed(cell))
+
+    return F.transform(cells, trim)
+
+
+def is_filled(cell: Column) -> Column:
+    """Whether the cell is anything but one of the spellings of an empty one."""
+    return ~cell.isin(*EMPTY_CELLS)
+
+
 def header_names(header: Column) -> Column:
     """The header's trimmed column names, or null if it is not one valid record."""
-    return F.transform(split_record(header), lambda name: trimmed(name))
+    return trimmed_cells(split_record(header))
 
 
 def is_blank_record(record: Column) -> Column:
