@@ -123,15 +123,17 @@ def start_fact_append(
         persons: The dimension keys per `beneficiario_id`, as from `facts.person_keys`.
         trigger: When to process batches.
     """
+    # Selected on the stream, because a batch no longer prunes the columns that its files yield.
+    coded = grants.select(
+        *("id", "beneficiario_id", "fecha_entrega", "monto", "hectareas_beneficiadas"),
+        *named(program=program_tag(), codigo_cultivo=as_code("tipo_cultivo")),
+    )
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        coded = batch.withColumns(
-            {"program": program_tag(), "codigo_cultivo": as_code("tipo_cultivo")}
-        )
-        resolved = facts.resolve_grants(coded, persons, facts.crop_keys(draft))
+        resolved = facts.resolve_grants(batch, persons, facts.crop_keys(draft))
         facts.write_facts(draft, resolved, LIVE_FACTS, LIVE_REJECTS, keep_rejects=True)
 
-    return write_exactly_once(grants, warehouse, "fact_append", append, trigger)
+    return write_exactly_once(coded, warehouse, "fact_append", append, trigger)
 
 
 def stream_fact_append(

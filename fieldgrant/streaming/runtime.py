@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldgrant.sources.filesystem import FileSystem
-from fieldgrant.sources.schemas import SCHEMAS
+from fieldgrant.sources.schemas import SCHEMAS, table_path
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Draft, Warehouse
 
@@ -71,23 +71,33 @@ def replay(
 ) -> None:
     """Backfill a stream with a whole table, in several batches of no particular order.
 
-    The query is stopped after each batch and started again from its checkpoint. A replay that was
-    interrupted goes on where it stopped, and a finished one adds nothing.
+    A table of many files is streamed from where it lies. Any other is first dealt into an inbox,
+    and the query is stopped after each batch and started again from its checkpoint. Either way an
+    interrupted replay goes on where it stopped, and a finished one adds nothing.
     """
-    spark = warehouse.spark
+    spark, source = warehouse.spark, table_path(data_dir, table)
+    source_files = FileSystem(spark, source).count_matches(f"{source}/*.parquet")
+    if source_files >= batches:
+        stream = read_inbox(spark, source, table, maxFilesPerTrigger=source_files // batches)
+        start(stream).awaitTermination()
+        return
+
     folder = f"{warehouse.root}/replays/{table}"
     files = FileSystem(spark, folder)
     if not files.exists(f"{folder}/waiting"):
-        rows = read_table(spark, data_dir, table)
-        dealt = rows.withColumn("batch", F.pmod(F.xxhash64(rows.columns[0]), F.lit(batches)))
-        unfinished = f"{folder}/dealing-{uuid4()}"
-        dealt.write.parquet(unfinished, partitionBy="batch")
-        if not files.exists(f"{unfinished}/batch=0"):
-            # Even an empty table makes one batch, which creates the stream's tables.
-            rows.limit(0).write.parquet(f"{unfinished}/batch=0")
-        files.publish(unfinished, f"{folder}/waiting")
-
+        _deal(read_table(spark, data_dir, table), batches, files, f"{folder}/waiting")
     for number in range(batches):
         if files.exists(waiting := f"{folder}/waiting/batch={number}"):
             files.publish(waiting, f"{folder}/inbox/{number}")
         start(read_inbox(spark, f"{folder}/inbox", table)).awaitTermination()
+
+
+def _deal(rows: DataFrame, batches: int, files: FileSystem, folder: str) -> None:
+    """Write all rows into one subfolder per batch, by a hash of their id."""
+    unfinished = f"{folder}-{uuid4().hex}"
+    dealt = rows.withColumn("batch", F.pmod(F.xxhash64(rows.columns[0]), F.lit(batches)))
+    dealt.write.parquet(unfinished, partitionBy="batch")
+    if not files.exists(f"{unfinished}/batch=0"):
+        # Even an empty table makes one batch, which creates the stream's tables.
+        rows.limit(0).write.parquet(f"{unfinished}/batch=0")
+    files.publish(unfinished, folder)

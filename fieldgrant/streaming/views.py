@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldgrant.functions.numbers import total_or_zero
 from fieldgrant.operators.dedupe import first_rows
+from fieldgrant.operators.joins import absent_from
 from fieldgrant.operators.reshape import named
 from fieldgrant.plans.operational.intake import OK, strict_intake
 from fieldgrant.plans.reports.measures import reported_crop
@@ -32,20 +33,20 @@ def start_recipient_register(
     The row with the lowest id describes a person, even if it arrives last. The written register
     is the stream's whole state.
     """
+    intake = strict_intake(as_deliveries(seeds, SEEDS).where(is_pending()))
+    people = intake.where(F.col("status") == OK).selectExpr(
+        "cedula", "id AS first_id", "nombres_completos", "telefono", "genero", "address.canton"
+    )
 
     def register(draft: Draft, batch: DataFrame) -> None:
-        intake = strict_intake(as_deliveries(batch, SEEDS).where(is_pending()))
-        people = intake.where(F.col("status") == OK).selectExpr(
-            "cedula", "id AS first_id", "nombres_completos", "telefono", "genero", "address.canton"
-        )
-        seen = first_rows(people, "cedula", "first_id", deliveries=F.count("*"))
-        unknown = seen.join(recipients, "cedula", "left_anti")
+        seen = first_rows(batch, "cedula", "first_id", deliveries=F.count("*"))
+        unknown = absent_from(seen, recipients, "cedula")
         both = unknown.unionByName(draft.read_or_empty(NEW_RECIPIENTS, unknown))
         draft.replace(
             NEW_RECIPIENTS, first_rows(both, "cedula", "first_id", deliveries=F.sum("deliveries"))
         )
 
-    return write_exactly_once(seeds, warehouse, NEW_RECIPIENTS, register, trigger)
+    return write_exactly_once(people, warehouse, NEW_RECIPIENTS, register, trigger)
 
 
 def stream_recipient_register(

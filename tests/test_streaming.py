@@ -81,6 +81,16 @@ def test_streamed_grants_and_recipients_get_one_unused_id_each(
     assert orphans(new, "recipient_id", given("beneficiario")) == new.count() > 0
 
 
+def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_data, tmp_path, warehouse_dir):
+    job, scattered = streaming.stream_monthly_totals, str(tmp_path / "scattered")
+    grants = read_table(spark, awkward_data, "beneficio")
+    grants.repartition(6).write.parquet(f"{scattered}/beneficio.parquet")
+    for _ in range(2):
+        assert differences(job(spark, scattered, warehouse_dir), job, awkward_data) == []
+    assert Warehouse(spark, warehouse_dir).last_batch("monthly_totals") == 2
+    assert not Path(warehouse_dir, "replays").exists()
+
+
 @pytest.fixture
 def deliver(spark, make_data, tmp_path: Path):
     """Drops made-up rows into an inbox as a new file, and returns the inbox as a stream."""
