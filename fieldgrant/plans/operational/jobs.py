@@ -35,6 +35,7 @@ def _load_program(
 
     with warehouse.update() as draft:
         loader.open_store(draft, data_dir)
+        draft.adopt(data_dir, program.staging_table)
         loader.load_deliveries(draft, intake, [program])
     return loader.read_outcomes(warehouse, program).selectExpr(
         "id",

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from fieldgrant.operators.reshape import as_rows, union_all
 from fieldgrant.sources import feeds
 from fieldgrant.sources.feeds import OUTCOMES, STAGED, Feed, parse_feed
+from fieldgrant.sources.ledger import LEDGER
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Draft, Warehouse, Written
 from fieldgrant.workspace import run_together
@@ -38,7 +39,12 @@ def stage_feed(draft: Draft, records: DataFrame, feed: Feed, append: bool = Fals
 
     Returns:
         Every parsed record, blank ones too, with the counts per outcome as metrics.
+
+    Raises:
+        ValueError: The ids of the records could be mistaken for those of a ready-made table.
     """
+    if draft.is_adopted(feed.table) and _keeps_ids(draft, feed.table, append):
+        raise ValueError(f"{feed.table} has ids that are no record ids; stage into a new warehouse")
     parsed = parse_feed(records, feed).withColumn("processed", F.lit(False))
     destination = (
         F.when(F.col("outcome") == STAGED, feed.table)
@@ -54,6 +60,13 @@ def stage_feed(draft: Draft, records: DataFrame, feed: Feed, append: bool = Fals
     return written
 
 
+def _keeps_ids(draft: Draft, table: str, append: bool) -> bool:
+    """Whether ids of the staging table would outlive a load, in the table or in the ledger."""
+    if append:
+        return not draft.read(table).isEmpty()
+    return draft.has(LEDGER) and not draft.read(LEDGER).where(F.col("source") == table).isEmpty()
+
+
 def refresh_staging(
     warehouse: Warehouse,
     records: DataFrame,

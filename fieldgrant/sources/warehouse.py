@@ -72,6 +72,10 @@ class Tables:
         """The Parquet folders that make up the table, for tools other than this library."""
         return list(self._manifest["tables"][table]["folders"]) if self.has(table) else []
 
+    def is_adopted(self, table: str) -> bool:
+        """Whether some of the table's files belong to a data folder, not to the warehouse."""
+        return any(not folder.startswith(f"{self.root}/writes/") for folder in self.folders(table))
+
     def read(self, table: str) -> DataFrame:
         """The table's rows. The frame stays valid and unchanged through later updates."""
         schema = self.schema(table)

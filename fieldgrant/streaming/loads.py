@@ -96,6 +96,7 @@ def stream_operational_load(
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.update() as draft:
         loader.open_store(draft, data_dir)
+        draft.adopt(data_dir, FERTILIZER.staging_table)
     start = partial(start_operational_load, warehouse=warehouse, program=FERTILIZER)
     replay(warehouse, data_dir, FERTILIZER.staging_table, start)
 

@@ -5,10 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from fieldgrant.plans import staging
+from fieldgrant.plans import operational, staging
 from fieldgrant.plans.staging.load import VolumeGateError, refresh_staging
 from fieldgrant.sources.feeds import SHEETS
-from fieldgrant.sources.tables import read_table
+from fieldgrant.sources.tables import link_tables, read_table
 from fieldgrant.sources.warehouse import Warehouse
 from tests.tables import contents, record, rows_of
 
@@ -91,6 +91,20 @@ def test_an_export_can_be_appended_to_the_sheet_rows_once(spark, make_data, ware
     assert rows_of(loaded, "id", "edad", "reject_reason") == expected
 
 
+def test_records_are_not_appended_to_a_ready_made_table(spark, make_data, warehouse_dir):
+    data = make_data(stg_semilla=[{"cedula": "A"}])
+    link_tables(Warehouse(spark, warehouse_dir), data)
+    with pytest.raises(ValueError, match="no record ids"):
+        staging.seed_csv_to_staging(spark, data, warehouse_dir, append=True)
+
+
+def test_a_sheet_cannot_replace_a_ready_made_table_that_was_loaded(spark, make_data, warehouse_dir):
+    data = make_data(stg_semilla=[{"cedula": "A"}])
+    operational.seed_staging_to_operational(spark, data, warehouse_dir)
+    with pytest.raises(ValueError, match="no record ids"):
+        staging.seed_sheet_to_staging(spark, data, warehouse_dir)
+
+
 def test_reconciliation_notices_swapped_values_that_leave_the_totals_alone(
     spark, make_data, warehouse_dir
 ):
