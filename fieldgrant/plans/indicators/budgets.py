@@ -105,7 +105,7 @@ def cost_item_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select(
         "crop",
         (F.col("index") + 1).alias("line"),
-        *("item.concepto", "item.categoria", "item.tipo_costo", "item.subsidiable"),
+        "item.concepto", "item.categoria", "item.tipo_costo", "item.subsidiable",
         *named(
             cost_per_hectare=cost.cast(COST),
             pct_of_budget=percent(cost, F.col("cost_ha")),

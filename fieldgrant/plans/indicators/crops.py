@@ -65,7 +65,7 @@ def crop_program_subsidies(
     budgets = read_budgets(spark, data_dir)
     cells = _crop_program_totals(spark, data_dir).join(budgets, "crop", "left")
     table = cells.withColumns(areas).select(
-        *("crop", "program", "grants"),
+        "crop", "program", "grants",
         F.col("hectares").cast(TOTAL),
         F.col("amount").cast(TOTAL),
         *named(matrix_cost_ha=or_default(budgeted, 0).cast(COST), **positions),

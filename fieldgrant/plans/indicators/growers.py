@@ -116,7 +116,7 @@ def top_savers(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     # Names are fetched for the 2 * top winners only, instead of being shuffled for everyone.
     winners = F.broadcast(top_rows(entries, top, order, within=["ranking"]))
     return read_recipients(spark, data_dir).join(winners, "beneficiario_id").select(
-        *("ranking", "position", "beneficiario_id", "cedula", "nombres_completos", "grants"),
+        "ranking", "position", "beneficiario_id", "cedula", "nombres_completos", "grants",
         *named(
             received=received.cast(TOTAL),
             cost=cost.cast(COST),

@@ -136,7 +136,7 @@ def rice_investment_efficiency(
     gain = ratio(F.col("saving"), F.col("rice_hectares"))
     figures = program_figures(spark, data_dir, markups).select(as_rows("scenario", scenarios))
     return figures.select(
-        *("scenario", "deliveries", "investment", "saving"),
+        "scenario", "deliveries", "investment", "saving",
         *named(
             efficiency=efficiency,
             grade=first_label({**grades, "DEFICIENTE": efficiency.isNotNull()}),

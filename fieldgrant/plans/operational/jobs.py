@@ -14,6 +14,7 @@ from fieldgrant.sources.deliveries import as_deliveries, read_deliveries
 from fieldgrant.sources.ledger import LEDGER
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Tables, Warehouse
+from fieldgrant.workspace import temporary_steps
 
 # A program passes verification if at least this share of its staged rows became grants.
 MIN_SUCCESS_PCT = 80
@@ -33,7 +34,7 @@ def _load_program(
     if dry_run:
         return intake.groupBy("status", "tipo_cultivo").agg(F.count("*").alias("pending"))
 
-    with warehouse.update() as draft:
+    with temporary_steps(spark), warehouse.update() as draft:
         loader.open_store(draft, data_dir)
         draft.adopt(data_dir, program.staging_table)
         loader.load_deliveries(draft, intake, [program])
@@ -124,7 +125,7 @@ def full_etl_run(
         as_deliveries(warehouse.read(program.staging_table), program) for program in PROGRAMS
     )
     intake = lenient_intake(loader.not_yet_loaded(warehouse, deliveries))
-    with warehouse.update() as draft:
+    with temporary_steps(spark), warehouse.update() as draft:
         loader.open_store(draft, data_dir=None)
         loader.load_deliveries(draft, intake, PROGRAMS)
     return verify_load(warehouse, deliveries)

@@ -132,7 +132,7 @@ def staging_value_distribution(spark: SparkSession, data_dir: str, top: int = 10
     commonest = top_rows(counts, top, [F.desc("row_count"), "value"], within=["source", "field"])
     table_sizes = F.broadcast(deliveries.groupBy("source").count())  # One row per program.
     return commonest.join(table_sizes, "source").select(
-        *("source", "field", "position", "value", "row_count", "pending"),
+        "source", "field", "position", "value", "row_count", "pending",
         percent(F.col("row_count"), F.col("count")).alias("pct"),
     )
 

@@ -63,7 +63,7 @@ def crop_share_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     program_amount = F.sum("amount").over(Window.partitionBy("program"))
     return totals.join(names, "crop", "left").select(
-        *("program", "crop", "crop_name"),
+        "program", "crop", "crop_name",
         *totals.columns[2:],
         rounded_percent(F.col("amount"), program_amount).alias("pct_of_program"),
     )

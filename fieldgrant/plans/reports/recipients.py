@@ -21,7 +21,7 @@ def recipient_program_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the number, sum and mean of each registered recipient's grants from each program."""
     subtotals = recipient_subtotals(read_grants(spark, data_dir))
     return subtotals.join(read_recipients(spark, data_dir), "beneficiario_id").select(
-        *("program", "beneficiario_id", "nombres_completos", "grants"),
+        "program", "beneficiario_id", "nombres_completos", "grants",
         F.col("amount").cast(TOTAL),
         rounded_ratio(F.col("amount"), F.col("priced")).alias("mean_amount"),
     )
@@ -45,8 +45,8 @@ def top_recipients(spark: SparkSession, data_dir: str, top: int = 10) -> DataFra
     order = [F.desc_nulls_last("amount"), "beneficiario_id"]
     used_inputs = F.concat_ws(", ", *(F.when(F.col(tag), tag) for tag in inputs))
     return top_rows(candidates, top, order, within=["scope"]).select(
-        *("scope", "position", "beneficiario_id", "cedula", "nombres_completos", "telefono"),
-        *("grants", "amount"),
+        "scope", "position", "beneficiario_id", "cedula", "nombres_completos", "telefono",
+        "grants", "amount",
         rounded_ratio(F.col("amount"), F.col("grants")).alias("per_grant"),
         F.when(F.col("scope") == COMBINED, used_inputs).otherwise(F.col("scope")).alias("programs"),
     )

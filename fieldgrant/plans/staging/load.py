@@ -15,7 +15,7 @@ from fieldgrant.sources.feeds import OUTCOMES, STAGED, Feed, parse_feed
 from fieldgrant.sources.ledger import LEDGER
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Draft, Warehouse, Written
-from fieldgrant.workspace import run_together
+from fieldgrant.workspace import run_together, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +90,7 @@ def refresh_staging(
             failures.append(failure)
             return None
 
-    with warehouse.update() as draft:
+    with temporary_steps(warehouse.spark), warehouse.update() as draft:
         attempts = run_together(draft.spark, *(partial(attempt, draft, feed) for feed in sheets))
         loads = [written for written in attempts if written]
         staged = sum(written.metrics[STAGED] for written in loads)
@@ -144,7 +144,7 @@ def _load_feed(
         for table in filter(warehouse.has, (feed.table, feed.quarantine_table)):
             seen = warehouse.read(table).select(F.col("id").alias("record_id"))
             records = records.join(seen, "record_id", "left_anti")
-    with warehouse.update() as draft:
+    with temporary_steps(warehouse.spark), warehouse.update() as draft:
         stage_feed(draft, records, feed, append)
     return warehouse
 

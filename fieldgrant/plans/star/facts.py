@@ -18,7 +18,7 @@ from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS, Program
 from fieldgrant.sources import store
 from fieldgrant.sources.lookups import read_crop_catalogue
 from fieldgrant.sources.warehouse import Draft, Tables, Warehouse, Written
-from fieldgrant.workspace import materialize, run_together
+from fieldgrant.workspace import materialize, run_together, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -152,7 +152,7 @@ def load_star(
     waiting = pending.count()
     log.info("%s: %d grants are not in the fact table yet", program.tag, waiting)
 
-    with warehouse.update() as draft:
+    with temporary_steps(spark), warehouse.update() as draft:
 
         def sync(dimension: Dimension) -> Written:
             apply = dimension.refresh if dimension in refreshed else dimension.extend
@@ -233,9 +233,9 @@ def seed_star_load(
         "dim_organizacion.nombre AS organizacion",
         "dim_cultivo.codigo_cultivo",
     ).select(
-        *("beneficio_id", "persona_key", "ubicacion_key", "organizacion_key"),
-        *("cedula", "direccion_id", "provincia", "organizacion", "codigo_cultivo"),
-        *("hectarias_sembradas", "valor_monetario", "fecha_beneficio", "anio", "mes", "trimestre"),
+        "beneficio_id", "persona_key", "ubicacion_key", "organizacion_key",
+        "cedula", "direccion_id", "provincia", "organizacion", "codigo_cultivo",
+        "hectarias_sembradas", "valor_monetario", "fecha_beneficio", "anio", "mes", "trimestre",
     )
 
 
@@ -264,7 +264,7 @@ def fertilizer_star_incremental_load(
         "dim_tiempo.nombre_dia_es AS nombre_dia",
         "dim_tiempo.nombre_mes_es AS nombre_mes",
     ).select(
-        *("beneficio_id", "load_run", "cedula", "direccion_id", "organizacion", "codigo_cultivo"),
-        *("hectarias_sembradas", "valor_monetario", "fecha_beneficio"),
-        *("dia_semana", "nombre_dia", "nombre_mes"),
+        "beneficio_id", "load_run", "cedula", "direccion_id", "organizacion", "codigo_cultivo",
+        "hectarias_sembradas", "valor_monetario", "fecha_beneficio",
+        "dia_semana", "nombre_dia", "nombre_mes",
     )

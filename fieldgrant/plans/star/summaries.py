@@ -52,7 +52,7 @@ def person_summary_table(
     located = store.with_geography(housed, read_cantons(spark, data_dir), "beneficiario_id")
     summary = located.join(histories.where("got_seeds"), "beneficiario_id").select(
         F.col("beneficiario_id").alias("persona_id"),
-        *("cedula", "nombres_completos", "canton", "provincia", "zona", "region"),
+        "cedula", "nombres_completos", "canton", "provincia", "zona", "region",
         *named(**person_traits(as_of)),
         *measures,
     )

@@ -168,7 +168,7 @@ def correction_counts() -> dict[str, Column]:
 def seed_cleaning(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, cap_area: bool = False
 ) -> DataFrame:
-    """Clean every staged seed row.
+    """Clean every staged seed row: tidy text, null implausible values, flag gaps and repeats.
 
     `tiene_campos_requeridos` says that receipt number, name and canton are there, and
     `es_duplicado` that an earlier row has the same receipt number. With `cap_area`, no benefited
@@ -178,9 +178,9 @@ def seed_cleaning(
     return (cap_areas(cleaned) if cap_area else cleaned).select(
         "id",
         *SEED_TEXTS,
-        *("tipo_cultivo", "edad", "quintil", "anio"),
+        "tipo_cultivo", "edad", "quintil", "anio",
         *SEED_DECIMALS,
-        *("fecha_retiro", "tiene_campos_requeridos", "es_duplicado"),
+        "fecha_retiro", "tiene_campos_requeridos", "es_duplicado",
     )
 
 

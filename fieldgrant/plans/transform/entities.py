@@ -107,9 +107,9 @@ def person_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = seeds.where(is_named()).withColumn("person_key", person_key)
     persons = number_in_order(seed_persons(keyed), "first_id", "persona_id")
     return persons.select(
-        *("person_key", "persona_id", "first_id"),
+        "person_key", "persona_id", "first_id",
         *PERSON_TEXTS,
-        *("edad", "is_seed_recipient", "deliveries"),
+        "edad", "is_seed_recipient", "deliveries",
     )
 
 

@@ -79,8 +79,8 @@ def seed_transform_job(
         _write_entities(draft, "seed", linked)
 
     return draft.read("seed_benefits").select(
-        *("id", "person_key", "person_first_id", "place_key", "organizacion", "tipo_cultivo"),
-        *("clasificacion_economica", "fecha_retiro", "hectarias_beneficiadas", "inversion"),
+        "id", "person_key", "person_first_id", "place_key", "organizacion", "tipo_cultivo",
+        "clasificacion_economica", "fecha_retiro", "hectarias_beneficiadas", "inversion",
     )
 
 
@@ -89,7 +89,7 @@ def _seed_benefits(draft: Draft, rows: DataFrame, catalogue: DataFrame) -> DataF
     persons = draft.read("seed_persons").selectExpr("person_key", "first_id AS person_first_id")
     classified = with_crop_attributes(rows, catalogue, ["clasificacion_economica"])
     return lookup(classified, persons, "person_key").select(
-        *("id", "person_key", "person_first_id", "place_key", "organizacion", "tipo_cultivo"),
+        "id", "person_key", "person_first_id", "place_key", "organizacion", "tipo_cultivo",
         F.lit(SEEDS.tag).alias("tipo_beneficio"),
         "clasificacion_economica",
         *SEED_BENEFIT_COLUMNS,
@@ -117,7 +117,7 @@ def fertilizer_transform_job(
         people = rows.where(F.isnotnull("nombres_apellidos"))
         tables = {
             "benefits": rows.select(
-                *("id", "person", "asociaciones", "canton", "parroquia", "recinto"),
+                "id", "person", "asociaciones", "canton", "parroquia", "recinto",
                 F.lit(FERTILIZER.tag).alias("tipo_beneficio"),
                 *FERTILIZER_BENEFIT_COLUMNS,
             ),

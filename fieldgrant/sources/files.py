@@ -12,7 +12,7 @@ from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.sources.lookups import CROP_ATTRIBUTES, CROP_SCHEMA
 from fieldgrant.sources.schemas import SCHEMAS
 from fieldgrant.sources.warehouse import Warehouse, Written
-from fieldgrant.workspace import materialize
+from fieldgrant.workspace import materialize, temporary_steps
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -48,7 +48,7 @@ def read_feed_files(
     arrival = Window.orderBy("received_at", "file_name", "block")
     in_file = Window.partitionBy("file_name").orderBy("block")
     placed = blocks.select(
-        *("file_name", "block", "start"),
+        "file_name", "block", "start",
         (F.sum("size").over(arrival) - F.col("size")).alias("lines_before"),
         F.first("opening").over(in_file).alias("header"),
     )
@@ -68,8 +68,8 @@ def receive_files(
     warehouse: Warehouse, path: str, feed: str, record_separator: str | None = None
 ) -> Written:
     """Append the records of the files that are new to the warehouse's `feed_records`."""
-    records = read_feed_files(warehouse.spark, path, feed, record_separator)
-    with warehouse.update() as draft:
+    with temporary_steps(warehouse.spark), warehouse.update() as draft:
+        records = read_feed_files(warehouse.spark, path, feed, record_separator)
         draft.create("feed_records", SCHEMAS["feed_records"])
         earlier = draft.read("feed_records")
         known_files = earlier.where(F.col("feed") == feed).select("file_name").distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """Hadoop's file system for a location, configured as the session has it. It never deletes."""
+    """Hadoop's file system for a location, configured as the session has it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -44,3 +44,7 @@ class FileSystem:
         self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(self._path(finished), target):
             raise FileExistsError(path)
+
+    def remove(self, own_folder: str) -> None:
+        """Remove a folder that this run has made, with its content."""
+        self._files.delete(self._path(own_folder), True)

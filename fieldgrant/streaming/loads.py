@@ -103,13 +103,13 @@ def stream_operational_load(
     recipient_id = F.col("beneficiario_id")
     was_stored = recipient_id <= scalar(read_table(spark, data_dir, "beneficiario"), F.max("id"))
     return loader.read_outcomes(warehouse, FERTILIZER).select(
-        *("id", "status", "recipient.cedula"),
+        "id", "status", "recipient.cedula",
         *named(
             stored_recipient_id=F.when(was_stored, recipient_id),
             recipient_id=recipient_id,
             grant_id=F.col("beneficio_id"),
         ),
-        *("grant.monto", "grant.tipo_cultivo"),
+        "grant.monto", "grant.tipo_cultivo",
     )
 
 
@@ -126,7 +126,7 @@ def start_fact_append(
     """
     # Selected on the stream, because a batch no longer prunes the columns that its files yield.
     coded = grants.select(
-        *("id", "beneficiario_id", "fecha_entrega", "monto", "hectareas_beneficiadas"),
+        "id", "beneficiario_id", "fecha_entrega", "monto", "hectareas_beneficiadas",
         *named(program=program_tag(), codigo_cultivo=as_code("tipo_cultivo")),
     )
 

@@ -11,6 +11,7 @@ from fieldgrant.sources.filesystem import FileSystem
 from fieldgrant.sources.schemas import SCHEMAS, table_path
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Draft, Warehouse
+from fieldgrant.workspace import temporary_steps
 
 Trigger = Mapping[str, object]
 """The arguments of `DataStreamWriter.trigger`, such as {"processingTime": "5 minutes"}."""
@@ -49,7 +50,7 @@ def write_exactly_once(
             # Stateful operators save their state only if their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.update() as draft:
+        with temporary_steps(warehouse.spark), warehouse.update() as draft:
             apply_batch(draft, batch)
             draft.finish_batch(name, number)
 

@@ -1,18 +1,25 @@
 """Working space on the cluster's shared storage, and running independent Spark jobs at once."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldgrant.sources.filesystem import FileSystem
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that `materialize` has made within the innermost `temporary_steps` block.
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -42,10 +49,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     and column pruning for whatever is built on top.
     """
     folder = new_folder(rows.sparkSession, "step")
+    _temporary_folders.get([]).append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the folders that `materialize` made within it.
+
+    It suits work that ends in written tables. No frame that was built within may be used later.
+    """
+    made: list[str] = []
+    token = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in made:
+            FileSystem(spark, folder).remove(folder)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps at the same time and return their results in order.
 
@@ -53,5 +77,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     another fails; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
     return [step.result() for step in running]

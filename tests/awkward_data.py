@@ -84,7 +84,7 @@ TEXTS = {
         "?",
     ],
     "acion": [
-        *("Asoc. Coop Agricola", "ASOC. COOP AGRICOLA", "junta de mujeres", "SIN ORGANIZACIÓN"),
+        "Asoc. Coop Agricola", "ASOC. COOP AGRICOLA", "junta de mujeres", "SIN ORGANIZACIÓN",
         *("UNIÓN GANADERIA", "grupo", "ENTREGADO", "en proceso", "ANULADO", 'dijo "sí",\ny firmó'),
     ],
     "": ["NORTE", "norte", "SUR", "B|C", "Río  Chico"],

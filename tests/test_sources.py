@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -13,7 +14,7 @@ from fieldgrant.sources.files import read_feed_files, receive_files
 from fieldgrant.sources.records import split_record
 from fieldgrant.sources.tables import available_tables, link_tables, read_table
 from fieldgrant.sources.warehouse import Warehouse
-from fieldgrant.workspace import materialize, run_together, shared_folder
+from fieldgrant.workspace import materialize, run_together, shared_folder, temporary_steps
 from tests.tables import csv_record, rows_of
 
 
@@ -167,6 +168,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared in file for file in files)
 
 
+def test_only_the_steps_of_a_temporary_block_are_removed(spark):
+    def step() -> Path:
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = step()
+    with temporary_steps(spark):
+        within = [step(), *run_together(spark, step, step)]
+        assert all(file.exists() for file in within)
+    assert before.exists() and step().exists()
+    assert not any(file.parent.exists() for file in within)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
