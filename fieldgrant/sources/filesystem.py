@@ -32,9 +32,13 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file; it is an error if the path is taken."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file; it is an error if the path is taken."""
         stream = self._files.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
