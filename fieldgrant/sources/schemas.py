@@ -68,6 +68,12 @@ SCHEMAS = {
             subsidiable boolean>>""",
 }
 
+# The columns that point to a table's id. Old loads left some that point to no row.
+REFERENCES = {
+    "beneficiario": {"beneficio": "beneficiario_id", "beneficiario_asociacion": "beneficiario_id"},
+    "direccion": {"beneficiario": "direccion_id"},
+}
+
 
 def schema_of(table: str) -> StructType:
     """The declared schema of an input table."""

@@ -12,6 +12,7 @@ One job at a time may update a warehouse; any number may read it.
 
 import json
 import logging
+import re
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -25,13 +26,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldgrant.operators.reshape import named
+from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.sources.filesystem import FileSystem
-from fieldgrant.sources.schemas import schema_of, table_path
+from fieldgrant.sources.schemas import REFERENCES, schema_of, table_path
 from fieldgrant.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+# So many folders of one size class are merged into one of the next.
+MERGE_FAN_IN = 16
+
 
 @dataclass(frozen=True)
 class Written:
@@ -78,15 +82,20 @@ class Tables:
 
     def read(self, table: str) -> DataFrame:
         """The table's rows. The frame stays valid and unchanged through later updates."""
-        schema = self.schema(table)
-        entry = self._manifest["tables"][table]
-        if not entry["folders"]:
+        return self._read_folders(table, self.folders(table))
+
+    def _read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
+        schema, writes = self.schema(table), f"{self.root}/writes"
+        if not folders:
             # The limit tells the optimizer that there are no rows, so it drops joins with them.
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema)
-        if entry["partition_by"]:
-            reader = reader.option("basePath", f"{self.root}/writes")
-        return reader.parquet(*entry["folders"]).select(*schema.names)
+        # An adopted folder may be partitioned in a way of its own, so each is read by itself.
+        own = [folder for folder in folders if folder.startswith(f"{writes}/")]
+        parts = [self.spark.read.schema(schema).parquet(f) for f in folders if f not in own]
+        if own:
+            layout = {"basePath": writes} if self._manifest["tables"][table]["partition_by"] else {}
+            parts.append(self.spark.read.schema(schema).options(**layout).parquet(*own))
+        return union_all(parts).select(*schema.names)
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
         """The table's rows; before its first load, no rows with the columns of `like`."""
@@ -96,6 +105,10 @@ class Tables:
         """The number of the stream's last batch that is in the tables, or -1."""
         return self._manifest["batches"].get(stream, -1)
 
+    def note(self, name: str, default: Any) -> Any:
+        """A small value that a job has published together with its tables."""
+        return self._manifest["notes"].get(name, default)
+
 
 class Draft(Tables):
     """An update in progress. It sees its own writes; nobody else does until it is published.
@@ -121,15 +134,23 @@ class Draft(Tables):
     def highest_id(self, table: str) -> int:
         """The number that new values of the table's `id` have to exceed; at least 0.
 
-        The table is scanned for it once. From then on appends keep it up to date.
+        References count too, so that a dangling one never comes to point to a new row. The tables
+        are scanned for it once. From then on appends keep it up to date.
         """
-        if not self.folders(table):
+        columns = {table: "id", **REFERENCES.get(table, {})}
+        filled = [name for name in columns if self.folders(name)]
+        if not (self.has(table) and filled):
             return 0
         entry = self._manifest["tables"][table]
         if "highest_id" not in entry:
-            entry["highest_id"] = self.read(table).agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+            ids = union_all(self.read(name).select(columns[name]).toDF("id") for name in filled)
+            entry["highest_id"] = ids.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
         return entry["highest_id"]
 
+    def forget(self, table: str) -> None:
+        """Take a table out of the manifest, if it is there. Its files stay."""
+        self._manifest["tables"].pop(table, None)
+
     def replace(
         self,
         table: str,
@@ -206,6 +227,28 @@ class Draft(Tables):
             return self.replace(table, rows.hint("rebalance"))
         return self.route(rows, F.lit(table), {table: rows.schema}, partition_by=partition_by)
 
+    def merge_appends(self, table: str) -> None:
+        """Merge the table's newest folders whenever `MERGE_FAN_IN` of one class have piled up.
+
+        After n appends a table then has about log(n) classes of folders, and each row has been
+        rewritten once per class. Compacting it whole every few appends would take quadratic work.
+        """
+        entry = self._manifest["tables"][table]
+        size_class = re.compile(rf"{re.escape(self.root)}/writes/write=(?:merge(\d+)-)?")
+        while len(newest := entry["folders"][-MERGE_FAN_IN:]) == MERGE_FAN_IN:
+            classes = {found and int(found[1] or 0) for found in map(size_class.match, newest)}
+            if len(classes) > 1 or None in classes:
+                return
+            layout = ["destination", *entry["partition_by"]]
+            rows = self._read_folders(table, newest).hint("rebalance", *entry["partition_by"])
+            routed = rows.withColumn("destination", F.lit(table))
+            folder, _ = self._write(f"merge{classes.pop() + 1}-{table}", routed, None, layout)
+            entry["folders"][-MERGE_FAN_IN:] = [f"{folder}/destination={table}"]
+
+    def set_note(self, name: str, value: Any) -> None:
+        """Publish a small JSON value with this update."""
+        self._manifest["notes"][name] = value
+
     def finish_batch(self, stream: str, batch: int) -> None:
         """Note that this update holds the stream's batch, so that a replay can be told apart."""
         self._manifest["batches"][stream] = batch
@@ -246,10 +289,11 @@ class Warehouse(Tables):
     def __init__(self, spark: SparkSession, root: str | None = None):
         root = str(root or new_folder(spark, "warehouse"))
         self._files = FileSystem(spark, root)
-        super().__init__(spark, self._files.absolute(root), {"tables": {}, "batches": {}})
+        empty = {"tables": {}, "batches": {}, "notes": {}}
+        super().__init__(spark, self._files.absolute(root), empty)
         self.version = self._latest_version()
         if self.version:
-            self._manifest = json.loads(self._files.read_text(self._manifest_path(self.version)))
+            self._manifest |= json.loads(self._files.read_text(self._manifest_path(self.version)))
 
     @contextmanager
     def update(self) -> Iterator[Draft]:
