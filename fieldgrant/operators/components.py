@@ -4,11 +4,13 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 It never adds to the number of edges, and long chains shrink geometrically.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldgrant.operators.joins import lookup
-from fieldgrant.workspace import materialize
+from fieldgrant.workspace import materialize, materialize_last
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,10 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("link"))
     links = materialize(downward.where(F.col("node") != F.col("link")).distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize_last(links.sparkSession, partial(_contracted, links))
     return links.withColumnRenamed("link", "component")
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(links)))
+
+
 def _lowest_links(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("link").alias("lowest"))
 

@@ -7,7 +7,8 @@ so a key that a third of the table shares reaches the shuffle as one row per tas
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldgrant.operators.joins import Keys, as_list
+from fieldgrant.operators.joins import Keys, as_list, lookup
+from fieldgrant.workspace import materialize
 
 
 def first_rows(rows: DataFrame, key: Keys, order: Keys = "id", **measures: Column) -> DataFrame:
@@ -36,11 +37,12 @@ def last_known(value: str, order: Column | str = "id") -> Column:
 def flag_repeats(rows: DataFrame, key: Keys, flag: str) -> DataFrame:
     """Add `flag`: a row with a lower `id` has the same key. A key with a null is never a repeat.
 
-    The first ids are joined back on the unique id rather than on the key, so the join is even.
+    Only the keys that do repeat are joined back, and those are mostly few enough to broadcast.
     """
     keys = as_list(key)
-    firsts = rows.groupBy(*keys).agg(F.min("id").alias("id")).select("id", F.lit(True).alias(flag))
-    is_repeat = F.isnull(flag)
-    for name in keys:
-        is_repeat &= F.isnotnull(name)
-    return rows.join(firsts, "id", "left").withColumn(flag, is_repeat)
+    counted = rows.dropna(subset=keys).groupBy(*keys).agg(
+        F.min("id").alias("_first_id"), F.count("*").alias("_rows")
+    )
+    repeated = materialize(counted.where(F.col("_rows") > 1).drop("_rows"))
+    is_repeat = F.coalesce(F.col("id") > F.col("_first_id"), F.lit(False))
+    return lookup(rows, repeated, keys).select(*rows.columns, is_repeat.alias(flag))

@@ -20,6 +20,9 @@ MAX_HOT_KEYS = 1_000
 # Hot keys are cut into slices of which this many fill an average partition.
 SLICES_PER_PARTITION = 8
 
+# Size estimates count compressed bytes, so the keys that are broadcast are also bounded in number.
+MAX_BROADCAST_KEYS = 500_000
+
 Keys = str | Sequence[str]
 """One column name, or several."""
 
@@ -122,6 +125,8 @@ def narrowed(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
     keys = batch.select(*as_list(on))
     if fits_broadcast(table) or not fits_broadcast(keys):
         return table
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return table
     return table.join(F.broadcast(keys.distinct()), as_list(on), "left_semi")
 
 
@@ -130,6 +135,15 @@ def absent_from(batch: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
     return batch.join(narrowed(table, batch, on), as_list(on), "left_anti")
 
 
+def within_range_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows of `table` from the batch's lowest to its highest value of a column.
+
+    Ids grow with time, so Parquet's statistics then rule out most files of a long history.
+    """
+    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
+    return table.where(F.col(column).between(lowest, highest))
+
+
 def scalar(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all of `rows`, as a value that another query's expressions can use."""
     return rows.agg(aggregate).scalar()

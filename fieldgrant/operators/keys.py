@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldgrant.operators.joins import Keys, as_list
+from fieldgrant.workspace import materialize
 
 LANES = 1 << 16
+MAX_PARTITIONS = 1 << 20
 
 
 def assign_ids(rows: DataFrame, id_column: str, key: Keys, after: int | Column = 0) -> DataFrame:
@@ -27,3 +29,17 @@ def assign_ids(rows: DataFrame, id_column: str, key: Keys, after: int | Column =
         .withColumn(id_column, F.coalesce(id_column, F.col("_number") + after))
         .drop("_lane", "_number")
     )
+
+
+def materialize_with_ids(rows: DataFrame, id_column: str, where: Column, after: int) -> DataFrame:
+    """Materialize the rows, giving those that meet a condition unique ids above `after`.
+
+    Each partition is a lane, so nothing is shuffled or sorted. The ids depend on the partitioning,
+    but they are written down with the rows, and so every reader sees the same ones.
+    """
+    lane, counter = F.spark_partition_id(), F.monotonically_increasing_id()
+    turn = counter - F.shiftleft(lane.cast("bigint"), 33)
+    number = F.when(lane < MAX_PARTITIONS, turn * MAX_PARTITIONS + lane + 1).otherwise(
+        F.raise_error(f"rows in more than {MAX_PARTITIONS} partitions cannot be numbered")
+    )
+    return materialize(rows.withColumn(id_column, F.when(where, number + after)))

@@ -2,10 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-# Compressed bytes per task: less is not worth a task, and with more Spark splits files by itself.
-MIN_TASK_BYTES = 256 << 10
-NATURAL_SPLIT_BYTES = 8 << 20
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate: file sizes less pruned columns, and far too much after joins."""
@@ -16,17 +12,3 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the frame is within the session's broadcast threshold, or known to be empty."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= max(limit, 0)
-
-
-def on_all_cores(rows: DataFrame, unique_column: str = "id") -> DataFrame:
-    """Deal a modest table out to the idle cores before costly work on each of its rows.
-
-    A table of a few megabytes is read by one task. One that is large enough to occupy every core
-    by itself is returned as it is, so nothing large is ever shuffled for this.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    if tasks < 2 or size >= cores * NATURAL_SPLIT_BYTES:
-        return rows
-    return rows.repartition(tasks, unique_column)

@@ -9,7 +9,7 @@ from fieldgrant.operators.components import connected_components
 from fieldgrant.operators.joins import lookup
 from fieldgrant.operators.reshape import named
 from fieldgrant.sources.deliveries import read_deliveries
-from fieldgrant.workspace import materialize
+from fieldgrant.workspace import materialize, materialize_last
 
 
 def with_clusters(rows: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         identifying(tidied("cedula")).cast("bigint").alias("cedula"),
         tidied("nombres_completos", (*MISSING_WORDS, "NULL")).alias("name"),
     )
-    members = materialize(with_clusters(rows).drop("name"))
+    members = materialize_last(spark, lambda: with_clusters(rows).drop("name"))
     clusters = members.groupBy("cluster", "cedula").agg(
         *named(first_row=F.min(F.struct("source", "id")), size=F.count("*"))
     )

@@ -15,7 +15,6 @@ from fieldgrant.functions.phones import international_phone, phone_characters
 from fieldgrant.functions.text import null_if_empty, or_default, plain_spelling, recoded, tidied
 from fieldgrant.operators.dedupe import flag_repeats
 from fieldgrant.operators.reshape import as_rows, named, union_all
-from fieldgrant.operators.sizing import on_all_cores
 from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS, Program
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Warehouse
@@ -70,8 +69,8 @@ FERTILIZER_COLUMNS = [column for columns in FERTILIZER_RULES.values() for column
 
 
 def read_staged(spark: SparkSession, data_dir: str, program: Program) -> DataFrame:
-    """A program's staging table, ready for work that touches most cells of every row."""
-    return on_all_cores(read_table(spark, data_dir, program.staging_table))
+    """A program's staging table."""
+    return read_table(spark, data_dir, program.staging_table)
 
 
 def tidy_columns(rows: DataFrame, *columns: str) -> DataFrame:

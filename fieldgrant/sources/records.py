@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgrant.functions.text import trimmed
-from fieldgrant.operators.sizing import fits_broadcast, on_all_cores
+from fieldgrant.operators.sizing import fits_broadcast
 from fieldgrant.workspace import materialize
 
 # How exports spell a cell without a value. Case matters.
@@ -61,7 +61,16 @@ def is_blank_record(record: Column) -> Column:
     return record.rlike(rf"\A{_BLANK_CELL}(?:,{_BLANK_CELL})*+\z")
 
 
-def with_cells(records: DataFrame, layout_of: Callable[[Column], Column]) -> DataFrame:
+def distinct_headers(records: DataFrame) -> DataFrame:
+    """Each `header` that the records have, once."""
+    headers = records.select("header").distinct()
+    # The estimate assumes that no header repeats. Written out, their true size is known.
+    return headers if fits_broadcast(headers) else materialize(headers)
+
+
+def with_cells(
+    records: DataFrame, layout_of: Callable[[Column], Column], headers: DataFrame | None = None
+) -> DataFrame:
     """Add each record's `cells`, its header's `layout`, and `well_formed`.
 
     A record is well-formed if its `header` and `line` are valid and have equally many cells.
@@ -69,13 +78,18 @@ def with_cells(records: DataFrame, layout_of: Callable[[Column], Column]) -> Dat
     Args:
         records: Rows of `feed_records`.
         layout_of: What the caller needs to know about an array of column names.
+        headers: The `distinct_headers` of these records or of more, if they are known already.
     """
-    split = _with_layouts(records, layout_of).withColumn("cells", split_record(F.col("line")))
+    headers = distinct_headers(records) if headers is None else headers
+    laid_out = _with_layouts(records, layout_of, headers)
+    split = laid_out.withColumn("cells", split_record(F.col("line")))
     same_width = F.array_size("cells") == F.col("_width")
     return split.withColumn("well_formed", F.coalesce(same_width, F.lit(False))).drop("_width")
 
 
-def _with_layouts(records: DataFrame, layout_of: Callable[[Column], Column]) -> DataFrame:
+def _with_layouts(
+    records: DataFrame, layout_of: Callable[[Column], Column], headers: DataFrame
+) -> DataFrame:
     """Parse each distinct header once and broadcast the result: millions of records share one.
 
     Should the headers be too many for that, every record parses its own.
@@ -87,13 +101,9 @@ def _with_layouts(records: DataFrame, layout_of: Callable[[Column], Column]) ->
         layout = F.when(names.isNotNull(), layout_of(names))
         return parsed.withColumns({"_width": F.array_size(names), "layout": layout})
 
-    headers = records.select("header").distinct()
     if not fits_broadcast(headers):
-        # The estimate assumes that no header repeats. Written out, their true size is known.
-        headers = materialize(headers)
-        if not fits_broadcast(headers):
-            return parse(records)
-    return on_all_cores(records, "record_id").join(F.broadcast(parse(headers)), "header", "left")
+        return parse(records)
+    return records.join(F.broadcast(parse(headers)), "header", "left")
 
 
 def positions_of(wanted: Sequence[str]) -> Callable[[Column], Column]:

@@ -1,7 +1,7 @@
 """Working space on the cluster's shared storage, and running independent Spark jobs at once."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -42,15 +42,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/fieldgrant/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, into the shared folder, and read them from there.
 
     This cuts the lineage, survives the loss of any executor, and gives the optimizer a true size
     and column pruning for whatever is built on top.
     """
-    folder = new_folder(rows.sparkSession, "step")
+    return _written(rows, _step_folder(rows.sparkSession), partition_by)
+
+
+def materialize_last(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove the steps that it materialized on the way."""
+    folder = _step_folder(spark)
+    with temporary_steps(spark):
+        return _written(build(), folder)
+
+
+def _step_folder(spark: SparkSession) -> str:
+    folder = new_folder(spark, "step")
     _temporary_folders.get([]).append(folder)
-    rows.write.parquet(folder)
+    return folder
+
+
+def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

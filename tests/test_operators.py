@@ -10,14 +10,15 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgrant.operators import joins
 from fieldgrant.operators.components import connected_components
 from fieldgrant.operators.dedupe import first_known, first_rows, flag_repeats, last_known
 from fieldgrant.operators.joins import lookup, lookup_all, narrowed
-from fieldgrant.operators.keys import assign_ids
+from fieldgrant.operators.keys import assign_ids, materialize_with_ids
 from fieldgrant.operators.merge import Policy, upsert
 from fieldgrant.operators.ordering import exact_percentiles, number_in_order, top_rows
 from fieldgrant.operators.rules import validate
-from fieldgrant.operators.sizing import fits_broadcast, on_all_cores
+from fieldgrant.operators.sizing import fits_broadcast
 from tests.tables import rows_of
 
 
@@ -70,10 +71,17 @@ def test_a_large_table_is_narrowed_to_a_small_batch_only(spark):
     assert rows_of(found) == [(-1, None), (3, True), (3, True)]
 
 
-def test_only_a_modest_table_is_dealt_out_to_all_cores(spark):
-    tiny, modest, large = (spark.range(rows, numPartitions=1) for rows in (10, 10**6, 10**12))
-    assert on_all_cores(tiny) is tiny and on_all_cores(large) is large
-    assert on_all_cores(modest).rdd.getNumPartitions() > 1
+def test_keys_that_are_small_but_too_many_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
+    table = spark.range(2_000_000)
+    assert narrowed(table, frame(spark, id=[1, 2, 3]), "id") is table
+
+
+def test_ids_given_while_writing_are_unique_new_and_only_for_the_chosen_rows(spark):
+    rows = spark.range(10_000, numPartitions=7)
+    numbered = materialize_with_ids(rows, "new_id", F.col("id") % 2 == 0, after=50)
+    figures = F.count("new_id"), F.count_distinct("new_id"), F.min("new_id")
+    assert tuple(numbered.agg(*figures).first()) == (5_000, 5_000, 51)
 
 
 def test_first_rows_take_one_whole_row_even_with_nulls(spark):
