@@ -28,13 +28,17 @@ def address_of(hamlet: str, x: str, y: str) -> Column:
     )
 
 
+def full_name() -> Column:
+    """A delivery's full name, composed from given names and surnames if it is blank."""
+    composed = F.concat(non_blank("nombres"), F.lit(" "), non_blank("apellidos"))
+    return F.coalesce(non_blank("nombres_completos"), composed)
+
+
 def _normalized(deliveries: DataFrame) -> DataFrame:
-    composed_name = F.concat(non_blank("nombres"), F.lit(" "), non_blank("apellidos"))
-    name = F.coalesce(non_blank("nombres_completos"), composed_name)
     return deliveries.withColumns(
         {
             "cedula": non_blank("cedula"),
-            "nombres_completos": or_default(name, UNSPECIFIED),
+            "nombres_completos": or_default(full_name(), UNSPECIFIED),
             "telefono": non_blank("telefono"),
             "genero": non_blank("genero"),
             "fecha_nacimiento": first_of_january(birth_year(F.col("edad"), F.col("anio"))),

@@ -30,7 +30,7 @@ def _load_program(
 ) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = read_deliveries(spark, data_dir, [program])
-    intake = lenient_intake(loader.not_yet_loaded(warehouse, deliveries))
+    intake = lenient_intake(loader.not_yet_loaded(warehouse, deliveries, [program]))
     if dry_run:
         return intake.groupBy("status", "tipo_cultivo").agg(F.count("*").alias("pending"))
 
@@ -113,6 +113,9 @@ def full_etl_run(
 
     In a new warehouse the operational tables start empty. Running it again, after success or
     after a stop, loads only what is missing. Returns `verify_load`'s report.
+
+    Raises:
+        ChangedInputError: A record has the id of another one that an earlier run has loaded.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     refresh_staging(
@@ -124,7 +127,7 @@ def full_etl_run(
     deliveries = union_all(
         as_deliveries(warehouse.read(program.staging_table), program) for program in PROGRAMS
     )
-    intake = lenient_intake(loader.not_yet_loaded(warehouse, deliveries))
+    intake = lenient_intake(loader.not_yet_loaded(warehouse, deliveries, PROGRAMS))
     with temporary_steps(spark), warehouse.update() as draft:
         loader.open_store(draft, data_dir=None)
         loader.load_deliveries(draft, intake, PROGRAMS)
@@ -134,9 +137,11 @@ def full_etl_run(
 def verify_load(tables: Tables, deliveries: DataFrame) -> DataFrame:
     """Per program and in TOTAL: staged rows, grants, failures, recipients, area and the verdict.
 
-    Each figure is counted in the table that holds it, so a row that got lost shows.
+    Each figure is counted in the table that holds it, so a row that got lost shows, and fails its
+    program. Grants from rows that are no longer staged belong to earlier runs and don't count.
     """
-    ledger = tables.read(LEDGER)
+    key = ["source", "id", "fingerprint"]
+    ledger = tables.read(LEDGER).join(deliveries.select(*key), key, "left_semi")
     granted = ledger.select(F.col("beneficio_id").alias("id"))
     grants = loader.loaded_grants(tables).join(granted, "id", "left_semi").select(
         F.col("tipo_beneficio").alias("program"),
@@ -155,6 +160,7 @@ def verify_load(tables: Tables, deliveries: DataFrame) -> DataFrame:
         ]
     )
     success_pct = or_default(percent(F.count("beneficiario_id"), F.count("is_staged")), 0.0)
+    adds_up = F.count("is_staged") == F.count("beneficiario_id") + F.count("status")
     scoped = facts.withColumn("program", F.explode(F.array("program", F.lit("TOTAL"))))
     return scoped.groupBy("program").agg(
         *named(
@@ -164,6 +170,6 @@ def verify_load(tables: Tables, deliveries: DataFrame) -> DataFrame:
             recipients=F.count_distinct("beneficiario_id"),
             hectares=total_or_zero("hectares"),
             success_pct=success_pct,
-            passed=success_pct >= MIN_SUCCESS_PCT,
+            passed=adds_up & (success_pct >= MIN_SUCCESS_PCT),
         )
     )

@@ -11,17 +11,23 @@ from pyspark.sql import functions as F
 from fieldgrant.functions.coordinates import STORED_TYPE
 from fieldgrant.functions.numbers import parse_double
 from fieldgrant.functions.text import or_default
-from fieldgrant.operators.joins import absent_from, lookup, scalar
-from fieldgrant.operators.keys import assign_ids
+from fieldgrant.operators.joins import lookup, narrowed, scalar, within_range_of
+from fieldgrant.operators.keys import materialize_with_ids
 from fieldgrant.operators.reshape import union_all
 from fieldgrant.plans.operational import registers
 from fieldgrant.plans.operational.intake import OK
 from fieldgrant.programs import FERTILIZER, MECHANIZATION, Program
 from fieldgrant.sources.deliveries import is_pending
-from fieldgrant.sources.ledger import LEDGER, LEDGER_SCHEMA, MAX_ERROR_LENGTH
+from fieldgrant.sources.ledger import (
+    LEDGER,
+    LEDGER_SCHEMA,
+    MAX_ERROR_LENGTH,
+    ChangedInputError,
+    with_fingerprint,
+)
 from fieldgrant.sources.schemas import SCHEMAS
 from fieldgrant.sources.warehouse import Draft, Tables, Written
-from fieldgrant.workspace import materialize, run_together
+from fieldgrant.workspace import run_together
 
 log = logging.getLogger(__name__)
 
@@ -74,12 +80,38 @@ def open_store(draft: Draft, data_dir: str | None) -> None:
     draft.create(LEDGER, LEDGER_SCHEMA)
 
 
-def not_yet_loaded(tables: Tables, deliveries: DataFrame) -> DataFrame:
-    """The pending deliveries that the ledger has no outcome for."""
-    pending = deliveries.where(is_pending())
-    if not tables.has(LEDGER):
-        return pending
-    return absent_from(pending, tables.read(LEDGER), ["source", "id"])
+def not_yet_loaded(tables: Tables, deliveries: DataFrame, programs: Sequence[Program]) -> DataFrame:
+    """The pending deliveries of the programs that the ledger has no outcome for."""
+    marked = with_is_loaded(tables, deliveries.where(is_pending()), programs)
+    return marked.where(~F.col("is_loaded")).drop("is_loaded")
+
+
+def unloaded_rows(tables: Tables, staged: DataFrame, program: Program) -> DataFrame:
+    """Like `not_yet_loaded`, for rows in a staging table's own columns. They get a fingerprint."""
+    rows = with_fingerprint(staged).withColumn("source", F.lit(program.staging_table))
+    return not_yet_loaded(tables, rows, [program]).drop("source")
+
+
+def with_is_loaded(tables: Tables, pending: DataFrame, programs: Sequence[Program]) -> DataFrame:
+    """Add `is_loaded` to deliveries of the programs: whether the ledger has an outcome for them.
+
+    Raises:
+        ChangedInputError: The ledger knows some of their ids with other content.
+    """
+    key = ["source", "id"]
+    if not tables.folders(LEDGER):
+        return pending.withColumn("is_loaded", F.lit(False))
+    own = tables.read(LEDGER).where(F.col("source").isin([p.staging_table for p in programs]))
+    entries = within_range_of(own, pending, "id")
+    known = narrowed(entries, pending, key).select(*key, F.struct("fingerprint").alias("entry"))
+    changed = pending.join(known, key).where(F.col("fingerprint") != F.col("entry.fingerprint"))
+    if example := changed.select(*key).first():
+        raise ChangedInputError(
+            f"row {example.id} of {example.source} was loaded with other content; "
+            "give new deliveries new ids, or load into a new warehouse"
+        )
+    marked = pending.join(known, key, "left")
+    return marked.select(*pending.columns, F.isnotnull("entry").alias("is_loaded"))
 
 
 def load_deliveries(draft: Draft, intake: DataFrame, programs: Sequence[Program]) -> LoadReport:
@@ -90,7 +122,12 @@ def load_deliveries(draft: Draft, intake: DataFrame, programs: Sequence[Program]
         intake: Deliveries that are not loaded yet, from `lenient_intake` or `strict_intake`.
         programs: The programs that they belong to.
     """
-    batch = materialize(with_grant_ids(draft, intake, F.col("status") == OK))
+    batch, last_known_recipient, _ = run_together(
+        draft.spark,
+        partial(with_grant_ids, draft, intake, F.col("status") == OK),
+        partial(draft.highest_id, "beneficiario"),
+        partial(registers.address_keys, draft),
+    )
     accepted = batch.where(F.isnotnull("beneficio_id"))
 
     # Nothing in the first wave needs the id of an address or a recipient; the second uses them.
@@ -98,10 +135,10 @@ def load_deliveries(draft: Draft, intake: DataFrame, programs: Sequence[Program]
         draft.spark,
         partial(registers.resolve_addresses, draft, accepted),
         partial(registers.resolve_recipients, draft, accepted, "address"),
-        partial(_record_outcomes, draft, batch),
+        partial(record_outcomes, draft, batch, last_known_recipient),
         partial(registers.add_associations, draft, accepted),
         partial(registers.add_crops, draft, accepted),
-        *(partial(_add_details, draft, accepted, program) for program in programs),
+        *(partial(add_details, draft, accepted, program) for program in programs),
     )
     members = registers.claimed_memberships(accepted)
     identified = partial(registers.with_recipient_id, recipients=recipients)
@@ -120,10 +157,9 @@ def load_deliveries(draft: Draft, intake: DataFrame, programs: Sequence[Program]
 
 
 def with_grant_ids(draft: Draft, deliveries: DataFrame, is_granted: Column) -> DataFrame:
-    """Add `beneficio_id`: for the deliveries that become grants, an id that no grant has."""
+    """Materialize deliveries, with an unused `beneficio_id` for those that become grants."""
     highest = draft.highest_id("beneficio")
-    numbered = assign_ids(deliveries, "beneficio_id", ["precedence", "id"], highest)
-    return numbered.withColumn("beneficio_id", F.when(is_granted, F.col("beneficio_id")))
+    return materialize_with_ids(deliveries, "beneficio_id", is_granted, highest)
 
 
 def grant_rows(granted: DataFrame) -> DataFrame:
@@ -132,7 +168,8 @@ def grant_rows(granted: DataFrame) -> DataFrame:
     return granted.selectExpr(*renamed, "localtimestamp() AS created_at")
 
 
-def _add_details(draft: Draft, accepted: DataFrame, program: Program) -> Written:
+def add_details(draft: Draft, accepted: DataFrame, program: Program) -> Written:
+    """Append the detail row of each of the program's deliveries, under its `beneficio_id`."""
     own = accepted.where(F.col("program") == program.tag)
     details = own.select(F.col("beneficio_id").alias("id"), f"{program.detail_table}.*")
     return draft.append(program.detail_table, details.withColumns(_derived_details(program)))
@@ -148,10 +185,11 @@ def _derived_details(program: Program) -> dict[str, Column]:
     return {}
 
 
-def _record_outcomes(draft: Draft, batch: DataFrame) -> Written:
+def record_outcomes(draft: Draft, batch: DataFrame, last_known_recipient: int) -> Written:
+    """Enter deliveries in the ledger, with their `status`, `error_message` and `beneficio_id`."""
     entries = {
         "error_message": F.substring("error_message", 1, MAX_ERROR_LENGTH),
-        "last_known_recipient": F.lit(draft.highest_id("beneficiario")),
+        "last_known_recipient": F.lit(last_known_recipient),
     }
     return draft.append(LEDGER, batch.withColumns(entries))
 
@@ -162,6 +200,11 @@ def loaded_grants(tables: Tables) -> DataFrame:
     return tables.read("beneficio").where(F.col("id") >= first_id)
 
 
+def is_newcomer(entries: DataFrame, recipient_id: str) -> Column:
+    """Whether a recipient was added by or after the first load of the given ledger entries."""
+    return or_default(F.col(recipient_id) > scalar(entries, F.min("last_known_recipient")), False)
+
+
 def read_outcomes(tables: Tables, program: Program) -> DataFrame:
     """The program's ledger rows.
 

@@ -9,6 +9,7 @@ from fieldgrant.functions.coordinates import migrated_coordinate
 from fieldgrant.functions.numbers import percent, sum_or_zero, total_or_zero
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.plans.operational.loader import OPERATIONAL_TABLES
+from fieldgrant.plans.operational.registers import ADDRESS_KEYS
 from fieldgrant.programs import PROGRAMS, SEEDS, program_tag
 from fieldgrant.sources.store import read_grants
 from fieldgrant.sources.tables import available_tables, read_table
@@ -35,6 +36,7 @@ def stored_coordinate_migration(
         if as_text:
             converted = {name: migrated_coordinate(name) for name in as_text}
             draft.replace("direccion", addresses.withColumns(converted))
+            draft.forget(ADDRESS_KEYS)
     return draft.read("direccion")
 
 

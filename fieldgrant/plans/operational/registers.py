@@ -14,9 +14,12 @@ from fieldgrant.operators.keys import assign_ids
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.plans.operational.intake import address_of, lenient_intake
 from fieldgrant.sources.deliveries import is_pending, read_deliveries
+from fieldgrant.sources.schemas import SCHEMAS
+from fieldgrant.sources.tables import available_tables
 from fieldgrant.sources.warehouse import Draft, Warehouse, Written
 from fieldgrant.workspace import materialize, run_together
 
+ADDRESS_KEYS = "direccion_claves"
 NAME_REGISTER_SCHEMA = "id bigint, nombre string"
 PERSON_COLUMNS = ("nombres_completos", "telefono", "genero", "fecha_nacimiento")
 
@@ -31,12 +34,25 @@ def _resolved(wanted: DataFrame, stored: DataFrame, key: str, highest_id: int) -
     return materialize(assign_ids(matched, "id", key, highest_id))
 
 
+def address_keys(draft: Draft) -> DataFrame:
+    """The `id` and normalized `address` of every stored address.
+
+    They are kept in a table of their own, so that each address is trimmed and parsed only once.
+    """
+    address = address_of("recinto_comuna_sector", "coordenada_x", "coordenada_y")
+    parsed = draft.read("direccion").select("id", address.alias("address"))
+    if not draft.has(ADDRESS_KEYS):
+        draft.replace(ADDRESS_KEYS, parsed)
+    elif draft.highest_id("direccion") > (covered := draft.note(ADDRESS_KEYS, 0)):
+        draft.append(ADDRESS_KEYS, parsed.where(F.col("id") > covered))
+    draft.set_note(ADDRESS_KEYS, draft.highest_id("direccion"))
+    return draft.read(ADDRESS_KEYS)
+
+
 def resolve_addresses(draft: Draft, deliveries: DataFrame) -> DataFrame:
     """Each distinct `address` of the deliveries with their `count`, `stored_id` and `id`."""
-    address = address_of("recinto_comuna_sector", "coordenada_x", "coordenada_y")
-    stored = draft.read("direccion").withColumn("address", address)
     wanted = deliveries.groupBy("address").count()
-    return _resolved(wanted, stored, "address", draft.highest_id("direccion"))
+    return _resolved(wanted, address_keys(draft), "address", draft.highest_id("direccion"))
 
 
 def resolve_recipients(draft: Draft, deliveries: DataFrame, *carried: str) -> DataFrame:
@@ -55,7 +71,13 @@ def unknown(resolved: DataFrame) -> DataFrame:
 
 def add_addresses(draft: Draft, addresses: DataFrame) -> Written:
     """Append the new ones among resolved addresses."""
-    return draft.append("direccion", unknown(addresses).select("id", "address.*"))
+    written, _ = run_together(
+        draft.spark,
+        lambda: draft.append("direccion", unknown(addresses).select("id", "address.*")),
+        lambda: draft.append(ADDRESS_KEYS, unknown(addresses)),
+    )
+    draft.set_note(ADDRESS_KEYS, draft.highest_id("direccion"))
+    return written
 
 
 def add_recipients(draft: Draft, recipients: DataFrame, addresses: DataFrame) -> Written:
@@ -111,21 +133,35 @@ def _pending_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return lenient_intake(read_deliveries(spark, data_dir).where(is_pending()))
 
 
+def _open_registers(draft: Draft, data_dir: str, *required: str) -> None:
+    """Adopt the required tables, and those at hand that they point to or that point to them."""
+    related = {"beneficio", "beneficiario", "beneficiario_asociacion", "direccion"}
+    draft.adopt(data_dir, *required, *related.intersection(available_tables(draft.spark, data_dir)))
+    draft.create("direccion", SCHEMAS["direccion"])
+
+
+def _register_people(draft: Draft, deliveries: DataFrame) -> DataFrame:
+    """Resolve the deliveries' recipients, and add the new ones with their addresses."""
+    people = resolve_recipients(draft, deliveries, "source", "address")
+    addresses = resolve_addresses(draft, unknown(people))
+    add_addresses(draft, addresses)
+    add_recipients(draft, people, addresses)
+    return people
+
+
 def recipient_register_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Add the unknown people of all four programs' pending rows to the recipient register.
 
     The first write wins: stored recipients stay as they are, and a new one takes all values from
-    their first delivery. Addresses are left to the program loads, so people who are registered here
-    have none. Returns one row per cedula, with the table and row that it came from.
+    their first delivery, also the address, which is found or created. Returns one row per cedula,
+    with the table and row that it came from.
     """
     with Warehouse(spark, warehouse_dir).update() as draft:
-        draft.adopt(data_dir, "beneficiario")
+        _open_registers(draft, data_dir, "beneficiario")
         stored = draft.read("beneficiario")
-        deliveries = _pending_deliveries(spark, data_dir)
-        newcomers = unknown(resolve_recipients(draft, deliveries, "source"))
-        draft.append("beneficiario", newcomers)
+        newcomers = unknown(_register_people(draft, _pending_deliveries(spark, data_dir)))
 
     origin = {"source": F.lit("beneficiario"), "source_id": F.col("id")}
     veterans = first_rows(stored.select("id", "cedula", *PERSON_COLUMNS), "cedula")
@@ -143,7 +179,7 @@ def address_register_merge(
     had before the run, if any, and the `direccion_id` that it has now.
     """
     with Warehouse(spark, warehouse_dir).update() as draft:
-        draft.adopt(data_dir, "direccion")
+        _open_registers(draft, data_dir, "direccion")
         addresses = resolve_addresses(draft, _pending_deliveries(spark, data_dir))
         add_addresses(draft, addresses)
     return addresses.selectExpr(
@@ -169,12 +205,11 @@ def association_membership_merge(
     deliveries = _pending_deliveries(spark, data_dir)
     staged = claimed_memberships(deliveries)
     with Warehouse(spark, warehouse_dir).update() as draft:
-        draft.adopt(data_dir, "beneficiario", "beneficiario_asociacion")
+        _open_registers(draft, data_dir, "beneficiario", "beneficiario_asociacion")
         recipients, memberships = draft.read("beneficiario"), draft.read("beneficiario_asociacion")
 
         def enroll_members() -> Written:
-            people = resolve_recipients(draft, deliveries)
-            draft.append("beneficiario", unknown(people))
+            people = _register_people(draft, deliveries)
             return add_memberships(draft, with_recipient_id(staged, people, spread_by="asociacion"))
 
         run_together(spark, lambda: add_associations(draft, deliveries), enroll_members)

@@ -15,8 +15,9 @@ from fieldgrant.plans.transform import cleaning, entities, validation
 from fieldgrant.plans.transform.enrichment import with_crop_attributes
 from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS
 from fieldgrant.sources.deliveries import is_pending
+from fieldgrant.sources.ledger import with_fingerprint
 from fieldgrant.sources.lookups import read_crop_catalogue
-from fieldgrant.sources.warehouse import Draft, Warehouse
+from fieldgrant.sources.warehouse import Draft, Warehouse, Written
 from fieldgrant.workspace import run_together
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,25 @@ FERTILIZER_BENEFIT_COLUMNS = """
     organico_foliar precio_kit lugar_entrega observacion""".split()
 
 
-def _write_entities(draft: Draft, prefix: str, tables: Mapping[str, DataFrame]) -> None:
+def judge_seeds(draft: Draft, staged: DataFrame, as_of: date) -> Written:
+    """Clean, standardize and validate seed rows into `seed_valid` and `seed_invalid`."""
+    judged = (
+        cleaning.clean_seeds(with_fingerprint(staged), as_of)
+        .transform(cleaning.standardize_seeds)
+        .transform(validation.validate_leniently)
+    )
+    return validation.split_by_validity(draft, judged, "seed", validation.lenient_counts())
+
+
+def judge_fertilizer(draft: Draft, staged: DataFrame, as_of: date) -> Written:
+    """Clean and validate fertilizer rows into `fertilizer_valid` and `fertilizer_invalid`."""
+    cleaned = cleaning.clean_fertilizer(with_fingerprint(staged), as_of)
+    judged = validation.validate_fertilizer(cleaned)
+    return validation.split_by_validity(draft, judged, "fertilizer", cleaning.correction_counts())
+
+
+def write_entities(draft: Draft, prefix: str, tables: Mapping[str, DataFrame]) -> None:
+    """Replace the tables `<prefix>_<name>` side by side, and log their sizes."""
     writes = [partial(draft.replace, f"{prefix}_{name}", rows) for name, rows in tables.items()]
     counts = [written.count for written in run_together(draft.spark, *writes)]
     log.info("%s entities: %s", prefix, dict(zip(tables, counts, strict=True)))
@@ -50,11 +69,6 @@ def seed_transform_job(
     """
     pending = cleaning.read_staged(spark, data_dir, SEEDS).where(is_pending())
     catalogue = read_crop_catalogue(spark, data_dir)
-    judged = (
-        cleaning.clean_seeds(pending, as_of)
-        .transform(cleaning.standardize_seeds)
-        .transform(validation.validate_leniently)
-    )
     keys = {
         "cedula": F.col("cedula_corregida"),
         "person_key": F.coalesce("cedula_corregida", "nombres_apellidos"),
@@ -62,7 +76,7 @@ def seed_transform_job(
         "codigo_cultivo": F.col("tipo_cultivo"),
     }
     with Warehouse(spark, warehouse_dir).update() as draft:
-        validation.split_by_validity(draft, judged, "seed", validation.lenient_counts())
+        judge_seeds(draft, pending, as_of)
         rows = draft.read("seed_valid").where(entities.is_named()).withColumns(keys)
         named_things = {
             "persons": entities.seed_persons(rows),
@@ -70,13 +84,13 @@ def seed_transform_job(
             "organizations": entities.organizations(rows, "organizacion"),
             "crops": entities.crops(rows, "tipo_cultivo", catalogue),
         }
-        _write_entities(draft, "seed", named_things)
+        write_entities(draft, "seed", named_things)
         recipients = draft.read("seed_persons").where("is_seed_recipient")
         linked = {
             "recipients": recipients.select("person_key", "first_id", "hectarias_totales"),
             "benefits": _seed_benefits(draft, rows, catalogue),
         }
-        _write_entities(draft, "seed", linked)
+        write_entities(draft, "seed", linked)
 
     return draft.read("seed_benefits").select(
         "id", "person_key", "person_first_id", "place_key", "organizacion", "tipo_cultivo",
@@ -96,6 +110,20 @@ def _seed_benefits(draft: Draft, rows: DataFrame, catalogue: DataFrame) -> DataF
     )
 
 
+def fertilizer_entities(rows: DataFrame, catalogue: DataFrame) -> dict[str, DataFrame]:
+    """The entity tables of valid fertilizer rows that have a `person`; the first row wins."""
+    people = rows.where(F.isnotnull("nombres_apellidos"))
+    enrolled = ["cedula", "nombres_apellidos"]
+    described = people.select("person", "id", *entities.PERSON_TEXTS, "edad")
+    return {
+        "persons": first_rows(described, "person"),
+        "recipients": first_rows(people.select(*enrolled, "id", "hectareas"), enrolled),
+        "organizations": entities.organizations(rows, "asociaciones"),
+        "places": entities.fertilizer_places(rows),
+        "crops": entities.crops(rows, "cultivo", catalogue),
+    }
+
+
 def fertilizer_transform_job(
     spark: SparkSession,
     data_dir: str,
@@ -109,30 +137,19 @@ def fertilizer_transform_job(
     the other tables by their natural keys.
     """
     pending = cleaning.read_staged(spark, data_dir, FERTILIZER).where(is_pending())
-    judged = validation.validate_fertilizer(cleaning.clean_fertilizer(pending, as_of))
     with Warehouse(spark, warehouse_dir).update() as draft:
-        validation.split_by_validity(draft, judged, "fertilizer", cleaning.correction_counts())
+        judge_fertilizer(draft, pending, as_of)
         person = entities.identity("nombres_apellidos")
         rows = draft.read("fertilizer_valid").withColumn("person", person)
-        people = rows.where(F.isnotnull("nombres_apellidos"))
         tables = {
             "benefits": rows.select(
                 "id", "person", "asociaciones", "canton", "parroquia", "recinto",
                 F.lit(FERTILIZER.tag).alias("tipo_beneficio"),
                 *FERTILIZER_BENEFIT_COLUMNS,
             ),
-            "persons": first_rows(
-                people.select("person", "id", *entities.PERSON_TEXTS, "edad"), "person"
-            ),
-            "recipients": first_rows(
-                people.select("cedula", "nombres_apellidos", "id", "hectareas"),
-                ["cedula", "nombres_apellidos"],
-            ),
-            "organizations": entities.organizations(rows, "asociaciones"),
-            "places": entities.fertilizer_places(rows),
-            "crops": entities.crops(rows, "cultivo", read_crop_catalogue(spark, data_dir)),
+            **fertilizer_entities(rows, read_crop_catalogue(spark, data_dir)),
         }
-        _write_entities(draft, "fertilizer", tables)
+        write_entities(draft, "fertilizer", tables)
 
     names = ["invalid", *tables]
     written = union_all(

@@ -1,9 +1,11 @@
 """The batches that the upserts take: staged rows in common columns, with tidied texts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldgrant.plans.transform.cleaning import tidy_columns
-from fieldgrant.programs import Program
+from fieldgrant.plans.transform.entities import is_named
+from fieldgrant.programs import SEEDS, Program
 from fieldgrant.sources.deliveries import is_pending, read_deliveries
 
 PERSON_FIELDS = ("cedula", "nombres_completos", "telefono", "genero")
@@ -15,6 +17,12 @@ def tidy_batch(deliveries: DataFrame) -> DataFrame:
     return tidy_columns(deliveries, *PERSON_FIELDS, *PLACE_LEVELS, "asociacion")
 
 
+def names_a_person() -> Column:
+    """Whether a tidied delivery has a name. Only seed exports spell a missing one NULL."""
+    name = "nombres_completos"
+    return F.when(F.col("program") == SEEDS.tag, is_named(name)).otherwise(F.isnotnull(name))
+
+
 def pending_batch(spark: SparkSession, data_dir: str, *programs: Program) -> DataFrame:
     """The programs' pending deliveries, tidied."""
     return tidy_batch(read_deliveries(spark, data_dir, programs).where(is_pending()))

@@ -1,6 +1,7 @@
 """Adding benefits on top of upserted entities, and the load that does both."""
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,42 +12,41 @@ from fieldgrant.operators.dedupe import first_rows
 from fieldgrant.operators.joins import absent_from, lookup, narrowed
 from fieldgrant.operators.merge import INSERTED
 from fieldgrant.operators.reshape import named, union_all
-from fieldgrant.plans.operational import registers
-from fieldgrant.plans.operational.intake import address_of
-from fieldgrant.plans.operational.loader import (
-    GRANT_SOURCE_COLUMNS,
-    OPERATIONAL_TABLES,
-    grant_rows,
-    with_grant_ids,
-)
+from fieldgrant.plans.operational import loader, registers
+from fieldgrant.plans.operational.intake import OK, address_of
 from fieldgrant.plans.transform.entities import identity, place_key
-from fieldgrant.plans.upsert.batches import tidy_batch
+from fieldgrant.plans.transform.jobs import judge_fertilizer, judge_seeds
+from fieldgrant.plans.upsert.batches import names_a_person, tidy_batch
 from fieldgrant.plans.upsert.entities import upsert_organizations, upsert_persons, upsert_places
-from fieldgrant.plans.upsert.matching import read_tidied_addresses
-from fieldgrant.programs import FERTILIZER, SEEDS, Program, program_tag
-from fieldgrant.sources.deliveries import as_deliveries, is_pending, read_deliveries
+from fieldgrant.plans.upsert.matching import tidied_addresses
+from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS, Program, program_tag
+from fieldgrant.sources.deliveries import as_deliveries, is_pending
+from fieldgrant.sources.ledger import LEDGER, LEDGER_SCHEMA
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Draft, Warehouse, Written
-from fieldgrant.workspace import materialize, run_together
+from fieldgrant.workspace import materialize, run_together, temporary_steps
 
 log = logging.getLogger(__name__)
 
+INVALID = "invalid"
 NO_PERSON = "no_person"
-OUTCOMES = (NO_PERSON, "no_date", "exists", "repeat", INSERTED)
+NO_DATE = "no_date"
+EXISTS = "exists"
+OUTCOMES = (NO_PERSON, NO_DATE, EXISTS, "repeat", INSERTED)
 
-# Who takes part in which program, and what became of each delivery.
+FAILURES = {NO_PERSON: "required name is missing", NO_DATE: "required date is missing"}
+
+# Who takes part in which program, and the person, place and organization of each delivery.
 ENROLLMENTS = "beneficiario_programa"
-UPSERT_LEDGER = "upsert_ledger"
+DELIVERY_LINKS = "delivery_links"
 
 
-def pending_seed_benefits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pending seed deliveries, dated by their pick-up if known and worth the money spent."""
-    seeds = read_table(spark, data_dir, SEEDS.staging_table).where(is_pending())
-    booked = {
-        "fecha_entrega": F.coalesce("fecha_retiro", "fecha_entrega"),
-        SEEDS.own_names["monto"]: F.col("inversion"),
-    }
-    return as_deliveries(seeds.withColumns(booked), SEEDS)
+def seed_benefits(seeds: DataFrame) -> DataFrame:
+    """Seed rows as deliveries, dated by their pick-up if known and worth the money spent."""
+    detail = F.col(SEEDS.detail_table)
+    day = F.coalesce(detail["fecha_retiro"], "fecha_entrega")
+    booked = {"fecha_entrega": day, "monto": detail["inversion"]}
+    return as_deliveries(seeds, SEEDS).withColumns(booked)
 
 
 def judge_seed_benefits(rows: DataFrame, grants: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ def judge_seed_benefits(rows: DataFrame, grants: DataFrame) -> DataFrame:
     verdicts = claims.agg(F.min("id").alias("first_id"), F.max("is_stored").alias("is_stored"))
     obstacles = {
         NO_PERSON: F.isnull("beneficiario_id"),
-        "no_date": F.isnull("fecha_entrega"),
-        "exists": F.col("is_stored"),
+        NO_DATE: F.isnull("fecha_entrega"),
+        EXISTS: F.col("is_stored"),
         "repeat": F.col("id") > F.col("first_id"),
     }
     judged = lookup(rows, verdicts.where(F.isnotnull("first_id")), day)
@@ -71,12 +71,23 @@ def judge_seed_benefits(rows: DataFrame, grants: DataFrame) -> DataFrame:
 def _numbered(draft: Draft, judged: DataFrame) -> DataFrame:
     """Add `tipo_cultivo`, and an unused `beneficio_id` to the rows that are to be inserted."""
     cropped = judged.withColumn("tipo_cultivo", as_code("cultivo"))
-    return with_grant_ids(draft, cropped, F.col("outcome") == INSERTED)
+    return loader.with_grant_ids(draft, cropped, F.col("outcome") == INSERTED)
 
 
-def append_grants(draft: Draft, numbered: DataFrame) -> Written:
-    """Append the rows that were given a `beneficio_id`."""
-    return draft.append("beneficio", grant_rows(numbered.where(F.isnotnull("beneficio_id"))))
+def _book(draft: Draft, rows: DataFrame, program: Program, last_known_recipient: int) -> None:
+    """Append a grant and its detail row for each numbered row, and enter all in the ledger."""
+    granted, outcome = rows.where(F.isnotnull("beneficio_id")), F.col("outcome")
+    message = first_label({text: outcome == failure for failure, text in FAILURES.items()})
+    entries = {
+        "status": F.when(outcome == INSERTED, OK).otherwise(outcome),
+        "error_message": F.when(outcome == INVALID, F.col("error_message")).otherwise(message),
+    }
+    run_together(
+        draft.spark,
+        partial(draft.append, "beneficio", loader.grant_rows(granted)),
+        partial(loader.add_details, draft, granted, program),
+        partial(loader.record_outcomes, draft, rows.withColumns(entries), last_known_recipient),
+    )
 
 
 def benefit_insert_if_absent(
@@ -84,49 +95,60 @@ def benefit_insert_if_absent(
 ) -> DataFrame:
     """Append pending seed rows as grants, unless the person has a seed grant on that day.
 
-    That makes a replayed batch harmless. Returns each row's person, date and `outcome`, which are
-    also kept in `seed_insert_outcomes`.
+    That makes a replayed batch harmless, and a row that any other load has dealt with is never
+    inserted either. Rows without a person or a date stay pending. Returns each row's person, date
+    and `outcome`, which are also kept in `seed_insert_outcomes`.
     """
-    rows = pending_seed_benefits(spark, data_dir).withColumn("cedula", trimmed("cedula"))
-    counts = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES}
-    with Warehouse(spark, warehouse_dir).update() as draft:
-        draft.adopt(data_dir, "beneficiario", "beneficio")
+    pending = read_table(spark, data_dir, SEEDS.staging_table).where(is_pending())
+    rows = seed_benefits(pending).withColumn("cedula", trimmed("cedula"))
+    outcome = F.col("outcome")
+    counts = {name: F.count_if(outcome == name) for name in OUTCOMES}
+    with temporary_steps(spark), Warehouse(spark, warehouse_dir).update() as draft:
+        draft.adopt(data_dir, "beneficiario", "beneficio", SEEDS.staging_table)
+        draft.create(LEDGER, LEDGER_SCHEMA)
         holders = narrowed(draft.read("beneficiario"), rows, "cedula").groupBy("cedula")
         oldest = holders.agg(F.min("id").alias("beneficiario_id"))
-        resolved = materialize(lookup(rows, oldest, "cedula"))
-        numbered = _numbered(draft, judge_seed_benefits(resolved, draft.read("beneficio")))
-        kept = numbered.select("id", "outcome", *GRANT_SOURCE_COLUMNS)
-        outcomes = draft.replace("seed_insert_outcomes", kept, counts)
-        append_grants(draft, outcomes.rows)
+        marked = loader.with_is_loaded(draft, rows, [SEEDS])
+        resolved = materialize(lookup(marked, oldest, "cedula"))
+        settled = F.when(F.col("is_loaded") & (outcome == INSERTED), EXISTS).otherwise(outcome)
+        judged = judge_seed_benefits(resolved, draft.read("beneficio"))
+        numbered = _numbered(draft, judged.withColumn("outcome", settled))
+        decided = numbered.where(~F.col("is_loaded") & ~outcome.isin(*FAILURES))
+        _book(draft, decided, SEEDS, draft.highest_id("beneficiario"))
+        report = numbered.selectExpr("id", "beneficiario_id", "fecha_entrega AS fecha", "outcome")
+        outcomes = draft.replace("seed_insert_outcomes", report, counts)
     log.info("seed benefits: %s", outcomes.metrics)
-    return outcomes.rows.selectExpr("id", "beneficiario_id", "fecha_entrega AS fecha", "outcome")
+    return outcomes.rows
 
 
 def entity_upsert_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
 ) -> DataFrame:
-    """Load the pending seed batch and then the pending fertilizer batch by upsert.
+    """Clean and validate the pending seed and fertilizer rows, and load the valid ones by upsert.
 
-    Each batch upserts organizations, places and persons, enrolls its persons in the program and
-    in their associations, and adds its benefits: seeds at most one per person and day, fertilizer
-    all. A batch is published whole, with a ledger that links each delivery to its grant, place
-    and organization and keeps a second run from loading it again.
+    The rows pass through the same steps and tables as in `seed_transform_job` and
+    `fertilizer_transform_job`, and then through `load_by_upsert`. Each program is published whole.
 
     Returns the number of rows per `program`, `entity` and `action`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    batches = {
-        SEEDS: pending_seed_benefits(spark, data_dir),
-        FERTILIZER: read_deliveries(spark, data_dir, [FERTILIZER]).where(is_pending()),
-    }
+    standard = {"cedula": F.col("cedula_corregida"), "cultivo": F.col("tipo_cultivo")}
     actions = []
-    for program, batch in batches.items():
-        if warehouse.has(UPSERT_LEDGER):
-            batch = absent_from(batch, warehouse.read(UPSERT_LEDGER), ["source", "id"])
-        with warehouse.update() as draft:
-            draft.adopt(data_dir, *OPERATIONAL_TABLES)
-            addresses = read_tidied_addresses(spark, data_dir)
-            touched = _upsert_batch(draft, tidy_batch(batch), program, addresses)
+    for program, judge in ((SEEDS, judge_seeds), (FERTILIZER, judge_fertilizer)):
+        with temporary_steps(spark), warehouse.update() as draft:
+            loader.open_store(draft, data_dir)
+            draft.adopt(data_dir, program.staging_table)
+            staged = read_table(spark, data_dir, program.staging_table)
+            judged = judge(draft, loader.unloaded_rows(draft, staged, program), as_of).rows
+            valid = judged.where("es_valido")
+            if program is SEEDS:
+                batch = seed_benefits(valid.withColumns(standard))
+            else:
+                batch = as_deliveries(valid, program)
+            touched = load_by_upsert(draft, batch, judged.where(~F.col("es_valido")), program)
         actions += [
             rows.select(*named(program=F.lit(program.tag), entity=F.lit(entity)), "action")
             for entity, rows in touched.items()
@@ -135,34 +157,56 @@ def entity_upsert_load(
     return tallies.agg(F.count("*").alias("row_count"))
 
 
-def _upsert_batch(
-    draft: Draft, batch: DataFrame, program: Program, addresses: DataFrame
+def load_by_upsert(
+    draft: Draft, valid: DataFrame, invalid: DataFrame, program: Program
 ) -> dict[str, DataFrame]:
-    """Apply one tidied batch; return each entity's rows with their `action`."""
+    """Load one program's judged rows into an opened store, and enter all of them in the ledger.
+
+    Organizations, places and persons are upserted, and the persons enrolled in the program and in
+    their associations. Then come the grants: of seeds at most one per person and day, else all.
+
+    Args:
+        draft: An update in which `open_store` has been called.
+        valid: The deliveries to load.
+        invalid: The `id`, `fingerprint` and `errors` of the rows that become no grant.
+        program: The program that they belong to.
+
+    Returns:
+        Each entity's rows with their `action`.
+    """
+    batch, last_known_recipient = tidy_batch(valid), draft.highest_id("beneficiario")
     organizations, places, (persons, person_ids) = run_together(
         draft.spark,
         partial(upsert_organizations, draft, batch, draft.read("beneficiario_asociacion")),
-        partial(upsert_places, draft, batch, program, addresses),
+        partial(upsert_places, draft, batch, program, tidied_addresses(draft.read("direccion"))),
         partial(_upsert_residents, draft, batch),
     )
-    links = {"person": identity("nombres_completos"), "place_key": place_key("recinto")}
-    resolved = lookup(batch.withColumns(links), person_ids, "person")
+    person = F.when(names_a_person(), identity("nombres_completos"))
+    keys = {"person": person, "place_key": place_key("recinto")}
+    resolved = lookup(batch.withColumns(keys), person_ids, "person")
     if program is SEEDS:
         judged = judge_seed_benefits(materialize(resolved), draft.read("beneficio"))
     else:
         outcome = first_label({NO_PERSON: F.isnull("beneficiario_id")}, INSERTED)
         judged = resolved.withColumn("outcome", outcome)
-    numbered = materialize(_numbered(draft, judged))
+    refusal = named(
+        source=F.lit(program.staging_table),
+        outcome=F.lit(INVALID),
+        error_message=F.concat(F.lit("broken rules: "), F.array_join("errors", ", ")),
+    )
+    rows = _numbered(draft, union_all([judged, invalid.select("id", "fingerprint", *refusal)]))
 
-    ledger = numbered.select(
+    links = rows.select(
         "source", "id", "outcome", "beneficio_id", "beneficiario_id", "place_key", "asociacion"
     )
-    enrollments, memberships, *_ = run_together(
+    enrollments, memberships, linked, *_ = run_together(
         draft.spark,
-        partial(_enroll, draft, numbered),
-        partial(registers.add_memberships, draft, numbered),
-        partial(append_grants, draft, numbered),
-        partial(draft.append, UPSERT_LEDGER, ledger),
+        partial(_enroll, draft, rows),
+        partial(registers.add_memberships, draft, rows),
+        partial(draft.append, DELIVERY_LINKS, links),
+        partial(registers.add_associations, draft, rows),
+        partial(registers.add_crops, draft, rows),
+        partial(_book, draft, rows, program, last_known_recipient),
     )
     return {
         "organizations": organizations.rows,
@@ -170,7 +214,7 @@ def _upsert_batch(
         "persons": persons.rows,
         "recipients": enrollments.rows.withColumn("action", F.lit(INSERTED)),
         "memberships": memberships.rows.withColumn("action", F.lit(INSERTED)),
-        "benefits": ledger.withColumnRenamed("outcome", "action"),
+        "benefits": linked.rows.withColumnRenamed("outcome", "action"),
     }
 
 

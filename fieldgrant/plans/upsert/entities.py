@@ -1,7 +1,6 @@
 """Upserts of persons, places and organizations: unlike the registers, these update stored rows."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +12,13 @@ from fieldgrant.operators.keys import assign_ids
 from fieldgrant.operators.merge import INSERTED, Policy, action_counts, upsert
 from fieldgrant.operators.reshape import named
 from fieldgrant.plans.transform.cleaning import tidy_columns
-from fieldgrant.plans.transform.entities import identity, is_named, organization_kind, place_key
-from fieldgrant.plans.upsert.batches import PERSON_FIELDS, pending_batch
-from fieldgrant.plans.upsert.matching import match_persons, read_tidied_addresses
+from fieldgrant.plans.transform.entities import identity, organization_kind, place_key
+from fieldgrant.plans.upsert.batches import PERSON_FIELDS, names_a_person, pending_batch
+from fieldgrant.plans.upsert.matching import match_persons, tidied_addresses
 from fieldgrant.programs import FERTILIZER, SEEDS, Program
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Draft, Warehouse, Written
-from fieldgrant.workspace import materialize
+from fieldgrant.workspace import materialize, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +26,7 @@ ORGANIZATIONS = "organizacion"
 PLACES = "ubicacion"
 
 # What each program's coordinates do to those of a place that is known already.
-COORDINATE_POLICIES: Mapping[Program, Policy] = {SEEDS: Policy.OVERWRITE, FERTILIZER: Policy.FILL}
+COORDINATE_POLICIES = {SEEDS.tag: Policy.OVERWRITE, FERTILIZER.tag: Policy.FILL}
 
 
 def upsert_persons(draft: Draft, batch: DataFrame, *gap_fillers: str) -> tuple[Written, DataFrame]:
@@ -42,10 +41,11 @@ def upsert_persons(draft: Draft, batch: DataFrame, *gap_fillers: str) -> tuple[W
         that each `person` of the batch now has.
     """
     stored = draft.read("beneficiario")
-    people = batch.where(is_named("nombres_completos")).select(
+    people = batch.where(names_a_person()).select(
         identity("nombres_completos").alias("person"), "id", *PERSON_FIELDS, *gap_fillers
     )
-    matched = match_persons(first_rows(people, "person"), tidy_columns(stored, "nombres_completos"))
+    firsts = materialize(first_rows(people, "person"))
+    matched = match_persons(firsts, tidy_columns(stored, "nombres_completos"))
     highest = draft.highest_id("beneficiario")
     resolved = materialize(assign_ids(matched, "beneficiario_id", "id", highest))
 
@@ -75,7 +75,7 @@ def upsert_places(
 ) -> Written:
     """Merge the batch's places into the place table, which starts from the tidied `addresses`."""
     stored = draft.read(PLACES) if draft.has(PLACES) else offered_places(addresses, "direccion")
-    policies = dict.fromkeys(("x", "y"), COORDINATE_POLICIES[program])
+    policies = dict.fromkeys(("x", "y"), COORDINATE_POLICIES[program.tag])
     merged = upsert(stored, offered_places(batch, program.staging_table), "place_key", policies)
     written = draft.replace(PLACES, merged, action_counts(), ["action"])
     log.info("places from %s: %s", program.staging_table, written.metrics)
@@ -112,7 +112,7 @@ def person_upsert(
     Returns the merged register with each row's `action`. `ref_id` is the recipient's id, or the
     staging id for someone who was inserted.
     """
-    with Warehouse(spark, warehouse_dir).update() as draft:
+    with temporary_steps(spark), Warehouse(spark, warehouse_dir).update() as draft:
         draft.adopt(data_dir, "beneficiario")
         written, _ = upsert_persons(draft, pending_batch(spark, data_dir, SEEDS))
     ref_id = F.when(F.col("action") == INSERTED, F.col("staging_id")).otherwise(F.col("id"))
@@ -126,8 +126,8 @@ def place_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     with the table that first had each place.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    addresses = read_tidied_addresses(spark, data_dir)
-    for program in COORDINATE_POLICIES:
+    addresses = tidied_addresses(read_table(spark, data_dir, "direccion"))
+    for program in (SEEDS, FERTILIZER):
         with warehouse.update() as draft:
             upsert_places(draft, pending_batch(spark, data_dir, program), program, addresses)
     return warehouse.read(PLACES)

@@ -50,15 +50,14 @@ def _address_index(addresses: DataFrame) -> tuple[DataFrame, Keys]:
     return listed.dropna().groupBy(key).agg(F.min("id").alias("direccion_id")), key
 
 
-def read_tidied_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def tidied_addresses(addresses: DataFrame) -> DataFrame:
     """The stored addresses in the columns of a tidied batch."""
     common_names = {
         "recinto_comuna_sector": "recinto",
         "coordenada_x": "coord_x",
         "coordenada_y": "coord_y",
     }
-    addresses = read_table(spark, data_dir, "direccion").withColumnsRenamed(common_names)
-    return tidy_columns(addresses, *PLACE_LEVELS)
+    return tidy_columns(addresses.withColumnsRenamed(common_names), *PLACE_LEVELS)
 
 
 def benefit_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def benefit_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     recipients = read_table(spark, data_dir, "beneficiario")
     indexes = [
         *_person_indexes(tidy_columns(recipients, "cedula", "nombres_completos"), rows),
-        _address_index(read_tidied_addresses(spark, data_dir)),
+        _address_index(tidied_addresses(read_table(spark, data_dir, "direccion"))),
     ]
     asked = _address_key(or_default("parroquia", ANY_LEVEL), or_default("recinto", ANY_LEVEL))
     found_by = {"cedula": F.isnotnull("by_cedula"), "name": F.isnotnull("by_name")}

@@ -52,6 +52,14 @@ SEEDS = Program(
         "entrega",
         "responsable_agencia",
         "cedula_responsable",
+        "documento",
+        "proceso",
+        "sucursal",
+        "fecha_retiro",
+        "precio_unitario",
+        "inversion",
+        "quintil",
+        "score_quintil",
     ),
 )
 
@@ -75,6 +83,29 @@ FERTILIZER = Program(
     ),
 )
 
+# The fertilizer program's older export, which has other columns than its sheet.
+OLDER_FERTILIZER = Program(
+    tag=FERTILIZER.tag,
+    staging_table="stg_fertilizante_csv",
+    detail_table="beneficio_fertilizantes_csv",
+    own_names={
+        **SEEDS.own_names,
+        "cultivo": "tipo_cultivo",
+        "monto": "costo_total",
+        "lugar_entrega": "sucursal",
+    },
+    detail_columns=(
+        "numero_acta",
+        "cantidad_sacos",
+        "precio_unitario",
+        "costo_total",
+        "responsable_agencia",
+        "cedula_jefe_sucursal",
+        "sucursal",
+        "rubro",
+    ),
+)
+
 PLANTS = Program(
     tag="PLANTAS",
     staging_table="stg_plantas",

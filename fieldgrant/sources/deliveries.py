@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldgrant.operators.reshape import union_all
 from fieldgrant.programs import PROGRAMS, Program
+from fieldgrant.sources.ledger import fingerprint_sql
 from fieldgrant.sources.tables import read_table
 
 COMMON_COLUMNS = {
@@ -44,18 +45,21 @@ def as_deliveries(staged: DataFrame, program: Program) -> DataFrame:
 
     `source` names the table and `program` the program, `precedence` is the program's place among
     the four, and a struct named after its detail table holds the columns that only it has.
+    `fingerprint` is that of the row as it was staged.
     """
     present = set(staged.columns)
     origins = {name: program.own_names.get(name, name) for name in COMMON_COLUMNS}
     return staged.selectExpr(
         f"'{program.staging_table}' AS source",
         f"'{program.tag}' AS program",
-        f"{PROGRAMS.index(program)} AS precedence",
+        f"{[each.tag for each in PROGRAMS].index(program.tag)} AS precedence",
         *(
             f"CAST({origin if origin in present else 'NULL'} AS {COMMON_COLUMNS[name]}) AS {name}"
             for name, origin in origins.items()
         ),
         f"struct({', '.join(program.detail_columns)}) AS {program.detail_table}",
+        # This must come last: for every later alias, the optimizer would double its constraints.
+        f"{fingerprint_sql(staged)} AS fingerprint",
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 from fieldgrant.functions.dates import DAY_FIRST, MONTH_FIRST, DateForm, parse_date, parse_timestamp
 from fieldgrant.functions.numbers import parse_decimal, parse_int
 from fieldgrant.functions.text import first_label
-from fieldgrant.programs import FERTILIZER, MECHANIZATION, PLANTS, SEEDS
+from fieldgrant.programs import FERTILIZER, MECHANIZATION, OLDER_FERTILIZER, PLANTS, SEEDS
 from fieldgrant.sources.records import (
     is_blank_record,
     is_filled,
@@ -261,7 +261,7 @@ SEED_EXPORT = Feed(
 # The older fertilizer export has other columns than the sheet, and a staging table of its own.
 FERTILIZER_EXPORT = Feed(
     name="FERTILIZANTES_CSV",
-    table="stg_fertilizante_csv",
+    table=OLDER_FERTILIZER.staging_table,
     schema="""
         id bigint, numero_acta string, organizacion string, nombres_apellidos string,
         cedula string, telefono string, genero string, edad int, coordenada_x string,
@@ -306,8 +306,8 @@ FERTILIZER_EXPORT = Feed(
 FEEDS = (*SHEETS, SEED_EXPORT, FERTILIZER_EXPORT)
 
 
-def parse_feed(records: DataFrame, feed: Feed) -> DataFrame:
-    """Type and judge the feed's records, each by itself.
+def parse_feed(records: DataFrame, feed: Feed, headers: DataFrame | None = None) -> DataFrame:
+    """Type and judge the feed's records, each by itself. `headers` are as for `with_cells`.
 
     Returns:
         One row per record: `id`, the feed's typed columns, `feed`, `file_name`, `received_at`,
@@ -315,7 +315,7 @@ def parse_feed(records: DataFrame, feed: Feed) -> DataFrame:
         reason is "malformed" or the name of the first column that failed.
     """
     own = records.where(F.col("feed") == feed.name)
-    split = with_cells(own, positions_of(list(feed.headers.values())))
+    split = with_cells(own, positions_of(list(feed.headers.values())), headers)
     texts = split.withColumn("texts", feed.read_cells(wanted_cells()))
     judged = _with_typed_columns(texts, feed).withColumn("finding", _finding(feed))
 

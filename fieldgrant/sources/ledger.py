@@ -1,7 +1,8 @@
-"""The ledger, which says what became of each staged row.
+"""The ledger, which says what became of each staged row, on whichever route it was loaded.
 
 Staging tables are never rewritten to mark rows as done. The ledger is appended to instead, in the
-same update as the grants, so the two cannot disagree.
+same update as the grants, so the two cannot disagree. It knows a row by its table and id, and keeps
+a fingerprint of its content, so that another row under a known id is not taken for loaded.
 """
 
 from pyspark.sql import DataFrame
@@ -11,17 +12,39 @@ LEDGER = "load_ledger"
 
 # New recipients get ids above all stored ones, so the highest id before a load tells them apart.
 LEDGER_SCHEMA = """
-    source string, id bigint, status string, error_message string, beneficio_id bigint,
-    last_known_recipient bigint"""
+    source string, id bigint, fingerprint bigint, status string, error_message string,
+    beneficio_id bigint, last_known_recipient bigint"""
 
 MAX_ERROR_LENGTH = 500
 
+BOOKKEEPING_COLUMNS = ("id", "processed", "error_message")
+
+
+class ChangedInputError(RuntimeError):
+    """Input that has been loaded already has changed since. Loading on would lose or double it."""
+
+
+def fingerprint_sql(staged: DataFrame) -> str:
+    """The SQL for a hash of a staged row's content. Rows that carry their fingerprint keep it."""
+    if "fingerprint" in staged.columns:
+        return "fingerprint"
+    content = sorted(set(staged.columns) - set(BOOKKEEPING_COLUMNS))
+    # The hash skips nulls, so it is also told where they are.
+    cells = ", ".join(f"{name}, isnull({name})" for name in content)
+    return f"xxhash64({cells})"
+
+
+def with_fingerprint(staged: DataFrame) -> DataFrame:
+    """The staged rows with their `fingerprint`."""
+    return staged.withColumn("fingerprint", F.expr(fingerprint_sql(staged)))
+
 
 def with_outcomes(staged: DataFrame, source: str, ledger: DataFrame) -> DataFrame:
     """The rows of staging table `source`, with `processed` and `error_message` up to date."""
     own = ledger.where(F.col("source") == source)
-    outcomes = own.select("id", F.struct("error_message").alias("outcome"))
+    outcomes = own.select("id", "fingerprint", F.struct("error_message").alias("outcome"))
     is_done = F.isnotnull("outcome")
     error = F.when(is_done, F.col("outcome.error_message")).otherwise(F.col("error_message"))
     marks = {"processed": is_done | F.col("processed"), "error_message": error}
-    return staged.join(outcomes, "id", "left").withColumns(marks).drop("outcome")
+    joined = with_fingerprint(staged).join(outcomes, ["id", "fingerprint"], "left")
+    return joined.withColumns(marks).select(*staged.columns)

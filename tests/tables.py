@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fieldgrant.sources.schemas import SCHEMAS, schema_of, table_path
+from fieldgrant.sources.tables import link_tables
 from fieldgrant.sources.warehouse import Warehouse
 
 MOMENT = datetime(2024, 6, 1, 12)
@@ -88,6 +89,12 @@ def contents(spark: SparkSession, warehouse_dir: str, *tables: str) -> dict[str,
     return {name: sorted(map(repr, warehouse.read(name).collect())) for name in names}
 
 
+def linked(spark: SparkSession, data_dir: str, warehouse_dir: str) -> str:
+    """The warehouse, once it has all the data folder's tables, as the command line arranges it."""
+    link_tables(Warehouse(spark, warehouse_dir), data_dir)
+    return warehouse_dir
+
+
 def orphans(children: DataFrame, link: str, parents: DataFrame, key: str = "id") -> int:
     """How many children point to no parent."""
     return children.select(link).join(parents.select(key).toDF(link), link, "left_anti").count()

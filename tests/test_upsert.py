@@ -1,19 +1,21 @@
 """The upsert route. All people and ids are made up."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
-from fieldgrant.plans import upsert
+from fieldgrant.plans import operational, quality, upsert
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Warehouse
-from tests.tables import contents, is_key, orphans, rows_of
+from tests.tables import contents, is_key, linked, orphans, record, rows_of
 
 DAY = date(2024, 3, 1)
+IDS = {"A": "0900000001", "B": "0900000002", "C": "0900000003"}
 
 
 def test_the_upsert_load_on_a_case_worked_by_hand(spark, make_data, warehouse_dir):
-    ana = {"cedula": "NEW ID", "nombres_apellidos": " ana ", "canton": "daule", "coordenada_x": "2"}
+    ana = {"cedula": IDS["A"], "nombres_apellidos": " ana ", "canton": "daule", "coordenada_x": "2"}
     eva = {
         "nombres_apellidos": "EVA",
         "organizacion": "coop sur",
@@ -53,7 +55,7 @@ def test_the_upsert_load_on_a_case_worked_by_hand(spark, make_data, warehouse_di
     ]
     read = Warehouse(spark, warehouse_dir).read
     assert rows_of(read("beneficiario"), "nombres_completos", "cedula", "telefono") == [
-        ("ANA", "NEW ID", "555"),
+        ("ANA", IDS["A"], "555"),
         ("EVA", None, None),
     ]
     assert rows_of(read("ubicacion")) == [("DAULE||", 2.0, 3.0, "direccion")]
@@ -61,17 +63,18 @@ def test_the_upsert_load_on_a_case_worked_by_hand(spark, make_data, warehouse_di
 
 
 def test_persons_without_an_address_get_that_of_their_delivery(spark, make_data, warehouse_dir):
-    rows = [{"cedula": name, "nombres_apellidos": name, "canton": "nobol"} for name in "ABC"]
+    rows = [{"cedula": IDS[name], "nombres_apellidos": name, "canton": "nobol"} for name in IDS]
     data = make_data(
         direccion=[{"canton": "DAULE"}],
-        beneficiario=[{"cedula": "A", "direccion_id": 1}, {"cedula": "B"}],
+        beneficiario=[{"cedula": IDS["A"], "direccion_id": 1}, {"cedula": IDS["B"]}],
         stg_semilla=rows,
     )
     upsert.entity_upsert_load(spark, data, warehouse_dir)
     read = Warehouse(spark, warehouse_dir).read
     addresses = read("direccion").withColumnRenamed("id", "direccion_id")
     housed = read("beneficiario").join(addresses, "direccion_id")
-    assert rows_of(housed, "cedula", "canton") == [("A", "DAULE"), ("B", "NOBOL"), ("C", "NOBOL")]
+    homes = rows_of(housed, "nombres_completos", "canton")
+    assert homes == [("A", "DAULE"), ("B", "NOBOL"), ("C", "NOBOL")]
 
 
 def test_the_upsert_load_resumes_and_accounts_for_every_row_once(
@@ -83,7 +86,7 @@ def test_the_upsert_load_resumes_and_accounts_for_every_row_once(
     upsert.entity_upsert_load(spark, awkward_data, warehouse_dir)
 
     read = Warehouse(spark, warehouse_dir).read
-    ledger, grants = read("upsert_ledger"), read("beneficio")
+    ledger, grants = read("delivery_links"), read("beneficio")
     for table in ("stg_semilla", "stg_fertilizante"):
         pending = read_table(spark, awkward_data, table).where("NOT processed")
         assert rows_of(ledger.where(ledger.source == table), "id") == rows_of(pending, "id")
@@ -120,3 +123,75 @@ def test_the_upserted_register_keeps_its_columns_and_ids(spark, awkward_data, wa
     untouched = ("id", "fecha_nacimiento", "direccion_id", "hectarias_totales")
     assert after.dtypes == before.dtypes and is_key(after, "id")
     assert set(rows_of(before, *untouched)) <= set(rows_of(after, *untouched))
+
+
+def test_only_valid_rows_become_grants_and_no_other_route_loads_any_again(
+    spark, make_data, warehouse_dir
+):
+    seed = {"nombres_apellidos": "ana", "fecha_retiro": DAY, "cultivo": "maíz", "quintil": 2}
+    kit = {"nombres_apellidos": "eva", "precio_kit": 7, "organico_foliar": 3}
+    data = make_data(
+        stg_semilla=[seed | {"cedula": "9OO000001.0", "inversion": -5}, seed | {"cedula": "123"}],
+        stg_fertilizante=[kit, kit | {"cedula": "5000000000"}],
+    )
+    upsert.entity_upsert_load(spark, data, warehouse_dir)
+    operational.fertilizer_staging_to_operational(spark, data, warehouse_dir)
+    upsert.benefit_insert_if_absent(spark, data, warehouse_dir)
+
+    read = Warehouse(spark, warehouse_dir).read
+    grants = read("beneficio")
+    assert rows_of(grants, "tipo_cultivo", "monto") == [(None, 7), ("MAIZ", 0)]
+    assert rows_of(read("beneficiario"), "cedula") == [(None,), (IDS["A"],)]
+    assert rows_of(read("beneficio_semillas").join(grants, "id"), "quintil") == [(2,)]
+    assert rows_of(read("beneficio_fertilizantes").join(grants, "id"), "total_units") == [(3,)]
+    refused = read("load_ledger").where("status <> 'ok'")
+    assert rows_of(refused, "id", "error_message") == [(2, "broken rules: CEDULA")] * 2
+    progress = quality.staging_status(spark, linked(spark, data, warehouse_dir))
+    assert tuple(progress.groupBy().sum("pending", "errors").first()) == (0, 2)
+
+
+def test_the_upsert_routes_add_nothing_after_the_program_load(spark, make_data, warehouse_dir):
+    row = {"cedula": IDS["A"], "nombres_apellidos": "ANA", "fecha_retiro": DAY}
+    data = make_data(stg_semilla=[row])
+    operational.seed_staging_to_operational(spark, data, warehouse_dir)
+    upsert.entity_upsert_load(spark, data, warehouse_dir)
+    outcomes = upsert.benefit_insert_if_absent(spark, data, warehouse_dir)
+    assert rows_of(outcomes, "outcome") == [("exists",)]
+    assert Warehouse(spark, warehouse_dir).read("beneficio").count() == 1
+
+
+def test_the_older_export_on_a_case_worked_by_hand(spark, make_data, warehouse_dir):
+    ana = {"nombres_apellidos": " ana ", "canton": "daule", "precio_kit": "7.005", "acta": " a-1 "}
+    cells = [
+        ana | {"cedula": f"{IDS['A']}001", "tipo_cultivo": "cafe", "numero_kits_entregados": "2"},
+        ana | {"cedula": IDS["A"], "tipo_cultivo": "yuca", "coordenada_x": "612345E"},
+        ana | {"hactarias": "-1", "tipo_cultivo": "cacao"},
+        {"cedula": IDS["B"], "acta": " None"},
+        {"canton": "nobol"},
+        ana | {"cedula": "12", "edad": "121"},
+    ]
+    data = make_data(
+        feed_records=[record("FERTILIZANTES_CSV", row) for row in cells],
+        catalogo_cultivos=[{"codigo": "CACAO", "atributos": '{"clasificacion_economica": "X"}'}],
+    )
+    result = upsert.fertilizer_csv_to_operational(spark, data, warehouse_dir)
+    shown = "id numero_acta cedula_corregida errors loaded person_first_id clasificacion_economica"
+    assert rows_of(result, *shown.split()) == [
+        (1, "a-1", IDS["A"], [], True, 1, "X"),
+        (2, "a-1", IDS["A"], [], True, 1, "NO_CLASIFICADO"),
+        (3, "a-1", None, ["HECTAREAS"], False, None, None),
+        (4, None, IDS["B"], ["SIN_NOMBRE"], False, None, None),
+        (5, None, None, [], False, None, None),
+        (6, "a-1", None, [], True, 6, None),
+    ]
+    kept = ("beneficio", "beneficio_fertilizantes_csv", "beneficiario", "load_ledger")
+    first = contents(spark, warehouse_dir, *kept)
+    upsert.fertilizer_csv_to_operational(spark, data, warehouse_dir)
+    assert contents(spark, warehouse_dir, *kept) == first
+    assert [len(first[table]) for table in kept] == [3, 3, 2, 6]
+    read = Warehouse(spark, warehouse_dir).read
+    assert set(rows_of(read("beneficio"), "tipo_beneficio", "monto")) == {
+        ("FERTILIZANTES", Decimal("7.01"))
+    }
+    assert rows_of(read("fertilizer_csv_places"), "canton", "x") == [("DAULE", 612345)]
+    assert rows_of(read("fertilizer_csv_invalid"), "id") == [(3,), (4,)]
