@@ -7,7 +7,7 @@ from fieldgrant.functions.numbers import NUMERAL, parse_decimal, parse_double, r
 from fieldgrant.functions.sketches import distinct_sketch, estimated_distinct
 from fieldgrant.functions.text import first_label
 from fieldgrant.operators.reshape import named
-from fieldgrant.plans.staging.load import stage_feed
+from fieldgrant.plans.staging.load import stage_feed, staged_feeds
 from fieldgrant.sources.feeds import SEED_SHEET, Feed
 from fieldgrant.sources.records import is_filled, positions_of, trimmed_cells, with_cells
 from fieldgrant.sources.tables import read_table
@@ -64,12 +64,15 @@ def hectare_reconciliation(
     """Check that the seed sheet's hectares arrived in the staging table intact.
 
     The one row has count, sum, mean and extremes of both sides, the values that were `lost` or
-    `changed` on the way, and the verdict `ok`. The sheet is staged first unless the warehouse
-    already has a seed staging table.
+    `changed` on the way, and the verdict `ok`. A warehouse without a seed staging table gets the
+    sheet staged first. If its table holds anything but the sheet, it is left alone, and the sheet
+    is staged aside.
     """
     records = read_table(spark, data_dir, "feed_records")
     warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse.has(SEED_SHEET.table):
+    if staged_feeds(warehouse, SEED_SHEET.table) != [SEED_SHEET]:
+        if warehouse.has(SEED_SHEET.table):
+            warehouse = Warehouse(spark)
         with warehouse.update() as draft:
             stage_feed(draft, records, SEED_SHEET)
     staged = warehouse.read(SEED_SHEET.table)

@@ -13,9 +13,10 @@ from fieldgrant.operators.reshape import as_rows, union_all
 from fieldgrant.sources import feeds
 from fieldgrant.sources.feeds import OUTCOMES, STAGED, Feed, parse_feed
 from fieldgrant.sources.ledger import LEDGER
+from fieldgrant.sources.records import distinct_headers
 from fieldgrant.sources.tables import read_table
-from fieldgrant.sources.warehouse import Draft, Warehouse, Written
-from fieldgrant.workspace import run_together, temporary_steps
+from fieldgrant.sources.warehouse import Draft, Tables, Warehouse, Written
+from fieldgrant.workspace import materialize, run_together, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +35,25 @@ def outcome_counts() -> dict[str, Column]:
     return {outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES}
 
 
-def stage_feed(draft: Draft, records: DataFrame, feed: Feed, append: bool = False) -> Written:
+def split_by_feed(records: DataFrame, wanted: Sequence[Feed]) -> tuple[DataFrame, DataFrame]:
+    """The feeds' records, laid out so that each feed reads only its own, and all their headers."""
+    own = records.where(F.col("feed").isin([feed.name for feed in wanted]))
+    laid_out = materialize(own, partition_by=["feed"])
+    return laid_out, distinct_headers(laid_out)
+
+
+def staged_feeds(tables: Tables, table: str) -> list[Feed]:
+    """The feeds whose records a staging table holds; none if it is missing or ready-made."""
+    return [feed for feed in feeds.FEEDS if feed.name in tables.note(f"{table}/feeds", [])]
+
+
+def stage_feed(
+    draft: Draft,
+    records: DataFrame,
+    feed: Feed,
+    append: bool = False,
+    headers: DataFrame | None = None,
+) -> Written:
     """Parse a feed once and write its staging table, all rows pending, and its quarantine.
 
     Returns:
@@ -45,7 +64,7 @@ def stage_feed(draft: Draft, records: DataFrame, feed: Feed, append: bool = Fals
     """
     if draft.is_adopted(feed.table) and _keeps_ids(draft, feed.table, append):
         raise ValueError(f"{feed.table} has ids that are no record ids; stage into a new warehouse")
-    parsed = parse_feed(records, feed).withColumn("processed", F.lit(False))
+    parsed = parse_feed(records, feed, headers).withColumn("processed", F.lit(False))
     destination = (
         F.when(F.col("outcome") == STAGED, feed.table)
         .when(F.isnotnull("reject_reason"), feed.quarantine_table)
@@ -56,6 +75,8 @@ def stage_feed(draft: Draft, records: DataFrame, feed: Feed, append: bool = Fals
         feed.quarantine_table: StructType.fromDDL(QUARANTINE_SCHEMA),
     }
     written = draft.route(parsed, destination, tables, outcome_counts(), tables if append else ())
+    earlier = staged_feeds(draft, feed.table) if append else []
+    draft.set_note(f"{feed.table}/feeds", sorted({each.name for each in (*earlier, feed)}))
     log.info("%s: %s", feed.name, {outcome: written.metrics[outcome] for outcome in OUTCOMES})
     return written
 
@@ -84,13 +105,14 @@ def refresh_staging(
 
     def attempt(draft: Draft, feed: Feed) -> Written | None:
         try:
-            return stage_feed(draft, records, feed)
+            return stage_feed(draft, by_feed, feed, headers=headers)
         except Exception as failure:
             failure.add_note(f"while staging feed {feed.name}")
             failures.append(failure)
             return None
 
     with temporary_steps(warehouse.spark), warehouse.update() as draft:
+        by_feed, headers = split_by_feed(records, sheets)
         attempts = run_together(draft.spark, *(partial(attempt, draft, feed) for feed in sheets))
         loads = [written for written in attempts if written]
         staged = sum(written.metrics[STAGED] for written in loads)

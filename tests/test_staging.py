@@ -114,3 +114,13 @@ def test_reconciliation_notices_swapped_values_that_leave_the_totals_alone(
     assert staging.hectare_reconciliation(spark, sheet("0.1", "0.2"), warehouse_dir).first().ok
     swapped = staging.hectare_reconciliation(spark, sheet("0.2", "0.1"), warehouse_dir).first()
     assert (swapped.source_sum, swapped.changed, swapped.ok) == (swapped.target_sum, 2, False)
+
+
+def test_reconciliation_does_not_take_a_ready_made_table_for_the_staged_sheet(
+    spark, make_data, warehouse_dir
+):
+    sheet = [record("SEMILLAS", {"HECTAREAS": "1.5"})]
+    data = make_data(feed_records=sheet, stg_semilla=[{"hectarias_beneficiadas": 9}])
+    link_tables(Warehouse(spark, warehouse_dir), data)
+    assert staging.hectare_reconciliation(spark, warehouse_dir, warehouse_dir).first().ok
+    assert read_table(spark, warehouse_dir, "stg_semilla").first().hectarias_beneficiadas == 9
