@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from datetime import date
 
 from fieldgrant.catalog import FAMILIES, JOBS, Job
+from fieldgrant.plans.staging.intake import receive_files
 from fieldgrant.session import build_session
 from fieldgrant.sources.feeds import FEEDS
-from fieldgrant.sources.files import read_catalogue_files, receive_files
+from fieldgrant.sources.files import read_catalogue_files
 from fieldgrant.sources.tables import link_tables
 from fieldgrant.sources.warehouse import Warehouse
 
+LINE_ENDS = {"crlf": "\r\n", "lf": "\n", "cr": "\r"}
+
 
 class UsageError(Exception):
     """The command line asks for something that makes no sense."""
@@ -39,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     receive.add_argument("feed", choices=[feed.name for feed in FEEDS])
     receive.add_argument("path", help="a file, a folder or a glob")
     receive.add_argument("--warehouse", required=True)
-    receive.add_argument("--crlf", action="store_true", help="only CR LF ends a record")
+    receive.add_argument("--split-at", choices=LINE_ENDS, help="end records here, despite quotes")
     receive.set_defaults(action=_receive)
 
     catalogue = commands.add_parser("catalogue", help="replace the crop catalogue from JSON files")
@@ -76,7 +79,9 @@ def _list_jobs(_arguments: argparse.Namespace) -> None:
 
 def _receive(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), arguments.warehouse)
-    receive_files(warehouse, arguments.path, arguments.feed, "\r\n" if arguments.crlf else None)
+    separator = LINE_ENDS.get(arguments.split_at)
+    files = receive_files(warehouse, arguments.path, arguments.feed, separator)
+    files.orderBy("modified", ascending=False).show(truncate=False)
 
 
 def _replace_catalogue(arguments: argparse.Namespace) -> None:

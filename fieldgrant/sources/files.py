@@ -1,83 +1,133 @@
-"""Taking in files: comma-separated ones as feed records, and JSON ones as the crop catalogue."""
+"""Reading files: comma-separated ones as records, and JSON ones as the crop catalogue."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fieldgrant.functions.text import or_default
 from fieldgrant.operators.dedupe import first_known
-from fieldgrant.operators.joins import lookup, scalar
+from fieldgrant.operators.joins import lookup
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.sources.lookups import CROP_ATTRIBUTES, CROP_SCHEMA
-from fieldgrant.sources.schemas import SCHEMAS
-from fieldgrant.sources.warehouse import Warehouse, Written
-from fieldgrant.workspace import materialize, temporary_steps
+from fieldgrant.workspace import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# Matches a line that ends within a quoted cell. A quote opens a cell only at the cell's start.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
-def read_feed_files(
-    spark: SparkSession, path: str, feed: str, record_separator: str | None = None
+BLOCK = ["file_name", "block"]
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """`file_name`, `size` and `modified` of the files under a path or glob. None is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr(
+        "_metadata.file_path AS file_name", "length AS size", "modificationTime AS modified"
+    )
+
+
+def read_records(
+    spark: SparkSession,
+    path: str,
+    record_separator: str | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """The UTF-8 files at a path or glob as rows of `feed_records`, numbered in order of arrival.
+    """The records of the comma-separated UTF-8 files under a path or glob, still unparsed.
 
-    Files are cut at record separators without regard to quotes. Large files are therefore read in
-    parallel, and an unclosed quote spoils one record rather than the rest of its file.
+    A record ends at a line feed, or CR LF, outside quotes. Spark's CSV reader would need one task
+    per file for that. Here every block of a file is read by itself and judged twice, as beginning
+    inside and outside a quoted cell, and the blocks before it then say which it is.
 
     Args:
         spark: The session.
         path: A file, a folder or a glob.
-        feed: The feed that the files belong to.
-        record_separator: Any line ending if not given. Spreadsheets end records with CR LF and
-            break lines inside cells with a bare LF; pass CR LF to keep such cells whole.
+        record_separator: If given, records end there whatever their quotes. That suits files with
+            unclosed quotes, each of which would else swallow the lines up to the next quote.
+        only: Rows of `list_files`, if not all files are wanted.
+
+    Returns:
+        `file_name`, its `header`, and each further record as `line` with its `position` from 1.
     """
-    text = spark.read.text(path, lineSep=record_separator).selectExpr(
+    text = spark.read.text(path, lineSep=record_separator or "\n", recursiveFileLookup=True)
+    if only is not None:
+        oldest = only.agg(F.min(F.unix_micros("modified"))).first()[0]
+        is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
+        text = text.where(is_recent)
+    # Only the order of these numbers within a block matters, and that is the same on any retry.
+    lines = text.selectExpr(
         "value AS line",
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block",
-        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
-        "monotonically_increasing_id() AS position",
-    )
-    # Positions count up within a block. They are written down so that every reader sees the same.
-    lines = materialize(text)
-    blocks = lines.groupBy("received_at", "file_name", "block").agg(
-        *named(size=F.count("*"), start=F.min("position"), opening=F.min_by("line", "position"))
+        "monotonically_increasing_id() AS number",
     )
-    # These windows see one row per file block, not the lines.
-    arrival = Window.orderBy("received_at", "file_name", "block")
+    if only is not None:
+        lines = lookup(lines, only.select("file_name"), "file_name", "left_semi", "block")
+    placed = _placed_lines(lines, heed_quotes=record_separator is None)
+
+    is_whole = F.col("begins") & F.col("ends")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "number", "line")))["line"]
+    joined = F.array_join(in_order, "\n").alias("line")
+    mended = placed.where(~is_whole).groupBy("file_name", "position").agg(joined)
+    records = placed.where(is_whole).select(*mended.columns).union(mended)
+    if record_separator is None:
+        bare = F.left("line", F.length("line") - 1)
+        ends_in_return = F.col("line").endswith("\r")
+        records = records.withColumn("line", F.when(ends_in_return, bare).otherwise(F.col("line")))
+    header = F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", "").alias("header")
+    headers = materialize(records.where(F.col("position") == 0).select("file_name", header))
+    return lookup(records.where(F.col("position") > 0), headers, "file_name", "inner", "position")
+
+
+def _placed_lines(lines: DataFrame, heed_quotes: bool) -> DataFrame:
+    """Add the `position` of each line's record in its file, and if the line `begins` or `ends` it.
+
+    The state between two lines is 1 within a quoted cell, else 0. `after` is the state after a line
+    and `closed` the records that have ended by then, both for either state at the block's start.
+    """
+    texts = F.col("line"), F.concat(F.lit('"'), "line")
+    by_quotes = F.array(*(text.rlike(ENDS_IN_QUOTES).cast("int") for text in texts))
+    effect = F.when(F.col("line").contains('"'), by_quotes).otherwise(F.lit([0, 1]))
+    in_block = Window.partitionBy(*BLOCK).orderBy("number")
+    closed = F.array(*(F.count_if(F.col("after")[state] == 0).over(in_block) for state in (0, 1)))
+    judged = lines.withColumn("effect", effect if heed_quotes else F.lit([0, 0]))
+    judged = materialize(_with_states(judged, in_block).withColumn("closed", closed))
+
+    # These windows see one row per block, not the lines.
     in_file = Window.partitionBy("file_name").orderBy("block")
-    placed = blocks.select(
-        "file_name", "block", "start",
-        (F.sum("size").over(arrival) - F.col("size")).alias("lines_before"),
-        F.first("opening").over(in_file).alias("header"),
-    )
-    offset = F.col("position") - F.col("start")
-    records = lines.join(placed, ["file_name", "block"]).where((F.col("block") > 0) | (offset > 0))
-    return records.select(
-        (F.col("lines_before") + offset).alias("record_id"),
-        F.lit(feed).alias("feed"),
-        "file_name",
-        "received_at",
-        F.regexp_replace("header", f"^{BYTE_ORDER_MARK}", "").alias("header"),
-        "line",
+    last = named(effect=F.max_by("after", "number"), closed=F.max_by("closed", "number"))
+    closed_here = F.col("closed")[F.col("state")]
+    blocks = (
+        _with_states(judged.groupBy(*BLOCK).agg(*last), in_file)
+        .withColumn("state", F.col("before")[0])
+        .select(*BLOCK, "state", (F.sum(closed_here).over(in_file) - closed_here).alias("earlier"))
     )
+    begins, ends = (F.col(states)[F.col("state")] == 0 for states in ("before", "after"))
+    position = F.col("earlier") + closed_here - ends.cast("int")
+    located = lookup(judged, materialize(blocks), BLOCK, "inner", "number")
+    return located.withColumns({"position": position, "begins": begins, "ends": ends})
 
 
-def receive_files(
-    warehouse: Warehouse, path: str, feed: str, record_separator: str | None = None
-) -> Written:
-    """Append the records of the files that are new to the warehouse's `feed_records`."""
-    with temporary_steps(warehouse.spark), warehouse.update() as draft:
-        records = read_feed_files(warehouse.spark, path, feed, record_separator)
-        draft.create("feed_records", SCHEMAS["feed_records"])
-        earlier = draft.read("feed_records")
-        known_files = earlier.where(F.col("feed") == feed).select("file_name").distinct()
-        new = lookup(records, known_files, "file_name", "left_anti", spread_by="record_id")
-        last_id = scalar(earlier, or_default(F.max("record_id"), 0))
-        return draft.append(
-            "feed_records", new.withColumn("record_id", last_id + F.col("record_id"))
-        )
+def _with_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add the states `before` and `after` each step, as pairs: for a start in state 0 and in 1.
+
+    A step's `effect` is the pair of states that it leads to from 0 and from 1. So it keeps the
+    state, flips it or sets it, and a state is that last set, flipped as often as it was since.
+    """
+    from_0, from_1 = F.col("effect")[0], F.col("effect")[1]
+    last_set = F.last(F.when(from_0 == from_1, from_0 + F.col("flips")), ignorenulls=True)
+
+    def after(start: int) -> Column:
+        return ((F.coalesce("last_set", F.lit(start)) + F.col("flips")) % 2).cast("int")
+
+    return (
+        steps.withColumn("flips", F.count_if(from_0 > from_1).over(in_order))
+        .withColumn("last_set", last_set.over(in_order))
+        .withColumn("after", F.array(after(0), after(1)))
+        .withColumn("before", F.coalesce(F.lag("after").over(in_order), F.lit([0, 1])))
+        .drop("effect", "flips", "last_set")
+    )
 
 
 def read_catalogue_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

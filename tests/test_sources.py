@@ -1,6 +1,5 @@
-"""Splitting records, taking in files, and the warehouse's all-or-nothing updates."""
+"""Splitting records, and the warehouse's all-or-nothing updates."""
 
-import os
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fieldgrant.sources.files import read_feed_files, receive_files
+from fieldgrant.sources import warehouse as warehouse_module
 from fieldgrant.sources.records import split_record
 from fieldgrant.sources.tables import available_tables, link_tables, read_table
 from fieldgrant.sources.warehouse import Warehouse
@@ -39,37 +38,6 @@ def test_badly_quoted_records_are_not_split(spark):
     assert split_all(spark, damaged) == [None] * len(damaged)
 
 
-def test_files_become_records_in_order_of_arrival_even_when_read_in_pieces(spark, tmp_path):
-    early = [f"{n},early" for n in range(400)]
-    late = ['1,"two\nlines"', '2,"never closed', "3,unharmed"]
-    contents = {
-        "z.csv": ["\N{BOM}N,NOTE", *early],
-        "a.csv": ["N,TEXT", *late],
-        "m.csv": ["ONLY,HEAD"],
-    }
-    for age, (name, lines) in enumerate(contents.items()):
-        (tmp_path / name).write_bytes("\r\n".join([*lines, ""]).encode())
-        os.utime(tmp_path / name, (1_700_000_000 + age, 1_700_000_000 + age))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
-
-    records = rows_of(
-        read_feed_files(session, str(tmp_path), "X", "\r\n"), "record_id", "header", "line"
-    )
-    assert len({record_id for record_id, *_ in records}) == len(records)
-    expected = [("N,NOTE", line) for line in early] + [("N,TEXT", line) for line in late]
-    assert [record[1:] for record in records] == expected
-
-
-def test_a_file_is_received_once(spark, tmp_path, warehouse_dir):
-    warehouse = Warehouse(spark, warehouse_dir)
-    for name in ("second", "first"):
-        (tmp_path / f"{name}.csv").write_text(f"A\n{name}\n")
-        receive_files(warehouse, f"{tmp_path}/*.csv", "PLANTAS")
-    received = rows_of(warehouse.read("feed_records"), "record_id", "line")
-    assert [line for _, line in received] == ["second", "first"]
-
-
 def test_an_update_is_visible_only_once_it_is_whole(spark, warehouse_dir):
     with Warehouse(spark, warehouse_dir).update() as draft:
         draft.append("numbers", spark.range(2))
@@ -146,6 +114,30 @@ def test_compaction_keeps_rows_and_layout(spark, warehouse_dir, partition_by):
     assert rows_of(warehouse.read("log")) == sorted(rows_of(rows) * 5)
 
 
+@pytest.mark.parametrize("partition_by", [[], ["half"]])
+def test_merged_appends_keep_every_row_in_few_folders(
+    spark, warehouse_dir, monkeypatch, partition_by
+):
+    monkeypatch.setattr(warehouse_module, "MERGE_FAN_IN", 2)
+    folders = []
+    with Warehouse(spark, warehouse_dir).update() as draft:
+        for number in range(5):
+            row = spark.range(number, number + 1).withColumn("half", F.lit(number // 3))
+            draft.route(row, F.lit("log"), {"log": row.schema}, None, ["log"], partition_by)
+            draft.merge_appends("log")
+            folders.append(len(draft.folders("log")))
+    assert folders == [1, 1, 2, 1, 2]
+    assert rows_of(draft.read("log")) == [(number, number // 3) for number in range(5)]
+
+
+def test_new_ids_lie_above_dangling_references_too(spark, make_data, warehouse_dir):
+    data = make_data(beneficiario=[{"direccion_id": 70}], beneficio=[{"beneficiario_id": 900}])
+    warehouse = Warehouse(spark, warehouse_dir)
+    link_tables(warehouse, data)
+    with warehouse.update() as draft:
+        assert (draft.highest_id("beneficiario"), draft.highest_id("direccion")) == (900, 70)
+
+
 def test_linked_tables_change_in_the_warehouse_but_never_at_their_source(
     spark, make_data, tmp_path
 ):
