@@ -8,6 +8,7 @@ from fieldgrant.plans.star.dimensions import (
     place_dimension,
 )
 from fieldgrant.plans.star.facts import fertilizer_star_incremental_load, seed_star_load
+from fieldgrant.plans.star.refresh import staging_to_star_refresh
 from fieldgrant.plans.star.summaries import (
     crop_category_totals,
     person_summary_table,
@@ -17,6 +18,7 @@ from fieldgrant.plans.star.summaries import (
 )
 
 __all__ = [
+    "staging_to_star_refresh",
     "seed_star_load",
     "fertilizer_star_incremental_load",
     "date_dimension",

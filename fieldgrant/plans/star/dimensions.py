@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldgrant.functions.numbers import null_outside, parse_double
 from fieldgrant.functions.text import as_code, classified, or_default, trimmed
 from fieldgrant.operators.dedupe import first_rows
-from fieldgrant.operators.joins import scalar
+from fieldgrant.operators.joins import absent_from, lookup, scalar
 from fieldgrant.operators.keys import assign_ids
 from fieldgrant.operators.merge import Policy, upsert
 from fieldgrant.operators.reshape import constant_rows, named, union_all
@@ -25,6 +25,7 @@ from fieldgrant.sources.deliveries import read_deliveries
 from fieldgrant.sources.lookups import CROP_ATTRIBUTES, read_cantons, read_crop_catalogue
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Draft, Warehouse, Written
+from fieldgrant.workspace import materialize
 
 NO_ORGANIZATION_KEY = -1
 
@@ -58,7 +59,7 @@ class Dimension:
         if not draft.has(self.table):
             return self.refresh(draft, members)
         stored = draft.read(self.table)
-        missing = members.join(stored, self.natural_key, "left_anti")
+        missing = absent_from(members, stored, self.natural_key)
         return draft.append(self.table, self._keyed(missing, stored))
 
     def _keyed(self, members: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -81,9 +82,20 @@ def day_key(day: str) -> Column:
     return F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.day(day)
 
 
-def calendar_members(grants: DataFrame) -> DataFrame:
-    """Every day of the years that the grants span, with English and Spanish names."""
-    span = grants.agg(F.sequence(F.year(F.min("fecha_entrega")), F.year(F.max("fecha_entrega"))))
+def grant_histories(grants: DataFrame) -> DataFrame:
+    """All that the dimensions need of the grants: per recipient, their span and `got_seeds`."""
+    return grants.groupBy("beneficiario_id").agg(
+        *named(
+            first_day=F.min("fecha_entrega"),
+            last_day=F.max("fecha_entrega"),
+            got_seeds=F.bool_or(F.col("program") == SEEDS.tag),
+        )
+    )
+
+
+def calendar_members(histories: DataFrame) -> DataFrame:
+    """Every day of the years from any `first_day` to any `last_day`, named in two languages."""
+    span = histories.agg(F.sequence(F.year(F.min("first_day")), F.year(F.max("last_day"))))
     years = span.select(F.explode(span[0]).alias("year"))
     new_year = F.make_date("year", F.lit(1), F.lit(1))
     year_end = F.make_date("year", F.lit(12), F.lit(31))
@@ -128,10 +140,9 @@ def place_members(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def organization_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def organization_members(memberships: DataFrame) -> DataFrame:
     """One member per association, typed by its name, and one for people who belong to none."""
-    memberships = read_table(spark, data_dir, "beneficiario_asociacion")
-    default = constant_rows(spark, "nombre", [store.NO_ORGANIZATION])
+    default = constant_rows(memberships.sparkSession, "nombre", [store.NO_ORGANIZATION])
     names = memberships.select(F.col("asociacion").alias("nombre")).union(default).distinct()
     is_default, words = F.col("nombre") == store.NO_ORGANIZATION, F.upper("nombre")
     unless_default = F.when(is_default, "NO_APLICA").otherwise
@@ -162,23 +173,43 @@ def person_traits(as_of: date) -> dict[str, Column]:
     }
 
 
-def person_members(spark: SparkSession, data_dir: str, grants: DataFrame, as_of: date) -> DataFrame:
+def person_members(
+    recipients: DataFrame, memberships: DataFrame, histories: DataFrame, as_of: date
+) -> DataFrame:
     """One member per recipient, with their traits, seed flag and organization."""
-    recipients = store.with_seed_flag(store.read_recipients(spark, data_dir), grants)
-    organizations = store.read_main_organizations(spark, data_dir)
-    return recipients.join(organizations, "beneficiario_id", "left").select(
+    flagged = recipients.join(histories, "beneficiario_id", "left")
+    return flagged.join(store.main_organizations(memberships), "beneficiario_id", "left").select(
         *named(
             persona_id=F.col("beneficiario_id"),
             persona_key=F.col("beneficiario_id"),
             cedula=F.col("cedula"),
             **person_traits(as_of),
-            es_beneficiario_semillas=F.col("got_seeds"),
+            es_beneficiario_semillas=or_default("got_seeds", False),
             organizacion_nombre=F.col("organization"),
         ),
         *PERSON_EXTRAS,
     )
 
 
+def all_person_members(
+    spark: SparkSession, data_dir: str, histories: DataFrame, as_of: date
+) -> DataFrame:
+    """The `person_members` of a data folder's whole register."""
+    memberships = read_table(spark, data_dir, "beneficiario_asociacion")
+    return person_members(store.read_recipients(spark, data_dir), memberships, histories, as_of)
+
+
+def raise_seed_flags(draft: Draft, histories: DataFrame) -> None:
+    """Flag the persons who now have a seed grant. If all are flagged already, nothing is written."""
+    persons, flag = draft.read(PERSONS.table), "es_beneficiario_semillas"
+    seeded = histories.where("got_seeds").selectExpr("beneficiario_id AS persona_id", "got_seeds")
+    stale = materialize(persons.where(~F.col(flag)).select("persona_id").join(seeded, "persona_id"))
+    if not stale.isEmpty():
+        marked = lookup(persons, stale, "persona_id", spread_by="persona_id")
+        raised = marked.withColumn(flag, F.col(flag) | F.isnotnull("got_seeds"))
+        draft.replace(PERSONS.table, raised.drop("got_seeds"))
+
+
 def crop_members(catalogue: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The catalogue's crops, and those that only deliveries name, spelled as in their first one."""
     spellings = deliveries.groupBy("precedence", "cultivo").agg(F.min("id").alias("id"))
@@ -205,8 +236,9 @@ def date_dimension(
     Weekdays count from Sunday 0 and names are English. The table also has ISO weekdays and
     Spanish names.
     """
+    ends = ("fecha_entrega AS first_day", "fecha_entrega AS last_day")
     with Warehouse(spark, warehouse_dir).update() as draft:
-        DAYS.extend(draft, calendar_members(store.read_grants(spark, data_dir)))
+        DAYS.extend(draft, calendar_members(store.read_grants(spark, data_dir).selectExpr(*ends)))
     return draft.read(DAYS.table).drop("dia_semana_iso", "nombre_dia_es", "nombre_mes_es")
 
 
@@ -223,8 +255,9 @@ def organization_dimension(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Refresh `dim_organizacion` from the memberships, and return it. Key -1 stands for none."""
+    memberships = read_table(spark, data_dir, "beneficiario_asociacion")
     with Warehouse(spark, warehouse_dir).update() as draft:
-        ORGANIZATIONS.refresh(draft, organization_members(spark, data_dir))
+        ORGANIZATIONS.refresh(draft, organization_members(memberships))
     return draft.read(ORGANIZATIONS.table)
 
 
@@ -235,9 +268,9 @@ def person_dimension(
     as_of: date = REPORTING_DATE,
 ) -> DataFrame:
     """Refresh `dim_persona` from the recipients, and return its analytic attributes."""
-    grants = store.read_grants(spark, data_dir)
+    histories = grant_histories(store.read_grants(spark, data_dir))
     with Warehouse(spark, warehouse_dir).update() as draft:
-        PERSONS.refresh(draft, person_members(spark, data_dir, grants, as_of))
+        PERSONS.refresh(draft, all_person_members(spark, data_dir, histories, as_of))
     return draft.read(PERSONS.table).drop(*PERSON_EXTRAS)
 
 

@@ -1,6 +1,7 @@
 """Loading grants into the fact table, which is laid out by delivery year."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrant.functions.text import as_code, first_label, or_default
-from fieldgrant.operators.joins import absent_from, lookup_all
+from fieldgrant.operators.joins import absent_from, lookup_all, narrowed
 from fieldgrant.operators.reshape import named
 from fieldgrant.plans.star import dimensions
 from fieldgrant.plans.star.dimensions import CROPS, DAYS, ORGANIZATIONS, PERSONS, PLACES, Dimension
@@ -17,6 +18,7 @@ from fieldgrant.plans.star.vocabulary import crop_category
 from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS, Program
 from fieldgrant.sources import store
 from fieldgrant.sources.lookups import read_crop_catalogue
+from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Draft, Tables, Warehouse, Written
 from fieldgrant.workspace import materialize, run_together, temporary_steps
 
@@ -47,12 +49,12 @@ def crop_keys(tables: Tables) -> DataFrame:
     return catalogued.select("codigo_cultivo", "cultivo_key", category)
 
 
-def person_keys(tables: Tables) -> DataFrame:
-    """The person, place and organization key per `beneficiario_id`.
+def person_keys(tables: Tables, members: DataFrame) -> DataFrame:
+    """The person, place and organization key per `beneficiario_id`, for rows of `dim_persona`.
 
     Resolving all three per person leaves one large join for the far more numerous grants.
     """
-    persons = tables.read(PERSONS.table).select(
+    persons = members.select(
         "persona_key",
         *named(
             beneficiario_id=F.col("persona_id"),
@@ -108,23 +110,48 @@ def write_facts(
     return draft.route(resolved, destination, tables, append_to=append_to, partition_by=["anio"])
 
 
+def as_booked(grants: DataFrame) -> DataFrame:
+    """The grants as the star books them: fertilizer has 0 for a missing amount or area."""
+    is_fertilizer = F.col("program") == FERTILIZER.tag
+    zeroed = {
+        name: F.coalesce(name, F.when(is_fertilizer, 0)).cast(grants.schema[name].dataType)
+        for name in ("monto", "hectareas_beneficiadas")
+    }
+    return grants.withColumns(zeroed)
+
+
 def pending_grants(tables: Tables, grants: DataFrame, program: Program) -> DataFrame:
-    """The program's grants that the fact table lacks."""
-    own = grants.where(F.col("program") == program.tag)
+    """The program's grants that the fact table lacks, each with its `codigo_cultivo`.
+
+    The seed load matches crops without trimming them.
+    """
+    code = F.upper("tipo_cultivo") if program is SEEDS else as_code("tipo_cultivo")
+    coded = as_booked(grants).withColumn("codigo_cultivo", code)
+    own = coded.where(F.col("program") == program.tag)
     if not tables.has(FACTS):
         return own
     return absent_from(own, tables.read(FACTS).select(F.col("beneficio_id").alias("id")), "id")
 
 
+def rejects_table(program: Program) -> str:
+    """The table of the program's grants that the latest star load set aside."""
+    return f"fact_rejects_{program.tag.lower()}"
+
+
+def last_run(tables: Tables, program: Program) -> int:
+    """The number of the program's latest star load, or 0."""
+    return max(tables.last_batch(f"star_load_{program.tag.lower()}"), 0)
+
+
 def load_star(
     warehouse: Warehouse,
     data_dir: str,
-    grants: DataFrame,
-    program: Program,
-    refresh_dimensions: bool,
+    programs: Sequence[Program],
+    refresh_dimensions: bool = True,
+    created_before: date | None = None,
     as_of: date = REPORTING_DATE,
-) -> StarReport:
-    """Bring the dimensions up to date, then append the program's grants that the facts lack.
+) -> list[StarReport]:
+    """Bring the dimensions up to date, then append the programs' grants that the facts lack.
 
     All tables are published together. Grants that don't resolve go to `fact_rejects_<program>`
     and are tried again by the next run.
@@ -132,60 +159,113 @@ def load_star(
     Args:
         warehouse: Where the star is.
         data_dir: The folder of the operational and lookup tables.
-        grants: The grants that this run sees, of any program, each with its `codigo_cultivo`.
-        program: The program whose grants become facts.
-        refresh_dimensions: Whether known members get fresh attributes, or only new ones are added.
+        programs: The programs whose grants become facts.
+        refresh_dimensions: Whether known members get fresh attributes. If not, only new ones are
+            added, and seed flags raised.
+        created_before: Later grants become no facts yet. The dimensions still reflect them.
         as_of: The day that ages are measured at.
     """
     spark = warehouse.spark
-    members = {
-        DAYS: partial(dimensions.calendar_members, grants),
-        PLACES: partial(dimensions.place_members, spark, data_dir),
-        ORGANIZATIONS: partial(dimensions.organization_members, spark, data_dir),
-        PERSONS: partial(dimensions.person_members, spark, data_dir, grants, as_of),
-        CROPS: partial(read_crop_catalogue, spark, data_dir),
-    }
-    rejects, runs = f"fact_rejects_{program.tag.lower()}", f"star_load_{program.tag.lower()}"
-    # The catalogue decides which grants load, so it is always refreshed; days never change.
-    refreshed = [CROPS, *((PLACES, ORGANIZATIONS, PERSONS) if refresh_dimensions else ())]
-    pending = pending_grants(warehouse, grants, program)
-    waiting = pending.count()
-    log.info("%s: %d grants are not in the fact table yet", program.tag, waiting)
-
+    grants = store.read_grants(spark, data_dir)
+    due = grants.where(F.col("created_at") < created_before) if created_before else grants
+    reports = []
     with temporary_steps(spark), warehouse.update() as draft:
+        synced = _sync_dimensions(draft, data_dir, grants, refresh_dimensions, as_of)
+        persons, crops = person_keys(draft, draft.read(PERSONS.table)), crop_keys(draft)
+        for program in programs:
+            run = last_run(draft, program) + 1
+            resolved = resolve_grants(pending_grants(draft, due, program), persons, crops)
+            numbered = resolved.withColumn("load_run", F.lit(run))
+            facts = write_facts(draft, numbered, FACTS, rejects_table(program))
+            draft.finish_batch(f"star_load_{program.tag.lower()}", run)
+            reports.append(StarReport(run, facts.count, synced | facts.metrics))
+            log.info("%s: %s", program.tag, reports[-1])
+    return reports
+
+
+def _sync_dimensions(
+    draft: Draft, data_dir: str, grants: DataFrame, refresh: bool, as_of: date
+) -> dict[str, int]:
+    """Update the five dimensions with a single pass over the grants; count the rows written."""
+    spark = draft.spark
+
+    def sync(dimension: Dimension, members: DataFrame) -> list[Written]:
+        # The catalogue decides which grants load, so it is always refreshed; days never change.
+        overwrite = dimension is CROPS or (refresh and dimension is not DAYS)
+        return [(dimension.refresh if overwrite else dimension.extend)(draft, members)]
+
+    def sync_days_and_persons() -> list[Written]:
+        histories = materialize(dimensions.grant_histories(grants))
+        if draft.has(PERSONS.table) and not refresh:
+            dimensions.raise_seed_flags(draft, histories)
+        days, persons = run_together(
+            spark,
+            lambda: sync(DAYS, dimensions.calendar_members(histories)),
+            lambda: sync(PERSONS, dimensions.all_person_members(spark, data_dir, histories, as_of)),
+        )
+        return days + persons
+
+    memberships = read_table(spark, data_dir, "beneficiario_asociacion")
+    synced = run_together(
+        spark,
+        sync_days_and_persons,
+        lambda: sync(PLACES, dimensions.place_members(spark, data_dir)),
+        lambda: sync(ORGANIZATIONS, dimensions.organization_members(memberships)),
+        lambda: sync(CROPS, read_crop_catalogue(spark, data_dir)),
+    )
+    return {written.table: written.count for group in synced for written in group}
 
-        def sync(dimension: Dimension) -> Written:
-            apply = dimension.refresh if dimension in refreshed else dimension.extend
-            return apply(draft, members[dimension]())
 
-        synced = run_together(spark, *(partial(sync, dimension) for dimension in members))
-        run = max(draft.last_batch(runs), 0) + 1
-        resolved = resolve_grants(pending, person_keys(draft), crop_keys(draft))
-        facts = write_facts(draft, resolved.withColumn("load_run", F.lit(run)), FACTS, rejects)
-        draft.finish_batch(runs, run)
+def extend_dimensions(draft: Draft, data_dir: str, grants: DataFrame, as_of: date) -> DataFrame:
+    """Give an existing star the members that a batch of grants needs, and raise its seed flags.
 
-    report = StarReport(run, waiting, {each.table: each.count for each in synced} | facts.metrics)
-    log.info("%s: %s", program.tag, report)
-    return report
+    Only the batch's own recipients are looked up. Returns their `person_keys`.
+    """
+    spark = draft.spark
+    histories = materialize(dimensions.grant_histories(grants))
+    own = partial(narrowed, batch=histories, on="beneficiario_id")
+
+    def extend_persons() -> DataFrame:
+        dimensions.raise_seed_flags(draft, histories)
+        recipients = own(store.read_recipients(spark, data_dir))
+        memberships = own(read_table(spark, data_dir, "beneficiario_asociacion"))
+        members = dimensions.person_members(recipients, memberships, histories, as_of)
+        PERSONS.extend(draft, materialize(members))
+        stored = draft.read(PERSONS.table).withColumn("beneficiario_id", F.col("persona_id"))
+        return materialize(own(stored))
+
+    persons, *_ = run_together(
+        spark,
+        extend_persons,
+        lambda: DAYS.extend(draft, dimensions.calendar_members(histories)),
+        lambda: CROPS.refresh(draft, read_crop_catalogue(spark, data_dir)),
+    )
+    homes = persons.selectExpr("direccion_id AS ubicacion_id")
+    places = narrowed(dimensions.place_members(spark, data_dir), homes, "ubicacion_id")
+    joined = persons.selectExpr("organizacion_nombre AS asociacion").dropna()
+    run_together(
+        spark,
+        lambda: PLACES.extend(draft, materialize(places)),
+        lambda: ORGANIZATIONS.extend(draft, dimensions.organization_members(joined)),
+    )
+    return person_keys(draft, persons)
 
 
-def load_seed_facts(warehouse: Warehouse, data_dir: str) -> StarReport:
-    """One run of the seed load. It refreshes the dimensions and keeps null measures null."""
-    grants = store.read_grants(warehouse.spark, data_dir)
-    coded = grants.withColumn("codigo_cultivo", F.upper("tipo_cultivo"))
-    return load_star(warehouse, data_dir, coded, SEEDS, refresh_dimensions=True)
+def load_seed_facts(
+    warehouse: Warehouse, data_dir: str, created_before: date | None = None
+) -> StarReport:
+    """One run of the seed load, which refreshes the dimensions."""
+    return load_star(warehouse, data_dir, [SEEDS], True, created_before)[0]
 
 
 def load_fertilizer_facts(
     warehouse: Warehouse, data_dir: str, created_before: date | None = None
 ) -> StarReport:
-    """One run of the fertilizer load. It only extends the dimensions, and books null as 0."""
+    """One run of the fertilizer load, which counts what waits and only extends the dimensions."""
     grants = store.read_grants(warehouse.spark, data_dir)
-    if created_before:
-        grants = grants.where(F.col("created_at") < created_before)
-    zeroed = grants.fillna(0, ["monto", "hectareas_beneficiadas"])
-    coded = zeroed.withColumn("codigo_cultivo", as_code("tipo_cultivo"))
-    return load_star(warehouse, data_dir, coded, FERTILIZER, refresh_dimensions=False)
+    waiting = pending_grants(warehouse, grants, FERTILIZER).count()
+    log.info("%s: %d grants are not in the fact table yet", FERTILIZER.tag, waiting)
+    return load_star(warehouse, data_dir, [FERTILIZER], False, created_before)[0]
 
 
 def described_facts(tables: Tables, program: Program | None, *attributes: str) -> DataFrame:

@@ -11,7 +11,7 @@ from fieldgrant.operators.joins import scalar
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.plans.star import facts, vocabulary
 from fieldgrant.plans.star.dimensions import age_in, person_traits
-from fieldgrant.programs import REPORTING_DATE, SEEDS, UNSPECIFIED
+from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS, UNSPECIFIED
 from fieldgrant.sources import store
 from fieldgrant.sources.lookups import read_cantons
 from fieldgrant.sources.tables import read_table
@@ -155,12 +155,12 @@ def star_crop_year_report(
 ) -> DataFrame:
     """Total the star's seed and fertilizer facts per program by crop name, and by calendar year.
 
-    `breakdown` is crop or year, and the other of the two columns is null. The star is brought up to
-    date first.
+    `breakdown` is crop or year, and the other of the two columns is null. The star is read as it
+    is; only a program that it has never been given is loaded first.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    facts.load_seed_facts(warehouse, data_dir)
-    facts.load_fertilizer_facts(warehouse, data_dir)
+    if missing := [each for each in (SEEDS, FERTILIZER) if not facts.last_run(warehouse, each)]:
+        facts.load_star(warehouse, data_dir, missing, refresh_dimensions=False)
     described = facts.described_facts(warehouse, None, "dim_cultivo.nombre_cultivo AS crop_name")
     rows = described.withColumnsRenamed({"tipo_beneficio": "program", "anio": "year"})
     grouped = rows.groupingSets(

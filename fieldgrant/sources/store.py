@@ -24,11 +24,15 @@ def read_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_main_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `main_organizations` of all members."""
+    return main_organizations(read_table(spark, data_dir, "beneficiario_asociacion"))
+
+
+def main_organizations(memberships: DataFrame) -> DataFrame:
     """One `organization` per `beneficiario_id`: the alphabetically first of their associations.
 
     Counting each grant under one organization keeps totals from growing with memberships.
     """
-    memberships = read_table(spark, data_dir, "beneficiario_asociacion")
     return memberships.groupBy("beneficiario_id").agg(F.min("asociacion").alias("organization"))
 
 

@@ -9,12 +9,13 @@ from pathlib import Path
 
 import pytest
 
-from fieldgrant.plans import operational, quality
+from fieldgrant.plans import operational, quality, star
 from fieldgrant.plans.operational.loader import OPERATIONAL_TABLES
 from fieldgrant.programs import PROGRAMS
+from fieldgrant.sources.ledger import ChangedInputError
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Warehouse
-from tests.tables import contents, is_key, orphans, rows_of
+from tests.tables import contents, is_key, linked, orphans, record, rows_of
 
 
 def test_a_load_creates_exactly_the_entities_that_are_missing(spark, make_data, warehouse_dir):
@@ -153,3 +154,45 @@ def test_the_audit_names_missing_tables_and_only_warns_of_violations(
         operational.system_integrity_check(spark, str(tmp_path))
     operational.system_integrity_check(spark, make_data(beneficio=[{"tipo_cultivo": "ARROZ"}]))
     assert caplog.messages == ["grants_without_recipient: 1 of 1 rows"]
+
+
+def test_a_replaced_feed_is_refused_and_a_shortened_one_still_adds_up(
+    spark, make_data, warehouse_dir
+):
+    def run(cedulas: str) -> list[tuple]:
+        data = make_data(feed_records=[record("PLANTAS", {"CEDULA": each}) for each in cedulas])
+        report = operational.full_etl_run(spark, data, warehouse_dir).where("program = 'TOTAL'")
+        return rows_of(report, "staged", "grants", "failed", "success_pct")
+
+    assert run("ABC") == [(3, 3, 0, 100)]
+    with pytest.raises(ChangedInputError, match="of stg_plantas was loaded with other content"):
+        run("XY")
+    assert read_table(spark, warehouse_dir, "stg_plantas").where("processed").isEmpty()
+    assert run("AB") == [(2, 2, 0, 100)]
+
+
+@pytest.mark.parametrize(
+    "merge", [operational.recipient_register_merge, operational.association_membership_merge]
+)
+def test_people_from_a_register_merge_have_an_address_and_so_reach_the_star(
+    spark, make_data, warehouse_dir, merge
+):
+    row = {"cedula": "A", "canton": "DAULE", "cultivo": "ARROZ", "fecha_entrega": date(2024, 1, 1)}
+    data = make_data(
+        stg_semilla=[row],
+        catalogo_cultivos=[{"codigo": "ARROZ"}],
+        canton_provincia=[{"canton": "DAULE", "provincia": "GUAYAS"}],
+    )
+    merge(spark, linked(spark, data, warehouse_dir), warehouse_dir)
+    facts = star.staging_to_star_refresh(spark, warehouse_dir, warehouse_dir)
+    assert rows_of(facts, "cedula", "provincia") == [("A", "GUAYAS")]
+
+
+def test_stored_addresses_are_parsed_by_the_first_load_only(spark, make_data, warehouse_dir):
+    rows = [{"cedula": "A", "canton": "NOBOL"}, {"cedula": "B", "canton": "C7"}]
+    data = make_data(direccion=[{"canton": f" C{n}"} for n in range(1, 5000)], stg_plantas=rows[:1])
+    operational.plant_staging_to_operational(spark, data, warehouse_dir)
+    Path(data, "direccion.parquet").write_text("made unreadable for the test")
+    operational.plant_staging_to_operational(spark, make_data(stg_plantas=rows), warehouse_dir)
+    recipients = Warehouse(spark, warehouse_dir).read("beneficiario")
+    assert recipients.where("cedula = 'B'").first().direccion_id == 7

@@ -1,6 +1,6 @@
 """The star's keys, refreshes and incremental loads. All people and places are made up."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -100,3 +100,57 @@ def test_a_refresh_overwrites_the_attributes_that_it_should(spark, make_data, wa
         persons = star.person_dimension(spark, data, warehouse_dir)
     assert rows_of(places, "provincia", "comunidad") == [("NEW", "OLD")]
     assert rows_of(persons, "cedula", "rango_hectarias") == [("NEW", "NO ESPECIFICADO")]
+
+
+def test_the_fertilizer_runs_on_a_case_worked_by_hand(spark, make_data, warehouse_dir):
+    kit = {"tipo_beneficio": "Fertilizantes", "tipo_cultivo": "arroz "}
+    priced = kit | {"monto": 5}
+    data = make_data(
+        beneficio=[
+            kit | {"fecha_entrega": date(2023, 9, 6), "created_at": datetime(2023, 12, 31, 23, 59)},
+            priced | {"fecha_entrega": date(2022, 1, 2), "created_at": datetime(2024, 1, 1)},
+            {"tipo_beneficio": "semillas"},
+        ],
+        beneficiario=[{"cedula": "A", "direccion_id": 1}],
+        direccion=[{}],
+        catalogo_cultivos=[{"codigo": "ARROZ"}],
+    )
+    loaded = star.fertilizer_star_incremental_load(spark, data, warehouse_dir)
+    shown = ("load_run", "valor_monetario", "dia_semana", "nombre_dia", "nombre_mes")
+    assert rows_of(loaded, *shown) == [
+        (1, 0, 3, "Miércoles", "Septiembre"),
+        (2, 5, 7, "Domingo", "Enero"),
+    ]
+    assert Warehouse(spark, warehouse_dir).read("dim_persona").first().es_beneficiario_semillas
+
+
+def test_a_report_reads_an_existing_star_without_writing(spark, awkward_data, warehouse_dir):
+    first = rows_of(star.star_crop_year_report(spark, awkward_data, warehouse_dir), "grants")
+    version = Warehouse(spark, warehouse_dir).version
+    second = rows_of(star.star_crop_year_report(spark, awkward_data, warehouse_dir), "grants")
+    assert (second, Warehouse(spark, warehouse_dir).version) == (first, version)
+
+
+def test_the_daily_run_resumes_and_adopts_no_orphan(spark, make_data, warehouse_dir, stopped_at):
+    day = date(2024, 5, 1)
+    row = {"cultivo": "arroz", "fecha_entrega": day}
+    old = {"tipo_cultivo": "ARROZ", "fecha_entrega": day}
+    data = make_data(
+        beneficio=[old | {"beneficiario_id": dangling} for dangling in range(1, 70_000)],
+        beneficiario=[{"cedula": "A", "direccion_id": 1}, {"cedula": "HOMELESS"}],
+        direccion=[{}],
+        catalogo_cultivos=[{"codigo": "ARROZ"}],
+        stg_semilla=[row | {"cedula": "A"}, row | {"cedula": "HOMELESS"}],
+        stg_fertilizante=[row | {"cedula": "B"}],
+        stg_plantas=[{"cedula": "B", "asociaciones": "COOP"}],
+    )
+    with stopped_at(facts.FACTS):
+        star.staging_to_star_refresh(spark, data, warehouse_dir)
+    refreshed = star.staging_to_star_refresh(spark, data, warehouse_dir)
+    shown = "source cedula is_new_recipient es_beneficiario_semillas organizacion valor_monetario"
+    assert rows_of(refreshed, *shown.split()) == [
+        ("beneficio", "A", False, True, "SIN ORGANIZACIÓN", None),
+        ("stg_fertilizante", "B", True, False, "COOP", 0),
+        ("stg_semilla", "A", False, True, "SIN ORGANIZACIÓN", None),
+    ]
+    assert Warehouse(spark, warehouse_dir).read("persona_resumen").count() == 2
