@@ -18,9 +18,9 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
-    def count_matches(self, pattern: str) -> int:
-        """How many files or folders match a glob pattern."""
-        return len(self._files.globStatus(self._path(pattern)) or ())
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at the path."""
+        return self._files.isDirectory(self._path(path))
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

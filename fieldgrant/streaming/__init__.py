@@ -4,6 +4,7 @@ from fieldgrant.streaming.loads import (
     stream_fact_append,
     stream_operational_load,
     stream_staging_ingest,
+    stream_star_refresh,
 )
 from fieldgrant.streaming.views import stream_monthly_totals, stream_recipient_register
 
@@ -11,6 +12,7 @@ __all__ = [
     "stream_staging_ingest",
     "stream_operational_load",
     "stream_fact_append",
+    "stream_star_refresh",
     "stream_recipient_register",
     "stream_monthly_totals",
 ]

@@ -1,9 +1,11 @@
-"""The three loads as streams: records to staging, deliveries to grants, grants to facts.
+"""The loads as streams: records to staging, deliveries to grants, grants to facts.
 
-Each batch goes through the same code as the batch job. `start_*` attaches a load to any stream;
-`stream_*` replays a table through it and reports what was written.
+Each batch goes through the same code as the batch job, and a row that is delivered twice is loaded
+once. `start_*` attaches a load to any stream; streams from several sources each need their own
+`source` name. `stream_*` follows a table with it and reports what was written.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,29 +14,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldgrant.functions.numbers import total_or_zero
 from fieldgrant.functions.text import as_code
-from fieldgrant.operators.joins import lookup, scalar
+from fieldgrant.operators.joins import lookup
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.plans.operational import loader
 from fieldgrant.plans.operational.intake import strict_intake
-from fieldgrant.plans.staging.load import stage_feed
+from fieldgrant.plans.staging.load import split_by_feed, stage_feed
 from fieldgrant.plans.star import facts
 from fieldgrant.plans.star.dimensions import CROPS
-from fieldgrant.programs import FERTILIZER, Program, program_tag
+from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS, Program, program_tag
 from fieldgrant.sources.deliveries import as_deliveries
 from fieldgrant.sources.feeds import BLANK, SHEETS, STAGED
+from fieldgrant.sources.ledger import LEDGER
 from fieldgrant.sources.lookups import read_crop_catalogue
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Draft, Warehouse
-from fieldgrant.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay, write_exactly_once
-from fieldgrant.workspace import materialize, run_together
+from fieldgrant.streaming.runtime import (
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    follow,
+    unseen,
+    write_exactly_once,
+)
+from fieldgrant.workspace import materialize, run_together, temporary_steps
 
+BLANK_RECORDS = "blank_records"
 FILE_ACCOUNTS = "file_accounts"
 LIVE_FACTS = "fact_beneficio_live"
 LIVE_REJECTS = "fact_rejects_live"
+STREAM_REJECTS = "fact_rejects_stream"
 
 
 def start_staging_ingest(
-    records: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
+    records: DataFrame,
+    warehouse: Warehouse,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    source: str = "inbox",
 ) -> StreamingQuery:
     """Append a stream of feed records to the four staging tables and their quarantines.
 
@@ -42,11 +56,15 @@ def start_staging_ingest(
     """
 
     def ingest(draft: Draft, batch: DataFrame) -> None:
-        steps = (partial(stage_feed, draft, batch, sheet, append=True) for sheet in SHEETS)
+        tables = [name for sheet in SHEETS for name in (sheet.table, sheet.quarantine_table)]
+        holders = {name: "id" for name in (*tables, BLANK_RECORDS) if not draft.is_adopted(name)}
+        by_feed, headers = split_by_feed(unseen(draft, batch, "record_id", holders), SHEETS)
+        steps = (partial(stage_feed, draft, by_feed, sheet, True, headers) for sheet in SHEETS)
         parsed = union_all(
-            written.rows.select("feed", "file_name", "received_at", "outcome", "reject_reason")
-            for written in run_together(draft.spark, *steps)
+            load.rows.select("id", "feed", "file_name", "received_at", "outcome", "reject_reason")
+            for load in run_together(draft.spark, *steps)
         )
+        draft.append(BLANK_RECORDS, parsed.where(F.col("outcome") == BLANK).select("id"))
         account = named(
             records=F.count("*"),
             staged=F.count_if(F.col("outcome") == STAGED),
@@ -56,7 +74,7 @@ def start_staging_ingest(
         )
         draft.append(FILE_ACCOUNTS, parsed.groupBy("feed", "file_name").agg(*account))
 
-    return write_exactly_once(records, warehouse, "staging_ingest", ingest, trigger)
+    return write_exactly_once(records, warehouse, f"staging_ingest/{source}", ingest, trigger)
 
 
 def stream_staging_ingest(
@@ -64,26 +82,30 @@ def stream_staging_ingest(
 ) -> DataFrame:
     """Stream the feed records into staging, and account for every file of the four sheets."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(warehouse, data_dir, "feed_records", partial(start_staging_ingest, warehouse=warehouse))
+    follow(warehouse, data_dir, "feed_records", partial(start_staging_ingest, warehouse=warehouse))
     sums = (F.sum(name).alias(name) for name in ("records", "staged", "quarantined", "dropped"))
     files = warehouse.read(FILE_ACCOUNTS).groupBy("feed", "file_name")
     return files.agg(*sums, F.max("last_received").alias("last_received"))
 
 
 def start_operational_load(
-    staged: DataFrame, warehouse: Warehouse, program: Program, trigger: Trigger = UNTIL_CAUGHT_UP
+    staged: DataFrame,
+    warehouse: Warehouse,
+    program: Program,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    source: str = "inbox",
 ) -> StreamingQuery:
     """Turn a stream of one program's staged rows into grants, in an opened operational store.
 
-    Rows without a national id are only recorded in the ledger. A row that arrives twice, even in
-    different files, is loaded once.
+    Rows without a national id are only recorded in the ledger.
     """
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        pending = loader.not_yet_loaded(draft, as_deliveries(batch, program))
+        pending = loader.not_yet_loaded(draft, as_deliveries(batch, program), [program])
         loader.load_deliveries(draft, strict_intake(pending.dropDuplicates(["id"])), [program])
 
-    return write_exactly_once(staged, warehouse, f"load_{program.staging_table}", load, trigger)
+    name = f"load_{program.staging_table}/{source}"
+    return write_exactly_once(staged, warehouse, name, load, trigger)
 
 
 def stream_operational_load(
@@ -98,10 +120,11 @@ def stream_operational_load(
         loader.open_store(draft, data_dir)
         draft.adopt(data_dir, FERTILIZER.staging_table)
     start = partial(start_operational_load, warehouse=warehouse, program=FERTILIZER)
-    replay(warehouse, data_dir, FERTILIZER.staging_table, start)
+    follow(warehouse, data_dir, FERTILIZER.staging_table, start)
 
     recipient_id = F.col("beneficiario_id")
-    was_stored = recipient_id <= scalar(read_table(spark, data_dir, "beneficiario"), F.max("id"))
+    entries = warehouse.read(LEDGER).where(F.col("source") == FERTILIZER.staging_table)
+    was_stored = ~loader.is_newcomer(entries, "beneficiario_id")
     return loader.read_outcomes(warehouse, FERTILIZER).select(
         "id", "status", "recipient.cedula",
         *named(
@@ -113,8 +136,20 @@ def stream_operational_load(
     )
 
 
+def _coded(grants: DataFrame) -> DataFrame:
+    """What facts are made of. It is selected on the stream, because a batch prunes no columns."""
+    return grants.select(
+        "id", "beneficiario_id", "fecha_entrega", "monto", "hectareas_beneficiadas",
+        *named(program=program_tag(), codigo_cultivo=as_code("tipo_cultivo")),
+    )
+
+
 def start_fact_append(
-    grants: DataFrame, warehouse: Warehouse, persons: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+    grants: DataFrame,
+    warehouse: Warehouse,
+    persons: DataFrame,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    source: str = "inbox",
 ) -> StreamingQuery:
     """Append a stream of grants to `fact_beneficio_live`, or to `fact_rejects_live` with a reason.
 
@@ -123,18 +158,16 @@ def start_fact_append(
         warehouse: A warehouse with a crop dimension.
         persons: The dimension keys per `beneficiario_id`, as from `facts.person_keys`.
         trigger: When to process batches.
+        source: Tells this stream's checkpoint from those of others into the same tables.
     """
-    # Selected on the stream, because a batch no longer prunes the columns that its files yield.
-    coded = grants.select(
-        "id", "beneficiario_id", "fecha_entrega", "monto", "hectareas_beneficiadas",
-        *named(program=program_tag(), codigo_cultivo=as_code("tipo_cultivo")),
-    )
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        resolved = facts.resolve_grants(batch, persons, facts.crop_keys(draft))
+        holders = dict.fromkeys((LIVE_FACTS, LIVE_REJECTS), "beneficio_id")
+        fresh = materialize(unseen(draft, batch, "id", holders))
+        resolved = facts.resolve_grants(fresh, persons, facts.crop_keys(draft))
         facts.write_facts(draft, resolved, LIVE_FACTS, LIVE_REJECTS, keep_rejects=True)
 
-    return write_exactly_once(coded, warehouse, "fact_append", append, trigger)
+    return write_exactly_once(_coded(grants), warehouse, f"fact_append/{source}", append, trigger)
 
 
 def stream_fact_append(
@@ -150,11 +183,12 @@ def stream_fact_append(
     keys = lookup(recipients, places, "direccion_id").selectExpr(
         "id AS beneficiario_id", "id AS persona_key", "place AS ubicacion_key"
     )
-    with warehouse.update() as draft:
-        crops = partial(CROPS.extend, draft, read_crop_catalogue(spark, data_dir))
-        persons, _ = run_together(spark, partial(materialize, keys), crops)
-    start = partial(start_fact_append, warehouse=warehouse, persons=persons)
-    replay(warehouse, data_dir, "beneficio", start)
+    with temporary_steps(spark):
+        with warehouse.update() as draft:
+            crops = partial(CROPS.extend, draft, read_crop_catalogue(spark, data_dir))
+            persons, _ = run_together(spark, partial(materialize, keys), crops)
+        start = partial(start_fact_append, warehouse=warehouse, persons=persons)
+        follow(warehouse, data_dir, "beneficio", start)
 
     loaded = warehouse.read(LIVE_FACTS).withColumn("outcome", F.lit(facts.LOADED))
     written = loaded.unionByName(warehouse.read(LIVE_REJECTS))
@@ -166,3 +200,71 @@ def stream_fact_append(
             hectares=total_or_zero("hectarias_sembradas"),
         )
     )
+
+
+def start_star_refresh(
+    grants: DataFrame,
+    warehouse: Warehouse,
+    data_dir: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    source: str = "inbox",
+    as_of: date = REPORTING_DATE,
+) -> StreamingQuery:
+    """Add a stream of grants of any program to a star, in the fact table that its reports read.
+
+    Before each batch's facts, the dimensions get the members that it needs from `data_dir`, and
+    seed flags are raised. A grant that does not resolve goes to `fact_rejects_stream`, once.
+    Streamed facts have no `load_run`.
+    """
+
+    def refresh(draft: Draft, batch: DataFrame) -> None:
+        holders = dict.fromkeys((facts.FACTS, STREAM_REJECTS), "beneficio_id")
+        fresh = materialize(facts.as_booked(unseen(draft, batch, "id", holders)))
+        if fresh.isEmpty():
+            return
+        persons = facts.extend_dimensions(draft, data_dir, fresh, as_of)
+        resolved = facts.resolve_grants(fresh, persons, facts.crop_keys(draft))
+        unnumbered = resolved.withColumn("load_run", F.lit(None).cast("int"))
+        facts.write_facts(draft, unnumbered, facts.FACTS, STREAM_REJECTS, keep_rejects=True)
+
+    return write_exactly_once(_coded(grants), warehouse, f"star_refresh/{source}", refresh, trigger)
+
+
+def stream_star_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first_run_date: date = facts.FIRST_RUN_DATE,
+    grants_dir: str | None = None,
+) -> DataFrame:
+    """Stream the grants into the star, and return all its facts with values from the dimensions.
+
+    A warehouse without a star first gets that of the seed grants created before `first_run_date`.
+    The stream follows `beneficio` of `grants_dir`, by default of the data folder. `origin` says
+    whether a batch load or the stream added a fact.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.has(facts.FACTS):
+        facts.load_seed_facts(warehouse, data_dir, first_run_date)
+        with warehouse.update() as draft:
+            # The stream judges these grants anew, and sets aside those that still don't resolve.
+            draft.forget(facts.rejects_table(SEEDS))
+    start = partial(start_star_refresh, warehouse=warehouse, data_dir=data_dir)
+    follow(warehouse, grants_dir or data_dir, "beneficio", start)
+    return facts.described_facts(
+        warehouse,
+        None,
+        "dim_persona.cedula",
+        "dim_persona.es_beneficiario_semillas",
+        "dim_ubicacion.ubicacion_id AS direccion_id",
+        "dim_ubicacion.provincia",
+        "dim_organizacion.nombre AS organizacion",
+        "dim_cultivo.codigo_cultivo",
+    ).select(
+        "beneficio_id",
+        F.when(F.isnull("load_run"), "stream").otherwise("batch").alias("origin"),
+        F.col("tipo_beneficio").alias("program"),
+        "persona_key", "ubicacion_key", "organizacion_key", "cedula", "es_beneficiario_semillas",
+        "direccion_id", "provincia", "organizacion", "codigo_cultivo", "fecha_beneficio",
+        "hectarias_sembradas", "valor_monetario",
+    )

@@ -1,16 +1,21 @@
-"""What all streams share: a file source, exactly-once writes, and the replay of a table."""
+"""What all streams share: a file source, exactly-once writes, and following a table in place."""
 
-from collections.abc import Callable, Mapping
-from uuid import uuid4
+import hashlib
+import math
+import re
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldgrant.operators.joins import absent_from, within_range_of
+from fieldgrant.operators.reshape import union_all
+from fieldgrant.sources.files import list_files
 from fieldgrant.sources.filesystem import FileSystem
 from fieldgrant.sources.schemas import SCHEMAS, table_path
 from fieldgrant.sources.tables import read_table
-from fieldgrant.sources.warehouse import Draft, Warehouse
+from fieldgrant.sources.warehouse import Draft, Tables, Warehouse, is_warehouse
 from fieldgrant.workspace import temporary_steps
 
 Trigger = Mapping[str, object]
@@ -18,16 +23,31 @@ Trigger = Mapping[str, object]
 
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-REPLAY_BATCHES = 3
+# A table is followed in at least so many batches, if it has that many files, and no batch takes
+# more than so many bytes per core, unless it is a single file.
+MIN_BATCHES = 3
+MAX_BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, **options: object) -> DataFrame:
-    """A stream of the Parquet files that arrive anywhere under `inbox`, in a table's schema.
+    """A stream of the Parquet files that arrive in a folder or match a glob, in a table's schema.
 
     `options` are those of Spark's file source, such as maxBytesPerTrigger.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **options)
-    return reader.parquet(inbox)
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
+
+
+def unseen(tables: Tables, batch: DataFrame, key: str, holders: Mapping[str, str]) -> DataFrame:
+    """The batch's rows, each `key` once, that none of some tables holds in the named column.
+
+    That makes a load indifferent to rows that are delivered again, in whatever file or batch.
+    """
+    rows = batch.dropDuplicates([key])
+    filled = [table for table in holders if tables.folders(table)]
+    if not filled:
+        return rows
+    held = union_all(tables.read(table).select(holders[table]).toDF(key) for table in filled)
+    return absent_from(rows, within_range_of(held, batch, key), key)
 
 
 def write_exactly_once(
@@ -36,69 +56,92 @@ def write_exactly_once(
     name: str,
     apply_batch: Callable[[Draft, DataFrame], object],
     trigger: Trigger = UNTIL_CAUGHT_UP,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that applies each batch to the warehouse in one update.
 
     After a failure Spark offers the last batch again. The batch's number is published together
     with its rows, so a batch that is already in the tables is recognized and skipped. For that the
-    checkpoint has to stay with the warehouse, and is kept inside it.
+    checkpoint has to stay with the warehouse, and is kept inside it. Small appends are merged as
+    they pile up, so a stream can run for good.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
         if number <= warehouse.last_batch(name):
-            # Stateful operators save their state only if their output is consumed.
-            batch.write.format("noop").mode("append").save()
             return
         with temporary_steps(warehouse.spark), warehouse.update() as draft:
             apply_batch(draft, batch)
+            for table in draft.names():
+                draft.merge_appends(table)
             draft.finish_batch(name, number)
 
     return (
         stream.writeStream.foreachBatch(apply_once)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**trigger)
         .start()
     )
 
 
-def replay(
-    warehouse: Warehouse,
-    data_dir: str,
-    table: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    batches: int = REPLAY_BATCHES,
+def follow(
+    warehouse: Warehouse, data_dir: str, table: str, start: Callable[..., StreamingQuery]
 ) -> None:
-    """Backfill a stream with a whole table, in several batches of no particular order.
+    """Stream a table from where it lies, in bounded batches, until the stream has caught up.
+
+    An interrupted run goes on where it stopped, and a later one takes the files that have come
+    since. If a file has been rewritten, its source is read again, and the load skips what it knows.
 
-    A table of many files is streamed from where it lies. Any other is first dealt into an inbox,
-    and the query is stopped after each batch and started again from its checkpoint. Either way an
-    interrupted replay goes on where it stopped, and a finished one adds nothing.
+    Args:
+        warehouse: Where the stream writes.
+        data_dir: A data folder or a warehouse.
+        table: One of its tables: a file, a folder of files, or a partitioned folder.
+        start: Starts the query on a stream, given the name of its `source`.
     """
-    spark, source = warehouse.spark, table_path(data_dir, table)
-    source_files = FileSystem(spark, source).count_matches(f"{source}/*.parquet")
-    if source_files >= batches:
-        stream = read_inbox(spark, source, table, maxFilesPerTrigger=source_files // batches)
-        start(stream).awaitTermination()
-        return
-
-    folder = f"{warehouse.root}/replays/{table}"
-    files = FileSystem(spark, folder)
-    if not files.exists(f"{folder}/waiting"):
-        _deal(read_table(spark, data_dir, table), batches, files, f"{folder}/waiting")
-    for number in range(batches):
-        if files.exists(waiting := f"{folder}/waiting/batch={number}"):
-            files.publish(waiting, f"{folder}/inbox/{number}")
-        start(read_inbox(spark, f"{folder}/inbox", table)).awaitTermination()
-
-
-def _deal(rows: DataFrame, batches: int, files: FileSystem, folder: str) -> None:
-    """Write all rows into one subfolder per batch, by a hash of their id."""
-    unfinished = f"{folder}-{uuid4().hex}"
-    dealt = rows.withColumn("batch", F.pmod(F.xxhash64(rows.columns[0]), F.lit(batches)))
-    dealt.write.parquet(unfinished, partitionBy="batch")
-    if not files.exists(f"{unfinished}/batch=0"):
-        # Even an empty table makes one batch, which creates the stream's tables.
-        rows.limit(0).write.parquet(f"{unfinished}/batch=0")
-    files.publish(unfinished, folder)
+    spark = warehouse.spark
+    for location, pattern in _sources(warehouse, data_dir, table).items():
+        source = f"{table}_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
+        edition, size = _take_stock(warehouse, source, pattern)
+        most = MAX_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        limit = min(math.ceil(size / MIN_BATCHES), most)
+        # By default Spark would ignore a file that arrives with a time more than a week old.
+        stream = read_inbox(spark, pattern, table, maxBytesPerTrigger=limit, maxFileAge="36500d")
+        start(stream, source=f"{source}_{edition}").awaitTermination()
+
+
+def _sources(warehouse: Warehouse, data_dir: str, table: str) -> dict[str, str]:
+    """The lasting name and the present glob of each place that holds files of the table."""
+    spark, locations, sources = warehouse.spark, [table_path(data_dir, table)], {}
+    if is_warehouse(spark, data_dir):
+        origin = Warehouse(spark, data_dir)
+        writes = f"{origin.root}/writes"
+        locations = [folder for folder in origin.folders(table) if not folder.startswith(writes)]
+        if own := [folder for folder in origin.folders(table) if folder not in locations]:
+            sources[writes] = _any_of(writes, own)
+    for location in locations:
+        files = FileSystem(spark, location)
+        path = files.absolute(location)
+        # Spark streams from a folder or a glob, so a lone file is named by a glob.
+        sources[path] = path if files.is_folder(path) else _any_of(path.rpartition("/")[0], [path])
+    rows = read_table(spark, data_dir, table)
+    if sources and rows.inputFiles():
+        return sources
+    # Even a table without files makes one batch, which creates the stream's tables.
+    blank = f"{warehouse.root}/streams/blank/{table}"
+    rows.limit(0).write.mode("ignore").parquet(blank)
+    return {blank: blank}
+
+
+def _any_of(parent: str, paths: Sequence[str]) -> str:
+    names = (re.sub(r"[][{},*?\\]", r"\\\g<0>", path.removeprefix(f"{parent}/")) for path in paths)
+    return f"{parent}/{{{','.join(names)}}}"
+
+
+def _take_stock(warehouse: Warehouse, source: str, pattern: str) -> tuple[int, int]:
+    """The source's edition, which goes up whenever a known file has changed, and its bytes."""
+    stock = f"followed_{source}"
+    with warehouse.update() as draft:
+        now = draft.replace(stock, list_files(draft.spark, pattern), {"bytes": F.sum("size")})
+        if warehouse.has(stock):
+            altered = warehouse.read(stock).join(now.rows, now.rows.columns, "left_anti")
+            if not altered.join(now.rows, "file_name", "left_semi").isEmpty():
+                draft.set_note(stock, draft.note(stock, 0) + 1)
+    return warehouse.note(stock, 0), now.metrics["bytes"] or 1

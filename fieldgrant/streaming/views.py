@@ -1,5 +1,6 @@
-"""Tables that a stream keeps current. Both fold batches in a way that ignores their order."""
+"""Tables that a stream keeps current. Neither the order of rows nor their redelivery matters."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,38 +16,64 @@ from fieldgrant.plans.reports.measures import reported_crop
 from fieldgrant.programs import SEEDS, program_tag
 from fieldgrant.sources.deliveries import as_deliveries, is_pending
 from fieldgrant.sources.tables import read_table
-from fieldgrant.sources.warehouse import Draft, Warehouse
-from fieldgrant.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, replay, write_exactly_once
-
-NEW_RECIPIENTS = "new_recipients"
+from fieldgrant.sources.warehouse import Draft, Tables, Warehouse
+from fieldgrant.streaming.runtime import (
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    follow,
+    unseen,
+    write_exactly_once,
+)
+from fieldgrant.workspace import materialize, run_together
+
+RECIPIENT_SIGHTINGS = "new_recipient_sightings"
 MONTHLY_TOTALS = "monthly_totals"
 
 
+def _once_each(
+    view: str, fold: Callable[[Draft, DataFrame], object]
+) -> Callable[[Draft, DataFrame], None]:
+    """A batch function that folds only rows with new ids into a view, and notes those ids."""
+    counted = f"{view}_ids"
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        fresh = materialize(unseen(draft, batch, "id", {counted: "id"}))
+        note_ids = partial(draft.append, counted, fresh.select("id"))
+        run_together(draft.spark, partial(fold, draft, fresh), note_ids)
+
+    return apply
+
+
 def start_recipient_register(
     seeds: DataFrame,
     warehouse: Warehouse,
     recipients: DataFrame,
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    source: str = "inbox",
 ) -> StreamingQuery:
-    """Keep `new_recipients`: the people in a stream of seed rows whom `recipients` lacks.
+    """Register the people in a stream of seed rows whom `recipients` lacks.
 
-    The row with the lowest id describes a person, even if it arrives last. The written register
-    is the stream's whole state.
+    Each batch appends one row per person that it has seen, so its cost does not grow with the
+    register. `new_recipients` reads the register.
     """
     intake = strict_intake(as_deliveries(seeds, SEEDS).where(is_pending()))
-    people = intake.where(F.col("status") == OK).selectExpr(
-        "cedula", "id AS first_id", "nombres_completos", "telefono", "genero", "address.canton"
+    people = intake.where(F.col("status") == OK).select(
+        "cedula", "id", "nombres_completos", "telefono", "genero", "address.canton"
     )
 
     def register(draft: Draft, batch: DataFrame) -> None:
-        seen = first_rows(batch, "cedula", "first_id", deliveries=F.count("*"))
-        unknown = absent_from(seen, recipients, "cedula")
-        both = unknown.unionByName(draft.read_or_empty(NEW_RECIPIENTS, unknown))
-        draft.replace(
-            NEW_RECIPIENTS, first_rows(both, "cedula", "first_id", deliveries=F.sum("deliveries"))
-        )
+        rows = batch.withColumnRenamed("id", "first_id")
+        seen = first_rows(rows, "cedula", "first_id", deliveries=F.count("*"))
+        draft.append(RECIPIENT_SIGHTINGS, absent_from(seen, recipients, "cedula"))
+
+    apply = _once_each(RECIPIENT_SIGHTINGS, register)
+    return write_exactly_once(people, warehouse, f"new_recipients/{source}", apply, trigger)
 
-    return write_exactly_once(people, warehouse, NEW_RECIPIENTS, register, trigger)
+
+def new_recipients(tables: Tables) -> DataFrame:
+    """One row per registered person, from their row with the lowest id, even if it came last."""
+    sightings = tables.read(RECIPIENT_SIGHTINGS)
+    return first_rows(sightings, "cedula", "first_id", deliveries=F.sum("deliveries"))
 
 
 def stream_recipient_register(
@@ -56,36 +83,47 @@ def stream_recipient_register(
     warehouse = Warehouse(spark, warehouse_dir)
     recipients = read_table(spark, data_dir, "beneficiario")
     start = partial(start_recipient_register, warehouse=warehouse, recipients=recipients)
-    replay(warehouse, data_dir, SEEDS.staging_table, start)
-    return warehouse.read(NEW_RECIPIENTS)
+    follow(warehouse, data_dir, SEEDS.staging_table, start)
+    return new_recipients(warehouse)
 
 
 def start_monthly_totals(
-    grants: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
+    grants: DataFrame,
+    warehouse: Warehouse,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    source: str = "inbox",
 ) -> StreamingQuery:
     """Keep `monthly_totals` of a stream of grants, per program, crop and month of delivery.
 
     There is no watermark on purpose. Grants are loaded months late, and one mistyped future date
-    would close every open month. The state is one small row per group, not per grant.
+    would close every open month. Each batch is added to the totals, one small row per group.
     """
-    months = grants.where(F.isnotnull("fecha_entrega")).groupBy(
+    dated = grants.where(F.isnotnull("fecha_entrega")).select(
+        "id",
         program_tag().alias("program"),
         reported_crop(),
-        F.trunc("fecha_entrega", "month").alias("month"),
-    )
-    totals = months.agg(
         *named(
-            grants=F.count("*"),
-            amount=total_or_zero("monto"),
-            hectares=total_or_zero("hectareas_beneficiadas"),
-            last_loaded=F.max("created_at"),
-        )
+            month=F.trunc("fecha_entrega", "month"),
+            grants=F.lit(1),
+            amount=F.col("monto"),
+            hectares=F.col("hectareas_beneficiadas"),
+            last_loaded=F.col("created_at"),
+        ),
+    )
+    totals = named(
+        grants=F.sum("grants"),
+        amount=total_or_zero("amount"),
+        hectares=total_or_zero("hectares"),
+        last_loaded=F.max("last_loaded"),
     )
 
-    def publish(draft: Draft, batch: DataFrame) -> None:
-        draft.replace(MONTHLY_TOTALS, batch)
+    def add(draft: Draft, batch: DataFrame) -> None:
+        rows = batch.drop("id")
+        both = rows.unionByName(draft.read_or_empty(MONTHLY_TOTALS, rows))
+        draft.replace(MONTHLY_TOTALS, both.groupBy("program", "crop", "month").agg(*totals))
 
-    return write_exactly_once(totals, warehouse, MONTHLY_TOTALS, publish, trigger, "complete")
+    apply = _once_each(MONTHLY_TOTALS, add)
+    return write_exactly_once(dated, warehouse, f"{MONTHLY_TOTALS}/{source}", apply, trigger)
 
 
 def stream_monthly_totals(
@@ -93,5 +131,5 @@ def stream_monthly_totals(
 ) -> DataFrame:
     """Stream the grants and return their totals per program, crop and month of delivery."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(warehouse, data_dir, "beneficio", partial(start_monthly_totals, warehouse=warehouse))
+    follow(warehouse, data_dir, "beneficio", partial(start_monthly_totals, warehouse=warehouse))
     return warehouse.read(MONTHLY_TOTALS)

@@ -1,22 +1,44 @@
 """Streams lose and double nothing when they fail, restart or see a batch twice."""
 
+import json
+import shutil
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fieldgrant import streaming
 from fieldgrant.plans.operational.loader import open_store
 from fieldgrant.programs import PLANTS
+from fieldgrant.sources import warehouse as warehouse_module
 from fieldgrant.sources.filesystem import FileSystem
 from fieldgrant.sources.tables import read_table
-from fieldgrant.sources.warehouse import Warehouse
+from fieldgrant.sources.warehouse import Draft, Warehouse
+from fieldgrant.streaming import runtime
 from fieldgrant.streaming.loads import start_operational_load
 from fieldgrant.streaming.runtime import read_inbox
-from fieldgrant.streaming.views import start_recipient_register
+from fieldgrant.streaming.views import new_recipients, start_recipient_register
 from tests.comparison import differences
-from tests.tables import is_key, orphans, rows_of
+from tests.tables import is_key, linked, orphans, rows_of
+from tests.test_star import DIMENSION_KEYS
+
+GRANT = {"tipo_cultivo": "ARROZ", "fecha_entrega": date(2024, 5, 1), "monto": 1}
+
+
+@pytest.fixture(scope="module")
+def scattered(awkward_data, tmp_path_factory) -> str:
+    """The awkward tables, with each streamed one in three files and one of those there twice."""
+    folder = shutil.copytree(awkward_data, tmp_path_factory.mktemp("scattered") / "data")
+    for name in ("feed_records", "stg_semilla", "stg_fertilizante", "beneficio"):
+        rows = pq.read_table(table := folder / f"{name}.parquet")
+        table.unlink()
+        table.mkdir()
+        for file, part in enumerate([1, 0, 2, 1]):
+            pq.write_table(rows[part::3], table / f"{file}.parquet")
+    return str(folder)
 
 
 @pytest.mark.parametrize(
@@ -24,17 +46,17 @@ from tests.tables import is_key, orphans, rows_of
     [
         (streaming.stream_staging_ingest, "file_accounts"),
         (streaming.stream_fact_append, "fact_beneficio_live"),
-        (streaming.stream_recipient_register, "new_recipients"),
+        (streaming.stream_recipient_register, "new_recipient_sightings"),
         (streaming.stream_monthly_totals, "monthly_totals"),
     ],
 )
-def test_a_stream_that_dies_within_a_batch_resumes(
-    spark, awkward_data, warehouse_dir, stopped_at, job, table
+def test_a_stream_that_dies_within_a_batch_resumes_and_counts_redelivered_rows_once(
+    spark, awkward_data, scattered, warehouse_dir, stopped_at, job, table
 ):
     with stopped_at(table, occurrence=2):
-        job(spark, awkward_data, warehouse_dir)
+        job(spark, scattered, warehouse_dir)
     assert Warehouse(spark, warehouse_dir).has(table)
-    assert differences(job(spark, awkward_data, warehouse_dir), job, awkward_data) == []
+    assert differences(job(spark, scattered, warehouse_dir), job, awkward_data) == []
 
 
 @pytest.mark.parametrize(
@@ -46,28 +68,28 @@ def test_a_stream_that_dies_within_a_batch_resumes(
     ],
 )
 def test_a_batch_that_was_published_but_not_committed_is_not_applied_again(
-    spark, awkward_data, warehouse_dir, monkeypatch, job
+    spark, awkward_data, scattered, warehouse_dir, monkeypatch, job
 ):
     publish = FileSystem.publish
 
     def publish_and_die(files: FileSystem, finished: str, path: str) -> None:
         publish(files, finished, path)
-        if path.endswith("02.json"):
+        if 1 in json.loads(files.read_text(path))["batches"].values():
             raise InterruptedError("simulated stop")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated"):
         patch.setattr(FileSystem, "publish", publish_and_die)
-        job(spark, awkward_data, warehouse_dir)
-    assert differences(job(spark, awkward_data, warehouse_dir), job, awkward_data) == []
+        job(spark, scattered, warehouse_dir)
+    assert differences(job(spark, scattered, warehouse_dir), job, awkward_data) == []
 
 
 def test_streamed_grants_and_recipients_get_one_unused_id_each(
-    spark, awkward_data, warehouse_dir, stopped_at
+    spark, awkward_data, scattered, warehouse_dir, stopped_at
 ):
-    job = streaming.stream_operational_load
+    job, data = streaming.stream_operational_load, linked(spark, scattered, warehouse_dir)
     with stopped_at("beneficio", occurrence=2):
-        job(spark, awkward_data, warehouse_dir)
-    ledger = job(spark, awkward_data, warehouse_dir)
+        job(spark, data, warehouse_dir)
+    ledger = job(spark, data, warehouse_dir)
     assert differences(ledger, job, awkward_data) == []
 
     given = partial(read_table, spark, awkward_data)
@@ -81,14 +103,95 @@ def test_streamed_grants_and_recipients_get_one_unused_id_each(
     assert orphans(new, "recipient_id", given("beneficiario")) == new.count() > 0
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_data, tmp_path, warehouse_dir):
-    job, scattered = streaming.stream_monthly_totals, str(tmp_path / "scattered")
-    grants = read_table(spark, awkward_data, "beneficio")
-    grants.repartition(6).write.parquet(f"{scattered}/beneficio.parquet")
-    for _ in range(2):
-        assert differences(job(spark, scattered, warehouse_dir), job, awkward_data) == []
-    assert Warehouse(spark, warehouse_dir).last_batch("monthly_totals") == 2
-    assert not Path(warehouse_dir, "replays").exists()
+def test_the_streamed_star_resumes_and_all_its_keys_resolve(
+    spark, awkward_data, scattered, warehouse_dir, stopped_at
+):
+    job = streaming.stream_star_refresh
+    run = partial(job, spark, awkward_data, warehouse_dir, grants_dir=scattered)
+    with stopped_at("fact_beneficio", occurrence=3):
+        run()
+    before = set(rows_of(Warehouse(spark, warehouse_dir).read("fact_beneficio")))
+    assert differences(run(), job, awkward_data) == []
+
+    read = Warehouse(spark, warehouse_dir).read
+    facts, rejects = read("fact_beneficio"), read("fact_rejects_stream")
+    assert before < set(rows_of(facts))
+    assert all(orphans(facts, key, read(table), key) == 0 for table, key in DIMENSION_KEYS.items())
+    written = facts.select("beneficio_id").union(rejects.select("beneficio_id"))
+    assert rows_of(written) == rows_of(read_table(spark, awkward_data, "beneficio"), "id")
+
+
+def test_a_later_run_extends_every_dimension_for_the_grants_since(spark, make_data, warehouse_dir):
+    early = GRANT | {"created_at": datetime(2023, 1, 1)}
+    late = {"beneficiario_id": 2, "tipo_cultivo": " soya", "fecha_entrega": date(2031, 1, 1)}
+    tables = {
+        "beneficio": [early, late | {"tipo_beneficio": "fertilizantes"}],
+        "beneficiario": [{"cedula": "A", "direccion_id": 1}, {"cedula": "B", "direccion_id": 2}],
+        "direccion": [{}, {}],
+        "beneficiario_asociacion": [{"asociacion": "OLD"}, {"asociacion": "NEW"}],
+        "catalogo_cultivos": [{"codigo": "ARROZ"}, {"codigo": "SOYA"}],
+    }
+    for known in (1, 2):
+        data = make_data(**{name: rows[:known] for name, rows in tables.items()})
+        result = streaming.stream_star_refresh(spark, data, warehouse_dir)
+    shown = ("origin", "cedula", "es_beneficiario_semillas", "organizacion", "valor_monetario")
+    assert rows_of(result, *shown) == [
+        ("batch", "A", True, "OLD", 1),
+        ("stream", "B", False, "NEW", 0),
+    ]
+    read = Warehouse(spark, warehouse_dir).read
+    assert orphans(read("fact_beneficio"), "tiempo_key", read("dim_tiempo"), "tiempo_key") == 0
+
+
+@pytest.mark.parametrize("layout", ["one file", "many files", "partitioned", "warehouse"])
+def test_rows_added_between_runs_are_counted(spark, make_data, tmp_path, warehouse_dir, layout):
+    data = make_data()
+    table = Path(data, "beneficio.parquet")
+    if layout != "one file":
+        data = str(tmp_path / "growing")
+
+    def grow_to(size: int) -> None:
+        whole = make_data(beneficio=[GRANT] * size)
+        added = read_table(spark, whole, "beneficio").where(f"id > {size - 2}")
+        if layout == "one file":
+            shutil.copyfile(Path(whole, table.name), table)
+        elif layout == "warehouse":
+            with Warehouse(spark, data).update() as draft:
+                draft.append("beneficio", added)
+                if size == 6:
+                    draft.compact("beneficio")
+        else:
+            columns = ["fecha_entrega"] if layout == "partitioned" else None
+            added.write.parquet(f"{data}/{table.name}", "append", columns)
+
+    for size in (2, 4, 6):
+        grow_to(size)
+        totals = streaming.stream_monthly_totals(spark, data, warehouse_dir)
+        assert rows_of(totals, "month", "grants", "amount") == [(date(2024, 5, 1), size, size)]
+
+
+def test_a_table_without_files_gives_empty_totals(spark, warehouse_dir):
+    with Warehouse(spark, warehouse_dir).update() as draft:
+        open_store(draft, data_dir=None)
+    assert streaming.stream_monthly_totals(spark, warehouse_dir, warehouse_dir).isEmpty()
+
+
+def test_batches_are_bounded_and_their_folders_are_merged(
+    spark, awkward_data, scattered, warehouse_dir, monkeypatch
+):
+    monkeypatch.setattr(runtime, "MAX_BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(warehouse_module, "MERGE_FAN_IN", 3)
+    numbers, finish = [], Draft.finish_batch
+
+    def finish_and_note(draft: Draft, stream: str, number: int) -> None:
+        numbers.append(number)
+        finish(draft, stream, number)
+
+    monkeypatch.setattr(Draft, "finish_batch", finish_and_note)
+    job = streaming.stream_fact_append
+    assert differences(job(spark, scattered, warehouse_dir), job, awkward_data) == []
+    assert numbers == [0, 1, 2, 3]
+    assert len(Warehouse(spark, warehouse_dir).folders("fact_beneficio_live")) == 1
 
 
 @pytest.fixture
@@ -110,8 +213,9 @@ def test_the_lowest_id_wins_even_if_it_arrives_last(spark, empty_data, warehouse
     for row, expected in zip(arrivals, [(5, "555", 1), (2, None, 2)], strict=True):
         stream = deliver("stg_semilla", row)
         start_recipient_register(stream, warehouse, recipients).awaitTermination()
-        register = warehouse.read("new_recipients")
+        register = new_recipients(warehouse)
         assert rows_of(register, "first_id", "telefono", "deliveries") == [expected]
+    assert len(warehouse.folders("new_recipient_sightings")) == len(arrivals)
 
 
 def test_a_row_that_is_delivered_again_becomes_one_grant(spark, warehouse_dir, deliver):
