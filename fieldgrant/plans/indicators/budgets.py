@@ -60,11 +60,15 @@ def on_area(per_hectare: Column) -> Column:
     return (F.col("hectares") * per_hectare).cast("double")
 
 
-def crop_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def crop_cost_summary(spark: SparkSession, data_dir: str, crop: str | None = None) -> DataFrame:
     """Total each crop's budget by kind and category, and scale it to the subsidized area.
 
-    `matches_declared` checks the computed total against the hand-typed one.
+    `matches_declared` checks the computed total against the hand-typed one. `crop`, in any case,
+    selects one budget; a crop without one gives no row.
     """
+    budgets = read_budgets(spark, data_dir)
+    if crop is not None:
+        budgets = budgets.where(F.upper("crop") == crop.upper())
 
     def category_total(category: Column) -> Column:
         return F.struct(
@@ -73,7 +77,7 @@ def crop_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     names = F.array_sort(F.array_distinct(F.array_compact("rubros.categoria")))
     cost, income, profit = F.col("cost_ha"), F.col("income_ha"), F.col("profit_ha")
-    return with_hectares(read_budgets(spark, data_dir), read_grants(spark, data_dir)).select(
+    return with_hectares(budgets, read_grants(spark, data_dir)).select(
         *named(
             cultivo=F.col("crop"),
             total_cost=cost.cast(COST),

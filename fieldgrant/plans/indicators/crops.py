@@ -13,6 +13,9 @@ from fieldgrant.programs import FERTILIZER, MAIZE, MECHANIZATION, PROGRAMS, RICE
 # The word in a budget item's name that marks it as the ploughing which mechanization provides.
 PLOUGHING = "Arado"
 
+# The values that a report can be filtered by. Old grants tagged with a crop's name have no program.
+FILTER_VALUES = {"crop": [RICE, MAIZE], "program": [program.tag for program in PROGRAMS]}
+
 
 def _crop_program_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = named(grants=F.count("*"), hectares=sum_or_zero("hectares"), amount=sum_or_zero("monto"))
@@ -21,9 +24,8 @@ def _crop_program_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _selection(crop: str | None, program: str | None) -> Column:
     """The condition for an optional crop and program, given in any case."""
-    options = {"crop": (crop, [RICE, MAIZE]), "program": (program, [p.tag for p in PROGRAMS])}
     selected = F.lit(True)
-    for column, (wanted, allowed) in options.items():
+    for (column, allowed), wanted in zip(FILTER_VALUES.items(), (crop, program), strict=True):
         if wanted is None:
             continue
         if wanted.upper() not in allowed:
@@ -34,7 +36,8 @@ def _selection(crop: str | None, program: str | None) -> Column:
 
 def crop_program_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the combinations of staple crop and program that have grants, to offer as filters."""
-    return staple_grants(spark, data_dir).select("crop", "program").distinct()
+    grants = staple_grants(spark, data_dir).where(F.col("program").isin(FILTER_VALUES["program"]))
+    return grants.select("crop", "program").distinct()
 
 
 def crop_program_subsidies(

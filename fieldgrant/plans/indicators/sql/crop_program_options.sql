@@ -1,2 +1,4 @@
 WITH $staples
-SELECT DISTINCT crop, program FROM staples
+SELECT DISTINCT crop, program
+FROM staples
+WHERE program IN ('SEMILLAS', 'FERTILIZANTES', 'PLANTAS', 'MECANIZACION')

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from fieldgrant.functions.coordinates import X_AXIS, Y_AXIS, coordinate_status, is_off_the_map
 from fieldgrant.functions.numbers import percent, ratio
-from fieldgrant.functions.text import classified, non_blank, null_if_in, or_default, trimmed
+from fieldgrant.functions.text import classified, null_if_in, or_default, tidied, trimmed
 from fieldgrant.operators.ordering import top_rows
 from fieldgrant.operators.reshape import as_rows, named, union_all
+from fieldgrant.plans.operational.intake import full_name
 from fieldgrant.programs import FERTILIZER, MECHANIZATION, PROGRAMS, SEEDS
 from fieldgrant.sources.deliveries import is_pending, read_deliveries
 from fieldgrant.sources.tables import read_table
@@ -223,16 +224,17 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per staging table with pending rows, those that a strict load would stumble over.
 
+    Texts are tidied as for the strict rules, and names are composed as the loads do it.
     `would_fail` counts the rows with any of the listed problems, each once.
     """
-    no_name, no_crop = F.isnull(non_blank("nombres_completos")), F.isnull(non_blank("cultivo"))
+    no_name, no_crop = F.isnull(tidied(full_name())), F.isnull(tidied("cultivo"))
     problems = {
         "no_name": no_name,
-        "no_canton": F.isnull(non_blank("canton")),
-        "association_without_name": no_name & F.isnotnull(non_blank("asociacion")),
+        "no_canton": F.isnull(tidied("canton")),
+        "association_without_name": no_name & F.isnotnull(tidied("asociacion")),
         "area_without_crop": no_crop & (F.col("hectareas") > 0),
-        "bad_coordinates": is_off_the_map(F.col("coord_x"), X_AXIS)
-        | is_off_the_map(F.col("coord_y"), Y_AXIS),
+        "bad_coordinates": is_off_the_map(tidied("coord_x"), X_AXIS)
+        | is_off_the_map(tidied("coord_y"), Y_AXIS),
     }
     judged = read_deliveries(spark, data_dir).where(is_pending()).withColumns(problems)
     return judged.groupBy("source").agg(
