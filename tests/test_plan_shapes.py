@@ -4,11 +4,18 @@ import inspect
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from fieldgrant.catalog import JOBS
+from fieldgrant.plans import staging
+from fieldgrant.programs import PROGRAMS
 from fieldgrant.sources.feeds import SEED_SHEET, parse_feed
 from fieldgrant.sources.tables import read_table
+from fieldgrant.sources.warehouse import Warehouse
+from tests.tables import is_key, linked, orphans
+from tests.test_star import DIMENSION_KEYS
+
+FORBIDDEN = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas"
 
 READ_ONLY_JOBS = [
     name for name, job in JOBS.items() if "warehouse_dir" not in inspect.signature(job).parameters
@@ -27,7 +34,7 @@ def plan_of(capsys):
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_no_job_pairs_all_rows_or_leaves_the_jvm(spark, sample_data, plan_of, name):
     plan = plan_of(JOBS[name](spark, sample_data))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|ExistingRDD", plan)
+    assert not re.search(f"{FORBIDDEN}|ExistingRDD", plan)
 
 
 def test_reports_read_only_their_columns_and_push_their_filters(spark, sample_data, plan_of):
@@ -45,11 +52,63 @@ def test_rankings_are_cut_down_before_their_shuffle(spark, sample_data, plan_of,
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, sample_data)))
 
 
-def test_repeated_receipts_are_found_without_a_window(spark, sample_data, plan_of):
-    assert "Window" not in plan_of(JOBS["seed_cleaning"](spark, sample_data))
+def test_repeated_receipts_are_flagged_without_shuffling_the_rows(spark, sample_data, plan_of):
+    plan = plan_of(JOBS["seed_cleaning"](spark, sample_data))
+    assert not re.search("Window|hashpartitioning", plan)
 
 
 def test_parsing_a_feed_shuffles_nothing_but_its_distinct_headers(spark, sample_data, plan_of):
     plan = plan_of(parse_feed(read_table(spark, sample_data, "feed_records"), SEED_SHEET))
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["header"]
     assert "EqualTo(feed,SEMILLAS)" in plan
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of every frame that is written while the test runs."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "passes"),
+    [("load_all_staging", "feed_records", 1), ("seed_star_load", "beneficio", 2)],
+)
+def test_the_large_table_feeds_few_writes(spark, sample_data, monkeypatch, name, table, passes):
+    inputs, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        inputs.extend(writer._df.inputFiles())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    JOBS[name](spark, sample_data)
+    assert sum(file.endswith(f"/{table}.parquet") for file in inputs) == passes
+
+
+def test_the_writing_jobs_chain_in_one_warehouse_and_never_pair_all_rows(
+    spark, awkward_data, warehouse_dir, written_plans
+):
+    # These fill the staging tables from records, which a warehouse with ready-made ones refuses.
+    from_records = {*staging.__all__, "full_etl_run", "stream_staging_ingest"}
+    data = linked(spark, awkward_data, warehouse_dir)
+    for name, job in JOBS.items():
+        if name not in {*READ_ONLY_JOBS, *from_records}:
+            job(spark, data, warehouse_dir=warehouse_dir)
+    assert not re.search(FORBIDDEN, "".join(written_plans))
+
+    read = Warehouse(spark, warehouse_dir).read
+    grants, ledger, facts = read("beneficio"), read("load_ledger"), read("fact_beneficio")
+    loaded = ledger.where("status = 'ok'").count()
+    assert grants.count() == read_table(spark, awkward_data, "beneficio").count() + loaded
+    assert ledger.count() == ledger.select("source", "id").distinct().count()
+    for program in PROGRAMS:
+        assert read_table(spark, data, program.staging_table).where("NOT processed").isEmpty()
+    assert is_key(grants, "id") and is_key(facts, "beneficio_id")
+    assert all(orphans(facts, key, read(table), key) == 0 for table, key in DIMENSION_KEYS.items())
