@@ -42,9 +42,10 @@ def with_fingerprint(staged: DataFrame) -> DataFrame:
 def with_outcomes(staged: DataFrame, source: str, ledger: DataFrame) -> DataFrame:
     """The rows of staging table `source`, with `processed` and `error_message` up to date."""
     own = ledger.where(F.col("source") == source)
-    outcomes = own.select("id", "fingerprint", F.struct("error_message").alias("outcome"))
+    outcomes = own.select(F.struct("id", "fingerprint", "error_message").alias("outcome"))
     is_done = F.isnotnull("outcome")
     error = F.when(is_done, F.col("outcome.error_message")).otherwise(F.col("error_message"))
     marks = {"processed": is_done | F.col("processed"), "error_message": error}
-    joined = with_fingerprint(staged).join(outcomes, ["id", "fingerprint"], "left")
-    return joined.withColumns(marks).select(*staged.columns)
+    # As a column, the hash would be a constraint that the optimizer doubles for every later alias.
+    same_row = F.expr(f"id = outcome.id AND {fingerprint_sql(staged)} = outcome.fingerprint")
+    return staged.join(outcomes, same_row, "left").withColumns(marks).drop("outcome")
