@@ -11,22 +11,24 @@ commits appear in `documents`. So lost executors and speculation leave at worst
 `shards` is written last, and a store without it is unfinished and cannot be read.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgrant.llm.expressions import utf8_bytes
 from fieldgrant.llm.plane_format import PLANE_BITS, PlaneReader, PlaneWriter
-from fieldgrant.llm.tokens import ID_BYTES, token_ids
-from fieldgrant.llm.workers import SLICE_BYTES, ship_library, spans_within
+from fieldgrant.llm.tokens import ID_BYTES, SPLIT_BYTES, shared_encoder
+from fieldgrant.llm.workers import SLICE_BYTES, ship_library, slices, spans_within
 from fieldgrant.operators.ordering import with_preceding
 from fieldgrant.sources.filesystem import FileSystem
 from fieldgrant.workspace import temporary_steps
@@ -73,15 +75,20 @@ def write_token_store(
     if files.exists(path):
         raise FileExistsError(path)
     order = [F.col("doc_id"), F.xxhash64("text")]
-    encoded = (
+    in_order = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("doc_id", token_ids(spark, tokenizer_path, end_id)("text").alias("ids"))
+        .select("doc_id", utf8_bytes("text").alias("text"))
     )
-    layout = {"block_ids": block_ids, "plane_bits": plane_bits}
-    write = partial(_write_shards, store=files.absolute(path), shard_ids=shard_ids, **layout)
-    encoded.mapInArrow(write, DOCUMENT_INDEX).write.parquet(f"{path}/documents")
+    write = partial(
+        _write_shards,
+        store=files.absolute(path),
+        encoder=shared_encoder(spark, tokenizer_path, end_id),
+        shard_ids=shard_ids,
+        new_writer=partial(PlaneWriter, block_ids=block_ids, plane_bits=plane_bits),
+    )
+    in_order.mapInArrow(write, DOCUMENT_INDEX).write.parquet(f"{path}/documents")
 
     index = spark.read.schema(DOCUMENT_INDEX).parquet(f"{path}/documents")
     sizes = index.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
@@ -115,13 +122,21 @@ def _shard_folder(store: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def _write_shards(
-    batches: Iterator[pa.RecordBatch], store: str, shard_ids: int, block_ids: int, plane_bits: int
+    batches: Iterator[pa.RecordBatch],
+    store: str,
+    encoder: Broadcast,
+    shard_ids: int,
+    new_writer: Callable[[BinaryIO], PlaneWriter],
 ) -> Iterator[pa.RecordBatch]:
+    """Tokenize and write in one step. As two, each task would occupy two Python workers."""
     files, folder = _shard_folder(store)
     files.create_dir(folder)
-    documents = chain.from_iterable(
-        zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True) for batch in batches
-    )
+
+    def tokenized(batch: pa.RecordBatch) -> Iterator[tuple[int | None, pa.Scalar]]:
+        ids = chain.from_iterable(map(encoder.value.encode, slices(batch["text"], SPLIT_BYTES)))
+        return zip(batch["doc_id"].to_pylist(), ids, strict=True)
+
+    documents = chain.from_iterable(map(tokenized, batches))
     for part, first in enumerate(documents):
         if part >> PART_BITS:
             raise ValueError("shard_ids is too small for partitions of this size")
@@ -129,7 +144,7 @@ def _write_shards(
         name = f"{shard:016d}-{uuid4().hex}.ids"
         entries = []
         with files.open_output_stream(f"{folder}/{name}") as file:
-            writer = PlaneWriter(file, block_ids, plane_bits)
+            writer = new_writer(file)
             for doc_id, ids in chain([first], documents):
                 offset = writer.count
                 writer.append(ids.as_py())

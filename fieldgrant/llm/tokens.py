@@ -14,11 +14,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from fieldgrant.llm.expressions import utf8_bytes
-from fieldgrant.llm.workers import binary_array, flat_bytes, slices, text_udf
+from fieldgrant.llm.workers import binary_array, flat_bytes, ship_library, slices, text_udf
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
@@ -26,8 +27,8 @@ ID_BYTES = ID_TYPE.itemsize
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Each worker remembers the ids of words up to this many bytes, and splits so many bytes at a time.
-MEMO_BYTES = 48 << 20
-SPLIT_BYTES = 12 << 20
+MEMO_BYTES = 24 << 20
+SPLIT_BYTES = 8 << 20
 
 # The tokenizer needs about a hundred times the size of its input, so it gets little at a time.
 ENCODE_BYTES = 64 << 10
@@ -49,15 +50,18 @@ def tokenizer_file(name: str = DEFAULT_TOKENIZER, folder: str | None = None) ->
     return os.path.join(folder, name)
 
 
+def shared_encoder(spark: SparkSession, tokenizer_path: str | None, end_id: int) -> Broadcast:
+    """A broadcast `TextEncoder`. The file is read here, so the executors need no copy of it."""
+    ship_library(spark)
+    definition = Path(tokenizer_path or tokenizer_file()).read_text(encoding="utf-8")
+    return spark.sparkContext.broadcast(TextEncoder(definition, end_id))
+
+
 def token_ids(
     spark: SparkSession, tokenizer_path: str | None, end_id: int
 ) -> Callable[[Column | str], Column]:
-    """A column function from a text to its ids followed by `end_id`. Null is the empty text.
-
-    The tokenizer's file is read here and broadcast, so the executors need no copy of it.
-    """
-    definition = Path(tokenizer_path or tokenizer_file()).read_text(encoding="utf-8")
-    encoder = spark.sparkContext.broadcast(TextEncoder(definition, end_id))
+    """A column function from a text to its ids followed by `end_id`. Null is the empty text."""
+    encoder = shared_encoder(spark, tokenizer_path, end_id)
     encode = text_udf(spark, lambda texts: encoder.value.encode(texts), "binary", SPLIT_BYTES)
     return lambda text: encode(utf8_bytes(text))
 
@@ -93,6 +97,8 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids, with the end id, for each text of a binary array."""
         ids = self._encode_by_word(texts) if self.works_by_word else _encoded(texts, self._ids_of)
+        # Arrow would keep the memory of the word lists, several times the texts, for later use.
+        pa.default_memory_pool().release_unused()
         return pc.binary_join_element_wise(ids, self._end, b"")
 
     def _ids_of(self, texts: Sequence[str]) -> list[list[int]]:
