@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ ARCHIVE = f"{LIBRARY.name}-sources.zip"
 # Arrow batches are worked off in slices of about this many bytes, which bounds a worker's memory.
 SLICE_BYTES = 2 << 20
 
+_shipping = Lock()
+
 
 def ship_library(spark: SparkSession) -> None:
     """Send this library's sources to the executors, once, so that they need not have it installed.
@@ -26,16 +29,20 @@ def ship_library(spark: SparkSession) -> None:
     A library that was itself imported from an archive has come with `--py-files` and is there.
     """
     context = spark.sparkContext
-    if not LIBRARY.is_dir() or any(file.endswith(ARCHIVE) for file in context.listFiles):
-        return
+    with _shipping:
+        if LIBRARY.is_dir() and not any(file.endswith(ARCHIVE) for file in context.listFiles):
+            path = f"{new_folder(spark, 'library')}/{ARCHIVE}"
+            files = FileSystem(spark, path)
+            files.write_bytes(path, _zipped_sources())
+            context.addPyFile(files.absolute(path))
+
+
+def _zipped_sources() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for source in sorted(LIBRARY.rglob("*.py")):
             archive.write(source, source.relative_to(LIBRARY.parent))
-    path = f"{new_folder(spark, 'library')}/{ARCHIVE}"
-    files = FileSystem(spark, path)
-    files.write_bytes(path, content.getvalue())
-    context.addPyFile(files.absolute(path))
+    return content.getvalue()
 
 
 def text_udf(
