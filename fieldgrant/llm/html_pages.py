@@ -64,6 +64,8 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag
 _TELLING = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names such as has-sidebar and tag-ads describe an element's content or topic, not the element.
+_MERE_TRAIT = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S+")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{4,}")
 # Python refuses to convert numbers of thousands of digits, and no character has eight.
 _ABSURD_REFERENCE = re.compile(r"&#0*+\d{8,};?|&#0{100,}\d*;?")
@@ -135,7 +137,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """An element's label in token paths, whether it is named as furniture, and whether hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    furniture = not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(names)))
+    words = map(str.lower, _NAME_PART.findall(_MERE_TRAIT.sub("", names)))
+    furniture = not FURNITURE_WORDS.isdisjoint(words)
     hidden = tag in UNSEEN or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return ".".join([tag, *_SERIAL_NUMBER.sub("", names).split()[:1]]), furniture, hidden
 

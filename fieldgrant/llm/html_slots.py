@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from fieldgrant.llm.html_pages import HEADINGS, Element, Page
 
@@ -10,10 +10,11 @@ FURNITURE_TAGS = frozenset(["aside", "dialog", "footer", "header", "menu", "nav"
 RECORD_TAGS = frozenset(["article", "div", "li", "section"])
 
 # What a character counts towards its region being the article: if the site repeats it, if it stands
-# in a record, if the markup calls it an article, and for each region further out.
+# in a record, if the markup calls it an article, if the title heads it, and per region further out.
 STOCK_WEIGHT = 0.05
 RECORD_WEIGHT = 0.2
 ARTICLE_WEIGHT = 4
+TITLE_WEIGHT = 3
 OUTWARD_WEIGHT = 0.5
 
 # If less than this share of the article's region varies, the site's pages are copies of one text.
@@ -142,6 +143,7 @@ class _Overlay:
 
         elements = self._page.elements
         articles = self._with_content(e for e in elements if e.tag in ("article", "main"))
+        titled = self._titled_regions()
         scores: dict[Element, float] = defaultdict(float)
         for region in reversed(elements):
             if region.region is not region or region in self._furniture:
@@ -152,11 +154,22 @@ class _Overlay:
                 share = size / by_token[region.token] if by_token[region.token] else 1
                 size = (varying + STOCK_WEIGHT * stock) * share
             size *= RECORD_WEIGHT if region in self._records else 1
+            size *= TITLE_WEIGHT if region in titled else 1
             scores[region] += size * (ARTICLE_WEIGHT if region in articles else 1)
             if region.parent:
                 scores[region.parent.region] += OUTWARD_WEIGHT * scores[region]
         return max((region for region in scores if scores[region]), key=scores.get, default=None)
 
+    def _titled_regions(self) -> set[Element]:
+        """The regions of the page's own titles, and of the text that follows each."""
+        own = [
+            block
+            for block in self._page.blocks
+            if block.token not in self._template.fixed and block.element not in self._furniture
+        ]
+        headed = (pair for pair in pairwise(own) if pair[0].element.tag == "h1")
+        return {block.element.region for pair in headed for block in pair}
+
     def _extent(self, slot: Element) -> tuple[Element, int, int]:
         """The article's element and range of blocks: the slot with its like-named siblings."""
         frame = next((e for e in self._outward(slot) if e.tag == "article"), slot)

@@ -38,6 +38,8 @@ LAYOUTS = {
         {title}</h1>{broken}<tr><td>{blurb}</table>""",
     "parts": """<div class="a">{menu}</div><div class="b"><h1>{title}</h1><div class="c">{first}
         </div><div class="d">{notice}</div><div class="c">{rest}</div></div><div>{blurb}</div>""",
+    "talkative": """<h1>{title}</h1><div class="with-sidebar">{first}{rest}</div>
+        <div class="f">{aside}{aside}{aside}{aside}{aside}{aside}{aside}{aside}{aside}</div>""",
     "rows": """<div class="a">{menu}</div><div class="b"><h1>{title}</h1>{divided}</div>
         <div class="e">{comments}</div>""",
 }
