@@ -4,6 +4,7 @@ Each language has a zstandard raw-content dictionary of its commonest words. A t
 language whose dictionary compresses it best, unless another one does nearly as well.
 """
 
+import math
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -25,6 +26,9 @@ MAX_LANGUAGES = 512
 # Scripts without spaces are learnt in stretches of up to 32 letters.
 DICTIONARY_WORD = r"[\p{L}\p{M}]{1,32}"
 
+# The commonest words are picked within so many lots of the vocabulary, to spread the ranking.
+WORD_LOTS = 64
+
 # Texts are compressed in segments. In one piece, a long text would soon be its own dictionary.
 SEGMENT_BYTES = 2048
 
@@ -93,15 +97,16 @@ def train_language_model(
 
     Args:
         labelled: `text` and `lang`; other columns are ignored.
-        sample_documents: At most this many texts per language are used, those of lowest hash.
-        dictionary_words: A dictionary has this many of the words that most sampled texts share.
-            The commonest come last, where a reference to them is cheapest.
+        sample_documents: A language's texts are hashed into this many lots, and one of each is
+            used. That is an aggregate, so no task sees a whole language.
+        dictionary_words: A dictionary has about this many of the words that most sampled texts
+            share. The commonest come last, where a reference to them is cheapest.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string").alias("lang"), F.xxhash64("text").alias("draw"), "text"
     )
-    draws = usable.select("lang", "draw").distinct()
-    drawn = top_rows(draws, sample_documents, ["draw"], ["lang"]).drop("position")
+    lots = usable.groupBy("lang", F.pmod("draw", sample_documents))
+    drawn = lots.agg(F.min("draw").alias("draw")).select("lang", "draw")
     if labelled.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(DICTIONARY_WORD), 0))
@@ -110,11 +115,15 @@ def train_language_model(
         .select("lang", "draw", F.explode(words).alias("word"))
         .groupBy("lang", "word")
         .agg(F.count_distinct("draw").alias("texts"))
+        .withColumn("lot", F.pmod(F.xxhash64("word"), WORD_LOTS))
+    )
+    per_lot = math.ceil(dictionary_words / WORD_LOTS)
+    common = top_rows(counts, per_lot, [F.desc("texts"), "word"], ["lang", "lot"]).toArrow()
+    rarest_first = common.sort_by([("texts", "ascending"), ("word", "descending")])
+    by_language = rarest_first.group_by("lang", use_threads=False).aggregate([("word", "list")])
+    return LanguageModel(
+        {row["lang"]: f" {' '.join(row['word_list'])} ".encode() for row in by_language.to_pylist()}
     )
-    common = top_rows(counts, dictionary_words, [F.desc("texts"), "word"], ["lang"])
-    rarest_first = F.sort_array(F.collect_list(F.struct("position", "word")), asc=False)
-    dictionaries = common.groupBy("lang").agg(F.array_join(rarest_first["word"], " "))
-    return LanguageModel({lang: f" {words} ".encode() for lang, words in dictionaries.collect()})
 
 
 def identify_languages(
