@@ -26,11 +26,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("link"))
     links = materialize(downward.where(F.col("node") != F.col("link")).distinct())
     while not _is_star_forest(links):
-        links = materialize_last(links.sparkSession, partial(_contracted, links))
+        links = materialize_last(links.sparkSession, partial(_shrunk, links))
     return links.withColumnRenamed("link", "component")
 
 
-def _contracted(links: DataFrame) -> DataFrame:
+def _shrunk(links: DataFrame) -> DataFrame:
     return _small_star(materialize(_large_star(links)))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldgrant.functions.numbers import null_outside, parse_double
 from fieldgrant.functions.text import as_code, classified, or_default, trimmed
 from fieldgrant.operators.dedupe import first_rows
-from fieldgrant.operators.joins import absent_from, lookup, scalar
+from fieldgrant.operators.joins import absent_from, scalar
 from fieldgrant.operators.keys import assign_ids
 from fieldgrant.operators.merge import Policy, upsert
 from fieldgrant.operators.reshape import constant_rows, named, union_all
@@ -24,11 +24,14 @@ from fieldgrant.sources import store
 from fieldgrant.sources.deliveries import read_deliveries
 from fieldgrant.sources.lookups import CROP_ATTRIBUTES, read_cantons, read_crop_catalogue
 from fieldgrant.sources.tables import read_table
-from fieldgrant.sources.warehouse import Draft, Warehouse, Written
-from fieldgrant.workspace import materialize
+from fieldgrant.sources.warehouse import Draft, Tables, Warehouse, Written
 
 NO_ORGANIZATION_KEY = -1
 
+# The persons whose seed flag has been raised since their dimension was last rewritten.
+RAISED_FLAGS = "dim_persona_raised_flags"
+SEED_FLAG = "es_beneficiario_semillas"
+
 # Recipient columns that the person dimension carries along unchanged.
 PERSON_EXTRAS = ("nombres_completos", "telefono", "hectarias_totales", "direccion_id")
 
@@ -199,15 +202,29 @@ def all_person_members(
     return person_members(store.read_recipients(spark, data_dir), memberships, histories, as_of)
 
 
+def current_persons(tables: Tables) -> DataFrame:
+    """The person dimension with all raised seed flags, also while a stream is running."""
+    persons = tables.read(PERSONS.table)
+    if not tables.folders(RAISED_FLAGS):
+        return persons
+    raised = tables.read(RAISED_FLAGS).withColumn("is_raised", F.lit(True))
+    marked = persons.join(raised, "persona_id", "left")
+    flag = F.col(SEED_FLAG) | F.isnotnull("is_raised")
+    return marked.withColumn(SEED_FLAG, flag).drop("is_raised")
+
+
 def raise_seed_flags(draft: Draft, histories: DataFrame) -> None:
-    """Flag the persons who now have a seed grant. If all are flagged already, nothing is written."""
-    persons, flag = draft.read(PERSONS.table), "es_beneficiario_semillas"
-    seeded = histories.where("got_seeds").selectExpr("beneficiario_id AS persona_id", "got_seeds")
-    stale = materialize(persons.where(~F.col(flag)).select("persona_id").join(seeded, "persona_id"))
-    if not stale.isEmpty():
-        marked = lookup(persons, stale, "persona_id", spread_by="persona_id")
-        raised = marked.withColumn(flag, F.col(flag) | F.isnotnull("got_seeds"))
-        draft.replace(PERSONS.table, raised.drop("got_seeds"))
+    """Note the known persons who have their first seed grant, without rewriting the dimension."""
+    seeded = histories.where("got_seeds").selectExpr("beneficiario_id AS persona_id")
+    unflagged = current_persons(draft).where(~F.col(SEED_FLAG)).select("persona_id")
+    draft.append(RAISED_FLAGS, unflagged.join(seeded, "persona_id"))
+
+
+def fold_seed_flags(draft: Draft) -> None:
+    """Write the raised flags, if there are any, into the person dimension itself."""
+    if draft.folders(RAISED_FLAGS):
+        draft.replace(PERSONS.table, current_persons(draft))
+    draft.forget(RAISED_FLAGS)
 
 
 def crop_members(catalogue: DataFrame, deliveries: DataFrame) -> DataFrame:

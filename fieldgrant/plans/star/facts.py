@@ -198,6 +198,7 @@ def _sync_dimensions(
         histories = materialize(dimensions.grant_histories(grants))
         if draft.has(PERSONS.table) and not refresh:
             dimensions.raise_seed_flags(draft, histories)
+        dimensions.fold_seed_flags(draft)
         days, persons = run_together(
             spark,
             lambda: sync(DAYS, dimensions.calendar_members(histories)),
@@ -286,8 +287,12 @@ def described_facts(tables: Tables, program: Program | None, *attributes: str) -
     facts = tables.read(FACTS)
     if program:
         facts = facts.where(F.col("tipo_beneficio") == program.tag)
+
+    def read(table: str) -> DataFrame:
+        return dimensions.current_persons(tables) if table == PERSONS.table else tables.read(table)
+
     members = [
-        (tables.read(table).alias(table).selectExpr(key, *wanted), key)
+        (read(table).alias(table).selectExpr(key, *wanted), key)
         for table, key in keys.items()
         if (wanted := [item for item in attributes if item.startswith(f"{table}.")])
     ]

@@ -20,7 +20,7 @@ from fieldgrant.plans.operational import loader
 from fieldgrant.plans.operational.intake import strict_intake
 from fieldgrant.plans.staging.load import split_by_feed, stage_feed
 from fieldgrant.plans.star import facts
-from fieldgrant.plans.star.dimensions import CROPS
+from fieldgrant.plans.star.dimensions import CROPS, fold_seed_flags
 from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS, Program, program_tag
 from fieldgrant.sources.deliveries import as_deliveries
 from fieldgrant.sources.feeds import BLANK, SHEETS, STAGED
@@ -213,8 +213,8 @@ def start_star_refresh(
     """Add a stream of grants of any program to a star, in the fact table that its reports read.
 
     Before each batch's facts, the dimensions get the members that it needs from `data_dir`, and
-    seed flags are raised. A grant that does not resolve goes to `fact_rejects_stream`, once.
-    Streamed facts have no `load_run`.
+    seed flags are raised, as `dimensions.current_persons` shows them. A grant that does not resolve
+    goes to `fact_rejects_stream`, once. Streamed facts have no `load_run`.
     """
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
@@ -251,6 +251,8 @@ def stream_star_refresh(
             draft.forget(facts.rejects_table(SEEDS))
     start = partial(start_star_refresh, warehouse=warehouse, data_dir=data_dir)
     follow(warehouse, grants_dir or data_dir, "beneficio", start)
+    with warehouse.update() as draft:
+        fold_seed_flags(draft)
     return facts.described_facts(
         warehouse,
         None,
