@@ -178,7 +178,8 @@ class _Reader:
             element = Element(tag, label, token, element, furniture, len(self._page.blocks))
             self._page.elements.append(element)
         hidden = hidden or hides or (furniture and not is_block)
-        self._stack.append(_Open(tag, element, hidden, linked or tag == "a"))
+        linked = linked or (tag == "a" and "href" in attributes.lower())
+        self._stack.append(_Open(tag, element, hidden, linked))
         self._open[tag] += 1
 
     def end_tag(self, tag: str) -> None:

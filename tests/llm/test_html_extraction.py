@@ -134,6 +134,7 @@ def test_the_sample_pages_give_their_article_elements(spark, sample_data):
         ("<div><h1>T</h1><p>some words<ul><li>one<li>two</ul></div>", "T\nsome words\none\ntwo"),
         ("<article><p>a b c<table><tr><td>1<td>2</table></article><p>d", "a b c\n1\n2"),
         ("<article><p>before<p><a href=x>only a link</a></article>", "before\nonly a link"),
+        ("<a name=top><div><p>after an anchor that never ends", "after an anchor that never ends"),
         ("<nav>menu</nav><footer>imprint</footer>", ""),
         ("</div></p>stray<p", "stray"),
         (f"&#{'9' * 5000};", "\ufffd"),
