@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from fieldgrant.operators.sizing import fits_broadcast
 
+# The bit array of ids with findings has at most so many 64-bit cells. With more findings than a
+# quarter of its bits, it would rule out too few documents to be worth a second scan.
+MAX_CELLS = 1 << 20
+MAX_MARKED = 16 * MAX_CELLS
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """The table `documents`, `pages` or `benchmark` of a data folder."""
@@ -35,8 +40,8 @@ def apply_findings(
 ) -> DataFrame:
     """Let `act` change or drop documents according to what was found about them.
 
-    Texts stay where they are if the findings are small enough to broadcast. Otherwise they are
-    shuffled once and streamed past a hash table, and so are never sorted or spilled.
+    Texts stay where they are if the findings are small enough to broadcast. Otherwise those that
+    may have any are shuffled once and streamed past a hash table, never sorted or spilled.
 
     Args:
         docs: Documents with any further columns.
@@ -45,7 +50,32 @@ def apply_findings(
     """
     name = spare_name(docs, "_found")
     packed = findings.select(F.struct("*").alias(name))
-    if not fits_broadcast(packed):
-        packed = packed.hint("shuffle_hash")
     found = F.col(name)
-    return act(docs.join(packed, row_key() == found["row"], "left"), found).drop(name)
+    matches = row_key() == found["row"]
+    if fits_broadcast(packed):
+        joined = docs.join(packed, matches, "left")
+    else:
+        suspects, others = _split_by_marks(docs, findings)
+        shuffled = suspects.join(packed.hint("shuffle_hash"), matches, "left")
+        joined = shuffled.union(others.withColumn(name, F.lit(None)))
+    return act(joined, found).drop(name)
+
+
+def _split_by_marks(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have findings and those that surely have none, by a bit array."""
+    count = findings.count()
+    if count > MAX_MARKED:
+        return docs, docs.limit(0)
+
+    def cell(doc_id: str) -> Column:
+        return F.pmod(F.xxhash64(doc_id), min(count // 2 + 1, MAX_CELLS))
+
+    def bit(doc_id: str) -> Column:
+        return F.expr(f"shiftleft(1L, pmod(hash({doc_id}), 64))")
+
+    name = spare_name(docs, "_marks")
+    cells = findings.groupBy(cell("row.doc_id")).agg(F.bit_or(bit("row.doc_id")))
+    marks = F.broadcast(cells.toDF("cell", "bits").select(F.struct("*").alias(name)))
+    marked = docs.join(marks, cell("doc_id") == F.col(name)["cell"], "left")
+    is_marked = F.zeroifnull(F.col(name)["bits"]).bitwiseAND(bit("doc_id")) != 0
+    return marked.where(is_marked).drop(name), marked.where(~is_marked).drop(name)

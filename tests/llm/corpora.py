@@ -17,7 +17,7 @@ SYLLABLES = "ba ke di lo mu na pe ri so tu va ze".split()
 # Names that the operators use for their own columns, and names that need quoting.
 CLASHING_NAMES = (
     "row _found _seat _shard _prediction _fingerprints position line high low words ids start "
-    "length piece root site template token document count a.b"
+    "length piece root site template token rest count _marks a.b"
 ).split()
 
 Rows = Iterable[tuple[int | None, str | None]]

@@ -1,5 +1,8 @@
 """Dropping the lines that many documents share."""
 
+import pytest
+
+from fieldgrant.llm import corpus
 from fieldgrant.llm.line_dedup import drop_repeated_lines
 from fieldgrant.llm.queries import line_dedup
 from tests.llm.corpora import CLASHING_NAMES, frame, prose, stated_by_sql, with_clashes
@@ -59,6 +62,15 @@ def test_a_line_in_every_document_and_a_very_long_text_without_broadcasts(shuffl
     assert result[1:-1] == [(number, prose(number, 8), 2, 1) for number in range(1, 499)]
 
 
+@pytest.mark.parametrize("max_marked", [0, 1000])
+def test_the_report_is_the_same_if_all_or_only_marked_texts_are_shuffled(
+    shuffling_spark, sample_data, monkeypatch, max_marked
+):
+    monkeypatch.setattr(corpus, "MAX_MARKED", max_marked)
+    report = rows_of(line_dedup(shuffling_spark, sample_data))
+    assert report == stated_by_sql("line_dedup", sample_data)
+
+
 def test_other_columns_are_kept_and_same_named_ones_replaced(spark):
     docs = with_clashes(frame(spark, enumerate([FOOTER] * 3)), "N_LINES")
     row = drop_repeated_lines(docs).orderBy("doc_id").first().asDict()
