@@ -24,8 +24,15 @@ from fieldgrant.workspace import new_folder, temporary_steps
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Each row as a struct `document`, where no column that an operator adds can displace one."""
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+    """`doc_id`, `text`, and all else in a struct, where no column of an operator displaces any."""
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
+
+
+def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Wrapped rows in the columns of `docs` again."""
+    return rows.select(
+        [name if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns]
+    )
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +42,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     `lang`, nothing can be identified and all go. Repeated rows stay or go together.
     """
     predicted = identify_languages(_wrapped(docs), train_language_model(docs))
-    return predicted.where(~F.col("rejected")).select("document.*")
+    return _unwrapped(predicted.where(~F.col("rejected")), docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,11 +50,10 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Every row stays, also with a null or emptied text. The next stage merges the emptied ones.
     """
-    document = F.col("document").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        document = document.withField("n_chars", length)
-    return drop_repeated_lines(_wrapped(docs)).select(document.alias("new")).select("new.*")
+    cleaned = _unwrapped(drop_repeated_lines(_wrapped(docs)), docs)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
