@@ -131,7 +131,10 @@ def pack_pieces(
     schema = StructType(list(stored.schema))
     for name in PLACEMENT:
         schema.add(name, LongType())
-    dealt = stored.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece", "length"), shards))
+    # Hashing the shards' numbers again would give some tasks several shards and others none.
+    tasks = min(shards, int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    number = F.pmod(F.xxhash64("doc_id", "piece", "length"), shards).cast("int")
+    dealt = stored.withColumn(shard, number).repartitionById(tasks, shard)
     return dealt.groupBy(shard).applyInArrow(pack_shard, schema)
 
 

@@ -21,7 +21,7 @@ from fieldgrant.llm.packing import (
 )
 from fieldgrant.llm.queries import sequence_packing
 from fieldgrant.llm.tokens import tokenizer_file
-from tests.llm.corpora import frame, prose, sample_rows, with_clashes
+from tests.llm.corpora import frame, physical_plan, prose, sample_rows, with_clashes
 from tests.tables import rows_of
 
 
@@ -87,6 +87,7 @@ def test_odd_rows_in_many_shards_assemble_into_their_ids(spark):
     extra = {name: pieces.piece for name in ("_shard", "offset")}
     packed = pack_pieces(pieces.withColumns(extra), Capacity(64, documents=3), shard_pieces=200)
     assert packed.columns == [*pieces.columns, "_shard", "sequence_id", "offset"]
+    assert physical_plan(packed).count("Exchange") == 1
     assert all(sum(held) <= 64 and len(held) <= 3 for held in gapless_sequences(packed))
 
     found = [
