@@ -54,10 +54,11 @@ def text_udf(
     """An Arrow UDF that applies `work` to bounded slices of a non-null binary column."""
     ship_library(spark)
 
-    def on_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(part) for part in slices(texts, slice_bytes)])
+    def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(work, slices(texts, slice_bytes))
 
-    return F.arrow_udf(on_batch, returns)
+    return F.arrow_udf(on_batches, returns)
 
 
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
