@@ -47,7 +47,7 @@ def near_duplicate_groups(
     """
     prints = _fingerprints(docs, shingle_words)
     grouped = lookup(prints, _shared_groups(prints, max_distance), "fingerprint", spread_by="row")
-    component = F.coalesce("component_id", "row.doc_id")
+    component = F.coalesce("leader.doc_id", "row.doc_id")
     return grouped.select("row.doc_id", "fingerprint", component.alias("component_id"))
 
 
@@ -56,25 +56,29 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each of the `near_duplicate_groups`.
 
-    It is the one with the smallest id. If several rows have that id, any one of them stays.
+    It is the one with the smallest id, null coming last. Among rows with that id a hash of the text
+    decides, and then one of all columns, so their order does not matter. Only such rows are
+    compared, and each task passes on one of them per group.
     """
     prints = _fingerprints(docs, shingle_words)
     groups = _shared_groups(prints, max_distance)
     members = materialize(
         lookup(prints, groups, "fingerprint", "inner", spread_by="row")
-        .withColumn("leads", F.col("row.doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("row", "root", "leads")
-        .agg(F.count("*").alias("copies"))
+        .groupBy("row", "root", (F.col("row") == F.col("leader")).alias("leads"))
+        .agg((F.count("*") > 1).alias("repeats"))
     )
-    tied = members.where("leads").groupBy("root").agg(F.sum("copies").alias("leaders"))
 
     def keep_leaders(rows: DataFrame, member: Column) -> DataFrame:
-        kept = rows.where(member.isNull() | member["leads"])
-        if tied.where(F.col("leaders") > 1).isEmpty():
-            return kept
-        seat = spare_name(kept, "_seat")
-        group_or_row = F.struct(member["root"], F.when(member.isNull(), row_key()))
-        return kept.withColumn(seat, group_or_row).dropDuplicates([seat]).drop(seat)
+        single = rows.where(member.isNull() | (member["leads"] & ~member["repeats"]))
+        if members.where(F.col("leads") & F.col("repeats")).isEmpty():
+            return single
+        return single.union(
+            rows.where(member["leads"] & member["repeats"])
+            .select(member["root"].alias("root"), F.struct("*").alias("whole"))
+            .groupBy("root")
+            .agg(F.min_by("whole", F.xxhash64(F.to_json("whole"))).alias("whole"))
+            .select("whole.*")
+        )
 
     return apply_findings(docs, members, keep_leaders)
 
@@ -99,14 +103,13 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _shared_groups(prints: DataFrame, max_distance: int) -> DataFrame:
-    """`fingerprint`, `root` and `component_id` for the groups that have more than one row.
+    """`fingerprint`, `root` and the key of the `leader` for the groups of more than one row.
 
     Equal fingerprints are merged first, so a million copies weigh no more than one.
     """
+    rank = F.struct(F.isnull("row.doc_id").alias("lacks_id"), "row")
     classes = materialize(
-        prints.groupBy("fingerprint").agg(
-            F.min("row.doc_id").alias("first_id"), F.count("*").alias("copies")
-        )
+        prints.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.count("*").alias("copies"))
     )
     links = close_pairs(classes.select("fingerprint"), max_distance)
     leaves = connected_components(links).toDF("fingerprint", "root")
@@ -114,10 +117,10 @@ def _shared_groups(prints: DataFrame, max_distance: int) -> DataFrame:
     shared = materialize(
         classes.join(leaves.unionByName(roots), "fingerprint", "left")
         .where(F.col("root").isNotNull() | (F.col("copies") > 1))
-        .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+        .select("fingerprint", "rank", F.coalesce("root", "fingerprint").alias("root"))
     )
-    names = shared.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return materialize(lookup(shared.drop("first_id"), names, "root", "inner", "fingerprint"))
+    leaders = shared.groupBy("root").agg(F.min("rank")["row"].alias("leader"))
+    return materialize(lookup(shared.drop("rank"), leaders, "root", "inner", "fingerprint"))
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, max_bucket: int = 256) -> DataFrame:

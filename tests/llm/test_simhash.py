@@ -109,5 +109,18 @@ def test_exactly_one_row_of_each_group_stays(shuffling_spark):
     assert sorted(map(ODD_ROWS.index, rows_of(kept, "doc_id", "text"))) == [0, 3, 5, 7, 9]
 
 
+def test_the_row_that_stays_of_several_with_one_id_does_not_depend_on_their_order(spark):
+    text = prose(0, 40)
+    rows = [(1, same, {"source": source}) for same in (text, text.upper()) for source in "abc"]
+    rows += [(2, text, None), (3, prose(3, 40), None)]
+    schema = "doc_id long, text string, tags map<string, string>"
+    forward, backward = (
+        drop_near_duplicates(spark.createDataFrame(ordered, schema).coalesce(1)).sort("doc_id")
+        for ordered in (rows, rows[::-1])
+    )
+    assert [row.doc_id for row in forward.collect()] == [1, 3]
+    assert forward.collect() == backward.collect()
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(frame(spark, [])).isEmpty()
