@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StructType
 from fieldgrant.llm.corpus import spare_name
 from fieldgrant.llm.tokens import ID_BYTES, token_ids
 from fieldgrant.llm.workers import ship_library
+from fieldgrant.operators.joins import lookup
 from fieldgrant.workspace import materialize
 
 RULES = ("norm", "dot")
@@ -26,6 +27,9 @@ PLACEMENT = ("sequence_id", "offset")
 # A sequence's id is its shard's number, followed by this many bits for its number in the shard.
 SEQUENCE_BITS = 32
 
+# Up to so many pieces with the same id, number and length share a shard. More are spread out.
+MAX_ALIKE = 16
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -99,6 +103,8 @@ def pack_pieces(
     whatever its sources or copies, and each is packed by itself. That costs about one partly filled
     sequence per shard. Pieces of equal length are placed in the order of `doc_id` and `piece`, and
     of equally good sequences the earliest is taken, so the result does not depend on row order.
+    The exception is a crowd of more than `MAX_ALIKE` like pieces, as repeated rows or null ids make
+    it. Those are dealt by their position, so that no shard grows with the crowd.
 
     Args:
         pieces: `doc_id`, `piece`, a `length` from 1 to the capacity, and any other columns.
@@ -133,9 +139,24 @@ def pack_pieces(
         schema.add(name, LongType())
     # Hashing the shards' numbers again would give some tasks several shards and others none.
     tasks = min(shards, int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    number = F.pmod(F.xxhash64("doc_id", "piece", "length"), shards).cast("int")
-    dealt = stored.withColumn(shard, number).repartitionById(tasks, shard)
-    return dealt.groupBy(shard).applyInArrow(pack_shard, schema)
+    numbered = _with_draws(stored, shard).withColumn(shard, F.pmod(shard, shards).cast("int"))
+    return numbered.repartitionById(tasks, shard).groupBy(shard).applyInArrow(pack_shard, schema)
+
+
+def _with_draws(stored: DataFrame, draw: str) -> DataFrame:
+    """Add to stored pieces a hash that few of them share, and that a repeated task gets again."""
+    own = F.xxhash64("doc_id", "piece", "length")
+    alike, place = spare_name(stored, "_alike"), spare_name(stored, "_place")
+    counts = stored.groupBy(own.alias(draw)).agg(F.count("*").alias(alike))
+    crowds = materialize(counts.where(F.col(alike) > MAX_ALIKE))
+    if crowds.isEmpty():
+        return stored.withColumn(draw, own)
+    file = stored.metadataColumn("_metadata")
+    # A file's name begins with the number of its task; the rest differs from run to run.
+    position = F.xxhash64(F.substring_index(file["file_name"], "-", 2), file["row_index"])
+    marked = lookup(stored.withColumns({draw: own, place: position}), crowds, draw, spread_by=place)
+    chosen = F.when(F.isnull(alike), F.col(draw)).otherwise(F.col(place))
+    return marked.withColumn(draw, chosen).drop(alike, place)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from fieldgrant.llm.packing import (
     RULES,
+    SEQUENCE_BITS,
     Capacity,
     assemble_sequences,
     best_fit,
@@ -99,6 +100,22 @@ def test_odd_rows_in_many_shards_assemble_into_their_ids(spark):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("shared_id", ["7", "NULL"])
+def test_a_third_of_the_pieces_being_alike_overfills_no_shard(shuffling_spark, shared_id):
+    pieces = shuffling_spark.range(3000).selectExpr(
+        f"IF(id % 3 = 0, {shared_id}, id) AS doc_id",
+        "0 AS piece",
+        "IF(id % 3 = 0, 9, 1 + id % 64) AS length",
+        "id AS _metadata",
+    )
+    packed = pack_pieces(pieces, Capacity(64), shard_pieces=100)
+    packed = shuffling_spark.createDataFrame(packed.toArrow())
+    shards = Counter(sequence >> SEQUENCE_BITS for (sequence,) in rows_of(packed, "sequence_id"))
+    assert max(shards.values()) < 150
+    assert rows_of(packed, *pieces.columns) == rows_of(pieces)
+    assert max(map(sum, gapless_sequences(packed))) <= 64
+
+
 def test_pieces_that_fit_no_sequence_are_refused(spark):
     pieces = spark.createDataFrame([(1, 0, 11), (2, 0, None)], "doc_id long, piece int, length int")
     with pytest.raises(ValueError, match="2 pieces"):
