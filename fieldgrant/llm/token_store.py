@@ -75,9 +75,11 @@ def write_token_store(
     if files.exists(path):
         raise FileExistsError(path)
     order = [F.col("doc_id"), F.xxhash64("text")]
+    # The partition that a row comes from lets a range end among the repeats of one row.
+    origin = F.spark_partition_id().alias("origin")
     in_order = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .repartitionByRange(*order)
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", origin)
+        .repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)
         .select("doc_id", utf8_bytes("text").alias("text"))
     )

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from fieldgrant.llm import tokens
 from fieldgrant.llm.plane_format import PlaneReader, PlaneWriter
 from fieldgrant.llm.queries import token_export
-from fieldgrant.llm.token_store import read_token_store, write_token_store
+from fieldgrant.llm.token_store import PART_BITS, read_token_store, write_token_store
 from fieldgrant.llm.tokens import TextEncoder, tokenizer_file
 from tests.llm.corpora import frame, prose, sample_rows, with_clashes
 from tests.tables import rows_of
@@ -121,6 +121,19 @@ def test_odd_rows_in_many_shards(shuffling_spark, tokenizer, tmp_path):
     assert b"".join(shard.read(0, shard.count) for shard in shards) == b"".join(ids)
 
 
+def test_a_row_that_is_half_the_table_is_written_by_several_tasks(spark, tmp_path):
+    session, store = spark.newSession(), str(tmp_path / "store")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbers = session.range(1200, numPartitions=12)
+    write_token_store(numbers.selectExpr("IF(id % 2 = 0, 600, id) AS doc_id", "'a' AS text"), store)
+
+    shards = rows_of(session.read.parquet(f"{store}/documents").where("doc_id = 600"), "shard")
+    assert len({shard >> PART_BITS for (shard,) in shards}) >= 3
+    ids = sorted(number if number % 2 else 600 for number in range(1200))
+    read = rows_of(read_token_store(session, store), "doc_id", "start")
+    assert read == [(key, 2 * place) for place, key in enumerate(ids)]
+
+
 def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tmp_path):
     store = str(tmp_path / "store")
     write_token_store(frame(spark, []), store)
