@@ -3,6 +3,7 @@
 An item is cut into windows of consecutive words, and a window is a set of shingles. A document
 must contain all of them, so in the order of rarity the necessary prefix is the rarest shingle
 alone. Only that is joined. Length and position then rule out most pairs, and the words decide.
+The join is on distinct passages, so one that a third of the corpus quotes is matched only once.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,22 +60,28 @@ def _findings(
     shingles = materialize(_window_shingles(windows))
     known = ShingleFilter.of(shingles)
     reduced = materialize(_reduced(docs, known))
-    occurrences = _shingle_occurrences(reduced, list(known.sizes), window_words)
+    # A passage is known by 256 bits of hash, so that its text is not carried through the joins.
+    digest = F.unhex(F.sha2("text", 256))
+    quotes = reduced.select("row", F.inline("passages")).withColumn("passage", digest)
+    passages = materialize(quotes.groupBy("passage", "text").agg(F.count("*").alias("copies")))
+    occurrences = _shingle_occurrences(passages, list(known.sizes), window_words)
     prefixes = materialize(_prefixes(shingles, occurrences))
     matches = materialize(_verified_matches(occurrences, prefixes))
 
-    held = matches.select("row", "window").distinct()
+    held = matches.select("passage", "window").distinct()
     items = (
-        lookup(held, windows, "window", "inner", spread_by="row")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        lookup(held, windows, "window", "inner", spread_by="passage")
+        .groupBy("passage")
+        .agg(F.collect_set("item_id").alias("item_ids"))
     )
-    n_hit = F.zeroifnull("n_hit")
+    hits = materialize(_hit_spans(matches).join(items, "passage"))
+    covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    n_hit = F.col("n_hit")
     return (
         reduced.select("row", "n_words")
-        .join(_hit_spans(matches).join(items, "row"), "row", "left")
+        .join(_hits_by_row(quotes.drop("text"), hits), "row", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("item_ids", "spans")})
-        .withColumn("n_hit", n_hit)
+        .withColumn("n_hit", covered)
         .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")))
     )
 
@@ -117,18 +124,17 @@ def _reduced(docs: DataFrame, known: ShingleFilter) -> DataFrame:
     return docs.select(row_key(), passages(utf8_bytes("text")).alias("cut")).select("row", "cut.*")
 
 
-def _shingle_occurrences(reduced: DataFrame, sizes: list[int], window_words: int) -> DataFrame:
+def _shingle_occurrences(passages: DataFrame, sizes: list[int], window_words: int) -> DataFrame:
     """Each `shingle` of each passage, where it is `at`, and the words that a window could reach."""
     at = F.col("at")
     lead = F.least(at, window_words - F.col("size"))
     return (
-        reduced.select("row", F.inline("passages"))
-        .select("row", "first", F.split("text", " ").alias("words"))
+        passages.select("passage", "copies", F.split("text", " ").alias("words"))
         .withColumn("size", F.explode(F.lit(sizes).cast("array<int>")))
         .withColumn("at", F.explode(counting(0, F.size("words") - F.col("size"))))
         .select(
-            "row",
-            "first",
+            "passage",
+            "copies",
             "at",
             F.size("words").alias("passage_length"),
             _joined("words", at, F.col("size")).alias("shingle"),
@@ -140,7 +146,7 @@ def _shingle_occurrences(reduced: DataFrame, sizes: list[int], window_words: int
 
 def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Of each window, the shingle that is rarest in the whole corpus, if that occurs at all."""
-    frequencies = occurrences.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    frequencies = occurrences.groupBy("shingle").agg(F.sum("copies").alias("frequency"))
     rarity = F.struct(F.zeroifnull("frequency").alias("frequency"), "shingle", "offset")
     return (
         lookup(shingles, frequencies, "shingle", spread_by="window")
@@ -152,31 +158,47 @@ def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
 
 
 def _verified_matches(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Every occurrence of a `window` in a `row`, from word `start` to `end`."""
+    """Every occurrence of a `window` in a `passage`, from word `start` to `end`."""
     begins, length = F.col("at") - F.col("offset"), F.col("length")
     long_enough = F.col("passage_length") >= length
     well_placed = begins.between(0, F.col("passage_length") - length)
     there = _joined(F.split("context", " "), F.col("lead") - F.col("offset"), length)
-    start = F.col("first") + begins
     return (
-        lookup(occurrences, prefixes, "shingle", "inner", spread_by="row")
+        lookup(occurrences, prefixes, "shingle", "inner", spread_by=["passage", "at"])
         .where(F.when(long_enough & well_placed, there == F.col("window")))
-        .select("row", "window", start.alias("start"), (start + length).alias("end"))
+        .select("passage", "window", begins.alias("start"), (begins + length).alias("end"))
     )
 
 
 def _hit_spans(matches: DataFrame) -> DataFrame:
-    """Each `row`'s matches merged into `spans` that neither overlap nor touch, and `n_hit`."""
-    in_order = Window.partitionBy("row").orderBy("start", "end")
+    """Each `passage`'s matches merged into `spans` that neither overlap nor touch."""
+    in_order = Window.partitionBy("passage").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         matches.withColumn("opens", F.col("start") > reached)
         .withColumn("span", F.count_if("opens").over(in_order))
-        .groupBy("row", "span")
+        .groupBy("passage", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("passage")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    )
+
+
+def _hits_by_row(quotes: DataFrame, hits: DataFrame) -> DataFrame:
+    """The hits of each `row`'s passages together, with `spans` counted from its first word."""
+
+    def moved(span: Column) -> Column:
+        return F.struct(*((F.col("first") + span[edge]).alias(edge) for edge in ("start", "end")))
+
+    def gathered(lists: Column | str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists))))
+
+    # Sets, so that every task reduces the repeats of a row to one before the shuffle.
+    return (
+        lookup(quotes, hits, "passage", "inner", spread_by="row")
         .groupBy("row")
         .agg(
-            F.sum(F.col("end") - F.col("start")).alias("n_hit"),
-            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
+            gathered("item_ids").alias("item_ids"),
+            gathered(F.transform("spans", moved)).alias("spans"),
         )
     )

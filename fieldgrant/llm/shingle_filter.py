@@ -97,9 +97,9 @@ class ShingleFilter:
         return cls(cells.view(np.uint8), address_bits, sorted(counts))
 
     def passages(self, texts: pa.Array) -> pa.Array:
-        """For each text, `n_words` and the `passages` that overlapping possible shingles form.
+        """For each text, `n_words` and the `passages` that runs of possible shingles form.
 
-        A passage has the number of its `first` word, from 0, and its `text`.
+        A passage has the number of its `first` word, from 0, and its `text`. No two of them touch.
         """
         words = _Words(texts)
         reach = np.zeros(len(words.starts), np.int64)
@@ -110,7 +110,8 @@ class ShingleFilter:
             reach[hits] = hits + size
         starts = np.flatnonzero(reach)
         ends = np.maximum.accumulate(reach[starts])
-        opens = starts >= np.concatenate([[0], ends])[:-1]
+        after_gap = starts > np.concatenate([[0], ends])[:-1]
+        opens = after_gap | (np.diff(words.owners[starts], prepend=-1) > 0)
 
         found = [{"n_words": count, "passages": []} for count in np.diff(words.firsts).tolist()]
         for first, end in zip(starts[opens], ends[np.roll(opens, -1)], strict=True):

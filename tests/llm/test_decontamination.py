@@ -2,7 +2,7 @@
 
 import random
 
-from fieldgrant.llm import shingle_filter
+from fieldgrant.llm import decontamination, shingle_filter
 from fieldgrant.llm.decontamination import drop_contaminated, find_contamination
 from fieldgrant.llm.queries import benchmark_contamination
 from tests.llm.corpora import frame, prose, stated_by_sql, table, with_clashes, write_corpus
@@ -71,6 +71,29 @@ def test_contaminated_rows_go_and_the_others_keep_their_columns(spark):
     assert rows_of(kept, "doc_id") == [(1,), (2,), (3,), (5,), (7,)]
 
 
+def test_a_passage_that_many_documents_quote_is_matched_once(spark, monkeypatch):
+    verify, matched = decontamination._verified_matches, []
+
+    def counted(*sides):
+        matched.append(verify(*sides))
+        return matched[-1]
+
+    monkeypatch.setattr(decontamination, "_verified_matches", counted)
+    docs = frame(spark, [(key, f"{'x ' * key}{numbered(0, 13)}") for key in range(50)])
+    found = find_contamination(docs, frame(spark, [(1, numbered(0, 13))], "item_id"))
+    assert rows_of(found, "doc_id", "spans") == [(key, [(key, key + 13)]) for key in range(50)]
+    assert matched[0].count() == 1
+
+
+def test_spans_that_touch_are_one_but_never_cross_documents(spark):
+    items = frame(spark, [(1, "a b"), (2, "c d")], "item_id")
+    docs = spark.createDataFrame(table([(1, "a b c d"), (2, "c d x a b")])).coalesce(1)
+    assert rows_of(find_contamination(docs, items), "doc_id", "item_ids", "spans") == [
+        (1, [1, 2], [(0, 4)]),
+        (2, [1, 2], [(0, 2), (3, 5)]),
+    ]
+
+
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), frame(spark, ITEMS, "item_id")).isEmpty()
     clean = find_contamination(frame(spark, [(1, "a b")]), frame(spark, [], "item_id"))
