@@ -35,14 +35,17 @@ def counting(first: Column | int, last: Column, step: int = 1) -> Column:
     return F.when(last >= first, numbers).otherwise(F.array())
 
 
-def running_totals(numbers: Column) -> Column:
-    """Each number of a non-empty array plus all before it, in log2(n) passes over the array."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number of an array combined with all before it, in log2(n) passes over the array.
 
-    def add_earlier(sums: Column, level: Column) -> Column:
+    `combine` is associative and leaves a number as it is when given a zero, like a sum.
+    """
+
+    def with_earlier(done: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
-        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
+        return F.transform(done, lambda n, at: combine(n, F.zeroifnull(F.get(done, at - reach))))
 
-    def totals(values: Column) -> Column:
-        return F.aggregate(counting(0, F.log2(F.size(values)).cast("int")), values, add_earlier)
+    def combined(values: Column) -> Column:
+        return F.aggregate(counting(0, F.log2(F.size(values)).cast("int")), values, with_earlier)
 
-    return let(numbers, totals)
+    return let(numbers, combined)
