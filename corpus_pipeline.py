@@ -19,6 +19,7 @@ from fieldgrant.llm.line_dedup import drop_repeated_lines
 from fieldgrant.llm.packing import cut_into_pieces, pack_pieces
 from fieldgrant.llm.simhash import drop_near_duplicates
 from fieldgrant.session import build_session
+from fieldgrant.sources.files import list_files
 from fieldgrant.sources.filesystem import FileSystem
 from fieldgrant.workspace import new_folder, temporary_steps
 
@@ -93,6 +94,22 @@ STAGES = [
 ]
 
 
+def _claim(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    """Note in the output folder which input files it is made from, or check an earlier note."""
+    stock = ""
+    for table in ("documents", "benchmark"):
+        listed = list_files(spark, f"{sf_dir}/{table}.parquet")
+        count, digest = listed.agg(F.count("*"), F.bit_xor(F.xxhash64(*listed.columns))).first()
+        stock += f"{table}: {count} files, digest {digest}\n"
+    files, note = FileSystem(spark, output_dir), f"{output_dir}/_inputs"
+    if not files.exists(note):
+        draft = f"{note}-{uuid4().hex}"
+        files.write_text(draft, stock)
+        files.publish(draft, note)
+    elif files.read_text(note) != stock:
+        raise ValueError(f"{output_dir} was made from other input files; give a new folder")
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the `STAGES` to the table `documents` and return the last one's result.
 
@@ -101,10 +118,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         sf_dir: The folder with `documents.parquet` and `benchmark.parquet`.
         output_dir: Gets a Parquet folder for each stage, by default in the cluster's shared folder.
             A run that is given the folder of an interrupted one goes on after its last whole stage.
+
+    Raises:
+        ValueError: If input files were added, removed or rewritten since the folder was begun.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     files = FileSystem(spark, output_dir)
     docs = read_corpus(spark, sf_dir)
+    _claim(spark, sf_dir, output_dir)
     for name, stage in STAGES:
         finished = f"{output_dir}/{name}"
         if not files.exists(finished):

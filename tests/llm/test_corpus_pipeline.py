@@ -1,6 +1,7 @@
 """The five stages together, on a made-up corpus with a case planted for each."""
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -73,5 +74,15 @@ def test_a_run_goes_on_after_the_last_whole_stage(spark, finished, monkeypatch):
     assert rows_of(corpus_pipeline.run(spark, *finished)) == [(16,)]
 
 
+@pytest.mark.parametrize(("name", "key"), [("documents", "doc_id"), ("benchmark", "item_id")])
+def test_stages_made_from_other_input_are_not_reused(spark, tmp_path, monkeypatch, name, key):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda _, docs, __: docs)])
+    data, out = write_corpus(tmp_path / "data", documents(CLEAN)), str(tmp_path / "out")
+    corpus_pipeline.run(spark, data, out)
+    pq.write_table(table([(1, QUESTION)], key), f"{data}/{name}.parquet")
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, data, out)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents([]))).isEmpty()
