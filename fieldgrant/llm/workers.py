@@ -1,6 +1,8 @@
 """Support for the steps that run in the executors' Python workers."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -20,6 +22,10 @@ ARCHIVE = f"{LIBRARY.name}-sources.zip"
 # Arrow batches are worked off in slices of about this many bytes, which bounds a worker's memory.
 SLICE_BYTES = 2 << 20
 
+# Spark's own batches are 10,000 texts or 64 MB, held off the heap by the JVM and again by Python.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 _shipping = Lock()
 
 
@@ -51,16 +57,29 @@ def text_udf(
     returns: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column], Column]:
-    """An Arrow UDF that applies `work` to bounded slices of a non-null binary column."""
+    """An Arrow UDF that applies `work` to bounded slices of a non-null binary column.
+
+    A session that has no limit of its own on the bytes of an Arrow batch is given `BATCH_BYTES`.
+    """
     ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
     def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(work, slices(texts, slice_bytes))
+        _return_freed_memory()
 
     return F.arrow_udf(on_batches, returns)
 
 
+def _return_freed_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     """Consecutive parts of a binary array, each within `max_bytes` but for its last value."""
     for first, end in spans_within(np.diff(flat_bytes(texts)[1]), max_bytes):
