@@ -23,6 +23,9 @@ MIN_VARYING_SHARE = 0.25
 # A list or box within the article is a menu if less than this share of it lies outside links.
 MIN_PROSE_SHARE = 0.3
 
+# Boxes with a caption from the template are inserts if they hold less than this share of the prose.
+MAX_INSERT_SHARE = 0.25
+
 
 class Template:
     """What is known of a site, from the rows of `html_extraction.deduce_templates`."""
@@ -69,6 +72,7 @@ class _Overlay:
                 "prose": (block.prose for block in blocks),
                 "fixed": (block.token in template.fixed for block in blocks),
                 "titles": (block.element.tag == "h1" for block in blocks),
+                "headings": (block.element.tag in HEADINGS and block.prose > 0 for block in blocks),
                 "chapters": (b.element.tag in ("h1", "h2", "h3") and b.prose > 0 for b in blocks),
             }.items()
         }
@@ -91,22 +95,17 @@ class _Overlay:
         varying, stock = self._template.slots.get(slot.token, (1, 0))
         fixed = self._template.fixed if varying >= MIN_VARYING_SHARE * (varying + stock) else set()
         around = set(self._outward(slot))
-        inserts = self._with_content(
-            element
-            for element in self._page.elements
-            if element not in around and self._is_insert(element, frame, bool(fixed))
-        )
+        menus = [e for e in self._page.elements if e not in around and self._is_menu(e)]
+        inserts = self._with_content(menus + (self._minor_boxes(frame, around) if fixed else []))
         blocks, left_out = self._page.blocks, inserts | self._furniture
-        kept = [
-            at
-            for at in range(first, end)
-            if blocks[at].token not in fixed and blocks[at].element not in left_out
-        ]
+        body = [at for at in range(first, end) if blocks[at].element not in left_out]
+        kept = [at for at in body if blocks[at].token not in fixed]
         # Records after the article's own last paragraph are comments or teasers.
         own = [at for at in kept if blocks[at].element not in self._records]
         if own and slot not in self._records and blocks[own[-1]].element.tag not in HEADINGS:
             kept = [at for at in kept if at <= own[-1]]
-        return sorted({*kept, *self._headline(frame, first, end, fixed)})
+        headings = self._section_headings(body, set(kept))
+        return sorted({*kept, *headings, *self._headline(frame, first, end, fixed)})
 
     def _sum(self, name: str, element: Element) -> int:
         return self._totals[name][element.end] - self._totals[name][element.first]
@@ -181,16 +180,54 @@ class _Overlay:
             return frame.parent, frame.parent.first, frame.parent.end
         return frame, parts[0].first, parts[-1].end
 
-    def _is_insert(self, element: Element, frame: Element, trust_fixed: bool) -> bool:
-        """Whether this is a box of links, or a minor one with a caption from the template."""
+    def _is_menu(self, element: Element) -> bool:
+        """Whether this is a list or box of links."""
         is_region = element.region is element and element.tag != "td"
         if not (is_region or element.tag in ("ol", "ul")) or self._sum("titles", element):
             return False
-        prose = self._sum("prose", element)
-        if prose < MIN_PROSE_SHARE * self._sum("length", element):
-            return True
-        captioned = trust_fixed and is_region and self._sum("fixed", element)
-        return bool(captioned) and prose < self._sum("prose", frame)
+        return self._sum("prose", element) < MIN_PROSE_SHARE * self._sum("length", element)
+
+    def _captioned_regions(self) -> set[Element]:
+        """For each of the template's texts, the nearest region around it that has other text."""
+        found = {b.element.region for b in self._page.blocks if b.token in self._template.fixed}
+        for region in reversed(self._page.elements[1:]):
+            if region in found and self._sum("fixed", region) == region.end - region.first:
+                found.remove(region)
+                found.add(region.parent.region)
+        return found
+
+    def _minor_boxes(self, frame: Element, around: set[Element]) -> list[Element]:
+        """The boxes with a caption from the template that hold little of the article's prose.
+
+        One with a heading is a section, however short. The others are weighed together, first those
+        of one name and then all that remain, as an article may consist of many small parts.
+        """
+        parts, alike = {element.token for element in around}, defaultdict(list)
+        for box in self._captioned_regions() - self._furniture:
+            is_part = box.token in parts or box.tag == "td" or self._sum("headings", box)
+            if frame.first <= box.first < frame.end and not is_part:
+                alike[box.token].append(box)
+
+        def are_minor(boxes: list[Element]) -> bool:
+            prose = sum(self._sum("prose", box) for box in boxes)
+            return prose < MAX_INSERT_SHARE * self._sum("prose", frame)
+
+        minor = [box for boxes in filter(are_minor, alike.values()) for box in boxes]
+        return minor if are_minor(minor) else []
+
+    def _section_headings(self, body: list[int], kept: set[int]) -> set[int]:
+        """The headings that have kept text under them, even if all the site's articles use them."""
+        blocks, above, found = self._page.blocks, {}, set()
+        for at in body:
+            tag = blocks[at].element.tag
+            if tag in HEADINGS:
+                above = {level: heading for level, heading in above.items() if level < tag}
+            if at in kept:
+                found.update(heading for heading, end in above.values() if at < end)
+            elif tag in HEADINGS and tag != "h1":
+                outward = self._outward(blocks[at].element)
+                above[tag] = at, next((e.end for e in outward if e.end - e.first > 1), at)
+        return found
 
     def _headline(self, frame: Element, first: int, end: int, fixed: set[int]) -> list[int]:
         """The article's title, which may stand in a header of its own or just before the slot."""

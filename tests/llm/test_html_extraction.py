@@ -81,6 +81,11 @@ def alone(markup):
     return main_text(read_page(markup), Template())
 
 
+def on_one_site(spark, markups):
+    rows = [(n, f"https://one.test/{n}", markup) for n, markup in enumerate(markups)]
+    return [text for *_, text in rows_of(extract_main_text(spark.createDataFrame(rows, SCHEMA)))]
+
+
 @pytest.fixture(scope="module")
 def extracted(shuffling_spark):
     """Each made-up site's true and extracted texts. A third of each site are copies."""
@@ -98,6 +103,32 @@ def test_the_article_alone_is_extracted(extracted, layout):
         assert site != layout or text == truth
 
 
+@pytest.mark.parametrize("section", ["<section>{}</section>", "<div>{}</div>", "{}"])
+def test_sections_under_headings_that_all_articles_share_are_kept(spark, section):
+    sizes = {"Abstract": 40, "Methods": 150, "Results": 90, "Funding": 5}
+    markups, truths = [], []
+    for n in range(6):
+        title = prose(n, 6)
+        texts = {name: prose(1000 * size + n, size) for name, size in sizes.items()}
+        parts = [f"<h2>{name}</h2><p>{text}</p>" for name, text in texts.items()]
+        parts[-1] += f'<div class="k"><i>Paid for</i><p>{prose(100 + n, 8)}</p></div>'
+        body = "".join(map(section.format, parts))
+        links = f"<h2>Read on</h2><ul><li><a href=/x>{prose(200 + n, 4)}</a></ul>"
+        markups.append(f"<article><h1>{title}</h1>{body}{links}</article>")
+        truths.append("\n".join([title, *map("\n".join, texts.items())]))
+    assert on_one_site(spark, markups) == truths
+
+
+def test_an_article_of_many_small_captioned_boxes_keeps_their_text(spark):
+    articles = [[prose(100 * n + at, 12) for at in range(9)] for n in range(6)]
+    box = '<div class="{0}"><b>Part {0}</b><p>{1}</p></div>'
+    markups = [
+        f"<article><h1>{title}</h1>{''.join(map(box.format, 'abcdefgh', texts))}</article>"
+        for title, *texts in articles
+    ]
+    assert on_one_site(spark, markups) == list(map("\n".join, articles))
+
+
 def test_an_opaque_layout_needs_its_template():
     markup, truth = made_up_page("opaque", 1)
     assert alone(markup) != truth
