@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldgrant.llm.expressions import utf8_bytes
 from fieldgrant.llm.html_pages import ROOT_TOKEN, read_page
-from fieldgrant.llm.html_slots import Template, main_text
+from fieldgrant.llm.html_slots import MIN_VARYING_SHARE, Template, main_text
 from fieldgrant.llm.workers import ship_library, text_udf
 from fieldgrant.operators.joins import lookup
 from fieldgrant.workspace import materialize
@@ -28,6 +28,9 @@ MIN_RECORD_TAGS = 3
 # An element holds stock phrases, such as rotating adverts, if this share of its texts is frequent.
 MIN_STOCK_SHARE = 0.9
 
+# One that has rare texts too, and more than so many texts per page, holds the lines of articles.
+MAX_PHRASES_PER_PAGE = 3
+
 _TOKEN_FIELDS = ("token", "parent", "region", "is_text", "count", "position", "prose")
 _TOKENS = pa.list_(pa.struct(dict.fromkeys(_TOKEN_FIELDS, pa.int64())))
 
@@ -87,15 +90,19 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         F.sum(F.when(~frequent, F.col("prose"))).alias("varying"),
         F.sum(F.when(frequent, F.col("prose"))).alias("stock"),
     )
-    phrases = F.sum(F.when(frequent, F.col("total")))
-    rotates = (phrases >= MIN_STOCK_SHARE * F.sum("total")) & (2 * phrases > F.max("site_pages"))
-    holders = texts.groupBy("site", "parent").agg(rotates.alias("rotates"))
+    common = materialize(tokens.where(frequent))
+    # An element whose phrases all come and go with the lines of copied articles is part of those.
+    same_pages = Window.partitionBy("site", "pages", "page_set")
+    unattached = F.bool_and(F.when(F.col("is_text"), F.col("rotates"))).over(same_pages)
+    is_phrase = F.bool_or("unattached").over(Window.partitionBy("site", "parent"))
 
     kind = F.when(F.col("is_text"), "text").when(F.col("is_record"), "record").otherwise("tag")
     return (
-        _nested_classes(materialize(tokens.where(frequent)))
-        .join(holders, ["site", "parent"], "left")
-        .where(~F.col("is_text") | F.col("is_valid") | F.col("rotates"))
+        _nested_classes(common)
+        .join(_holders(texts, common), ["site", "parent"], "left")
+        .withColumn("unattached", unattached)
+        .withColumn("is_phrase", is_phrase)
+        .where(~F.col("is_text") | F.col("is_valid") | F.col("is_phrase"))
         .join(slots, ["site", "token"], "left")
         .select(
             "site",
@@ -117,7 +124,7 @@ def _token_statistics(pages: DataFrame) -> DataFrame:
     """One row for each token of each site.
 
     Its `vector` of counts per page is kept as a sum of hashes, which every task can add to. So not
-    even the largest site is ever gathered in one place.
+    even the largest site is ever gathered in one place. `page_set` is the same without the counts.
     """
     fields = ", ".join(f"{name} long" for name in _TOKEN_FIELDS)
     tokens_of = text_udf(pages.sparkSession, _page_tokens, f"array<struct<{fields}>>")
@@ -131,6 +138,7 @@ def _token_statistics(pages: DataFrame) -> DataFrame:
             F.count("*").alias("pages"),
             F.sum("count").alias("total"),
             F.sum(F.hash("page", "count")).alias("vector"),
+            F.sum(F.hash("page")).alias("page_set"),
             F.avg("position").alias("position"),
             F.sum("prose").alias("prose"),
             F.min("region").alias("region"),
@@ -138,6 +146,27 @@ def _token_statistics(pages: DataFrame) -> DataFrame:
     )
 
 
+def _holders(texts: DataFrame, common: DataFrame) -> DataFrame:
+    """Each frequent `parent` of texts, and whether it `rotates` stock phrases on most pages.
+
+    Copies make the lines of an article frequent too. But those are many to a page, or share their
+    element with the prose of other articles, or have an element that most pages lack.
+    """
+    frequent = F.col("frequent")
+    sums = texts.groupBy("site", "parent").agg(
+        F.sum("total").alias("texts"),
+        F.sum(F.when(frequent, F.col("total"))).alias("phrases"),
+        F.try_divide(F.sum(F.when(~frequent, F.col("prose"))), F.sum("prose")).alias("varying"),
+    )
+    tags = common.select("site", F.col("token").alias("parent"), "pages", "site_pages")
+    count, phrases = F.col("texts"), F.col("phrases")
+    is_stock = (phrases >= MIN_STOCK_SHARE * count) & (F.zeroifnull("varying") < MIN_VARYING_SHARE)
+    on_most_pages = 2 * F.least(phrases, "pages") > F.col("site_pages")
+    holds_lines = (phrases < count) & (count > MAX_PHRASES_PER_PAGE * F.col("pages"))
+    rotates = (is_stock & on_most_pages & ~holds_lines).alias("rotates")
+    return sums.join(tags, ["site", "parent"]).select("site", "parent", rotates)
+
+
 def _nested_classes(frequent: DataFrame) -> DataFrame:
     """Add each token's `class_id` and `parent_class`, and whether that `is_valid` or `is_record`.
 

@@ -129,6 +129,24 @@ def test_an_article_of_many_small_captioned_boxes_keeps_their_text(spark):
     assert on_one_site(spark, markups) == list(map("\n".join, articles))
 
 
+@pytest.mark.parametrize(
+    ("copies", "size", "tag", "edited"),
+    [(10, 184, "p", False), (10, 184, "p", True), (10, 3, "li", False), (400, 2, "p", False)],
+)
+def test_copies_of_a_short_lined_article_keep_their_text(spark, copies, size, tag, edited):
+    articles = [("p", [prose(n, 6), prose(100 + n, 200), prose(200 + n, 200)]) for n in range(20)]
+    for n in range(copies):
+        lines = [f"verse {at}" + " again" * (edited and at == n) for at in range(size)]
+        articles.append((tag, ["A poem", *lines]))
+    markups = [
+        f"<nav>{prose(300 + n, 5)}</nav><article><h1>{title}</h1>"
+        + "".join(f"<{holder}>{line}</{holder}>" for line in lines)
+        + f'<div class="k">Slogan {n % 3}</div></article>'
+        for n, (holder, (title, *lines)) in enumerate(articles)
+    ]
+    assert on_one_site(spark, markups) == ["\n".join(lines) for _, lines in articles]
+
+
 def test_an_opaque_layout_needs_its_template():
     markup, truth = made_up_page("opaque", 1)
     assert alone(markup) != truth
