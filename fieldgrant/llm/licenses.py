@@ -26,6 +26,9 @@ WORD = r"[\p{L}\p{N}]+"
 # The templates' bands are broadcast up to this many rows, about 50 MB, and shuffled beyond.
 MAX_BROADCAST_BANDS = 500_000
 
+# Overlaps are settled in cells of so many words, so that a match meets only its neighbours.
+CELL_WORDS = 64
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -93,8 +96,8 @@ def scan_licenses(
 
     Returns:
         For every row, repeated ones and those without an id too: `doc_id`, its sorted `licenses`,
-        and `matches`, with the `first_word` (from 0), `license` and `containment` of each
-        template's best occurrence.
+        and `matches`, with the `first_word` (from 0), `license` and `containment` of every
+        occurrence that stands.
     """
     banding = banding or Banding()
     if templates is None:
@@ -107,7 +110,7 @@ def scan_licenses(
         .withColumn("template", F.xxhash64("license", "words"))
     )
     candidates = materialize(retrieve_candidates(texts, known, banding))
-    found = _standing_matches(_verified(texts, candidates, known, banding))
+    found = _standing_matches(_verified(texts, candidates, known, banding), banding)
     matches = F.coalesce("matches", F.array())
     return (
         texts.select(row_key())
@@ -201,7 +204,11 @@ def retrieve_candidates(texts: DataFrame, known: DataFrame, banding: Banding) ->
 def _verified(
     texts: DataFrame, candidates: DataFrame, known: DataFrame, banding: Banding
 ) -> DataFrame:
-    """The places at which enough of a template's shingles, compared as text, really occur."""
+    """The places at which enough of a template's shingles, compared as text, really occur.
+
+    A place may borrow shingles from the notice next to it. So its `merit` counts only those near
+    where the template has them, and `aligned` those exactly there.
+    """
 
     def stretch(words: Column, place: Column) -> Column:
         first = F.greatest(place["start"] - place["slack"], F.lit(0))
@@ -213,30 +220,60 @@ def _verified(
         return rows.where(found.isNotNull()).select(found["row"].alias("row"), F.inline(cut))
 
     size = banding.shingle_words
-    wanted = F.array_distinct(_shingles(F.col("words"), size)).alias("wanted")
-    templates = materialize(known.select("template", "license", wanted))
+    ordered = _shingles(F.col("words"), size).alias("ordered")
+    wanted = F.array_distinct(ordered).alias("wanted")
+    templates = materialize(known.select("template", "license", ordered, wanted))
     places = materialize(apply_findings(texts, candidates, stretches))
+    slack = F.col("slack")
+    lead = F.least("start", slack)
+
+    def found_near(at: Column) -> Column:
+        first = F.greatest(lead + at - slack, F.lit(0))
+        end = F.greatest(lead + at + 2 * slack + 1, first)
+        piece = F.slice("ordered", at + 1, slack + 1)
+        return F.array_intersect(piece, F.slice("seen", first + 1, end - first))
+
+    pieces = F.sequence(F.lit(0), F.size("ordered") - 1, slack + 1)
+    near = F.array_distinct(F.flatten(F.transform(pieces, found_near)))
+    aligned = F.filter("ordered", lambda shingle, at: shingle == F.get("seen", lead + at))
     return (
         lookup(places, templates, "template", "inner", spread_by="row")
-        .withColumn("hits", F.size(F.array_intersect("wanted", _shingles(F.col("stretch"), size))))
-        .withColumn("containment", F.col("hits") / F.size("wanted"))
+        .withColumn("seen", _shingles(F.col("stretch"), size))
+        .withColumn("containment", F.size(F.array_intersect("wanted", "seen")) / F.size("wanted"))
         .where(F.col("containment") >= banding.min_containment)
-        .withColumn("merit", 2 * F.col("hits") - F.size("wanted"))
+        .withColumns({"merit": 2 * F.size(near) - F.size("wanted"), "aligned": F.size(aligned)})
     )
 
 
-def _standing_matches(verified: DataFrame) -> DataFrame:
-    """Per `row`, each template's best occurrence, unless a better match covers over half of it."""
-    occurrence = F.struct("start", "license", "containment", "length", "merit")
-    best = verified.groupBy("row", "template").agg(
-        F.max_by(occurrence, F.struct("merit", -F.col("start"))).alias("match")
-    )
+def _standing_matches(verified: DataFrame, banding: Banding) -> DataFrame:
+    """Per `row`, every occurrence once, unless a better match covers over half of it.
+
+    A template can be verified up to `reach` words beside where it really stands. Such an echo gives
+    way to the better aligned place.
+    """
+    start, length = F.col("start"), F.col("length")
+    reach = (2 * F.col("slack") - banding.window + 1).alias("reach")
+    match = F.struct(start, length, reach, "template", "license", "containment", "merit", "aligned")
+
+    def cell(word: Column) -> Column:
+        return F.floor(word / CELL_WORDS)
+
+    def rank(match: Column, *ties: Column) -> Column:
+        return F.array(match["merit"], match["containment"], *ties)
 
     def beats(other: Column, own: Column) -> Column:
         end = F.least(other["start"] + other["length"], own["start"] + own["length"])
-        overlap = end - F.greatest(other["start"], own["start"])
-        rank, own_rank = (F.array(match["merit"], match["containment"]) for match in (other, own))
-        return (rank > own_rank) & (2 * overlap > own["length"])
+        covers = 2 * (end - F.greatest(other["start"], own["start"])) > own["length"]
+        is_close = F.abs(other["start"] - own["start"]) <= own["reach"]
+        is_echo = covers | (is_close & (other["aligned"] > own["aligned"]))
+        place, own_place = (rank(m, m["aligned"], -m["start"]) for m in (other, own))
+        among_like = F.when(other["template"] == own["template"], is_echo & (place > own_place))
+        return among_like.otherwise(covers & (rank(other) > rank(own)))
+
+    def stands(own: Column) -> Column:
+        # Whatever beats a match reaches its middle, so it is judged in that cell alone.
+        is_home = cell(own["start"] + own["length"] / 2) == F.col("cell")
+        return is_home & ~F.exists("all", lambda other: beats(other, own))
 
     def reported(match: Column) -> Column:
         return F.struct(
@@ -245,9 +282,12 @@ def _standing_matches(verified: DataFrame) -> DataFrame:
             match["containment"].alias("containment"),
         )
 
-    standing = F.filter("all", lambda own: ~F.exists("all", lambda other: beats(other, own)))
+    cells = F.sequence(cell(start - reach), cell(start + length + reach))
     return (
-        best.groupBy("row")
-        .agg(F.collect_list("match").alias("all"))
-        .select("row", F.sort_array(F.transform(standing, reported)).alias("matches"))
+        verified.select("row", match.alias("match"), F.explode(cells).alias("cell"))
+        .groupBy("row", "cell")
+        .agg(F.collect_set("match").alias("all"))
+        .select("row", F.explode(F.filter("all", stands)).alias("match"))
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(reported(F.col("match")))).alias("matches"))
     )

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import pytest
 from pyspark.sql import DataFrame
@@ -55,6 +55,27 @@ def test_every_notice_is_told_from_its_relatives(spark):
     assert found == [(n, [name]) for n, (name, _) in enumerate(notices)]
 
 
+def test_a_notice_that_also_lies_within_a_longer_one_is_found_beside_it(spark):
+    texts, expected = [], []
+    for names in permutations(["BSD-3-Clause", "BSD-2-Clause"]):
+        for gap in (0, 1, 5, 12, 30, 200):
+            before = f"{NOTICES[names[0]][1]} {prose(gap, gap)}"
+            matches = [(0, names[0], 1.0), (len(words_of(before)), names[1], 1.0)]
+            expected.append((len(texts), sorted(names), matches))
+            texts.append(f"{before} {NOTICES[names[1]][1]}")
+    assert rows_of(scan_licenses(frame(spark, enumerate(texts)))) == expected
+
+
+def test_every_occurrence_of_a_notice_is_listed_once(spark):
+    starts = {
+        "All rights reserved. " * 5000: list(range(0, 15_000, 3)),
+        "All rights reserved. Some rights reserved.": [0],
+        f"under the under the MIT License {prose(0, 56)} under the MIT License": [2, 62],
+    }
+    found = scan_licenses(frame(spark, enumerate(starts)))
+    assert rows_of(found, "doc_id", "matches.first_word") == list(enumerate(starts.values()))
+
+
 @pytest.mark.parametrize("size", range(1, 17))
 def test_the_promised_overlap_holds_wherever_shingles_are_lacking(size):
     banding = Banding()
