@@ -12,7 +12,6 @@ One job at a time may update a warehouse; any number may read it.
 
 import json
 import logging
-import re
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -33,8 +32,8 @@ from fieldgrant.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-# So many folders of one size class are merged into one of the next.
-MERGE_FAN_IN = 16
+# A table counts as scattered once the warehouse has written so many of its folders.
+SCATTERED_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -76,9 +75,16 @@ class Tables:
         """The Parquet folders that make up the table, for tools other than this library."""
         return list(self._manifest["tables"][table]["folders"]) if self.has(table) else []
 
+    def _adopted_folders(self, table: str) -> list[str]:
+        return [f for f in self.folders(table) if not f.startswith(f"{self.root}/writes/")]
+
     def is_adopted(self, table: str) -> bool:
         """Whether some of the table's files belong to a data folder, not to the warehouse."""
-        return any(not folder.startswith(f"{self.root}/writes/") for folder in self.folders(table))
+        return bool(self._adopted_folders(table))
+
+    def is_scattered(self, table: str) -> bool:
+        """Whether the table has had so many appends that it is worth compacting."""
+        return len(self.folders(table)) - len(self._adopted_folders(table)) >= SCATTERED_FOLDERS
 
     def read(self, table: str) -> DataFrame:
         """The table's rows. The frame stays valid and unchanged through later updates."""
@@ -220,30 +226,20 @@ class Draft(Tables):
             log.info("%s: %d rows written", table, written.metrics[table])
         return written
 
-    def compact(self, table: str) -> Written:
-        """Rewrite a table that many appends have scattered into evenly sized files."""
-        rows, partition_by = self.read(table), self._manifest["tables"][table]["partition_by"]
-        if not partition_by:
-            return self.replace(table, rows.hint("rebalance"))
-        return self.route(rows, F.lit(table), {table: rows.schema}, partition_by=partition_by)
-
-    def merge_appends(self, table: str) -> None:
-        """Merge the table's newest folders whenever `MERGE_FAN_IN` of one class have piled up.
+    def compact(self, table: str, keep_adopted: bool = False) -> Written:
+        """Rewrite a table that many appends have scattered into evenly sized files.
 
-        After n appends a table then has about log(n) classes of folders, and each row has been
-        rewritten once per class. Compacting it whole every few appends would take quadratic work.
+        With `keep_adopted`, files that belong to a data folder stay shared and are not copied.
         """
-        entry = self._manifest["tables"][table]
-        size_class = re.compile(rf"{re.escape(self.root)}/writes/write=(?:merge(\d+)-)?")
-        while len(newest := entry["folders"][-MERGE_FAN_IN:]) == MERGE_FAN_IN:
-            classes = {found and int(found[1] or 0) for found in map(size_class.match, newest)}
-            if len(classes) > 1 or None in classes:
-                return
-            layout = ["destination", *entry["partition_by"]]
-            rows = self._read_folders(table, newest).hint("rebalance", *entry["partition_by"])
-            routed = rows.withColumn("destination", F.lit(table))
-            folder, _ = self._write(f"merge{classes.pop() + 1}-{table}", routed, None, layout)
-            entry["folders"][-MERGE_FAN_IN:] = [f"{folder}/destination={table}"]
+        shared = self._adopted_folders(table) if keep_adopted else []
+        rows = self._read_folders(table, [f for f in self.folders(table) if f not in shared])
+        if partition_by := self._manifest["tables"][table]["partition_by"]:
+            schemas = {table: rows.schema}
+            written = self.route(rows, F.lit(table), schemas, partition_by=partition_by)
+        else:
+            written = self.replace(table, rows.hint("rebalance"))
+        self._manifest["tables"][table]["folders"][:0] = shared
+        return written
 
     def set_note(self, name: str, value: Any) -> None:
         """Publish a small JSON value with this update."""

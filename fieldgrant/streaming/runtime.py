@@ -61,8 +61,8 @@ def write_exactly_once(
 
     After a failure Spark offers the last batch again. The batch's number is published together
     with its rows, so a batch that is already in the tables is recognized and skipped. For that the
-    checkpoint has to stay with the warehouse, and is kept inside it. Small appends are merged as
-    they pile up, so a stream can run for good.
+    checkpoint has to stay with the warehouse, and is kept inside it. A table is compacted when its
+    appends have piled up, so its list of folders stays bounded.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
@@ -70,8 +70,8 @@ def write_exactly_once(
             return
         with temporary_steps(warehouse.spark), warehouse.update() as draft:
             apply_batch(draft, batch)
-            for table in draft.names():
-                draft.merge_appends(table)
+            for table in filter(draft.is_scattered, draft.names()):
+                draft.compact(table, keep_adopted=True)
             draft.finish_batch(name, number)
 
     return (

@@ -115,18 +115,19 @@ def test_compaction_keeps_rows_and_layout(spark, warehouse_dir, partition_by):
 
 
 @pytest.mark.parametrize("partition_by", [[], ["half"]])
-def test_merged_appends_keep_every_row_in_few_folders(
+def test_compacting_scattered_appends_keeps_every_row_in_few_folders(
     spark, warehouse_dir, monkeypatch, partition_by
 ):
-    monkeypatch.setattr(warehouse_module, "MERGE_FAN_IN", 2)
+    monkeypatch.setattr(warehouse_module, "SCATTERED_FOLDERS", 2)
     folders = []
     with Warehouse(spark, warehouse_dir).update() as draft:
         for number in range(5):
             row = spark.range(number, number + 1).withColumn("half", F.lit(number // 3))
             draft.route(row, F.lit("log"), {"log": row.schema}, None, ["log"], partition_by)
-            draft.merge_appends("log")
+            if draft.is_scattered("log"):
+                draft.compact("log")
             folders.append(len(draft.folders("log")))
-    assert folders == [1, 1, 2, 1, 2]
+    assert folders == [1, 1, 1, 1, 1]
     assert rows_of(draft.read("log")) == [(number, number // 3) for number in range(5)]
 
 

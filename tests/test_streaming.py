@@ -180,7 +180,7 @@ def test_batches_are_bounded_and_their_folders_are_merged(
     spark, awkward_data, scattered, warehouse_dir, monkeypatch
 ):
     monkeypatch.setattr(runtime, "MAX_BATCH_BYTES_PER_CORE", 1)
-    monkeypatch.setattr(warehouse_module, "MERGE_FAN_IN", 3)
+    monkeypatch.setattr(warehouse_module, "SCATTERED_FOLDERS", 3)
     numbers, finish = [], Draft.finish_batch
 
     def finish_and_note(draft: Draft, stream: str, number: int) -> None:
@@ -206,6 +206,25 @@ def deliver(spark, make_data, tmp_path: Path):
     return drop
 
 
+def test_a_stream_compacts_a_scattered_table_and_leaves_adopted_files_shared(
+    spark, make_data, warehouse_dir, deliver
+):
+    warehouse = Warehouse(spark, warehouse_dir)
+    with warehouse.update() as draft:
+        draft.adopt(make_data(direccion=[{"id": 0}]), "direccion")
+        shared = draft.folders("direccion")
+        for number in range(1, 17):
+            draft.append("direccion", spark.range(number, number + 1, numPartitions=1))
+
+    def append(draft: Draft, batch) -> None:
+        draft.append("direccion", batch)
+
+    stream = deliver("direccion", {"id": 17})
+    runtime.write_exactly_once(stream, warehouse, "addresses", append).awaitTermination()
+    assert warehouse.folders("direccion")[:-1] == shared
+    assert rows_of(warehouse.read("direccion"), "id") == [(number,) for number in range(18)]
+
+
 def test_the_lowest_id_wins_even_if_it_arrives_last(spark, empty_data, warehouse_dir, deliver):
     warehouse = Warehouse(spark, warehouse_dir)
     recipients = read_table(spark, empty_data, "beneficiario")
