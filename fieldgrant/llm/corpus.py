@@ -14,7 +14,7 @@ MAX_MARKED = 16 * MAX_CELLS
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """The table `documents`, `pages` or `benchmark` of a data folder."""
+    """A table of a data folder, such as `documents`, `pages`, `embeddings` or `conversations`."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

@@ -3,11 +3,16 @@
 The results are audit reports: they carry counts and digests in place of texts, ids and secrets.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgrant.llm.chat_format import format_conversations
+from fieldgrant.llm.chat_template import ChatTemplate
 from fieldgrant.llm.corpus import read_corpus
 from fieldgrant.llm.decontamination import find_contamination
+from fieldgrant.llm.divergence import audit_sources
 from fieldgrant.llm.expressions import or_empty
 from fieldgrant.llm.html_extraction import extract_main_text
 from fieldgrant.llm.language import identify_languages, train_language_model
@@ -17,7 +22,9 @@ from fieldgrant.llm.packing import cut_into_pieces, pack_pieces
 from fieldgrant.llm.secret_scan import PATTERNS, scan_secrets
 from fieldgrant.llm.simhash import near_duplicate_groups
 from fieldgrant.llm.token_store import read_token_store, write_token_store
-from fieldgrant.workspace import new_folder
+from fieldgrant.llm.vector_codes import encode_vectors, train_codebooks
+from fieldgrant.operators.joins import lookup
+from fieldgrant.workspace import materialize, new_folder
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +108,46 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_language_model(docs.where(~held_out))
     predicted = identify_languages(docs.select("doc_id", "text"), model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's code and error, its label's error, and a digest of the codebooks."""
+    vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = train_codebooks(vectors)
+    # Within a struct, null labels are a group like any other.
+    label = F.struct("label").alias("label")
+    coded = materialize(encode_vectors(vectors, codebooks).select("vec_id", "code", "error", label))
+    totals = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return lookup(coded.where(F.isnotnull("code")), totals, "label", spread_by="vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the trained text that can be read back."""
+    template, text = ChatTemplate(), F.col("text")
+    read_back = format_conversations(turns, template).select(
+        "conv_id",
+        template.parse(text).alias("turns"),
+        F.array_join(template.trained_texts(text, F.col("loss_spans")), "").alias("trained"),
+        F.length(text).cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that it overuses."""
+    return audit_sources(read_corpus(spark, data_dir))

@@ -29,6 +29,13 @@ BATCH_BYTES = 8 << 20
 _shipping = Lock()
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and bound Arrow batches at `BATCH_BYTES` unless the session has a limit."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this library's sources to the executors, once, so that they need not have it installed.
 
@@ -57,13 +64,8 @@ def text_udf(
     returns: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column], Column]:
-    """An Arrow UDF that applies `work` to bounded slices of a non-null binary column.
-
-    A session that has no limit of its own on the bytes of an Arrow batch is given `BATCH_BYTES`.
-    """
-    ship_library(spark)
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    """An Arrow UDF that applies `work` to bounded slices of a non-null binary column."""
+    prepare_workers(spark)
 
     def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
