@@ -23,6 +23,10 @@ SLICES_PER_PARTITION = 8
 # Size estimates count compressed bytes, so the keys that are broadcast are also bounded in number.
 MAX_BROADCAST_KEYS = 500_000
 
+# So few keys are written into the plan, where Parquet can use them to skip row groups.
+MAX_LISTED_KEYS = 1_000
+LISTED_TYPES = ("string", "bigint")
+
 Keys = str | Sequence[str]
 """One column name, or several."""
 
@@ -119,17 +123,32 @@ def narrowed(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
     """A part of `table` that has at least all its rows whose key occurs in `batch`.
 
     Loads mostly bring a small batch to a large table. Then the batch's keys are broadcast and the
-    table is filtered as it is read, so that later steps shuffle only what matters. In any other
-    case this would not pay, and the whole table is returned.
+    table is filtered as it is read, so that later steps shuffle only what matters. A handful of
+    keys is also handed to Parquet, which skips the row groups that its statistics or Bloom filters
+    rule out. In any other case this would not pay, and the whole table is returned.
     """
     keys = batch.select(*as_list(on))
     if fits_broadcast(table) or not fits_broadcast(keys):
         return table
-    if keys.count() > MAX_BROADCAST_KEYS:
+    count = keys.count()
+    if count > MAX_BROADCAST_KEYS:
         return table
+    listable = [name for name, kind in keys.dtypes if kind in LISTED_TYPES]
+    if listable and count <= MAX_LISTED_KEYS:
+        listed = keys.agg(*(F.collect_set(name).alias(name) for name in listable)).first()
+        for name, values in listed.asDict().items():
+            table = table.where(F.col(name).isin(sorted(values)))
     return table.join(F.broadcast(keys.distinct()), as_list(on), "left_semi")
 
 
+def matching(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
+    """Exactly the rows of `table` whose key occurs in `batch`. They should be few per key."""
+    part = narrowed(table, batch, on)
+    if part is not table:
+        return part
+    return table.join(batch.select(*as_list(on)).distinct(), as_list(on), "left_semi")
+
+
 def absent_from(batch: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
     """The rows of `batch` whose key `table` lacks. Keys should be about unique on both sides."""
     return batch.join(narrowed(table, batch, on), as_list(on), "left_anti")

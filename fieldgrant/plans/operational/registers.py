@@ -12,11 +12,12 @@ from fieldgrant.operators.dedupe import first_rows
 from fieldgrant.operators.joins import absent_from, lookup, narrowed
 from fieldgrant.operators.keys import assign_ids
 from fieldgrant.operators.reshape import named, union_all
+from fieldgrant.operators.sizing import fits_broadcast
 from fieldgrant.plans.operational.intake import address_of, lenient_intake
 from fieldgrant.sources.deliveries import is_pending, read_deliveries
 from fieldgrant.sources.schemas import SCHEMAS
 from fieldgrant.sources.tables import available_tables
-from fieldgrant.sources.warehouse import Draft, Warehouse, Written
+from fieldgrant.sources.warehouse import Draft, Tables, Warehouse, Written
 from fieldgrant.workspace import materialize, run_together
 
 ADDRESS_KEYS = "direccion_claves"
@@ -24,7 +25,7 @@ NAME_REGISTER_SCHEMA = "id bigint, nombre string"
 PERSON_COLUMNS = ("nombres_completos", "telefono", "genero", "fecha_nacimiento")
 
 
-def _resolved(wanted: DataFrame, stored: DataFrame, key: str, highest_id: int) -> DataFrame:
+def _resolved(wanted: DataFrame, stored: DataFrame, key: list[str], highest_id: int) -> DataFrame:
     """Give each wanted key its `stored_id`, if it has one, and its `id`: that or a new one.
 
     Of keys that were stored twice, the older row counts.
@@ -35,13 +36,14 @@ def _resolved(wanted: DataFrame, stored: DataFrame, key: str, highest_id: int) -
 
 
 def address_keys(draft: Draft) -> DataFrame:
-    """The `id` and normalized `address` of every stored address.
+    """The `id`, normalized `address` and `address_hash` of every stored address.
 
     They are kept in a table of their own, so that each address is trimmed and parsed only once.
+    The hash is for Parquet, which cannot search for a struct.
     """
     address = address_of("recinto_comuna_sector", "coordenada_x", "coordenada_y")
-    parsed = draft.read("direccion").select("id", address.alias("address"))
-    if not draft.has(ADDRESS_KEYS):
+    parsed = _hashed(draft.read("direccion").select("id", address.alias("address")))
+    if not draft.has(ADDRESS_KEYS) or draft.schema(ADDRESS_KEYS).names != parsed.columns:
         draft.replace(ADDRESS_KEYS, parsed)
     elif draft.highest_id("direccion") > (covered := draft.note(ADDRESS_KEYS, 0)):
         draft.append(ADDRESS_KEYS, parsed.where(F.col("id") > covered))
@@ -49,10 +51,15 @@ def address_keys(draft: Draft) -> DataFrame:
     return draft.read(ADDRESS_KEYS)
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("address_hash", F.xxhash64("address"))
+
+
 def resolve_addresses(draft: Draft, deliveries: DataFrame) -> DataFrame:
-    """Each distinct `address` of the deliveries with their `count`, `stored_id` and `id`."""
-    wanted = deliveries.groupBy("address").count()
-    return _resolved(wanted, address_keys(draft), "address", draft.highest_id("direccion"))
+    """Each distinct `address` with `stored_id`, `id`, and its deliveries' `count` and first id."""
+    wanted = deliveries.groupBy("address").agg(*named(count=F.count("*"), source_id=F.min("id")))
+    key = ["address_hash", "address"]
+    return _resolved(_hashed(wanted), address_keys(draft), key, draft.highest_id("direccion"))
 
 
 def resolve_recipients(draft: Draft, deliveries: DataFrame, *carried: str) -> DataFrame:
@@ -61,7 +68,18 @@ def resolve_recipients(draft: Draft, deliveries: DataFrame, *carried: str) -> Da
         "cedula", "precedence", F.col("id").alias("source_id"), *PERSON_COLUMNS, *carried
     )
     firsts = first_rows(people, "cedula", order=["precedence", "source_id"])
-    return _resolved(firsts, draft.read("beneficiario"), "cedula", draft.highest_id("beneficiario"))
+    register = draft.read("beneficiario")
+    return _resolved(firsts, register, ["cedula"], draft.highest_id("beneficiario"))
+
+
+def index_registers(draft: Draft) -> None:
+    """Copy large adopted registers, once, into files that a search for a few keys can skip.
+
+    That pays where many small batches follow, as in a stream.
+    """
+    for table in ("beneficiario", "beneficiario_asociacion"):
+        if draft.is_adopted(table) and not fits_broadcast(draft.read(table)):
+            draft.compact(table)
 
 
 def unknown(resolved: DataFrame) -> DataFrame:
@@ -109,6 +127,13 @@ def _add_names(draft: Draft, register: str, wanted: DataFrame, in_use: DataFrame
     return draft.append(register, assign_ids(missing, "id", "nombre", draft.highest_id(register)))
 
 
+def association_names(tables: Tables) -> DataFrame:
+    """Every known `asociacion`, once."""
+    if tables.has("asociacion"):
+        return tables.read("asociacion").selectExpr("nombre AS asociacion")
+    return tables.read("beneficiario_asociacion").select("asociacion").distinct()
+
+
 def add_associations(draft: Draft, deliveries: DataFrame) -> Written:
     """Append the deliveries' unknown associations. Two spellings are two associations."""
     in_use = draft.read("beneficiario_asociacion").select("asociacion")
@@ -125,8 +150,11 @@ def add_memberships(draft: Draft, members: DataFrame) -> Written:
     """Append the unknown pairs of `beneficiario_id` and `asociacion`."""
     pair = ["beneficiario_id", "asociacion"]
     wanted = members.select(*pair).dropna().distinct()
-    missing = absent_from(wanted, draft.read("beneficiario_asociacion"), pair)
-    return draft.append("beneficiario_asociacion", missing)
+    stored = draft.read("beneficiario_asociacion")
+    if not fits_broadcast(stored):
+        # The pairs come of a join, so only once they are written does it show if they are few.
+        wanted = materialize(wanted)
+    return draft.append("beneficiario_asociacion", absent_from(wanted, stored, pair))
 
 
 def _pending_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,18 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can use."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class FileStatus(NamedTuple):
+    """A file's path, its bytes, and when it was last modified, in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+
 class FileSystem:
     """Hadoop's file system for a location, configured as the session has it."""
 
@@ -22,6 +32,19 @@ class FileSystem:
         """Whether there is a folder at the path."""
         return self._files.isDirectory(self._path(path))
 
+    def data_files(self, path: str) -> list[FileStatus]:
+        """The file at a path, or those under it, but for the hidden ones that Spark skips too."""
+        found = []
+        for status in self._files.listStatus(self._path(path)):
+            entry = status.getPath().toString()
+            if entry.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                found += self.data_files(entry)
+            else:
+                found.append(FileStatus(entry, status.getLen(), status.getModificationTime()))
+        return found
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(path))

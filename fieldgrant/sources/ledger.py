@@ -5,7 +5,7 @@ same update as the grants, so the two cannot disagree. It knows a row by its tab
 a fingerprint of its content, so that another row under a known id is not taken for loaded.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEDGER = "load_ledger"
@@ -34,9 +34,14 @@ def fingerprint_sql(staged: DataFrame) -> str:
     return f"xxhash64({cells})"
 
 
+def fingerprint(rows: DataFrame) -> Column:
+    """The `fingerprint_sql` of an input table's rows, as a column of that name."""
+    return F.expr(fingerprint_sql(rows)).alias("fingerprint")
+
+
 def with_fingerprint(staged: DataFrame) -> DataFrame:
     """The staged rows with their `fingerprint`."""
-    return staged.withColumn("fingerprint", F.expr(fingerprint_sql(staged)))
+    return staged.withColumn("fingerprint", fingerprint(staged))
 
 
 def with_outcomes(staged: DataFrame, source: str, ledger: DataFrame) -> DataFrame:

@@ -74,6 +74,19 @@ REFERENCES = {
     "direccion": {"beneficiario": "direccion_id"},
 }
 
+# The columns by which loads look a few rows up in a warehouse's large tables, the main one first.
+LOOKUP_KEYS = {
+    "beneficiario": ("cedula", "id", "direccion_id"),
+    "beneficiario_asociacion": ("beneficiario_id",),
+    "beneficiario_programa": ("beneficiario_id",),
+    "asociacion": ("nombre",),
+    "direccion": ("id",),
+    "direccion_claves": ("address_hash",),
+    "dim_persona": ("persona_id",),
+    "dim_ubicacion": ("ubicacion_id",),
+    "persona_estado": ("beneficiario_id",),
+}
+
 
 def schema_of(table: str) -> StructType:
     """The declared schema of an input table."""

@@ -5,7 +5,7 @@ overwritten. Each write goes to a new folder, and the load ends by publishing th
 manifest. A load that stops earlier has changed nothing and can simply be run again.
 
     <root>/writes/write=<table>-<uuid>/  Parquet files, never changed
-    <root>/versions/<number>.json        each table's schema and folders
+    <root>/versions/<number>.json        each table's schema and folders, and what has changed
 
 One job at a time may update a warehouse; any number may read it.
 """
@@ -27,14 +27,18 @@ from pyspark.sql.types import StructType
 
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.sources.filesystem import FileSystem
-from fieldgrant.sources.schemas import REFERENCES, schema_of, table_path
-from fieldgrant.workspace import new_folder
+from fieldgrant.sources.schemas import LOOKUP_KEYS, REFERENCES, schema_of, table_path
+from fieldgrant.workspace import new_folder, temporary_steps
 
 log = logging.getLogger(__name__)
 
-# A table counts as scattered once the warehouse has written so many of its folders.
+# A table counts as scattered after so many appends since it was last compacted.
 SCATTERED_FOLDERS = 16
 
+# Tables that are looked up by key have row groups of this size, each with a Bloom filter per key.
+LOOKUP_GROUP_ROWS = 1 << 17
+BLOOM_FALSE_POSITIVES = 0.0001
+
 
 @dataclass(frozen=True)
 class Written:
@@ -75,32 +79,44 @@ class Tables:
         """The Parquet folders that make up the table, for tools other than this library."""
         return list(self._manifest["tables"][table]["folders"]) if self.has(table) else []
 
-    def _adopted_folders(self, table: str) -> list[str]:
+    def adopted_folders(self, table: str) -> list[str]:
+        """The table's folders that belong to a data folder, not to the warehouse."""
         return [f for f in self.folders(table) if not f.startswith(f"{self.root}/writes/")]
 
     def is_adopted(self, table: str) -> bool:
-        """Whether some of the table's files belong to a data folder, not to the warehouse."""
-        return bool(self._adopted_folders(table))
+        """Whether the table has `adopted_folders`."""
+        return bool(self.adopted_folders(table))
+
+    def sealed_folders(self, table: str) -> list[str]:
+        """The table's folders that came of a rewrite, and that routine compaction leaves alone."""
+        return list(self._manifest["tables"].get(table, {}).get("sealed", []))
+
+    def _recent_folders(self, table: str) -> list[str]:
+        settled = {*self.adopted_folders(table), *self.sealed_folders(table)}
+        return [folder for folder in self.folders(table) if folder not in settled]
 
     def is_scattered(self, table: str) -> bool:
         """Whether the table has had so many appends that it is worth compacting."""
-        return len(self.folders(table)) - len(self._adopted_folders(table)) >= SCATTERED_FOLDERS
+        return len(self._recent_folders(table)) >= SCATTERED_FOLDERS
 
     def read(self, table: str) -> DataFrame:
         """The table's rows. The frame stays valid and unchanged through later updates."""
-        return self._read_folders(table, self.folders(table))
+        return self.read_folders(table, self.folders(table))
 
-    def _read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
+    def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the folders that the table has, or once had."""
         schema, writes = self.schema(table), f"{self.root}/writes"
         if not folders:
             # The limit tells the optimizer that there are no rows, so it drops joins with them.
             return self.spark.createDataFrame([], schema).limit(0)
         # An adopted folder may be partitioned in a way of its own, so each is read by itself.
         own = [folder for folder in folders if folder.startswith(f"{writes}/")]
-        parts = [self.spark.read.schema(schema).parquet(f) for f in folders if f not in own]
-        if own:
-            layout = {"basePath": writes} if self._manifest["tables"][table]["partition_by"] else {}
-            parts.append(self.spark.read.schema(schema).options(**layout).parquet(*own))
+        parts = [self.spark.read.schema(schema).parquet(f) for f in sorted({*folders} - {*own})]
+        is_partitioned = bool(self._manifest["tables"][table]["partition_by"])
+        if nested := [folder for folder in own if is_partitioned and "/destination=" in folder]:
+            parts.append(self.spark.read.schema(schema).option("basePath", writes).parquet(*nested))
+        if flat := sorted({*own} - {*nested}):
+            parts.append(self.spark.read.schema(schema).parquet(*flat))
         return union_all(parts).select(*schema.names)
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
@@ -122,6 +138,11 @@ class Draft(Tables):
     Threads may write different tables of one draft at the same time.
     """
 
+    def __init__(self, spark: SparkSession, root: str, manifest: dict):
+        super().__init__(spark, root, manifest)
+        self.changes: dict[str, dict] = {}
+        """Per table whose rows have changed, the folders `added` and whether any were `removed`."""
+
     def adopt(self, data_dir: str, *tables: str) -> None:
         """Start missing tables as copies of input tables. Files are shared, not duplicated."""
         files = FileSystem(self.spark, str(data_dir))
@@ -155,6 +176,7 @@ class Draft(Tables):
 
     def forget(self, table: str) -> None:
         """Take a table out of the manifest, if it is there. Its files stay."""
+        self._note_change(table, [])
         self._manifest["tables"].pop(table, None)
 
     def replace(
@@ -178,18 +200,26 @@ class Draft(Tables):
         self, table: str, rows: DataFrame, metrics: Mapping[str, Column] | None = None
     ) -> Written:
         """Add rows to a table, creating it if need be. They are cast to the table's columns."""
-        if self.has(table):
-            rows = conform(rows, self.schema(table))
-        highest = self._manifest["tables"].get(table, {}).get("highest_id")
-        if highest is not None:
-            metrics = {**(metrics or {}), "highest_id": F.greatest(F.max("id"), F.lit(highest))}
-        folder, written = self._write(table, rows, metrics)
-        self._record(table, rows.schema, self.folders(table) + ([folder] if written.count else []))
-        if highest is not None:
-            self._manifest["tables"][table]["highest_id"] = written.metrics["highest_id"]
+        if not self.has(table):
+            return self.replace(table, rows, metrics)
+        metrics = {**(metrics or {}), **self._id_watch(table)}
+        folder, written = self._write(table, conform(rows, self.schema(table)), metrics)
+        self._swap(table, [], [folder] if written.count else [], written)
         log.info("%s: %d rows appended", table, written.count)
         return written
 
+    def rewrite(self, table: str, folders: Sequence[str], rows: DataFrame, part: str) -> Written:
+        """Put rows in the place of some of a table's folders, and leave the others alone.
+
+        The rows have the table's columns and `part`, each of whose values becomes a sealed folder.
+        """
+        metrics = {"parts": F.collect_set(part), **self._id_watch(table)}
+        folder, written = self._write(table, rows.hint("rebalance", part), metrics, [part])
+        parts = [f"{folder}/{part}={value}" for value in sorted(written.metrics["parts"])]
+        self._swap(table, folders, parts, written, seal=True)
+        log.info("%s: %d folders rewritten with %d rows", table, len(folders), written.count)
+        return written
+
     def route(
         self,
         rows: DataFrame,
@@ -226,24 +256,31 @@ class Draft(Tables):
             log.info("%s: %d rows written", table, written.metrics[table])
         return written
 
-    def compact(self, table: str, keep_adopted: bool = False) -> Written:
-        """Rewrite a table that many appends have scattered into evenly sized files.
+    def compact(self, table: str, recent_only: bool = False) -> Written:
+        """Rewrite a table into evenly sized files, in the order of its lookup key if it has one.
 
-        With `keep_adopted`, files that belong to a data folder stay shared and are not copied.
+        The result is sealed. With `recent_only`, sealed and adopted folders stay as they are, so
+        however often that is done, no row is written more than twice.
         """
-        shared = self._adopted_folders(table) if keep_adopted else []
-        rows = self._read_folders(table, [f for f in self.folders(table) if f not in shared])
+        folders = self._recent_folders(table) if recent_only else self.folders(table)
+        rows, layout, inner = self.read_folders(table, folders), [], ""
         if partition_by := self._manifest["tables"][table]["partition_by"]:
-            schemas = {table: rows.schema}
-            written = self.route(rows, F.lit(table), schemas, partition_by=partition_by)
-        else:
-            written = self.replace(table, rows.hint("rebalance"))
-        self._manifest["tables"][table]["folders"][:0] = shared
+            rows = rows.withColumn("destination", F.lit(table))
+            layout, inner = ["destination", *partition_by], f"/destination={table}"
+        keys = LOOKUP_KEYS.get(table)
+        arranged = rows.orderBy(keys[0]) if keys else rows.hint("rebalance", *layout)
+        folder, written = self._write(table, arranged, self._id_watch(table), layout or None)
+        compacted = [folder + inner] if written.count else []
+        self._swap(table, folders, compacted, written, seal=True, same_rows=True)
+        log.info("%s: %d folders with %d rows compacted", table, len(folders), written.count)
         return written
 
     def set_note(self, name: str, value: Any) -> None:
-        """Publish a small JSON value with this update."""
-        self._manifest["notes"][name] = value
+        """Publish a small JSON value with this update. None removes the note."""
+        if value is None:
+            self._manifest["notes"].pop(name, None)
+        else:
+            self._manifest["notes"][name] = value
 
     def finish_batch(self, stream: str, batch: int) -> None:
         """Note that this update holds the stream's batch, so that a replay can be told apart."""
@@ -259,20 +296,71 @@ class Draft(Tables):
         folder = f"{self.root}/writes/write={table}-{uuid4().hex}"
         observation = Observation()
         observed = rows.observe(observation, *named(_rows=F.count("*"), **(metrics or {})))
-        observed.write.parquet(folder, partitionBy=partition_by)
+        observed.write.options(**_lookup_options(table)).parquet(folder, partitionBy=partition_by)
         measured = observation.get
         stored = self.spark.read.schema(rows.schema).parquet(folder)
         return folder, Written(table, stored, measured.pop("_rows"), measured)
 
+    def _id_watch(self, table: str) -> dict[str, Column]:
+        """The metric that keeps a `highest_id` up to date, once it has been asked for."""
+        highest = self._manifest["tables"][table].get("highest_id")
+        return {} if highest is None else {"highest_id": F.greatest(F.max("id"), F.lit(highest))}
+
+    def _swap(
+        self,
+        table: str,
+        old: Sequence[str],
+        new: list[str],
+        written: Written,
+        seal: bool = False,
+        same_rows: bool = False,
+    ) -> None:
+        entry, gone = self._manifest["tables"][table], set(old)
+        folders = [folder for folder in entry["folders"] if folder not in gone] + new
+        sealed = [folder for folder in self.sealed_folders(table) if folder not in gone]
+        if not same_rows:
+            self._note_change(table, folders)
+        entry.update(folders=folders, sealed=sealed + new if seal else sealed)
+        if "highest_id" in written.metrics:
+            entry["highest_id"] = written.metrics["highest_id"]
+        else:
+            entry.pop("highest_id", None)
+
     def _record(
         self, table: str, schema: StructType, folders: list[str], partition_by: Sequence[str] = ()
     ) -> None:
+        self._note_change(table, folders)
         self._manifest["tables"][table] = {
             "schema": schema.toNullable().jsonValue(),
             "folders": folders,
+            "sealed": sorted(set(folders).intersection(self.sealed_folders(table))),
             "partition_by": list(partition_by),
         }
 
+    def _note_change(self, table: str, folders: Sequence[str]) -> None:
+        before, after = set(self.folders(table)), set(folders)
+        if before != after:
+            change = self.changes.setdefault(table, {"added": [], "removed": False})
+            change["added"] += sorted(after - before)
+            change["removed"] |= not before <= after
+
+
+def _lookup_options(table: str) -> dict[str, object]:
+    """Parquet's settings by which a search for a few keys skips most of a table's row groups."""
+    if table not in LOOKUP_KEYS:
+        return {}
+    # Filters of a dozen sizes are filled side by side, and the smallest that will do is kept.
+    per_key = {"enabled": True, "fpp": BLOOM_FALSE_POSITIVES, "candidates.number": 12}
+    return {
+        "parquet.block.row.count.limit": LOOKUP_GROUP_ROWS,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        **{
+            f"parquet.bloom.filter.{name}#{key}": value
+            for key in LOOKUP_KEYS[table]
+            for name, value in per_key.items()
+        },
+    }
+
 
 class Warehouse(Tables):
     """The published tables under a root folder.
@@ -285,11 +373,17 @@ class Warehouse(Tables):
     def __init__(self, spark: SparkSession, root: str | None = None):
         root = str(root or new_folder(spark, "warehouse"))
         self._files = FileSystem(spark, root)
-        empty = {"tables": {}, "batches": {}, "notes": {}}
-        super().__init__(spark, self._files.absolute(root), empty)
+        super().__init__(spark, self._files.absolute(root), {})
         self.version = self._latest_version()
-        if self.version:
-            self._manifest |= json.loads(self._files.read_text(self._manifest_path(self.version)))
+        self._manifest, _ = self._published(self.version)
+
+    def as_of(self, version: int) -> Tables:
+        """The tables as an earlier update left them."""
+        return Tables(self.spark, self.root, self._published(version)[0])
+
+    def changes_since(self, version: int) -> list[dict[str, dict]]:
+        """The `Draft.changes` of every later update. Compaction changes no row, so is not listed."""
+        return [self._published(later)[1] for later in range(version + 1, self.version + 1)]
 
     @contextmanager
     def update(self) -> Iterator[Draft]:
@@ -302,11 +396,26 @@ class Warehouse(Tables):
         yield draft
         if draft._manifest != self._manifest:
             finished = f"{self.root}/drafts/{uuid4()}.json"
-            self._files.write_text(finished, json.dumps(draft._manifest))
+            published = draft._manifest | {"changes": draft.changes}
+            self._files.write_text(finished, json.dumps(published))
             self._files.publish(finished, self._manifest_path(self.version + 1))
             self.version += 1
             self._manifest = draft._manifest
 
+    @contextmanager
+    def step(self) -> Iterator[Draft]:
+        """An update that is one of many. It removes its scratch and compacts what it scatters."""
+        with temporary_steps(self.spark), self.update() as draft:
+            yield draft
+            for table in filter(draft.is_scattered, draft.changes):
+                draft.compact(table, recent_only=True)
+
+    def _published(self, version: int) -> tuple[dict, dict]:
+        """A version's manifest and its changes."""
+        stored = json.loads(self._files.read_text(self._manifest_path(version))) if version else {}
+        changes = stored.pop("changes", {})
+        return {"tables": {}, "batches": {}, "notes": {}} | stored, changes
+
     def _latest_version(self) -> int:
         """Versions have no gaps, so the latest is found without listing a stream's many."""
 

@@ -89,6 +89,12 @@ def contents(spark: SparkSession, warehouse_dir: str, *tables: str) -> dict[str,
     return {name: sorted(map(repr, warehouse.read(name).collect())) for name in names}
 
 
+def folders_of(spark: SparkSession, warehouse_dir: str) -> dict[str, set[str]]:
+    """The folders of every table of a warehouse, for telling which have been written since."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    return {name: set(warehouse.folders(name)) for name in warehouse.names()}
+
+
 def linked(spark: SparkSession, data_dir: str, warehouse_dir: str) -> str:
     """The warehouse, once it has all the data folder's tables, as the command line arranges it."""
     link_tables(Warehouse(spark, warehouse_dir), data_dir)

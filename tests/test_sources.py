@@ -1,11 +1,13 @@
 """Splitting records, and the warehouse's all-or-nothing updates."""
 
 import random
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,12 +127,24 @@ def test_compacting_scattered_appends_keeps_every_row_in_few_folders(
             row = spark.range(number, number + 1).withColumn("half", F.lit(number // 3))
             draft.route(row, F.lit("log"), {"log": row.schema}, None, ["log"], partition_by)
             if draft.is_scattered("log"):
-                draft.compact("log")
+                draft.compact("log", recent_only=True)
             folders.append(len(draft.folders("log")))
-    assert folders == [1, 1, 1, 1, 1]
+    assert folders == [1, 1, 2, 2, 3]
     assert rows_of(draft.read("log")) == [(number, number // 3) for number in range(5)]
 
 
+def test_over_sixty_steps_no_row_is_written_more_than_twice(spark, warehouse_dir):
+    warehouse = Warehouse(spark, warehouse_dir)
+    for number in range(60):
+        with warehouse.step() as draft:
+            draft.append("log", spark.range(number, number + 1, numPartitions=1))
+    files = Path(warehouse_dir).rglob("*.parquet")
+    writes = Counter(key for file in files for key in pq.ParquetFile(file).read()["id"].to_pylist())
+    assert writes == {number: 2 if number < 48 else 1 for number in range(60)}
+    assert (len(warehouse.sealed_folders("log")), len(warehouse.folders("log"))) == (3, 15)
+    assert rows_of(warehouse.read("log")) == [(number,) for number in range(60)]
+
+
 def test_new_ids_lie_above_dangling_references_too(spark, make_data, warehouse_dir):
     data = make_data(beneficiario=[{"direccion_id": 70}], beneficio=[{"beneficiario_id": 900}])
     warehouse = Warehouse(spark, warehouse_dir)
