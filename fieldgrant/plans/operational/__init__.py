@@ -1,5 +1,6 @@
 """From staging to the operational tables of grants, recipients, addresses and memberships."""
 
+from fieldgrant.plans.operational.backlog import backlog_batch_load
 from fieldgrant.plans.operational.jobs import (
     fertilizer_staging_to_operational,
     full_etl_run,
@@ -25,6 +26,7 @@ __all__ = [
     "fertilizer_staging_to_operational",
     "plant_staging_to_operational",
     "mechanization_staging_to_operational",
+    "backlog_batch_load",
     "recipient_register_merge",
     "address_register_merge",
     "association_membership_merge",

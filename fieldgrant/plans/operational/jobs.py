@@ -1,10 +1,13 @@
 """The loads from staging to the operational tables: one per program, and the run over all."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrant.functions.numbers import percent, total_or_zero
 from fieldgrant.functions.text import or_default
+from fieldgrant.operators.batching import STEP_ROWS
 from fieldgrant.operators.reshape import constant_rows, named, union_all
 from fieldgrant.plans.operational import loader
 from fieldgrant.plans.operational.intake import OK, lenient_intake
@@ -13,8 +16,7 @@ from fieldgrant.programs import FERTILIZER, MECHANIZATION, PLANTS, PROGRAMS, SEE
 from fieldgrant.sources.deliveries import as_deliveries, read_deliveries
 from fieldgrant.sources.ledger import LEDGER
 from fieldgrant.sources.tables import read_table
-from fieldgrant.sources.warehouse import Tables, Warehouse
-from fieldgrant.workspace import temporary_steps
+from fieldgrant.sources.warehouse import Draft, Tables, Warehouse
 
 # A program passes verification if at least this share of its staged rows became grants.
 MIN_SUCCESS_PCT = 80
@@ -25,19 +27,21 @@ def _load_program(
     data_dir: str,
     warehouse_dir: str | None,
     dry_run: bool,
+    max_rows: int,
     program: Program,
-    *own_columns: str,
+    *details: str,
 ) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = read_deliveries(spark, data_dir, [program])
-    intake = lenient_intake(loader.not_yet_loaded(warehouse, deliveries, [program]))
     if dry_run:
+        intake = lenient_intake(loader.not_yet_loaded(warehouse, deliveries, [program]))
         return intake.groupBy("status", "tipo_cultivo").agg(F.count("*").alias("pending"))
 
-    with temporary_steps(spark), warehouse.update() as draft:
+    def prepare(draft: Draft) -> None:
         loader.open_store(draft, data_dir)
         draft.adopt(data_dir, program.staging_table)
-        loader.load_deliveries(draft, intake, [program])
+
+    loader.load_pending(warehouse, deliveries, [program], prepare, max_rows)
     return loader.read_outcomes(warehouse, program).selectExpr(
         "id",
         "status",
@@ -49,57 +53,74 @@ def _load_program(
         "grant.hectareas_beneficiadas AS hectareas",
         "grant.fecha_entrega",
         "grant.anio_beneficio AS anio",
-        *own_columns,
+        *details,
     )
 
 
 def seed_staging_to_operational(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, dry_run: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    dry_run: bool = False,
+    max_rows: int = STEP_ROWS,
 ) -> DataFrame:
     """Turn pending seed deliveries into grants worth their unit price.
 
     The addresses, recipients, associations, memberships and crops that they need are created.
+    More than `max_rows` deliveries are published in steps of that size, in id order.
     Returns each row's outcome, read back from the written tables. A dry run writes nothing and
     returns the number of waiting rows per expected status and crop.
     """
-    own_columns = ("detail.numero_acta", "detail.variedad", "detail.entrega")
-    return _load_program(spark, data_dir, warehouse_dir, dry_run, SEEDS, *own_columns)
+    details = ("detail.numero_acta", "detail.variedad", "detail.entrega")
+    return _load_program(spark, data_dir, warehouse_dir, dry_run, max_rows, SEEDS, *details)
 
 
 def fertilizer_staging_to_operational(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, dry_run: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    dry_run: bool = False,
+    max_rows: int = STEP_ROWS,
 ) -> DataFrame:
     """Turn pending fertilizer deliveries into grants worth their kit price.
 
     Works like `seed_staging_to_operational`. Each grant's detail row totals the units of the three
     kinds of fertilizer.
     """
-    own_columns = ("grant.lugar_entrega", "detail.total_units")
-    return _load_program(spark, data_dir, warehouse_dir, dry_run, FERTILIZER, *own_columns)
+    details = ("grant.lugar_entrega", "detail.total_units")
+    return _load_program(spark, data_dir, warehouse_dir, dry_run, max_rows, FERTILIZER, *details)
 
 
 def plant_staging_to_operational(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, dry_run: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    dry_run: bool = False,
+    max_rows: int = STEP_ROWS,
 ) -> DataFrame:
     """Turn pending cacao plant deliveries into grants worth their price per plant.
 
     Works like `seed_staging_to_operational`. A missing full name is composed from given names and
     surnames, and a missing crop is cacao.
     """
-    own_columns = ("detail.actas", "detail.contratista", "detail.entrega")
-    return _load_program(spark, data_dir, warehouse_dir, dry_run, PLANTS, *own_columns)
+    details = ("detail.actas", "detail.contratista", "detail.entrega")
+    return _load_program(spark, data_dir, warehouse_dir, dry_run, max_rows, PLANTS, *details)
 
 
 def mechanization_staging_to_operational(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, dry_run: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    dry_run: bool = False,
+    max_rows: int = STEP_ROWS,
 ) -> DataFrame:
     """Turn pending mechanization services into undated grants worth their investment.
 
     Works like `seed_staging_to_operational`. Each grant's detail row has the plot's coordinates
     as numbers.
     """
-    own_columns = ("detail.estado", "detail.cu_ha", "detail.x", "detail.y")
-    return _load_program(spark, data_dir, warehouse_dir, dry_run, MECHANIZATION, *own_columns)
+    details = ("detail.estado", "detail.cu_ha", "detail.x", "detail.y")
+    return _load_program(spark, data_dir, warehouse_dir, dry_run, max_rows, MECHANIZATION, *details)
 
 
 def full_etl_run(
@@ -108,6 +129,7 @@ def full_etl_run(
     warehouse_dir: str | None = None,
     min_staged_rows: int = MIN_STAGED_ROWS,
     stop_on_low_volume: bool = False,
+    max_rows: int = STEP_ROWS,
 ) -> DataFrame:
     """Take the four program sheets through staging into the operational tables, and verify.
 
@@ -127,10 +149,8 @@ def full_etl_run(
     deliveries = union_all(
         as_deliveries(warehouse.read(program.staging_table), program) for program in PROGRAMS
     )
-    intake = lenient_intake(loader.not_yet_loaded(warehouse, deliveries, PROGRAMS))
-    with temporary_steps(spark), warehouse.update() as draft:
-        loader.open_store(draft, data_dir=None)
-        loader.load_deliveries(draft, intake, PROGRAMS)
+    prepare = partial(loader.open_store, data_dir=None)
+    loader.load_pending(warehouse, deliveries, PROGRAMS, prepare, max_rows)
     return verify_load(warehouse, deliveries)
 
 

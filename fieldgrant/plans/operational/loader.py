@@ -1,9 +1,10 @@
 """Loading deliveries of any program into the operational tables, exactly once each."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from fieldgrant.functions.coordinates import STORED_TYPE
 from fieldgrant.functions.numbers import parse_double
 from fieldgrant.functions.text import or_default
+from fieldgrant.operators.batching import STEP_ROWS, id_ranges
 from fieldgrant.operators.joins import lookup, narrowed, scalar, within_range_of
 from fieldgrant.operators.keys import materialize_with_ids
 from fieldgrant.operators.reshape import union_all
 from fieldgrant.plans.operational import registers
-from fieldgrant.plans.operational.intake import OK
-from fieldgrant.programs import FERTILIZER, MECHANIZATION, Program
+from fieldgrant.plans.operational.intake import OK, lenient_intake
+from fieldgrant.programs import FERTILIZER, MECHANIZATION, OLDER_FERTILIZER, PROGRAMS, Program
 from fieldgrant.sources.deliveries import is_pending
 from fieldgrant.sources.ledger import (
     LEDGER,
@@ -26,8 +28,8 @@ from fieldgrant.sources.ledger import (
     with_fingerprint,
 )
 from fieldgrant.sources.schemas import SCHEMAS
-from fieldgrant.sources.warehouse import Draft, Tables, Written
-from fieldgrant.workspace import run_together
+from fieldgrant.sources.warehouse import Draft, Tables, Warehouse, Written
+from fieldgrant.workspace import run_together, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +56,9 @@ GRANT_SOURCE_COLUMNS = {
 
 FERTILIZER_KINDS = ("fertilizante_nitrogenado", "npk_elementos_menores", "organico_foliar")
 
+# The note that holds, per staging table, the highest id that the ledger has.
+HIGH_WATER_MARKS = f"{LEDGER}/high_water_marks"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -63,6 +68,12 @@ class LoadReport:
     failed: int
     created: dict[str, int]
     """The rows added to each table."""
+    deliveries: DataFrame = field(repr=False)
+    """The deliveries with their `status`. Like the next two, they are an intermediate result."""
+    recipients: DataFrame = field(repr=False)
+    """As from `registers.resolve_recipients`."""
+    addresses: DataFrame = field(repr=False)
+    """As from `registers.resolve_addresses`."""
 
     @property
     def success_pct(self) -> float:
@@ -92,43 +103,104 @@ def unloaded_rows(tables: Tables, staged: DataFrame, program: Program) -> DataFr
     return not_yet_loaded(tables, rows, [program]).drop("source")
 
 
+def high_water_marks(tables: Tables) -> dict[str, int]:
+    """The highest id that has been loaded, on any route, from each staging table that has one."""
+    if not tables.folders(LEDGER):
+        return {}
+    if marks := tables.note(HIGH_WATER_MARKS, None):
+        return marks
+    return dict(tables.read(LEDGER).groupBy("source").agg(F.max("id")).dropna().collect())
+
+
 def with_is_loaded(tables: Tables, pending: DataFrame, programs: Sequence[Program]) -> DataFrame:
     """Add `is_loaded` to deliveries of the programs: whether the ledger has an outcome for them.
 
+    Only those up to the high-water mark are compared with the ledger. If it has them all, as after
+    loads in id order, the mark alone decides, and later steps skip the loaded files unread.
+
     Raises:
         ChangedInputError: The ledger knows some of their ids with other content.
     """
-    key = ["source", "id"]
-    if not tables.folders(LEDGER):
+    key, marks = ["source", "id"], high_water_marks(tables)
+    sources = [program.staging_table for program in programs if program.staging_table in marks]
+    if not sources:
         return pending.withColumn("is_loaded", F.lit(False))
-    own = tables.read(LEDGER).where(F.col("source").isin([p.staging_table for p in programs]))
-    entries = within_range_of(own, pending, "id")
-    known = narrowed(entries, pending, key).select(*key, F.struct("fingerprint").alias("entry"))
-    changed = pending.join(known, key).where(F.col("fingerprint") != F.col("entry.fingerprint"))
-    if example := changed.select(*key).first():
+    is_old = reduce(or_, ((F.col("source") == s) & (F.col("id") <= marks[s]) for s in sources))
+    old = pending.where(is_old)
+    entries = within_range_of(tables.read(LEDGER).where(F.col("source").isin(sources)), old, "id")
+    known = narrowed(entries, old, key).select(*key, F.struct("fingerprint").alias("entry"))
+    changed = F.when(F.col("fingerprint") != F.col("entry.fingerprint"), F.struct(*key))
+    compared = old.join(known, key, "left")
+    example, stragglers = compared.agg(F.min(changed), F.count_if(F.isnull("entry"))).first()
+    if example:
         raise ChangedInputError(
             f"row {example.id} of {example.source} was loaded with other content; "
             "give new deliveries new ids, or load into a new warehouse"
         )
+    if not stragglers:
+        return pending.withColumn("is_loaded", is_old)
     marked = pending.join(known, key, "left")
     return marked.select(*pending.columns, F.isnotnull("entry").alias("is_loaded"))
 
 
-def load_deliveries(draft: Draft, intake: DataFrame, programs: Sequence[Program]) -> LoadReport:
+def load_pending(
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    programs: Sequence[Program],
+    prepare: Callable[[Draft], None],
+    max_rows: int = STEP_ROWS,
+) -> None:
+    """Load the deliveries that wait, publishing at most `max_rows` of them at a time.
+
+    A larger backlog is taken program by program, in ranges of ascending ids. The first write wins
+    either way, so the result is that of a single load. A failure loses only the current step, and
+    if nothing waits, no rows are written.
+
+    Args:
+        warehouse: Where the operational tables are.
+        deliveries: The programs' staged rows, loaded or not.
+        programs: In order of precedence.
+        prepare: Is called at the start of each update, and has to call `open_store`.
+        max_rows: The limit of a step.
+    """
+    pending = not_yet_loaded(warehouse, deliveries, programs)
+    waiting = pending.count()
+    if waiting <= max_rows:
+        with warehouse.step() as draft:
+            prepare(draft)
+            if waiting or not all(draft.has(program.detail_table) for program in programs):
+                load_deliveries(draft, lenient_intake(pending), programs)
+        return
+    with temporary_steps(warehouse.spark):
+        own = (pending.where(F.col("source") == program.staging_table) for program in programs)
+        steps = [step for rows in own for step in id_ranges(rows, max_rows)]
+        for step in steps:
+            with warehouse.step() as draft:
+                prepare(draft)
+                load_deliveries(draft, lenient_intake(step.rows), programs, step is steps[-1])
+
+
+def load_deliveries(
+    draft: Draft, intake: DataFrame, programs: Sequence[Program], ends_run: bool = True
+) -> LoadReport:
     """Turn accepted deliveries into grants, and record the outcome of all.
 
     Args:
         draft: An update in which `open_store` has been called.
         intake: Deliveries that are not loaded yet, from `lenient_intake` or `strict_intake`.
         programs: The programs that they belong to.
+        ends_run: False if more steps follow. Recipients who are new now then count as new in those.
     """
-    batch, last_known_recipient, _ = run_together(
+    batch, highest_recipient, _ = run_together(
         draft.spark,
         partial(with_grant_ids, draft, intake, F.col("status") == OK),
         partial(draft.highest_id, "beneficiario"),
         partial(registers.address_keys, draft),
     )
     accepted = batch.where(F.isnotnull("beneficio_id"))
+    run = f"{LEDGER}/open_run/{','.join(program.staging_table for program in programs)}"
+    last_known_recipient = draft.note(run, highest_recipient)
+    draft.set_note(run, None if ends_run else last_known_recipient)
 
     # Nothing in the first wave needs the id of an address or a recipient; the second uses them.
     addresses, recipients, outcomes, *first_wave = run_together(
@@ -151,7 +223,8 @@ def load_deliveries(draft: Draft, intake: DataFrame, programs: Sequence[Program]
     )
 
     created = {written.table: written.count for written in first_wave + second_wave}
-    report = LoadReport(created["beneficio"], outcomes.count - created["beneficio"], created)
+    loaded = created["beneficio"]
+    report = LoadReport(loaded, outcomes.count - loaded, created, batch, recipients, addresses)
     log.info("%s, success rate %.1f%%", report, report.success_pct)
     return report
 
@@ -191,7 +264,17 @@ def record_outcomes(draft: Draft, batch: DataFrame, last_known_recipient: int) -
         "error_message": F.substring("error_message", 1, MAX_ERROR_LENGTH),
         "last_known_recipient": F.lit(last_known_recipient),
     }
-    return draft.append(LEDGER, batch.withColumns(entries))
+    marks = high_water_marks(draft)
+
+    def raised(source: str) -> Column:
+        own = F.when(F.col("source") == source, F.col("id"))
+        return F.greatest(F.max(own), F.lit(marks.get(source)).cast("bigint"))
+
+    sources = [program.staging_table for program in (*PROGRAMS, OLDER_FERTILIZER)]
+    written = draft.append(LEDGER, batch.withColumns(entries), {s: raised(s) for s in sources})
+    reached = {s: written.metrics[s] for s in sources if written.metrics[s] is not None}
+    draft.set_note(HIGH_WATER_MARKS, reached)
+    return written
 
 
 def loaded_grants(tables: Tables) -> DataFrame:
