@@ -54,8 +54,3 @@ def upsert(
         merged(name).alias(name) for name in dict.fromkeys(stored.columns + incoming.columns)
     ]
     return old.join(new, key, "full").select(*columns, action.alias("action"))
-
-
-def action_counts() -> dict[str, Column]:
-    """Aggregates that count the rows of an upsert's result by action."""
-    return {name: F.count_if(F.col("action") == name) for name in (INSERTED, UPDATED, UNCHANGED)}

@@ -31,21 +31,27 @@ FERTILIZER_BENEFIT_COLUMNS = """
     organico_foliar precio_kit lugar_entrega observacion""".split()
 
 
-def judge_seeds(draft: Draft, staged: DataFrame, as_of: date) -> Written:
+def judge_seeds(
+    draft: Draft, staged: DataFrame, as_of: date, keep_invalid: bool = False
+) -> Written:
     """Clean, standardize and validate seed rows into `seed_valid` and `seed_invalid`."""
     judged = (
         cleaning.clean_seeds(with_fingerprint(staged), as_of)
         .transform(cleaning.standardize_seeds)
         .transform(validation.validate_leniently)
     )
-    return validation.split_by_validity(draft, judged, "seed", validation.lenient_counts())
+    counts = validation.lenient_counts()
+    return validation.split_by_validity(draft, judged, "seed", counts, keep_invalid)
 
 
-def judge_fertilizer(draft: Draft, staged: DataFrame, as_of: date) -> Written:
+def judge_fertilizer(
+    draft: Draft, staged: DataFrame, as_of: date, keep_invalid: bool = False
+) -> Written:
     """Clean and validate fertilizer rows into `fertilizer_valid` and `fertilizer_invalid`."""
     cleaned = cleaning.clean_fertilizer(with_fingerprint(staged), as_of)
     judged = validation.validate_fertilizer(cleaned)
-    return validation.split_by_validity(draft, judged, "fertilizer", cleaning.correction_counts())
+    counts = cleaning.correction_counts()
+    return validation.split_by_validity(draft, judged, "fertilizer", counts, keep_invalid)
 
 
 def write_entities(draft: Draft, prefix: str, tables: Mapping[str, DataFrame]) -> None:
@@ -68,34 +74,37 @@ def seed_transform_job(
     with land) and `seed_benefits`. Returns the benefits with their links.
     """
     pending = cleaning.read_staged(spark, data_dir, SEEDS).where(is_pending())
-    catalogue = read_crop_catalogue(spark, data_dir)
+    with Warehouse(spark, warehouse_dir).update() as draft:
+        normalize_seeds(draft, pending, read_crop_catalogue(spark, data_dir), as_of)
+    return draft.read("seed_benefits").select(
+        "id", "person_key", "person_first_id", "place_key", "organizacion", "tipo_cultivo",
+        "clasificacion_economica", "fecha_retiro", "hectarias_beneficiadas", "inversion",
+    )
+
+
+def normalize_seeds(draft: Draft, staged: DataFrame, catalogue: DataFrame, as_of: date) -> None:
+    """Judge staged seed rows, and write the tables of `seed_transform_job`."""
     keys = {
         "cedula": F.col("cedula_corregida"),
         "person_key": F.coalesce("cedula_corregida", "nombres_apellidos"),
         "place_key": entities.place_key("localidad"),
         "codigo_cultivo": F.col("tipo_cultivo"),
     }
-    with Warehouse(spark, warehouse_dir).update() as draft:
-        judge_seeds(draft, pending, as_of)
-        rows = draft.read("seed_valid").where(entities.is_named()).withColumns(keys)
-        named_things = {
-            "persons": entities.seed_persons(rows),
-            "places": entities.seed_places(rows),
-            "organizations": entities.organizations(rows, "organizacion"),
-            "crops": entities.crops(rows, "tipo_cultivo", catalogue),
-        }
-        write_entities(draft, "seed", named_things)
-        recipients = draft.read("seed_persons").where("is_seed_recipient")
-        linked = {
-            "recipients": recipients.select("person_key", "first_id", "hectarias_totales"),
-            "benefits": _seed_benefits(draft, rows, catalogue),
-        }
-        write_entities(draft, "seed", linked)
-
-    return draft.read("seed_benefits").select(
-        "id", "person_key", "person_first_id", "place_key", "organizacion", "tipo_cultivo",
-        "clasificacion_economica", "fecha_retiro", "hectarias_beneficiadas", "inversion",
-    )
+    judge_seeds(draft, staged, as_of)
+    rows = draft.read("seed_valid").where(entities.is_named()).withColumns(keys)
+    named_things = {
+        "persons": entities.seed_persons(rows),
+        "places": entities.seed_places(rows),
+        "organizations": entities.organizations(rows, "organizacion"),
+        "crops": entities.crops(rows, "tipo_cultivo", catalogue),
+    }
+    write_entities(draft, "seed", named_things)
+    recipients = draft.read("seed_persons").where("is_seed_recipient")
+    linked = {
+        "recipients": recipients.select("person_key", "first_id", "hectarias_totales"),
+        "benefits": _seed_benefits(draft, rows, catalogue),
+    }
+    write_entities(draft, "seed", linked)
 
 
 def _seed_benefits(draft: Draft, rows: DataFrame, catalogue: DataFrame) -> DataFrame:

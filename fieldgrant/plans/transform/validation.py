@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldgrant.functions import national_id
 from fieldgrant.functions.coordinates import X_AXIS, Y_AXIS, is_off_the_map
 from fieldgrant.functions.numbers import percent
+from fieldgrant.operators.joins import absent_from, matching, within_range_of
 from fieldgrant.operators.reshape import named
 from fieldgrant.operators.rules import Rules, broken_rules, rule_counts, validate
 from fieldgrant.plans.transform.cleaning import read_staged, tidy_columns
@@ -102,16 +103,27 @@ def validate_fertilizer(rows: DataFrame) -> DataFrame:
 
 
 def split_by_validity(
-    draft: Draft, judged: DataFrame, name: str, metrics: Mapping[str, Column] | None = None
+    draft: Draft,
+    judged: DataFrame,
+    name: str,
+    metrics: Mapping[str, Column] | None = None,
+    keep_invalid: bool = False,
 ) -> Written:
-    """Write judged rows to `<name>_valid` and `<name>_invalid`, and log the validity rate."""
+    """Write judged rows to `<name>_valid` and `<name>_invalid`, and log the validity rate.
+
+    With `keep_invalid`, the quarantine keeps its earlier rows, but for those that are judged again.
+    """
     valid, invalid = f"{name}_valid", f"{name}_invalid"
     tables = {
         valid: judged.drop("es_valido", "errors").schema,
         invalid: judged.drop("es_valido").schema,
     }
     destination = F.when(F.col("es_valido"), valid).otherwise(invalid)
-    written = draft.route(judged, destination, tables, metrics)
+    if keep_invalid and draft.folders(invalid):
+        earlier = draft.read(invalid)
+        if not matching(within_range_of(earlier, judged, "id"), judged, "id").isEmpty():
+            draft.replace(invalid, absent_from(earlier, judged, "id"))
+    written = draft.route(judged, destination, tables, metrics, [invalid] if keep_invalid else [])
     rate = 100 * written.metrics[valid] / max(written.count, 1)
     log.info("%s: %.1f%% of %d rows are valid; %s", name, rate, written.count, written.metrics)
     return written

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrant.plans.transform.cleaning import tidy_columns
-from fieldgrant.plans.transform.entities import is_named
+from fieldgrant.plans.transform.entities import identity, is_named
 from fieldgrant.programs import SEEDS, Program
 from fieldgrant.sources.deliveries import is_pending, read_deliveries
 
@@ -23,6 +23,13 @@ def names_a_person() -> Column:
     return F.when(F.col("program") == SEEDS.tag, is_named(name)).otherwise(F.isnotnull(name))
 
 
+def with_person(batch: DataFrame) -> DataFrame:
+    """A tidied batch with the `person` of each row that names one, unless it has that column."""
+    if "person" in batch.columns:
+        return batch
+    return batch.withColumn("person", F.when(names_a_person(), identity("nombres_completos")))
+
+
 def pending_batch(spark: SparkSession, data_dir: str, *programs: Program) -> DataFrame:
     """The programs' pending deliveries, tidied."""
     return tidy_batch(read_deliveries(spark, data_dir, programs).where(is_pending()))

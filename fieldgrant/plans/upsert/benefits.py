@@ -11,16 +11,17 @@ from fieldgrant.functions.text import as_code, first_label, trimmed
 from fieldgrant.operators.dedupe import first_rows
 from fieldgrant.operators.joins import absent_from, lookup, narrowed
 from fieldgrant.operators.merge import INSERTED
-from fieldgrant.operators.reshape import named, union_all
+from fieldgrant.operators.reshape import as_rows, named, union_all
 from fieldgrant.plans.operational import loader, registers
 from fieldgrant.plans.operational.intake import OK, address_of
-from fieldgrant.plans.transform.entities import identity, place_key
+from fieldgrant.plans.transform.entities import place_key
 from fieldgrant.plans.transform.jobs import judge_fertilizer, judge_seeds
-from fieldgrant.plans.upsert.batches import names_a_person, tidy_batch
+from fieldgrant.plans.upsert.batches import tidy_batch, with_person
 from fieldgrant.plans.upsert.entities import upsert_organizations, upsert_persons, upsert_places
 from fieldgrant.plans.upsert.matching import tidied_addresses
 from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS, Program, program_tag
 from fieldgrant.sources.deliveries import as_deliveries, is_pending
+from fieldgrant.sources.keyed import Merged
 from fieldgrant.sources.ledger import LEDGER, LEDGER_SCHEMA
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Draft, Warehouse, Written
@@ -40,6 +41,8 @@ FAILURES = {NO_PERSON: "required name is missing", NO_DATE: "required date is mi
 ENROLLMENTS = "beneficiario_programa"
 DELIVERY_LINKS = "delivery_links"
 
+TALLY_SCHEMA = "program string, entity string, action string, row_count bigint"
+
 
 def seed_benefits(seeds: DataFrame) -> DataFrame:
     """Seed rows as deliveries, dated by their pick-up if known and worth the money spent."""
@@ -49,6 +52,12 @@ def seed_benefits(seeds: DataFrame) -> DataFrame:
     return as_deliveries(seeds, SEEDS).withColumns(booked)
 
 
+def standard_seed_benefits(valid: DataFrame) -> DataFrame:
+    """The `seed_benefits` of rows from `judge_seeds`, with their corrected id and standard crop."""
+    standard = {"cedula": F.col("cedula_corregida"), "cultivo": F.col("tipo_cultivo")}
+    return seed_benefits(valid.withColumns(standard))
+
+
 def judge_seed_benefits(rows: DataFrame, grants: DataFrame) -> DataFrame:
     """Add `outcome` to seed deliveries with a `beneficiario_id`: one grant per person and day.
 
@@ -131,35 +140,38 @@ def entity_upsert_load(
 
     The rows pass through the same steps and tables as in `seed_transform_job` and
     `fertilizer_transform_job`, and then through `load_by_upsert`. Each program is published whole.
+    The quarantines keep the invalid rows of earlier runs, and a program with nothing pending is
+    skipped.
 
     Returns the number of rows per `program`, `entity` and `action`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    standard = {"cedula": F.col("cedula_corregida"), "cultivo": F.col("tipo_cultivo")}
-    actions = []
+    tallies = [spark.createDataFrame([], TALLY_SCHEMA).limit(0)]
     for program, judge in ((SEEDS, judge_seeds), (FERTILIZER, judge_fertilizer)):
-        with temporary_steps(spark), warehouse.update() as draft:
+        with warehouse.step() as draft:
             loader.open_store(draft, data_dir)
             draft.adopt(data_dir, program.staging_table)
             staged = read_table(spark, data_dir, program.staging_table)
-            judged = judge(draft, loader.unloaded_rows(draft, staged, program), as_of).rows
-            valid = judged.where("es_valido")
+            pending = loader.unloaded_rows(draft, staged, program)
+            if pending.isEmpty():
+                continue
+            judged = judge(draft, pending, as_of, keep_invalid=True).rows
+            valid, invalid = judged.where("es_valido"), judged.where(~F.col("es_valido"))
             if program is SEEDS:
-                batch = seed_benefits(valid.withColumns(standard))
+                batch = standard_seed_benefits(valid)
             else:
                 batch = as_deliveries(valid, program)
-            touched = load_by_upsert(draft, batch, judged.where(~F.col("es_valido")), program)
-        actions += [
-            rows.select(*named(program=F.lit(program.tag), entity=F.lit(entity)), "action")
-            for entity, rows in touched.items()
-        ]
-    tallies = union_all(actions).groupBy("program", "entity", "action")
-    return tallies.agg(F.count("*").alias("row_count"))
+            touched = load_by_upsert(draft, batch, invalid, program)
+        for entity, counts in touched.items():
+            actions = {action: {"row_count": F.lit(count)} for action, count in counts.items()}
+            subject = named(program=F.lit(program.tag), entity=F.lit(entity))
+            tallies.append(spark.range(0, 1, 1, 1).select(*subject, as_rows("action", actions)))
+    return union_all(tallies).where(F.col("row_count") > 0)
 
 
 def load_by_upsert(
     draft: Draft, valid: DataFrame, invalid: DataFrame, program: Program
-) -> dict[str, DataFrame]:
+) -> dict[str, dict[str, int]]:
     """Load one program's judged rows into an opened store, and enter all of them in the ledger.
 
     Organizations, places and persons are upserted, and the persons enrolled in the program and in
@@ -167,23 +179,21 @@ def load_by_upsert(
 
     Args:
         draft: An update in which `open_store` has been called.
-        valid: The deliveries to load.
+        valid: The deliveries to load. A column `person`, if they have one, tells people apart.
         invalid: The `id`, `fingerprint` and `errors` of the rows that become no grant.
         program: The program that they belong to.
 
     Returns:
-        Each entity's rows with their `action`.
+        Each entity's number of rows per action.
     """
-    batch, last_known_recipient = tidy_batch(valid), draft.highest_id("beneficiario")
-    organizations, places, (persons, person_ids) = run_together(
+    batch, last_known_recipient = with_person(tidy_batch(valid)), draft.highest_id("beneficiario")
+    organizations, places, (persons, identified) = run_together(
         draft.spark,
         partial(upsert_organizations, draft, batch, draft.read("beneficiario_asociacion")),
         partial(upsert_places, draft, batch, program, tidied_addresses(draft.read("direccion"))),
         partial(_upsert_residents, draft, batch),
     )
-    person = F.when(names_a_person(), identity("nombres_completos"))
-    keys = {"person": person, "place_key": place_key("recinto")}
-    resolved = lookup(batch.withColumns(keys), person_ids, "person")
+    resolved = identified.withColumn("place_key", place_key("recinto"))
     if program is SEEDS:
         judged = judge_seed_benefits(materialize(resolved), draft.read("beneficio"))
     else:
@@ -197,38 +207,43 @@ def load_by_upsert(
     rows = _numbered(draft, union_all([judged, invalid.select("id", "fingerprint", *refusal)]))
 
     links = rows.select(
-        "source", "id", "outcome", "beneficio_id", "beneficiario_id", "place_key", "asociacion"
+        "source", "id", "outcome", "beneficio_id", "beneficiario_id", "direccion_id", "place_key",
+        "asociacion",
     )
+    outcomes = {name: F.count_if(F.col("outcome") == name) for name in (*OUTCOMES, INVALID)}
     enrollments, memberships, linked, *_ = run_together(
         draft.spark,
         partial(_enroll, draft, rows),
         partial(registers.add_memberships, draft, rows),
-        partial(draft.append, DELIVERY_LINKS, links),
+        partial(draft.append, DELIVERY_LINKS, links, outcomes),
         partial(registers.add_associations, draft, rows),
         partial(registers.add_crops, draft, rows),
         partial(_book, draft, rows, program, last_known_recipient),
     )
     return {
-        "organizations": organizations.rows,
-        "places": places.rows,
-        "persons": persons.rows,
-        "recipients": enrollments.rows.withColumn("action", F.lit(INSERTED)),
-        "memberships": memberships.rows.withColumn("action", F.lit(INSERTED)),
-        "benefits": linked.rows.withColumnRenamed("outcome", "action"),
+        "organizations": organizations.tally(),
+        "places": places.tally(),
+        "persons": persons.tally(),
+        "recipients": {INSERTED: enrollments.count},
+        "memberships": {INSERTED: memberships.count},
+        "benefits": linked.metrics,
     }
 
 
-def _upsert_residents(draft: Draft, batch: DataFrame) -> tuple[Written, DataFrame]:
-    """Upsert the batch's persons, giving those who have no address that of their delivery."""
+def _upsert_residents(draft: Draft, batch: DataFrame) -> tuple[Merged, DataFrame]:
+    """Upsert the batch's persons, giving those who have no address that of their delivery.
+
+    Also returns the batch with each row's `beneficiario_id` and its own `direccion_id`.
+    """
     located = batch.withColumn("address", address_of("recinto", "coord_x", "coord_y"))
     addresses = registers.resolve_addresses(draft, located.where(F.isnotnull("canton")))
     housed = registers.with_address_id(located, addresses)
-    upserted, _ = run_together(
+    (persons, person_ids), _ = run_together(
         draft.spark,
         partial(upsert_persons, draft, housed, "direccion_id"),
         partial(registers.add_addresses, draft, addresses),
     )
-    return upserted
+    return persons, lookup(housed, person_ids, "person")
 
 
 def _enroll(draft: Draft, rows: DataFrame) -> Written:

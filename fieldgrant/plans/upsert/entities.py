@@ -1,6 +1,6 @@
 """Upserts of persons, places and organizations: unlike the registers, these update stored rows."""
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,27 +9,27 @@ from fieldgrant.functions.numbers import parse_double
 from fieldgrant.functions.text import or_default, tidied
 from fieldgrant.operators.dedupe import first_rows, last_known
 from fieldgrant.operators.keys import assign_ids
-from fieldgrant.operators.merge import INSERTED, Policy, action_counts, upsert
+from fieldgrant.operators.merge import INSERTED, Policy
 from fieldgrant.operators.reshape import named
 from fieldgrant.plans.transform.cleaning import tidy_columns
-from fieldgrant.plans.transform.entities import identity, organization_kind, place_key
-from fieldgrant.plans.upsert.batches import PERSON_FIELDS, names_a_person, pending_batch
+from fieldgrant.plans.transform.entities import organization_kind, place_key
+from fieldgrant.plans.upsert.batches import PERSON_FIELDS, pending_batch, with_person
 from fieldgrant.plans.upsert.matching import match_persons, tidied_addresses
 from fieldgrant.programs import FERTILIZER, SEEDS, Program
+from fieldgrant.sources.keyed import KeyedTable, Merged
 from fieldgrant.sources.tables import read_table
-from fieldgrant.sources.warehouse import Draft, Warehouse, Written
-from fieldgrant.workspace import materialize, temporary_steps
+from fieldgrant.sources.warehouse import Draft, Warehouse
+from fieldgrant.workspace import materialize
 
-log = logging.getLogger(__name__)
-
-ORGANIZATIONS = "organizacion"
-PLACES = "ubicacion"
+PERSONS = KeyedTable("beneficiario", "id")
+ORGANIZATIONS = KeyedTable("organizacion", "nombre")
+PLACES = KeyedTable("ubicacion", "place_key")
 
 # What each program's coordinates do to those of a place that is known already.
 COORDINATE_POLICIES = {SEEDS.tag: Policy.OVERWRITE, FERTILIZER.tag: Policy.FILL}
 
 
-def upsert_persons(draft: Draft, batch: DataFrame, *gap_fillers: str) -> tuple[Written, DataFrame]:
+def upsert_persons(draft: Draft, batch: DataFrame, *gap_fillers: str) -> tuple[Merged, DataFrame]:
     """Merge the batch's named persons into `beneficiario`; null never overwrites a value.
 
     A person matches by national id, else by name, against the register as it was before. If
@@ -37,14 +37,12 @@ def upsert_persons(draft: Draft, batch: DataFrame, *gap_fillers: str) -> tuple[W
     columns named in `gap_fillers` are only used where the register has no value.
 
     Returns:
-        The merged register with `action` and the batch's `staging_id`, and the `beneficiario_id`
-        that each `person` of the batch now has.
+        The outcome, whose rows have the batch's `staging_id`, and the `beneficiario_id` that each
+        `person` of the batch now has.
     """
     stored = draft.read("beneficiario")
-    people = batch.where(names_a_person()).select(
-        identity("nombres_completos").alias("person"), "id", *PERSON_FIELDS, *gap_fillers
-    )
-    firsts = materialize(first_rows(people, "person"))
+    people = with_person(batch).select("person", "id", *PERSON_FIELDS, *gap_fillers)
+    firsts = materialize(first_rows(people.where(F.isnotnull("person")), "person"))
     matched = match_persons(firsts, tidy_columns(stored, "nombres_completos"))
     highest = draft.highest_id("beneficiario")
     resolved = materialize(assign_ids(matched, "beneficiario_id", "id", highest))
@@ -54,10 +52,7 @@ def upsert_persons(draft: Draft, batch: DataFrame, *gap_fillers: str) -> tuple[W
         *(last_known(field).alias(field) for field in policies),
         F.max("id").alias("staging_id"),
     )
-    merged = upsert(stored, changes, "id", policies)
-    written = draft.replace("beneficiario", merged, action_counts(), ["action", "staging_id"])
-    log.info("persons: %s", written.metrics)
-    return written, resolved.select("person", "beneficiario_id")
+    return PERSONS.merge(draft, changes, policies), resolved.select("person", "beneficiario_id")
 
 
 def offered_places(rows: DataFrame, source: str) -> DataFrame:
@@ -70,38 +65,29 @@ def offered_places(rows: DataFrame, source: str) -> DataFrame:
     )
 
 
-def upsert_places(
-    draft: Draft, batch: DataFrame, program: Program, addresses: DataFrame
-) -> Written:
+def upsert_places(draft: Draft, batch: DataFrame, program: Program, addresses: DataFrame) -> Merged:
     """Merge the batch's places into the place table, which starts from the tidied `addresses`."""
-    stored = draft.read(PLACES) if draft.has(PLACES) else offered_places(addresses, "direccion")
+    if not draft.has(PLACES.table):
+        draft.replace(PLACES.table, offered_places(addresses, "direccion"))
     policies = dict.fromkeys(("x", "y"), COORDINATE_POLICIES[program.tag])
-    merged = upsert(stored, offered_places(batch, program.staging_table), "place_key", policies)
-    written = draft.replace(PLACES, merged, action_counts(), ["action"])
-    log.info("places from %s: %s", program.staging_table, written.metrics)
-    return written
+    return PLACES.merge(draft, offered_places(batch, program.staging_table), policies)
 
 
-def upsert_organizations(draft: Draft, batch: DataFrame, memberships: DataFrame) -> Written:
+def upsert_organizations(draft: Draft, batch: DataFrame, memberships: DataFrame) -> Merged:
     """Merge the batch's organizations into their table, which starts from `memberships`."""
-    if draft.has(ORGANIZATIONS):
-        stored = draft.read(ORGANIZATIONS)
-    else:
-        stored = memberships.select(tidied("asociacion").alias("nombre")).distinct()
+
+    def described(names: DataFrame, after: int) -> DataFrame:
+        typed = names.withColumn("tipo_organizacion", organization_kind("nombre"))
+        return assign_ids(typed, "id", "nombre", after)
+
+    if not draft.has(ORGANIZATIONS.table):
+        in_use = memberships.select(tidied("asociacion").alias("nombre")).dropna().distinct()
+        draft.replace(ORGANIZATIONS.table, described(in_use, after=0))
     incoming = batch.groupBy(F.col("asociacion").alias("nombre")).agg(
         F.count("*").alias("incoming_rows")
     )
-    merged = upsert(stored, incoming, "nombre", policies={})
-    typed = merged.where(F.isnotnull("nombre")).withColumns(
-        {
-            "tipo_organizacion": organization_kind("nombre"),
-            "incoming_rows": or_default("incoming_rows", 0),
-        }
-    )
-    numbered = assign_ids(typed, "id", "nombre", draft.highest_id(ORGANIZATIONS))
-    written = draft.replace(ORGANIZATIONS, numbered, action_counts(), ["action", "incoming_rows"])
-    log.info("organizations: %s", written.metrics)
-    return written
+    complete = partial(described, after=draft.highest_id(ORGANIZATIONS.table))
+    return ORGANIZATIONS.merge(draft, incoming.dropna(), {}, complete)
 
 
 def person_upsert(
@@ -112,11 +98,11 @@ def person_upsert(
     Returns the merged register with each row's `action`. `ref_id` is the recipient's id, or the
     staging id for someone who was inserted.
     """
-    with temporary_steps(spark), Warehouse(spark, warehouse_dir).update() as draft:
+    with Warehouse(spark, warehouse_dir).update() as draft:
         draft.adopt(data_dir, "beneficiario")
-        written, _ = upsert_persons(draft, pending_batch(spark, data_dir, SEEDS))
+        merged, _ = upsert_persons(draft, pending_batch(spark, data_dir, SEEDS))
     ref_id = F.when(F.col("action") == INSERTED, F.col("staging_id")).otherwise(F.col("id"))
-    return written.rows.select("action", ref_id.alias("ref_id"), *PERSON_FIELDS)
+    return merged.whole_table().select("action", ref_id.alias("ref_id"), *PERSON_FIELDS)
 
 
 def place_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -128,9 +114,9 @@ def place_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     warehouse = Warehouse(spark, warehouse_dir)
     addresses = tidied_addresses(read_table(spark, data_dir, "direccion"))
     for program in (SEEDS, FERTILIZER):
-        with warehouse.update() as draft:
+        with warehouse.step() as draft:
             upsert_places(draft, pending_batch(spark, data_dir, program), program, addresses)
-    return warehouse.read(PLACES)
+    return warehouse.read(PLACES.table)
 
 
 def organization_upsert(
@@ -143,5 +129,6 @@ def organization_upsert(
     batch = pending_batch(spark, data_dir, SEEDS, FERTILIZER)
     memberships = read_table(spark, data_dir, "beneficiario_asociacion")
     with Warehouse(spark, warehouse_dir).update() as draft:
-        written = upsert_organizations(draft, batch, memberships)
-    return written.rows.select("nombre", "tipo_organizacion", "action", "incoming_rows")
+        merged = upsert_organizations(draft, batch, memberships)
+    mentions = or_default("incoming_rows", 0).alias("incoming_rows")
+    return merged.whole_table().select("nombre", "tipo_organizacion", "action", mentions)

@@ -2,13 +2,14 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from fieldgrant.plans import operational, quality, upsert
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Warehouse
-from tests.tables import contents, is_key, linked, orphans, record, rows_of
+from tests.tables import contents, folders_of, is_key, linked, orphans, record, rows_of
 
 DAY = date(2024, 3, 1)
 IDS = {"A": "0900000001", "B": "0900000002", "C": "0900000003"}
@@ -195,3 +196,29 @@ def test_the_older_export_on_a_case_worked_by_hand(spark, make_data, warehouse_d
     }
     assert rows_of(read("fertilizer_csv_places"), "canton", "x") == [("DAULE", 612345)]
     assert rows_of(read("fertilizer_csv_invalid"), "id") == [(3,), (4,)]
+
+
+def test_quarantines_accumulate_and_an_idle_run_writes_nothing(spark, make_data, warehouse_dir):
+    rows = [{"cedula": "123", "nombres_apellidos": name} for name in ("ANA", "EVA")]
+    for known in (1, 2):
+        data = make_data(stg_semilla=rows[:known])
+        upsert.entity_upsert_load(spark, data, warehouse_dir)
+    assert rows_of(Warehouse(spark, warehouse_dir).read("seed_invalid"), "id") == [(1,), (2,)]
+    files = set(Path(warehouse_dir).rglob("*"))
+    assert upsert.entity_upsert_load(spark, data, warehouse_dir).isEmpty()
+    assert set(Path(warehouse_dir).rglob("*")) == files
+
+
+def test_ten_changed_persons_leave_the_other_partitions_alone(spark, make_data, warehouse_dir):
+    register = [{"cedula": f"ID{n}", "nombres_completos": f"NAME {n}"} for n in range(500)]
+    for phone in ("111", "222"):
+        before = folders_of(spark, warehouse_dir).get("beneficiario")
+        batch = [
+            {"cedula": f"ID{n}", "nombres_apellidos": f"NAME {n}", "telefono": phone}
+            for n in range(10)
+        ]
+        data = make_data(beneficiario=register, stg_semilla=batch)
+        upsert.person_upsert(spark, data, warehouse_dir)
+    assert len(before) == 16 and 6 <= len(before & folders_of(spark, warehouse_dir)["beneficiario"])
+    phones = Warehouse(spark, warehouse_dir).read("beneficiario").groupBy("telefono").count()
+    assert rows_of(phones) == [(None, 490), ("222", 10)]
