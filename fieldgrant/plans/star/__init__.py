@@ -7,11 +7,16 @@ from fieldgrant.plans.star.dimensions import (
     person_dimension,
     place_dimension,
 )
-from fieldgrant.plans.star.facts import fertilizer_star_incremental_load, seed_star_load
+from fieldgrant.plans.star.jobs import (
+    fertilizer_star_incremental_load,
+    seed_star_load,
+    star_reject_retry,
+)
+from fieldgrant.plans.star.person_summary import person_summary_table
 from fieldgrant.plans.star.refresh import staging_to_star_refresh
+from fieldgrant.plans.star.seed_export import seed_csv_to_star
 from fieldgrant.plans.star.summaries import (
     crop_category_totals,
-    person_summary_table,
     recipient_band_distribution,
     star_crop_year_report,
     star_kpis,
@@ -21,6 +26,8 @@ __all__ = [
     "staging_to_star_refresh",
     "seed_star_load",
     "fertilizer_star_incremental_load",
+    "star_reject_retry",
+    "seed_csv_to_star",
     "date_dimension",
     "place_dimension",
     "organization_dimension",

@@ -4,8 +4,9 @@ Days, persons and places have a durable number already, which serves as their ke
 organizations and crops, which are known by name, need generated keys.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,14 @@ from fieldgrant.functions.text import as_code, classified, or_default, trimmed
 from fieldgrant.operators.dedupe import first_rows
 from fieldgrant.operators.joins import absent_from, scalar
 from fieldgrant.operators.keys import assign_ids
-from fieldgrant.operators.merge import Policy, upsert
+from fieldgrant.operators.merge import Policy
 from fieldgrant.operators.reshape import constant_rows, named, union_all
 from fieldgrant.plans.star import vocabulary
 from fieldgrant.plans.transform.enrichment import UNCLASSIFIED
 from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS
 from fieldgrant.sources import store
 from fieldgrant.sources.deliveries import read_deliveries
+from fieldgrant.sources.keyed import KeyedTable, Merged
 from fieldgrant.sources.lookups import CROP_ATTRIBUTES, read_cantons, read_crop_catalogue
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Draft, Tables, Warehouse, Written
@@ -46,18 +48,19 @@ class Dimension:
     refreshed: tuple[str, ...] | None = None
     """The attributes that a refresh overwrites; all of them if not given."""
 
-    def refresh(self, draft: Draft, members: DataFrame) -> Written:
-        """Add new members and overwrite the attributes of known ones (a type 1 dimension)."""
+    def refresh(self, draft: Draft, members: DataFrame) -> Written | Merged:
+        """Add new members and overwrite the attributes of known ones (a type 1 dimension).
+
+        Only the partitions that hold a member with other attributes are rewritten.
+        """
         if not draft.has(self.table):
             return draft.replace(self.table, self._keyed(members, None))
-        stored = draft.read(self.table)
         attributes = self.refreshed or set(members.columns) - {self.generated_key}
-        merged = upsert(
-            stored, members, self.natural_key, dict.fromkeys(attributes, Policy.OVERWRITE)
-        )
-        return draft.replace(self.table, self._keyed(merged.drop("action"), stored))
+        policies = dict.fromkeys(attributes, Policy.OVERWRITE)
+        keyed = partial(self._keyed, stored=draft.read(self.table))
+        return KeyedTable(self.table, self.natural_key).merge(draft, members, policies, keyed)
 
-    def extend(self, draft: Draft, members: DataFrame) -> Written:
+    def extend(self, draft: Draft, members: DataFrame) -> Written | Merged:
         """Add new members and leave known ones alone, without rewriting the table."""
         if not draft.has(self.table):
             return self.refresh(draft, members)
@@ -79,6 +82,9 @@ ORGANIZATIONS = Dimension("dim_organizacion", "nombre", "organizacion_key", ("ti
 PERSONS = Dimension("dim_persona", "persona_id")
 CROPS = Dimension("dim_cultivo", "codigo_cultivo", "cultivo_key")
 
+# The person dimension for loads that leave known members alone, but for their seed flag.
+PERSON_FLAGS = replace(PERSONS, refreshed=(SEED_FLAG,))
+
 
 def day_key(day: str) -> Column:
     """A date as the number yyyymmdd, so that facts get their date key without a join."""
@@ -127,10 +133,17 @@ def calendar_members(histories: DataFrame) -> DataFrame:
     )
 
 
-def place_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_calendar(draft: Draft, histories: DataFrame) -> Written | Merged:
+    """Add the years that `grant_histories` span, and any between them and the stored ones."""
+    spans = histories.select("first_day", "last_day")
+    if draft.has(DAYS.table):
+        spans = spans.union(draft.read(DAYS.table).select("fecha", "fecha"))
+    return DAYS.extend(draft, calendar_members(spans))
+
+
+def place_members(addresses: DataFrame, cantons: DataFrame) -> DataFrame:
     """One member per address, with its province, zone and region, and degrees where it has any."""
-    addresses = read_table(spark, data_dir, "direccion")
-    return store.with_geography(addresses, read_cantons(spark, data_dir), "id").select(
+    return store.with_geography(addresses, cantons, "id").select(
         *named(ubicacion_id=F.col("id"), ubicacion_key=F.col("id")),
         "provincia",
         "canton",
@@ -194,14 +207,6 @@ def person_members(
     )
 
 
-def all_person_members(
-    spark: SparkSession, data_dir: str, histories: DataFrame, as_of: date
-) -> DataFrame:
-    """The `person_members` of a data folder's whole register."""
-    memberships = read_table(spark, data_dir, "beneficiario_asociacion")
-    return person_members(store.read_recipients(spark, data_dir), memberships, histories, as_of)
-
-
 def current_persons(tables: Tables) -> DataFrame:
     """The person dimension with all raised seed flags, also while a stream is running."""
     persons = tables.read(PERSONS.table)
@@ -223,7 +228,7 @@ def raise_seed_flags(draft: Draft, histories: DataFrame) -> None:
 def fold_seed_flags(draft: Draft) -> None:
     """Write the raised flags, if there are any, into the person dimension itself."""
     if draft.folders(RAISED_FLAGS):
-        draft.replace(PERSONS.table, current_persons(draft))
+        PERSON_FLAGS.refresh(draft, draft.read(RAISED_FLAGS).withColumn(SEED_FLAG, F.lit(True)))
     draft.forget(RAISED_FLAGS)
 
 
@@ -254,7 +259,7 @@ def date_dimension(
     Spanish names.
     """
     ends = ("fecha_entrega AS first_day", "fecha_entrega AS last_day")
-    with Warehouse(spark, warehouse_dir).update() as draft:
+    with Warehouse(spark, warehouse_dir).step() as draft:
         DAYS.extend(draft, calendar_members(store.read_grants(spark, data_dir).selectExpr(*ends)))
     return draft.read(DAYS.table).drop("dia_semana_iso", "nombre_dia_es", "nombre_mes_es")
 
@@ -263,8 +268,9 @@ def place_dimension(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Refresh `dim_ubicacion` from the addresses and the canton list, and return it."""
-    with Warehouse(spark, warehouse_dir).update() as draft:
-        PLACES.refresh(draft, place_members(spark, data_dir))
+    members = place_members(read_table(spark, data_dir, "direccion"), read_cantons(spark, data_dir))
+    with Warehouse(spark, warehouse_dir).step() as draft:
+        PLACES.refresh(draft, members)
     return draft.read(PLACES.table)
 
 
@@ -273,7 +279,7 @@ def organization_dimension(
 ) -> DataFrame:
     """Refresh `dim_organizacion` from the memberships, and return it. Key -1 stands for none."""
     memberships = read_table(spark, data_dir, "beneficiario_asociacion")
-    with Warehouse(spark, warehouse_dir).update() as draft:
+    with Warehouse(spark, warehouse_dir).step() as draft:
         ORGANIZATIONS.refresh(draft, organization_members(memberships))
     return draft.read(ORGANIZATIONS.table)
 
@@ -286,8 +292,10 @@ def person_dimension(
 ) -> DataFrame:
     """Refresh `dim_persona` from the recipients, and return its analytic attributes."""
     histories = grant_histories(store.read_grants(spark, data_dir))
-    with Warehouse(spark, warehouse_dir).update() as draft:
-        PERSONS.refresh(draft, all_person_members(spark, data_dir, histories, as_of))
+    recipients = store.read_recipients(spark, data_dir)
+    memberships = read_table(spark, data_dir, "beneficiario_asociacion")
+    with Warehouse(spark, warehouse_dir).step() as draft:
+        PERSONS.refresh(draft, person_members(recipients, memberships, histories, as_of))
     return draft.read(PERSONS.table).drop(*PERSON_EXTRAS)
 
 
@@ -299,7 +307,7 @@ def crop_dimension_load(
     Crops that the catalogue lacks become unclassified members. Returns the dimension.
     """
     deliveries = read_deliveries(spark, data_dir, [SEEDS, FERTILIZER])
-    with Warehouse(spark, warehouse_dir).update() as draft:
+    with Warehouse(spark, warehouse_dir).step() as draft:
         CROPS.refresh(draft, crop_members(read_crop_catalogue(spark, data_dir), deliveries))
     return draft.read(CROPS.table).select(
         "codigo_cultivo", "cultivo_key", "in_catalog", *CROP_ATTRIBUTES

@@ -1,60 +1,52 @@
-"""Loading grants into the fact table, which is laid out by delivery year."""
+"""Turning grants into rows of the fact table, which is laid out by delivery year."""
 
-import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgrant.functions.text import as_code, first_label, or_default
-from fieldgrant.operators.joins import absent_from, lookup_all, narrowed
-from fieldgrant.operators.reshape import named
+from fieldgrant.functions.text import first_label, or_default
+from fieldgrant.operators.joins import absent_from, lookup_all, narrowed, within_range_of
+from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.plans.star import dimensions
-from fieldgrant.plans.star.dimensions import CROPS, DAYS, ORGANIZATIONS, PERSONS, PLACES, Dimension
+from fieldgrant.plans.star.dimensions import CROPS, DAYS, ORGANIZATIONS, PERSONS, PLACES
 from fieldgrant.plans.star.vocabulary import crop_category
-from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS, Program
+from fieldgrant.programs import FERTILIZER, Program
 from fieldgrant.sources import store
-from fieldgrant.sources.lookups import read_crop_catalogue
-from fieldgrant.sources.tables import read_table
-from fieldgrant.sources.warehouse import Draft, Tables, Warehouse, Written
-from fieldgrant.workspace import materialize, run_together, temporary_steps
-
-log = logging.getLogger(__name__)
+from fieldgrant.sources.warehouse import Draft, Tables, Written
+from fieldgrant.workspace import materialize
 
 FACTS = "fact_beneficio"
 LOADED = "loaded"
+NO_DATE = "no_date"
 
-# The fertilizer load is shown in two runs; the first sees the grants created before this day.
-FIRST_RUN_DATE = date(2024, 1, 1)
-
+MEMBER_KEYS = ("persona_key", "ubicacion_key", "organizacion_key", "cultivo_key")
 
-@dataclass(frozen=True)
-class StarReport:
-    """What one run of a star load did."""
+# What a fact is made of: the columns of a grant, and their names in facts and rejects.
+GRANT_COLUMNS = {
+    "id": "beneficio_id",
+    "beneficiario_id": "beneficiario_id",
+    "program": "tipo_beneficio",
+    "codigo_cultivo": "codigo_cultivo",
+    "hectareas_beneficiadas": "hectarias_sembradas",
+    "monto": "valor_monetario",
+    "fecha_entrega": "fecha_beneficio",
+}
 
-    run: int
-    pending: int
-    """The grants that the fact table lacked before the run."""
-    written: dict[str, int]
-    """The rows written to each table."""
 
-
-def crop_keys(tables: Tables) -> DataFrame:
-    """`cultivo_key` and `categoria_beneficio` per catalogued `codigo_cultivo`."""
+def crop_keys(tables: Tables, catalogued_only: bool = True) -> DataFrame:
+    """`cultivo_key` and `categoria_beneficio` per `codigo_cultivo` of the crop dimension."""
     category = crop_category(F.col("codigo_cultivo")).alias("categoria_beneficio")
-    catalogued = tables.read(CROPS.table).where("in_catalog")
-    return catalogued.select("codigo_cultivo", "cultivo_key", category)
+    members = tables.read(CROPS.table)
+    usable = members.where("in_catalog") if catalogued_only else members
+    return usable.select("codigo_cultivo", "cultivo_key", category)
 
 
-def person_keys(tables: Tables, members: DataFrame) -> DataFrame:
-    """The person, place and organization key per `beneficiario_id`, for rows of `dim_persona`.
+def person_keys(tables: Tables, grants: DataFrame) -> DataFrame:
+    """The person, place and organization key per `beneficiario_id`, at least for these grants.
 
     Resolving all three per person leaves one large join for the far more numerous grants.
     """
-    persons = members.select(
+    wanted = grants.selectExpr("beneficiario_id AS persona_id")
+    persons = narrowed(tables.read(PERSONS.table), wanted, "persona_id").select(
         "persona_key",
         *named(
             beneficiario_id=F.col("persona_id"),
@@ -77,21 +69,16 @@ def resolve_grants(grants: DataFrame, persons: DataFrame, crops: DataFrame) -> D
     keyed = lookup_all(grants, [(crops, "codigo_cultivo"), (persons, "beneficiario_id")])
     obstacles = {
         "unknown_crop": F.isnull("cultivo_key"),
-        "no_date": F.isnull("fecha_entrega"),
+        NO_DATE: F.isnull("fecha_entrega"),
         "no_person": F.isnull("persona_key"),
         "no_place": F.isnull("ubicacion_key"),
     }
     return keyed.select(
-        F.col("id").alias("beneficio_id"),
-        *persons.columns,
-        "cultivo_key",
+        *(F.col(column).alias(name) for column, name in GRANT_COLUMNS.items()),
+        *(key for key in MEMBER_KEYS if key in keyed.columns),
         "categoria_beneficio",
         *named(
             tiempo_key=dimensions.day_key("fecha_entrega"),
-            tipo_beneficio=F.col("program"),
-            hectarias_sembradas=F.col("hectareas_beneficiadas"),
-            valor_monetario=F.col("monto"),
-            fecha_beneficio=F.col("fecha_entrega"),
             anio=F.year("fecha_entrega"),
             mes=F.month("fecha_entrega"),
             trimestre=F.quarter("fecha_entrega"),
@@ -104,7 +91,7 @@ def write_facts(
     draft: Draft, resolved: DataFrame, facts: str, rejects: str, keep_rejects: bool = False
 ) -> Written:
     """Append the loadable rows to `facts`, and set the others aside in `rejects`."""
-    tables = {facts: resolved.drop("outcome").schema, rejects: resolved.drop("load_run").schema}
+    tables = {facts: resolved.drop("outcome", "codigo_cultivo").schema, rejects: resolved.schema}
     destination = F.when(F.col("outcome") == LOADED, facts).otherwise(rejects)
     append_to = list(tables) if keep_rejects else [facts]
     return draft.route(resolved, destination, tables, append_to=append_to, partition_by=["anio"])
@@ -120,153 +107,17 @@ def as_booked(grants: DataFrame) -> DataFrame:
     return grants.withColumns(zeroed)
 
 
-def pending_grants(tables: Tables, grants: DataFrame, program: Program) -> DataFrame:
-    """The program's grants that the fact table lacks, each with its `codigo_cultivo`.
-
-    The seed load matches crops without trimming them.
-    """
-    code = F.upper("tipo_cultivo") if program is SEEDS else as_code("tipo_cultivo")
-    coded = as_booked(grants).withColumn("codigo_cultivo", code)
-    own = coded.where(F.col("program") == program.tag)
-    if not tables.has(FACTS):
-        return own
-    return absent_from(own, tables.read(FACTS).select(F.col("beneficio_id").alias("id")), "id")
-
-
-def rejects_table(program: Program) -> str:
-    """The table of the program's grants that the latest star load set aside."""
-    return f"fact_rejects_{program.tag.lower()}"
-
-
-def last_run(tables: Tables, program: Program) -> int:
-    """The number of the program's latest star load, or 0."""
-    return max(tables.last_batch(f"star_load_{program.tag.lower()}"), 0)
-
-
-def load_star(
-    warehouse: Warehouse,
-    data_dir: str,
-    programs: Sequence[Program],
-    refresh_dimensions: bool = True,
-    created_before: date | None = None,
-    as_of: date = REPORTING_DATE,
-) -> list[StarReport]:
-    """Bring the dimensions up to date, then append the programs' grants that the facts lack.
-
-    All tables are published together. Grants that don't resolve go to `fact_rejects_<program>`
-    and are tried again by the next run.
-
-    Args:
-        warehouse: Where the star is.
-        data_dir: The folder of the operational and lookup tables.
-        programs: The programs whose grants become facts.
-        refresh_dimensions: Whether known members get fresh attributes. If not, only new ones are
-            added, and seed flags raised.
-        created_before: Later grants become no facts yet. The dimensions still reflect them.
-        as_of: The day that ages are measured at.
-    """
-    spark = warehouse.spark
-    grants = store.read_grants(spark, data_dir)
-    due = grants.where(F.col("created_at") < created_before) if created_before else grants
-    reports = []
-    with temporary_steps(spark), warehouse.update() as draft:
-        synced = _sync_dimensions(draft, data_dir, grants, refresh_dimensions, as_of)
-        persons, crops = person_keys(draft, draft.read(PERSONS.table)), crop_keys(draft)
-        for program in programs:
-            run = last_run(draft, program) + 1
-            resolved = resolve_grants(pending_grants(draft, due, program), persons, crops)
-            numbered = resolved.withColumn("load_run", F.lit(run))
-            facts = write_facts(draft, numbered, FACTS, rejects_table(program))
-            draft.finish_batch(f"star_load_{program.tag.lower()}", run)
-            reports.append(StarReport(run, facts.count, synced | facts.metrics))
-            log.info("%s: %s", program.tag, reports[-1])
-    return reports
-
-
-def _sync_dimensions(
-    draft: Draft, data_dir: str, grants: DataFrame, refresh: bool, as_of: date
-) -> dict[str, int]:
-    """Update the five dimensions with a single pass over the grants; count the rows written."""
-    spark = draft.spark
-
-    def sync(dimension: Dimension, members: DataFrame) -> list[Written]:
-        # The catalogue decides which grants load, so it is always refreshed; days never change.
-        overwrite = dimension is CROPS or (refresh and dimension is not DAYS)
-        return [(dimension.refresh if overwrite else dimension.extend)(draft, members)]
-
-    def sync_days_and_persons() -> list[Written]:
-        histories = materialize(dimensions.grant_histories(grants))
-        if draft.has(PERSONS.table) and not refresh:
-            dimensions.raise_seed_flags(draft, histories)
-        dimensions.fold_seed_flags(draft)
-        days, persons = run_together(
-            spark,
-            lambda: sync(DAYS, dimensions.calendar_members(histories)),
-            lambda: sync(PERSONS, dimensions.all_person_members(spark, data_dir, histories, as_of)),
-        )
-        return days + persons
-
-    memberships = read_table(spark, data_dir, "beneficiario_asociacion")
-    synced = run_together(
-        spark,
-        sync_days_and_persons,
-        lambda: sync(PLACES, dimensions.place_members(spark, data_dir)),
-        lambda: sync(ORGANIZATIONS, dimensions.organization_members(memberships)),
-        lambda: sync(CROPS, read_crop_catalogue(spark, data_dir)),
-    )
-    return {written.table: written.count for group in synced for written in group}
-
-
-def extend_dimensions(draft: Draft, data_dir: str, grants: DataFrame, as_of: date) -> DataFrame:
-    """Give an existing star the members that a batch of grants needs, and raise its seed flags.
-
-    Only the batch's own recipients are looked up. Returns their `person_keys`.
-    """
-    spark = draft.spark
-    histories = materialize(dimensions.grant_histories(grants))
-    own = partial(narrowed, batch=histories, on="beneficiario_id")
-
-    def extend_persons() -> DataFrame:
-        dimensions.raise_seed_flags(draft, histories)
-        recipients = own(store.read_recipients(spark, data_dir))
-        memberships = own(read_table(spark, data_dir, "beneficiario_asociacion"))
-        members = dimensions.person_members(recipients, memberships, histories, as_of)
-        PERSONS.extend(draft, materialize(members))
-        stored = draft.read(PERSONS.table).withColumn("beneficiario_id", F.col("persona_id"))
-        return materialize(own(stored))
-
-    persons, *_ = run_together(
-        spark,
-        extend_persons,
-        lambda: DAYS.extend(draft, dimensions.calendar_members(histories)),
-        lambda: CROPS.refresh(draft, read_crop_catalogue(spark, data_dir)),
-    )
-    homes = persons.selectExpr("direccion_id AS ubicacion_id")
-    places = narrowed(dimensions.place_members(spark, data_dir), homes, "ubicacion_id")
-    joined = persons.selectExpr("organizacion_nombre AS asociacion").dropna()
-    run_together(
-        spark,
-        lambda: PLACES.extend(draft, materialize(places)),
-        lambda: ORGANIZATIONS.extend(draft, dimensions.organization_members(joined)),
-    )
-    return person_keys(draft, persons)
-
-
-def load_seed_facts(
-    warehouse: Warehouse, data_dir: str, created_before: date | None = None
-) -> StarReport:
-    """One run of the seed load, which refreshes the dimensions."""
-    return load_star(warehouse, data_dir, [SEEDS], True, created_before)[0]
+def as_grants(rejects: DataFrame) -> DataFrame:
+    """Rejects as the grants that they came from, so that they can be tried without their source."""
+    return rejects.select(*(F.col(name).alias(column) for column, name in GRANT_COLUMNS.items()))
 
 
-def load_fertilizer_facts(
-    warehouse: Warehouse, data_dir: str, created_before: date | None = None
-) -> StarReport:
-    """One run of the fertilizer load, which counts what waits and only extends the dimensions."""
-    grants = store.read_grants(warehouse.spark, data_dir)
-    waiting = pending_grants(warehouse, grants, FERTILIZER).count()
-    log.info("%s: %d grants are not in the fact table yet", FERTILIZER.tag, waiting)
-    return load_star(warehouse, data_dir, [FERTILIZER], False, created_before)[0]
+def not_held(tables: Tables, grants: DataFrame, *holders: str) -> DataFrame:
+    """The grants that none of some tables of facts or rejects has. Only their id range is read."""
+    ids = [tables.read(t).selectExpr("beneficio_id AS id") for t in holders if tables.folders(t)]
+    if not ids:
+        return grants
+    return absent_from(grants, within_range_of(union_all(ids), grants, "id"), "id")
 
 
 def described_facts(tables: Tables, program: Program | None, *attributes: str) -> DataFrame:
@@ -297,59 +148,3 @@ def described_facts(tables: Tables, program: Program | None, *attributes: str) -
         if (wanted := [item for item in attributes if item.startswith(f"{table}.")])
     ]
     return lookup_all(facts, members, "inner", spread_by="beneficio_id")
-
-
-def seed_star_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Build the star from the operational tables: five dimensions, then the seed facts.
-
-    A seed grant becomes a fact if it has a date, a catalogued crop, and a recipient with an
-    address. Returns the written facts with values from their dimensions.
-    """
-    warehouse = Warehouse(spark, warehouse_dir)
-    load_seed_facts(warehouse, data_dir)
-    return described_facts(
-        warehouse,
-        SEEDS,
-        "dim_persona.cedula",
-        "dim_ubicacion.ubicacion_id AS direccion_id",
-        "dim_ubicacion.provincia",
-        "dim_organizacion.nombre AS organizacion",
-        "dim_cultivo.codigo_cultivo",
-    ).select(
-        "beneficio_id", "persona_key", "ubicacion_key", "organizacion_key",
-        "cedula", "direccion_id", "provincia", "organizacion", "codigo_cultivo",
-        "hectarias_sembradas", "valor_monetario", "fecha_beneficio", "anio", "mes", "trimestre",
-    )
-
-
-def fertilizer_star_incremental_load(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    first_run_date: date = FIRST_RUN_DATE,
-) -> DataFrame:
-    """Load fertilizer grants into the star in two runs: those created before a day, then all.
-
-    Each run appends only what the star lacks. Returns the facts with the `load_run` that added
-    them, and with ISO weekday and Spanish names from the calendar.
-    """
-    warehouse = Warehouse(spark, warehouse_dir)
-    load_fertilizer_facts(warehouse, data_dir, created_before=first_run_date)
-    load_fertilizer_facts(warehouse, data_dir)
-    return described_facts(
-        warehouse,
-        FERTILIZER,
-        "dim_persona.cedula",
-        "dim_persona.direccion_id",
-        "dim_organizacion.nombre AS organizacion",
-        "dim_cultivo.codigo_cultivo",
-        "dim_tiempo.dia_semana_iso AS dia_semana",
-        "dim_tiempo.nombre_dia_es AS nombre_dia",
-        "dim_tiempo.nombre_mes_es AS nombre_mes",
-    ).select(
-        "beneficio_id", "load_run", "cedula", "direccion_id", "organizacion", "codigo_cultivo",
-        "hectarias_sembradas", "valor_monetario", "fecha_beneficio",
-        "dia_semana", "nombre_dia", "nombre_mes",
-    )

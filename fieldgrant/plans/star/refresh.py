@@ -4,39 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrant.functions.text import or_default
+from fieldgrant.operators.batching import STEP_ROWS
 from fieldgrant.operators.reshape import named
 from fieldgrant.plans.operational import loader
-from fieldgrant.plans.operational.intake import lenient_intake
 from fieldgrant.plans.star import facts
-from fieldgrant.plans.star.summaries import person_summary_table
+from fieldgrant.plans.star.loader import FERTILIZER_ROUTE, SEED_ROUTE, load_star
+from fieldgrant.plans.star.person_summary import update_person_summary
 from fieldgrant.programs import FERTILIZER, PROGRAMS, SEEDS
 from fieldgrant.sources.deliveries import read_deliveries
 from fieldgrant.sources.ledger import LEDGER
-from fieldgrant.sources.warehouse import Warehouse
-from fieldgrant.workspace import temporary_steps
+from fieldgrant.sources.warehouse import Draft, Warehouse
 
 
 def staging_to_star_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, max_rows: int = STEP_ROWS
 ) -> DataFrame:
     """Load all four programs' pending deliveries, then bring the star and its summary up to date.
 
-    The three stages are published one after the other. Each does only what is missing, so after a
-    stop the run is simply repeated. The rows written to each table are logged.
+    The three stages are published one after the other, grants and facts at most `max_rows` at a
+    time. Each stage reads only what the one before has added since the last run. So after a stop
+    the run is simply repeated, and one with nothing new publishes nothing. The rows written to each
+    table are logged.
 
     Returns the seed and fertilizer facts, each with the table and row that it came from.
     `is_new_recipient` says that the person was added by one of this warehouse's loads.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    with temporary_steps(spark), warehouse.update() as draft:
+
+    def prepare(draft: Draft) -> None:
         loader.open_store(draft, data_dir)
         staging = (program.staging_table for program in PROGRAMS)
         draft.adopt(data_dir, *staging, "canton_provincia", "catalogo_cultivos")
-        # One load in order of precedence gives what four loads in that order would.
-        pending = loader.not_yet_loaded(draft, read_deliveries(spark, data_dir), PROGRAMS)
-        loader.load_deliveries(draft, lenient_intake(pending), PROGRAMS)
-    facts.load_star(warehouse, warehouse.root, [SEEDS, FERTILIZER])
-    person_summary_table(spark, warehouse.root, warehouse.root)
+
+    warehouse = Warehouse(spark, warehouse_dir)
+    # One load in order of precedence gives what four loads in that order would.
+    loader.load_pending(warehouse, read_deliveries(spark, data_dir), PROGRAMS, prepare, max_rows)
+    load_star(warehouse, warehouse.root, [SEED_ROUTE, FERTILIZER_ROUTE], max_rows=max_rows)
+    with warehouse.step() as draft:
+        update_person_summary(draft, warehouse.root)
 
     ledger = warehouse.read(LEDGER)
     described = facts.described_facts(

@@ -1,4 +1,4 @@
-"""Summaries that go with the star: per person, per crop category, per year, and overall."""
+"""Summaries that go with the star: per crop category, per year, per band, and overall."""
 
 from datetime import date
 
@@ -9,57 +9,14 @@ from fieldgrant.functions.numbers import ratio, rounded_percent, sum_or_zero, to
 from fieldgrant.functions.text import or_default
 from fieldgrant.operators.joins import scalar
 from fieldgrant.operators.reshape import named, union_all
-from fieldgrant.plans.star import facts, vocabulary
-from fieldgrant.plans.star.dimensions import age_in, person_traits
-from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS, UNSPECIFIED
+from fieldgrant.plans.star import facts, loader, vocabulary
+from fieldgrant.plans.star.dimensions import age_in
+from fieldgrant.programs import REPORTING_DATE, SEEDS
 from fieldgrant.sources import store
 from fieldgrant.sources.lookups import read_cantons
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Warehouse
 
-PERSON_SUMMARY = "persona_resumen"
-
-
-def person_summary_table(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    as_of: date = REPORTING_DATE,
-) -> DataFrame:
-    """Rewrite `persona_resumen`, one row per seed recipient, and return it.
-
-    Beside canton and province, it sums up the person's dated grants of all programs: how many, in
-    how many years, for how much, the latest, and for which crops. The table also has the person's
-    name, traits, zone and region.
-    """
-    is_dated = F.isnotnull("fecha_entrega")
-    amount = F.when(is_dated, F.col("monto"))
-    crop = F.when(is_dated, or_default(F.upper("tipo_cultivo"), UNSPECIFIED))
-    crop_list = F.array_join(F.sort_array(F.collect_set(crop)), ", ")
-    measures = {
-        "grants": F.count("fecha_entrega"),
-        "years": F.size(F.collect_set(F.year("fecha_entrega"))).cast("bigint"),
-        "amount": total(amount),
-        "mean_amount": ratio(F.sum(amount), F.count(amount)),
-        "last_date": F.max("fecha_entrega"),
-        "crops": F.when(F.count("fecha_entrega") > 0, crop_list),
-    }
-    got_seeds = F.bool_or(F.col("program") == SEEDS.tag)
-    grants = store.read_grants(spark, data_dir)
-    histories = grants.groupBy("beneficiario_id").agg(*named(got_seeds=got_seeds, **measures))
-    persons = store.read_recipients(spark, data_dir)
-    housed = store.with_canton(persons, read_table(spark, data_dir, "direccion"))
-    located = store.with_geography(housed, read_cantons(spark, data_dir), "beneficiario_id")
-    summary = located.join(histories.where("got_seeds"), "beneficiario_id").select(
-        F.col("beneficiario_id").alias("persona_id"),
-        "cedula", "nombres_completos", "canton", "provincia", "zona", "region",
-        *named(**person_traits(as_of)),
-        *measures,
-    )
-    with Warehouse(spark, warehouse_dir).update() as draft:
-        written = draft.replace(PERSON_SUMMARY, summary)
-    return written.rows.select("persona_id", "cedula", "canton", "provincia", *measures)
-
 
 def crop_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total grants, recipients, money and area per crop category, found by keyword."""
@@ -159,8 +116,9 @@ def star_crop_year_report(
     is; only a program that it has never been given is loaded first.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    if missing := [each for each in (SEEDS, FERTILIZER) if not facts.last_run(warehouse, each)]:
-        facts.load_star(warehouse, data_dir, missing, refresh_dimensions=False)
+    routes = (loader.SEED_ROUTE, loader.FERTILIZER_ROUTE)
+    if missing := [route for route in routes if not loader.last_run(warehouse, route)]:
+        loader.load_star(warehouse, data_dir, missing, refresh_dimensions=False)
     described = facts.described_facts(warehouse, None, "dim_cultivo.nombre_cultivo AS crop_name")
     rows = described.withColumnsRenamed({"tipo_beneficio": "program", "anio": "year"})
     grouped = rows.groupingSets(

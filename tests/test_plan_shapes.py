@@ -96,7 +96,7 @@ def test_the_writing_jobs_chain_in_one_warehouse_and_never_pair_all_rows(
     spark, awkward_data, warehouse_dir, written_plans
 ):
     # These fill the staging tables from records, which a warehouse with ready-made ones refuses.
-    from_records = {*staging.__all__, "full_etl_run", "stream_staging_ingest"}
+    from_records = {*staging.__all__, "full_etl_run", "seed_csv_to_star", "stream_staging_ingest"}
     data = linked(spark, awkward_data, warehouse_dir)
     for name, job in JOBS.items():
         if name not in {*READ_ONLY_JOBS, *from_records}:

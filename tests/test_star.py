@@ -6,6 +6,7 @@ import pytest
 
 from fieldgrant.plans import star
 from fieldgrant.plans.star import facts
+from fieldgrant.plans.star.loader import load_fertilizer_facts
 from fieldgrant.sources.warehouse import Warehouse
 from tests.tables import contents, is_key, orphans, rows_of
 
@@ -53,7 +54,7 @@ def test_skipped_grants_wait_with_their_reason_until_they_resolve(spark, make_da
     }
     warehouse = Warehouse(spark, warehouse_dir)
 
-    first = facts.load_fertilizer_facts(
+    first = load_fertilizer_facts(
         warehouse, make_data(**tables, catalogo_cultivos=[{"codigo": "ARROZ"}])
     )
     assert (first.run, first.pending, first.written[facts.FACTS]) == (1, 5, 1)
@@ -61,9 +62,9 @@ def test_skipped_grants_wait_with_their_reason_until_they_resolve(spark, make_da
     assert reasons == [(2, "unknown_crop"), (3, "no_date"), (4, "no_person"), (5, "no_place")]
 
     extended = make_data(**tables, catalogo_cultivos=[{"codigo": "ARROZ"}, {"codigo": "YUCA"}])
-    assert facts.load_fertilizer_facts(warehouse, extended).pending == 4
+    assert load_fertilizer_facts(warehouse, extended).pending == 4
     after_second = contents(spark, warehouse_dir)
-    assert facts.load_fertilizer_facts(warehouse, extended).pending == 3
+    assert load_fertilizer_facts(warehouse, extended).pending == 3
     assert contents(spark, warehouse_dir) == after_second
     assert rows_of(warehouse.read(facts.FACTS), "beneficio_id", "load_run") == [(1, 1), (2, 2)]
 
