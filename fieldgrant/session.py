@@ -19,6 +19,11 @@ SETTINGS = {
     # clone, spares every later batch the compiler and the warm-up.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A stream's state can outgrow the heap. RocksDB keeps it on disk, and saves only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,8 +1,9 @@
 """The loads as streams: records to staging, deliveries to grants, grants to facts.
 
-Each batch goes through the same code as the batch job, and a row that is delivered twice is loaded
-once. `start_*` attaches a load to any stream; streams from several sources each need their own
-`source` name. `stream_*` follows a table with it and reports what was written.
+Each batch goes through the same code as the batch job. A row that is delivered twice is loaded
+once, and one that has changed is refused. `start_*` attaches a load to any stream; streams from
+several sources each need their own `Schedule.source`. `stream_*` follows a table with it, at most
+`max_rows` at a time, and reports what was written.
 """
 
 from datetime import date
@@ -14,30 +15,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldgrant.functions.numbers import total_or_zero
 from fieldgrant.functions.text import as_code
-from fieldgrant.operators.joins import lookup
+from fieldgrant.operators.batching import STEP_ROWS
+from fieldgrant.operators.joins import absent_from, lookup, within_range_of
 from fieldgrant.operators.reshape import named, union_all
-from fieldgrant.plans.operational import loader
+from fieldgrant.plans.operational import loader, registers
 from fieldgrant.plans.operational.intake import strict_intake
 from fieldgrant.plans.staging.load import split_by_feed, stage_feed
 from fieldgrant.plans.star import facts
 from fieldgrant.plans.star.dimensions import CROPS, fold_seed_flags
-from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS, Program, program_tag
-from fieldgrant.sources.deliveries import as_deliveries
+from fieldgrant.plans.star.jobs import FIRST_RUN_DATE
+from fieldgrant.plans.star.loader import SEED_ROUTE, forget_rejects, load_seed_facts
+from fieldgrant.plans.star.sync import extend_dimensions
+from fieldgrant.programs import FERTILIZER, REPORTING_DATE, Program, program_tag
+from fieldgrant.sources.deliveries import as_deliveries, is_pending
 from fieldgrant.sources.feeds import BLANK, SHEETS, STAGED
-from fieldgrant.sources.ledger import LEDGER
+from fieldgrant.sources.ledger import LEDGER, fingerprint
 from fieldgrant.sources.lookups import read_crop_catalogue
 from fieldgrant.sources.tables import read_table
-from fieldgrant.sources.warehouse import Draft, Warehouse
-from fieldgrant.streaming.runtime import (
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    follow,
-    unseen,
-    write_exactly_once,
-)
+from fieldgrant.sources.warehouse import Draft, Tables, Warehouse
+from fieldgrant.streaming.runtime import Schedule, follow, write_exactly_once
 from fieldgrant.workspace import materialize, run_together, temporary_steps
 
-BLANK_RECORDS = "blank_records"
 FILE_ACCOUNTS = "file_accounts"
 LIVE_FACTS = "fact_beneficio_live"
 LIVE_REJECTS = "fact_rejects_live"
@@ -47,8 +45,7 @@ STREAM_REJECTS = "fact_rejects_stream"
 def start_staging_ingest(
     records: DataFrame,
     warehouse: Warehouse,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    source: str = "inbox",
+    schedule: Schedule | None = None,
 ) -> StreamingQuery:
     """Append a stream of feed records to the four staging tables and their quarantines.
 
@@ -56,15 +53,12 @@ def start_staging_ingest(
     """
 
     def ingest(draft: Draft, batch: DataFrame) -> None:
-        tables = [name for sheet in SHEETS for name in (sheet.table, sheet.quarantine_table)]
-        holders = {name: "id" for name in (*tables, BLANK_RECORDS) if not draft.is_adopted(name)}
-        by_feed, headers = split_by_feed(unseen(draft, batch, "record_id", holders), SHEETS)
+        by_feed, headers = split_by_feed(_unstaged(draft, batch), SHEETS)
         steps = (partial(stage_feed, draft, by_feed, sheet, True, headers) for sheet in SHEETS)
         parsed = union_all(
             load.rows.select("id", "feed", "file_name", "received_at", "outcome", "reject_reason")
             for load in run_together(draft.spark, *steps)
         )
-        draft.append(BLANK_RECORDS, parsed.where(F.col("outcome") == BLANK).select("id"))
         account = named(
             records=F.count("*"),
             staged=F.count_if(F.col("outcome") == STAGED),
@@ -74,15 +68,29 @@ def start_staging_ingest(
         )
         draft.append(FILE_ACCOUNTS, parsed.groupBy("feed", "file_name").agg(*account))
 
-    return write_exactly_once(records, warehouse, f"staging_ingest/{source}", ingest, trigger)
+    # A record keeps its id, but not its time, when its file is received again.
+    stamped = records.withColumn("fingerprint", fingerprint(records.drop("received_at")))
+    return write_exactly_once(stamped, warehouse, "staging_ingest", ingest, schedule, "record_id")
+
+
+def _unstaged(tables: Tables, records: DataFrame) -> DataFrame:
+    """The records that no batch job has staged or quarantined either."""
+    names = (name for sheet in SHEETS for name in (sheet.table, sheet.quarantine_table))
+    own = [name for name in names if tables.folders(name) and not tables.is_adopted(name)]
+    if not own:
+        return records.drop("fingerprint")
+    staged = union_all(tables.read(name).selectExpr("id AS record_id") for name in own)
+    in_range = within_range_of(staged, records, "record_id")
+    return absent_from(records.drop("fingerprint"), in_range, "record_id")
 
 
 def stream_staging_ingest(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, max_rows: int = STEP_ROWS
 ) -> DataFrame:
     """Stream the feed records into staging, and account for every file of the four sheets."""
     warehouse = Warehouse(spark, warehouse_dir)
-    follow(warehouse, data_dir, "feed_records", partial(start_staging_ingest, warehouse=warehouse))
+    start = partial(start_staging_ingest, warehouse=warehouse)
+    follow(warehouse, data_dir, "feed_records", start, max_rows)
     sums = (F.sum(name).alias(name) for name in ("records", "staged", "quarantined", "dropped"))
     files = warehouse.read(FILE_ACCOUNTS).groupBy("feed", "file_name")
     return files.agg(*sums, F.max("last_received").alias("last_received"))
@@ -92,24 +100,26 @@ def start_operational_load(
     staged: DataFrame,
     warehouse: Warehouse,
     program: Program,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    source: str = "inbox",
+    schedule: Schedule | None = None,
 ) -> StreamingQuery:
     """Turn a stream of one program's staged rows into grants, in an opened operational store.
 
-    Rows without a national id are only recorded in the ledger.
+    Rows without a national id are only recorded in the ledger. A small batch looks its keys up in
+    the registers' Bloom filters, and reads only the row groups that may hold them.
     """
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        pending = loader.not_yet_loaded(draft, as_deliveries(batch, program), [program])
-        loader.load_deliveries(draft, strict_intake(pending.dropDuplicates(["id"])), [program])
+        registers.index_registers(draft)
+        pending = loader.not_yet_loaded(draft, batch, [program])
+        loader.load_deliveries(draft, strict_intake(pending), [program])
 
-    name = f"load_{program.staging_table}/{source}"
-    return write_exactly_once(staged, warehouse, name, load, trigger)
+    deliveries = as_deliveries(staged.where(is_pending()), program)
+    name = f"load_{program.staging_table}"
+    return write_exactly_once(deliveries, warehouse, name, load, schedule)
 
 
 def stream_operational_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, max_rows: int = STEP_ROWS
 ) -> DataFrame:
     """Stream the pending fertilizer rows into the operational tables, and return the ledger.
 
@@ -120,7 +130,7 @@ def stream_operational_load(
         loader.open_store(draft, data_dir)
         draft.adopt(data_dir, FERTILIZER.staging_table)
     start = partial(start_operational_load, warehouse=warehouse, program=FERTILIZER)
-    follow(warehouse, data_dir, FERTILIZER.staging_table, start)
+    follow(warehouse, data_dir, FERTILIZER.staging_table, start, max_rows)
 
     recipient_id = F.col("beneficiario_id")
     entries = warehouse.read(LEDGER).where(F.col("source") == FERTILIZER.staging_table)
@@ -141,6 +151,7 @@ def _coded(grants: DataFrame) -> DataFrame:
     return grants.select(
         "id", "beneficiario_id", "fecha_entrega", "monto", "hectareas_beneficiadas",
         *named(program=program_tag(), codigo_cultivo=as_code("tipo_cultivo")),
+        fingerprint(grants),
     )
 
 
@@ -148,8 +159,7 @@ def start_fact_append(
     grants: DataFrame,
     warehouse: Warehouse,
     persons: DataFrame,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    source: str = "inbox",
+    schedule: Schedule | None = None,
 ) -> StreamingQuery:
     """Append a stream of grants to `fact_beneficio_live`, or to `fact_rejects_live` with a reason.
 
@@ -157,21 +167,18 @@ def start_fact_append(
         grants: Rows of `beneficio`.
         warehouse: A warehouse with a crop dimension.
         persons: The dimension keys per `beneficiario_id`, as from `facts.person_keys`.
-        trigger: When to process batches.
-        source: Tells this stream's checkpoint from those of others into the same tables.
+        schedule: When to process batches, and how to publish them.
     """
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        holders = dict.fromkeys((LIVE_FACTS, LIVE_REJECTS), "beneficio_id")
-        fresh = materialize(unseen(draft, batch, "id", holders))
-        resolved = facts.resolve_grants(fresh, persons, facts.crop_keys(draft))
+        resolved = facts.resolve_grants(batch, persons, facts.crop_keys(draft))
         facts.write_facts(draft, resolved, LIVE_FACTS, LIVE_REJECTS, keep_rejects=True)
 
-    return write_exactly_once(_coded(grants), warehouse, f"fact_append/{source}", append, trigger)
+    return write_exactly_once(_coded(grants), warehouse, "fact_append", append, schedule)
 
 
 def stream_fact_append(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, max_rows: int = STEP_ROWS
 ) -> DataFrame:
     """Stream all grants into a fact table, and total them by program and outcome."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -188,10 +195,10 @@ def stream_fact_append(
             crops = partial(CROPS.extend, draft, read_crop_catalogue(spark, data_dir))
             persons, _ = run_together(spark, partial(materialize, keys), crops)
         start = partial(start_fact_append, warehouse=warehouse, persons=persons)
-        follow(warehouse, data_dir, "beneficio", start)
+        follow(warehouse, data_dir, "beneficio", start, max_rows)
 
     loaded = warehouse.read(LIVE_FACTS).withColumn("outcome", F.lit(facts.LOADED))
-    written = loaded.unionByName(warehouse.read(LIVE_REJECTS))
+    written = union_all([loaded, warehouse.read(LIVE_REJECTS)])
     return written.groupBy(F.col("tipo_beneficio").alias("program"), "outcome").agg(
         *named(
             grants=F.count("*"),
@@ -206,8 +213,7 @@ def start_star_refresh(
     grants: DataFrame,
     warehouse: Warehouse,
     data_dir: str,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    source: str = "inbox",
+    schedule: Schedule | None = None,
     as_of: date = REPORTING_DATE,
 ) -> StreamingQuery:
     """Add a stream of grants of any program to a star, in the fact table that its reports read.
@@ -218,24 +224,26 @@ def start_star_refresh(
     """
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
-        holders = dict.fromkeys((facts.FACTS, STREAM_REJECTS), "beneficio_id")
-        fresh = materialize(facts.as_booked(unseen(draft, batch, "id", holders)))
+        missing = facts.not_held(draft, batch, facts.FACTS, STREAM_REJECTS)
+        fresh = materialize(facts.as_booked(missing))
         if fresh.isEmpty():
             return
-        persons = facts.extend_dimensions(draft, data_dir, fresh, as_of)
+        extend_dimensions(draft, data_dir, fresh, as_of)
+        persons = facts.person_keys(draft, fresh)
         resolved = facts.resolve_grants(fresh, persons, facts.crop_keys(draft))
         unnumbered = resolved.withColumn("load_run", F.lit(None).cast("int"))
         facts.write_facts(draft, unnumbered, facts.FACTS, STREAM_REJECTS, keep_rejects=True)
 
-    return write_exactly_once(_coded(grants), warehouse, f"star_refresh/{source}", refresh, trigger)
+    return write_exactly_once(_coded(grants), warehouse, "star_refresh", refresh, schedule)
 
 
 def stream_star_refresh(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    first_run_date: date = facts.FIRST_RUN_DATE,
+    first_run_date: date = FIRST_RUN_DATE,
     grants_dir: str | None = None,
+    max_rows: int = STEP_ROWS,
 ) -> DataFrame:
     """Stream the grants into the star, and return all its facts with values from the dimensions.
 
@@ -245,13 +253,13 @@ def stream_star_refresh(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.has(facts.FACTS):
-        facts.load_seed_facts(warehouse, data_dir, first_run_date)
+        load_seed_facts(warehouse, data_dir, first_run_date)
         with warehouse.update() as draft:
             # The stream judges these grants anew, and sets aside those that still don't resolve.
-            draft.forget(facts.rejects_table(SEEDS))
+            forget_rejects(draft, SEED_ROUTE)
     start = partial(start_star_refresh, warehouse=warehouse, data_dir=data_dir)
-    follow(warehouse, grants_dir or data_dir, "beneficio", start)
-    with warehouse.update() as draft:
+    follow(warehouse, grants_dir or data_dir, "beneficio", start, max_rows)
+    with warehouse.step() as draft:
         fold_seed_flags(draft)
     return facts.described_facts(
         warehouse,

@@ -4,18 +4,23 @@ import hashlib
 import math
 import re
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldgrant.operators.joins import absent_from, within_range_of
-from fieldgrant.operators.reshape import union_all
+from fieldgrant.operators.batching import STEP_ROWS, IdRange, id_ranges
+from fieldgrant.operators.joins import narrowed
+from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.sources.files import list_files
 from fieldgrant.sources.filesystem import FileSystem
+from fieldgrant.sources.ledger import ChangedInputError, with_fingerprint
 from fieldgrant.sources.schemas import SCHEMAS, table_path
 from fieldgrant.sources.tables import read_table
-from fieldgrant.sources.warehouse import Draft, Tables, Warehouse, is_warehouse
+from fieldgrant.sources.warehouse import Draft, Warehouse, is_warehouse
 from fieldgrant.workspace import temporary_steps
 
 Trigger = Mapping[str, object]
@@ -23,12 +28,32 @@ Trigger = Mapping[str, object]
 
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# A table is followed in at least so many batches, if it has that many files, and no batch takes
-# more than so many bytes per core, unless it is a single file.
+# A table is followed in at least so many batches or, if it has fewer files, ranges of ids. No batch
+# takes more than so many bytes per core, unless it is a single file.
 MIN_BATCHES = 3
 MAX_BATCH_BYTES_PER_CORE = 256 << 20
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """When a stream runs, and in what portions it publishes."""
+
+    trigger: Trigger = field(default_factory=lambda: UNTIL_CAUGHT_UP)
+    source: str = "inbox"
+    """Tells the stream's checkpoint from those of others that write to the same tables."""
+    max_rows: int = STEP_ROWS
+    """A larger batch is published in ranges of ascending ids."""
+    min_steps: int = 1
+    """The least number of such ranges."""
+
+
+class _Stock(NamedTuple):
+    edition: int
+    """Goes up whenever a known file has changed."""
+    files: int
+    bytes: int
+
+
 def read_inbox(spark: SparkSession, inbox: str, table: str, **options: object) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder or match a glob, in a table's schema.
 
@@ -37,55 +62,113 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, **options: object) -
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
 
 
-def unseen(tables: Tables, batch: DataFrame, key: str, holders: Mapping[str, str]) -> DataFrame:
-    """The batch's rows, each `key` once, that none of some tables holds in the named column.
-
-    That makes a load indifferent to rows that are delivered again, in whatever file or batch.
-    """
-    rows = batch.dropDuplicates([key])
-    filled = [table for table in holders if tables.folders(table)]
-    if not filled:
-        return rows
-    held = union_all(tables.read(table).select(holders[table]).toDF(key) for table in filled)
-    return absent_from(rows, within_range_of(held, batch, key), key)
+def changed_row(row_id: int) -> ChangedInputError:
+    """The error for an id that a stream has been given with two different contents."""
+    return ChangedInputError(
+        f"row {row_id} was streamed before with other content; "
+        "give new rows new ids, or stream into a new warehouse"
+    )
 
 
 def write_exactly_once(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply_batch: Callable[[Draft, DataFrame], object],
-    trigger: Trigger = UNTIL_CAUGHT_UP,
+    apply_rows: Callable[[Draft, DataFrame], object],
+    schedule: Schedule | None = None,
+    key: str = "id",
+    consume_state: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start a query that applies each batch to the warehouse in one update.
+    """Start a query that applies each batch to the warehouse, a range of ids per update.
+
+    After a failure Spark offers the last batch again. Its number and the last id of each range are
+    published together with the rows, so the query goes on after what is already in the tables. For
+    that the checkpoint has to stay with the warehouse, and is kept inside it.
+
+    The id and `fingerprint` of every row go to `<name>_receipts`. A row that is delivered again is
+    dropped, and another row under a known id fails the query with `ChangedInputError`.
 
-    After a failure Spark offers the last batch again. The batch's number is published together
-    with its rows, so a batch that is already in the tables is recognized and skipped. For that the
-    checkpoint has to stay with the warehouse, and is kept inside it. A table is compacted when its
-    appends have piled up, so its list of folders stays bounded.
+    Args:
+        stream: The rows. Unless they have a fingerprint, it is that of all their columns.
+        warehouse: Where they go.
+        name: The name of the job.
+        apply_rows: Writes one range of rows.
+        schedule: By default the query runs until it has caught up.
+        key: A bigint column that identifies a row.
+        consume_state: For a query that keeps its ids in Spark's state store, in place of receipts.
+            It has to compute the whole batch, which commits the state, and return the stored rows.
     """
+    schedule = schedule or Schedule()
+    checkpoint = f"{name}/{schedule.source}"
+    mark = f"{checkpoint}/high_water_mark"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        if number <= warehouse.last_batch(name):
-            return
-        with temporary_steps(warehouse.spark), warehouse.update() as draft:
-            apply_batch(draft, batch)
-            for table in filter(draft.is_scattered, draft.names()):
-                draft.compact(table, keep_adopted=True)
-            draft.finish_batch(name, number)
-
+        with temporary_steps(warehouse.spark):
+            if consume_state:
+                batch = consume_state(batch)
+            if number <= warehouse.last_batch(checkpoint):
+                return
+            if (last_id := warehouse.note(mark, None)) is not None:
+                batch = batch.where(F.col(key) > last_id)
+            steps = id_ranges(batch, schedule.max_rows, schedule.min_steps, key)
+            # Even a batch without rows is applied, which creates the stream's tables.
+            for step in steps or [IdRange(batch, key, 0, -1, 0, 0)]:
+                with warehouse.step() as draft:
+                    apply_rows(draft, step.rows if consume_state else _received(draft, step, name))
+                    draft.set_note(mark, step.last_id if step.remaining else None)
+                    if not step.remaining:
+                        draft.finish_batch(checkpoint, number)
+
+    if consume_state is None:
+        stream = with_fingerprint(stream)
     return (
         stream.writeStream.foreachBatch(apply_once)
-        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
-        .trigger(**trigger)
+        .outputMode("update" if consume_state else "append")
+        .option("checkpointLocation", f"{warehouse.root}/streams/{checkpoint}")
+        .trigger(**schedule.trigger)
         .start()
     )
 
 
+def _received(draft: Draft, step: IdRange, name: str) -> DataFrame:
+    """The step's rows that come for the first time, once each, having written their receipts.
+
+    Earlier receipts are read only within the step's range, and not at all above their highest id.
+    """
+    receipts, key, rows = f"{name}_receipts", step.key, step.rows
+    sightings = [rows.select(key, "fingerprint", F.lit(True).alias("is_incoming"))]
+    highest = draft.note(receipts, step.first_id - 1)
+    if step.first_id <= highest:
+        in_range = draft.read(receipts).where(F.col(key).between(step.first_id, step.last_id))
+        sightings.append(narrowed(in_range, rows, key))
+    by_id = union_all(sightings).groupBy(key).agg(
+        *named(
+            fingerprint=F.min("fingerprint"),
+            has_changed=F.min("fingerprint") != F.max("fingerprint"),
+            copies=F.count("is_incoming"),
+            is_new=F.count("is_incoming") == F.count("*"),
+        )
+    )
+    found = Observation()
+    findings = named(changed=F.min(F.when(F.col("has_changed"), F.col(key))), rows=F.sum("copies"))
+    new_ids = by_id.observe(found, *findings).where("is_new").select(key, "fingerprint")
+    written = draft.append(receipts, new_ids)
+    if found.get["changed"] is not None:
+        raise changed_row(found.get["changed"])
+    draft.set_note(receipts, max(highest, step.last_id))
+    if written.count == found.get["rows"]:
+        return rows
+    return rows.dropDuplicates([key]).join(written.rows, key, "left_semi")
+
+
 def follow(
-    warehouse: Warehouse, data_dir: str, table: str, start: Callable[..., StreamingQuery]
+    warehouse: Warehouse,
+    data_dir: str,
+    table: str,
+    start: Callable[..., StreamingQuery],
+    max_rows: int = STEP_ROWS,
 ) -> None:
-    """Stream a table from where it lies, in bounded batches, until the stream has caught up.
+    """Stream a table from where it lies, in bounded steps, until the stream has caught up.
 
     An interrupted run goes on where it stopped, and a later one takes the files that have come
     since. If a file has been rewritten, its source is read again, and the load skips what it knows.
@@ -94,17 +177,29 @@ def follow(
         warehouse: Where the stream writes.
         data_dir: A data folder or a warehouse.
         table: One of its tables: a file, a folder of files, or a partitioned folder.
-        start: Starts the query on a stream, given the name of its `source`.
+        start: Starts the query on a stream, given its `schedule`.
+        max_rows: The most rows to publish at a time.
+
+    Raises:
+        ChangedInputError: The table has other content under an id that has been streamed.
     """
     spark = warehouse.spark
     for location, pattern in _sources(warehouse, data_dir, table).items():
         source = f"{table}_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
-        edition, size = _take_stock(warehouse, source, pattern)
+        stock = _take_stock(warehouse, source, pattern)
         most = MAX_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        limit = min(math.ceil(size / MIN_BATCHES), most)
+        limit = min(math.ceil(stock.bytes / MIN_BATCHES), most)
         # By default Spark would ignore a file that arrives with a time more than a week old.
         stream = read_inbox(spark, pattern, table, maxBytesPerTrigger=limit, maxFileAge="36500d")
-        start(stream, source=f"{source}_{edition}").awaitTermination()
+        min_steps = math.ceil(MIN_BATCHES / stock.files)
+        schedule = Schedule(UNTIL_CAUGHT_UP, f"{source}_{stock.edition}", max_rows, min_steps)
+        try:
+            start(stream, schedule=schedule).awaitTermination()
+        except StreamingQueryException as failure:
+            # Of an error in a batch function, only the text comes back through the JVM.
+            if refusal := re.search(f"{ChangedInputError.__name__}: (.*)", str(failure)):
+                raise ChangedInputError(refusal[1]) from failure
+            raise
 
 
 def _sources(warehouse: Warehouse, data_dir: str, table: str) -> dict[str, str]:
@@ -135,8 +230,7 @@ def _any_of(parent: str, paths: Sequence[str]) -> str:
     return f"{parent}/{{{','.join(names)}}}"
 
 
-def _take_stock(warehouse: Warehouse, source: str, pattern: str) -> tuple[int, int]:
-    """The source's edition, which goes up whenever a known file has changed, and its bytes."""
+def _take_stock(warehouse: Warehouse, source: str, pattern: str) -> _Stock:
     stock = f"followed_{source}"
     with warehouse.update() as draft:
         now = draft.replace(stock, list_files(draft.spark, pattern), {"bytes": F.sum("size")})
@@ -144,4 +238,4 @@ def _take_stock(warehouse: Warehouse, source: str, pattern: str) -> tuple[int, i
             altered = warehouse.read(stock).join(now.rows, now.rows.columns, "left_anti")
             if not altered.join(now.rows, "file_name", "left_semi").isEmpty():
                 draft.set_note(stock, draft.note(stock, 0) + 1)
-    return warehouse.note(stock, 0), now.metrics["bytes"] or 1
+    return _Stock(warehouse.note(stock, 0), now.count or 1, now.metrics["bytes"] or 1)

@@ -1,6 +1,5 @@
 """Tables that a stream keeps current. Neither the order of rows nor their redelivery matters."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,97 +7,129 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldgrant.functions.numbers import total_or_zero
+from fieldgrant.operators.batching import STEP_ROWS
 from fieldgrant.operators.dedupe import first_rows
 from fieldgrant.operators.joins import absent_from
 from fieldgrant.operators.reshape import named
-from fieldgrant.plans.operational.intake import OK, strict_intake
+from fieldgrant.plans.operational.intake import strict_intake
 from fieldgrant.plans.reports.measures import reported_crop
 from fieldgrant.programs import SEEDS, program_tag
 from fieldgrant.sources.deliveries import as_deliveries, is_pending
+from fieldgrant.sources.ledger import fingerprint
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Draft, Tables, Warehouse
-from fieldgrant.streaming.runtime import (
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    follow,
-    unseen,
-    write_exactly_once,
-)
+from fieldgrant.streaming.runtime import Schedule, changed_row, follow, write_exactly_once
 from fieldgrant.workspace import materialize, run_together
 
 RECIPIENT_SIGHTINGS = "new_recipient_sightings"
+RECIPIENT_RECEIPTS = "new_recipient_receipts"
 MONTHLY_TOTALS = "monthly_totals"
 
 
-def _once_each(
-    view: str, fold: Callable[[Draft, DataFrame], object]
-) -> Callable[[Draft, DataFrame], None]:
-    """A batch function that folds only rows with new ids into a view, and notes those ids."""
-    counted = f"{view}_ids"
-
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        fresh = materialize(unseen(draft, batch, "id", {counted: "id"}))
-        note_ids = partial(draft.append, counted, fresh.select("id"))
-        run_together(draft.spark, partial(fold, draft, fresh), note_ids)
-
-    return apply
-
-
 def start_recipient_register(
     seeds: DataFrame,
     warehouse: Warehouse,
     recipients: DataFrame,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    source: str = "inbox",
+    schedule: Schedule | None = None,
 ) -> StreamingQuery:
     """Register the people in a stream of seed rows whom `recipients` lacks.
 
-    Each batch appends one row per person that it has seen, so its cost does not grow with the
-    register. `new_recipients` reads the register.
+    Spark's state store holds each person's first row and count, and the id of every row. A batch
+    touches only its own keys there and appends the people that it has changed, so it reads nothing
+    that the stream has written before. `new_recipients` reads the register.
+    """
+    source = (schedule or Schedule()).source
+
+    def consume(batch: DataFrame) -> DataFrame:
+        updates = materialize(batch)
+        if changed := updates.where(F.isnotnull("row_id") & (F.col("deliveries") > 1)).first():
+            raise changed_row(changed.row_id)
+        return updates
+
+    def register(draft: Draft, updates: DataFrame) -> None:
+        own = updates.withColumn("source", F.lit(source))
+        people = own.where(F.isnull("row_id")).select("cedula", "first.*", "deliveries", "source")
+        ids = own.where(F.isnotnull("row_id")).selectExpr("row_id AS id", "fingerprint", "source")
+        run_together(
+            draft.spark,
+            partial(draft.append, RECIPIENT_SIGHTINGS, absent_from(people, recipients, "cedula")),
+            partial(draft.append, RECIPIENT_RECEIPTS, ids),
+        )
+        draft.set_note(RECIPIENT_RECEIPTS, sorted({source, *draft.note(RECIPIENT_RECEIPTS, [])}))
+
+    state = _register_state(_sightings(seeds, warehouse, source))
+    return write_exactly_once(state, warehouse, "new_recipients", register, schedule, "lot", consume)
+
+
+def _sightings(seeds: DataFrame, tables: Tables, source: str) -> DataFrame:
+    """The pending rows that no other source has brought. One that differs has two `versions`.
+
+    Each source has a state of its own, and a rewritten file begins a new one. Only then are there
+    other sources, whose receipts say what they have counted.
     """
-    intake = strict_intake(as_deliveries(seeds, SEEDS).where(is_pending()))
-    people = intake.where(F.col("status") == OK).select(
-        "cedula", "id", "nombres_completos", "telefono", "genero", "address.canton"
+    first = F.struct(
+        F.col("id").alias("first_id"), "nombres_completos", "telefono", "genero", "address.canton"
     )
+    intake = strict_intake(as_deliveries(seeds.where(is_pending()), SEEDS))
+    rows = intake.select("id", "cedula", first.alias("first"), "fingerprint")
+    if set(tables.note(RECIPIENT_RECEIPTS, [])) <= {source}:
+        return rows.withColumn("versions", F.lit(1))
+    foreign = tables.read(RECIPIENT_RECEIPTS).where(F.col("source") != source)
+    compared = rows.join(foreign.selectExpr("id", "fingerprint AS known"), "id", "left")
+    versions = F.when(F.isnull("known"), 1).otherwise(2).alias("versions")
+    return compared.where(~F.equal_null("known", "fingerprint")).select(*rows.columns, versions)
 
-    def register(draft: Draft, batch: DataFrame) -> None:
-        rows = batch.withColumnRenamed("id", "first_id")
-        seen = first_rows(rows, "cedula", "first_id", deliveries=F.count("*"))
-        draft.append(RECIPIENT_SIGHTINGS, absent_from(seen, recipients, "cedula"))
 
-    apply = _once_each(RECIPIENT_SIGHTINGS, register)
-    return write_exactly_once(people, warehouse, f"new_recipients/{source}", apply, trigger)
+def _register_state(sightings: DataFrame) -> DataFrame:
+    """A stream of updates under two kinds of key: a person's `cedula`, and a `row_id`.
+
+    Both count their distinct rows as `deliveries`, so an id with more than one has changed. A
+    person and their rows share a `lot`, by which they are published together.
+    """
+    of_row = F.struct(*named(row_id=F.col("id"), cedula=F.lit(None).cast("string")))
+    of_person = F.struct(*named(row_id=F.lit(None).cast("bigint"), cedula=F.col("cedula")))
+    keyed = sightings.dropDuplicates(["id", "fingerprint"]).select(
+        F.inline(F.array(of_row, of_person)),
+        F.hash("cedula").cast("bigint").alias("lot"),
+        "id", "first", "fingerprint", "versions",
+    )
+    return keyed.dropna("all", subset=["row_id", "cedula"]).groupBy("row_id", "cedula").agg(
+        *named(
+            first=F.min_by(F.when(F.isnull("row_id"), F.col("first")), "id"),
+            deliveries=F.sum("versions"),
+            fingerprint=F.min("fingerprint"),
+            lot=F.min("lot"),
+        )
+    )
 
 
 def new_recipients(tables: Tables) -> DataFrame:
     """One row per registered person, from their row with the lowest id, even if it came last."""
-    sightings = tables.read(RECIPIENT_SIGHTINGS)
-    return first_rows(sightings, "cedula", "first_id", deliveries=F.sum("deliveries"))
+    updates = tables.read(RECIPIENT_SIGHTINGS)
+    latest = first_rows(updates, ["source", "cedula"], "first_id", deliveries=F.max("deliveries"))
+    return first_rows(latest.drop("source"), "cedula", "first_id", deliveries=F.sum("deliveries"))
 
 
 def stream_recipient_register(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, max_rows: int = STEP_ROWS
 ) -> DataFrame:
     """Stream the staged seed rows and return the register of the people who are new in them."""
     warehouse = Warehouse(spark, warehouse_dir)
     recipients = read_table(spark, data_dir, "beneficiario")
     start = partial(start_recipient_register, warehouse=warehouse, recipients=recipients)
-    follow(warehouse, data_dir, SEEDS.staging_table, start)
+    follow(warehouse, data_dir, SEEDS.staging_table, start, max_rows)
     return new_recipients(warehouse)
 
 
 def start_monthly_totals(
-    grants: DataFrame,
-    warehouse: Warehouse,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    source: str = "inbox",
+    grants: DataFrame, warehouse: Warehouse, schedule: Schedule | None = None
 ) -> StreamingQuery:
     """Keep `monthly_totals` of a stream of grants, per program, crop and month of delivery.
 
     There is no watermark on purpose. Grants are loaded months late, and one mistyped future date
     would close every open month. Each batch is added to the totals, one small row per group.
     """
-    dated = grants.where(F.isnotnull("fecha_entrega")).select(
+    measured = grants.select(
         "id",
         program_tag().alias("program"),
         reported_crop(),
@@ -109,6 +140,7 @@ def start_monthly_totals(
             hectares=F.col("hectareas_beneficiadas"),
             last_loaded=F.col("created_at"),
         ),
+        fingerprint(grants),
     )
     totals = named(
         grants=F.sum("grants"),
@@ -118,18 +150,18 @@ def start_monthly_totals(
     )
 
     def add(draft: Draft, batch: DataFrame) -> None:
-        rows = batch.drop("id")
+        rows = batch.where(F.isnotnull("month")).drop("id", "fingerprint")
         both = rows.unionByName(draft.read_or_empty(MONTHLY_TOTALS, rows))
         draft.replace(MONTHLY_TOTALS, both.groupBy("program", "crop", "month").agg(*totals))
 
-    apply = _once_each(MONTHLY_TOTALS, add)
-    return write_exactly_once(dated, warehouse, f"{MONTHLY_TOTALS}/{source}", apply, trigger)
+    return write_exactly_once(measured, warehouse, MONTHLY_TOTALS, add, schedule)
 
 
 def stream_monthly_totals(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, max_rows: int = STEP_ROWS
 ) -> DataFrame:
     """Stream the grants and return their totals per program, crop and month of delivery."""
     warehouse = Warehouse(spark, warehouse_dir)
-    follow(warehouse, data_dir, "beneficio", partial(start_monthly_totals, warehouse=warehouse))
+    start = partial(start_monthly_totals, warehouse=warehouse)
+    follow(warehouse, data_dir, "beneficio", start, max_rows)
     return warehouse.read(MONTHLY_TOTALS)

@@ -15,6 +15,7 @@ from fieldgrant.plans.operational.loader import open_store
 from fieldgrant.programs import PLANTS
 from fieldgrant.sources import warehouse as warehouse_module
 from fieldgrant.sources.filesystem import FileSystem
+from fieldgrant.sources.ledger import ChangedInputError
 from fieldgrant.sources.tables import read_table
 from fieldgrant.sources.warehouse import Draft, Warehouse
 from fieldgrant.streaming import runtime
@@ -22,7 +23,7 @@ from fieldgrant.streaming.loads import start_operational_load
 from fieldgrant.streaming.runtime import read_inbox
 from fieldgrant.streaming.views import new_recipients, start_recipient_register
 from tests.comparison import differences
-from tests.tables import is_key, linked, orphans, rows_of
+from tests.tables import is_key, linked, orphans, record, rows_of
 from tests.test_star import DIMENSION_KEYS
 
 GRANT = {"tipo_cultivo": "ARROZ", "fecha_entrega": date(2024, 5, 1), "monto": 1}
@@ -245,3 +246,71 @@ def test_a_row_that_is_delivered_again_becomes_one_grant(spark, warehouse_dir, d
         stream = deliver("stg_plantas", row, row)
         start_operational_load(stream, warehouse, PLANTS).awaitTermination()
     assert warehouse.read("beneficio").count() == warehouse.read("load_ledger").count() == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (streaming.stream_staging_ingest, "feed_records", "line"),
+        (streaming.stream_operational_load, "stg_fertilizante", "cedula"),
+        (streaming.stream_fact_append, "beneficio", "acta"),
+        (streaming.stream_star_refresh, "beneficio", "tipo_cultivo"),
+        (streaming.stream_recipient_register, "stg_semilla", "cedula"),
+        (streaming.stream_monthly_totals, "beneficio", "tipo_cultivo"),
+    ],
+)
+def test_other_content_under_a_streamed_id_is_refused(
+    spark, make_data, warehouse_dir, job, table, column
+):
+    base = record("PLANTAS", {"CEDULA": ""}) if table == "feed_records" else {}
+    data, other = (make_data(**{table: [base | {column: value}]}) for value in ("A", "BB"))
+    job(spark, data, warehouse_dir)
+    shutil.copyfile(Path(other, f"{table}.parquet"), Path(data, f"{table}.parquet"))
+    with pytest.raises(ChangedInputError, match="row 1 was streamed before with other content"):
+        job(spark, data, warehouse_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "total"),
+    [
+        (streaming.stream_monthly_totals, "monthly_totals", "grants"),
+        (streaming.stream_recipient_register, "new_recipient_sightings", "deliveries"),
+    ],
+)
+def test_a_single_file_is_published_in_ranges_and_resumed_after_the_last(
+    spark, make_data, warehouse_dir, stopped_at, job, table, total
+):
+    data = make_data(beneficio=[GRANT] * 9, stg_semilla=[{"cedula": name} for name in "ABC" * 3])
+    with stopped_at(table, occurrence=3):
+        job(spark, data, warehouse_dir)
+    assert Warehouse(spark, warehouse_dir).read(table).groupBy().sum(total).first()[0] == 6
+    assert job(spark, data, warehouse_dir).groupBy().sum(total).first()[0] == 9
+
+
+def test_the_register_knows_its_rows_from_the_state_store_alone(
+    spark, empty_data, warehouse_dir, deliver
+):
+    warehouse = Warehouse(spark, warehouse_dir)
+    recipients = read_table(spark, empty_data, "beneficiario")
+
+    def run(*rows: dict) -> None:
+        stream = deliver("stg_semilla", *rows)
+        start_recipient_register(stream, warehouse, recipients).awaitTermination()
+
+    late, early = {"id": 5, "cedula": "A"}, {"id": 2, "cedula": "A", "genero": "F"}
+    run(late, late)
+    for file in Path(warehouse_dir).glob("writes/write=new_recipient_receipts-*/*.parquet"):
+        file.write_text("made unreadable for the test")
+    run(late, early)
+    assert rows_of(new_recipients(warehouse), "first_id", "genero", "deliveries") == [(2, "F", 2)]
+    with pytest.raises(StreamingQueryException, match="row 5 was streamed before"):
+        run(late | {"telefono": "555"})
+
+
+def test_a_rewritten_file_adds_only_its_new_rows_to_the_register(spark, make_data, warehouse_dir):
+    rows = [{"id": key, "cedula": "A"} for key in (7, 5, 2)]
+    data, later = make_data(stg_semilla=rows[:2]), make_data(stg_semilla=rows[1:])
+    streaming.stream_recipient_register(spark, data, warehouse_dir)
+    shutil.copyfile(Path(later, "stg_semilla.parquet"), Path(data, "stg_semilla.parquet"))
+    register = streaming.stream_recipient_register(spark, data, warehouse_dir)
+    assert rows_of(register, "first_id", "deliveries") == [(2, 3)]
