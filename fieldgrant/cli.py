@@ -11,6 +11,7 @@ from fieldgrant.plans.staging.intake import receive_files
 from fieldgrant.session import build_session
 from fieldgrant.sources.feeds import FEEDS
 from fieldgrant.sources.files import read_catalogue_files
+from fieldgrant.sources.framing import Framing
 from fieldgrant.sources.tables import link_tables
 from fieldgrant.sources.warehouse import Warehouse
 
@@ -43,6 +44,13 @@ def _parser() -> argparse.ArgumentParser:
     receive.add_argument("path", help="a file, a folder or a glob")
     receive.add_argument("--warehouse", required=True)
     receive.add_argument("--split-at", choices=LINE_ENDS, help="end records here, despite quotes")
+    rules = "; ".join(f"{framing.name.lower()}: {framing.value}" for framing in Framing)
+    receive.add_argument(
+        "--framing",
+        choices=[framing.name.lower() for framing in Framing],
+        default="checked",
+        help=f"when several lines are one record ({rules})",
+    )
     receive.set_defaults(action=_receive)
 
     catalogue = commands.add_parser("catalogue", help="replace the crop catalogue from JSON files")
@@ -79,8 +87,8 @@ def _list_jobs(_arguments: argparse.Namespace) -> None:
 
 def _receive(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), arguments.warehouse)
-    separator = LINE_ENDS.get(arguments.split_at)
-    files = receive_files(warehouse, arguments.path, arguments.feed, separator)
+    separator, framing = LINE_ENDS.get(arguments.split_at), Framing[arguments.framing.upper()]
+    files = receive_files(warehouse, arguments.path, arguments.feed, separator, framing)
     files.orderBy("modified", ascending=False).show(truncate=False)
 
 

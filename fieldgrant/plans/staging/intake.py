@@ -8,14 +8,16 @@ from pyspark.sql.types import StructType
 
 from fieldgrant.functions.text import or_default
 from fieldgrant.operators.joins import lookup
-from fieldgrant.operators.reshape import named
+from fieldgrant.operators.ordering import with_preceding
+from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.sources.feeds import FEEDS
 from fieldgrant.sources.files import list_files, read_records
+from fieldgrant.sources.framing import Framing
 from fieldgrant.sources.ledger import LEDGER, ChangedInputError
-from fieldgrant.sources.records import with_cells
+from fieldgrant.sources.records import split_record, with_cells
 from fieldgrant.sources.schemas import SCHEMAS
 from fieldgrant.sources.warehouse import Draft, Tables, Warehouse
-from fieldgrant.workspace import materialize, temporary_steps
+from fieldgrant.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -23,47 +25,55 @@ RECORDS = "feed_records"
 RECEIVED_FILES = "received_files"
 QUARANTINE = "quarantine_files"
 
-RECORD_SCHEMA = f"{SCHEMAS[RECORDS]}, position bigint"
+RECORD_SCHEMA = f"{SCHEMAS[RECORDS]}, position bigint, first_line bigint, line_count bigint"
 FILE_SCHEMA = """
     feed string, file_name string, size bigint, modified timestamp, records bigint,
-    malformed bigint"""
+    malformed bigint, lines bigint"""
 
 FILE = ["feed", "file_name"]
 
 
 def receive_files(
-    warehouse: Warehouse, path: str, feed: str | Column, record_separator: str | None = None
+    warehouse: Warehouse,
+    path: str,
+    feed: str | Column,
+    record_separator: str | None = None,
+    framing: Framing = Framing.CHECKED,
 ) -> DataFrame:
     """Take the new and the changed files under a path into `feed_records`, in order of arrival.
 
     A file is known by its path, size and time. A changed one has its records replaced; those that
     it still has keep their ids, so that they are not loaded twice. Records that are not well-formed
-    are also listed, with file and position, in `quarantine_files`.
+    are also listed, with file, position and line number, in `quarantine_files`. An unclosed quote
+    makes one such record of its own line, and spoils no other.
 
     Args:
         warehouse: Where the records go.
         path: A file, a folder or a glob. Each file begins with its own header.
         feed: The files' feed, or an expression that tells it from their `file_name`.
         record_separator: As for `read_records`. By default line breaks within quotes are kept.
+        framing: As for `read_records`. With `SALVAGE`, only well-formed records reach `feed_records`.
 
     Returns:
-        All files received so far, with their counts of `records` and of `malformed` ones.
+        All files received so far, with their counts of `records`, of `malformed` ones among them,
+        and of the `lines` that they take up.
 
     Raises:
         ChangedInputError: A changed file has lost or altered a record that has become a grant.
     """
     spark = warehouse.spark
     listed = list_files(spark, path).withColumn("feed", F.lit(feed))
-    with temporary_steps(spark), warehouse.update() as draft:
+    with warehouse.step() as draft:
         draft.create(RECORDS, RECORD_SCHEMA)
         draft.create(RECEIVED_FILES, FILE_SCHEMA)
         known = draft.read(RECEIVED_FILES)
         fresh = materialize(listed.join(known, listed.columns, "left_anti"))
         if not fresh.isEmpty():
-            records = _numbered(draft, read_records(spark, path, record_separator, fresh), fresh)
+            found = read_records(spark, path, record_separator, fresh, framing)
+            records = _numbered(draft, found, fresh)
             if not fresh.join(known, FILE, "left_semi").isEmpty():
                 records = _superseding(draft, records, fresh.select(*FILE))
-            _write(draft, records, fresh)
+            _write(draft, records, fresh, keep_malformed=framing is not Framing.SALVAGE)
     return warehouse.read(RECEIVED_FILES)
 
 
@@ -77,6 +87,19 @@ def received_cells(tables: Tables) -> DataFrame:
     return split.select(*FILE, "position", "well_formed", cells)
 
 
+def salvaged_lines(tables: Tables) -> DataFrame:
+    """What became of every line after the headers of files that were received with `SALVAGE`.
+
+    Each row covers `line_count` lines from `first_line`. It is an `accepted` record with its
+    `cells`, or one quarantined `raw_line`.
+    """
+    place = (*FILE, "first_line", "line_count")
+    cells = named(accepted=F.lit(True), cells=split_record(F.col("line")))
+    raw = named(accepted=F.lit(False), raw_line=F.col("line"))
+    parts = (RECORDS, cells), (QUARANTINE, raw)
+    return union_all(tables.read(table).select(*place, *content) for table, content in parts)
+
+
 def _numbered(draft: Draft, records: DataFrame, files: DataFrame) -> DataFrame:
     """Add `feed`, `received_at`, and a `record_id` above all that have ever been given out."""
     last_id = draft.note(RECORDS, None)
@@ -97,11 +120,9 @@ def _numbered(draft: Draft, records: DataFrame, files: DataFrame) -> DataFrame:
 
 def _superseding(draft: Draft, records: DataFrame, files: DataFrame) -> DataFrame:
     """Withdraw the files' earlier records, and hand their ids on to the equal new ones."""
-    content = [*FILE, "header", "line"]
-    nth = F.row_number().over(Window.partitionBy(*content).orderBy("position"))
     earlier = lookup(draft.read(RECORDS), files, FILE, "left_semi", "record_id")
-    old_ids = earlier.select(*content, nth.alias("nth"), F.col("record_id").alias("old_id"))
-    paired = materialize(records.withColumn("nth", nth).join(old_ids, [*content, "nth"], "full"))
+    old_ids = _counted_off(earlier).withColumnRenamed("record_id", "old_id").drop("position")
+    paired = materialize(_counted_off(records).join(old_ids, [*FILE, "digest", "preceding"], "full"))
 
     if draft.has(LEDGER):
         tables = F.create_map(*(F.lit(name) for each in FEEDS for name in (each.name, each.table)))
@@ -115,17 +136,28 @@ def _superseding(draft: Draft, records: DataFrame, files: DataFrame) -> DataFram
     for table in (RECORDS, QUARANTINE):
         draft.replace(table, lookup(draft.read(table), files, FILE, "left_anti", "record_id"))
     draft.replace(RECEIVED_FILES, draft.read(RECEIVED_FILES).join(files, FILE, "left_anti"))
-    current = paired.where(F.isnotnull("position"))
-    return current.withColumn("record_id", F.coalesce("old_id", "record_id"))
-
-
-def _write(draft: Draft, records: DataFrame, files: DataFrame) -> None:
-    schema = StructType.fromDDL(RECORD_SCHEMA)
-    rows = records.select(*schema.names)
-    written = draft.route(rows, F.lit(RECORDS), {RECORDS: schema}, append_to=[RECORDS])
-    faulty = with_cells(written.rows, F.array_size).where(~F.col("well_formed"))
-    set_aside = draft.append(QUARANTINE, faulty.select(*FILE, "position", "record_id", "line"))
-    for name, counted in (("records", written.rows), ("malformed", set_aside.rows)):
-        files = files.join(counted.groupBy(*FILE).agg(F.count("*").alias(name)), FILE, "left")
-    taken = draft.append(RECEIVED_FILES, files.fillna(0))
+    inherited = records.join(paired.select("record_id", "old_id").dropna(), "record_id", "left")
+    return inherited.withColumn("record_id", F.coalesce("old_id", "record_id"))
+
+
+def _counted_off(records: DataFrame) -> DataFrame:
+    """Each record's `digest`, and the number of equal ones `preceding` it in its file.
+
+    A sheet can end in millions of equal blank lines, so they are counted in blocks.
+    """
+    digest = F.sha2(F.to_json(F.struct("header", "line")), 256)
+    slim = records.select(*FILE, "position", "record_id", *named(digest=digest, one=F.lit(1)))
+    return with_preceding(slim, "position", "one", [*FILE, "digest"]).drop("one", "overall")
+
+
+def _write(draft: Draft, records: DataFrame, files: DataFrame, keep_malformed: bool) -> None:
+    schema, well_formed = StructType.fromDDL(RECORD_SCHEMA), F.col("well_formed")
+    destination = F.when(well_formed | keep_malformed, RECORDS).otherwise("nowhere")
+    rows = records.select(*schema.names, well_formed)
+    written = draft.route(rows, destination, {RECORDS: schema}, append_to=[RECORDS])
+    place = (*FILE, "position", "first_line", "line_count", "record_id")
+    set_aside = draft.append(QUARANTINE, written.rows.where(~well_formed).select(*place, "line"))
+    counts = named(records=F.count("*"), malformed=F.count_if(~well_formed), lines=F.sum("line_count"))
+    accounts = files.join(written.rows.groupBy(*FILE).agg(*counts), FILE, "left")
+    taken = draft.append(RECEIVED_FILES, accounts.fillna(0))
     log.info("%d files: %d records, %d malformed", taken.count, written.count, set_aside.count)

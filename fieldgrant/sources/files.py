@@ -2,23 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrant.operators.dedupe import first_known
 from fieldgrant.operators.joins import lookup
 from fieldgrant.operators.reshape import named, union_all
+from fieldgrant.sources.framing import Framing, judge_lines, place_lines, without_return
 from fieldgrant.sources.lookups import CROP_ATTRIBUTES, CROP_SCHEMA
+from fieldgrant.sources.records import with_returns_quoted
 from fieldgrant.workspace import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Matches a line that ends within a quoted cell. A quote opens a cell only at the cell's start.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
-ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
-
-BLOCK = ["file_name", "block"]
-
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """`file_name`, `size` and `modified` of the files under a path or glob. None is opened."""
@@ -33,22 +29,25 @@ def read_records(
     path: str,
     record_separator: str | None = None,
     only: DataFrame | None = None,
+    framing: Framing = Framing.CHECKED,
 ) -> DataFrame:
     """The records of the comma-separated UTF-8 files under a path or glob, still unparsed.
 
     A record ends at a line feed, or CR LF, outside quotes. Spark's CSV reader would need one task
-    per file for that. Here every block of a file is read by itself and judged twice, as beginning
-    inside and outside a quoted cell, and the blocks before it then say which it is.
+    per file for that, and would let an unclosed quote swallow the lines after it. Here every block
+    of a file is read by itself, and a line that begins no sound record is returned alone.
 
     Args:
         spark: The session.
         path: A file, a folder or a glob.
-        record_separator: If given, records end there whatever their quotes. That suits files with
-            unclosed quotes, each of which would else swallow the lines up to the next quote.
+        record_separator: If given, records end there whatever their quotes.
         only: Rows of `list_files`, if not all files are wanted.
+        framing: When several lines are one record.
 
     Returns:
-        `file_name`, its `header`, and each further record as `line` with its `position` from 1.
+        `file_name`, its `header`, and each further record as `line`, with its `position` from 1,
+        its `first_line` and `line_count`, and whether it is `well_formed`. If it is, cells with a
+        lone carriage return have been put in quotes.
     """
     text = spark.read.text(path, lineSep=record_separator or "\n", recursiveFileLookup=True)
     if only is not None:
@@ -64,70 +63,35 @@ def read_records(
     )
     if only is not None:
         lines = lookup(lines, only.select("file_name"), "file_name", "left_semi", "block")
-    placed = _placed_lines(lines, heed_quotes=record_separator is None)
-
-    is_whole = F.col("begins") & F.col("ends")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "number", "line")))["line"]
-    joined = F.array_join(in_order, "\n").alias("line")
-    mended = placed.where(~is_whole).groupBy("file_name", "position").agg(joined)
-    records = placed.where(is_whole).select(*mended.columns).union(mended)
-    if record_separator is None:
-        bare = F.left("line", F.length("line") - 1)
-        ends_in_return = F.col("line").endswith("\r")
-        records = records.withColumn("line", F.when(ends_in_return, bare).otherwise(F.col("line")))
-    header = F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", "").alias("header")
-    headers = materialize(records.where(F.col("position") == 0).select("file_name", header))
-    return lookup(records.where(F.col("position") > 0), headers, "file_name", "inner", "position")
-
-
-def _placed_lines(lines: DataFrame, heed_quotes: bool) -> DataFrame:
-    """Add the `position` of each line's record in its file, and if the line `begins` or `ends` it.
-
-    The state between two lines is 1 within a quoted cell, else 0. `after` is the state after a line
-    and `closed` the records that have ended by then, both for either state at the block's start.
-    """
-    texts = F.col("line"), F.concat(F.lit('"'), "line")
-    by_quotes = F.array(*(text.rlike(ENDS_IN_QUOTES).cast("int") for text in texts))
-    effect = F.when(F.col("line").contains('"'), by_quotes).otherwise(F.lit([0, 1]))
-    in_block = Window.partitionBy(*BLOCK).orderBy("number")
-    closed = F.array(*(F.count_if(F.col("after")[state] == 0).over(in_block) for state in (0, 1)))
-    judged = lines.withColumn("effect", effect if heed_quotes else F.lit([0, 0]))
-    judged = materialize(_with_states(judged, in_block).withColumn("closed", closed))
-
-    # These windows see one row per block, not the lines.
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    last = named(effect=F.max_by("after", "number"), closed=F.max_by("closed", "number"))
-    closed_here = F.col("closed")[F.col("state")]
-    blocks = (
-        _with_states(judged.groupBy(*BLOCK).agg(*last), in_file)
-        .withColumn("state", F.col("before")[0])
-        .select(*BLOCK, "state", (F.sum(closed_here).over(in_file) - closed_here).alias("earlier"))
-    )
-    begins, ends = (F.col(states)[F.col("state")] == 0 for states in ("before", "after"))
-    position = F.col("earlier") + closed_here - ends.cast("int")
-    located = lookup(judged, materialize(blocks), BLOCK, "inner", "number")
-    return located.withColumns({"position": position, "begins": begins, "ends": ends})
-
-
-def _with_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add the states `before` and `after` each step, as pairs: for a start in state 0 and in 1.
-
-    A step's `effect` is the pair of states that it leads to from 0 and from 1. So it keeps the
-    state, flips it or sets it, and a state is that last set, flipped as often as it was since.
-    """
-    from_0, from_1 = F.col("effect")[0], F.col("effect")[1]
-    last_set = F.last(F.when(from_0 == from_1, from_0 + F.col("flips")), ignorenulls=True)
-
-    def after(start: int) -> Column:
-        return ((F.coalesce("last_set", F.lit(start)) + F.col("flips")) % 2).cast("int")
-
-    return (
-        steps.withColumn("flips", F.count_if(from_0 > from_1).over(in_order))
-        .withColumn("last_set", last_set.over(in_order))
-        .withColumn("after", F.array(after(0), after(1)))
-        .withColumn("before", F.coalesce(F.lag("after").over(in_order), F.lit([0, 1])))
-        .drop("effect", "flips", "last_set")
+    bare = F.col("line") if record_separator else without_return(F.col("line"))
+    judged = materialize(judge_lines(lines, bare))
+    placed = place_lines(judged, None if record_separator else framing)
+
+    records = _assembled(placed).withColumn("line", bare)
+    header = with_returns_quoted(F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", ""))
+    described = named(header=header, header_commas=F.col("commas"))
+    headers = materialize(records.where(F.col("position") == 0).select("file_name", *described))
+    headed = lookup(records.where(F.col("position") > 0), headers, "file_name", "inner", "position")
+    well_formed = F.coalesce(F.col("commas") == F.col("header_commas"), F.lit(False))
+    line = F.when(well_formed, with_returns_quoted(F.col("line"))).otherwise(F.col("line"))
+    judged_records = headed.withColumns({"line": line, "well_formed": well_formed})
+    return judged_records.drop("commas", "header_commas")
+
+
+def _assembled(placed: DataFrame) -> DataFrame:
+    """Placed lines as records, with `commas` between cells that are null if a record is invalid."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    own_commas = F.when(F.col("continues"), F.col("more_commas")).otherwise(F.col("commas"))
+    gathered = named(
+        line=F.array_join(in_order, "\n"),
+        first_line=F.min("line_no"),
+        line_count=F.count("*"),
+        commas=F.sum(own_commas),
     )
+    long = materialize(placed.where("is_spanned").groupBy("file_name", "position").agg(*gathered))
+    commas = F.when(F.col("is_whole"), F.col("commas"))
+    short = placed.where(~F.col("is_spanned"))
+    return long.union(short.select("file_name", "position", "line", "line_no", F.lit(1), commas))
 
 
 def read_catalogue_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -29,6 +29,19 @@ def split_record(record: Column) -> Column:
     return F.when(is_plain, F.split(record, ",")).when(is_valid, F.transform(raw_cells, _unquoted))
 
 
+def with_returns_quoted(record: Column) -> Column:
+    """The record with quotes around its bare cells that hold a carriage return, if it is valid so."""
+    lenient_cell = _CELL.replace(r"\r", "")
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({lenient_cell}),"), 1)
+
+    def quoted(cell: Column) -> Column:
+        is_bare = cell.contains("\r") & ~cell.startswith('"')
+        return F.when(is_bare, F.concat(F.lit('"'), cell, F.lit('"'))).otherwise(cell)
+
+    is_mendable = record.contains("\r") & record.rlike(rf"\A{lenient_cell}(?:,{lenient_cell})*+\z")
+    return F.when(is_mendable, F.array_join(F.transform(cells, quoted), ",")).otherwise(record)
+
+
 def _unquoted(cell: Column) -> Column:
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), inner).otherwise(cell)

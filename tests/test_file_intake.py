@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from fieldgrant.plans import operational
-from fieldgrant.plans.staging.intake import receive_files, received_cells
+from fieldgrant.plans.staging.intake import receive_files, received_cells, salvaged_lines
 from fieldgrant.sources.files import read_records
+from fieldgrant.sources.framing import Framing
 from fieldgrant.sources.ledger import ChangedInputError
 from fieldgrant.sources.warehouse import Warehouse
 from tests.tables import csv_record, rows_of
@@ -90,3 +91,75 @@ def test_a_row_added_to_a_loaded_file_is_loaded_and_an_altered_one_refused(
     assert Warehouse(spark, warehouse_dir).read("beneficio").count() == 2
     with pytest.raises(ChangedInputError, match="has become a grant"):
         receive("CEDULA\nB\nAA\n")
+
+
+def record_at(lines: list[str], first: int) -> tuple[list[str], int] | None:
+    """The cells and line count of the valid record that begins at a line, read letter by letter."""
+    cells, state = [""], "start"
+    for count, raw in enumerate(lines[first:], start=1):
+        text = raw.removesuffix("\r")
+        for letter in text:
+            if state == "quoted" and letter == '"':
+                state = "closed"
+            elif state == "quoted" or (state == "closed" and letter == '"'):
+                cells[-1], state = cells[-1] + letter, "quoted"
+            elif letter == ",":
+                cells, state = [*cells, ""], "start"
+            elif letter == '"' and state == "start":
+                state = "quoted"
+            elif letter == '"' or state == "closed":
+                return None
+            else:
+                cells[-1], state = cells[-1] + letter, "bare"
+        if state != "quoted":
+            return cells, count
+        cells[-1] += raw.removeprefix(text) + "\n"
+    return None
+
+
+def salvaged(text: str) -> list[tuple]:
+    """What `salvaged_lines` says of one file, from a plain reading in one pass."""
+    lines, rows, at = text.split("\n")[:-1], [], 1
+    header = record_at(lines[:1], 0)
+    while at < len(lines):
+        found = record_at(lines, at)
+        if header and found and len(found[0]) == len(header[0]):
+            rows.append((at + 1, found[1], True, found[0], None))
+        else:
+            rows.append((at + 1, 1, False, None, lines[at].removesuffix("\r")))
+        at += rows[-1][1]
+    return rows
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_salvaging_in_blocks_equals_a_plain_reading(spark, inbox, warehouse_dir, broadcast_limit):
+    chance = random.Random(broadcast_limit)
+    bits = ['"', '"', '""', ",", ",", '","', "a", "ñ", "\r", "\n", "\n", "\n", "\r\n", '"\n']
+    heads = ["A", "A,B", '"A","B,b",C\r', "", 'A,"B', '"A\nB",C']
+    texts = [f"{head}\n{''.join(chance.choices(bits, k=2500))}\n" for head in heads]
+    texts += ["A\n" + '"\n' * 1001, 'A,B\n1,"' + "a long, valid cell\n" * 200 + '"\n', "A\n"]
+    for number, text in enumerate(texts):
+        put(inbox / f"{number}.csv", text, age=number)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "900")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    warehouse = Warehouse(session, warehouse_dir)
+    files = receive_files(warehouse, str(inbox), "PLANTAS", framing=Framing.SALVAGE)
+
+    expected = [row for text in texts for row in salvaged(text)]
+    assert [row[2:] for row in rows_of(salvaged_lines(warehouse))] == expected
+    assert sum(count > 1 for _, count, *_ in expected) > 600
+    accounted = [lines for _, lines in rows_of(files, "file_name", "lines")]
+    assert accounted == [text.count("\n") - 1 for text in texts]
+
+
+def test_a_stray_quote_costs_one_line_even_if_a_later_one_would_close_it(
+    spark, inbox, warehouse_dir
+):
+    lines = ['0,"two\nlines",x', '1,"never closed,x', *(f"{n},fine,x" for n in range(20_000))]
+    put(inbox / "sheet.csv", "\n".join(["N,TEXT,MORE", *lines, '2,pipe,5"', ""]), age=0)
+    warehouse = Warehouse(spark, warehouse_dir)
+    files = receive_files(warehouse, str(inbox), "PLANTAS")
+    assert rows_of(files, "records", "malformed", "lines") == [(20_003, 2, 20_004)]
+    quarantined = rows_of(warehouse.read("quarantine_files"), "first_line", "line")
+    assert quarantined == [(4, '1,"never closed,x'), (20_005, '2,pipe,5"')]
