@@ -40,9 +40,10 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     References are decoded, white space is collapsed, and blocks are joined by line feeds; `<br>`
     ends a block. The article is the slot that holds most of the site's varying prose, the last if
-    several tie. Within it the template's own text and records are left out, as is what the markup
-    names as furniture. A page without a template, because its url is null or its site small, is
-    judged by its own prose. Null or empty html gives an empty text.
+    several tie. Within it the template's own text is left out, and so are inserts that declare
+    themselves and the optional records that follow the text. A page without a template, because
+    its url is null or its site small, is judged by its own prose. Null or empty html gives an empty
+    text, and an empty table no rows. A page costs time and memory in proportion to its length.
 
     Args:
         pages: `page_id`, `url` and `html`; other columns are ignored.
@@ -55,7 +56,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     ship_library(pages.sparkSession)
     if templates is None:
         templates = deduce_templates(pages)
-    entry = F.struct("position", "token", "class_id", "kind", "varying", "stock")
+    entry = F.struct(
+        "position", "token", "class_id", "parent_class", "pages", "kind", "varying", "stock"
+    )
     in_order = F.to_json(F.sort_array(F.collect_list(entry))).alias("template")
     by_site = materialize(templates.groupBy("site").agg(in_order))
     sited = pages.select("page_id", "url", "html", _site())
@@ -74,10 +77,10 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         min_share: this share of them. That bounds a template to 1 / min_share mean pages.
 
     Returns:
-        A row for each `token` of each `site`'s template, with its mean `position`, its `class_id`
-        and the `parent_class` that it is nested in. `kind` is `text` for the site's own wording,
-        `record` for the tags of a repeating unit, else `tag`. `varying` and `stock` are the mean
-        characters of rare and of frequent prose in the slot that a tag opens.
+        A row for each `token` of each `site`'s template, with its mean `position`, its number of
+        `pages`, its `class_id` and the `parent_class` that it is nested in. `kind` is `text` for
+        the site's own wording, `record` for the tags of a repeating unit, else `tag`. `varying` and
+        `stock` are the mean characters of rare and of frequent prose in the slot that a tag opens.
     """
     tokens = _token_statistics(pages)
     roots = tokens.where((F.col("token") == ROOT_TOKEN) & (F.col("pages") >= min_pages))
@@ -110,6 +113,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
             "position",
             "class_id",
             "parent_class",
+            "pages",
             kind.alias("kind"),
             *(F.round(F.zeroifnull(c) / F.col("pages"), 1).alias(c) for c in ("varying", "stock")),
         )

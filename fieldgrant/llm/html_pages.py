@@ -44,14 +44,25 @@ ENDS_OPEN = {
     **dict.fromkeys([*HEADINGS, "p"], HEADINGS),
 }
 
-# Words in a class, id or role by which a page itself says that an element is not the article.
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "disclaimer discussion disqus foot footer gdpr header login masthead menu menubar modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+# Words in a class, id or role: those for adverts, for anything that is put into or beside articles,
+# and those that merely hint at a place outside the article, as they may well be its topic.
+ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+INSERT_WORDS = ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright disqus footer gdpr login masthead menu menubar modal nav navbar navigation "
+    "newsletter pager pagination popup related replies respond share sharing sidebar signup social "
+    "subscribe toolbar topbar".split()
+)
+FURNITURE_WORDS = INSERT_WORDS | frozenset(
+    "alert aside disclaimer discussion foot header notice reply search side widget".split()
+)
+# Words that say nothing about what an element holds.
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons col container content entry "
+    "form icons inline inner item left link links list main notice page post posts right section "
+    "site slot top unit widget wrap wrapper".split()
 )
 
 _MARKUP = re.compile(
@@ -68,7 +79,19 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _MERE_TRAIT = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S+")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{4,}")
 # Python refuses to convert numbers of thousands of digits, and no character has eight.
-_ABSURD_REFERENCE = re.compile(r"&#0*+\d{8,};?|&#0{100,}\d*;?")
+_LEADING_ZEROS = re.compile(r"&#0+(?=\d)")
+_ABSURD_REFERENCE = re.compile(r"&#\d{8,};?")
+
+
+class Naming(NamedTuple):
+    """What an element's classes, id and role say about it."""
+
+    hints_at_furniture: bool = False
+    """Some word of some name is among the `FURNITURE_WORDS`."""
+    insert: frozenset[str] = frozenset()
+    """The words of a name that says nothing but that this is an insert, such as ad-slot."""
+    by_id: bool = False
+    """That name is the id."""
 
 
 @dataclass(slots=True, eq=False)
@@ -79,7 +102,7 @@ class Element:
     label: str
     token: int
     parent: "Element | None"
-    named_furniture: bool
+    naming: Naming
     first: int
     end: int = 0
     is_leaf: bool = True
@@ -132,20 +155,35 @@ def read_page(html: str) -> Page:
     return reader.finish()
 
 
+def name_words(name: str) -> frozenset[str]:
+    """The lower-cased words of a name or heading, however they are joined."""
+    return frozenset(map(str.lower, _NAME_PART.findall(name)))
+
+
+def _decoded(text: str) -> str:
+    return unescape(_ABSURD_REFERENCE.sub("\ufffd", _LEADING_ZEROS.sub("&#", text)))
+
+
 @lru_cache(maxsize=1024)
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's label in token paths, whether it is named as furniture, and whether hidden."""
+def _describe(tag: str, attributes: str) -> tuple[str, Naming, bool]:
+    """An element's label in token paths, what its names say, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = map(str.lower, _NAME_PART.findall(_MERE_TRAIT.sub("", names)))
-    furniture = not FURNITURE_WORDS.isdisjoint(words)
+    classes, own_id, role = (values.get(name, "") for name in ("class", "id", "role"))
+
+    def insert_among(names: str) -> frozenset[str]:
+        telling = (name_words(name) - LAYOUT_WORDS for name in names.split())
+        return next((words for words in telling if words and words <= INSERT_WORDS), frozenset())
+
+    names, by_class = f"{classes} {own_id} {role}", insert_among(f"{classes} {role}")
+    hints = not FURNITURE_WORDS.isdisjoint(name_words(_MERE_TRAIT.sub("", names)))
+    naming = Naming(hints, by_class or insert_among(own_id), by_id=not by_class)
     hidden = tag in UNSEEN or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return ".".join([tag, *_SERIAL_NUMBER.sub("", names).split()[:1]]), furniture, hidden
+    return ".".join([tag, *_SERIAL_NUMBER.sub("", names).split()[:1]]), naming, hidden
 
 
 class _Reader:
     def __init__(self) -> None:
-        root = Element("", "", ROOT_TOKEN, None, False, 0)
+        root = Element("", "", ROOT_TOKEN, None, Naming(), 0)
         self._page = Page([root], tokens=[ROOT_TOKEN], holders={ROOT_TOKEN: root})
         self._stack = [_Open("", root, False, False)]
         self._open: Counter[str] = Counter()
@@ -155,7 +193,7 @@ class _Reader:
     def add_text(self, text: str) -> None:
         top = self._stack[-1]
         if not top.hidden:
-            text = unescape(_ABSURD_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+            text = _decoded(text) if "&" in text else text
             self._parts.append(text)
             self._linked += len(text) * top.linked
 
@@ -171,13 +209,13 @@ class _Reader:
             self.end_tag(self._stack[-1].element.tag)
 
         _, element, hidden, linked = self._stack[-1]
-        label, furniture, hides = _describe(tag, attributes if _TELLING.search(attributes) else "")
+        label, naming, hides = _describe(tag, attributes if _TELLING.search(attributes) else "")
         token = self._add_token(f"<{label}", element)
         if is_block:
             element.is_leaf = False
-            element = Element(tag, label, token, element, furniture, len(self._page.blocks))
+            element = Element(tag, label, token, element, naming, len(self._page.blocks))
             self._page.elements.append(element)
-        hidden = hidden or hides or (furniture and not is_block)
+        hidden = hidden or hides or not (is_block or ADVERT_WORDS.isdisjoint(naming.insert))
         linked = linked or (tag == "a" and "href" in attributes.lower())
         self._stack.append(_Open(tag, element, hidden, linked))
         self._open[tag] += 1

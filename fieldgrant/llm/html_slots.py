@@ -1,14 +1,41 @@
-"""Laying a site's template over one of its pages, and taking the article from the slots left."""
+"""Laying a site's template over one of its pages, and taking the article from the slots left.
 
+Weak signs, such as a word in a class name, only help to find the article. Within it, text goes
+where the template explains it or the page itself declares it an insert. In doubt it stays.
+"""
+
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from itertools import accumulate, pairwise
 
-from fieldgrant.llm.html_pages import HEADINGS, Element, Page
-
-FURNITURE_TAGS = frozenset(["aside", "dialog", "footer", "header", "menu", "nav"])
+from fieldgrant.llm.html_pages import (
+    ADVERT_WORDS,
+    CONTAINERS,
+    HEADINGS,
+    Block,
+    Element,
+    Page,
+    name_words,
+)
+
+INSERT_TAGS = frozenset(["aside", "dialog", "footer", "form", "menu", "nav"])
+BOX_TAGS = CONTAINERS - {"td"} | {"ol", "ul"}
 RECORD_TAGS = frozenset(["article", "div", "li", "section"])
 
+# The whole captions by which pages in four languages announce adverts, teasers and comments.
+INSERT_CAPTION = re.compile(
+    r"(?:ads?|advert(?:isement)?s?|paid (?:for|content)|sponsored(?: content| links)?|promoted"
+    r"|anzeige|werbung|publicité|publicidad"
+    r"|read (?:more|next|on)|related(?: articles| posts| stories)?|share this"
+    r"|(?:\d+ )?(?:comments?|replies|kommentare|commentaires|comentarios)"
+    r"|leave a (?:comment|reply))[\s:()\d]*",
+    re.IGNORECASE,
+)
+
+# An advert has its caption, and perhaps a headline, a text and a link.
+MAX_ADVERT_BLOCKS = 4
+
 # What a character counts towards its region being the article: if the site repeats it, if it stands
 # in a record, if the markup calls it an article, if the title heads it, and per region further out.
 STOCK_WEIGHT = 0.05
@@ -20,29 +47,41 @@ OUTWARD_WEIGHT = 0.5
 # If less than this share of the article's region varies, the site's pages are copies of one text.
 MIN_VARYING_SHARE = 0.25
 
-# A list or box within the article is a menu if less than this share of it lies outside links.
+# A list or box outside the article's text is a menu if less than this share lies outside links.
 MIN_PROSE_SHARE = 0.3
 
-# Boxes with a caption from the template are inserts if they hold less than this share of the prose.
-MAX_INSERT_SHARE = 0.25
-
 
 class Template:
-    """What is known of a site, from the rows of `html_extraction.deduce_templates`."""
+    """A site's nested classes, from the rows of `html_extraction.deduce_templates`."""
 
     def __init__(self, rows: Iterable[Mapping] = ()):
         self.fixed: set[int] = set()
         self.slots: dict[int, tuple[float, float]] = {}
         self.record_class: dict[int, int] = {}
         self.members: dict[int, list[int]] = defaultdict(list)
+        self._class_of: dict[int, int] = {}
+        self._outer: dict[int, int] = {}
+        self._pages: dict[int, int] = {}
         for row in rows:
+            token, own = row["token"], row["class_id"]
+            self._class_of[token], self._pages[own] = own, row["pages"]
+            if row.get("parent_class", own) != own:
+                self._outer.setdefault(own, row["parent_class"])
             if row["kind"] == "text":
-                self.fixed.add(row["token"])
+                self.fixed.add(token)
             else:
-                self.slots[row["token"]] = row["varying"], row["stock"]
+                self.slots[token] = row["varying"], row["stock"]
             if row["kind"] == "record":
-                self.record_class[row["token"]] = row["class_id"]
-                self.members[row["class_id"]].append(row["token"])
+                self.record_class[token] = own
+                self.members[own].append(token)
+
+    def is_optional_in(self, token: int, outer_token: int) -> bool:
+        """Whether a token's class is nested in another's, and some pages have only the latter."""
+        own, outer = self._class_of.get(token), self._class_of.get(outer_token)
+        around = [own]
+        while around[-1] in self._outer and self._outer[around[-1]] not in around:
+            around.append(self._outer[around[-1]])
+        return outer in around[1:] and self._pages[own] < self._pages[outer]
 
     def records_in(self, page: Page) -> set[int]:
         """The first tokens of the record classes whose tokens recur in this page in their order."""
@@ -61,6 +100,10 @@ def main_text(page: Page, template: Template) -> str:
     return "\n".join(page.blocks[at].text for at in _Overlay(page, template).article_blocks())
 
 
+def _announces_insert(block: Block) -> bool:
+    return INSERT_CAPTION.fullmatch(block.text) is not None
+
+
 class _Overlay:
     def __init__(self, page: Page, template: Template):
         self._page, self._template = page, template
@@ -70,13 +113,13 @@ class _Overlay:
             for name, values in {
                 "length": (len(block.text) for block in blocks),
                 "prose": (block.prose for block in blocks),
-                "fixed": (block.token in template.fixed for block in blocks),
                 "titles": (block.element.tag == "h1" for block in blocks),
                 "headings": (block.element.tag in HEADINGS and block.prose > 0 for block in blocks),
                 "chapters": (b.element.tag in ("h1", "h2", "h3") and b.prose > 0 for b in blocks),
             }.items()
         }
         record_tokens = template.records_in(page)
+        self._articles = self._with_content(e for e in page.elements if e.tag == "article")
         self._furniture = self._with_content(filter(self._is_furniture, page.elements))
         self._records = self._with_content(
             element
@@ -94,18 +137,21 @@ class _Overlay:
         frame, first, end = self._extent(slot)
         varying, stock = self._template.slots.get(slot.token, (1, 0))
         fixed = self._template.fixed if varying >= MIN_VARYING_SHARE * (varying + stock) else set()
-        around = set(self._outward(slot))
-        menus = [e for e in self._page.elements if e not in around and self._is_menu(e)]
-        inserts = self._with_content(menus + (self._minor_boxes(frame, around) if fixed else []))
-        blocks, left_out = self._page.blocks, inserts | self._furniture
-        body = [at for at in range(first, end) if blocks[at].element not in left_out]
-        kept = [at for at in body if blocks[at].token not in fixed]
-        # Records after the article's own last paragraph are comments or teasers.
-        own = [at for at in kept if blocks[at].element not in self._records]
-        if own and slot not in self._records and blocks[own[-1]].element.tag not in HEADINGS:
-            kept = [at for at in kept if at <= own[-1]]
-        headings = self._section_headings(body, set(kept))
-        return sorted({*kept, *headings, *self._headline(frame, first, end, fixed)})
+        around, blocks = set(self._outward(slot)), self._page.blocks
+        others = [element for element in self._page.elements if element not in around]
+        inserts = self._with_content(filter(self._is_insert, others))
+        menus = self._with_content(filter(self._is_menu, others))
+
+        body = [at for at in range(first, end) if blocks[at].element not in inserts]
+        own = [at for at in body if blocks[at].token not in fixed]
+        doubtful = menus | self._furniture
+        start = self._start(frame, own, doubtful)
+        own = [at for at in own if at >= start or blocks[at].element not in doubtful]
+        stop = self._stop(frame, own, menus)
+        kept = {at for at in own if at < stop}
+        headline = self._headline(frame, first, end, fixed)
+        kept.update(at for at in headline if blocks[at].element not in inserts)
+        return sorted(kept | self._section_headings(body, kept))
 
     def _sum(self, name: str, element: Element) -> int:
         return self._totals[name][element.end] - self._totals[name][element.first]
@@ -125,12 +171,33 @@ class _Overlay:
         return found
 
     def _is_furniture(self, element: Element) -> bool:
-        """Whether the markup says so. A wrapper of the title and most text is not believed."""
-        if element.named_furniture or element.tag == "form":
-            holds_most = 2 * self._sum("prose", element) > self._totals["prose"][-1]
-            if not (holds_most and self._sum("titles", element)):
-                return True
-        return element.tag in FURNITURE_TAGS
+        """Whether there is any sign that the article is not to be looked for here."""
+        if element.tag == "header":
+            return element not in self._articles and element.parent.tag not in ("main", "section")
+        is_hinted = element.naming.hints_at_furniture and element.parent not in self._articles
+        return self._is_insert(element) or (is_hinted and not self._wraps_page(element))
+
+    def _holds_most(self, element: Element) -> bool:
+        return 2 * self._sum("prose", element) > self._totals["prose"][-1]
+
+    def _wraps_page(self, element: Element) -> bool:
+        return self._holds_most(element) and self._sum("titles", element) > 0
+
+    def _is_insert(self, element: Element) -> bool:
+        """Whether its tag, a whole name or its caption declares that it is no part of an article."""
+        if element.first == element.end or element.tag in HEADINGS or self._wraps_page(element):
+            return False
+        if element.tag in INSERT_TAGS:
+            return element.parent.tag not in ("blockquote", "figure")
+        lead, naming = self._page.blocks[element.first], element.naming
+        if element.tag not in BOX_TAGS:
+            return not ADVERT_WORDS.isdisjoint(naming.insert)
+        if lead.element.tag in HEADINGS:
+            is_anchor = naming.by_id and naming.insert <= name_words(lead.text)
+            return bool(naming.insert) and not is_anchor
+        is_small = element.end - element.first <= MAX_ADVERT_BLOCKS and not self._holds_most(element)
+        has_caption = element.tag == "div" and lead.element.region is element
+        return bool(naming.insert or (is_small and has_caption and _announces_insert(lead)))
 
     def _main_slot(self) -> Element | None:
         """The region with most varying prose: on the site's mean page if known, else on this."""
@@ -172,6 +239,8 @@ class _Overlay:
     def _extent(self, slot: Element) -> tuple[Element, int, int]:
         """The article's element and range of blocks: the slot with its like-named siblings."""
         frame = next((e for e in self._outward(slot) if e.tag == "article"), slot)
+        while frame.tag == "section" and frame.parent.parent and not self._sum("titles", frame):
+            frame = frame.parent
         if frame.label in ("", "div", "td"):
             return frame, frame.first, frame.end
         siblings = (e for e in self._page.elements if e.parent is frame.parent)
@@ -187,33 +256,49 @@ class _Overlay:
             return False
         return self._sum("prose", element) < MIN_PROSE_SHARE * self._sum("length", element)
 
-    def _captioned_regions(self) -> set[Element]:
-        """For each of the template's texts, the nearest region around it that has other text."""
-        found = {b.element.region for b in self._page.blocks if b.token in self._template.fixed}
-        for region in reversed(self._page.elements[1:]):
-            if region in found and self._sum("fixed", region) == region.end - region.first:
-                found.remove(region)
-                found.add(region.parent.region)
-        return found
+    def _start(self, frame: Element, own: list[int], doubtful: set[Element]) -> int:
+        """Where the article surely has begun: at its title, or else at its first plain text."""
+        blocks = self._page.blocks
+        plain = [at for at in own if blocks[at].element not in doubtful]
+        titles = (at for at in plain + own if blocks[at].element.tag == "h1")
+        return next(titles, plain[0] if plain and frame not in self._articles else 0)
 
-    def _minor_boxes(self, frame: Element, around: set[Element]) -> list[Element]:
-        """The boxes with a caption from the template that hold little of the article's prose.
+    def _stop(self, frame: Element, own: list[int], menus: set[Element]) -> int:
+        """Where the article has ended, and only menus and readers' comments follow.
 
-        One with a heading is a section, however short. The others are weighed together, first those
-        of one name and then all that remain, as an article may consist of many small parts.
+        That is never before its last paragraph, but for a last section whose heading announces
+        such things. After that paragraph it ends where the template resumes or an insert begins.
         """
-        parts, alike = {element.token for element in around}, defaultdict(list)
-        for box in self._captioned_regions() - self._furniture:
-            is_part = box.token in parts or box.tag == "td" or self._sum("headings", box)
-            if frame.first <= box.first < frame.end and not is_part:
-                alike[box.token].append(box)
-
-        def are_minor(boxes: list[Element]) -> bool:
-            prose = sum(self._sum("prose", box) for box in boxes)
-            return prose < MAX_INSERT_SHARE * self._sum("prose", frame)
+        blocks, end, around = self._page.blocks, len(self._page.blocks), set(self._outward(frame))
+        comments = self._with_content(
+            element
+            for element in self._records - around
+            if element.parent not in self._records
+            and element.end - element.first > 1
+            and self._template.is_optional_in(element.token, frame.token)
+        )
+        trailing, is_own = menus | comments, set(own)
+        body = (at for at in reversed(own) if blocks[at].element.tag not in HEADINGS)
+        last = next((at for at in body if blocks[at].element not in trailing), None)
+        if last is None:
+            return end
+        for part in self._outward(blocks[last].element):
+            lead = blocks[part.first]
+            is_section = part not in around and lead.element.tag in HEADINGS
+            if is_section and _announces_insert(lead):
+                return part.first
+
+        def ends_article(at: int) -> bool:
+            element = blocks[at].element
+            if _announces_insert(blocks[at]):
+                return True
+            if element in comments:
+                return frame not in self._articles
+            if element in menus and frame.parent is None:
+                return True
+            return at not in is_own and element.tag not in HEADINGS
 
-        minor = [box for boxes in filter(are_minor, alike.values()) for box in boxes]
-        return minor if are_minor(minor) else []
+        return next(filter(ends_article, range(last + 1, end)), end)
 
     def _section_headings(self, body: list[int], kept: set[int]) -> set[int]:
         """The headings that have kept text under them, even if all the site's articles use them."""
@@ -230,11 +315,13 @@ class _Overlay:
         return found
 
     def _headline(self, frame: Element, first: int, end: int, fixed: set[int]) -> list[int]:
-        """The article's title, which may stand in a header of its own or just before the slot."""
+        """The title of an article that has none within: the last before it, with its header."""
         blocks = self._page.blocks
-        titles = [at for at in range(end) if blocks[at].element.tag == "h1"]
-        titles = [at for at in titles if blocks[at].token not in fixed]
-        inside = [at for at in titles if at >= first]
-        if inside:
-            return inside[:1] if frame.parent else []
+        own = [at for at in range(end) if blocks[at].token not in fixed]
+        titles = [at for at in own if blocks[at].element.tag == "h1"]
+        if not titles or titles[-1] >= first:
+            return []
+        for element in self._outward(blocks[titles[-1]].element):
+            if element.tag == "header" and element.parent is frame.parent and frame.parent.parent:
+                return [at for at in own if element.first <= at < element.end]
         return [at for at in titles if blocks[at].element not in self._furniture][-1:]

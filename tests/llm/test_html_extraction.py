@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -147,6 +148,78 @@ def test_copies_of_a_short_lined_article_keep_their_text(spark, copies, size, ta
     assert on_one_site(spark, markups) == ["\n".join(lines) for _, lines in articles]
 
 
+# Parts of an article, between its title and its end, that resemble furniture. All their text stays.
+OWN_PARTS = {
+    "steps": "<p>{0}<ol><li><b>{1}</b> <i>{2}</i> {3}</li><li><b>{4}</b> <i>{5}</i> {6}</li></ol>",
+    "boxed-steps": "<p>{0}" + "<div class=s><b>{1}</b> <i>{2}</i><p>{3}</p></div>" * 2,
+    "links": "<p>{0}<ul><li><a href=/a>{1}</a><li><a href=/b>{2}</a></ul><p>{3}",
+    "last-links": "<p>{0}<ul><li><a href=/a>{1}</a><li><a href=/b>{2}</a></ul>",
+    "discussion": "<p>{0}<section id=discussion><h2>Discussion</h2><p>{1}</section>",
+    "search": "<p>{0}<section id=binary-search><p>{1} {2} {3}<p>{4} {5} {6}</section>",
+    "anchors": "<h2 id=side-effects>{0}</h2><section id=cookies><h2>Cookies</h2><p>{1}</section>",
+    "topic": "<section id=comments><h2>Comments</h2><p>{0}</section><p>{1}",
+    "code": "<p>{0}<pre>{1} <span class=hljs-comment>{2}</span> <b class=comment>{3}</b></pre>",
+    "headers": "<header><p>{0}</header><p>{1}<section><header><h2>{2}</h2></header><p>{3}</section>",
+    "quote": "<p>{0}<blockquote><p>{1}<footer>{2}</footer></blockquote>",
+}
+ADVERTS = "<div class=ad-slot>{0}</div><div class=k><i>Advertisement</i><p>{1}</p></div>"
+COMMENTS = "<section id=comments><h2>2 comments</h2><p>{0}<p>{1}</section>"
+
+
+def test_parts_that_resemble_furniture_stay_on_small_and_large_hosts(spark):
+    rows, truths = [], []
+    for name, part in OWN_PARTS.items():
+        for frame, size in (("article", 3), ("article", 8), ("div", 3), ("div", 8)):
+            for _ in range(size):
+                title, *texts = (prose(100 * len(rows) + at, 12) for at in range(10))
+                own, foreign = part.format(*texts), texts[7:]
+                body = f"<h1>{title}</h1>{ADVERTS.format(*foreign)}{own}{COMMENTS.format(*foreign)}"
+                markup = f"<nav>{foreign[0]}</nav><{frame} class=x>{body}</{frame}><footer>Imprint"
+                blocks = re.split("<[^>]*>", re.sub(r"</?(a|b|i|span)\b[^>]*>", "", own))
+                rows.append((len(rows), f"https://{name}.{frame}{size}.test/", markup))
+                truths.append((*rows[-1][:2], "\n".join([title, *filter(None, blocks)])))
+    assert rows_of(extract_main_text(spark.createDataFrame(rows, SCHEMA))) == truths
+
+
+def test_a_small_box_of_the_articles_own_keeps_its_text(spark):
+    articles = [[prose(n, 6), prose(10 + n, 200), prose(20 + n, 5)] for n in range(8)]
+    layout = "<article><h1>{}</h1><p>{}<div class=k><b>Good to know</b><p>{}</div></article>"
+    markups = [layout.format(*article) for article in articles]
+    assert on_one_site(spark, markups) == list(map("\n".join, articles))
+
+
+def test_unnamed_comments_go_as_an_optional_class_nested_in_that_of_the_article(spark):
+    comment = "<div class=z><b>{}</b> <span>{}</span><p>{}</p></div>"
+    articles = [[prose(n, 6), prose(10 + n, 200)] for n in range(12)]
+    markups = [
+        "<div class=a><h1>{}</h1><p>{}".format(*article)
+        + "".join(comment.format(*(prose(99 * n + at, k) for k in (2, 3, 9))) for at in range(n % 4))
+        for n, article in enumerate(articles)
+    ]
+    assert on_one_site(spark, markups) == list(map("\n".join, articles))
+    assert alone(markups[3]) != "\n".join(articles[3])
+
+
+def test_the_classes_and_their_nesting_against_a_plain_deduction(spark):
+    markups = [made_up_page("opaque", n)[0] for n in range(20)]
+    pages = list(map(read_page, markups))
+    counts = [Counter(page.tokens) for page in pages]
+    holders = {token: holder.token for page in pages for token, holder in page.holders.items()}
+    classes = defaultdict(list)
+    for token in holders:
+        vector = tuple(count[token] for count in counts)
+        if sum(map(bool, vector)) >= 4:
+            classes[vector].append(token)
+    class_of = {token: min(tokens) for tokens in classes.values() for token in tokens}
+    tags = set(class_of) - {block.token for page in pages for block in page.blocks}
+
+    rows = [(n, "https://one.test/", markup) for n, markup in enumerate(markups)]
+    template = deduce_templates(spark.createDataFrame(rows, SCHEMA)).where("kind <> 'text'")
+    assert rows_of(template, "token", "class_id", "parent_class") == sorted(
+        (tag, class_of[tag], class_of[holders[tag]]) for tag in tags
+    )
+
+
 def test_an_opaque_layout_needs_its_template():
     markup, truth = made_up_page("opaque", 1)
     assert alone(markup) != truth
@@ -184,9 +257,11 @@ def test_the_sample_pages_give_their_article_elements(spark, sample_data):
         ("<article><p>a b c<table><tr><td>1<td>2</table></article><p>d", "a b c\n1\n2"),
         ("<article><p>before<p><a href=x>only a link</a></article>", "before\nonly a link"),
         ("<a name=top><div><p>after an anchor that never ends", "after an anchor that never ends"),
+        ("<div><div>Advertisement</div><p>the text after a label</div>", "the text after a label"),
         ("<nav>menu</nav><footer>imprint</footer>", ""),
         ("</div></p>stray<p", "stray"),
         (f"&#{'9' * 5000};", "\ufffd"),
+        (f"&#{'0' * 5000}65;", "A"),
     ],
     ids=lambda value: value[:20],
 )
