@@ -1,22 +1,60 @@
 """The wording by which common licenses are recognized."""
 
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A notice of up to so many words is a mere name, and has to occur whole.
+MAX_NAME_WORDS = 8
 
-def _gnu(name: str, version: str) -> tuple[str, ...]:
-    return (
-        f"{name}, version {version}",
+# In longer ones, these phrases tell a license from its other versions and variants.
+TELLING_PHRASE = re.compile(
+    r"GNU (?:\w+ )?General Public License|(?:[Vv]ersion|v\.) \d+(?:\.\d+)?"
+    r"|endorse or promote|granted, provided that"
+)
+
+# Each family of GNU licenses, with the qualifier in the name of each version.
+GNU_VERSIONS = {
+    "GPL": {"1.0": "", "2.0": "", "3.0": ""},
+    "LGPL": {"2.0": "Library ", "2.1": "Lesser ", "3.0": "Lesser "},
+    "AGPL": {"3.0": "Affero "},
+}
+
+CREATIVE_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+
+def _gnu(family: str, version: str, qualifier: str) -> tuple[str, ...]:
+    name, short = f"GNU {qualifier}General Public License", version.removesuffix(".0")
+    header = (
         f"free software: you can redistribute it and/or modify it under the terms of the {name} as "
-        f"published by the Free Software Foundation, either version {version} of the License, or "
-        "(at your option) any later version.",
+        f"published by the Free Software Foundation, either version {short} of the License, or "
+        "(at your option) any later version."
     )
+    titles = (name, family, f"{qualifier}GPL")
+    names = [f"{title}, version {number}" for title in titles for number in (short, version)]
+    names += [f"{title} v{number}" for title in titles for number in (short, version)]
+    names += [f"{title}{ending}" for title in titles[1:] for ending in (f"v{short}", f"-{version}")]
+    return header, *dict.fromkeys(names)
+
+
+def _creative_commons(code: str, terms: str, version: str) -> tuple[str, ...]:
+    spelled = terms if version == "4.0" else terms.replace("NoDerivatives", "NoDerivs")
+    return f"CC {code} {version}", f"Creative Commons {spelled} {version}"
 
 
-def _creative_commons(code: str, terms: str) -> tuple[str, ...]:
-    return f"CC {code} 4.0", f"Creative Commons {terms} 4.0"
+def _versioned(name: str, code: str, version: str) -> tuple[str, ...]:
+    joints = (", Version ", " ", " v")
+    return *(f"{name}{joint}{version}" for joint in joints), f"{code}-{version}"
 
 
 _BSD_TWO_CLAUSES = """Redistribution and use in source and binary forms, with or without
@@ -34,10 +72,12 @@ NOTICES = {
         software and associated documentation files (the "Software"), to deal in the Software
         without restriction, including without limitation the rights to use, copy, modify, merge,
         publish, distribute, sublicense, and/or sell copies of the Software""",
+        "MIT License",
     ),
+    "MIT-0": ("MIT No Attribution",),
+    "Apache-1.1": _versioned("Apache Software License", "Apache", "1.1"),
     "Apache-2.0": (
-        "Apache License, Version 2.0",
-        "Apache License 2.0",
+        *_versioned("Apache License", "Apache", "2.0"),
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at""",
     ),
@@ -53,22 +93,25 @@ NOTICES = {
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.""",
+        "ISC License",
     ),
+    "EPL-1.0": _versioned("Eclipse Public License", "EPL", "1.0"),
+    "EPL-2.0": _versioned("Eclipse Public License", "EPL", "2.0"),
+    "MPL-1.1": _versioned("Mozilla Public License", "MPL", "1.1"),
     "MPL-2.0": (
-        "Mozilla Public License 2.0",
+        *_versioned("Mozilla Public License", "MPL", "2.0"),
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    "GPL-2.0": _gnu("GNU General Public License", "2"),
-    "GPL-3.0": _gnu("GNU General Public License", "3"),
-    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
-    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
-    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    **{
+        f"{family}-{version}": _gnu(family, version, qualifier)
+        for family, versions in GNU_VERSIONS.items()
+        for version, qualifier in versions.items()
+    },
+    **{
+        f"CC-{code}-{version}": _creative_commons(code, terms, version)
+        for code, terms in CREATIVE_COMMONS_TERMS.items()
+        for version in CREATIVE_COMMONS_VERSIONS
+    },
     "CC0-1.0": ("CC0 1.0 Universal",),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved",),
@@ -76,11 +119,17 @@ NOTICES = {
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """The `NOTICES`, and each license's SPDX tag, as rows of `license` and `text`."""
+    """The `NOTICES`, and each license's SPDX tag, as rows of `license`, `text` and `required`."""
     rows = [
-        {"license": name, "text": text}
+        {"license": name, "text": text, "required": _required_phrases(text)}
         for name, texts in NOTICES.items()
         for text in (*texts, f"SPDX-License-Identifier: {name}")
     ]
-    parsed = F.from_json(F.lit(json.dumps(rows)), "array<struct<license string, text string>>")
+    schema = "array<struct<license string, text string, required array<string>>>"
+    parsed = F.from_json(F.lit(json.dumps(rows)), schema)
     return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
+
+
+def _required_phrases(notice: str) -> list[str]:
+    words = notice.split()
+    return [notice] if len(words) <= MAX_NAME_WORDS else TELLING_PHRASE.findall(" ".join(words))

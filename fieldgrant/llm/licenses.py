@@ -2,7 +2,8 @@
 
 Texts and templates are cut into overlapping windows of word shingles. Windows that agree in a band
 of their MinHash signatures say where a template may stand, and the share of its shingles that
-really occur there decides. Windows are short because a whole notice can be three words.
+really occur there decides. Windows are short because a whole notice can be three words. Related
+licenses differ in a word or two, so a template also names the phrases that no match may lack.
 """
 
 import math
@@ -21,7 +22,8 @@ from fieldgrant.llm.license_templates import standard_templates
 from fieldgrant.operators.joins import lookup
 from fieldgrant.workspace import materialize
 
-WORD = r"[\p{L}\p{N}]+"
+# Letters and digits. A version such as 2.1 is one word, and one of its own after a v, as in GPLv3.
+WORD = r"[\p{L}\p{N}](?:\p{L}++|(?<!v)\p{N}|(?<=\d)\.(?=\d))*+"
 
 # The templates' bands are broadcast up to this many rows, about 50 MB, and shuffled beyond.
 MAX_BROADCAST_BANDS = 500_000
@@ -87,11 +89,13 @@ def scan_licenses(
 
     Where templates match at the same place, the one with most shingles found and fewest lacking
     stands, and equally good ones all do. Null and empty texts match nothing. Templates without a
-    license or shorter than a shingle are ignored, and repeated ones count once.
+    license or shorter than a shingle are ignored, and repeated ones count once. An empty table gives
+    no rows. A text is held as an array of its words, and takes time in proportion to them.
 
     Args:
         docs: `doc_id` and `text`; other columns are ignored.
-        templates: Rows of `license` and `text`, by default the `standard_templates`.
+        templates: Rows of `license` and `text`, by default the `standard_templates`. They may
+            have `required`, an array of the phrases that a match must have word for word.
         banding: The windows, bands and threshold.
 
     Returns:
@@ -103,11 +107,15 @@ def scan_licenses(
     if templates is None:
         templates = standard_templates(docs.sparkSession)
     texts = docs.select("doc_id", "text")
+    phrases = F.lit([]).cast("array<string>")
+    if "required" in templates.columns:
+        phrases = F.coalesce(F.array_compact("required"), phrases)
+    required = F.transform(phrases, lambda phrase: _spaced(_words(phrase))).alias("required")
     known = materialize(
-        templates.select("license", _words().alias("words"))
+        templates.select("license", _words().alias("words"), required)
         .where(F.isnotnull("license") & (F.size("words") >= banding.shingle_words))
         .distinct()
-        .withColumn("template", F.xxhash64("license", "words"))
+        .withColumn("template", F.xxhash64("license", "words", "required"))
     )
     candidates = materialize(retrieve_candidates(texts, known, banding))
     found = _standing_matches(_verified(texts, candidates, known, banding), banding)
@@ -123,8 +131,12 @@ def scan_licenses(
     )
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower(or_empty("text")), F.lit(WORD), 0)
+def _words(text: Column | str = "text") -> Column:
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(WORD), 0)
+
+
+def _spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
 def _shingles(words: Column, size: int) -> Column:
@@ -135,7 +147,11 @@ def _shingles(words: Column, size: int) -> Column:
 def _banded_windows(
     rows: DataFrame, starts: Column, banding: Banding, bands: int, side: str
 ) -> DataFrame:
-    """A row for each band of each window of `words`: its `bucket`, position and shingle hashes."""
+    """A row for each band of each window of `words`: its `bucket`, position and shingle hashes.
+
+    A notice of a single shingle is so unlike any window that it would need twice the bands. For it,
+    each shingle of a stride is also a window by itself, under a negative `band`.
+    """
     at, size = F.col(f"{side}_at"), banding.shingle_words
 
     def shingle(offset: int) -> Column:
@@ -150,13 +166,15 @@ def _banded_windows(
         permuted = [F.hash(permutation, name) for name in hashes]
         return F.least(*permuted) if len(permuted) > 1 else permuted[0]
 
+    band = F.col("band")
+    alone = (F.when(band == -1 - n, F.col(f"{side}_{n}")) for n in range(banding.stride))
+    signature = F.xxhash64(band, *map(minhash, range(banding.rows)))
     return (
         rows.withColumn(f"{side}_at", F.explode(starts))
         .withColumns(hashes)
         .drop("words")
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .withColumn("bucket", F.xxhash64("band", *map(minhash, range(banding.rows))))
-        .drop("band")
+        .withColumn("band", F.explode(F.sequence(F.lit(-banding.stride), F.lit(bands - 1))))
+        .withColumn("bucket", F.when(band >= 0, signature).otherwise(F.xxhash64(*alone)))
     )
 
 
@@ -164,7 +182,7 @@ def retrieve_candidates(texts: DataFrame, known: DataFrame, banding: Banding) ->
     """For each `row` with colliding windows, the `places` where a template would begin."""
     shingles = F.size("words") - banding.shingle_words + 1
     sizes = dict(known.groupBy(shingles).count().collect()) or {1: 0}
-    bands = max(map(banding.bands, sizes))
+    bands = max((banding.bands(size) for size in sizes if size > 1), default=1)
 
     def by_size(rule: Callable[[int], int]) -> Column:
         return F.map_from_arrays(F.lit(list(sizes)), F.lit(list(map(rule, sizes))))[shingles]
@@ -174,7 +192,9 @@ def retrieve_candidates(texts: DataFrame, known: DataFrame, banding: Banding) ->
     length, shared = F.size("words").alias("length"), by_size(banding.shared).alias("shared")
     templates = known.select("template", "words", length, shared, slack)
     every_start = counting(0, F.greatest(shingles - banding.window, F.lit(0)))
-    index = _banded_windows(templates, every_start, banding, bands, "template")
+    windows = _banded_windows(templates, every_start, banding, bands, "template")
+    is_single = F.col("length") == banding.shingle_words
+    index = windows.where(is_single == (F.col("band") < 0)).drop("band")
     words = texts.select(row_key(), _words().alias("words"))
     strided = counting(0, shingles - 1, banding.stride)
     probes = _banded_windows(words, strided, banding, bands, "doc")
@@ -204,7 +224,7 @@ def retrieve_candidates(texts: DataFrame, known: DataFrame, banding: Banding) ->
 def _verified(
     texts: DataFrame, candidates: DataFrame, known: DataFrame, banding: Banding
 ) -> DataFrame:
-    """The places at which enough of a template's shingles, compared as text, really occur.
+    """The places that have a template's required phrases and enough of its shingles, as text.
 
     A place may borrow shingles from the notice next to it. So its `merit` counts only those near
     where the template has them, and `aligned` those exactly there.
@@ -222,7 +242,7 @@ def _verified(
     size = banding.shingle_words
     ordered = _shingles(F.col("words"), size).alias("ordered")
     wanted = F.array_distinct(ordered).alias("wanted")
-    templates = materialize(known.select("template", "license", ordered, wanted))
+    templates = materialize(known.select("template", "license", "required", ordered, wanted))
     places = materialize(apply_findings(texts, candidates, stretches))
     slack = F.col("slack")
     lead = F.least("start", slack)
@@ -238,6 +258,7 @@ def _verified(
     aligned = F.filter("ordered", lambda shingle, at: shingle == F.get("seen", lead + at))
     return (
         lookup(places, templates, "template", "inner", spread_by="row")
+        .where(F.forall("required", lambda phrase: _spaced(F.col("stretch")).contains(phrase)))
         .withColumn("seen", _shingles(F.col("stretch"), size))
         .withColumn("containment", F.size(F.array_intersect("wanted", "seen")) / F.size("wanted"))
         .where(F.col("containment") >= banding.min_containment)

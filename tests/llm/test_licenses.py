@@ -55,6 +55,41 @@ def test_every_notice_is_told_from_its_relatives(spark):
     assert found == [(n, [name]) for n, (name, _) in enumerate(notices)]
 
 
+def test_near_misses_give_the_right_license_or_none(spark):
+    header = (
+        "This library is free software; you can redistribute it and/or modify it under the terms of "
+        "the GNU {}General Public License as published by the Free Software Foundation; either "
+        "version {}, or (at your option) any later version."
+    )
+    cases = {
+        "GNU General Public License, version 1": ["GPL-1.0"],
+        header.format("", "1"): ["GPL-1.0"],
+        header.format("Library ", "2 of the License"): ["LGPL-2.0"],
+        header.format("Lesser ", "2.1 of the License"): ["LGPL-2.1"],
+        "SPDX-License-Identifier: LGPL-2.0": ["LGPL-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "SPDX-License-Identifier: EPL-2.0": ["EPL-2.0"],
+        "MIT License\n\nCopyright (c) by somebody made up": ["MIT"],
+        "It comes under GPLv3.": ["GPL-3.0"],
+        "LGPLv2.1 or the Affero GPL v3": ["AGPL-3.0", "LGPL-2.1"],
+        "Photo: CC BY-NC-SA 3.0": ["CC-BY-NC-SA-3.0"],
+        # These versions do not exist.
+        header.format("", "4 of the License"): [],
+        header.format("Tiny ", "3 of the License"): [],
+        "GNU General Public License, version 2.5": [],
+        NOTICES["Apache-2.0"][-1].replace("2.0", "3.0"): [],
+        "SPDX-License-Identifier: CC-BY-NC-SA-5.0": [],
+    }
+    found = scan_licenses(frame(spark, enumerate(cases)))
+    assert rows_of(found, "doc_id", "licenses") == list(enumerate(cases.values()))
+
+
+def test_a_notice_of_two_words_is_found_at_every_offset(spark):
+    texts = [f"{prose(n, n % 5)} MIT License {prose(-n, n % 7)}" for n in range(300)]
+    found = rows_of(scan_licenses(frame(spark, enumerate(texts))), "doc_id", "matches")
+    assert found == [(n, [(n % 5, "MIT", 1.0)]) for n in range(300)]
+
+
 def test_a_notice_that_also_lies_within_a_longer_one_is_found_beside_it(spark):
     texts, expected = [], []
     for names in permutations(["BSD-3-Clause", "BSD-2-Clause"]):
