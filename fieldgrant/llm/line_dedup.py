@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldgrant.llm.corpus import apply_findings, row_key
+from fieldgrant.llm.corpus import apply_findings, row_key, spare_name
 from fieldgrant.llm.expressions import ascii_lower, let, or_empty
 from fieldgrant.operators.joins import lookup
 from fieldgrant.workspace import materialize
@@ -23,6 +23,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_length: int
     A null or empty text is one empty line and stays as it is. Documents are counted by distinct
     `doc_id`, so a repeated row counts once and comes out twice alike. Rows without an id are not
     counted and never keep a frequent line. No row is dropped, even if it loses all its lines.
+    An empty table gives no rows. A text is held once more as an array of its lines.
 
     Args:
         docs: `doc_id`, `text` and any other columns, which are kept.
@@ -47,6 +48,24 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_length: int
     return apply_findings(docs, materialize(surplus), _reassemble)
 
 
+def drop_repeated_lines_and_remnants(docs: DataFrame) -> DataFrame:
+    """Like `drop_repeated_lines`, but without the remnants that it makes of copies.
+
+    Of three copies of a text, the last stays whole and the others keep only their short lines. No
+    later step could tell that those were copies. So a row that loses lines goes altogether if a row
+    with a larger id had the very same text.
+    """
+    digest, last = spare_name(docs, "_digest"), spare_name(docs, "_last_copy")
+    hashes = F.struct(F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low"))
+    marked = docs.withColumn(digest, hashes)
+    texts = marked.groupBy(digest).agg(F.max("doc_id").alias(last), F.count("*").alias("copies"))
+    copied = materialize(texts.where(F.col("copies") > 1).drop("copies"))
+    cleaned = drop_repeated_lines(marked)
+    is_remnant = (F.col("n_dropped") > 0) & (F.col("doc_id") < F.col(last))
+    compared = lookup(cleaned, copied, digest, spread_by="doc_id")
+    return compared.where(~is_remnant.eqNullSafe(True)).drop(digest, last)
+
+
 def _lines() -> Column:
     return F.split(or_empty("text"), "\n")
 

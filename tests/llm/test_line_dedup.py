@@ -1,5 +1,7 @@
 """Dropping the lines that many documents share."""
 
+import random
+
 import pytest
 
 from fieldgrant.llm import corpus
@@ -80,3 +82,23 @@ def test_other_columns_are_kept_and_same_named_ones_replaced(spark):
 
 def test_an_empty_table(spark):
     assert cleaned(spark, []) == []
+
+
+def test_tangled_lines_against_brute_force(spark):
+    draw = random.Random(0)
+    pool = [prose(n, n % 9) for n in range(150)]
+    forms = [str, str.upper, " {}\r".format, "É{}".format, "é{}".format]
+    docs = [[draw.choice(forms)(draw.choice(pool)) for _ in range(n % 8)] or [""] for n in range(200)]
+
+    def key(line):
+        return line.encode().strip().lower().decode()
+
+    def stays(line, doc_id):
+        holders = [n for n, lines in enumerate(docs) if key(line) in map(key, lines)]
+        return len(key(line)) < 20 or len(holders) < 3 or doc_id == holders[-1]
+
+    expected = []
+    for doc_id, lines in enumerate(docs):
+        kept = [line for line in lines if stays(line, doc_id)]
+        expected.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
+    assert cleaned(spark, enumerate(map("\n".join, docs))) == expected
