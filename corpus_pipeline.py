@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fieldgrant.llm.corpus import read_corpus
 from fieldgrant.llm.decontamination import drop_contaminated
 from fieldgrant.llm.language import identify_languages, train_language_model
-from fieldgrant.llm.line_dedup import drop_repeated_lines
+from fieldgrant.llm.line_dedup import drop_repeated_lines_and_remnants
 from fieldgrant.llm.packing import cut_into_pieces, pack_pieces
 from fieldgrant.llm.simhash import drop_near_duplicates
 from fieldgrant.session import build_session
@@ -39,19 +39,26 @@ def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language cannot be told, having learnt from those with a `lang`.
 
-    Null texts and texts without a letter go. A null `lang` is no reason to. If no document has a
-    `lang`, nothing can be identified and all go. Repeated rows stay or go together.
+    Null texts and texts without a letter go. A null `lang` is no reason to. Repeated rows stay or
+    go together.
+
+    Raises:
+        ValueError: There are texts to identify, but none with a `lang` to learn from.
     """
-    predicted = identify_languages(_wrapped(docs), train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.dictionaries and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no text has a lang, so every document would be dropped")
+    predicted = identify_languages(_wrapped(docs), model)
     return _unwrapped(predicted.where(~F.col("rejected")), docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that three or more documents share, and bring `n_chars` up to date.
 
-    Every row stays, also with a null or emptied text. The next stage merges the emptied ones.
+    What that leaves of the copies of a text goes, as the next stage could not recognize it. Every
+    other row stays, also with a null or emptied text.
     """
-    cleaned = _unwrapped(drop_repeated_lines(_wrapped(docs)), docs)
+    cleaned = _unwrapped(drop_repeated_lines_and_remnants(_wrapped(docs)), docs)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
