@@ -27,7 +27,8 @@ def find_contamination(
     Words are runs of digits, letters A to Z in either case, and non-ASCII characters. A word is hit
     if it lies in an occurrence of any item's window. Null and empty texts have no words, on either
     side, and match nothing. Repeated items count once. An item without an id hits words but is not
-    listed. Other columns of both tables are ignored.
+    listed. Other columns of both tables are ignored. Without documents there are no rows, and
+    without items no hits. A text is worked on whole, in memory proportional to its length.
 
     Args:
         docs: `doc_id` and `text`.

@@ -17,7 +17,13 @@ from xxhash import xxh64_intdigest
 
 from fieldgrant.llm.corpus import spare_name
 from fieldgrant.llm.expressions import counting, utf8_bytes
-from fieldgrant.llm.workers import binary_array, flat_bytes, scrambled, ship_library, spans_within
+from fieldgrant.llm.workers import (
+    binary_array,
+    flat_bytes,
+    prepare_workers,
+    scrambled,
+    spans_within,
+)
 
 SAMPLE_TYPE = np.dtype("<u4")
 
@@ -35,7 +41,8 @@ def with_fingerprints(
 
     Terms are separated by ASCII white space and have A to Z lower-cased. A fingerprint depends on
     its text alone, so equal texts and repeated rows have equal ones. Null, empty and blank texts
-    have all samples zero: they are like each other and unlike any other text.
+    have all samples zero: they are like each other and unlike any other text. An empty table gives no
+    rows. A text is worked on whole, in time and memory proportional to its length.
 
     Args:
         rows: Any frame; its columns are kept unless a fingerprint takes their name.
@@ -44,7 +51,7 @@ def with_fingerprints(
         samples: The likeness of two fingerprints errs by at most 0.5 / sqrt(samples) on average.
     """
     columns = columns or {"fingerprint": "text"}
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def on_batch(texts_by_row: pa.Array) -> pa.Array:
         texts = texts_by_row.flatten()

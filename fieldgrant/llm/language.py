@@ -131,6 +131,9 @@ def identify_languages(
 ) -> DataFrame:
     """Predict the language of each row from its whole `text` alone, without a shuffle.
 
+    So repeated rows get equal predictions, and an empty table gives no rows. A text takes time in
+    proportion to its length and to the number of languages.
+
     Returns:
         The rows with three more columns, which replace any of the same names. `lang_pred` is the
         best language, `score` its margin, and `rejected` says that this is below `min_margin`. If

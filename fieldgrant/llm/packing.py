@@ -72,7 +72,8 @@ def cut_into_pieces(
     """Tokenize documents and cut those of more than `max_tokens` ids; the last piece is shorter.
 
     A null or empty text is the end id alone. Every row gives its own pieces, also a repeated one
-    or one without an id. Columns other than `doc_id` and `text` are ignored.
+    or one without an id. Columns other than `doc_id` and `text` are ignored. An empty table gives
+    no pieces. A text is tokenized whole, in time and memory proportional to its length.
 
     Returns:
         `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`.

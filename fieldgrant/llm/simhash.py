@@ -34,7 +34,8 @@ def near_duplicate_groups(
 
     Words are separated by ASCII white space and have A to Z lower-cased. A text shorter than a
     shingle is one shingle. Null and wordless texts have the fingerprint zero and link like any
-    other. A bit that is set in exactly half of the shingles' hashes is 0.
+    other. A bit that is set in exactly half of the shingles' hashes is 0. An empty table gives no
+    rows. A text is hashed whole, in time and memory proportional to its length.
 
     Args:
         docs: `doc_id` and `text`; other columns are ignored.

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from fieldgrant.llm.expressions import utf8_bytes
 from fieldgrant.llm.plane_format import PLANE_BITS, PlaneReader, PlaneWriter
 from fieldgrant.llm.tokens import ID_BYTES, SPLIT_BYTES, shared_encoder
-from fieldgrant.llm.workers import SLICE_BYTES, ship_library, slices, spans_within
+from fieldgrant.llm.workers import SLICE_BYTES, prepare_workers, slices, spans_within
 from fieldgrant.operators.ordering import with_preceding
 from fieldgrant.sources.filesystem import FileSystem
 from fieldgrant.workspace import temporary_steps
@@ -102,7 +102,7 @@ def write_token_store(
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """Decode a store: `doc_id`, `start` (the ids before it in the stream), `n_tokens` and `ids`."""
-    ship_library(spark)
+    prepare_workers(spark)
     shards = spark.read.schema(SHARD_INDEX).parquet(f"{path}/shards").drop("n_tokens")
     index = spark.read.schema(DOCUMENT_INDEX).parquet(f"{path}/documents")
     read = partial(_read_shards, store=FileSystem(spark, path).absolute(path))

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from fieldgrant.workspace import materialize
 from tests.llm.corpora import CLASHING_NAMES, prose, table, write_corpus
 from tests.tables import rows_of
 
@@ -86,3 +87,35 @@ def test_stages_made_from_other_input_are_not_reused(spark, tmp_path, monkeypatc
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents([]))).isEmpty()
+
+
+def test_three_copies_leave_one_whole_document(shuffling_spark, tmp_path):
+    story = f"Chapter one\n{PASSAGE}\nThe end"
+    rows = [(2, story), (4, story), (6, story), (3, f"A poem\nof short lines\n{PASSAGE}")]
+    data = write_corpus(tmp_path, documents(rows))
+    docs = shuffling_spark.read.parquet(f"{data}/documents.parquet")
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.keep_one_per_group):
+        docs = materialize(stage(shuffling_spark, docs, data))
+    assert rows_of(docs, "doc_id", "text") == [(3, "A poem\nof short lines"), (6, story)]
+
+
+def test_an_unlabelled_corpus_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="no text has a lang"):
+        corpus_pipeline.run(spark, write_corpus(tmp_path, documents([(30, PASSAGE)])))
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", []),
+        ("line_dedup", [1, 2, 3]),
+        ("simhash_near_dedup", [1]),
+        ("benchmark_decontamination", [1, 2, 3]),
+        ("best_fit_packing", [1, 2, 3]),
+    ],
+)
+def test_each_stage_alone_on_null_and_empty_texts(spark, tmp_path, name, kept):
+    data = write_corpus(tmp_path, documents([(1, None), (2, ""), (3, "")]), [(1, QUESTION)])
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data)
+    assert [key for (key,) in rows_of(result, "doc_id")] == kept

@@ -98,3 +98,22 @@ def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), frame(spark, ITEMS, "item_id")).isEmpty()
     clean = find_contamination(frame(spark, [(1, "a b")]), frame(spark, [], "item_id"))
     assert rows_of(clean) == [(1, 2, 0, [], [], False)]
+
+
+def test_overlapping_windows_against_brute_force(spark):
+    draw = random.Random(1)
+    items = [draw.choices("ab", [5, 1], k=size) for size in (9, 12, 13, 14, 30, 30)]
+    docs = [draw.choices("abc", [20, 4, 1], k=draw.randrange(150)) for _ in range(100)]
+    expected = []
+    for doc_id, words in enumerate(docs):
+        hit, found = set(), set()
+        for item_id, item in enumerate(items):
+            size = min(len(item), 13)
+            windows = [item[at : at + size] for at in range(len(item) - size + 1)]
+            for at in (at for at in range(len(words)) if words[at : at + size] in windows):
+                hit.update(range(at, at + size))
+                found.add(item_id)
+        expected.append((doc_id, len(words), len(hit), sorted(found)))
+    texts, benchmark = (enumerate(map(" ".join, side)) for side in (docs, items))
+    report = find_contamination(frame(spark, texts), frame(spark, benchmark, "item_id"))
+    assert rows_of(report, "doc_id", "n_words", "n_hit", "item_ids") == expected
