@@ -155,4 +155,5 @@ class ChatTemplate:
             part = F.substring(data, span["start"] + 1, span["end"] - span["start"])
             return self.unescaped(part.cast("string"))
 
-        return let(text.cast("binary"), lambda data: F.transform(loss_spans, lambda s: cut(data, s)))
+        as_bytes = text.cast("binary")
+        return let(as_bytes, lambda data: F.transform(loss_spans, lambda span: cut(data, span)))

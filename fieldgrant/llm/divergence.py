@@ -59,8 +59,8 @@ def audit_sources(docs: DataFrame, min_documents: int = 3, top_terms: int = 200)
         top_terms: How many of its most telling terms are listed for each source.
 
     Returns:
-        `lang`, `source`, `part`, `item`, `value` and `rank`. In the part `pair`, the item is another
-        source, and the value the cost of all terms against that source's shares. In the part
+        `lang`, `source`, `part`, `item`, `value` and `rank`. In part `pair`, the item is another
+        source, and the value the cost of all terms against that source's shares. In part
         `term`, the item is a term that the source uses, with a larger share than its language does,
         and the value its cost against the latter. Ranks go by falling value, ties by item.
     """
@@ -193,7 +193,9 @@ def _price_tile(counts: pa.Table, members: pa.Table) -> pa.Table:
     groups, leaves = members.to_pylist(), forest.leaves.astype(object)
     shares = [(1 + SCALE * (leaves + 1) // max(g["mass"], 1)).astype(np.int64) for g in groups]
 
-    def priced(one: int, other: int, own: np.ndarray, others: np.ndarray, times: np.ndarray) -> dict:
+    def priced(
+        one: int, other: int, own: np.ndarray, others: np.ndarray, times: np.ndarray
+    ) -> dict:
         group, p, q = groups[one], shares[one], shares[other]
         unused = _cost(p[EMPTY], q[EMPTY])
         value = times @ (_cost(p[own], q[others]) - unused)

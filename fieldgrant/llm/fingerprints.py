@@ -41,8 +41,8 @@ def with_fingerprints(
 
     Terms are separated by ASCII white space and have A to Z lower-cased. A fingerprint depends on
     its text alone, so equal texts and repeated rows have equal ones. Null, empty and blank texts
-    have all samples zero: they are like each other and unlike any other text. An empty table gives no
-    rows. A text is worked on whole, in time and memory proportional to its length.
+    have all samples zero: they are like each other and unlike any other text. An empty table gives
+    no rows. A text is worked on whole, in time and memory proportional to its length.
 
     Args:
         rows: Any frame; its columns are kept unless a fingerprint takes their name.

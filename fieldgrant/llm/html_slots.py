@@ -184,7 +184,7 @@ class _Overlay:
         return self._holds_most(element) and self._sum("titles", element) > 0
 
     def _is_insert(self, element: Element) -> bool:
-        """Whether its tag, a whole name or its caption declares that it is no part of an article."""
+        """Whether its tag, a whole name or its caption declares it to be no part of an article."""
         if element.first == element.end or element.tag in HEADINGS or self._wraps_page(element):
             return False
         if element.tag in INSERT_TAGS:
@@ -195,7 +195,8 @@ class _Overlay:
         if lead.element.tag in HEADINGS:
             is_anchor = naming.by_id and naming.insert <= name_words(lead.text)
             return bool(naming.insert) and not is_anchor
-        is_small = element.end - element.first <= MAX_ADVERT_BLOCKS and not self._holds_most(element)
+        size = element.end - element.first
+        is_small = size <= MAX_ADVERT_BLOCKS and not self._holds_most(element)
         has_caption = element.tag == "div" and lead.element.region is element
         return bool(naming.insert or (is_small and has_caption and _announces_insert(lead)))
 

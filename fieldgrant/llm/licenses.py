@@ -89,8 +89,8 @@ def scan_licenses(
 
     Where templates match at the same place, the one with most shingles found and fewest lacking
     stands, and equally good ones all do. Null and empty texts match nothing. Templates without a
-    license or shorter than a shingle are ignored, and repeated ones count once. An empty table gives
-    no rows. A text is held as an array of its words, and takes time in proportion to them.
+    license or shorter than a shingle are ignored, and repeated ones count once. An empty table
+    gives no rows. A text is held as an array of its words, and takes time in proportion to them.
 
     Args:
         docs: `doc_id` and `text`; other columns are ignored.

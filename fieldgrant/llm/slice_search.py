@@ -62,7 +62,7 @@ class SliceIndex:
         best: np.ndarray,
         least: np.ndarray,
     ) -> None:
-        """Improve `best` and `least` by the masks' entries, taking a bit of every mask at a time."""
+        """Improve `best` and `least` by the masks' entries, one bit of every mask at a time."""
         while len(left := np.flatnonzero(masks)):
             owners, masks = owners[left], masks[left]
             numbers = np.bitwise_count(masks ^ (masks - _ONE)) - 1

@@ -40,7 +40,7 @@ def brute_force(rows, top_terms=200):
         by_source = {source: shares(own, terms) for source, own in sources.items()}
         for source, p in by_source.items():
             others = {name: other for name, other in by_source.items() if name != source}
-            pairs = {name: sum(cost(p[t], other[t]) for t in terms) for name, other in others.items()}
+            pairs = {name: sum(cost(p[t], others[name][t]) for t in terms) for name in others}
             marks = {t: cost(p[t], q[t]) for t in terms if sources[source][t] and p[t] > q[t]}
             for part, values, most in (("pair", pairs, None), ("term", marks, top_terms)):
                 ranked = sorted(values.items(), key=lambda item: (-item[1], item[0]))[:most]

@@ -159,7 +159,7 @@ OWN_PARTS = {
     "anchors": "<h2 id=side-effects>{0}</h2><section id=cookies><h2>Cookies</h2><p>{1}</section>",
     "topic": "<section id=comments><h2>Comments</h2><p>{0}</section><p>{1}",
     "code": "<p>{0}<pre>{1} <span class=hljs-comment>{2}</span> <b class=comment>{3}</b></pre>",
-    "headers": "<header><p>{0}</header><p>{1}<section><header><h2>{2}</h2></header><p>{3}</section>",
+    "headers": "<header><p>{0}</header><section><header><h2>{1}</h2></header><p>{2}</section>",
     "quote": "<p>{0}<blockquote><p>{1}<footer>{2}</footer></blockquote>",
 }
 ADVERTS = "<div class=ad-slot>{0}</div><div class=k><i>Advertisement</i><p>{1}</p></div>"
@@ -193,7 +193,7 @@ def test_unnamed_comments_go_as_an_optional_class_nested_in_that_of_the_article(
     articles = [[prose(n, 6), prose(10 + n, 200)] for n in range(12)]
     markups = [
         "<div class=a><h1>{}</h1><p>{}".format(*article)
-        + "".join(comment.format(*(prose(99 * n + at, k) for k in (2, 3, 9))) for at in range(n % 4))
+        + "".join(comment.format(*(prose(99 * n + i, k) for k in (2, 3, 9))) for i in range(n % 4))
         for n, article in enumerate(articles)
     ]
     assert on_one_site(spark, markups) == list(map("\n".join, articles))

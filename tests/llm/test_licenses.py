@@ -57,8 +57,8 @@ def test_every_notice_is_told_from_its_relatives(spark):
 
 def test_near_misses_give_the_right_license_or_none(spark):
     header = (
-        "This library is free software; you can redistribute it and/or modify it under the terms of "
-        "the GNU {}General Public License as published by the Free Software Foundation; either "
+        "This library is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU {}General Public License as published by the Free Software Foundation; either "
         "version {}, or (at your option) any later version."
     )
     cases = {

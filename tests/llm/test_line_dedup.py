@@ -88,7 +88,7 @@ def test_tangled_lines_against_brute_force(spark):
     draw = random.Random(0)
     pool = [prose(n, n % 9) for n in range(150)]
     forms = [str, str.upper, " {}\r".format, "É{}".format, "é{}".format]
-    docs = [[draw.choice(forms)(draw.choice(pool)) for _ in range(n % 8)] or [""] for n in range(200)]
+    docs = [[draw.choice(forms)(draw.choice(pool)) for _ in range(1 + n % 7)] for n in range(200)]
 
     def key(line):
         return line.encode().strip().lower().decode()

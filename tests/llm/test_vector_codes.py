@@ -20,7 +20,8 @@ SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "
 
 
 def table(rows):
-    return pa.Table.from_pylist([dict(zip(SCHEMA.names, row, strict=False)) for row in rows], SCHEMA)
+    named = [dict(zip(SCHEMA.names, row, strict=False)) for row in rows]
+    return pa.Table.from_pylist(named, SCHEMA)
 
 
 def nearest(entries, point):
@@ -30,7 +31,8 @@ def nearest(entries, point):
 
 def brute_force(rows):
     def is_usable(row):
-        return row["embedding"] and all(x is not None and math.isfinite(x) for x in row["embedding"])
+        vector = row["embedding"]
+        return vector and all(x is not None and math.isfinite(x) for x in vector)
 
     kept = sorted(filter(is_usable, rows), key=lambda row: row["vec_id"])
     codes, errors, components = [""] * len(kept), [0] * len(kept), []
