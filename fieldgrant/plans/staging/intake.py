@@ -52,7 +52,7 @@ def receive_files(
         path: A file, a folder or a glob. Each file begins with its own header.
         feed: The files' feed, or an expression that tells it from their `file_name`.
         record_separator: As for `read_records`. By default line breaks within quotes are kept.
-        framing: As for `read_records`. With `SALVAGE`, only well-formed records reach `feed_records`.
+        framing: As for `read_records`. With `SALVAGE`, malformed records are only quarantined.
 
     Returns:
         All files received so far, with their counts of `records`, of `malformed` ones among them,
@@ -122,7 +122,8 @@ def _superseding(draft: Draft, records: DataFrame, files: DataFrame) -> DataFram
     """Withdraw the files' earlier records, and hand their ids on to the equal new ones."""
     earlier = lookup(draft.read(RECORDS), files, FILE, "left_semi", "record_id")
     old_ids = _counted_off(earlier).withColumnRenamed("record_id", "old_id").drop("position")
-    paired = materialize(_counted_off(records).join(old_ids, [*FILE, "digest", "preceding"], "full"))
+    same_record = [*FILE, "digest", "preceding"]
+    paired = materialize(_counted_off(records).join(old_ids, same_record, "full"))
 
     if draft.has(LEDGER):
         tables = F.create_map(*(F.lit(name) for each in FEEDS for name in (each.name, each.table)))
@@ -157,7 +158,9 @@ def _write(draft: Draft, records: DataFrame, files: DataFrame, keep_malformed: b
     written = draft.route(rows, destination, {RECORDS: schema}, append_to=[RECORDS])
     place = (*FILE, "position", "first_line", "line_count", "record_id")
     set_aside = draft.append(QUARANTINE, written.rows.where(~well_formed).select(*place, "line"))
-    counts = named(records=F.count("*"), malformed=F.count_if(~well_formed), lines=F.sum("line_count"))
+    counts = named(
+        records=F.count("*"), malformed=F.count_if(~well_formed), lines=F.sum("line_count")
+    )
     accounts = files.join(written.rows.groupBy(*FILE).agg(*counts), FILE, "left")
     taken = draft.append(RECEIVED_FILES, accounts.fillna(0))
     log.info("%d files: %d records, %d malformed", taken.count, written.count, set_aside.count)

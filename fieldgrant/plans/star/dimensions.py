@@ -4,7 +4,7 @@ Days, persons and places have a durable number already, which serves as their ke
 organizations and crops, which are known by name, need generated keys.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fieldgrant.functions.numbers import null_outside, parse_double
 from fieldgrant.functions.text import as_code, classified, or_default, trimmed
 from fieldgrant.operators.dedupe import first_rows
-from fieldgrant.operators.joins import absent_from, scalar
+from fieldgrant.operators.joins import absent_from, matching, scalar
 from fieldgrant.operators.keys import assign_ids
 from fieldgrant.operators.merge import Policy
 from fieldgrant.operators.reshape import constant_rows, named, union_all
@@ -82,9 +82,6 @@ ORGANIZATIONS = Dimension("dim_organizacion", "nombre", "organizacion_key", ("ti
 PERSONS = Dimension("dim_persona", "persona_id")
 CROPS = Dimension("dim_cultivo", "codigo_cultivo", "cultivo_key")
 
-# The person dimension for loads that leave known members alone, but for their seed flag.
-PERSON_FLAGS = replace(PERSONS, refreshed=(SEED_FLAG,))
-
 
 def day_key(day: str) -> Column:
     """A date as the number yyyymmdd, so that facts get their date key without a join."""
@@ -222,13 +219,13 @@ def raise_seed_flags(draft: Draft, histories: DataFrame) -> None:
     """Note the known persons who have their first seed grant, without rewriting the dimension."""
     seeded = histories.where("got_seeds").selectExpr("beneficiario_id AS persona_id")
     unflagged = current_persons(draft).where(~F.col(SEED_FLAG)).select("persona_id")
-    draft.append(RAISED_FLAGS, unflagged.join(seeded, "persona_id"))
+    draft.append(RAISED_FLAGS, matching(unflagged, seeded, "persona_id"))
 
 
 def fold_seed_flags(draft: Draft) -> None:
     """Write the raised flags, if there are any, into the person dimension itself."""
     if draft.folders(RAISED_FLAGS):
-        PERSON_FLAGS.refresh(draft, draft.read(RAISED_FLAGS).withColumn(SEED_FLAG, F.lit(True)))
+        PERSONS.refresh(draft, draft.read(RAISED_FLAGS).withColumn(SEED_FLAG, F.lit(True)))
     draft.forget(RAISED_FLAGS)
 
 

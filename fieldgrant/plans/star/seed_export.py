@@ -46,11 +46,12 @@ def seed_csv_to_star(
     or a crop go to `fact_rejects_seed_export`. Returns the facts under the ids of their records.
     """
     warehouse, catalogue = Warehouse(spark, warehouse_dir), read_crop_catalogue(spark, data_dir)
+    records, cantons = read_table(spark, data_dir, "feed_records"), read_cantons(spark, data_dir)
     layers = (
-        partial(stage_feed, records=read_table(spark, data_dir, "feed_records"), feed=SEED_EXPORT),
+        lambda draft: stage_feed(draft, records, SEED_EXPORT),
         lambda draft: normalize_seeds(draft, draft.read(SEED_EXPORT.table), catalogue, as_of),
         _load_grants,
-        partial(_load_facts, catalogue=catalogue, cantons=read_cantons(spark, data_dir), as_of=as_of),
+        lambda draft: _load_facts(draft, catalogue, cantons, as_of),
     )
     for write_layer in layers:
         with warehouse.step() as draft:
@@ -116,8 +117,8 @@ def _load_facts(draft: Draft, catalogue: DataFrame, cantons: DataFrame, as_of: d
     )
     keys = facts.person_keys(draft, grants).drop("ubicacion_key")
     resolved = facts.resolve_grants(grants, keys, facts.crop_keys(draft, catalogued_only=False))
-    unnumbered = resolved.withColumn("load_run", F.lit(0))
-    facts.write_facts(draft, unnumbered, facts.FACTS, REJECTS)
+    # This route does not count its runs.
+    facts.write_facts(draft, resolved.withColumn("load_run", F.lit(0)), facts.FACTS, REJECTS)
 
 
 def _person_members(tables: Tables, as_of: date) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fieldgrant.operators.joins import absent_from, matching, narrowed
 from fieldgrant.operators.reshape import union_all
 from fieldgrant.plans.star import dimensions
-from fieldgrant.plans.star.dimensions import CROPS, ORGANIZATIONS, PERSON_FLAGS, PERSONS, PLACES
+from fieldgrant.plans.star.dimensions import CROPS, ORGANIZATIONS, PERSONS, PLACES
 from fieldgrant.sources import store
 from fieldgrant.sources.changes import ChangeReader, Changes
 from fieldgrant.sources.keyed import Merged
@@ -29,7 +29,7 @@ def sync_dimensions(
     Args:
         draft: An update of the warehouse that has the star, or is to get one.
         data_dir: The folder of the operational and lookup tables.
-        refresh: Whether known members get fresh attributes. If not, only seed flags change.
+        refresh: Whether known members get fresh attributes. If not, only seed flags are raised.
         created_before: Later grants do not count yet.
         as_of: The day that ages are measured at.
     """
@@ -48,8 +48,10 @@ def sync_dimensions(
         def sync_persons() -> Written | Merged:
             seeded = _note_seed_recipients(draft, f"{job}_seed_recipients", histories, grants)
             members = _changed_persons(recipients, memberships, seeded, as_of)
+            if draft.has(PERSONS.table) and not refresh:
+                dimensions.raise_seed_flags(draft, histories)
             dimensions.fold_seed_flags(draft)
-            return (PERSONS if refresh else PERSON_FLAGS).refresh(draft, members)
+            return (PERSONS.refresh if refresh else PERSONS.extend)(draft, members)
 
         sync_days = partial(dimensions.extend_calendar, draft, histories)
         return run_together(spark, sync_persons, sync_days)
@@ -79,7 +81,9 @@ def sync_dimensions(
     return {written.table: written.count for group in synced for written in group}
 
 
-def _note_seed_recipients(draft: Draft, table: str, histories: DataFrame, grants: Changes) -> Changes:
+def _note_seed_recipients(
+    draft: Draft, table: str, histories: DataFrame, grants: Changes
+) -> Changes:
     """Keep a table of the ids with a seed grant, so that no flag needs a look at old grants."""
     seeded = histories.where("got_seeds").select(PERSON)
     if grants.only_added:

@@ -95,8 +95,8 @@ class ChangeReader:
         if reached and reached < limit:
             rows = rows.union(everything.where(~_created_before(reached)))
             changes = replace(changes, is_empty=False)
-        everything, rows = (each.withColumn("program", program_tag()) for each in (everything, rows))
-        return replace(changes, everything=everything, rows=rows)
+        tag = {"program": program_tag()}
+        return replace(changes, everything=everything.withColumns(tag), rows=rows.withColumns(tag))
 
     def acknowledge(self, draft: Draft) -> None:
         """Move the bookmarks past all that has been read, as part of an update."""
@@ -132,7 +132,7 @@ class ChangeReader:
             fresh = sorted(set(own).difference(origin.as_of(version).folders(table)))
             return Changes(everything, origin.read_folders(table, fresh))
         # These folders are still there even if they have been compacted since.
-        added = [folder for update in updates for folder in update["added"] if folder not in adopted]
+        added = [each for update in updates for each in update["added"] if each not in adopted]
         return Changes(everything, origin.read_folders(table, added), not added, only_added=True)
 
 

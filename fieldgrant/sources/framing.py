@@ -3,8 +3,8 @@
 A line that ends within a quoted cell may begin a record of several lines, or may be damaged. That
 is decided before any text is gathered. Every line is judged twice, as beginning outside and inside
 a quoted cell. A record that is open can only end at the next line that does not stay inside, its
-stop. It is sound if that line closes it properly and the commas in between add up. If not, its first
-line stands alone, and the next has its own chance. So a stray quote costs one line.
+stop. It is sound if that line closes it properly and the commas in between add up. If not, its
+first line stands alone, and the next has its own chance. So a stray quote costs one line.
 
 No step sees more than one block of a file, or one row per block.
 """
@@ -50,7 +50,7 @@ def judge_lines(lines: DataFrame, text: Column) -> DataFrame:
     """Add what each line's text would be at the start of a record, and within a quoted cell.
 
     At the start it `is_whole` or `opens` a record or is neither, and has `commas` between cells.
-    Within a cell it `stops` the record or not, if so `closes` it or spoils it, and has `more_commas`.
+    Within a cell it has `more_commas`, and if it `stops` the record, it `closes` or spoils it.
     """
     has_quote, continued = F.col("text").contains('"'), F.concat(F.lit('"'), "text")
 
@@ -119,7 +119,9 @@ def _spans(lines: DataFrame, framing: Framing) -> DataFrame:
         stretch=F.col("stops_before") + F.count_if("stops").over(in_block),
         reach=F.col("reach_before") + F.sum("more_commas").over(in_block),
     )
-    quoted = lines.where("has_quote").select(*BLOCK, "line_no", "opens", "closes", "commas", *running)
+    quoted = lines.where("has_quote").select(
+        *BLOCK, "line_no", "opens", "closes", "commas", *running
+    )
     ends = materialize(quoted.where(F.col("opens") | F.col("closes")))
     openers, key = ends.where("opens"), STRETCH
     closers = ends.where("closes").select(
@@ -198,7 +200,7 @@ def _chunk(line_no: Column) -> Column:
 
 
 def _chunk_masks(spans: DataFrame, blocks: DataFrame) -> DataFrame:
-    """For every 64 lines, the bits of those `spanned` and `continuing`, and how many continued before.
+    """Per 64 lines, the bits of those `spanned` and `continuing`, and how many continued before.
 
     That is a small table beside the lines, so mostly they need no shuffle to be joined with it.
     """

@@ -132,9 +132,10 @@ class KeyedTable:
     def _folders_for(self, tables: Tables, batch: DataFrame) -> list[str]:
         """The folders that may hold the batch's keys, and those of buckets that lie scattered."""
         marker, sealed = f"/{BUCKET}=", tables.sealed_folders(self.table)
-        buckets = {folder: int(folder.rpartition(marker)[2]) for folder in sealed if marker in folder}
+        buckets = {f: int(f.rpartition(marker)[2]) for f in sealed if marker in f}
         if not buckets:
             return tables.folders(self.table)
         wanted = set(batch.agg(F.collect_set(self._bucket(tables))).first()[0])
-        wanted |= {at for at, parts in Counter(buckets.values()).items() if parts >= SCATTERED_FOLDERS}
+        parts = Counter(buckets.values())
+        wanted |= {bucket for bucket in parts if parts[bucket] >= SCATTERED_FOLDERS}
         return [f for f in tables.folders(self.table) if f not in buckets or buckets[f] in wanted]

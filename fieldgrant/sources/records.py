@@ -30,7 +30,7 @@ def split_record(record: Column) -> Column:
 
 
 def with_returns_quoted(record: Column) -> Column:
-    """The record with quotes around its bare cells that hold a carriage return, if it is valid so."""
+    """The record with its bare cells that hold a carriage return quoted, if it is then valid."""
     lenient_cell = _CELL.replace(r"\r", "")
     cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({lenient_cell}),"), 1)
 

@@ -382,7 +382,7 @@ class Warehouse(Tables):
         return Tables(self.spark, self.root, self._published(version)[0])
 
     def changes_since(self, version: int) -> list[dict[str, dict]]:
-        """The `Draft.changes` of every later update. Compaction changes no row, so is not listed."""
+        """The `Draft.changes` of every later update. A compaction is no change."""
         return [self._published(later)[1] for later in range(version + 1, self.version + 1)]
 
     @contextmanager

@@ -58,7 +58,9 @@ def start_recipient_register(
         draft.set_note(RECIPIENT_RECEIPTS, sorted({source, *draft.note(RECIPIENT_RECEIPTS, [])}))
 
     state = _register_state(_sightings(seeds, warehouse, source))
-    return write_exactly_once(state, warehouse, "new_recipients", register, schedule, "lot", consume)
+    return write_exactly_once(
+        state, warehouse, "new_recipients", register, schedule, key="lot", consume_state=consume
+    )
 
 
 def _sightings(seeds: DataFrame, tables: Tables, source: str) -> DataFrame:

@@ -84,7 +84,8 @@ def test_a_run_after_ten_grants_reads_those_and_the_rejects_and_equals_a_rebuild
     old = make_data(
         beneficio=[RICE | {"beneficiario_id": n % 20 + 1} for n in range(40)]
         + [kit | {"beneficiario_id": 21}, RICE | {"tipo_cultivo": "YUCA"}]
-        + [RICE | {"beneficiario_id": 50}, RICE | {"beneficiario_id": 22}, {"tipo_cultivo": "YUCA"}],
+        + [RICE | {"beneficiario_id": 50}, RICE | {"beneficiario_id": 22}]
+        + [{"tipo_cultivo": "YUCA"}],
         beneficiario=[{"cedula": f"ID{n}", "direccion_id": 1 + n // 21} for n in range(22)],
         direccion=[{"canton": "DAULE"}],
         canton_provincia=[{"canton": "NOBOL", "provincia": "GUAYAS"}],
@@ -156,7 +157,8 @@ def test_the_retry_on_a_case_worked_by_hand_in_steps_with_a_stop(
     )
     with stopped_at(facts.FACTS, occurrence=4):
         star.star_reject_retry(spark, data, warehouse_dir, max_rows=2)
-    assert rows_of(Warehouse(spark, warehouse_dir).read(facts.FACTS), "beneficio_id") == [(1,), (5,)]
+    published = Warehouse(spark, warehouse_dir).read(facts.FACTS)
+    assert rows_of(published, "beneficio_id") == [(1,), (5,)]
     result = star.star_reject_retry(spark, data, warehouse_dir, max_rows=2)
     assert rows_of(result, "beneficio_id", "first_outcome", "outcome", "load_run", "cedula") == [
         (1, None, "loaded", 2, "A"),
@@ -170,7 +172,7 @@ def test_the_retry_on_a_case_worked_by_hand_in_steps_with_a_stop(
 
 
 def test_a_second_day_appends_and_an_idle_one_publishes_nothing(spark, make_data, warehouse_dir):
-    rows = [{"cedula": name, "cultivo": "ARROZ", "fecha_entrega": date(2024, 5, 1)} for name in "AB"]
+    rows = [{"cedula": who, "cultivo": "ARROZ", "fecha_entrega": date(2024, 5, 1)} for who in "AB"]
     for known in (1, 2):
         before = folders_of(spark, warehouse_dir)
         data = make_data(stg_semilla=rows[:known], catalogo_cultivos=[{"codigo": "ARROZ"}])
@@ -216,4 +218,5 @@ def test_the_seed_export_on_a_case_worked_by_hand_with_a_stop(
         "ok", "repeat", "ok", "ok", "ok", "invalid",
     ]
     assert rows_of(read("fact_rejects_seed_export"), "outcome") == [("no_place",)]
-    assert all(orphans(read(facts.FACTS), key, read(t), key) == 0 for t, key in DIMENSION_KEYS.items())
+    for dimension, key in DIMENSION_KEYS.items():
+        assert orphans(read(facts.FACTS), key, read(dimension), key) == 0
