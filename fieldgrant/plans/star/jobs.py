@@ -126,7 +126,7 @@ def _outcomes(tables: Tables) -> DataFrame:
     latest = union_all([loaded, tables.read(EVERY_PROGRAM.rejects).select(*verdict)])
     in_first_run = F.col("load_run") == 1
     overturned = tables.read(EVERY_PROGRAM.past_rejects).where(in_first_run)
-    earlier = overturned.selectExpr("beneficio_id", "outcome AS first_outcome")
+    earlier = overturned.groupBy("beneficio_id").agg(F.max("outcome").alias("first_outcome"))
     return latest.join(earlier, "beneficio_id", "left").select(
         "beneficio_id",
         *named(

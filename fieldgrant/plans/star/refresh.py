@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from fieldgrant.functions.text import or_default
 from fieldgrant.operators.batching import STEP_ROWS
-from fieldgrant.operators.reshape import named
+from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.plans.operational import loader
 from fieldgrant.plans.star import facts
 from fieldgrant.plans.star.loader import FERTILIZER_ROUTE, SEED_ROUTE, load_star
 from fieldgrant.plans.star.person_summary import update_person_summary
 from fieldgrant.programs import FERTILIZER, PROGRAMS, SEEDS
-from fieldgrant.sources.deliveries import read_deliveries
+from fieldgrant.sources.changes import ChangeReader
+from fieldgrant.sources.deliveries import as_deliveries
 from fieldgrant.sources.ledger import LEDGER
 from fieldgrant.sources.warehouse import Draft, Warehouse
 
@@ -22,7 +23,7 @@ def staging_to_star_refresh(
     """Load all four programs' pending deliveries, then bring the star and its summary up to date.
 
     The three stages are published one after the other, grants and facts at most `max_rows` at a
-    time. Each stage reads only what the one before has added since the last run. So after a stop
+    time. Each stage reads only what its input has gained since the last run. So after a stop
     the run is simply repeated, and one with nothing new publishes nothing. The rows written to each
     table are logged.
 
@@ -36,8 +37,14 @@ def staging_to_star_refresh(
         draft.adopt(data_dir, *staging, "canton_provincia", "catalogo_cultivos")
 
     warehouse = Warehouse(spark, warehouse_dir)
-    # One load in order of precedence gives what four loads in that order would.
-    loader.load_pending(warehouse, read_deliveries(spark, data_dir), PROGRAMS, prepare, max_rows)
+    reader = ChangeReader(warehouse, "daily_load", data_dir)
+    staged = {program: reader.changes(program.staging_table) for program in PROGRAMS}
+    if any(staged.values()):
+        deliveries = union_all(as_deliveries(staged[program].rows, program) for program in PROGRAMS)
+        # One load in order of precedence gives what four loads in that order would.
+        loader.load_pending(warehouse, deliveries, PROGRAMS, prepare, max_rows)
+        with warehouse.update() as draft:
+            reader.acknowledge(draft)
     load_star(warehouse, warehouse.root, [SEED_ROUTE, FERTILIZER_ROUTE], max_rows=max_rows)
     with warehouse.step() as draft:
         update_person_summary(draft, warehouse.root)

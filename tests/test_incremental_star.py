@@ -70,6 +70,13 @@ def test_compaction_is_no_change_but_a_replacement_is(spark, make_data, tmp_path
     assert seen(data) == ([1, 3], False)
 
 
+def spoil(file: Path) -> None:
+    """Make a file unreadable for the test, in a way that its listing does not show."""
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def described(warehouse: Warehouse) -> DataFrame:
     """All facts with attributes of their members in place of generated keys."""
     attributes = ("dim_persona.es_beneficiario_semillas", "dim_cultivo.codigo_cultivo")
@@ -113,11 +120,7 @@ def test_a_run_after_ten_grants_reads_those_and_the_rejects_and_equals_a_rebuild
             if not (rows := read_table(spark, new, table)).isEmpty():
                 draft.append(table, rows)
     catch_up(rebuilt)
-    grants = Path(old, "beneficio.parquet")
-    before = grants.stat()
-    # The old grants are made unreadable for the test, in a way that their listing does not show.
-    grants.write_bytes(bytes(before.st_size))
-    os.utime(grants, ns=(before.st_atime_ns, before.st_mtime_ns))
+    spoil(Path(old, "beneficio.parquet"))
 
     assert catch_up(kept) == (14, 13, 4)
     assert rows_of(described(kept)) == rows_of(described(rebuilt))
@@ -181,6 +184,7 @@ def test_a_second_day_appends_and_an_idle_one_publishes_nothing(spark, make_data
     after = folders_of(spark, warehouse_dir)
     assert all(folders <= after[table] for table, folders in before.items())
 
+    spoil(Path(data, "stg_semilla.parquet"))
     files = set(Path(warehouse_dir).rglob("*"))
     star.staging_to_star_refresh(spark, data, warehouse_dir)
     assert set(Path(warehouse_dir).rglob("*")) == files
