@@ -29,6 +29,9 @@ RECORD_SCHEMA = f"{SCHEMAS[RECORDS]}, position bigint, first_line bigint, line_c
 FILE_SCHEMA = """
     feed string, file_name string, size bigint, modified timestamp, records bigint,
     malformed bigint, lines bigint"""
+QUARANTINE_SCHEMA = """
+    feed string, file_name string, position bigint, first_line bigint, line_count bigint,
+    record_id bigint, line string"""
 
 FILE = ["feed", "file_name"]
 
@@ -66,6 +69,7 @@ def receive_files(
     with warehouse.step() as draft:
         draft.create(RECORDS, RECORD_SCHEMA)
         draft.create(RECEIVED_FILES, FILE_SCHEMA)
+        draft.create(QUARANTINE, QUARANTINE_SCHEMA)
         known = draft.read(RECEIVED_FILES)
         fresh = materialize(listed.join(known, listed.columns, "left_anti"))
         if not fresh.isEmpty():
@@ -156,8 +160,7 @@ def _write(draft: Draft, records: DataFrame, files: DataFrame, keep_malformed: b
     destination = F.when(well_formed | keep_malformed, RECORDS).otherwise("nowhere")
     rows = records.select(*schema.names, well_formed)
     written = draft.route(rows, destination, {RECORDS: schema}, append_to=[RECORDS])
-    place = (*FILE, "position", "first_line", "line_count", "record_id")
-    set_aside = draft.append(QUARANTINE, written.rows.where(~well_formed).select(*place, "line"))
+    set_aside = draft.append(QUARANTINE, written.rows.where(~well_formed))
     counts = named(
         records=F.count("*"), malformed=F.count_if(~well_formed), lines=F.sum("line_count")
     )

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from fieldgrant import streaming
 from fieldgrant.plans.operational.loader import open_store
@@ -314,3 +315,36 @@ def test_a_rewritten_file_adds_only_its_new_rows_to_the_register(spark, make_dat
     shutil.copyfile(Path(later, "stg_semilla.parquet"), Path(data, "stg_semilla.parquet"))
     register = streaming.stream_recipient_register(spark, data, warehouse_dir)
     assert rows_of(register, "first_id", "deliveries") == [(2, 3)]
+
+
+def test_a_small_batch_hands_its_keys_to_the_scans_of_large_registers(
+    spark, make_data, warehouse_dir, monkeypatch
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    stored = range(1, 30_001)
+    data = make_data(
+        beneficiario=[{"cedula": f"ID{n}"} for n in stored],
+        direccion=[{"canton": f"C{n}"} for n in stored],
+        beneficiario_asociacion=[{"asociacion": "COOP"} for _ in stored],
+        stg_fertilizante=[
+            {"cedula": f"ID{n}", "canton": f"C{n}", "asociaciones": "COOP"} for n in (7, 30_001)
+        ],
+    )
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    monkeypatch.setattr(runtime, "MIN_BATCHES", 1)
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    ledger = streaming.stream_operational_load(session, data, warehouse_dir)
+    assert rows_of(ledger, "id", "stored_recipient_id") == [(1, 7), (2, None)]
+    for key in ("cedula", "address_hash", "beneficiario_id"):
+        assert f"In({key}, [" in "".join(plans)
+    warehouse = Warehouse(spark, warehouse_dir)
+    assert not warehouse.is_adopted("beneficiario")
+    for table in ("beneficiario", "direccion", "beneficiario_asociacion"):
+        assert warehouse.read(table).count() == len(stored) + 1
