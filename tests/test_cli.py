@@ -55,6 +55,14 @@ def test_from_a_file_through_the_store_and_the_star_to_a_report(make_data, tmp_p
     }
 
 
+def test_salvaged_records_go_on_to_staging(spark, tmp_path, warehouse_dir):
+    sheet = tmp_path / "plants.csv"
+    sheet.write_bytes(b'CEDULA,OBSERVACION\nA,"never closed\nB,"two\nlines"\nC,lone\rreturn\n')
+    main(["receive", "PLANTAS", str(sheet), "--framing", "salvage", "--warehouse", warehouse_dir])
+    staged = JOBS["plant_sheet_to_staging"](spark, warehouse_dir, warehouse_dir)
+    assert rows_of(staged, "cedula", "observacion") == [("B", "two\nlines"), ("C", "lone\rreturn")]
+
+
 def test_later_catalogue_files_only_fill_gaps(spark, tmp_path, warehouse_dir):
     official = {"ARROZ": {"nombre_cultivo": "Arroz", "duracion_ciclo_dias": None}}
     local = {"ARROZ": {"nombre_cultivo": "Other", "duracion_ciclo_dias": 120}, "MAÍZ": {}}
