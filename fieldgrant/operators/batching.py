@@ -2,11 +2,12 @@
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgrant.operators.ordering import with_preceding
 from fieldgrant.workspace import materialize
 
 # The rows that a load publishes at a time, unless it is given another limit.
@@ -15,6 +16,16 @@ STEP_ROWS = 100_000_000
 # Up to so many ranges each filter the rows where they lie. For more, the rows are sorted first.
 MAX_RESCANS = 4
 
+# A histogram of ids has about so many bins for each range, but no fewer than so many in all.
+BINS_PER_RANGE = 64
+MIN_BINS = 2048
+
+
+class _Span(NamedTuple):
+    first_id: int
+    last_id: int
+    size: int
+
 
 @dataclass(frozen=True)
 class IdRange:
@@ -39,9 +50,9 @@ def id_ranges(
 ) -> list[IdRange]:
     """Cut rows at exact quantiles of their ids. Without rows there are no ranges.
 
-    Only ids are ranked, in blocks, and the driver gets one row per range. If the ranges are many,
-    the rows are written once in id order. Parquet's statistics then lead each range to its own
-    files, and all of them together cost a single pass, however the rows were stored.
+    The cuts are found from histograms, without shuffling any id. If the ranges are many, the rows
+    are written once in id order. Parquet's statistics then lead each range to its own files, and
+    all of them together cost a single pass, however the rows were stored.
 
     Args:
         rows: The backlog.
@@ -57,13 +68,43 @@ def id_ranges(
     if count <= size:
         return [IdRange(rows, key, lowest, highest, count, 0)] if count else []
 
-    ranked = with_preceding(rows.groupBy(key).count(), key, "count")
-    cuts = ranked.groupBy(F.call_function("div", "preceding", F.lit(size)))
-    bounds = sorted(cuts.agg(F.min(key), F.max(key), F.sum("count")).collect())
+    bounds = _cut(rows.select(key).toDF("id"), _Span(lowest, highest, count), size)
     if len(bounds) > MAX_RESCANS:
         rows = materialize(rows.orderBy(key))
     ranges, remaining = [], count
-    for _, first_id, last_id, held in bounds:
+    for first_id, last_id, held in bounds:
         remaining -= held
         ranges.append(IdRange(rows, key, first_id, last_id, held, remaining))
     return ranges
+
+
+def _cut(ids: DataFrame, whole: _Span, size: int) -> list[_Span]:
+    """The spans of the ids that have 0, 1, 2 and so on times `size` rows before them, rounded down.
+
+    Each pass counts ids into bins, and the next looks only into the bins that a cut goes through.
+    Evenly spread ids mostly take two passes. Any further ones read a copy of the ids that are left.
+    """
+    bins = max(BINS_PER_RANGE * (whole.size // size), MIN_BINS)
+    spans, torn = [], [whole]
+    while torn:
+        widest = max(span.last_id - span.first_id for span in torn)
+        shift = (widest * len(torn) // bins).bit_length()
+        if spans and shift:
+            ids = materialize(ids)
+        own_bin = F.shiftright("id", shift)
+        histogram = ids.groupBy(own_bin).agg(F.min("id"), F.max("id"), F.count("*")).collect()
+        spans = sorted({*spans}.difference(torn).union(_Span(*row[1:]) for row in histogram))
+        preceding = accumulate((span.size for span in spans[:-1]), initial=0)
+        placed = list(zip(spans, preceding, strict=True))
+        torn = [
+            span
+            for span, before in placed
+            if span.first_id < span.last_id and before % size + span.size > size
+        ]
+        ids = ids.where(own_bin.isin([span.first_id >> shift for span in torn]))
+
+    merged: dict[int, _Span] = {}
+    for span, before in placed:
+        so_far = merged.get(before // size, span._replace(size=0))
+        merged[before // size] = _Span(so_far.first_id, span.last_id, so_far.size + span.size)
+    return list(merged.values())

@@ -1,10 +1,13 @@
 """Loading a backlog in bounded steps. All people and ids are made up."""
 
 import random
+from bisect import bisect_left
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 
+from fieldgrant.operators import batching
 from fieldgrant.operators.batching import id_ranges
 from fieldgrant.plans import operational
 from fieldgrant.plans.operational import loader
@@ -28,6 +31,31 @@ def test_ranges_are_exact_whatever_the_gaps_and_the_order(spark, max_rows, min_r
     assert id_ranges(rows.limit(0), max_rows, min_ranges) == []
 
 
+@pytest.mark.parametrize(
+    "ids",
+    [
+        [*range(3000), 2**62],
+        [*range(2000), *[777] * 1000],
+        [5] * 900,
+        [sign * 2**power + n for sign in (1, -1) for power in range(63) for n in range(20)],
+    ],
+    ids=["outlier", "hot id", "one id", "clusters"],
+)
+def test_lopsided_ids_are_cut_as_a_plain_sort_would(spark, ids):
+    ordered = sorted(ids)
+    plain = (list(held) for _, held in groupby(ordered, lambda n: bisect_left(ordered, n) // 700))
+    ranges = id_ranges(spark.createDataFrame([(key,) for key in ids], "id long"), 700)
+    assert [(each.first_id, each.last_id, each.size) for each in ranges] == [
+        (held[0], held[-1], len(held)) for held in plain
+    ]
+
+
+def test_evenly_spread_ids_are_cut_without_writing_any(spark, monkeypatch):
+    monkeypatch.setattr(batching, "materialize", lambda rows: pytest.fail("ids were written"))
+    ranges = id_ranges(spark.range(1, 600_001), 250_000)
+    assert [each.last_id for each in ranges] == [250_000, 500_000, 600_000]
+
+
 def test_a_limited_load_resumes_and_gives_the_rows_of_an_unlimited_one(
     spark, make_data, warehouse_dir, stopped_at
 ):
