@@ -13,6 +13,7 @@ from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.sources.feeds import FEEDS
 from fieldgrant.sources.files import list_files, read_records
 from fieldgrant.sources.framing import Framing
+from fieldgrant.sources.keyed import folders_holding
 from fieldgrant.sources.ledger import LEDGER, ChangedInputError
 from fieldgrant.sources.records import split_record, with_cells
 from fieldgrant.sources.schemas import SCHEMAS
@@ -123,8 +124,17 @@ def _numbered(draft: Draft, records: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _superseding(draft: Draft, records: DataFrame, files: DataFrame) -> DataFrame:
-    """Withdraw the files' earlier records, and hand their ids on to the equal new ones."""
-    earlier = lookup(draft.read(RECORDS), files, FILE, "left_semi", "record_id")
+    """Withdraw the files' earlier records, and hand their ids on to the equal new ones.
+
+    Only the folders that hold something of these files are rewritten.
+    """
+    touched = {t: folders_holding(draft, t, files) for t in (RECORDS, QUARANTINE, RECEIVED_FILES)}
+
+    def stored(table: str, how: str) -> DataFrame:
+        spread_by = "file_name" if table == RECEIVED_FILES else "record_id"
+        return lookup(draft.read_folders(table, touched[table]), files, FILE, how, spread_by)
+
+    earlier = stored(RECORDS, "left_semi")
     old_ids = _counted_off(earlier).withColumnRenamed("record_id", "old_id").drop("position")
     same_record = [*FILE, "digest", "preceding"]
     paired = materialize(_counted_off(records).join(old_ids, same_record, "full"))
@@ -138,9 +148,8 @@ def _superseding(draft: Draft, records: DataFrame, files: DataFrame) -> DataFram
             raise ChangedInputError(
                 f"{example.file_name} no longer has record {example.id}, which has become a grant"
             )
-    for table in (RECORDS, QUARANTINE):
-        draft.replace(table, lookup(draft.read(table), files, FILE, "left_anti", "record_id"))
-    draft.replace(RECEIVED_FILES, draft.read(RECEIVED_FILES).join(files, FILE, "left_anti"))
+    for table in filter(touched.get, touched):
+        draft.append(table, stored(table, "left_anti"), in_place_of=touched[table])
     inherited = records.join(paired.select("record_id", "old_id").dropna(), "record_id", "left")
     return inherited.withColumn("record_id", F.coalesce("old_id", "record_id"))
 

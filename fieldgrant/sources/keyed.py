@@ -6,6 +6,7 @@ appended, and move into their buckets along with the next change.
 """
 
 import logging
+import re
 from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -29,6 +30,9 @@ MIN_BUCKETS = 16
 # A table is partitioned anew once its buckets have grown to so many times their intended size.
 MAX_GROWTH = 4
 
+# Tells a path's write by its random id, which no escaping alters. A data folder's paths have none.
+WRITE_ID = r"^(?:.*/write=[^/]*-([0-9a-f]{32}))?"
+
 
 @dataclass(frozen=True)
 class Merged:
@@ -139,3 +143,15 @@ class KeyedTable:
         parts = Counter(buckets.values())
         wanted |= {bucket for bucket in parts if parts[bucket] >= SCATTERED_FOLDERS}
         return [f for f in tables.folders(self.table) if f not in buckets or buckets[f] in wanted]
+
+
+def folders_holding(tables: Tables, table: str, keys: DataFrame) -> list[str]:
+    """The folders of a table without buckets that have rows with any of the keys.
+
+    This suits keys whose rows arrive together, such as the name of a file. Only the key columns are
+    read, and the driver gets one value for each folder found.
+    """
+    located = tables.read(table).select(*keys.columns, F.input_file_name().alias("_file"))
+    matched = located.distinct().join(keys, keys.columns, "left_semi")
+    found = set(matched.agg(F.collect_set(F.regexp_extract("_file", WRITE_ID, 1))).first()[0])
+    return [f for f in tables.folders(table) if (re.match(WRITE_ID, f)[1] or "") in found]

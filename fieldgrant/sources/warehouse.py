@@ -197,14 +197,22 @@ class Draft(Tables):
         return written
 
     def append(
-        self, table: str, rows: DataFrame, metrics: Mapping[str, Column] | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        metrics: Mapping[str, Column] | None = None,
+        in_place_of: Sequence[str] = (),
     ) -> Written:
-        """Add rows to a table, creating it if need be. They are cast to the table's columns."""
+        """Add rows to a table, creating it if need be. They are cast to the table's columns.
+
+        If they come `in_place_of` some of its folders, they are sealed.
+        """
         if not self.has(table):
             return self.replace(table, rows, metrics)
         metrics = {**(metrics or {}), **self._id_watch(table)}
         folder, written = self._write(table, conform(rows, self.schema(table)), metrics)
-        self._swap(table, [], [folder] if written.count else [], written)
+        added = [folder] if written.count else []
+        self._swap(table, in_place_of, added, written, seal=bool(in_place_of))
         log.info("%s: %d rows appended", table, written.count)
         return written
 

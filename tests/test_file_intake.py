@@ -77,6 +77,27 @@ def test_new_files_are_added_known_ones_skipped_and_changed_ones_replaced(
     assert warehouse.read("quarantine_files").isEmpty()
 
 
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_a_changed_file_leaves_the_folders_of_other_arrivals_alone(request, session, inbox):
+    warehouse = Warehouse(request.getfixturevalue(session), str(inbox.with_name("almacén 1")))
+    tables = ("feed_records", "quarantine_files", "received_files")
+    put(inbox / "early.csv", "ID,NOTE\nA,1\nshort\n", age=9)
+    receive_files(warehouse, str(inbox), "PLANTAS")
+    early = {table: set(warehouse.folders(table)) for table in tables}
+    put(inbox / "changing.csv", "ID,NOTE\nB,2\nbroken\nC,3\n", age=8)
+    put(inbox / "neighbour.csv", "ID,NOTE\nD,4\n", age=7)
+    receive_files(warehouse, str(inbox), "PLANTAS")
+    before = warehouse.as_of(warehouse.version)
+
+    put(inbox / "changing.csv", "ID,NOTE\nC,3\nE,5\n", age=6)
+    files = receive_files(warehouse, str(inbox), "PLANTAS")
+    assert {t: {*warehouse.folders(t)} & {*before.folders(t)} for t in tables} == early
+    records = rows_of(warehouse.read("feed_records"), "record_id", "line")
+    assert records == [(1, "A,1"), (2, "short"), (5, "C,3"), (6, "D,4"), (8, "E,5")]
+    assert rows_of(warehouse.read("quarantine_files"), "line") == [("short",)]
+    assert rows_of(files, "records", "malformed") == [(1, 0), (2, 0), (2, 1)]
+
+
 def test_a_row_added_to_a_loaded_file_is_loaded_and_an_altered_one_refused(
     spark, inbox, warehouse_dir
 ):
