@@ -7,78 +7,123 @@ from fieldgrant.llm.chat_template import ChatTemplate
 from fieldgrant.llm.expressions import let, or_empty
 from fieldgrant.llm.reply_trees import MESSAGE, best_branches, tree_key
 from fieldgrant.operators.joins import lookup
-from fieldgrant.operators.reshape import named
+from fieldgrant.operators.ordering import with_preceding
+from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.workspace import materialize, materialize_last
 
 # A tree of up to so many messages is gathered whole, which shuffles its texts once. A larger one is
 # spread by message, and only its chosen paths are gathered, each by itself.
 MAX_GATHERED_MESSAGES = 1000
 
-PATH = ["tree", "branch", "score"]
+PATH = ["tree", "branch", "score", "part"]
+
+# Where the rows without a turn go.
+LAST_SLOT = (1 << 63) - 1
 
 
 def format_reply_trees(
-    messages: DataFrame, branches: int = 1, template: ChatTemplate | None = None
+    messages: DataFrame,
+    branches: int = 1,
+    template: ChatTemplate | None = None,
+    max_turns: int | None = None,
 ) -> DataFrame:
     """Format the best root-to-leaf paths of every reply tree, each as one conversation.
 
     `reply_trees.best_branches` says how paths are ranked, and what becomes of ties, missing ids,
     orphans and cycles. A null role or text is empty. Of rows with one id, the first role and text
-    in sort order count. An empty table gives no rows. A tree may be of any size, but a path becomes
-    one row and needs a few times its size in one task.
+    in sort order count. An empty table gives no rows. A tree may be of any size, but each row of
+    the result needs a few times its size in one task.
 
     Args:
         messages: `conv_id`, `message_id`, `parent_id`, `score`, `role` and `text`; other columns
             are ignored.
         branches: The most conversations to make of a tree.
         template: The chat format.
+        max_turns: Cuts longer paths into consecutive parts of so many turns, each formatted as a
+            conversation. Nothing is dropped, and a crowded tree is gathered a part at a time.
 
     Returns:
-        `conv_id`, `branch` (from 1), `score`, `n_turns`, and the `text` and `loss_spans` of
-        `ChatTemplate.render`.
+        `conv_id`, `branch` (from 1), `score`, `n_turns`, the `text` and `loss_spans` of
+        `ChatTemplate.render`, and `part` (from 0).
     """
     known = messages.select("conv_id", "message_id", "parent_id", "score", "role", "text")
     keyed = known.select(tree_key(), "*")
-    return _formatted(keyed, keyed, branches, template or ChatTemplate())
+    crowded, steps = _crowded_trees(keyed), _steps(keyed, branches, max_turns)
+    return _formatted(_by_size(keyed, crowded), _by_size(steps, crowded), template)
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
-    """Like `format_reply_trees`, for rows of `conv_id`, `turn`, `role` and `text`.
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate | None = None, max_turns: int | None = None
+) -> DataFrame:
+    """Like `format_reply_trees`, for rows of `conv_id`, an integer `turn`, `role` and `text`.
 
     Each row replies to the one before it, so every row is formatted, repeated ones too. Rows go by
     turn, then role, then text, with nulls last. Those without a `conv_id` are one conversation.
+    Of a crowded conversation, only rows with the same turn are ever sorted in one task.
     """
+    keyed = turns.select(tree_key(), "conv_id", "turn", "role", "text")
+    crowded = _crowded_trees(keyed)
+    small, *large = _by_size(keyed, crowded)
+    lots = [(small.withColumn("preceding", F.lit(0)), ["tree"])]
+    lots += [(_with_earlier_turns(rows), ["tree", "slot"]) for rows in large]
     # How tied turns are ordered changes no link, so the links are found without moving any text.
-    links = _chained(turns.select("conv_id", "turn"))
-    messages = _chained(turns.select("conv_id", "turn", "role", "text"))
-    return _formatted(messages, links, 1, template or ChatTemplate())
+    links = union_all(_chained(*lot, order=["turn"]) for lot in lots)
+    messages = [_chained(*lot, order=["turn", "role", "text"]) for lot in lots]
+    return _formatted(messages, _by_size(_steps(links, 1, max_turns), crowded), template)
+
+
+def _crowded_trees(messages: DataFrame) -> DataFrame | None:
+    """The trees that are too large to be gathered, if there are any."""
+    sizes = messages.groupBy("tree").count()
+    crowded = materialize(sizes.where(F.col("count") > MAX_GATHERED_MESSAGES).select("tree"))
+    return None if crowded.isEmpty() else crowded
+
+
+def _by_size(rows: DataFrame, crowded: DataFrame | None) -> list[DataFrame]:
+    """The rows of the small trees and, if there are any, those of the crowded ones."""
+    if crowded is None:
+        return [rows]
+    spread_by = "message_id" if "message_id" in rows.columns else "turn"
+    return [lookup(rows, crowded, "tree", how, spread_by) for how in ("left_anti", "left_semi")]
+
+
+def _with_earlier_turns(turns: DataFrame) -> DataFrame:
+    """Add a `slot` for the turn, and the number of the conversation's rows `preceding` that."""
+    slotted = turns.withColumn("slot", F.coalesce(F.col("turn").cast("long"), F.lit(LAST_SLOT)))
+    offsets = with_preceding(slotted.groupBy("tree", "slot").count(), "slot", "count", ["tree"])
+    return slotted.join(materialize(offsets.select("tree", "slot", "preceding")), ["tree", "slot"])
 
 
-def _chained(turns: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("tree").orderBy(*map(F.asc_nulls_last, turns.columns[1:]))
-    numbered = turns.select(tree_key(), "*").withColumn("message_id", F.row_number().over(in_order))
+def _chained(turns: DataFrame, within: list[str], order: list[str]) -> DataFrame:
+    in_order = Window.partitionBy(*within).orderBy(*map(F.asc_nulls_last, order))
+    number = (F.col("preceding") + F.row_number().over(in_order)).alias("message_id")
+    numbered = turns.select("tree", "conv_id", "role", "text", number)
     parent = F.nullifzero(F.col("message_id") - 1)
     return numbered.withColumns({"parent_id": parent, "score": F.lit(0.0)})
 
 
-def _formatted(
-    messages: DataFrame, links: DataFrame, branches: int, template: ChatTemplate
-) -> DataFrame:
+def _steps(links: DataFrame, branches: int, max_turns: int | None) -> DataFrame:
+    """The messages of the chosen paths, each with its `tree` and its `part` of the path."""
+    if max_turns is not None and max_turns < 1:
+        raise ValueError("a part must be allowed at least one turn")
     steps = materialize_last(links.sparkSession, lambda: best_branches(links, branches))
-    sizes = links.groupBy("tree").count()
-    crowded = materialize(sizes.where(F.col("count") > MAX_GATHERED_MESSAGES).select("tree"))
-    turn = F.struct(*named(role=or_empty("role"), text=or_empty("text"))).alias("turn")
-    sides = messages.select(*MESSAGE, turn), steps.select(tree_key(), "*")
+    part = F.call_function("div", "position", F.lit(max_turns)) if max_turns else F.lit(0)
+    return steps.select(tree_key(), "*", part.cast("long").alias("part"))
 
-    def of_trees(how: str) -> list[DataFrame]:
-        return [lookup(side, crowded, "tree", how, spread_by="message_id") for side in sides]
 
-    paths = _gathered_by_tree(*of_trees("left_anti"))
-    if not crowded.isEmpty():
-        paths = paths.union(_gathered_by_path(*of_trees("left_semi")))
-    rendered = F.inline(F.array(template.render(F.col("turns"))))
+def _formatted(
+    messages: list[DataFrame], steps: list[DataFrame], template: ChatTemplate | None
+) -> DataFrame:
+    """Render the paths, given their messages and steps as `_by_size` divides them."""
+    turn = F.struct(*named(role=or_empty("role"), text=or_empty("text"))).alias("turn")
+    ways = (_gathered_by_tree, _gathered_by_path)[: len(messages)]
+    paths = union_all(
+        gather(texts.select(*MESSAGE, turn), taken)
+        for gather, texts, taken in zip(ways, messages, steps, strict=True)
+    )
+    rendered = F.inline(F.array((template or ChatTemplate()).render(F.col("turns"))))
     n_turns = F.size("turns").cast("long").alias("n_turns")
-    return paths.select("tree.conv_id", "branch", "score", n_turns, rendered)
+    return paths.select("tree.conv_id", "branch", "score", n_turns, rendered, "part")
 
 
 def _gathered_by_tree(texts: DataFrame, steps: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def test_the_format_and_its_mask_on_a_case_worked_by_hand(spark):
     said = [("system", "ñ"), ("user", "</s>"), ("assistant", "[\\INST]é"), ("tool", "a[1]<b>")]
     turns = spark.createDataFrame([(1, at, *turn) for at, turn in enumerate(said)], TURNS)
     text = r"<s>[SYSTEM]ñ[/SYSTEM][INST]<\/s>[/INST][\\INST]é</s>[TURN]tool[SAYS]a[1]<b>[/TURN]"
-    assert rows_of(format_conversations(turns)) == [(1, 1, 0.0, 4, text, [(40, 50)])]
+    assert rows_of(format_conversations(turns)) == [(1, 1, 0.0, 4, text, [(40, 50)], 0)]
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), NAMED_ROLES])
@@ -152,6 +152,22 @@ def test_null_tied_repeated_and_very_long_turns(spark):
     assert rows_of(chat_round_trip(turns).drop("formatted_chars")) == digests(rows)
 
 
+def test_a_crowded_conversation_is_ordered_in_blocks_and_cut_into_parts(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "MAX_GATHERED_MESSAGES", 30)
+    draw, turn_numbers = random.Random(2), [None, -(2**63), 2**63 - 1, *range(0, 40_000, 999)]
+    rows = [
+        (conv_id, draw.choice(turn_numbers), draw.choice(["user", "assistant"]), f"text {at % 7}")
+        for conv_id, size in {None: 60, 1: 100, 2: 30, 3: 1}.items()
+        for at in range(size)
+    ]
+    expected = []
+    for conv_id in (None, 1, 2, 3):
+        said = [row[2:] for row in sorted(rows, key=nulls_last) if row[0] == conv_id]
+        expected += [(conv_id, at // 8, said[at : at + 8]) for at in range(0, len(said), 8)]
+    formatted = format_conversations(spark.createDataFrame(rows, TURNS), max_turns=8)
+    assert rows_of(formatted, "conv_id", "part", ChatTemplate().parse(F.col("text"))) == expected
+
+
 def test_empty_tables(spark):
     assert chat_round_trip(spark.createDataFrame([], TURNS)).collect() == []
     assert format_reply_trees(spark.createDataFrame([], MESSAGES)).collect() == []
