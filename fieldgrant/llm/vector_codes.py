@@ -12,7 +12,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrant.llm.corpus import spare_name
@@ -38,6 +38,25 @@ class Codebooks:
         """The length of the vectors; 0 if there were none to learn from."""
         return self.entries.shape[0] * self.entries.shape[2]
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row to store beside the codes, which mean nothing without it."""
+        row = self.entries.tolist(), self.scale
+        return spark.createDataFrame([row], "entries array<array<array<long>>>, scale long")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Codebooks":
+        """The inverse of `as_table`, for decoding, or for coding later vectors the same way.
+
+        Raises:
+            ValueError: The table has no row, or several.
+        """
+        rows = table.take(2)
+        if len(rows) != 1:
+            raise ValueError("a table of codebooks must have exactly one row")
+        entries = np.array(rows[0]["entries"], np.int64)
+        shape = entries.shape if entries.size else (len(entries), 0, 0)
+        return cls(entries.reshape(shape), rows[0]["scale"])
+
     @cached_property
     def _indexes(self) -> list[SliceIndex]:
         return list(map(SliceIndex, self.entries))

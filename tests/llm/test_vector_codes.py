@@ -12,7 +12,7 @@ import pytest
 
 from fieldgrant.llm.queries import vector_codes
 from fieldgrant.llm.slice_search import SliceIndex
-from fieldgrant.llm.vector_codes import decoded, encode_vectors, train_codebooks
+from fieldgrant.llm.vector_codes import Codebooks, decoded, encode_vectors, train_codebooks
 from tests.llm.corpora import physical_plan, sample_rows, with_clashes
 from tests.tables import rows_of
 
@@ -133,3 +133,16 @@ def test_odd_lengths_ids_and_columns_and_the_way_back(spark):
 def test_components_beyond_exact_arithmetic_are_refused(spark):
     with pytest.raises(OverflowError, match="lower"):
         train_codebooks(spark.createDataFrame(table([(1, [1e30])])), parts=1)
+
+
+@pytest.mark.parametrize("count", [0, 9])
+def test_stored_codebooks_give_later_vectors_the_same_codes(spark, tmp_path, count):
+    vectors = spark.range(20).selectExpr("id AS vec_id", "array(sin(id), cos(id)) AS embedding")
+    trained = train_codebooks(vectors.where(f"vec_id < {count}"), parts=2, entries=4, scale=100)
+    trained.as_table(spark).write.parquet(str(tmp_path / "codebooks"))
+    stored = spark.read.parquet(str(tmp_path / "codebooks"))
+    restored = Codebooks.from_table(stored)
+    assert np.array_equal(restored.entries, trained.entries)
+    assert rows_of(encode_vectors(vectors, restored)) == rows_of(encode_vectors(vectors, trained))
+    with pytest.raises(ValueError, match="exactly one row"):
+        Codebooks.from_table(stored.union(stored))
