@@ -1,9 +1,12 @@
 """Language identification: held-out accuracy, rejection and odd rows."""
 
+import re
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pytest
+import zstandard
 
 from fieldgrant.llm import language
 from fieldgrant.llm.language import LanguageModel, identify_languages, train_language_model
@@ -73,6 +76,51 @@ def test_null_letterless_foreign_long_and_repeated_rows(spark, model):
     ]
 
 
+def plain_dictionary(texts):
+    shared = Counter(word for text in set(texts) for word in set(text.lower().split()))
+    return f" {' '.join(sorted(sorted(shared, reverse=True), key=shared.get))} ".encode()
+
+
+def plain_prediction(text, dictionaries):
+    """The best language and its margin, with a new compressor for every segment."""
+
+    def size(data, words):
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            6, source_size=2048, dict_size=len(words), min_match=4, write_content_size=False
+        )
+        content = zstandard.ZstdCompressionDict(words + b"\n" * 8, zstandard.DICT_TYPE_RAWCONTENT)
+        content.precompute_compress(compression_params=settings)
+        compressor = zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
+        return len(compressor.compress(data + bytes(40)))
+
+    data = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""]).encode()
+    segments = [data[at : at + 2048] for at in range(0, len(data), 2048)]
+    frame_size = min(size(b"", words) for words in dictionaries.values())
+    best, second, *_ = sorted(
+        (sum(size(segment, words) - frame_size for segment in segments), name)
+        for name, words in dictionaries.items()
+    )
+    return best[1], 1 - best[0] / second[0]
+
+
+def test_dictionaries_and_margins_against_a_plain_version(spark, model):
+    dictionaries = {
+        name: plain_dictionary(prose(seed, 200, sounds) for seed in range(9))
+        for name, sounds in SOUNDS.items()
+    }
+    assert model.dictionaries == dictionaries
+    mixtures = [
+        f"{prose(at, 1 + 25 * at).upper()}, 42!\n{prose(at, 600 - 25 * at, SOUNDS['bb'])}"
+        for at in range(24)
+    ]
+    expected = [plain_prediction(text, dictionaries) for text in mixtures]
+    assert {score < 0.02 for _, score in expected} == {True, False}
+    predicted = identify_languages(frame(spark, list(enumerate(mixtures))), model)
+    assert rows_of(predicted, "doc_id", "lang_pred", "score", "rejected") == [
+        (key, name, score, score < 0.02) for key, (name, score) in enumerate(expected)
+    ]
+
+
 def test_of_tied_languages_the_first_by_name_is_chosen_with_no_margin():
     words = prose(0, 100)
     assert LanguageModel(dict.fromkeys(["zz", "yy"], words.encode())).predict(words) == ("yy", 0)

@@ -1,8 +1,10 @@
 """Vector best-fit packing: its choices, its limits, and that no token is lost."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
@@ -70,6 +72,44 @@ def test_every_capacity_holds_and_no_sequence_is_opened_in_vain(lengths, count,
         sequences[sequence].append(length)
 
 
+def plainly_packed(lengths, capacity):
+    """Each piece's sequence and offset, by trying every sequence in exact fractions."""
+    limits, sequences = capacity.limits.tolist(), []
+
+    def shares(held):
+        return list(map(Fraction, (sum(held), len(held), sum(n * n for n in held)), limits))
+
+    def waste(held, length):
+        both = zip(map(Fraction, capacity.weights), shares(held), shares([length]), strict=True)
+        if capacity.rule == "norm":
+            return sum(weight * (1 - used - wanted) ** 2 for weight, used, wanted in both)
+        return sum(weight * (1 - used) * wanted for weight, used, wanted in both)
+
+    for length in lengths:
+        fitting = [at for at, held in enumerate(sequences) if max(shares([*held, length])) <= 1]
+        _, chosen = min(((waste(sequences[at], length), at) for at in fitting), default=(0, None))
+        if chosen is None:
+            chosen = len(sequences)
+            sequences.append([])
+        yield chosen, sum(sequences[chosen])
+        sequences[chosen].append(length)
+
+
+@pytest.mark.parametrize("rule", RULES)
+@pytest.mark.parametrize("weights", [(1, 0.25, 0.5), (0.125, 1, 2)])
+def test_every_choice_of_a_sequence_against_an_exhaustive_search(spark, rule, weights):
+    # With powers of two, floating point is exact, so ties are true ties.
+    capacity = Capacity(64, documents=4, attention=2048, weights=weights, rule=rule)
+    lengths = random.Random(0).choices([*range(1, 65), *[*range(1, 16)] * 6], k=300)
+    order = sorted(range(300), key=lambda key: -lengths[key])
+    placed = plainly_packed([lengths[key] for key in order], capacity)
+    rows = [(key, 0, length) for key, length in enumerate(lengths)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
+    assert rows_of(pack_pieces(pieces, capacity), "doc_id", "sequence_id", "offset") == sorted(
+        (key, *place) for key, place in zip(order, placed, strict=True)
+    )
+
+
 def test_the_sample_corpus_is_packed_whole_and_tightly(spark, sample_data):
     packed = spark.createDataFrame(sequence_packing(spark, sample_data).toArrow())
     docs = [(row["doc_id"], row["text"]) for row in sample_rows(sample_data)]
