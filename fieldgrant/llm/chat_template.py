@@ -1,7 +1,7 @@
 """Writing a conversation's turns as one training text with a loss mask, and reading them back."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from operator import add
 from typing import NamedTuple
@@ -71,10 +71,8 @@ class ChatTemplate:
 
     def _leads(self, backslashes: str) -> str:
         """The pattern for the first character of a control string with so many backslashes."""
-        return "|".join(
-            rf"{re.escape(control[0])}(?=\\{backslashes}{re.escape(control[1:])})"
-            for control in self.controls
-        )
+        lead, rest = _lead_and_rest(self.controls, between=rf"\\{backslashes}")
+        return f"{lead}(?={rest})"
 
     def escaped(self, text: Column) -> Column:
         """The text without any control string."""
@@ -143,7 +141,8 @@ class ChatTemplate:
         def restored(parts: Column) -> Column:
             return F.struct(*named(role=self.unescaped(parts[0]), text=self.unescaped(parts[1])))
 
-        up_to_closing = f"(?s).*?(?:{'|'.join(map(re.escape, self._closings))})"
+        lead, rest = _lead_and_rest(self._closings)
+        up_to_closing = f"(?s).*?{lead}(?:{rest})"
         body = F.substr(text, F.lit(len(self.start) + 1))
         turns = F.regexp_extract_all(body, F.lit(up_to_closing), 0)
         return F.transform(F.transform(turns, read), restored)
@@ -157,3 +156,13 @@ class ChatTemplate:
 
         as_bytes = text.cast("binary")
         return let(as_bytes, lambda data: F.transform(loss_spans, lambda span: cut(data, span)))
+
+
+def _lead_and_rest(controls: Sequence[str], between: str = "") -> tuple[str, str]:
+    """The patterns for the first character of any of the controls, and for what follows that one.
+
+    Ordinary characters then cost one test each, not one for every control.
+    """
+    leads = re.escape("".join(sorted({control[0] for control in controls})))
+    rests = (f"(?<={re.escape(each[0])}){between}{re.escape(each[1:])}" for each in controls)
+    return f"[{leads}]", "|".join(rests)
