@@ -1,37 +1,40 @@
 """Exact nearest entries of a small codebook, by slicing and intersecting (Nene and Nayar 1997).
 
-A set of entries is one 64-bit mask. Along each axis the entries are sorted, and every place in that
-order carries the mask of those before it. So the entries within a range of one axis are two lookups
-and an XOR, and those within a cube are the AND over its axes. Only they are measured.
+A set of entries is a mask of one to four 64-bit words. Along each axis the entries are sorted, and
+every place in that order carries the mask of those before it. So the entries within a range of one
+axis are two lookups and an XOR, and those within a cube are the AND over its axes. Only they are
+measured.
 """
 
 import numpy as np
 
-MAX_ENTRIES = 64
+MAX_ENTRIES = 256
+WORD_BITS = 64
 
 _ONE = np.uint64(1)
 
 
 class SliceIndex:
-    """The search structure for up to 64 integer points, given by entry and axis."""
+    """The search structure for up to 256 integer points, given by entry and axis."""
 
     def __init__(self, entries: np.ndarray):
         self._entries = entries
         order = np.argsort(entries.T, axis=1)
         self._sorted = np.take_along_axis(entries.T, order, axis=1)
-        prefixes = np.bitwise_or.accumulate(_ONE << order.astype(np.uint64), axis=1)
-        self._before = np.pad(prefixes, [(0, 0), (1, 0)])
+        words, bits = np.divmod(order[..., None], WORD_BITS)
+        singles = (words == np.arange(words.max() + 1)) * (_ONE << bits.astype(np.uint64))
+        self._before = np.pad(np.bitwise_or.accumulate(singles, axis=1), [(0, 0), (1, 0), (0, 0)])
         # Points lie about as far from their nearest entry as entries lie from each other.
         gaps = np.sort(np.abs(entries[:, None] - entries).max(axis=2), axis=1)
         self._initial_radius = max(int(np.median(gaps[:, :2].max(axis=1))), 1)
 
     def within(self, points: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """For each point, the mask of the entries that are within its radius along every axis."""
-        masks = np.full(len(points), self._before[0, -1])
+        """By point and word, the mask of the entries within the point's radius on every axis."""
+        masks = np.tile(self._before[0, -1], (len(points), 1))
         for ordered, before, centres in zip(self._sorted, self._before, points.T, strict=True):
             first = ordered.searchsorted(centres - radii, "left")
             end = ordered.searchsorted(centres + radii, "right")
-            masks &= before[end] ^ before[first]
+            masks &= before.take(end, axis=0) ^ before.take(first, axis=0)
         return masks
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,11 +48,13 @@ class SliceIndex:
         least = np.full(len(points), np.iinfo(np.int64).max)
         unsettled = np.arange(len(points))
         radii = np.full(len(points), self._initial_radius)
-        measured = np.zeros(len(points), np.uint64)
+        measured = np.uint64(0)
         while len(unsettled):
             masks = self.within(points[unsettled], radii)
-            self._measure(points, unsettled, masks ^ measured, best, least)
-            reach = np.where(masks == 0, 2 * radii, np.sqrt(least[unsettled]).astype(np.int64))
+            for word, added in enumerate((masks ^ measured).T):
+                self._measure(points, unsettled, added, word * WORD_BITS, best, least)
+            to_best = np.sqrt(least[unsettled]).astype(np.int64)
+            reach = np.where(masks.any(axis=1), to_best, 2 * radii)
             grows = reach > radii
             unsettled, radii, measured = unsettled[grows], reach[grows], masks[grows]
         return best, least
@@ -59,13 +64,14 @@ class SliceIndex:
         points: np.ndarray,
         owners: np.ndarray,
         masks: np.ndarray,
+        first_entry: int,
         best: np.ndarray,
         least: np.ndarray,
     ) -> None:
-        """Improve `best` and `least` by the masks' entries, one bit of every mask at a time."""
+        """Improve `best` and `least` by the entries in one word of the masks, a bit at a time."""
         while len(left := np.flatnonzero(masks)):
             owners, masks = owners[left], masks[left]
-            numbers = np.bitwise_count(masks ^ (masks - _ONE)) - 1
+            numbers = np.bitwise_count(masks ^ (masks - _ONE)) - 1 + first_entry
             offsets = points[owners] - self._entries[numbers]
             distances, so_far = np.einsum("ij,ij->i", offsets, offsets), least[owners]
             wins = (distances < so_far) | ((distances == so_far) & (numbers < best[owners]))

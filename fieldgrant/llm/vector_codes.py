@@ -101,7 +101,7 @@ def train_codebooks(
     Args:
         vectors: `vec_id` and `embedding`, an array of numbers; other columns are ignored.
         parts: The equal, consecutive parts of a vector, and so the bytes of a code.
-        entries: The size of each codebook, at most 64.
+        entries: The size of each codebook, at most 256.
         rounds: The passes over the vectors.
         scale: The integer steps per unit.
     """
@@ -193,7 +193,7 @@ def decoded(code: Column | str, codebooks: Codebooks) -> Column:
     table = F.from_json(F.lit(middles), "array<double>")
 
     def entry(part: Column) -> Column:
-        number = F.ascii(F.substring(code, part + 1, 1).cast("string"))
+        number = F.conv(F.hex(F.substring(code, part + 1, 1)), 16, 10).cast("int")
         return F.slice(table, (part * size + number) * width + 1, width)
 
     return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), entry))

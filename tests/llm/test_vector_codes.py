@@ -61,7 +61,7 @@ def brute_force(rows):
 
 
 @pytest.mark.parametrize("spread", [1, 3, 100, 250_000_000])
-@pytest.mark.parametrize(("size", "width"), [(1, 1), (2, 3), (63, 8), (64, 4)])
+@pytest.mark.parametrize(("size", "width"), [(1, 1), (2, 3), (63, 8), (64, 4), (65, 2), (256, 4)])
 def test_the_search_equals_an_exhaustive_one_ties_included(size, width, spread):
     draw = np.random.default_rng(size)
     entries = draw.integers(-spread, spread, (size, width))
@@ -71,12 +71,13 @@ def test_the_search_equals_an_exhaustive_one_ties_included(size, width, spread):
     assert list(zip(distances.tolist(), numbers.tolist(), strict=True)) == expected
 
 
-def test_a_mask_holds_exactly_the_entries_within_the_cube():
+@pytest.mark.parametrize("size", [64, 192])
+def test_a_mask_holds_exactly_the_entries_within_the_cube(size):
     draw = np.random.default_rng(0)
-    entries, points = draw.integers(-9, 9, (2, 64, 3))
-    radii = draw.integers(0, 9, 64)
+    entries, points = draw.integers(-9, 9, (2, size, 3))
+    radii = draw.integers(0, 9, size)
     inside = np.abs(points[:, None] - entries).max(axis=2) <= radii[:, None]
-    expected = np.packbits(inside, axis=1, bitorder="little").view("<u8").ravel()
+    expected = np.packbits(inside, axis=1, bitorder="little").view("<u8")
     assert SliceIndex(entries).within(points, radii).tolist() == expected.tolist()
 
 
@@ -146,3 +147,12 @@ def test_stored_codebooks_give_later_vectors_the_same_codes(spark, tmp_path, cou
     assert rows_of(encode_vectors(vectors, restored)) == rows_of(encode_vectors(vectors, trained))
     with pytest.raises(ValueError, match="exactly one row"):
         Codebooks.from_table(stored.union(stored))
+
+
+def test_full_codebooks_use_every_byte_value_and_decode_it(spark):
+    vectors = spark.range(256).selectExpr("id AS vec_id", "array(id + 0.5d, 0.5d - id) embedding")
+    codebooks = train_codebooks(vectors, parts=2, entries=256, rounds=1, scale=1)
+    coded = encode_vectors(vectors, codebooks)
+    assert rows_of(coded, "code", "error", decoded("code", codebooks)) == [
+        (bytes([n, n]), 0, [n + 0.5, 0.5 - n]) for n in range(256)
+    ]
