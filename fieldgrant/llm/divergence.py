@@ -64,7 +64,25 @@ def audit_sources(docs: DataFrame, min_documents: int = 3, top_terms: int = 200)
         `term`, the item is a term that the source uses, with a larger share than its language does,
         and the value its cost against the latter. Ranks go by falling value, ties by item.
     """
-    counts = materialize(_vocabulary_counts(docs, min_documents))
+    return audit_counts(_term_subtotals(docs), min_documents, top_terms)
+
+
+def count_terms(docs: DataFrame) -> DataFrame:
+    """All that `audit_sources` needs of some documents, for storing instead of rereading them.
+
+    Returns:
+        One row per `lang`, `source` and `term`, however rare, with its `count` and `documents`.
+        Every group also has the empty term, with zeros, so that one without terms is not lost.
+    """
+    return _summed(_term_subtotals(docs))
+
+
+def audit_counts(subtotals: DataFrame, min_documents: int = 3, top_terms: int = 200) -> DataFrame:
+    """`audit_sources` for a corpus given as the union of the `count_terms` of its parts.
+
+    So a corpus that grows is audited again at the cost of its new documents and its vocabulary.
+    """
+    counts = materialize(_vocabulary_counts(subtotals, min_documents))
     groups = materialize(_groups(counts))
     terms = lookup(counts.where(F.col("term") != ""), groups, GROUP, "inner", spread_by="term")
     order = [F.desc("value"), "item"]
@@ -80,15 +98,23 @@ def audit_sources(docs: DataFrame, min_documents: int = 3, top_terms: int = 200)
     return pairs.union(marks)
 
 
-def _vocabulary_counts(docs: DataFrame, min_documents: int) -> DataFrame:
+def _term_subtotals(docs: DataFrame) -> DataFrame:
+    prepare_workers(docs.sparkSession)
+    names = (or_empty(F.col(name).cast("string")).alias(name) for name in GROUP)
+    schema = "lang string, source string, term string, count long, documents long"
+    return docs.select(*names, utf8_bytes("text").alias("text")).mapInArrow(_count, schema)
+
+
+def _summed(subtotals: DataFrame) -> DataFrame:
+    sums = named(count=F.sum("count"), documents=F.sum("documents"))
+    return subtotals.groupBy(*GROUP, "term").agg(*sums)
+
+
+def _vocabulary_counts(subtotals: DataFrame, min_documents: int) -> DataFrame:
     """Each group's `count` of each `term` of its language, beside the language's `lang_count`.
 
     Every group also has the empty term, with the count 0. One row of each real term `is_first`.
     """
-    prepare_workers(docs.sparkSession)
-    names = (or_empty(F.col(name).cast("string")).alias(name) for name in GROUP)
-    schema = "lang string, source string, term string, count long, documents long"
-    subtotals = docs.select(*names, utf8_bytes("text").alias("text")).mapInArrow(_count, schema)
     # This window sees one row per source.
     in_language = Window.partitionBy("lang", "term")
     is_term = F.col("term") != ""
@@ -98,8 +124,7 @@ def _vocabulary_counts(docs: DataFrame, min_documents: int) -> DataFrame:
         "is_first": is_term & (F.col("source") == F.min("source").over(in_language)),
     }
     return (
-        subtotals.groupBy(*GROUP, "term")
-        .agg(*named(count=F.sum("count"), documents=F.sum("documents")))
+        _summed(subtotals)
         .withColumns(overall)
         .where(~is_term | (F.col("documents") >= min_documents))
         .drop("documents")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldgrant.llm import divergence
 from fieldgrant.llm.count_trees import CountForest
-from fieldgrant.llm.divergence import audit_sources, share
+from fieldgrant.llm.divergence import audit_counts, audit_sources, count_terms, share
 from fieldgrant.llm.queries import source_divergence
 from tests.llm.corpora import prose, stated_by_sql, with_clashes
 from tests.tables import rows_of
@@ -91,3 +91,13 @@ def test_shares_stay_exact_for_counts_of_any_size(spark):
 
 def test_an_empty_table(spark):
     assert audit_sources(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_the_stored_counts_of_several_deliveries_give_the_audit_of_all(spark, tmp_path):
+    rows = [("x", "abc"[n % 3], prose(n, 30)) for n in range(40)]
+    # No delivery has this term in enough documents by itself.
+    rows += [("x", "a", "borderline")] * 3 + [("x", "silent", None)]
+    for delivery in (rows[::2], rows[1::2], []):
+        counts = count_terms(spark.createDataFrame(delivery, SCHEMA))
+        counts.write.mode("append").parquet(str(tmp_path / "counts"))
+    assert rows_of(audit_counts(spark.read.parquet(str(tmp_path / "counts")))) == brute_force(rows)
