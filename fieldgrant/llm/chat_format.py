@@ -1,6 +1,6 @@
 """Turning reply trees and tables of turns into training texts, with Spark's own functions alone."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldgrant.llm.chat_template import ChatTemplate
@@ -11,9 +11,10 @@ from fieldgrant.operators.ordering import with_preceding
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.workspace import materialize, materialize_last
 
-# A tree of up to so many messages is gathered whole, which shuffles its texts once. A larger one is
-# spread by message, and only its chosen paths are gathered, each by itself.
+# A tree within both limits is gathered whole, which shuffles its texts once. A larger one is spread
+# by message, and only its chosen paths are gathered, each by itself.
 MAX_GATHERED_MESSAGES = 1000
+MAX_GATHERED_BYTES = 32 << 20
 
 PATH = ["tree", "branch", "score", "part"]
 
@@ -26,6 +27,7 @@ def format_reply_trees(
     branches: int = 1,
     template: ChatTemplate | None = None,
     max_turns: int | None = None,
+    train_once: bool = False,
 ) -> DataFrame:
     """Format the best root-to-leaf paths of every reply tree, each as one conversation.
 
@@ -41,6 +43,8 @@ def format_reply_trees(
         template: The chat format.
         max_turns: Cuts longer paths into consecutive parts of so many turns, each formatted as a
             conversation. Nothing is dropped, and a crowded tree is gathered a part at a time.
+        train_once: Puts a message that several branches share under the loss mask of the best one
+            only. Otherwise the replies near a root weigh as many times as it has branches.
 
     Returns:
         `conv_id`, `branch` (from 1), `score`, `n_turns`, the `text` and `loss_spans` of
@@ -49,6 +53,10 @@ def format_reply_trees(
     known = messages.select("conv_id", "message_id", "parent_id", "score", "role", "text")
     keyed = known.select(tree_key(), "*")
     crowded, steps = _crowded_trees(keyed), _steps(keyed, branches, max_turns)
+    if train_once:
+        # This window sees one row per branch.
+        best = F.min("branch").over(Window.partitionBy(*MESSAGE))
+        steps = materialize(steps.withColumn("is_context", F.col("branch") > best))
     return _formatted(_by_size(keyed, crowded), _by_size(steps, crowded), template)
 
 
@@ -74,8 +82,10 @@ def format_conversations(
 
 def _crowded_trees(messages: DataFrame) -> DataFrame | None:
     """The trees that are too large to be gathered, if there are any."""
-    sizes = messages.groupBy("tree").count()
-    crowded = materialize(sizes.where(F.col("count") > MAX_GATHERED_MESSAGES).select("tree"))
+    is_heavy = F.sum(F.octet_length("text")) > MAX_GATHERED_BYTES
+    is_crowded = ((F.count("*") > MAX_GATHERED_MESSAGES) | is_heavy).alias("is_crowded")
+    trees = messages.groupBy("tree").agg(is_crowded)
+    crowded = materialize(trees.where("is_crowded").select("tree"))
     return None if crowded.isEmpty() else crowded
 
 
@@ -108,7 +118,7 @@ def _steps(links: DataFrame, branches: int, max_turns: int | None) -> DataFrame:
         raise ValueError("a part must be allowed at least one turn")
     steps = materialize_last(links.sparkSession, lambda: best_branches(links, branches))
     part = F.call_function("div", "position", F.lit(max_turns)) if max_turns else F.lit(0)
-    return steps.select(tree_key(), "*", part.cast("long").alias("part"))
+    return steps.select(tree_key(), "*", *named(part=part.cast("long"), is_context=F.lit(False)))
 
 
 def _formatted(
@@ -121,22 +131,28 @@ def _formatted(
         gather(texts.select(*MESSAGE, turn), taken)
         for gather, texts, taken in zip(ways, messages, steps, strict=True)
     )
-    rendered = F.inline(F.array((template or ChatTemplate()).render(F.col("turns"))))
+    laid_out = (template or ChatTemplate()).render(F.col("turns"), F.col("context_turns"))
+    rendered = F.inline(F.array(laid_out))
     n_turns = F.size("turns").cast("long").alias("n_turns")
     return paths.select("tree.conv_id", "branch", "score", n_turns, rendered, "part")
 
 
+def _context_turns() -> Column:
+    """What a path shares with better ones is always its beginning, so a count describes it."""
+    return F.count_if("is_context").alias("context_turns")
+
+
 def _gathered_by_tree(texts: DataFrame, steps: DataFrame) -> DataFrame:
     """Each path's `turns`. The texts are grouped by tree, and stay there for the join."""
     said = F.sort_array(F.collect_list(F.struct("message_id", "turn"))).alias("said")
     taken = F.sort_array(F.collect_list(F.struct("position", "message_id")))["message_id"]
     trees = texts.groupBy("tree").agg(said)
-    paths = steps.groupBy(*PATH).agg(taken.alias("path"))
+    paths = steps.groupBy(*PATH).agg(taken.alias("path"), _context_turns())
     turns = let(
         F.col("said.message_id"),
         lambda ids: F.transform("path", lambda at: F.get("said", F.array_position(ids, at) - 1)),
     )
-    return trees.join(paths, "tree").select(*PATH, turns["turn"].alias("turns"))
+    return trees.join(paths, "tree").select(*PATH, "context_turns", turns["turn"].alias("turns"))
 
 
 def _gathered_by_path(texts: DataFrame, steps: DataFrame) -> DataFrame:
@@ -144,4 +160,4 @@ def _gathered_by_path(texts: DataFrame, steps: DataFrame) -> DataFrame:
     distinct = texts.groupBy(*MESSAGE).agg(F.min("turn").alias("turn"))
     turns = F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"]
     spoken = lookup(steps, distinct, MESSAGE, "inner", spread_by="branch")
-    return spoken.groupBy(*PATH).agg(turns.alias("turns"))
+    return spoken.groupBy(*PATH).agg(turns.alias("turns"), _context_turns())

@@ -82,11 +82,12 @@ class ChatTemplate:
         """The inverse of `escaped`."""
         return F.regexp_replace(text, rf"({self._leads('++')})\\", "$1")
 
-    def render(self, turns: Column) -> Column:
+    def render(self, turns: Column, context_turns: Column | int = 0) -> Column:
         """An array of non-null `role` and `text` as a struct of one `text` and its `loss_spans`.
 
         Each trained turn has a span, from the `start` to the `end` of its escaped text. Spans count
-        bytes of UTF-8, so that one can be cut out without reading all that comes before it.
+        bytes of UTF-8, so that one can be cut out without reading all that comes before it. The
+        first `context_turns` turns have none, whatever their role.
         """
 
         def laid_out(pieces: Column) -> Column:
@@ -105,9 +106,10 @@ class ChatTemplate:
 
             return let(whole, joined)
 
-        return let(F.transform(turns, self._marked), laid_out)
+        marked = F.transform(turns, lambda turn, at: self._marked(turn, at < context_turns))
+        return let(marked, laid_out)
 
-    def _marked(self, turn: Column) -> Column:
+    def _marked(self, turn: Column, is_context: Column) -> Column:
         role = turn["role"]
 
         def by_role(mark: Callable[[Marks], str], otherwise: Column) -> Column:
@@ -120,7 +122,7 @@ class ChatTemplate:
                 opening=by_role(lambda marks: marks.opening, introduction),
                 body=self.escaped(turn["text"]),
                 closing=by_role(lambda marks: marks.closing, F.lit(self.other.closing)),
-                is_trained=role.isin(*self.trained),
+                is_trained=role.isin(*self.trained) & ~is_context,
             )
         )
 

@@ -171,3 +171,29 @@ def test_a_crowded_conversation_is_ordered_in_blocks_and_cut_into_parts(spark, m
 def test_empty_tables(spark):
     assert chat_round_trip(spark.createDataFrame([], TURNS)).collect() == []
     assert format_reply_trees(spark.createDataFrame([], MESSAGES)).collect() == []
+
+
+def test_shared_replies_are_trained_once_in_light_and_heavy_trees(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "MAX_GATHERED_BYTES", 100)
+    gathered, gather = [], chat_format._gathered_by_tree
+
+    def note_and_gather(texts, steps):
+        gathered.extend(rows_of(texts.select("tree.conv_id").distinct()))
+        return gather(texts, steps)
+
+    monkeypatch.setattr(chat_format, "_gathered_by_tree", note_and_gather)
+    replies = [(2, 1, 0.0, "assistant", "shared"), (3, 2, 0.0, "user", "more")]
+    replies += [(4, 3, 2.0, "assistant", "good"), (5, 3, 1.0, "assistant", "fair")]
+    replies += [(6, 1, 0.0, "assistant", "other")]
+    rows = [
+        (conv_id, *message)
+        for conv_id, question in enumerate(["short", "long" * 50])
+        for message in [(1, None, 0.0, "user", question), *replies]
+    ]
+    formatted = format_reply_trees(spark.createDataFrame(rows, MESSAGES), 3, train_once=True)
+    trained = ChatTemplate().trained_texts(F.col("text"), F.col("loss_spans"))
+    branches = [(1, 4, ["shared", "good"]), (2, 4, ["fair"]), (3, 2, ["other"])]
+    assert rows_of(formatted, "conv_id", "branch", "n_turns", trained) == [
+        (conv_id, *branch) for conv_id in (0, 1) for branch in branches
+    ]
+    assert gathered == [(0,)]
