@@ -1,7 +1,8 @@
 """One summary row per seed recipient, kept current from the grants that are new.
 
 Beside the summary lies each person's state: counts, sums, and the sets of their years and crops.
-Two states merge into that of all their grants, so old grants are never read again.
+Two states merge into that of all their grants, so old grants are only read again for persons
+who have had one corrected or removed.
 """
 
 from datetime import date
@@ -28,6 +29,13 @@ PERSON = "beneficiario_id"
 STATES = KeyedTable("persona_estado", PERSON)
 SUMMARY = KeyedTable("persona_resumen", "persona_id")
 
+# The columns of a grant that a state depends on, and those of a recipient that the summary does.
+MEASURED = (PERSON, "program", "tipo_cultivo", "fecha_entrega", "monto")
+DESCRIBED = (
+    "id", "cedula", "nombres_completos", "genero", "fecha_nacimiento", "direccion_id",
+    "hectarias_totales",
+)
+
 
 def person_summary_table(
     spark: SparkSession,
@@ -50,10 +58,11 @@ def person_summary_table(
 def update_person_summary(
     draft: Draft, data_dir: str, created_before: date | None = None, as_of: date = REPORTING_DATE
 ) -> int:
-    """Recompute the persons with new grants, and those who or whose address is new; count them.
+    """Recompute the persons whose grants, record or address are new, altered or gone; count them.
 
-    If stored recipients, addresses or cantons have been rewritten, every row is described anew,
-    from the states. Only if stored grants have been are the states rebuilt too.
+    Files that were overwritten outside a warehouse leave no trace of what they held. Then, and if
+    the cantons have changed, every row is described anew from the states. Only if they held grants
+    are the states rebuilt too.
     """
     reader = ChangeReader(draft, SUMMARY.table, data_dir, as_of.year)
     grants = reader.grant_changes(created_before)
@@ -74,33 +83,49 @@ def update_person_summary(
         )
 
     people, states = recipients.everything.withColumnRenamed("id", PERSON), draft.read(STATES.table)
-    if cantons or not (grants.only_added and recipients.only_added and addresses.only_added):
+    sources = (grants, recipients, addresses)
+    if cantons or not all(source.is_traced for source in sources):
         return draft.replace(SUMMARY.table, summarized(people, addresses.everything, states)).count
 
-    ids = [granted, recipients.rows.select(F.col("id").alias(PERSON))]
+    ids = [granted, recipients.differing(*DESCRIBED).select(F.col("id").alias(PERSON))]
     if addresses:
-        built = addresses.rows.selectExpr("id AS direccion_id")
-        residents = narrowed(people, built, "direccion_id").select(PERSON, "direccion_id")
-        ids.append(lookup(residents, built, "direccion_id", "left_semi", PERSON).select(PERSON))
+        homes = materialize(addresses.differing("id", "canton").selectExpr("id AS direccion_id"))
+        residents = narrowed(people, homes, "direccion_id").select(PERSON, "direccion_id")
+        ids.append(lookup(residents, homes, "direccion_id", "left_semi", PERSON).select(PERSON))
     touched = materialize(union_all(ids).distinct())
     people = materialize(matching(people, touched, PERSON))
     rows = summarized(people, addresses.everything, STATES.rows_for(draft, touched))
     merged = SUMMARY.merge(draft, rows, dict.fromkeys(rows.columns, Policy.OVERWRITE))
-    return merged.inserted + merged.updated
+    count = merged.inserted + merged.updated
+    if not all(source.only_added for source in sources):
+        count += SUMMARY.prune(draft, touched.toDF(SUMMARY.key), merged)
+    return count
 
 
 def _update_states(draft: Draft, grants: Changes) -> DataFrame:
-    """Fold the new grants into their persons' states, and return those persons."""
-    if not grants.only_added:
+    """Bring the states of the changed grants' persons up to date, and return those persons."""
+    if not grants.is_traced:
         return draft.replace(STATES.table, states_of(grants.everything)).rows.select(PERSON)
     if not grants:
         return grants.rows.select(PERSON)
+    if not grants.only_added:
+        return _redo_states(draft, grants)
     gains = materialize(states_of(grants.rows))
     states = merged_states(gains.unionByName(STATES.rows_for(draft, gains)))
     STATES.merge(draft, states, dict.fromkeys(states.columns, Policy.OVERWRITE))
     return gains.select(PERSON)
 
 
+def _redo_states(draft: Draft, grants: Changes) -> DataFrame:
+    """No grant can be taken out of a set or a maximum, so its person's state is made anew."""
+    persons = materialize(grants.differing(*MEASURED).select(PERSON).distinct())
+    if not persons.isEmpty():
+        states = states_of(lookup(grants.everything, persons, PERSON, "left_semi"))
+        merged = STATES.merge(draft, states, dict.fromkeys(states.columns, Policy.OVERWRITE))
+        STATES.prune(draft, persons, merged)
+    return persons
+
+
 def states_of(grants: DataFrame) -> DataFrame:
     """Each person's state from their grants. Only dated ones are measured."""
     is_dated = F.isnotnull("fecha_entrega")

@@ -3,9 +3,13 @@
 A job publishes a bookmark together with what it made of the rows, so it sees every change exactly
 once, however it is stopped. For a warehouse's own files the bookmark is a version, as each version
 says which folders it added. For any other files it is a digest of their names, sizes and times.
+
+A warehouse keeps the folders that it has rewritten, so there even altered and removed rows can be
+told, by setting those folders against the ones that took their place.
 """
 
 import hashlib
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache
@@ -31,10 +35,32 @@ class Changes:
     is_empty: bool = False
     only_added: bool = False
     """Whether all `rows` are new, and all earlier rows are as they were. False on a first read."""
+    replaced: DataFrame | None = None
+    """After a rewrite, the earlier rows whose place `rows` took, if they can still be read."""
 
     def __bool__(self) -> bool:
         return not self.is_empty
 
+    @property
+    def is_traced(self) -> bool:
+        """Whether `differing` also knows of every row that has gone."""
+        return self.only_added or self.replaced is not None
+
+    def differing(self, *columns: str) -> DataFrame:
+        """The values in these columns of the rows that have come or gone.
+
+        An altered row has done both. Rows that a rewrite only copied, or altered in other columns,
+        cancel out.
+        """
+        if self.replaced is None:
+            return self.rows.select(*columns)
+        signed = union_all(
+            rows.select(*columns, F.lit(sign).alias("_sign"))
+            for rows, sign in ((self.rows, 1), (self.replaced, -1))
+        )
+        balances = signed.groupBy(*columns).agg(F.sum("_sign").alias("_balance"))
+        return balances.where(F.col("_balance") != 0).select(*columns)
+
 
 class ChangeReader:
     """One job's place in the tables of a data folder or warehouse.
@@ -68,16 +94,24 @@ class ChangeReader:
         old_stamps = old["stamps"] if old else {}
         parts = [self._in_files(table, at, listings[at], old_stamps.get(at)) for at in places]
         if origin:
-            parts.append(self._in_versions(table, old["version"] if old else None))
-        is_known = old is not None and set(old_stamps) <= set(stamps)
-        everything = conform(union_all(part.everything for part in parts), schema_of(table))
-        if not is_known:
+            given_up = sorted(set(old_stamps) - set(stamps))
+            parts.append(self._in_versions(table, old["version"] if old else None, bool(given_up)))
+            parts += [self._given_up(table, at, old["version"], old_stamps[at]) for at in given_up]
+
+        def united(frames: Iterable[DataFrame]) -> DataFrame:
+            return union_all(conform(rows, schema_of(table)) for rows in frames)
+
+        everything = united(part.everything for part in parts)
+        if old is None:
             return Changes(everything, everything)
+        replaced = [part.replaced for part in parts if part.replaced is not None]
+        is_traced = all(part.is_traced for part in parts)
         return Changes(
             everything,
-            conform(union_all(part.rows for part in parts), schema_of(table)),
+            united(part.rows for part in parts),
             is_empty=not any(parts),
             only_added=all(part.only_added for part in parts),
+            replaced=united(replaced) if replaced and is_traced else None,
         )
 
     def grant_changes(self, created_before: date | None = None) -> Changes:
@@ -96,6 +130,9 @@ class ChangeReader:
             rows = rows.union(everything.where(~_created_before(reached)))
             changes = replace(changes, is_empty=False)
         tag = {"program": program_tag()}
+        if changes.replaced is not None:
+            seen = changes.replaced.where(_created_before(reached))
+            changes = replace(changes, replaced=seen.withColumns(tag))
         return replace(changes, everything=everything.withColumns(tag), rows=rows.withColumns(tag))
 
     def acknowledge(self, draft: Draft) -> None:
@@ -107,30 +144,36 @@ class ChangeReader:
     ) -> Changes:
         """Files count as added if those up to the bookmark's time are exactly as they were."""
         schema = self._origin.schema(table) if self._origin else schema_of(table)
-
-        def up_to(moment: int) -> Column:
-            return F.col("_metadata.file_modification_time") <= F.timestamp_millis(F.lit(moment))
-
         # Files that arrive after the listing are left to the next read.
         stored = self._spark.read.schema(schema).parquet(place)
-        everything = stored.where(up_to(_stamp(files)["newest"]))
-        earlier = [file for file in files if stamp and file.modified <= stamp["newest"]]
-        if _stamp(earlier) != stamp:
+        everything = stored.where(_modified_by(_stamp(files)))
+        if not _are_intact(files, stamp):
             return Changes(everything, everything)
-        if earlier == files:
+        if _stamp(files) == stamp:
             return Changes(everything, everything.limit(0), is_empty=True, only_added=True)
-        return Changes(everything, everything.where(~up_to(stamp["newest"])), only_added=True)
+        return Changes(everything, everything.where(~_modified_by(stamp)), only_added=True)
 
-    def _in_versions(self, table: str, version: int | None) -> Changes:
+    def _given_up(self, table: str, place: str, version: int, stamp: dict) -> Changes:
+        """Adopted files that the table no longer has. They are traced if they are as they were."""
+        nothing, files = self._origin.read_folders(table, []), FileSystem(self._spark, place)
+        if not (files.exists(place) and _are_intact(files.data_files(place), stamp)):
+            return Changes(nothing, nothing)
+        stored = self._spark.read.schema(self._origin.as_of(version).schema(table)).parquet(place)
+        return Changes(nothing, nothing, replaced=stored.where(_modified_by(stamp)))
+
+    def _in_versions(self, table: str, version: int | None, took_over_files: bool) -> Changes:
         origin, adopted = self._origin, set(self._origin.adopted_folders(table))
         own = [folder for folder in origin.folders(table) if folder not in adopted]
         everything = origin.read_folders(table, own)
         if version is None:
             return Changes(everything, everything)
         updates = [update[table] for update in self._updates_since(version) if table in update]
-        if any(update["removed"] for update in updates):
-            fresh = sorted(set(own).difference(origin.as_of(version).folders(table)))
-            return Changes(everything, origin.read_folders(table, fresh))
+        if took_over_files or any(update["removed"] for update in updates):
+            earlier = origin.as_of(version)
+            before = set(earlier.folders(table)).difference(earlier.adopted_folders(table))
+            fresh = origin.read_folders(table, sorted(set(own) - before))
+            gone = earlier.read_folders(table, sorted(before - set(own)))
+            return Changes(everything, fresh, replaced=gone)
         # These folders are still there even if they have been compacted since.
         added = [each for update in updates for each in update["added"] if each not in adopted]
         return Changes(everything, origin.read_folders(table, added), not added, only_added=True)
@@ -150,5 +193,14 @@ def _stamp(files: list[FileStatus]) -> dict:
     return {"newest": max((file.modified for file in files), default=-1), "digest": digest}
 
 
+def _are_intact(files: list[FileStatus], stamp: dict | None) -> bool:
+    """Whether the files up to the stamp's time are exactly those that it was made of."""
+    return bool(stamp) and _stamp([f for f in files if f.modified <= stamp["newest"]]) == stamp
+
+
+def _modified_by(stamp: dict) -> Column:
+    return F.col("_metadata.file_modification_time") <= F.timestamp_millis(F.lit(stamp["newest"]))
+
+
 def _created_before(day: date) -> Column:
     return F.lit(True) if day == date.max else F.col("created_at") < day

@@ -114,6 +114,14 @@ class KeyedTable:
         """Take out the rows with these keys."""
         self._exchange(draft, keys, draft.read_folders(self.table, []))
 
+    def prune(self, draft: Draft, keys: DataFrame, merged: Merged) -> int:
+        """Take out the rows with those of the keys that a merge did not bring, and count them."""
+        unconfirmed = materialize(keys.join(merged.rows, self.key, "left_anti"))
+        lapsed = materialize(self.rows_for(draft, unconfirmed).select(self.key))
+        if count := lapsed.count():
+            self.delete(draft, lapsed)
+        return count
+
     def _exchange(self, draft: Draft, outdated: DataFrame, rows: DataFrame) -> None:
         """Rewrite the folders that may hold the outdated keys, without those and with the rows."""
         needed = max(estimated_bytes(draft.read(self.table)) // BUCKET_BYTES, MIN_BUCKETS)
