@@ -1,9 +1,10 @@
 """Bringing the star up to date with the grants that are new to it, and with its earlier rejects.
 
-A run reads the files that the grants have gained since the last one, and the table of rejects. It
-never goes back to the grants that it has dealt with, and a fact never changes once it is written.
+A run reads the files that the grants have gained since the last one, and the rejects if a dimension
+has changed. It never goes back to the grants that it has dealt with, and never changes a fact.
 """
 
+import hashlib
 import logging
 import sys
 from collections import Counter
@@ -20,6 +21,7 @@ from fieldgrant.functions.text import as_code
 from fieldgrant.operators.batching import STEP_ROWS, id_ranges
 from fieldgrant.operators.joins import absent_from, lookup
 from fieldgrant.plans.star import facts
+from fieldgrant.plans.star.dimensions import CROPS, PERSONS, PLACES
 from fieldgrant.plans.star.facts import FACTS, GRANT_COLUMNS
 from fieldgrant.plans.star.sync import sync_dimensions
 from fieldgrant.programs import FERTILIZER, REPORTING_DATE, SEEDS, Program
@@ -155,6 +157,12 @@ def forget_rejects(draft: Draft, route: Route) -> None:
     forget_bookmarks(draft, route.name)
 
 
+def _member_digest(tables: Tables) -> str:
+    """Differs once any of the dimensions that a reject can wait for has been written to."""
+    folders = [tables.folders(dimension.table) for dimension in (CROPS, PERSONS, PLACES)]
+    return hashlib.sha256(repr(folders).encode()).hexdigest()
+
+
 class _Run:
     """One run of a route. `step` opens an update, after which `tables` shows its changes."""
 
@@ -170,21 +178,26 @@ class _Run:
         """Do the run, and return the number of grants that were pending."""
         tables, route = self._tables, self._route
         changes = reader.grant_changes(created_before)
+        members, tried = _member_digest(tables), f"{route.name}/members_tried"
+        has_other_members = tables.note(tried, None) != members
+        if tables.has(route.rejects) and not (changes or has_other_members):
+            return self._waiting()
         if tables.folders(route.rejects) and not changes.only_added:
             self._retire(self._outdated_rejects(changes))
         due = facts.not_held(tables, route.own(changes.rows), FACTS, route.rejects)
-        waiting = retries = 0
+        retries = 0
         if tables.folders(route.rejects):
-            due, hopeful = materialize(due), materialize(self._hopeful_rejects())
+            due = materialize(due)
+        if tables.folders(route.rejects) and has_other_members:
+            hopeful = materialize(self._hopeful_rejects())
             persons = facts.person_keys(tables, due.unionByName(facts.as_grants(hopeful)))
             retried = self._with_other_outcome(hopeful, persons)
-            waiting, retries = tables.read(route.rejects).count(), retried.count()
-            due = due.unionByName(retried)
+            due, retries = due.unionByName(retried), retried.count()
         else:
             persons = facts.person_keys(tables, due)
 
         ranges = id_ranges(due, max_rows)
-        pending = sum(each.size for each in ranges) + waiting - retries
+        pending = sum(each.size for each in ranges) + self._waiting() - retries
         log.info("%s: %d grants are not in the fact table yet", route.name, pending)
         # Without any grants, a first run still creates its tables.
         parts = [each.rows for each in ranges] or ([] if tables.has(route.rejects) else [due])
@@ -193,12 +206,18 @@ class _Run:
                 if retries:
                     self._move_to_past(draft, part)
                 self._write(draft, part, persons)
-        if changes or parts:
-            with self._step() as draft:
+        with self._step() as draft:
+            draft.set_note(tried, members)
+            if changes or parts:
                 reader.acknowledge(draft)
                 draft.finish_batch(route.name, self.number)
         return pending
 
+    def _waiting(self) -> int:
+        """The number of rejects, which Parquet knows without reading any."""
+        tables, rejects = self._tables, self._route.rejects
+        return tables.read(rejects).count() if tables.folders(rejects) else 0
+
     def _write(self, draft: Draft, grants: DataFrame, persons: DataFrame) -> None:
         resolved = facts.resolve_grants(grants, persons, self._crops)
         numbered = resolved.withColumn("load_run", F.lit(self.number))
