@@ -14,6 +14,7 @@ from fieldgrant.plans.star.jobs import (
 )
 from fieldgrant.plans.star.person_summary import person_summary_table
 from fieldgrant.plans.star.refresh import staging_to_star_refresh
+from fieldgrant.plans.star.restatement import star_restatement
 from fieldgrant.plans.star.seed_export import seed_csv_to_star
 from fieldgrant.plans.star.summaries import (
     crop_category_totals,
@@ -27,6 +28,7 @@ __all__ = [
     "seed_star_load",
     "fertilizer_star_incremental_load",
     "star_reject_retry",
+    "star_restatement",
     "seed_csv_to_star",
     "date_dimension",
     "place_dimension",

@@ -15,6 +15,7 @@ from fieldgrant.sources.warehouse import Draft, Tables, Written
 from fieldgrant.workspace import materialize
 
 FACTS = "fact_beneficio"
+LAYOUT = ("anio",)
 LOADED = "loaded"
 NO_DATE = "no_date"
 
@@ -94,7 +95,7 @@ def write_facts(
     tables = {facts: resolved.drop("outcome", "codigo_cultivo").schema, rejects: resolved.schema}
     destination = F.when(F.col("outcome") == LOADED, facts).otherwise(rejects)
     append_to = list(tables) if keep_rejects else [facts]
-    return draft.route(resolved, destination, tables, append_to=append_to, partition_by=["anio"])
+    return draft.route(resolved, destination, tables, append_to=append_to, partition_by=LAYOUT)
 
 
 def as_booked(grants: DataFrame) -> DataFrame:

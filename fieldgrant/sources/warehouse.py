@@ -236,6 +236,7 @@ class Draft(Tables):
         metrics: Mapping[str, Column] | None = None,
         append_to: Collection[str] = (),
         partition_by: Sequence[str] = (),
+        in_place_of: Collection[str] = (),
     ) -> Written:
         """Split rows among several tables in a single pass, such as good rows and rejects.
 
@@ -246,6 +247,7 @@ class Draft(Tables):
             metrics: Aggregates to measure. Each table's row count is added under its name.
             append_to: The tables that keep their rows. The others are replaced.
             partition_by: Columns to lay the files out by; the same in all writes of a table.
+            in_place_of: Folders that even the tables which keep their rows give up.
         """
         counts = {table: F.count_if(F.col("destination") == table) for table in tables}
         layout = ["destination", *partition_by]
@@ -258,7 +260,7 @@ class Draft(Tables):
             next(iter(tables)), routed, {**counts, **(metrics or {})}, layout
         )
         for table, schema in tables.items():
-            kept = self.folders(table) if table in append_to else []
+            kept = [f for f in self.folders(table) if table in append_to and f not in in_place_of]
             added = [f"{folder}/destination={table}"] if written.metrics[table] else []
             self._record(table, schema, kept + added, partition_by)
             log.info("%s: %d rows written", table, written.metrics[table])

@@ -40,4 +40,5 @@ def test_job_agrees_with_its_sql(comparisons, name):
 
 
 def test_only_jobs_with_tests_of_their_own_lack_sql():
-    assert set(JOBS) - set(STATED_JOBS) == {"entity_upsert_load", "staging_column_profile"}
+    unstated = set(JOBS) - set(STATED_JOBS)
+    assert unstated == {"entity_upsert_load", "staging_column_profile", "star_restatement"}
