@@ -200,22 +200,23 @@ def weighted_cost_reduction(
         .join(read_recipients(spark, data_dir), "beneficiario_id", "left_semi")
     )
 
-    weight = area.cast("double") * F.col("value")
-    reduction = percent(F.col("value"), F.col("cost"))
-    weighted_pct = or_default(ratio(F.sum(reduction * weight), F.sum(weight)), 0.0)
-    amount, cost, profit = (sum_or_zero(name) for name in ("value", "cost", "profit"))
-    grades = FINE_IMPACT_GRADES if fine_grades else IMPACT_GRADES
-    return growers.agg(
-        *named(
-            recipients=F.count("*"),
-            hectares=total_or_zero(area),
-            amount=amount.cast(TOTAL),
-            cost=cost.cast("double"),
-            profit_without=profit.cast("double"),
-            profit_with=(profit + amount).cast("double"),
-            weighted_pct=weighted_pct,
-            simple_pct=or_default(percent(amount, cost), 0.0),
-            increase_pct=F.when(profit > 0, percent(amount, profit)).otherwise(0.0),
-            impact=banded(weighted_pct, grades, "EXCELENTE"),
-        )
+    # As text, each formula reaches the JVM in one call instead of one per operand.
+    totals = growers.selectExpr(
+        "count(*) AS recipients",
+        *(f"ifnull(sum({name}), 0) AS {name}" for name in ("hectares", "value", "cost", "profit")),
+        "sum(double(hectares) * value) AS weight",
+        "sum(double(hectares) * value * (double(100 * value) / double(cost))) AS weighted",
     )
+    figures = totals.selectExpr(
+        "recipients",
+        f"CAST(hectares AS {TOTAL}) AS hectares",
+        f"CAST(value AS {TOTAL}) AS amount",
+        "double(cost) AS cost",
+        "double(profit) AS profit_without",
+        "double(profit + value) AS profit_with",
+        "if(weight > 0, weighted / weight, 0) AS weighted_pct",
+        "if(cost > 0, double(100 * value) / double(cost), 0) AS simple_pct",
+        "if(profit > 0, double(100 * value) / double(profit), 0) AS increase_pct",
+    )
+    grades = FINE_IMPACT_GRADES if fine_grades else IMPACT_GRADES
+    return figures.withColumn("impact", banded(F.col("weighted_pct"), grades, "EXCELENTE"))
