@@ -13,6 +13,7 @@ from fieldgrant.operators.merge import INSERTED, Policy
 from fieldgrant.operators.reshape import named
 from fieldgrant.plans.transform.cleaning import tidy_columns
 from fieldgrant.plans.transform.entities import organization_kind, place_key
+from fieldgrant.plans.upsert import names
 from fieldgrant.plans.upsert.batches import PERSON_FIELDS, pending_batch, with_person
 from fieldgrant.plans.upsert.matching import match_persons, tidied_addresses
 from fieldgrant.programs import FERTILIZER, SEEDS, Program
@@ -43,7 +44,9 @@ def upsert_persons(draft: Draft, batch: DataFrame, *gap_fillers: str) -> tuple[M
     stored = draft.read("beneficiario")
     people = with_person(batch).select("person", "id", *PERSON_FIELDS, *gap_fillers)
     firsts = materialize(first_rows(people.where(F.isnotnull("person")), "person"))
-    matched = match_persons(firsts, tidy_columns(stored, "nombres_completos"))
+    by_index = names.index_pays(draft, firsts)
+    namesakes = PERSONS.rows_for(draft, names.namesake_ids(draft, firsts)) if by_index else stored
+    matched = match_persons(firsts, stored, namesakes)
     highest = draft.highest_id("beneficiario")
     resolved = materialize(assign_ids(matched, "beneficiario_id", "id", highest))
 
@@ -52,7 +55,10 @@ def upsert_persons(draft: Draft, batch: DataFrame, *gap_fillers: str) -> tuple[M
         *(last_known(field).alias(field) for field in policies),
         F.max("id").alias("staging_id"),
     )
-    return PERSONS.merge(draft, changes, policies), resolved.select("person", "beneficiario_id")
+    merged = PERSONS.merge(draft, changes, policies)
+    if by_index and merged.count:
+        names.index_merged(draft, merged.rows)
+    return merged, resolved.select("person", "beneficiario_id")
 
 
 def offered_places(rows: DataFrame, source: str) -> DataFrame:
@@ -76,8 +82,8 @@ def upsert_places(draft: Draft, batch: DataFrame, program: Program, addresses: D
 def upsert_organizations(draft: Draft, batch: DataFrame, memberships: DataFrame) -> Merged:
     """Merge the batch's organizations into their table, which starts from `memberships`."""
 
-    def described(names: DataFrame, after: int) -> DataFrame:
-        typed = names.withColumn("tipo_organizacion", organization_kind("nombre"))
+    def described(organizations: DataFrame, after: int) -> DataFrame:
+        typed = organizations.withColumn("tipo_organizacion", organization_kind("nombre"))
         return assign_ids(typed, "id", "nombre", after)
 
     if not draft.has(ORGANIZATIONS.table):

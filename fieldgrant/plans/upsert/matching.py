@@ -18,18 +18,24 @@ from fieldgrant.sources.tables import read_table
 ANY_LEVEL = ""
 
 
-def _person_indexes(recipients: DataFrame, rows: DataFrame) -> list[tuple[DataFrame, Keys]]:
+def _person_indexes(
+    recipients: DataFrame, rows: DataFrame, namesakes: DataFrame
+) -> list[tuple[DataFrame, Keys]]:
     """The oldest recipient per national id and per name, so that namesakes multiply no row."""
-    matches = {"cedula": "by_cedula", "nombres_completos": "by_name"}
+    ways = ((recipients, "cedula", "by_cedula"), (namesakes, "nombres_completos", "by_name"))
     return [
-        (narrowed(recipients, rows, text).groupBy(text).agg(F.min("id").alias(match)), text)
-        for text, match in matches.items()
+        (narrowed(candidates, rows, text).groupBy(text).agg(F.min("id").alias(match)), text)
+        for candidates, text, match in ways
     ]
 
 
-def match_persons(rows: DataFrame, recipients: DataFrame) -> DataFrame:
-    """Add `beneficiario_id`: the recipient with the row's `cedula`, else with its name."""
-    found = lookup_all(rows, _person_indexes(recipients, rows))
+def match_persons(rows: DataFrame, recipients: DataFrame, namesakes: DataFrame) -> DataFrame:
+    """Add `beneficiario_id`: the recipient with the row's `cedula`, else with its tidied name.
+
+    Names are only sought among `namesakes`, which may be all recipients.
+    """
+    named_alike = tidy_columns(namesakes, "nombres_completos")
+    found = lookup_all(rows, _person_indexes(recipients, rows, named_alike))
     return found.select(*rows.columns, F.coalesce("by_cedula", "by_name").alias("beneficiario_id"))
 
 
@@ -66,9 +72,10 @@ def benefit_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     Case and padding are ignored on both sides. `matched_by` is cedula, name or none.
     """
     rows = tidy_batch(read_deliveries(spark, data_dir, [FERTILIZER]))
-    recipients = read_table(spark, data_dir, "beneficiario")
+    stored = read_table(spark, data_dir, "beneficiario")
+    recipients = tidy_columns(stored, "cedula", "nombres_completos")
     indexes = [
-        *_person_indexes(tidy_columns(recipients, "cedula", "nombres_completos"), rows),
+        *_person_indexes(recipients, rows, recipients),
         _address_index(tidied_addresses(read_table(spark, data_dir, "direccion"))),
     ]
     asked = _address_key(or_default("parroquia", ANY_LEVEL), or_default("recinto", ANY_LEVEL))

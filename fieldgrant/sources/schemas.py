@@ -78,6 +78,7 @@ REFERENCES = {
 LOOKUP_KEYS = {
     "beneficiario": ("cedula", "id", "direccion_id"),
     "beneficiario_asociacion": ("beneficiario_id",),
+    "beneficiario_nombres": ("id", "name_hash"),
     "beneficiario_programa": ("beneficiario_id",),
     "asociacion": ("nombre",),
     "direccion": ("id",),
