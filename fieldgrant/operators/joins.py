@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldgrant.operators.sizing import fits_broadcast
+from fieldgrant.operators.sizing import broadcast_limit, fits_broadcast
 
 # The sketch that finds hot keys tracks this many candidates, and reports at most the most
 # frequent tenth of them. That finds every key with more than about 0.1% of the rows.
@@ -27,6 +27,9 @@ MAX_BROADCAST_KEYS = 500_000
 MAX_LISTED_KEYS = 1_000
 LISTED_TYPES = ("string", "bigint")
 
+# More keys are broadcast as bits, in words of 64. With its number a word takes so many bytes.
+WORD_BYTES = 16
+
 Keys = str | Sequence[str]
 """One column name, or several."""
 
@@ -146,14 +149,43 @@ def matching(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
     part = narrowed(table, batch, on)
     if part is not table:
         return part
+    if (found := _by_id_bits(table, batch, on, "left_semi")) is not None:
+        return found
     return table.join(batch.select(*as_list(on)).distinct(), as_list(on), "left_semi")
 
 
 def absent_from(batch: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
     """The rows of `batch` whose key `table` lacks. Keys should be about unique on both sides."""
+    if (missing := _by_id_bits(batch, table, on, "left_anti")) is not None:
+        return missing
     return batch.join(narrowed(table, batch, on), as_list(on), "left_anti")
 
 
+def _by_id_bits(rows: DataFrame, others: DataFrame, on: Keys, how: str) -> DataFrame | None:
+    """An exact semi or anti join with the ids of `others`, which does not shuffle the rows.
+
+    Every 64 neighbouring ids share a word, so a set that is far too large to broadcast as rows
+    often fits as bits. None if it doesn't, if the key is no bigint, or if either side is small.
+    """
+    key, *further_keys = as_list(on)
+    if further_keys or any(dict(side.dtypes)[key] != "bigint" for side in (rows, others)):
+        return None
+    if fits_broadcast(rows) or fits_broadcast(others.select(key)):
+        return None
+    word, bit = F.shiftright(key, 6), F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+    if others.agg(F.approx_count_distinct(word)).first()[0] >= _max_words(rows):
+        return None
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_present = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    # As after a join on it, the key comes first.
+    columns = [key, *(name for name in rows.columns if name != key)]
+    return rows.join(F.broadcast(words), is_present, how).select(*columns)
+
+
+def _max_words(rows: DataFrame) -> int:
+    return min(broadcast_limit(rows.sparkSession) // WORD_BYTES, MAX_BROADCAST_KEYS)
+
+
 def within_range_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The rows of `table` from the batch's lowest to its highest value of a column.
 

@@ -1,6 +1,6 @@
 """Choices that depend on how large a frame is, going by the optimizer's estimate. No job runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -8,7 +8,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; 0 if broadcasts are turned off."""
+    return max(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), 0)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the frame is within the session's broadcast threshold, or known to be empty."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= max(limit, 0)
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)

@@ -1,11 +1,14 @@
 """Turning grants into rows of the fact table, which is laid out by delivery year."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldgrant.functions.text import first_label, or_default
-from fieldgrant.operators.joins import absent_from, lookup_all, narrowed, within_range_of
+from fieldgrant.operators.joins import absent_from, lookup, lookup_all, narrowed, within_range_of
 from fieldgrant.operators.reshape import named, union_all
+from fieldgrant.operators.sizing import fits_broadcast
 from fieldgrant.plans.star import dimensions
 from fieldgrant.plans.star.dimensions import CROPS, DAYS, ORGANIZATIONS, PERSONS, PLACES
 from fieldgrant.plans.star.vocabulary import crop_category
@@ -19,6 +22,9 @@ LAYOUT = ("anio",)
 LOADED = "loaded"
 NO_DATE = "no_date"
 
+# The `person_keys` of all persons, kept for as long as their dimensions stay as they are.
+KEPT_KEYS = "persona_claves"
+
 MEMBER_KEYS = ("persona_key", "ubicacion_key", "organizacion_key", "cultivo_key")
 
 # What a fact is made of: the columns of a grant, and their names in facts and rejects.
@@ -46,8 +52,39 @@ def person_keys(tables: Tables, grants: DataFrame) -> DataFrame:
 
     Resolving all three per person leaves one large join for the far more numerous grants.
     """
-    wanted = grants.selectExpr("beneficiario_id AS persona_id")
-    persons = narrowed(tables.read(PERSONS.table), wanted, "persona_id").select(
+    persons = tables.read(PERSONS.table)
+    wanted = _narrowed_to(persons, grants)
+    if wanted is persons and _has_kept_keys(tables):
+        return tables.read(KEPT_KEYS)
+    return materialize(_with_keys(tables, wanted))
+
+
+def keep_person_keys(draft: Draft, grants: DataFrame) -> None:
+    """Store the `person_keys` for later batches too, if these grants need all of many persons."""
+    persons = draft.read(PERSONS.table)
+    if _has_kept_keys(draft) or fits_broadcast(persons):
+        return
+    if _narrowed_to(persons, grants) is persons:
+        draft.replace(KEPT_KEYS, _with_keys(draft, persons))
+        draft.set_note(KEPT_KEYS, dimension_digest(draft, PERSONS, PLACES, ORGANIZATIONS))
+
+
+def dimension_digest(tables: Tables, *watched: dimensions.Dimension) -> str:
+    """Differs once any of the dimensions has been written to."""
+    folders = [tables.folders(dimension.table) for dimension in watched]
+    return hashlib.sha256(repr(folders).encode()).hexdigest()
+
+
+def _has_kept_keys(tables: Tables) -> bool:
+    return tables.note(KEPT_KEYS, None) == dimension_digest(tables, PERSONS, PLACES, ORGANIZATIONS)
+
+
+def _narrowed_to(persons: DataFrame, grants: DataFrame) -> DataFrame:
+    return narrowed(persons, grants.selectExpr("beneficiario_id AS persona_id"), "persona_id")
+
+
+def _with_keys(tables: Tables, stored: DataFrame) -> DataFrame:
+    persons = stored.select(
         "persona_key",
         *named(
             beneficiario_id=F.col("persona_id"),
@@ -57,9 +94,13 @@ def person_keys(tables: Tables, grants: DataFrame) -> DataFrame:
     )
     places = tables.read(PLACES.table).select("ubicacion_id", "ubicacion_key")
     organizations = tables.read(ORGANIZATIONS.table).select("nombre", "organizacion_key")
-    members = [(places, "ubicacion_id"), (organizations, "nombre")]
-    keyed = lookup_all(persons, members, spread_by="persona_key")
-    return materialize(keyed.drop("ubicacion_id", "nombre"))
+    members = [(organizations, "nombre"), (places, "ubicacion_id")]
+    return lookup_all(persons, members, spread_by="persona_key").drop("ubicacion_id", "nombre")
+
+
+def is_shuffled(grants: DataFrame, persons: DataFrame) -> bool:
+    """Whether `resolve_grants` deals these grants out evenly, since neither side is small."""
+    return not (fits_broadcast(persons) or fits_broadcast(grants))
 
 
 def resolve_grants(grants: DataFrame, persons: DataFrame, crops: DataFrame) -> DataFrame:
@@ -89,13 +130,21 @@ def resolve_grants(grants: DataFrame, persons: DataFrame, crops: DataFrame) -> D
 
 
 def write_facts(
-    draft: Draft, resolved: DataFrame, facts: str, rejects: str, keep_rejects: bool = False
+    draft: Draft,
+    resolved: DataFrame,
+    facts: str,
+    rejects: str,
+    keep_rejects: bool = False,
+    is_balanced: bool = False,
 ) -> Written:
     """Append the loadable rows to `facts`, and set the others aside in `rejects`."""
     tables = {facts: resolved.drop("outcome", "codigo_cultivo").schema, rejects: resolved.schema}
     destination = F.when(F.col("outcome") == LOADED, facts).otherwise(rejects)
     append_to = list(tables) if keep_rejects else [facts]
-    return draft.route(resolved, destination, tables, append_to=append_to, partition_by=LAYOUT)
+    return draft.route(
+        resolved, destination, tables,
+        append_to=append_to, partition_by=LAYOUT, is_balanced=is_balanced,
+    )
 
 
 def as_booked(grants: DataFrame) -> DataFrame:
@@ -124,6 +173,9 @@ def not_held(tables: Tables, grants: DataFrame, *holders: str) -> DataFrame:
 def described_facts(tables: Tables, program: Program | None, *attributes: str) -> DataFrame:
     """The facts of one program or all, joined to just the dimensions that hold the attributes.
 
+    Several large dimensions are first joined to the distinct combinations of their keys, of which
+    there is about one per person. So the facts are shuffled once, not once for each dimension.
+
     Args:
         tables: A warehouse with a star.
         program: The program, or None for all.
@@ -148,4 +200,10 @@ def described_facts(tables: Tables, program: Program | None, *attributes: str) -
         for table, key in keys.items()
         if (wanted := [item for item in attributes if item.startswith(f"{table}.")])
     ]
+    large = {key: table for table, key in reversed(members) if not fits_broadcast(table)}
+    if len(large) > 1 and not fits_broadcast(facts):
+        combinations = materialize(facts.select(*large).distinct())
+        joined = lookup_all(combinations, [(t, key) for key, t in large.items()], "inner", [*large])
+        facts = lookup(facts, joined, [*large], "inner", spread_by="beneficio_id")
+        members = [(table, key) for table, key in members if key not in large]
     return lookup_all(facts, members, "inner", spread_by="beneficio_id")

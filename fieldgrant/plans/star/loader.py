@@ -4,7 +4,6 @@ A run reads the files that the grants have gained since the last one, and the re
 has changed. It never goes back to the grants that it has dealt with, and never changes a fact.
 """
 
-import hashlib
 import logging
 import sys
 from collections import Counter
@@ -157,12 +156,6 @@ def forget_rejects(draft: Draft, route: Route) -> None:
     forget_bookmarks(draft, route.name)
 
 
-def _member_digest(tables: Tables) -> str:
-    """Differs once any of the dimensions that a reject can wait for has been written to."""
-    folders = [tables.folders(dimension.table) for dimension in (CROPS, PERSONS, PLACES)]
-    return hashlib.sha256(repr(folders).encode()).hexdigest()
-
-
 class _Run:
     """One run of a route. `step` opens an update, after which `tables` shows its changes."""
 
@@ -178,7 +171,8 @@ class _Run:
         """Do the run, and return the number of grants that were pending."""
         tables, route = self._tables, self._route
         changes = reader.grant_changes(created_before)
-        members, tried = _member_digest(tables), f"{route.name}/members_tried"
+        members = facts.dimension_digest(tables, CROPS, PERSONS, PLACES)
+        tried = f"{route.name}/members_tried"
         has_other_members = tables.note(tried, None) != members
         if tables.has(route.rejects) and not (changes or has_other_members):
             return self._waiting()
@@ -194,6 +188,9 @@ class _Run:
             retried = self._with_other_outcome(hopeful, persons)
             due, retries = due.unionByName(retried), retried.count()
         else:
+            if changes:
+                with self._step() as draft:
+                    facts.keep_person_keys(draft, route.own(changes.rows))
             persons = facts.person_keys(tables, due)
 
         ranges = id_ranges(due, max_rows)
@@ -222,7 +219,10 @@ class _Run:
         resolved = facts.resolve_grants(grants, persons, self._crops)
         numbered = resolved.withColumn("load_run", F.lit(self.number))
         draft.create(self._route.past_rejects, PAST_REJECTS_SCHEMA)
-        written = facts.write_facts(draft, numbered, FACTS, self._route.rejects, keep_rejects=True)
+        written = facts.write_facts(
+            draft, numbered, FACTS, self._route.rejects,
+            keep_rejects=True, is_balanced=facts.is_shuffled(grants, persons),
+        )
         self.written.update(written.metrics)
 
     def _outdated_rejects(self, changes: Changes) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldgrant.operators.joins import absent_from, matching, narrowed
 from fieldgrant.operators.reshape import union_all
-from fieldgrant.plans.star import dimensions
+from fieldgrant.plans.star import dimensions, facts
 from fieldgrant.plans.star.dimensions import CROPS, ORGANIZATIONS, PERSONS, PLACES
 from fieldgrant.sources import store
 from fieldgrant.sources.changes import ChangeReader, Changes
@@ -107,35 +107,56 @@ def _changed_persons(
     return dimensions.person_members(people, clubs, flags, as_of)
 
 
-def extend_dimensions(draft: Draft, data_dir: str, grants: DataFrame, as_of: date) -> None:
+def extend_dimensions(draft: Draft, data_dir: str, grants: DataFrame, as_of: date) -> DataFrame:
     """Give an existing star the members that a batch of grants needs, and raise its seed flags.
 
-    Only the batch's own recipients are looked up.
+    What is missing is found from keys alone, and only that is looked up in the operational tables.
+    Returns the batch's `facts.person_keys`.
     """
     spark = draft.spark
     histories = materialize(dimensions.grant_histories(grants))
 
-    def extend_persons() -> DataFrame:
+    def extend_persons() -> None:
         dimensions.raise_seed_flags(draft, histories)
-        recipients = matching(store.read_recipients(spark, data_dir), histories, PERSON)
-        clubs = narrowed(read_table(spark, data_dir, "beneficiario_asociacion"), histories, PERSON)
-        members = dimensions.person_members(recipients, clubs, histories, as_of)
+        known = draft.read(PERSONS.table).select(F.col("persona_id").alias(PERSON))
+        unknown = materialize(absent_from(histories.select(PERSON, "got_seeds"), known, PERSON))
+        if unknown.isEmpty():
+            return
+        recipients = matching(store.read_recipients(spark, data_dir), unknown, PERSON)
+        clubs = narrowed(read_table(spark, data_dir, "beneficiario_asociacion"), unknown, PERSON)
+        members = dimensions.person_members(recipients, clubs, unknown, as_of)
         PERSONS.extend(draft, materialize(members))
-        stored = draft.read(PERSONS.table).withColumn(PERSON, F.col("persona_id"))
-        return materialize(matching(stored, histories, PERSON))
 
-    persons, *_ = run_together(
+    def person_keys() -> DataFrame:
+        facts.keep_person_keys(draft, grants)
+        return facts.person_keys(draft, grants)
+
+    run_together(
         spark,
         extend_persons,
         partial(dimensions.extend_calendar, draft, histories),
         partial(CROPS.refresh, draft, read_crop_catalogue(spark, data_dir)),
     )
-    homes = persons.selectExpr("direccion_id AS id")
+    keys = person_keys()
+    gaps = keys.where(F.isnull("ubicacion_key") | F.isnull("organizacion_key")).select(PERSON)
+    incomplete = materialize(matching(gaps, histories, PERSON).toDF("persona_id"))
+    if incomplete.isEmpty() or not _add_places_and_organizations(draft, data_dir, incomplete):
+        return keys
+    return person_keys()
+
+
+def _add_places_and_organizations(draft: Draft, data_dir: str, person_ids: DataFrame) -> int:
+    """Add those that some members of the person dimension point to, and count them."""
+    spark = draft.spark
+    stored = draft.read(PERSONS.table).select("persona_id", "direccion_id", "organizacion_nombre")
+    persons = materialize(matching(stored, person_ids, "persona_id"))
+    homes = persons.selectExpr("direccion_id AS id").dropna()
     addresses = matching(read_table(spark, data_dir, "direccion"), homes, "id")
     places = dimensions.place_members(addresses, read_cantons(spark, data_dir))
     joined = persons.selectExpr("organizacion_nombre AS asociacion").dropna()
-    run_together(
+    added = run_together(
         spark,
         lambda: PLACES.extend(draft, materialize(places)),
         lambda: ORGANIZATIONS.extend(draft, dimensions.organization_members(joined)),
     )
+    return sum(written.count for written in added)

@@ -237,6 +237,7 @@ class Draft(Tables):
         append_to: Collection[str] = (),
         partition_by: Sequence[str] = (),
         in_place_of: Collection[str] = (),
+        is_balanced: bool = False,
     ) -> Written:
         """Split rows among several tables in a single pass, such as good rows and rejects.
 
@@ -248,11 +249,12 @@ class Draft(Tables):
             append_to: The tables that keep their rows. The others are replaced.
             partition_by: Columns to lay the files out by; the same in all writes of a table.
             in_place_of: Folders that even the tables which keep their rows give up.
+            is_balanced: The rows already come in tasks of a good size, and are not shuffled again.
         """
         counts = {table: F.count_if(F.col("destination") == table) for table in tables}
         layout = ["destination", *partition_by]
         routed = rows.withColumn("destination", destination)
-        if partition_by:
+        if partition_by and not is_balanced:
             # Otherwise every task would write a sliver of every partition. Adaptive execution
             # splits the large partitions among tasks and merges the small ones.
             routed = routed.hint("rebalance", *layout)

@@ -225,14 +225,16 @@ def start_star_refresh(
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
         missing = facts.not_held(draft, batch, facts.FACTS, STREAM_REJECTS)
-        fresh = materialize(facts.as_booked(missing))
+        fresh = materialize(facts.as_booked(missing).drop("fingerprint"))
         if fresh.isEmpty():
             return
-        extend_dimensions(draft, data_dir, fresh, as_of)
-        persons = facts.person_keys(draft, fresh)
+        persons = extend_dimensions(draft, data_dir, fresh, as_of)
         resolved = facts.resolve_grants(fresh, persons, facts.crop_keys(draft))
         unnumbered = resolved.withColumn("load_run", F.lit(None).cast("int"))
-        facts.write_facts(draft, unnumbered, facts.FACTS, STREAM_REJECTS, keep_rejects=True)
+        facts.write_facts(
+            draft, unnumbered, facts.FACTS, STREAM_REJECTS,
+            keep_rejects=True, is_balanced=facts.is_shuffled(fresh, persons),
+        )
 
     return write_exactly_once(_coded(grants), warehouse, "star_refresh", refresh, schedule)
 

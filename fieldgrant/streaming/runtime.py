@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldgrant.operators.batching import STEP_ROWS, IdRange, id_ranges
-from fieldgrant.operators.joins import narrowed
+from fieldgrant.operators.joins import matching, narrowed
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.sources.files import list_files
 from fieldgrant.sources.filesystem import FileSystem
@@ -150,7 +150,11 @@ def _received(draft: Draft, step: IdRange, name: str) -> DataFrame:
         )
     )
     found = Observation()
-    findings = named(changed=F.min(F.when(F.col("has_changed"), F.col(key))), rows=F.sum("copies"))
+    findings = named(
+        changed=F.min(F.when(F.col("has_changed"), F.col(key))),
+        rows=F.sum("copies"),
+        repeated=F.count_if(F.col("is_new") & (F.col("copies") > 1)),
+    )
     new_ids = by_id.observe(found, *findings).where("is_new").select(key, "fingerprint")
     written = draft.append(receipts, new_ids)
     if found.get["changed"] is not None:
@@ -158,7 +162,8 @@ def _received(draft: Draft, step: IdRange, name: str) -> DataFrame:
     draft.set_note(receipts, max(highest, step.last_id))
     if written.count == found.get["rows"]:
         return rows
-    return rows.dropDuplicates([key]).join(written.rows, key, "left_semi")
+    first_timers = matching(rows, written.rows, key)
+    return first_timers.dropDuplicates([key]) if found.get["repeated"] else first_timers
 
 
 def follow(
