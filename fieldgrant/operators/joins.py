@@ -6,6 +6,7 @@ of a third of all rows. A shuffled join would send all of those to one task.
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ LISTED_TYPES = ("string", "bigint")
 # More keys are broadcast as bits, in words of 64. With its number a word takes so many bytes.
 WORD_BYTES = 16
 
+# A sieve has a word for so many keys if it may. With over the most, it would let too much through.
+KEYS_PER_WORD = 6
+MAX_KEYS_PER_WORD = 32
+
 Keys = str | Sequence[str]
 """One column name, or several."""
 
@@ -144,6 +149,30 @@ def narrowed(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
     return table.join(F.broadcast(keys.distinct()), as_list(on), "left_semi")
 
 
+def sieved(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
+    """Like `narrowed`, but a batch with too many keys for that is broadcast as a Bloom filter.
+
+    Each key sets three bits of one word. A few other rows get through too; no wanted one is lost.
+    The batch is read twice, so it should come from files and not from a shuffle.
+    """
+    keys, most = as_list(on), _max_words(table)
+    part = narrowed(table, batch, keys)
+    hash_alike = table.select(*keys).dtypes == batch.select(*keys).dtypes
+    if part is not table or fits_broadcast(table) or not (most and hash_alike):
+        return part
+    digest = F.xxhash64(*keys)
+    count = batch.agg(F.approx_count_distinct(digest)).first()[0]
+    if count > most * MAX_KEYS_PER_WORD:
+        return table
+    word = F.shiftrightunsigned(digest, 18) % min(count // KEYS_PER_WORD + 1, most)
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return table.join(F.broadcast(words), passes, "left_semi")
+
+
 def matching(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
     """Exactly the rows of `table` whose key occurs in `batch`. They should be few per key."""
     part = narrowed(table, batch, on)

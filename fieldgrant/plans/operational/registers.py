@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldgrant.functions.numbers import sum_or_zero
 from fieldgrant.operators.dedupe import first_rows
-from fieldgrant.operators.joins import absent_from, lookup, narrowed
+from fieldgrant.operators.joins import absent_from, lookup, sieved
 from fieldgrant.operators.keys import assign_ids
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.operators.sizing import fits_broadcast
@@ -30,7 +30,7 @@ def _resolved(wanted: DataFrame, stored: DataFrame, key: list[str], highest_id:
 
     Of keys that were stored twice, the older row counts.
     """
-    found = narrowed(stored, wanted, key).groupBy(key).agg(F.min("id").alias("stored_id"))
+    found = stored.groupBy(key).agg(F.min("id").alias("stored_id"))
     matched = wanted.join(found, key, "left").withColumn("id", F.col("stored_id"))
     return materialize(assign_ids(matched, "id", key, highest_id))
 
@@ -57,9 +57,10 @@ def _hashed(rows: DataFrame) -> DataFrame:
 
 def resolve_addresses(draft: Draft, deliveries: DataFrame) -> DataFrame:
     """Each distinct `address` with `stored_id`, `id`, and its deliveries' `count` and first id."""
-    wanted = deliveries.groupBy("address").agg(*named(count=F.count("*"), source_id=F.min("id")))
-    key = ["address_hash", "address"]
-    return _resolved(_hashed(wanted), address_keys(draft), key, draft.highest_id("direccion"))
+    key, hashed = ["address_hash", "address"], _hashed(deliveries)
+    wanted = hashed.groupBy(key).agg(*named(count=F.count("*"), source_id=F.min("id")))
+    stored = sieved(address_keys(draft), hashed, "address_hash")
+    return _resolved(wanted, stored, key, draft.highest_id("direccion"))
 
 
 def resolve_recipients(draft: Draft, deliveries: DataFrame, *carried: str) -> DataFrame:
@@ -68,7 +69,7 @@ def resolve_recipients(draft: Draft, deliveries: DataFrame, *carried: str) -> Da
         "cedula", "precedence", F.col("id").alias("source_id"), *PERSON_COLUMNS, *carried
     )
     firsts = first_rows(people, "cedula", order=["precedence", "source_id"])
-    register = draft.read("beneficiario")
+    register = sieved(draft.read("beneficiario"), people, "cedula")
     return _resolved(firsts, register, ["cedula"], draft.highest_id("beneficiario"))
 
 
@@ -154,7 +155,8 @@ def add_memberships(draft: Draft, members: DataFrame) -> Written:
     if not fits_broadcast(stored):
         # The pairs come of a join, so only once they are written does it show if they are few.
         wanted = materialize(wanted)
-    return draft.append("beneficiario_asociacion", absent_from(wanted, stored, pair))
+    missing = wanted.join(sieved(stored, wanted, pair), pair, "left_anti")
+    return draft.append("beneficiario_asociacion", missing)
 
 
 def _pending_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -173,14 +173,23 @@ def not_held(tables: Tables, grants: DataFrame, *holders: str) -> DataFrame:
 def described_facts(tables: Tables, program: Program | None, *attributes: str) -> DataFrame:
     """The facts of one program or all, joined to just the dimensions that hold the attributes.
 
-    Several large dimensions are first joined to the distinct combinations of their keys, of which
-    there is about one per person. So the facts are shuffled once, not once for each dimension.
-
     Args:
         tables: A warehouse with a star.
         program: The program, or None for all.
         attributes: SQL select items over a dimension, such as "dim_tiempo.semana AS week".
     """
+    facts = tables.read(FACTS)
+    if program:
+        facts = facts.where(F.col("tipo_beneficio") == program.tag)
+    return with_attributes(tables, facts, *attributes)
+
+
+def with_attributes(tables: Tables, facts: DataFrame, *attributes: str) -> DataFrame:
+    """Like `described_facts`, for any rows that have the keys of facts.
+
+    Several large dimensions are first joined to the distinct combinations of their keys, of which
+    there is about one per person. So the facts are shuffled once, not once for each dimension.
+    """
     keys = {
         DAYS.table: "tiempo_key",
         CROPS.table: "cultivo_key",
@@ -188,9 +197,6 @@ def described_facts(tables: Tables, program: Program | None, *attributes: str) -
         PLACES.table: "ubicacion_key",
         PERSONS.table: "persona_key",
     }
-    facts = tables.read(FACTS)
-    if program:
-        facts = facts.where(F.col("tipo_beneficio") == program.tag)
 
     def read(table: str) -> DataFrame:
         return dimensions.current_persons(tables) if table == PERSONS.table else tables.read(table)

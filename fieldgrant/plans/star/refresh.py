@@ -50,16 +50,16 @@ def staging_to_star_refresh(
         update_person_summary(draft, warehouse.root)
 
     ledger = warehouse.read(LEDGER)
-    described = facts.described_facts(
+    own = warehouse.read(facts.FACTS).where(F.col("tipo_beneficio").isin(SEEDS.tag, FERTILIZER.tag))
+    return facts.with_attributes(
         warehouse,
-        None,
+        _with_sources(own, ledger),
         "dim_persona.cedula",
         "dim_persona.es_beneficiario_semillas",
         "dim_ubicacion.provincia",
         "dim_organizacion.nombre AS organizacion",
         "dim_cultivo.codigo_cultivo",
-    ).where(F.col("tipo_beneficio").isin(SEEDS.tag, FERTILIZER.tag))
-    return described.join(ledger, "beneficio_id", "left").select(
+    ).select(
         *named(
             source=or_default("source", "beneficio"),
             source_id=F.coalesce("id", "beneficio_id"),
@@ -70,3 +70,12 @@ def staging_to_star_refresh(
         "es_beneficiario_semillas", "provincia", "organizacion", "codigo_cultivo",
         "fecha_beneficio", "hectarias_sembradas", "valor_monetario",
     )
+
+
+def _with_sources(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add the ledger's `source` and `id` to facts. Those below all its ids skip the join."""
+    entries = ledger.select("beneficio_id", "source", "id")
+    first_id = entries.agg(F.min("beneficio_id")).first()[0]
+    is_recent = or_default(F.col("beneficio_id") >= first_id, False)
+    traced = rows.where(is_recent).join(entries, "beneficio_id", "left")
+    return union_all([traced, rows.where(~is_recent)])

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.sources.filesystem import FileSystem
 from fieldgrant.sources.schemas import LOOKUP_KEYS, REFERENCES, schema_of, table_path
-from fieldgrant.workspace import new_folder, temporary_steps
+from fieldgrant.workspace import CODEC, new_folder, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -308,7 +308,8 @@ class Draft(Tables):
         folder = f"{self.root}/writes/write={table}-{uuid4().hex}"
         observation = Observation()
         observed = rows.observe(observation, *named(_rows=F.count("*"), **(metrics or {})))
-        observed.write.options(**_lookup_options(table)).parquet(folder, partitionBy=partition_by)
+        writer = observed.write.options(**_lookup_options(table))
+        writer.parquet(folder, partitionBy=partition_by, compression=CODEC)
         measured = observation.get
         stored = self.spark.read.schema(rows.schema).parquet(folder)
         return folder, Written(table, stored, measured.pop("_rows"), measured)

@@ -17,6 +17,9 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The codec of all tables and intermediate steps, whose files it keeps smaller than Snappy does.
+CODEC = "zstd"
+
 # The folders that `materialize` has made within the innermost `temporary_steps` block.
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
@@ -65,7 +68,7 @@ def _step_folder(spark: SparkSession) -> str:
 
 
 def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression=CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

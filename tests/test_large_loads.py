@@ -96,3 +96,17 @@ def test_grants_are_shuffled_once_and_kept_keys_follow_a_move(
     warehouse = Warehouse(tight_spark, store)
     keys = facts.person_keys(warehouse, warehouse.read(facts.FACTS))
     assert rows_of(keys.where("persona_key = 1"), "ubicacion_key") == [(2,)]
+
+
+def test_a_sieve_loses_no_wanted_row_and_few_others_pass(tight_spark):
+    names = tight_spark.range(40_000).select("id", F.col("id").cast("string").alias("name"))
+    passed = {key for key, _ in rows_of(joins.sieved(names, names.where("id < 2000"), "name"))}
+    assert passed >= set(range(2000)) and len(passed) < 4000
+
+
+def test_the_daily_run_resolves_the_keys_of_all_persons_once(tight_spark, crowd, shuffled):
+    result = JOBS["staging_to_star_refresh"](tight_spark, crowd)
+    assert sum({"ubicacion_id", "persona_key"} <= each for each in shuffled) in (1, 2)
+    assert rows_of(result, "source", "source_id", "cedula") == [
+        ("beneficio", n, f"ID{n}") for n in PEOPLE
+    ]
