@@ -190,6 +190,13 @@ def absent_from(batch: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
     return batch.join(narrowed(table, batch, on), as_list(on), "left_anti")
 
 
+def without(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
+    """The rows of `table` that are not `matching` the batch."""
+    if (others := _by_id_bits(table, batch, on, "left_anti")) is not None:
+        return others
+    return table.join(batch, as_list(on), "left_anti")
+
+
 def _by_id_bits(rows: DataFrame, others: DataFrame, on: Keys, how: str) -> DataFrame | None:
     """An exact semi or anti join with the ids of `others`, which does not shuffle the rows.
 

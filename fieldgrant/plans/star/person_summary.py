@@ -15,6 +15,7 @@ from fieldgrant.functions.text import or_default
 from fieldgrant.operators.joins import lookup, matching, narrowed
 from fieldgrant.operators.merge import Policy
 from fieldgrant.operators.reshape import named, union_all
+from fieldgrant.operators.sizing import fits_broadcast
 from fieldgrant.plans.star.dimensions import person_traits
 from fieldgrant.programs import REPORTING_DATE, SEEDS, UNSPECIFIED
 from fieldgrant.sources import store
@@ -74,9 +75,8 @@ def update_person_summary(
     granted = _update_states(draft, grants)
 
     def summarized(people: DataFrame, homes: DataFrame, states: DataFrame) -> DataFrame:
-        housed = store.with_canton(people, homes)
-        located = store.with_geography(housed, read_cantons(draft.spark, data_dir), PERSON)
-        return located.join(states.where("got_seeds"), PERSON).select(
+        housed = store.with_canton(people, homes).join(states.where("got_seeds"), PERSON)
+        return store.with_geography(housed, read_cantons(draft.spark, data_dir), PERSON).select(
             F.col(PERSON).alias(SUMMARY.key),
             "cedula", "nombres_completos", "canton", "provincia", "zona", "region",
             *named(**person_traits(as_of), **_measures()),
@@ -85,6 +85,7 @@ def update_person_summary(
     people, states = recipients.everything.withColumnRenamed("id", PERSON), draft.read(STATES.table)
     sources = (grants, recipients, addresses)
     if cantons or not all(source.is_traced for source in sources):
+        people = matching(people, states.where("got_seeds"), PERSON)
         return draft.replace(SUMMARY.table, summarized(people, addresses.everything, states)).count
 
     ids = [granted, recipients.differing(*DESCRIBED).select(F.col("id").alias(PERSON))]
@@ -95,6 +96,8 @@ def update_person_summary(
     touched = materialize(union_all(ids).distinct())
     people = materialize(matching(people, touched, PERSON))
     rows = summarized(people, addresses.everything, STATES.rows_for(draft, touched))
+    if all(source.only_added for source in sources) and not fits_broadcast(people):
+        return SUMMARY.overwrite(draft, rows)
     merged = SUMMARY.merge(draft, rows, dict.fromkeys(rows.columns, Policy.OVERWRITE))
     count = merged.inserted + merged.updated
     if not all(source.only_added for source in sources):
@@ -112,7 +115,10 @@ def _update_states(draft: Draft, grants: Changes) -> DataFrame:
         return _redo_states(draft, grants)
     gains = materialize(states_of(grants.rows))
     states = merged_states(gains.unionByName(STATES.rows_for(draft, gains)))
-    STATES.merge(draft, states, dict.fromkeys(states.columns, Policy.OVERWRITE))
+    if fits_broadcast(gains):
+        STATES.merge(draft, states, dict.fromkeys(states.columns, Policy.OVERWRITE))
+    else:
+        STATES.overwrite(draft, states)
     return gains.select(PERSON)
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fieldgrant.operators.joins import absent_from, matching
+from fieldgrant.operators.joins import absent_from, matching, without
 from fieldgrant.operators.merge import INSERTED, UNCHANGED, UPDATED, Policy, upsert
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.operators.sizing import estimated_bytes
@@ -90,7 +90,8 @@ class KeyedTable:
         """
         before, batch = draft.read(self.table), materialize(incoming)
         content, action = F.struct(*before.columns), F.col("action")
-        stored = self.rows_for(draft, batch).withColumn("_stored", content)
+        # The join's shuffle comes first, so that it does not carry every value twice.
+        stored = self.rows_for(draft, batch).repartition(self.key).withColumn("_stored", content)
         merged = complete(upsert(stored, batch, self.key, policies))
         compared = merged.withColumn("_differs", ~content.eqNullSafe(F.col("_stored")))
         tally = Observation()
@@ -110,6 +111,17 @@ class KeyedTable:
         log.info("%s: %d inserted, %d updated", self.table, outcome.inserted, outcome.updated)
         return outcome
 
+    def overwrite(self, draft: Draft, incoming: DataFrame) -> int:
+        """Put whole rows in the place of any with their keys, and count them.
+
+        Unlike `merge`, this does not join them with the stored rows to see which differ. It suits a
+        batch so large that it changes every bucket anyway.
+        """
+        batch = materialize(incoming)
+        if count := batch.count():
+            self._exchange(draft, batch, batch)
+        return count
+
     def delete(self, draft: Draft, keys: DataFrame) -> None:
         """Take out the rows with these keys."""
         self._exchange(draft, keys, draft.read_folders(self.table, []))
@@ -130,7 +142,7 @@ class KeyedTable:
             draft.set_note(f"{self.table}/buckets", needed)
         else:
             folders = self._folders_for(draft, outdated)
-        kept = draft.read_folders(self.table, folders).join(outdated, self.key, "left_anti")
+        kept = without(draft.read_folders(self.table, folders), outdated, self.key)
         both = kept.unionByName(conform(rows, draft.schema(self.table)))
         draft.rewrite(self.table, folders, both.withColumn(BUCKET, self._bucket(draft)), BUCKET)
 

@@ -110,3 +110,16 @@ def test_the_daily_run_resolves_the_keys_of_all_persons_once(tight_spark, crowd,
     assert rows_of(result, "source", "source_id", "cedula") == [
         ("beneficio", n, f"ID{n}") for n in PEOPLE
     ]
+
+
+def test_many_new_grants_reach_the_summary_without_a_join_with_its_old_rows(
+    tight_spark, crowd, warehouse_dir, shuffled
+):
+    store = linked(tight_spark, crowd, warehouse_dir)
+    JOBS["person_summary_table"](tight_spark, store, store)
+    with Warehouse(tight_spark, store).update() as draft:
+        again = draft.read("beneficio").where("id > 100").withColumn("id", -F.col("id"))
+        draft.append("beneficio", again)
+    summary = JOBS["person_summary_table"](tight_spark, store, store)
+    assert times(shuffled, "old", "new") == 0
+    assert rows_of(summary, "persona_id", "grants") == [(n, 1 + (n > 100)) for n in PEOPLE]
