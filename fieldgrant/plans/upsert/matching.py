@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrant.functions.text import first_label, or_default
-from fieldgrant.operators.joins import Keys, lookup_all, narrowed
+from fieldgrant.operators.joins import Keys, lookup_all, sieved
 from fieldgrant.operators.reshape import named
 from fieldgrant.plans.transform.cleaning import tidy_columns
 from fieldgrant.plans.upsert.batches import PLACE_LEVELS, tidy_batch
@@ -24,7 +24,7 @@ def _person_indexes(
     """The oldest recipient per national id and per name, so that namesakes multiply no row."""
     ways = ((recipients, "cedula", "by_cedula"), (namesakes, "nombres_completos", "by_name"))
     return [
-        (narrowed(candidates, rows, text).groupBy(text).agg(F.min("id").alias(match)), text)
+        (sieved(candidates, rows, text).groupBy(text).agg(F.min("id").alias(match)), text)
         for candidates, text, match in ways
     ]
 

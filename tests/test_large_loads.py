@@ -10,6 +10,7 @@ from fieldgrant.catalog import JOBS
 from fieldgrant.operators import joins
 from fieldgrant.plans.star import facts
 from fieldgrant.plans.star.loader import EVERY_PROGRAM, load_star
+from fieldgrant.programs import FERTILIZER, SEEDS
 from fieldgrant.sources.warehouse import Warehouse
 from tests.tables import linked, rows_of
 from tests.test_corrections import correct
@@ -123,3 +124,8 @@ def test_many_new_grants_reach_the_summary_without_a_join_with_its_old_rows(
     summary = JOBS["person_summary_table"](tight_spark, store, store)
     assert times(shuffled, "old", "new") == 0
     assert rows_of(summary, "persona_id", "grants") == [(n, 1 + (n > 100)) for n in PEOPLE]
+
+
+def test_an_upsert_load_shuffles_whole_deliveries_once(shuffling_spark, awkward_data, shuffled):
+    JOBS["entity_upsert_load"](shuffling_spark, awkward_data)
+    assert [times(shuffled, program.detail_table) for program in (SEEDS, FERTILIZER)] == [1, 1]
