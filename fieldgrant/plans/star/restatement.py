@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrant.functions.text import as_code
+from fieldgrant.operators.joins import without
 from fieldgrant.operators.reshape import named, union_all
 from fieldgrant.plans.star import facts
 from fieldgrant.plans.star.facts import FACTS, GRANT_COLUMNS
@@ -137,9 +138,10 @@ def _resolved_anew(tables: Tables, outdated: DataFrame) -> DataFrame:
 
 def _exchange(draft: Draft, outdated: DataFrame, restated: DataFrame) -> None:
     folders, schema = folders_holding(draft, FACTS, outdated), draft.schema(FACTS)
-    others = draft.read_folders(FACTS, folders).join(outdated, "beneficio_id", "left_anti")
-    rows = others.unionByName(conform(restated, schema))
+    # The other facts are laid out by year already, and are copied without a shuffle.
+    others = without(draft.read_folders(FACTS, folders), outdated, "beneficio_id")
+    rows = others.unionByName(conform(restated, schema).hint("rebalance", *facts.LAYOUT))
     draft.route(
         rows, F.lit(FACTS), {FACTS: schema},
-        append_to=[FACTS], partition_by=facts.LAYOUT, in_place_of=set(folders),
+        append_to=[FACTS], partition_by=facts.LAYOUT, in_place_of=set(folders), is_balanced=True,
     )

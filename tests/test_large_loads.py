@@ -129,3 +129,17 @@ def test_many_new_grants_reach_the_summary_without_a_join_with_its_old_rows(
 def test_an_upsert_load_shuffles_whole_deliveries_once(shuffling_spark, awkward_data, shuffled):
     JOBS["entity_upsert_load"](shuffling_spark, awkward_data)
     assert [times(shuffled, program.detail_table) for program in (SEEDS, FERTILIZER)] == [1, 1]
+
+
+def test_a_restatement_copies_the_other_facts_without_a_shuffle(spark, crowd, warehouse_dir):
+    store = linked(spark, crowd, warehouse_dir)
+    for created_before in (RICE["fecha_entrega"], None):
+        load_star(Warehouse(spark, store), store, [EVERY_PROGRAM], created_before=created_before)
+    correct(spark, store, "beneficio", {1: {"monto": 5}, 2: {"monto": 5}})
+    JOBS["star_restatement"](spark, store, store)
+    stored = Warehouse(spark, store).read(facts.FACTS)
+    amounts = [(n, 5 if n < 3 else 1) for n in PEOPLE]
+    assert rows_of(stored, "beneficio_id", "valor_monetario") == amounts
+    # A shuffle by year would bring restated and other facts together in one file.
+    files = stored.select(F.input_file_name().alias("file"), "valor_monetario").distinct()
+    assert files.count() == files.select("file").distinct().count()
