@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldgrant.llm.corpus import apply_findings, row_key, spare_name
+from fieldgrant.llm.corpus import apply_findings, in_few_files, row_key, spare_name
 from fieldgrant.llm.expressions import ascii_lower, let, or_empty
-from fieldgrant.operators.joins import lookup
+from fieldgrant.operators.joins import lookup, sieved
+from fieldgrant.operators.sizing import fits_broadcast
 from fieldgrant.workspace import materialize
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
@@ -18,7 +19,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_length: int
     """Drop every frequent line from all documents but the one with the largest id that has it.
 
     Lines end at line feeds, and are compared without ASCII white space at their ends and with A to
-    Z lower-cased. Only hashes and positions are shuffled to count them.
+    Z lower-cased. Only hashes and positions are shuffled to count them. The texts that may lose
+    lines are then shuffled once to meet their positions, so no executor holds those of all texts.
 
     A null or empty text is one empty line and stays as it is. Documents are counted by distinct
     `doc_id`, so a repeated row counts once and comes out twice alike. Rows without an id are not
@@ -38,14 +40,17 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_length: int
     holders = lines.groupBy(*LINE_HASH).agg(
         F.count_distinct("row.doc_id").alias("documents"), F.max("row.doc_id").alias("keeper")
     )
-    frequent = materialize(holders.where(F.col("documents") >= min_documents).drop("documents"))
+    frequent = holders.where(F.col("documents") >= min_documents).drop("documents")
+    frequent = materialize(in_few_files(frequent, docs))
+    candidates = lines if fits_broadcast(frequent) else sieved(lines, frequent, LINE_HASH)
     surplus = (
-        lookup(lines, frequent, LINE_HASH, "inner", spread_by="row")
+        lookup(candidates, frequent, LINE_HASH, "inner", spread_by="row")
         .where(~F.col("row.doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("row")
         .agg(F.collect_set("position").alias("positions"))
     )
-    return apply_findings(docs, materialize(surplus), _reassemble)
+    surplus = materialize(in_few_files(surplus, docs))
+    return apply_findings(docs, surplus, _reassemble, may_broadcast=False)
 
 
 def drop_repeated_lines_and_remnants(docs: DataFrame) -> DataFrame:

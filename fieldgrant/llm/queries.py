@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldgrant.llm.chat_format import format_conversations
 from fieldgrant.llm.chat_template import ChatTemplate
-from fieldgrant.llm.corpus import read_corpus
+from fieldgrant.llm.corpus import in_few_files, read_corpus
 from fieldgrant.llm.decontamination import find_contamination
 from fieldgrant.llm.divergence import audit_sources
 from fieldgrant.llm.expressions import or_empty
@@ -35,8 +35,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses as boilerplate, and a digest of what it keeps."""
     kept = F.sha2(or_empty("text"), 256).alias("kept_sha256")
-    cleaned = drop_repeated_lines(read_corpus(spark, data_dir))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", kept)
+    docs = read_corpus(spark, data_dir)
+    report = drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", kept)
+    return in_few_files(report, docs)
 
 
 def token_export(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

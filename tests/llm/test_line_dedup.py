@@ -1,9 +1,11 @@
 """Dropping the lines that many documents share."""
 
 import random
+from collections import Counter
 
 import pytest
 
+from fieldgrant import workspace
 from fieldgrant.llm import corpus
 from fieldgrant.llm.line_dedup import drop_repeated_lines
 from fieldgrant.llm.queries import line_dedup
@@ -73,6 +75,40 @@ def test_the_report_is_the_same_if_all_or_only_marked_texts_are_shuffled(
     assert report == stated_by_sql("line_dedup", sample_data)
 
 
+def test_long_lists_of_positions_that_compress_well_are_not_broadcast(spark):
+    result = drop_repeated_lines(frame(spark, enumerate([f"{FOOTER}\n" * 2000] * 50)))
+    assert rows_of(result, "n_dropped") == [(0,), *[(2000,)] * 49]
+    plan = result._jdf.queryExecution().executedPlan().toString().splitlines()
+    joins = [step for step in plan if "Join" in step and "_found" in step]
+    assert joins and not any("Broadcast" in join for join in joins)
+
+
+def test_the_files_written_do_not_multiply_with_shuffle_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "steps"))
+    cores = spark.sparkContext.defaultParallelism
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 8 * cores)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(number, f"{FOOTER} {number // 3}") for number in range(900)]
+    frame(session, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    line_dedup(session, str(tmp_path)).write.parquet(str(tmp_path / "report"))
+
+    assert max(Counter(file.parent for file in tmp_path.rglob("part-*")).values()) <= cores
+    report = rows_of(session.read.parquet(str(tmp_path / "report")), "doc_id", "n_dropped")
+    assert report == [(number, int(number % 3 < 2)) for number in range(900)]
+
+
+def test_no_line_is_missed_if_the_frequent_ones_are_too_many_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    own = "a line that only document {} has".format
+    rows = [(n, f"{own(n)}\n{FOOTER} {n // 3}") for n in range(1500)]
+    expected = [(n, own(n), 2, 1) if n % 3 < 2 else (n, text, 2, 0) for n, text in rows]
+    assert cleaned(session, rows) == expected
+
+
 def test_other_columns_are_kept_and_same_named_ones_replaced(spark):
     docs = with_clashes(frame(spark, enumerate([FOOTER] * 3)), "N_LINES")
     row = drop_repeated_lines(docs).orderBy("doc_id").first().asDict()
